@@ -1,0 +1,21 @@
+"""Small sets held as the bits of a long."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bit(position: Column) -> Column:
+    """The long that has only the bit at ``position``, from 0 to 63."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
+def lowest_bit(mask: Column) -> Column:
+    """The lowest :func:`bit` of a non-negative ``mask``."""
+    return mask.bitwiseAND(-mask)
+
+
+def set_bits(mask: Column) -> Column:
+    """An array of every :func:`bit` of ``mask``."""
+    return F.filter(F.transform(F.sequence(F.lit(0), F.lit(63)), bit), lambda one: one.bitwiseAND(mask) != 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def age_in_days(day: Text, as_of: date) -> Column:
     return F.datediff(F.lit(as_of), day)
 
 
+def moment(value: datetime | None) -> Column:
+    """``value`` as a literal without a time zone, like the times in the change logs."""
+    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+
+
 def integer_of(text: Text) -> Column:
     """The 32-bit integer that trimmed ``text`` spells with an optional sign and ASCII digits."""
     digits = F.trim(text)

@@ -7,6 +7,7 @@ null text unless they say otherwise, so a null passes neither a test nor its neg
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,16 @@ def name_key(text: Text) -> Column:
     return F.lower(F.trim(text))
 
 
+def is_one_of(column: str, ids: Iterable[str]) -> Column:
+    """Whether the named column is exactly one of ``ids``.
+
+    The same filter as ``Column.isin``, which takes a call into the JVM for every single value.
+    Hexadecimal literals need no escaping, whatever an id contains.
+    """
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in ids)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+
+
 def is_word(text: Text, word: str) -> Column:
     """Whether ``text`` is ``word``, such as ``NULL`` or ``false``, ignoring trailing spaces."""
     return F.lower(F.rtrim(text)) == word.lower()
@@ -49,6 +60,11 @@ def starts_with(text: Text, prefix: str) -> Column:
     return F.lower(F.substring(text, 1, len(prefix))) == prefix.lower()
 
 
+def ends_like(text: Text, suffix: str) -> Column:
+    """Whether ``text`` ends with ``suffix``, in which ``_`` stands for any one character."""
+    return F.right(text, F.lit(len(suffix))).ilike(re.sub(r"[\\%]", r"\\\g<0>", suffix))
+
+
 def contains(text: Text, *words: str) -> Column:
     """Whether any of ``words`` occurs in ``text``, also inside a longer word."""
     return F.rlike(text, F.lit(_any_of(*words)))
@@ -56,6 +72,8 @@ def contains(text: Text, *words: str) -> Column:
 
 def replace_ignoring_case(text: Text, old: str, new: str = "") -> Column:
     """Replace every ``old`` in one pass from left to right."""
+    if old.lower() == old.upper():
+        return F.replace(text, F.lit(old), F.lit(new))
     return F.regexp_replace(text, _any_of(old), re.sub(r"[\\$]", r"\\\g<0>", new))
 
 
@@ -66,7 +84,8 @@ def text_length(text: Text) -> Column:
 
 def count_token(text: Text, token: str) -> Column:
     """How often ``token`` occurs in ``text``, without overlaps."""
-    return F.regexp_count(text, F.lit(_any_of(token)))
+    removed = F.length(text) - F.length(replace_ignoring_case(text, token))
+    return (removed / len(token)).cast("int")
 
 
 def length_lost_without(text: Text, token: str) -> Column:

@@ -86,13 +86,11 @@ class LibraryFlags:
         return both.groupBy("channel_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     def _counts(self, held: DataFrame, items: DataFrame) -> DataFrame:
-        library = library_index(self.catalog, items)
-        contents = (
-            lookup(held, library, "content_id")
-            .groupBy("channel_id")
-            .agg(F.count("*").alias("library_items"), F.count_if("is_draft").alias("unpublished_items"))
+        held = lookup(held, library_index(self.catalog, items), "content_id")
+        contents = held.groupBy("channel_id").agg(
+            F.count("*").alias("library_items"), F.count_if("is_draft").alias("unpublished_items")
         )
-        return with_evidence(contents, sharing_evidence(held, library)).select("channel_id", *_COUNTS)
+        return with_evidence(contents, sharing_evidence(held)).select("channel_id", *_COUNTS)
 
     def _with_flags(self, counts: DataFrame) -> DataFrame:
         flags = [rules.flag_of(rule, self.catalog.settings, rules.Mode.REPAIRED) for rule in _RULES]

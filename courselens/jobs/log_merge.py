@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselens.functions.parsing import date_of
+from courselens.functions.parsing import date_of, moment
 from courselens.operators.ranking import first_per_key
 from courselens.plans.logs import PLACEMENT_KEY, is_usable_change, latest_changes, latest_updates
 from courselens.sources.schemas import SCHEMAS
@@ -129,5 +129,5 @@ def arrival_batches(log: DataFrame, count: int) -> list[DataFrame]:
     if first is None:
         return []
     span = last - first + timedelta(seconds=1)
-    bounds = [F.lit(str(first + span * index / count)).cast("timestamp_ntz") for index in range(count + 1)]
+    bounds = [moment(first + span * index / count) for index in range(count + 1)]
     return [log.where((F.col("logged_at") >= start) & (F.col("logged_at") < end)) for start, end in pairwise(bounds)]

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.plans.assessments import distinct_trail_assessments, trail_assessments
-from courselens.plans.audit import course_audit
-from courselens.plans.library import course_content_listing
-from courselens.plans.profiles import course_profiles
+from courselens.plans.audit import Curation
 from courselens.plans.rules import Mode
 from courselens.plans.trail_catalog import trail_catalog
 from courselens.sources.catalog import Catalog
 from courselens.storage.publishing import publish
-from courselens.storage.scratch import materialize, scratch_scope
+from courselens.storage.scratch import scratch_scope
 
 
 def run_curation(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
@@ -23,7 +21,7 @@ def run_curation(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN
 
     Both come from the same course profiles, so their totals of courses must agree.
     """
-    catalog.open_exports()
+    catalog.open_all()
     with scratch_scope(catalog.spark):
         written = publish(catalog.spark, _curation_reports(catalog, mode), output_dir)
 
@@ -42,7 +40,7 @@ def run_curation(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN
 
 def publish_reports(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
     """Publish all four reports, and return a row of totals for each, measured on what was written."""
-    catalog.open_exports()
+    catalog.open_all()
     paths = distinct_trail_assessments if mode == Mode.REPAIRED else trail_assessments
     with scratch_scope(catalog.spark):
         trail_reports = {"trail_catalog": trail_catalog(catalog), "trail_assessments": paths(catalog)}
@@ -51,11 +49,8 @@ def publish_reports(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRIT
 
 
 def _curation_reports(catalog: Catalog, mode: Mode) -> dict[str, DataFrame]:
-    profiles = materialize(course_profiles(catalog))
-    return {
-        "course_content_listing": course_content_listing(catalog, profiles),
-        "course_audit": course_audit(catalog, mode, profiles),
-    }
+    curation = Curation.of(catalog)
+    return {"course_content_listing": curation.content_listing(), "course_audit": curation.audit(mode)}
 
 
 def _totals(name: str, rows: DataFrame) -> DataFrame:

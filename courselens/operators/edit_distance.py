@@ -16,7 +16,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courselens.functions.bits import bit
 from courselens.operators.joins import lookup, spread_join
+from courselens.session import shuffle_partitions
 from courselens.storage.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -24,30 +26,34 @@ MAX_DISTANCE = 2
 _SEGMENTS = 4
 
 
-def close_texts(texts: DataFrame, text: str, crowd: int = 64) -> DataFrame:
+def close_texts(texts: DataFrame, text: str, crowd: int = 256) -> DataFrame:
     """Every pair of the distinct ``texts``, ``text_1`` below ``text_2``, at ``distance`` 1 or 2.
 
     ``crowd`` only decides when a bucket is split again; it has no effect on the result.
     """
     # Each text plays the longer one of a pair for every `surplus` of length. A row that assumes no
     # surplus and no shift is an `anchor`, and plays the shorter one too.
-    pending = texts.select(
-        F.col(text).alias("text"), F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))).alias("surplus")
-    ).withColumns(
-        {"bucket": F.length("text") - F.col("surplus"), "rest": F.col("text"), "anchor": F.col("surplus") == 0}
+    pending = (
+        texts.select(F.col(text).alias("text"), _parities(text).alias("parities"))
+        .withColumn("surplus", F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))))
+        .withColumns({"bucket": F.length("text") - F.col("surplus"), "rest": F.col("text")})
+        .withColumn("anchor", F.col("surplus") == 0)
     )
     is_crowded = (F.col("anchors") > crowd) & (F.length("rest") - F.col("surplus") > MAX_DISTANCE)
     settled = []
     while not settled or not pending.isEmpty():
-        bucketed = materialize(_in_shared_buckets(_split_buckets(pending)))
+        # Spark would size the tasks by the rows before they multiply.
+        spread_out = pending.repartition(shuffle_partitions(texts.sparkSession), "text")
+        bucketed = materialize(_in_shared_buckets(_split_buckets(spread_out)))
         settled.append(bucketed.where(~is_crowded))
         pending = bucketed.where(is_crowded)
 
     members = reduce(DataFrame.union, settled)
-    anchors = members.where("anchor").select("bucket", F.col("text").alias("other"))
+    anchors = members.where("anchor").select("bucket", "text", "parities").toDF("bucket", "other", "other_parities")
+    may_be_close = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * MAX_DISTANCE
     return (
-        spread_join(members.select("bucket", "text"), anchors, "bucket")
-        .where(F.col("text") != F.col("other"))
+        spread_join(members.select("bucket", "text", "parities"), anchors, "bucket")
+        .where(may_be_close & (F.col("text") != F.col("other")))
         .select(
             F.least("text", "other").alias("text_1"),
             F.greatest("text", "other").alias("text_2"),
@@ -58,6 +64,13 @@ def close_texts(texts: DataFrame, text: str, crowd: int = 64) -> DataFrame:
     )
 
 
+def _parities(text: str) -> Column:
+    """One bit per class of characters, set if the text has an odd number of them. An edit flips at most two."""
+    return F.aggregate(
+        F.split(text, ""), F.lit(0).cast("long"), lambda bits, character: bits.bitwiseXOR(bit(F.ascii(character) % 64))
+    )
+
+
 def _cuts(surplus: int) -> list[tuple[int, int, int]]:
     """The two segments that may hold the edits, and by how much those in the first shift the text."""
     shifts = [shift for shift in (-1, 0, 1) if abs(surplus - shift) <= 1]
@@ -72,28 +85,29 @@ def _cuts(surplus: int) -> list[tuple[int, int, int]]:
 def _split_buckets(rows: DataFrame) -> DataFrame:
     """One row for every way to cut two segments out of ``rest``, which they then become."""
     cuts = F.lit([[list(cut) for cut in _cuts(surplus)] for surplus in range(MAX_DISTANCE + 1)])
-    surplus, length, cut = F.col("surplus"), F.col("length"), F.col("cut")
-    first, second, shift = cut[0], cut[1], cut[2]
+    surplus = F.col("surplus")
+    first, second, shift = (F.get("cut", index) for index in range(3))
 
     def start_of(segment: Column) -> Column:
-        return F.floor(segment * (length - surplus) / _SEGMENTS).cast("int")
+        return (segment * (F.col("length") - surplus) / _SEGMENTS).cast("int")
 
-    def between(start: Column, end: Column) -> Column:
+    def piece(index: int) -> Column:
+        start, end = F.get("bounds", index), F.get("bounds", index + 1)
         return F.substring("rest", start + 1, end - start)
 
-    first_start, first_end = start_of(first), start_of(first + 1) + shift
-    second_start, second_end = start_of(second) + shift, start_of(second + 1) + surplus
-    kept = between(F.lit(0), first_start), between(first_end, second_start), between(second_end, length)
+    # Five pieces: kept, cut, kept, cut, kept.
+    inner = [start_of(first), start_of(first + 1) + shift, start_of(second) + shift, start_of(second + 1) + surplus]
     return (
         rows.withColumn("length", F.length("rest"))
-        .where(length >= surplus)
+        .where(F.col("length") >= surplus)
         .withColumn("cut", F.explode(cuts[surplus]))
-        .where((first_start <= first_end) & (second_start <= second_end))
+        .withColumn("bounds", F.array(F.lit(0), *inner, "length"))
         .select(
             "text",
+            "parities",
             "surplus",
-            F.xxhash64("bucket", first, second, *kept).alias("bucket"),
-            F.concat(between(first_start, first_end), between(second_start, second_end)).alias("rest"),
+            F.xxhash64("bucket", first, second, piece(0), piece(2), piece(4)).alias("bucket"),
+            F.concat(piece(1), piece(3)).alias("rest"),
             (F.col("anchor") & (shift == 0)).alias("anchor"),
         )
     )
@@ -106,4 +120,5 @@ def _in_shared_buckets(rows: DataFrame) -> DataFrame:
         .agg(F.count_if("anchor").alias("anchors"), F.count("*").alias("members"))
         .where((F.col("anchors") > 0) & (F.col("members") > 1))
     )
-    return lookup(rows, buckets.drop("members"), "bucket")
+    # Both sides are estimated at the size of the texts, so without a hint either might be broadcast.
+    return lookup(rows, buckets.drop("members").hint("shuffle_hash"), "bucket")

@@ -17,6 +17,8 @@ from courselens.session import pairs_per_task, shuffle_partitions
 # Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the join's output.
 MAX_HOT_KEYS = 10_000
 
+_ANY_NUMBER = 2**31 - 1
+
 Keys = str | Sequence[str]
 
 
@@ -25,11 +27,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
 
     Adaptive execution broadcasts ``table`` if it measures as small and otherwise splits the hot
     partitions of ``rows``. It only splits a join whose sides both come straight from a shuffle,
-    which a table aggregated by the key does not. Restating its key as an expression of the same
-    value makes Spark shuffle that side, the smaller one, once more.
+    which a table aggregated by the key does not. A coalesce that merges nothing makes Spark forget
+    that partitioning and shuffle this side, the smaller one, once more.
     """
-    keys = _as_list(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(table.coalesce(_ANY_NUMBER), _as_list(on), how)
 
 
 def hot_keys(left: DataFrame, right: DataFrame, on: Keys, limit: int = MAX_HOT_KEYS) -> DataFrame | None:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courselens.functions.bits import bit, lowest_bit, set_bits
 from courselens.operators.joins import hot_keys, lookup, spread_join
 from courselens.storage.scratch import materialize
 
@@ -61,12 +62,7 @@ def reach(
 
 def _bit_of(hubs: list) -> Column:
     """The bit that stands for the row's link; null if that is not a hub."""
-    position = F.array_position(F.lit(hubs), F.col("link")).cast("int")
-    return F.when(F.col("link").isin(hubs), F.element_at(_all_bits(), position))
-
-
-def _all_bits() -> Column:
-    return F.lit([1 << position for position in range(MAX_HUBS)])
+    return F.when(F.col("link").isin(hubs), bit(F.array_position(F.lit(hubs), F.col("link")) - 1))
 
 
 def _common_hubs() -> Column:
@@ -90,19 +86,18 @@ def _hub_groups(edges: DataFrame, side: str, hub_bit: Column, other_ids: DataFra
 
 def _through_hubs(source_groups: DataFrame, target_groups: DataFrame, totals: list[Column]) -> DataFrame:
     """Each source with the totals of the targets that share a hub with it."""
-
-    def per_hub(groups: DataFrame, mask: str) -> DataFrame:
-        bits = F.filter(_all_bits(), lambda bit: bit.bitwiseAND(F.col(mask)) != 0)
-        return groups.withColumn("hub", F.explode(bits))
-
     source_kinds = source_groups.select("source_hubs", "source_self").distinct()
     target_kinds = target_groups.withColumn("reached", F.lit(1)).groupBy("target_hubs", "target_self").agg(*totals)
     # Two groups meet once for every hub they share; only the meeting at the lowest one counts.
-    is_first_meeting = F.col("hub") == _common_hubs().bitwiseAND(-_common_hubs())
+    is_first_meeting = F.col("hub") == lowest_bit(_common_hubs())
     is_self = F.coalesce(F.col("source_self") == F.col("target_self"), F.lit(False))
     group = F.struct("source_hubs", "source_self").alias("group")
     reached = (
-        spread_join(per_hub(source_kinds, "source_hubs"), per_hub(target_kinds, "target_hubs"), "hub")
+        spread_join(
+            source_kinds.withColumn("hub", F.explode(set_bits(F.col("source_hubs")))),
+            target_kinds.withColumn("hub", F.explode(set_bits(F.col("target_hubs")))),
+            "hub",
+        )
         .where(is_first_meeting & ~is_self)
         .groupBy(group)
         .agg(*totals)

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.text import contains, unquote
+from courselens.functions.text import contains, is_one_of, unquote
 from courselens.operators.copies import repeat_rows
 from courselens.operators.joins import lookup, spread_join
-from courselens.plans.kinds import has_teaching_name, trail_rows
-from courselens.plans.scope import scoped_course_rows, scoped_courses, trail_scope
+from courselens.plans.kinds import has_teaching_name
+from courselens.plans.scope import scoped_course_rows, scoped_courses, scoped_trail_rows
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize
+from courselens.storage.scratch import materialize, materialize_all
 
 _PATH_COLUMNS = (
     "trail_external_id",
@@ -32,7 +32,7 @@ def assessments(catalog: Catalog) -> DataFrame:
     """The items of the assessment workspaces whose name contains the assessment marker."""
     origins = [workspace.channel_id for workspace in catalog.workspaces if workspace.holds_assessments]
     return (
-        catalog.content_items.where(F.col("origin_channel_id").isin(origins))
+        catalog.content_items.where(is_one_of("origin_channel_id", origins))
         .select(F.col("content_id").alias("assessment_id"), unquote("name", '"').alias("assessment_name"))
         .where(contains("assessment_name", catalog.settings.assessment_marker))
     )
@@ -77,8 +77,9 @@ def _weighted_paths(catalog: Catalog) -> DataFrame:
     Repeats are counted before each join and multiplied after it. Courses without an assessment are
     dropped before they meet the trails, so no join gives more rows than the report has.
     """
-    courses = materialize(_counted_content(scoped_course_rows(catalog), "course"))
-    trails = materialize(_counted_content(lookup(trail_rows(catalog), trail_scope(catalog), "channel_id"), "trail"))
+    courses, trails = materialize_all(
+        _counted_content(scoped_course_rows(catalog), "course"), _counted_content(scoped_trail_rows(catalog), "trail")
+    )
     endings = materialize(_assessments_by_course(catalog, courses))
     lessons = lookup(
         courses.where(has_teaching_name(catalog.settings)),

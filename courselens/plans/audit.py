@@ -1,45 +1,63 @@
-"""The course audit: every course of the team against every curation rule."""
+"""The two results of course curation: what each of the team's courses holds, and which rules it breaks."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from courselens.plans import evidence
-from courselens.plans.library import holdings, library_index
+from courselens.plans.library import library_holdings
+from courselens.plans.listing import list_content
 from courselens.plans.profiles import PROFILE_COLUMNS, course_profiles
 from courselens.plans.rules import AUDIT_RULES, Mode, flag_of, has_unpublished
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize
 
 
-def course_audit(catalog: Catalog, mode: Mode = Mode.AS_WRITTEN, profiles: DataFrame | None = None) -> DataFrame:
-    """One row per course of the team: its profile, a flag per rule, and whom to ask about drafts.
+@dataclass(frozen=True)
+class Curation:
+    """The profiles and library holdings of the team's courses, computed once for all that reads them."""
 
-    ``profiles`` may hand in already materialized course profiles.
-    """
-    described_by = [name for name in PROFILE_COLUMNS if name != "icon_href"]
-    verdicts = [flag_of(rule, catalog.settings, mode) for rule in AUDIT_RULES]
-    verdicts.insert(AUDIT_RULES.index(has_unpublished) + 1, "last_publisher")
-    return audit_evidence(catalog, [mode], profiles).select(*described_by, *verdicts)
+    catalog: Catalog
+    profiles: DataFrame
+    held: DataFrame
 
-
-def audit_evidence(catalog: Catalog, modes: Collection[Mode], profiles: DataFrame | None = None) -> DataFrame:
-    """The course profiles with everything that the rules read in the given ``modes``."""
-    if profiles is None:
+    @classmethod
+    def of(cls, catalog: Catalog) -> Curation:
+        catalog.open_all()
         profiles = materialize(course_profiles(catalog))
-    held, library = holdings(catalog.assignments, profiles), library_index(catalog)
-    courses = evidence.with_evidence(
-        profiles,
-        evidence.certificate_evidence(catalog),
-        evidence.survey_evidence(catalog),
-        evidence.draft_evidence(catalog),
-        evidence.content_evidence(held, library),
-        evidence.sharing_evidence(held, library),
-    )
-    if Mode.AS_WRITTEN in modes:
-        courses = evidence.with_later_namesake(courses, catalog)
-    if Mode.REPAIRED in modes:
-        courses = evidence.with_same_name_courses(courses, profiles)
-    return courses
+        return cls(catalog, profiles, materialize(library_holdings(catalog, profiles)))
+
+    def content_listing(self) -> DataFrame:
+        """One row per library placement in a course; a course without any keeps one row."""
+        return list_content(self.profiles, self.held)
+
+    def audit(self, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
+        """One row per course: its profile, a flag per rule, and whom to ask about its drafts."""
+        described_by = [name for name in PROFILE_COLUMNS if name != "icon_href"]
+        verdicts = [flag_of(rule, self.catalog.settings, mode) for rule in AUDIT_RULES]
+        verdicts.insert(AUDIT_RULES.index(has_unpublished) + 1, "last_publisher")
+        return self.evidence([mode]).select(*described_by, *verdicts)
+
+    def evidence(self, modes: Collection[Mode]) -> DataFrame:
+        """The profiles with everything that the rules read in the given ``modes``."""
+        courses = self.profiles.select("channel_id", "channel_external_id", "course_name")
+        if Mode.AS_WRITTEN in modes:
+            courses = evidence.with_later_namesake(courses, evidence.names_by_external_id(self.catalog, self.profiles))
+        if Mode.REPAIRED in modes:
+            courses = evidence.with_same_name_courses(courses, self.profiles)
+        return evidence.with_evidence(
+            self.profiles,
+            courses.drop("channel_external_id", "course_name"),
+            evidence.certificate_evidence(self.catalog),
+            evidence.survey_evidence(self.catalog),
+            evidence.content_evidence(self.held),
+            evidence.sharing_evidence(self.held),
+        )
+
+
+def course_audit(catalog: Catalog, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
+    """Every course of the team against every curation rule."""
+    return Curation.of(catalog).audit(mode)

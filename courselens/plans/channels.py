@@ -30,7 +30,8 @@ def description_fields(catalog: Catalog) -> DataFrame:
 def leftover_markup(catalog: Catalog) -> DataFrame:
     """The tags and entities that survive the cleaning of descriptions, to show what it lacks."""
     return (
-        catalog.channels.select("channel_id", F.explode(markup_in(clean_html("description"))).alias("match"))
+        catalog.channels.select("channel_id", clean_html("description").alias("cleaned"))
+        .select("channel_id", F.explode(markup_in("cleaned")).alias("match"))
         .groupBy(F.lower("match").alias("markup"))
         .agg(F.count("*").alias("occurrences"), F.count_distinct("channel_id").alias("channel_count"))
     )

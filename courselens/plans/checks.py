@@ -13,10 +13,18 @@ from courselens.functions.text import count_token, flag, is_blank
 from courselens.operators.joins import lookup
 from courselens.plans import evidence, rules
 from courselens.plans.kinds import course_ids
-from courselens.plans.library import holdings, is_unpublished, library_index, library_items
+from courselens.plans.library import (
+    holdings,
+    is_unpublished,
+    library_holdings,
+    library_index,
+    library_items,
+    publications,
+)
 from courselens.plans.profiles import channel_details, course_identities, scoped_course_identities
 from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
+from courselens.storage.scratch import materialize
 
 
 def certificate_check(catalog: Catalog) -> DataFrame:
@@ -37,7 +45,9 @@ def survey_check(catalog: Catalog) -> DataFrame:
 
 def publication_check(catalog: Catalog) -> DataFrame:
     """Whether the course holds unpublished library content, and who last published any of it."""
-    return evidence.with_evidence(scoped_course_ids(catalog), evidence.draft_evidence(catalog)).select(
+    courses = scoped_course_ids(catalog)
+    drafts = library_holdings(catalog, courses).where("is_draft")
+    return evidence.with_evidence(courses, evidence.content_evidence(drafts)).select(
         "channel_id", "unpublished_items", _as_written(catalog, rules.has_unpublished), "last_publisher"
     )
 
@@ -45,22 +55,26 @@ def publication_check(catalog: Catalog) -> DataFrame:
 def library_content_check(catalog: Catalog) -> DataFrame:
     """Whether the course holds nothing from the library, or a library item with a blank id."""
     courses = scoped_course_ids(catalog)
-    contents = evidence.content_evidence(holdings(catalog.assignments, courses), library_index(catalog))
+    in_library = F.isnotnull("item_rows")
+    contents = (
+        lookup(holdings(catalog.assignments, courses), library_index(catalog), "content_id", "left")
+        .groupBy("channel_id")
+        .agg(
+            F.count_if(in_library).alias("library_items"),
+            F.count_if(~in_library).alias("other_items"),
+            F.max(flag(in_library & is_blank("content_id"))).alias("blank_content_id"),
+        )
+    )
     return evidence.with_evidence(courses, contents).select(
-        "channel_id",
-        "library_items",
-        "other_items",
-        _as_written(catalog, rules.no_library_content),
-        _as_written(catalog, rules.blank_content_id),
+        "channel_id", "library_items", "other_items", _as_written(catalog, rules.no_library_content), "blank_content_id"
     )
 
 
 def shared_content_check(catalog: Catalog) -> DataFrame:
     """Whether the course reuses library content, by the rule as written and as repaired."""
     courses = scoped_course_ids(catalog)
-    held, library = holdings(catalog.assignments, courses), library_index(catalog)
-    summaries = evidence.content_evidence(held, library), evidence.sharing_evidence(held, library)
-    return evidence.with_evidence(courses, *summaries).select(
+    held = library_holdings(catalog, courses)
+    return evidence.with_evidence(courses, evidence.content_evidence(held), evidence.sharing_evidence(held)).select(
         "channel_id",
         _as_written(catalog, rules.shares_content),
         evidence.shared_items().alias("shared_items"),
@@ -107,8 +121,9 @@ def cover_check(catalog: Catalog) -> DataFrame:
 
 def duplicate_name_check(catalog: Catalog) -> DataFrame:
     """Whether another course of the team has the same name, by the rule as written and as repaired."""
-    courses = scoped_course_identities(catalog)
-    return evidence.with_same_name_courses(evidence.with_later_namesake(courses, catalog), courses).select(
+    courses = materialize(scoped_course_identities(catalog))
+    names = evidence.names_by_external_id(catalog, courses)
+    return evidence.with_same_name_courses(evidence.with_later_namesake(courses, names), courses).select(
         "channel_id",
         _as_written(catalog, rules.duplicate_name),
         "same_name_courses",
@@ -129,7 +144,7 @@ def stale_test_check(catalog: Catalog) -> DataFrame:
 def library_last_publisher(catalog: Catalog) -> DataFrame:
     """One contact for all courses with unpublished content: whoever last published in the library."""
     items = library_items(catalog)
-    contact = evidence.known_publications(catalog, items).agg(F.min("publication")["publisher_name"])
+    contact = publications(catalog, items).agg(F.min("publication")["publisher_name"])
     drafts = items.where(is_unpublished() & ~is_blank("publisher_username")).select("content_id").distinct()
     draft_holders = (
         lookup(catalog.assignments, drafts, "content_id", "left_semi")

@@ -12,8 +12,9 @@ from courselens.operators.edit_distance import close_texts
 from courselens.operators.graphs import linked_groups
 from courselens.operators.joins import lookup, ordered_pairs, spread_join
 from courselens.operators.sets import DistinctSets, fingerprints, similar_sets
-from courselens.plans.evidence import certificate_evidence, course_names_by_external_id, with_evidence
+from courselens.plans.evidence import certificate_evidence, names_by_external_id, with_evidence
 from courselens.plans.kinds import course_ids, course_rows, held_items, teaching_items
+from courselens.plans.scope import course_scope
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize
 
@@ -23,13 +24,13 @@ def same_name_pairs(catalog: Catalog) -> DataFrame:
 
     A name used n times gives n(n-1)/2 rows. :func:`same_name_groups` says the same in n rows.
     """
-    pairs = ordered_pairs(materialize(course_names_by_external_id(catalog)), "name_key", "external_id")
+    pairs = ordered_pairs(materialize(names_by_external_id(catalog, course_scope(catalog))), "name_key", "external_id")
     return pairs.select("external_id_1", "external_id_2", "name_1", "name_2")
 
 
 def same_name_groups(catalog: Catalog) -> DataFrame:
     """The team's courses whose name another external id uses too, with the size of each such group."""
-    names = course_names_by_external_id(catalog)
+    names = names_by_external_id(catalog, course_scope(catalog))
     groups = names.groupBy("name_key").agg(
         F.min("external_id").alias("first_external_id"), F.count_distinct("external_id").alias("external_ids")
     )

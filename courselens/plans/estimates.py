@@ -77,6 +77,8 @@ def approx_heavy_content(catalog: Catalog, share: float = 0.002) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("content_id"), F.lit(tracked)).alias("sketch"),
             F.count("*").alias("all_rows"),
         )
+        # A constant key gives no row where there is no sketch; a global aggregate would fail there.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
             F.sum("all_rows").alias("all_rows"),

@@ -8,12 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.parsing import date_of
 from courselens.functions.text import is_blank, name_key, unquote
 from courselens.operators.joins import lookup
-from courselens.plans.library import holdings, is_unpublished, library_index, library_items, survey_placements
-from courselens.plans.people import with_person_name
-from courselens.plans.scope import scoped_course_rows
+from courselens.plans.kinds import course_rows
+from courselens.plans.library import is_survey_template, survey_placements
 from courselens.sources.catalog import Catalog
 
 
@@ -31,52 +29,34 @@ def certificate_evidence(catalog: Catalog) -> DataFrame:
 
 def survey_evidence(catalog: Catalog) -> DataFrame:
     """``survey_rows``: the surveys placed in the channel; ``template_rows``: those not cloned."""
-    is_template = F.col("content_id").isin([template.content_id for template in catalog.survey_templates])
     return (
         survey_placements(catalog)
         .groupBy("channel_id")
-        .agg(F.count("*").alias("survey_rows"), F.count_if(is_template).alias("template_rows"))
+        .agg(F.count("*").alias("survey_rows"), F.count_if(is_survey_template(catalog)).alias("template_rows"))
     )
 
 
-def draft_evidence(catalog: Catalog) -> DataFrame:
-    """``unpublished_items``: the channel's distinct library drafts, and their ``last_publisher``."""
-    drafts = library_items(catalog).where(is_unpublished())
-    publications = known_publications(catalog, drafts).groupBy("content_id").agg(F.min("publication").alias("latest"))
-    return (
-        lookup(catalog.assignments.select("channel_id", "content_id"), publications, "content_id")
-        .distinct()
-        .groupBy("channel_id")
-        .agg(F.count("*").alias("unpublished_items"), F.min("latest")["publisher_name"].alias("last_publisher"))
-    )
-
-
-def content_evidence(held: DataFrame, library: DataFrame) -> DataFrame:
-    """Counts of the distinct items in each course of ``held``, by what ``library`` says of them."""
-    in_library = F.isnotnull("item_rows")
-    return (
-        lookup(held, library, "content_id", "left")
-        .groupBy("channel_id")
-        .agg(
-            F.count_if(in_library).alias("library_items"),
-            F.count_if(~in_library).alias("other_items"),
-            F.count_if(in_library & is_blank("content_id")).alias("blank_items"),
-            F.count_if(F.col("placed_rows") * F.col("item_rows") > 1).alias("repeated_items"),
-        )
+def content_evidence(held: DataFrame) -> DataFrame:
+    """From library holdings: counts of each course's items, and the ``last_publisher`` of its drafts."""
+    return held.groupBy("channel_id").agg(
+        F.count("*").alias("library_items"),
+        F.count_if(is_blank("content_id")).alias("blank_items"),
+        F.count_if(F.col("placements") > 1).alias("repeated_items"),
+        F.count_if("is_draft").alias("unpublished_items"),
+        F.min("publication")["publisher_name"].alias("last_publisher"),
     )
 
 
-def sharing_evidence(held: DataFrame, library: DataFrame) -> DataFrame:
-    """How many library items each course of ``held`` has a claim to.
+def sharing_evidence(held: DataFrame) -> DataFrame:
+    """From library holdings: how many items each course has a claim to.
 
     ``exclusive_items`` are held by no other course, and ``last_held_items`` by none with a greater
-    id. Whatever else a course holds is shared. Counting it this way round sends one row per item
-    to one course, instead of sending the item's holder count back to all of its holders.
+    id. Whatever else a course holds is shared. Counted this way, each item sends one row to one
+    course, instead of sending its number of holders back to all of them.
     """
     return (
         held.groupBy("content_id")
         .agg(F.count("*").alias("holders"), F.max("channel_id").alias("channel_id"))
-        .join(library.select("content_id"), "content_id")
         .groupBy("channel_id")
         .agg(F.count_if(F.col("holders") == 1).alias("exclusive_items"), F.count("*").alias("last_held_items"))
     )
@@ -87,35 +67,22 @@ def shared_items() -> Column:
     return F.col("library_items") - F.col("exclusive_items")
 
 
-def known_publications(catalog: Catalog, items: DataFrame) -> DataFrame:
-    """The ``content_id`` of each of ``items`` with a ``publication``, null unless its publisher is known.
-
-    The lowest publication is the latest version, undated ones last, then the lowest ``publisher_name``.
-    """
-    named = with_person_name(items, catalog, "publisher_username", "publisher_name", known_by="username")
-    is_known = F.isnotnull("publisher_name") & ~is_blank("publisher_username")
-    day = F.unix_date(date_of("last_version_at"))
-    publication = F.struct(F.isnull(day).alias("undated"), (-day).alias("recency"), "publisher_name")
-    return named.select("content_id", F.when(is_known, publication).alias("publication"))
-
-
-def course_names_by_external_id(catalog: Catalog) -> DataFrame:
-    """The distinct ``external_id`` and ``name`` values of the team's courses, with the ``name_key``."""
+def names_by_external_id(catalog: Catalog, courses: DataFrame) -> DataFrame:
+    """The distinct ``external_id`` and ``name`` values in the course rows of ``courses``, with the ``name_key``."""
+    rows = course_rows(catalog).select("channel_id", "channel_external_id", "channel_name")
     return (
-        scoped_course_rows(catalog)
+        lookup(rows.where(F.isnotnull("channel_external_id")).distinct(), courses.select("channel_id"), "channel_id")
         .select(F.col("channel_external_id").alias("external_id"), unquote("channel_name").alias("name"))
-        .where(F.isnotnull("external_id"))
         .distinct()
-        .withColumn("name_key", name_key("name"))
+        .withColumn("name_key", _join_key("name"))
     )
 
 
-def with_later_namesake(courses: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``has_later_namesake``: a name of the course's external id is also used by a greater one.
+def with_later_namesake(courses: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``has_later_namesake``: one of the ``names`` of the course's external id is also a greater one's.
 
     Comparing with the greatest id of each name answers this without pairing the courses.
     """
-    names = course_names_by_external_id(catalog)
     greatest = names.groupBy("name_key").agg(F.max("external_id").alias("greatest_id"))
     outranked = (
         lookup(names, greatest, "name_key")
@@ -128,6 +95,13 @@ def with_later_namesake(courses: DataFrame, catalog: Catalog) -> DataFrame:
 
 def with_same_name_courses(courses: DataFrame, among: DataFrame) -> DataFrame:
     """Add ``same_name_courses``: how many courses of ``among`` have the course's name."""
-    key = name_key("course_name")
+    key = _join_key("course_name")
     counts = among.groupBy(key.alias("name_key")).agg(F.count("*").alias("same_name_courses"))
-    return lookup(courses.withColumn("name_key", key), counts, "name_key", "left").drop("name_key")
+    repeated = counts.where(F.col("same_name_courses") > 1)
+    counted = lookup(courses.withColumn("name_key", key), repeated, "name_key", "left")
+    return counted.fillna(1, ["same_name_courses"]).drop("name_key")
+
+
+def _join_key(name: str) -> Column:
+    # Course names are never null. Saying so keeps a join from testing the key on every source row.
+    return F.coalesce(name_key(name), F.lit(""))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselens.plans.audit import audit_evidence, course_audit
+from courselens.plans.audit import Curation, course_audit
 from courselens.plans.rules import AUDIT_RULES, REQUIREMENTS, Mode, flag_of
 from courselens.sources.catalog import Catalog
 
@@ -79,7 +79,8 @@ def rule_repair_impact(catalog: Catalog) -> DataFrame:
         for rule in AUDIT_RULES
     ]
     return (
-        audit_evidence(catalog, list(Mode))
+        Curation.of(catalog)
+        .evidence(list(Mode))
         .select("channel_id", "course_name", F.inline(F.array(*verdicts)))
         .where(F.col("as_written") != F.col("repaired"))
     )

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.text import flag, is_blank, is_word, starts_with, unquote
-from courselens.operators.copies import repeat_rows
+from courselens.functions.parsing import date_of
+from courselens.functions.text import is_blank, is_one_of, is_word, starts_with, unquote
 from courselens.operators.joins import lookup
-from courselens.operators.sequences import OrderedRows
-from courselens.plans.profiles import scoped_course_identities
+from courselens.plans.people import with_person_name
 from courselens.sources.catalog import Catalog
 
 
 def is_library_item(catalog: Catalog) -> Column:
     """Whether an item row was created in one of the library's workspaces."""
-    return F.col("origin_channel_id").isin([workspace.channel_id for workspace in catalog.workspaces])
+    return is_one_of("origin_channel_id", (workspace.channel_id for workspace in catalog.workspaces))
 
 
 def is_unpublished() -> Column:
@@ -23,6 +22,11 @@ def is_unpublished() -> Column:
     return is_word("is_published", "false")
 
 
+def is_survey_template(catalog: Catalog) -> Column:
+    """Whether a row's ``content_id`` is that of a survey that should have been cloned."""
+    return is_one_of("content_id", (template.content_id for template in catalog.survey_templates))
+
+
 def library_items(catalog: Catalog) -> DataFrame:
     """The ``content_items`` rows of the library, repeats included."""
     return catalog.content_items.where(is_library_item(catalog))
@@ -41,16 +45,43 @@ def library_index(catalog: Catalog, items: DataFrame | None = None) -> DataFrame
     )
 
 
+def publications(catalog: Catalog, items: DataFrame) -> DataFrame:
+    """The ``content_id`` and ``publication`` of those ``items`` whose publisher is a known username.
+
+    The lowest publication is the latest version, undated ones last, then the lowest ``publisher_name``.
+    """
+    signed = items.where(~is_blank("publisher_username"))
+    named = with_person_name(signed, catalog, "publisher_username", "publisher_name", known_by="username")
+    day = F.unix_date(date_of("last_version_at"))
+    publication = F.struct(F.isnull(day).alias("undated"), (-day).alias("recency"), "publisher_name")
+    return named.where(F.isnotnull("publisher_name")).select("content_id", publication.alias("publication"))
+
+
 def holdings(placements: DataFrame, courses: DataFrame) -> DataFrame:
     """One row per channel of ``courses`` and non-null content id in it, with its ``placed_rows``."""
     placed = placements.select("channel_id", "content_id").where(F.isnotnull("content_id"))
     return (
-        lookup(placed, courses.select("channel_id"), "channel_id", "left_semi")
+        lookup(placed, courses.select("channel_id"), "channel_id")
         .groupBy("channel_id", "content_id")
         .agg(F.count("*").alias("placed_rows"))
     )
 
 
+def library_holdings(catalog: Catalog, courses: DataFrame) -> DataFrame:
+    """One row per channel of ``courses`` and library item in it.
+
+    ``placements`` counts the pairs of an ``assignments`` row and an item row. For an item that
+    ``is_draft``, ``publication`` is the lowest of the :func:`publications` of its unpublished rows.
+    """
+    drafts = publications(catalog, library_items(catalog).where(is_unpublished()))
+    latest = drafts.groupBy("content_id").agg(F.min("publication").alias("publication"))
+    library = library_index(catalog).join(latest, "content_id", "left")
+    placements = (F.col("placed_rows") * F.col("item_rows")).alias("placements")
+    return lookup(holdings(catalog.assignments, courses), library, "content_id").select(
+        "channel_id", "content_id", placements, "is_draft", "publication"
+    )
+
+
 def library_placements(catalog: Catalog) -> DataFrame:
     """Every library item with every row that places it; an unplaced item has a null channel."""
     items = library_items(catalog).select("content_id", "is_published", "publisher_username")
@@ -64,46 +95,3 @@ def survey_placements(catalog: Catalog) -> DataFrame:
     """Every placement, in any channel, of content whose name starts with the survey marker."""
     named = catalog.assignments.select("content_id", unquote("content_name").alias("content_name"), "channel_id")
     return named.where(starts_with("content_name", catalog.settings.survey_marker))
-
-
-def course_content_listing(catalog: Catalog, courses: DataFrame | None = None) -> DataFrame:
-    """One row per library placement in a course of the team; a course without any keeps one row.
-
-    ``courses`` may hand in already computed course profiles.
-    """
-    courses = (scoped_course_identities(catalog) if courses is None else courses).select("channel_id", "course_name")
-    placements = catalog.assignments.select("channel_id", "content_id")
-    contents = (
-        lookup(placements, library_index(catalog), "content_id", "left_semi")
-        .groupBy("channel_id")
-        .agg(F.bool_or(is_blank("content_id")).alias("has_blank_id"))
-    )
-    # Every course gets a row without content, which stays only if the course has no other.
-    lines = placements.join(library_items(catalog).select("content_id"), "content_id").unionByName(
-        courses.select("channel_id"), allowMissingColumns=True
-    )
-    is_placement = F.isnotnull("content_id")
-    return (
-        lookup(lines, courses.join(contents, "channel_id", "left"), "channel_id")
-        .where(is_placement | F.isnull("has_blank_id"))
-        .select(
-            "course_name",
-            "channel_id",
-            "content_id",
-            F.when(is_placement, F.col("channel_id")).alias("content_channel_id"),
-            flag(F.col("has_blank_id")).alias("blank_content_id"),
-        )
-    )
-
-
-def content_reuse(catalog: Catalog) -> DataFrame:
-    """The placements of each library item in the team's courses, numbered by descending channel id."""
-    placements = catalog.assignments.groupBy("channel_id", "content_id").agg(F.count("*").alias("placed_rows"))
-    in_courses = lookup(placements, scoped_course_identities(catalog), "channel_id")
-    counted = lookup(in_courses, library_index(catalog), "content_id").select(
-        "content_id", "channel_id", "course_name", (F.col("placed_rows") * F.col("item_rows")).alias("copies")
-    )
-    ordered = OrderedRows.of(counted, "content_id", [F.desc("channel_id")])
-    return repeat_rows(ordered.with_sum_before("earlier", F.col("copies")).rows, "copies").select(
-        "content_id", "channel_id", "course_name", (F.col("earlier") + F.col("copy_number")).alias("reuse_number")
-    )

@@ -12,6 +12,7 @@ from courselens.functions.text import is_blank, is_missing, is_word, name_key, u
 from courselens.operators.joins import lookup
 from courselens.plans.people import with_person_name
 from courselens.sources.catalog import Catalog
+from courselens.sources.schemas import EXPORTS
 
 # Each referring column with the column that it points to.
 FOREIGN_KEYS = {
@@ -48,10 +49,10 @@ def column_profile(catalog: Catalog) -> DataFrame:
         )
 
     return _union(
-        rows.agg(F.array(*map(profile, rows.columns)).alias("columns")).select(
-            F.lit(table).alias("table_name"), F.inline("columns")
-        )
-        for table, rows in catalog.open_exports().items()
+        catalog.table(table)
+        .agg(F.array(*map(profile, schema.names)).alias("columns"))
+        .select(F.lit(table).alias("table_name"), F.inline("columns"))
+        for table, schema in EXPORTS.items()
     )
 
 

@@ -64,11 +64,6 @@ def no_library_content(settings: Settings, mode: Mode) -> Column:
     return F.col("library_items") == 0
 
 
-def blank_content_id(settings: Settings, mode: Mode) -> Column:
-    """The course holds a library item whose id is blank."""
-    return F.col("blank_items") > 0
-
-
 def bad_description(settings: Settings, mode: Mode) -> Column:
     """The description does not have the agreed number of pipes between its fields.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.lists import tidy_segments
-from courselens.functions.text import is_blank, unquote
+from courselens.functions.text import ends_like, is_blank, is_one_of, unquote
 from courselens.operators.joins import lookup
 from courselens.plans.kinds import course_ids, course_rows, trail_ids, trail_rows
 from courselens.sources.catalog import Catalog
@@ -68,6 +68,11 @@ def scoped_course_ids(catalog: Catalog) -> DataFrame:
     return course_ids(catalog).join(course_scope(catalog), "channel_id", "left_semi")
 
 
+def scoped_trail_rows(catalog: Catalog) -> DataFrame:
+    """The trail rows of the team's trails, each once, with its channel's ``times_scoped``."""
+    return lookup(trail_rows(catalog), trail_scope(catalog), "channel_id")
+
+
 def scoped_course_rows(catalog: Catalog) -> DataFrame:
     """The course rows of the team's courses, each once, with its channel's ``times_scoped``."""
     return lookup(course_rows(catalog), course_scope(catalog), "channel_id")
@@ -102,8 +107,8 @@ def _content_rows(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def _by_team(catalog: Catalog) -> Column:
-    return F.col("creator_id").isin(catalog.team_ids)
+    return is_one_of("creator_id", catalog.team_ids)
 
 
 def _is_team_audience(catalog: Catalog) -> Column:
-    return F.col("profile_ids").ilike(catalog.settings.team_audience_pattern)
+    return ends_like("profile_ids", catalog.settings.team_audience_suffix)

@@ -29,6 +29,7 @@ from courselens.plans import (
     findings,
     history,
     library,
+    listing,
     profiles,
     quality,
     scope,
@@ -69,7 +70,7 @@ def trail_assessments_repaired(spark: SparkSession, folder: str, settings: Setti
 
 def course_content_listing(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
     """The library content in each of the team's courses."""
-    return library.course_content_listing(open_catalog(spark, folder, settings))
+    return listing.course_content_listing(open_catalog(spark, folder, settings))
 
 
 def course_audit(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
@@ -127,7 +128,7 @@ def teaching_content(spark: SparkSession, folder: str, settings: Settings = AS_E
 
 def content_reuse(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
     """The placements of each library item in the team's courses, numbered."""
-    return library.content_reuse(open_catalog(spark, folder, settings))
+    return listing.content_reuse(open_catalog(spark, folder, settings))
 
 
 def same_name_pairs(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:

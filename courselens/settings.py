@@ -43,8 +43,8 @@ class Settings:
     test_marker: str = "teste"
     category_noise: str = "CRIAR: "
 
-    # LIKE pattern on the raw audience list that makes a course without a creator the team's.
-    team_audience_pattern: str = "%PROPRIO__ATENDIMENTO"
+    # A course without a creator is the team's if its raw audience list ends so; `_` is any character.
+    team_audience_suffix: str = "PROPRIO__ATENDIMENTO"
 
     # The audience segments that every course of the team must be visible to.
     required_segments: tuple[str, ...] = (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from courselens.session import with_defaults
+from courselens.session import concurrently, with_defaults
 from courselens.settings import Settings, SurveyTemplate, Workspace
 from courselens.sources.readers import FolderSource, Source
 from courselens.sources.schemas import EXPORTS, SCHEMAS, SourceError
@@ -47,9 +47,11 @@ class Catalog:
             self._tables[name] = self.source.read(name)
         return self._tables[name]
 
-    def open_exports(self) -> dict[str, DataFrame]:
-        """Open all six exports now; an absent table or column raises :class:`SourceError`."""
-        return {name: self.table(name) for name in EXPORTS}
+    def open_all(self) -> None:
+        """Open the six exports and three lists now. An absent table or column raises :class:`SourceError`."""
+        exports = [partial(self.table, name) for name in EXPORTS]
+        lists = [lambda: self.team_ids, lambda: self.workspaces, lambda: self.survey_templates]
+        concurrently(self.spark, *exports, *lists)
 
     @cached_property
     def team_ids(self) -> list[str]:
@@ -82,6 +84,8 @@ class Catalog:
         entries = self.table(name).take(MAX_LIST_ENTRIES + 1)
         if len(entries) > MAX_LIST_ENTRIES:
             raise SourceError(f"settings list {name} has more than {MAX_LIST_ENTRIES} entries")
+        if any(value is None for entry in entries for value in entry):
+            raise SourceError(f"settings list {name} has a null value")
         return entries
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,15 @@ DELETED = "_deleted"
 
 _VERSION = "_version"
 _COMMITS = "_commits"
-# A snapshot sorts after the changes of the same version, which it includes.
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_SNAPSHOT_LEVEL = 99
+
+
+class _Part(NamedTuple):
+    """A data folder. It stands for everything up to ``version`` that was written at a lower ``level``."""
+
+    version: int
+    level: int
+    name: str
 
 
 class KeyedTable:
@@ -26,27 +34,26 @@ class KeyedTable:
 
     A commit writes only the rows that change, into a new folder, and then an empty marker that
     makes the folder count. A stopped commit is therefore never seen, a repeated one is skipped, and
-    no file is rewritten or renamed. Every ``max_changes`` commits are folded into a new snapshot.
-    A table takes one writer at a time.
+    no file is rewritten or renamed. Whenever ``fold`` folders of changes have gathered they are
+    merged into one, which keeps reads quick without touching the snapshot. There is one writer at
+    a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], max_changes: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], fold: int = 16):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self.fold = fold
 
     def last_version(self) -> int:
         """The number of the latest commit; -1 before the first."""
-        return max((int(name.partition("-")[0]) for name in self._commits()), default=-1)
+        return max((part.version for part in self._parts()), default=-1)
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys are distinct, version 0 of the table unless it already has one."""
         if self.last_version() < 0:
-            self._write(rows, 0, _SNAPSHOT)
+            self._write(self._stamped(rows, 0), 0, _SNAPSHOT_LEVEL)
 
     def commit(self, rows: DataFrame, version: int | None = None, deleted: Column | None = None) -> None:
         """Insert or replace ``rows``, whose keys are distinct; those that meet ``deleted`` remove theirs.
@@ -55,55 +62,65 @@ class KeyedTable:
         """
         last = self.last_version()
         version = last + 1 if version is None else version
-        if version > last:
-            self._write(rows, version, _CHANGES, deleted)
-            if len(self._live_folders()[1]) >= self.max_changes:
-                self._write(self.read(), version, _SNAPSHOT)
+        if version <= last:
+            return
+        level = 0
+        self._write(self._stamped(rows, version, deleted), version, level)
+        while len(gathered := [part for part in self._live_parts() if part.level == level]) >= self.fold:
+            level += 1
+            self._write(self._latest(gathered), version, level)
+
+    def compact(self) -> None:
+        """Fold all changes into a new snapshot. Worth it once they have grown to the size of the old one."""
+        if any(part.level != _SNAPSHOT_LEVEL for part in self._live_parts()):
+            version = self.last_version()
+            self._write(self._stamped(self.read(), version), version, _SNAPSHOT_LEVEL)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``among`` on its key columns."""
-        snapshot, changes = self._live_folders()
-        rows = self._scan(snapshot, among)
-        if changes:
-            changed = self._scan(changes, among)
-            latest = first_per_key(changed, self.keys, [F.desc(_VERSION)]) if len(changes) > 1 else changed
-            rows = rows.join(changed, self.keys, "left_anti").unionByName(latest.where(~F.col(DELETED)))
+        """The current rows, or only those that match a row of ``among``, which has some of the key columns."""
+        live = self._live_parts()
+        rows = self._scan([part for part in live if part.level == _SNAPSHOT_LEVEL], among)
+        if changes := [part for part in live if part.level != _SNAPSHOT_LEVEL]:
+            unchanged = rows.join(self._scan(changes), self.keys, "left_anti")
+            rows = unchanged.unionByName(self._latest(changes, among).where(~F.col(DELETED)))
         return rows.select(self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one commit, with a :data:`DELETED` column."""
-        names = [name for name in self._commits() if name.startswith(_prefix(version, _CHANGES))]
-        return self._scan(names).drop(_VERSION)
+        return self._scan([part for part in self._parts() if (part.version, part.level) == (version, 0)]).drop(_VERSION)
 
     def superseded_folders(self) -> list[str]:
-        """The data folders from before the latest snapshot's version, which a retention job may remove."""
-        snapshot, _ = self._live_folders()
-        current = snapshot[0].partition("-")[0] if snapshot else ""
-        return [f"{self.folder.path}/{name}" for name in self.folder.names() if name[0].isdigit() and name < current]
+        """The data folders that the table no longer reads, for a retention job to remove."""
+        live, last = self._live_parts(), self.last_version()
+        return [f"{self.folder.path}/{part.name}" for part in self._parts() if part not in live and part.version < last]
+
+    def _parts(self) -> list[_Part]:
+        return sorted(_Part(*map(int, name.split("-")[:2]), name) for name in (self.folder / _COMMITS).names())
 
-    def _commits(self) -> list[str]:
-        return (self.folder / _COMMITS).names()
+    def _live_parts(self) -> list[_Part]:
+        live: list[_Part] = []
+        for part in self._parts():
+            live = [] if part.level == _SNAPSHOT_LEVEL else [earlier for earlier in live if earlier.level >= part.level]
+            live.append(part)
+        return live
 
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the changes after it."""
-        commits = self._commits()
-        snapshot = [name for name in commits if _SNAPSHOT in name][-1:]
-        return snapshot, [name for name in commits if not snapshot or name > snapshot[0]]
+    def _latest(self, changes: list[_Part], among: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(changes, among)
+        return first_per_key(rows, self.keys, [F.desc(_VERSION)]) if len(changes) > 1 else rows
 
-    def _scan(self, names: list[str], among: DataFrame | None = None) -> DataFrame:
+    def _scan(self, parts: list[_Part], among: DataFrame | None = None) -> DataFrame:
         stored = StructType(list(self.schema)).add(_VERSION, "long").add(DELETED, "boolean")
-        rows = self.spark.read.schema(stored).parquet(*(f"{self.folder.path}/{name}" for name in names))
+        rows = self.spark.read.schema(stored).parquet(*(f"{self.folder.path}/{part.name}" for part in parts))
         return rows if among is None else lookup(rows, among, among.columns, "left_semi")
 
-    def _write(self, rows: DataFrame, version: int, kind: str, deleted: Column | None = None) -> None:
-        name = _prefix(version, kind) + uuid.uuid4().hex
-        rows.select(
+    def _stamped(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
+        return rows.select(
             *(F.col(column.name).cast(column.dataType) for column in self.schema),
             F.lit(version).cast("long").alias(_VERSION),
             (F.lit(False) if deleted is None else deleted).alias(DELETED),
-        ).write.parquet(f"{self.folder.path}/{name}")
-        (self.folder / _COMMITS).mark(name)
-
+        )
 
-def _prefix(version: int, kind: str) -> str:
-    return f"{version:010d}-{kind}-"
+    def _write(self, rows: DataFrame, version: int, level: int) -> None:
+        name = f"{version:010d}-{level:02d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder.path}/{name}")
+        (self.folder / _COMMITS).mark(name)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courselens.session import concurrently
 from courselens.storage.folders import Folder, temporary_folder
 
 RETIRED = "_retired"
@@ -31,8 +33,7 @@ def publish(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: s
             (output / name).move_to(retired / name)
 
     with temporary_folder(output, _STAGING) as staging:
-        for name, rows in results.items():
-            rows.write.parquet((staging / name).path)
+        concurrently(spark, *(partial(rows.write.parquet, (staging / name).path) for name, rows in results.items()))
         for name in results:
             if (output / name).exists():
                 (output / name).move_to(retired / name)

@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courselens.session import concurrently
 from courselens.storage.folders import Folder, TemporaryFolder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -62,3 +64,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*independent: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several results side by side."""
+    return concurrently(independent[0].sparkSession, *(partial(materialize, rows) for rows in independent))

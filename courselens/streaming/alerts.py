@@ -7,12 +7,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.plans.library import is_unpublished
+from courselens.functions.parsing import moment
+from courselens.operators.joins import spread_join
+from courselens.plans.library import is_survey_template, is_unpublished
 from courselens.plans.logs import is_addition
 from courselens.plans.people import names_by
 from courselens.plans.scope import scoped_course_ids
-from courselens.storage.scratch import materialize
-from courselens.streaming.monitor import AppendingMonitor
+from courselens.sources.catalog import Catalog
+from courselens.storage.keyed_table import KeyedTable
+from courselens.storage.scratch import materialize_all
+from courselens.streaming.monitor import AppendingMonitor, MergingMonitor
 
 
 class TemplateAlerts(AppendingMonitor):
@@ -21,58 +25,82 @@ class TemplateAlerts(AppendingMonitor):
     schema = "change_id BIGINT, channel_id STRING, template_name STRING, editor_name STRING, changed_at TIMESTAMP_NTZ"
 
     def _stream(self) -> DataFrame:
-        templates = dict(self.catalog.survey_templates)
-        names = F.map_from_arrays(F.lit(list(templates)), F.lit(list(templates.values()))).cast("map<string,string>")
+        templates = F.create_map(*(F.lit(value) for template in self.catalog.survey_templates for value in template))
         # A stream evaluates its static sides again in every batch, so they are prepared once.
-        courses = materialize(scoped_course_ids(self.catalog))
-        editors = materialize(names_by(self.catalog, "external_id").toDF("editor_id", "editor_name"))
+        courses, editors = materialize_all(
+            scoped_course_ids(self.catalog), names_by(self.catalog, "external_id").toDF("editor_id", "editor_name")
+        )
         return (
             self.catalog.source.stream("assignment_changes")
-            .where(is_addition() & F.col("content_id").isin(list(templates)))
+            .where(is_addition() & is_survey_template(self.catalog))
             .dropDuplicates(["change_id"])
             .join(courses, "channel_id")
             .join(editors, "editor_id", "left")
-            .select("change_id", "channel_id", names[F.col("content_id")].alias("template_name"), "editor_name", "changed_at")
+            .withColumn("template_name", templates[F.col("content_id")])
+            .select("change_id", "channel_id", "template_name", "editor_name", "changed_at")
         )
 
 
-class WithdrawalAlerts(AppendingMonitor):
+class WithdrawalAlerts(MergingMonitor):
     """An alert for every placement whose content is saved as unpublished ``within`` the time after it.
 
-    The logs are joined on the item and a period of the clock, so a placement is only compared with
-    the updates around its own time. The placements of an item are also spread over ``salts`` state
-    keys, for the item that goes into every course; the much rarer withdrawals are copied to each.
+    A join of two streams without a watermark would keep both logs in its state for ever, and all
+    entries of a popular item in one task. Here the entries go to a table instead. Each batch is
+    matched with the stretch of that table around its own times, by a join that splits hot items.
     """
 
     schema = """change_id BIGINT, update_id BIGINT, channel_id STRING, content_id STRING,
                 placed_at TIMESTAMP_NTZ, withdrawn_at TIMESTAMP_NTZ"""
+    keys = ["change_id", "update_id"]
     within = timedelta(hours=24)
-    salts = 16
+
+    def __init__(self, catalog: Catalog, folder: str):
+        super().__init__(catalog, folder)
+        self.entries = KeyedTable(
+            catalog.spark,
+            f"{folder}/entries",
+            "is_placement BOOLEAN, entry_id BIGINT, channel_id STRING, content_id STRING, changed_at TIMESTAMP_NTZ",
+            ["is_placement", "entry_id", "changed_at"],
+        )
 
     def _stream(self) -> DataFrame:
-        placements = (
-            self.catalog.source.stream("assignment_changes")
-            .where(is_addition() & F.isnotnull("content_id"))
-            .select("change_id", "channel_id", "content_id", F.col("changed_at").alias("placed_at"))
-            .dropDuplicates(["change_id"])
-            .withColumns({"period": self._period("placed_at"), "salt": F.pmod(F.hash("change_id"), F.lit(self.salts))})
+        placements = self.catalog.source.stream("assignment_changes").where(is_addition())
+        withdrawals = self.catalog.source.stream("content_updates").where(is_unpublished())
+        return (
+            placements.select(F.lit(True), "change_id", "channel_id", "content_id", "changed_at")
+            .union(withdrawals.select(F.lit(False), "update_id", F.lit(None), "content_id", "changed_at"))
+            .toDF(*self.entries.schema.names)
+            .where(F.isnotnull("content_id"))
+            .dropDuplicates(["is_placement", "entry_id"])
         )
-        period = self._period("withdrawn_at")
-        withdrawals = (
-            self.catalog.source.stream("content_updates")
-            .where(is_unpublished() & F.isnotnull("content_id"))
-            .select("update_id", "content_id", F.col("changed_at").alias("withdrawn_at"))
-            .dropDuplicates(["update_id"])
-            .withColumn("period", F.explode(F.array(period - 1, period)))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+
+    def _merge(self, batch: DataFrame, version: int) -> None:
+        first, last = batch.agg(F.min("changed_at"), F.max("changed_at")).first()
+        within = F.lit(self.within)
+        earlier = self.entries.read().where(F.col("changed_at").between(moment(first) - within, moment(last) + within))
+        alerts = self._matches(batch, batch.union(earlier)).union(self._matches(earlier, batch))
+        # The entries come second, so a replayed batch never meets itself among the earlier ones.
+        self.table.commit(alerts, version)
+        self.entries.commit(batch, version)
+
+    def _matches(self, placements: DataFrame, withdrawals: DataFrame) -> DataFrame:
+        """Join on the item and a period of the clock, so only entries close in time are compared."""
+        placed_at, withdrawn_at, period = F.col("placed_at"), F.col("withdrawn_at"), self._period()
+        placed = (
+            placements.where("is_placement")
+            .withColumn("period", period)
+            .withColumnsRenamed({"entry_id": "change_id", "changed_at": "placed_at"})
         )
-        placed_at, withdrawn_at = F.col("placed_at"), F.col("withdrawn_at")
-        return (
-            placements.join(withdrawals, ["content_id", "period", "salt"])
-            .where((placed_at < withdrawn_at) & (withdrawn_at <= placed_at + F.lit(self.within)))
-            .select("change_id", "update_id", "channel_id", "content_id", "placed_at", "withdrawn_at")
+        withdrawn = withdrawals.where(~F.col("is_placement")).select(
+            F.col("entry_id").alias("update_id"),
+            "content_id",
+            F.col("changed_at").alias("withdrawn_at"),
+            F.explode(F.array(period - 1, period)).alias("period"),
         )
+        pairs = spread_join(placed, withdrawn, ["content_id", "period"])
+        is_soon_after = (placed_at < withdrawn_at) & (withdrawn_at <= placed_at + F.lit(self.within))
+        return pairs.where(is_soon_after).select(self.table.schema.names)
 
-    def _period(self, moment: str) -> Column:
-        seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    def _period(self) -> Column:
+        seconds = F.timestamp_diff("SECOND", F.lit("0001-01-01").cast("timestamp_ntz"), "changed_at")
         return F.floor(seconds / self.within.total_seconds())

@@ -10,10 +10,10 @@ from courselens.functions.parsing import date_of
 from courselens.functions.text import is_missing
 from courselens.plans.certificates import dated_certificates
 from courselens.plans.scope import scoped_course_ids
-from courselens.streaming.monitor import UpdatingMonitor
+from courselens.streaming.monitor import MergingMonitor
 
 
-class DailyCertificates(UpdatingMonitor):
+class DailyCertificates(MergingMonitor):
     """The distinct certificates of each channel and day."""
 
     schema = "channel_id STRING, issued_on DATE, certificate_count BIGINT"
@@ -27,7 +27,7 @@ class DailyCertificates(UpdatingMonitor):
         self.table.commit(batch, version)
 
 
-class CertificateStatus(UpdatingMonitor):
+class CertificateStatus(MergingMonitor):
     """Whether each course of the team has issued a certificate, and its first and last day of doing so."""
 
     schema = "channel_id STRING, has_certificate INT, first_issued_on DATE, last_issued_on DATE"

@@ -13,10 +13,10 @@ from courselens.plans.logs import PLACEMENT_KEY
 from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
 from courselens.storage.keyed_table import DELETED, KeyedTable
-from courselens.streaming.monitor import UpdatingMonitor
+from courselens.streaming.monitor import MergingMonitor
 
 
-class UnpublishedCourses(UpdatingMonitor):
+class UnpublishedCourses(MergingMonitor):
     """The team's courses that hold a draft, an unpublished library item, with how many they hold.
 
     The stream tracks each item's latest update. Only an item that becomes or stops being a draft

@@ -58,8 +58,8 @@ class AppendingMonitor(Monitor):
         return writer.format("parquet").option("path", f"{self.folder}/result")
 
 
-class UpdatingMonitor(Monitor):
-    """A monitor whose rows change.
+class MergingMonitor(Monitor):
+    """A monitor that works each batch into what it has stored.
 
     Batch n is committed as version n + 1 of a keyed table, which makes a batch that is replayed
     after a stop a no-op. Version 0 is left for what is known before anything arrives.
