@@ -60,8 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of :mod:`courselens.queries`, in their order there."""
-    defined = vars(queries).items()
-    return {name: value for name, value in defined if inspect.isfunction(value) and value.__module__ == queries.__name__}
+    functions = {name: value for name, value in vars(queries).items() if inspect.isfunction(value)}
+    return {name: function for name, function in functions.items() if function.__module__ == queries.__name__}
 
 
 def _publish(spark: SparkSession, arguments: Namespace) -> None:

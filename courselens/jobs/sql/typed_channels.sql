@@ -6,7 +6,8 @@ WITH typed AS (
         concat_ws(
             ',',
             CASE WHEN lower(rtrim(coalesce(channel_id, ''), ' ')) IN ('', 'null') THEN 'channel_id' END,
-            CASE WHEN number IS NULL AND lower(rtrim(channel_number, ' ')) NOT IN ('', 'null') THEN 'channel_number' END,
+            CASE WHEN number IS NULL AND lower(rtrim(channel_number, ' ')) NOT IN ('', 'null')
+                THEN 'channel_number' END,
             CASE WHEN created_on IS NULL AND lower(rtrim(created_at, ' ')) NOT IN ('', 'null') THEN 'created_at' END,
             CASE WHEN minutes IS NULL AND lower(rtrim(duration, ' ')) NOT IN ('', 'null') THEN 'duration' END,
             CASE WHEN listed IS NULL AND lower(rtrim(in_catalog, ' ')) NOT IN ('', 'null') THEN 'in_catalog' END,

@@ -33,15 +33,19 @@ def suggest_categories(catalog: Catalog) -> Evaluated:
     courses = split_courses(catalog, labels, "label")
     categories = commonest(courses.where(has_role("train")), "label", MAX_CATEGORIES)
     usual = F.lit(categories[0] if categories else None).cast("string")
-    predictions = _classify(catalog, courses, categories) if len(categories) > 1 else courses.withColumn("predicted", usual)
+    if len(categories) > 1:
+        predictions = _classify(catalog, courses, categories)
+    else:
+        predictions = courses.withColumn("predicted", usual)
     return evaluate(predictions, "category accuracy", F.col("label") == F.col("predicted"), F.col("label") == usual)
 
 
 def _classify(catalog: Catalog, courses: DataFrame, categories: list[str]) -> DataFrame:
-    words = materialize(course_words(catalog, courses.select("channel_id", "row_role"), ["channel_name", "content_name"]))
+    words = materialize(course_words(catalog, courses.drop("label"), ["channel_name", "content_name"]))
     vocabulary = commonest(words.where(has_role("train")), "word", MAX_WORDS, min_rows=2)
     vectors = materialize(with_word_vectors(courses, words, vocabulary).drop("words"))
     numbering = StringIndexerModel.from_labels(categories, "label", "label_number", handleInvalid="skip")
-    model = NaiveBayes(labelCol="label_number", smoothing=0.5).fit(numbering.transform(vectors.where(has_role("train"))))
+    training = numbering.transform(vectors.where(has_role("train")))
+    model = NaiveBayes(labelCol="label_number", smoothing=0.5).fit(training)
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=categories)
     return naming.transform(model.transform(vectors)).select(*courses.columns, "predicted")

@@ -6,10 +6,11 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courselens.functions.text import is_one_of
 from courselens.models.wording import commonest, course_words, with_word_vectors
 from courselens.plans.kinds import course_ids
 from courselens.plans.profiles import course_identities
@@ -17,8 +18,8 @@ from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize
 
 # The size of the model, a dense table of topics by words, which every executor holds.
-MAX_TOPICS = 200
-MAX_WORDS = 10_000
+MAX_TOPICS = 100
+MAX_WORDS = 2_000
 
 _TERMS_SHOWN = 5
 
@@ -31,7 +32,8 @@ def course_topic_groups(catalog: Catalog, topics: int | None = None, seed: int =
     grows with the catalog by default. A course that shares no word with any other has no topic.
     """
     words = materialize(course_words(catalog, course_ids(catalog), ["channel_name"]))
-    vocabulary = commonest(words, "word", MAX_WORDS, min_rows=2)
+    is_filler = is_one_of("word", StopWordsRemover.loadDefaultStopWords(catalog.settings.language))
+    vocabulary = commonest(words.where(~is_filler), "word", MAX_WORDS, min_rows=2)
     names = course_identities(catalog).select("channel_id", "course_name")
     vectors = materialize(with_word_vectors(names, words, vocabulary))
     has_words = F.size("words") > 0

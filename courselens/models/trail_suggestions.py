@@ -1,4 +1,4 @@
-"""Suggesting courses for each trail from what its learners go on to take."""
+"""Suggesting courses for each trail from what else its learners take."""
 
 from __future__ import annotations
 
@@ -11,10 +11,8 @@ from courselens.operators.joins import lookup
 from courselens.operators.ranking import first_per_key, top_per_key
 from courselens.operators.sequences import OrderedRows
 from courselens.plans.evidence import certificate_evidence
-from courselens.plans.kinds import course_ids
-from courselens.plans.trails import contained_groups
+from courselens.plans.trails import TrailContents
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize
 
 
 def suggest_trail_courses(catalog: Catalog, count: int = 5, steps: int = 5, min_confidence: float = 0.02) -> DataFrame:
@@ -24,24 +22,23 @@ def suggest_trail_courses(catalog: Catalog, count: int = 5, steps: int = 5, min_
     ``score`` adds up its :func:`affinities` with the offers that the trail fully contains, and
     ``closest_course_id`` is the one of those that contributes most.
     """
-    certificates = certificate_evidence(catalog)
-    courses, contained = contained_groups(catalog, course_ids(catalog).join(certificates.select("channel_id"), "channel_id"))
-    contained = materialize(contained)
-    by_use = [F.desc("certificate_rows"), "channel_id"]
-    shown_as = first_per_key(courses.join(certificates, "channel_id"), ["group_id"], by_use).select("group_id", "channel_id")
-
+    contents = TrailContents.of(catalog)
     taken = (
-        lookup(catalog.certificates.where(~is_missing("user_id")), courses, "channel_id")
+        lookup(catalog.certificates.where(~is_missing("user_id")), contents.courses, "channel_id")
         .groupBy("user_id", F.col("group_id").alias("offer"))
         .agg(F.min(date_of("issued_at")).alias("taken_on"))
     )
     scores = (
-        lookup(contained.toDF("trail_id", "offer"), affinities(taken, steps, min_confidence), "offer")
+        lookup(contents.contained.toDF("trail_id", "offer"), affinities(taken, steps, min_confidence), "offer")
         .groupBy("trail_id", "related")
-        # Rounding keeps the order in which the terms were added from deciding between equal scores.
-        .agg(F.round(F.sum("affinity"), 9).alias("score"), F.max(F.struct("affinity", "offer"))["offer"].alias("closest"))
-        .join(contained.toDF("trail_id", "related"), ["trail_id", "related"], "left_anti")
+        .agg(
+            # Decimals add up to the same score in any order, so ties are broken the same way in every run.
+            F.sum(F.col("affinity").cast("decimal(8, 7)")).cast("double").alias("score"),
+            F.max(F.struct("affinity", "offer"))["offer"].alias("closest"),
+        )
+        .join(contents.contained.toDF("trail_id", "related"), ["trail_id", "related"], "left_anti")
     )
+    shown_as = _most_certified_copies(catalog, contents.courses)
     candidates = lookup(scores, shown_as.toDF("related", "course_id"), "related")
     best = top_per_key(candidates, ["trail_id"], [F.desc("score"), "course_id"], count, "suggestion_rank")
     return lookup(best, shown_as.toDF("closest", "closest_course_id"), "closest").select(
@@ -55,22 +52,28 @@ def affinities(taken: DataFrame, steps: int, min_confidence: float) -> DataFrame
     ``taken`` has one row per ``user_id`` and ``offer``, with the day it was ``taken_on``. A learner
     supports a rule if the two offers are at most ``steps`` apart in their path, so the work is linear
     in the certificates even for a learner who has them all. A rule needs ``min_confidence`` of the
-    offer's learners. Its ``affinity`` is the cosine of the two audiences, which discounts the courses
-    that everybody has to take.
+    offer's learners. Its ``affinity`` is the support relative to the sizes of both audiences, which
+    discounts the courses that everybody has to take.
     """
     ordered = OrderedRows.of(taken, "user_id", ["taken_on", "offer"])
     paths = ordered.with_sum_before("position", F.lit(1)).rows
-    audiences = ordered.rows.groupBy("offer").agg(F.count("*").alias("audience"))
     ahead = F.explode(F.sequence(F.col("position") + 1, F.col("position") + steps))
     support = (
         paths.select("user_id", F.col("offer").alias("earlier"), ahead.alias("position"))
-        .join(paths, ["user_id", "position"])
+        .join(paths.hint("shuffle_hash"), ["user_id", "position"])
         .groupBy(F.least("earlier", "offer").alias("low"), F.greatest("earlier", "offer").alias("high"))
         .agg(F.count("*").alias("learners"))
         .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("offer", "related"), "learners")
     )
+    audiences = ordered.rows.groupBy("offer").agg(F.count("*").alias("audience"))
     rules = lookup(support, audiences, "offer").where(F.col("learners") >= min_confidence * F.col("audience"))
     affinity = F.col("learners") / F.sqrt("audience") / F.sqrt("related_audience")
     return lookup(rules, audiences.toDF("related", "related_audience"), "related").select(
         "offer", "related", affinity.alias("affinity")
     )
+
+
+def _most_certified_copies(catalog: Catalog, courses: DataFrame) -> DataFrame:
+    counted = courses.join(certificate_evidence(catalog), "channel_id")
+    best = first_per_key(counted, ["group_id"], [F.desc("certificate_rows"), "channel_id"])
+    return best.select("group_id", "channel_id")

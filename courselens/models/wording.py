@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def with_word_vectors(courses: DataFrame, words: DataFrame, vocabulary: list[str
 
     Only words of the vocabulary are gathered, so its size bounds the list of even the largest course.
     """
-    known = courses.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word"))
+    known = courses.sparkSession.createDataFrame(pa.table({"word": pa.array(vocabulary, pa.string())}))
     lists = words.join(F.broadcast(known), "word").groupBy("channel_id").agg(F.collect_list("word").alias("words"))
     listed = courses.join(lists, "channel_id", "left").withColumn("words", F.coalesce("words", F.array()))
     # A vector needs at least one dimension, even where there are no words at all.

@@ -23,7 +23,8 @@ def frequent_itemsets(members: DataFrame, owner: str, item: str, min_support: in
     """
     frequent = members.groupBy(item).agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
     rarest_first = F.struct("support", F.col(item).alias("id"))
-    sets = DistinctSets.of(lookup(members, frequent, item).withColumn(item, rarest_first), owner, item)
+    remaining = materialize(lookup(members, frequent, item).select(owner, rarest_first.alias(item)))
+    sets = DistinctSets.of(remaining, owner, item)
 
     def supported(occurrences: DataFrame, *items: str) -> DataFrame:
         totals = occurrences.groupBy(*items).agg(F.sum("copies").alias("support"))

@@ -33,6 +33,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return rows.join(table.coalesce(_ANY_NUMBER), _as_list(on), how)
 
 
+def left_join_skewed(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """Left outer join for a ``right`` side with hot keys, which Spark can only split in an inner join."""
+    keys = _as_list(on)
+    unmatched = lookup(left, right.select(keys).distinct(), keys, "left_anti")
+    return left.join(right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def hot_keys(left: DataFrame, right: DataFrame, on: Keys, limit: int = MAX_HOT_KEYS) -> DataFrame | None:
     """The ``limit`` keys that would give most joined rows, among those too large for one task.
 

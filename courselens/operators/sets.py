@@ -37,8 +37,8 @@ class DistinctSets:
 
     @classmethod
     def of(cls, members: DataFrame, owner: str, item: str) -> DistinctSets:
-        """Collapse the distinct, non-null ``owner`` and ``item`` pairs of ``members``."""
-        members = materialize(members.select(owner, F.col(item).alias("item")))
+        """Collapse the distinct, non-null ``owner`` and ``item`` pairs of ``members``, which is read repeatedly."""
+        members = members.select(owner, F.col(item).alias("item"))
         owners = fingerprints(members, owner, "item")
         items = lookup(members, owners, owner).groupBy("set_id", "set_size", "item")
         return cls(owners, materialize(items.agg(F.count("*").alias("copies"))))

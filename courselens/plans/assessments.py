@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.text import contains, is_one_of, unquote
 from courselens.operators.copies import repeat_rows
-from courselens.operators.joins import lookup, spread_join
+from courselens.operators.joins import left_join_skewed, lookup, spread_join
 from courselens.plans.kinds import has_teaching_name
 from courselens.plans.scope import scoped_course_rows, scoped_courses, scoped_trail_rows
 from courselens.sources.catalog import Catalog
@@ -41,10 +41,8 @@ def assessments(catalog: Catalog) -> DataFrame:
 def course_assessments(catalog: Catalog) -> DataFrame:
     """Each assessment with the external id of every scoped course row that holds it, or with null."""
     ids = assessments(catalog).select("assessment_id")
-    holders = scoped_courses(catalog).select(F.col("content_id").alias("assessment_id"), "course_external_id")
-    held_ids = scoped_course_rows(catalog).select(F.col("content_id").alias("assessment_id")).distinct()
-    unheld = lookup(ids, held_ids, "assessment_id", "left_anti")
-    return holders.join(ids, "assessment_id").unionByName(unheld, allowMissingColumns=True)
+    rows = scoped_courses(catalog).select(F.col("content_id").alias("assessment_id"), "course_external_id")
+    return left_join_skewed(ids, rows, "assessment_id")
 
 
 def teaching_content(catalog: Catalog) -> DataFrame:

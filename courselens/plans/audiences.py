@@ -6,12 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.lists import entries_of
-from courselens.functions.text import replace_ignoring_case, unquote
+from courselens.functions.text import is_one_of, replace_ignoring_case, unquote
 from courselens.operators.joins import lookup
 from courselens.plans.kinds import course_ids
 from courselens.sources.catalog import Catalog
 
 
+def channel_segments(catalog: Catalog) -> DataFrame:
+    """Each channel with every distinct ``segment`` in its audience lists, trimmed and lower-cased."""
+    segment = F.explode(entries_of(unquote("profile_ids"))).alias("segment")
+    return catalog.visibility.where(F.isnotnull("channel_id")).select("channel_id", segment).distinct()
+
+
+def misspelt_segments(catalog: Catalog, max_edits: int = 2) -> DataFrame:
+    """Audience entries that are a few edits from a required segment, and so hide channels from it."""
+    required = sorted({segment.lower() for segment in catalog.settings.required_segments})
+    return (
+        channel_segments(catalog)
+        .where(~is_one_of("segment", required))
+        .groupBy("segment")
+        .agg(F.count("*").alias("channel_count"))
+        .withColumn("required_segment", F.explode(F.lit(required)))
+        .withColumn("distance", F.levenshtein("segment", "required_segment", max_edits))
+        .where(F.col("distance") > 0)
+    )
+
+
 def segment_category_coverage(catalog: Catalog) -> DataFrame:
     """Courses per audience segment and category. A null stands for "any", which gives the subtotals.
 

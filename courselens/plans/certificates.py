@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselens.functions.parsing import date_of
-from courselens.functions.text import is_missing, unquote
+from courselens.functions.text import is_missing
 from courselens.operators.joins import lookup
 from courselens.operators.sets import fingerprints
-from courselens.plans.classes import class_masters
-from courselens.plans.kinds import course_ids, course_rows
+from courselens.plans.kinds import class_rows, course_rows, external_ids
 from courselens.sources.catalog import Catalog
+from courselens.storage.scratch import materialize_all
 
 
 def learners_by_channel(catalog: Catalog) -> DataFrame:
@@ -27,36 +27,39 @@ def dated_certificates(certificates: DataFrame) -> DataFrame:
 
 
 def monthly_course_certificates(catalog: Catalog) -> DataFrame:
-    """Certificates per course and month, issued in the course itself and in the classes copied from it.
-
-    Classes that name the same masters are added up before they meet the courses, so an external id
-    shared by many courses does not pair each of them with each class.
-    """
-    monthly = (
+    """Certificates per course and month, issued in the course itself and in the classes copied from it."""
+    monthly, codes, masters = materialize_all(
         dated_certificates(catalog.certificates)
         .groupBy("channel_id", F.trunc("issued_on", "month").alias("issued_month"))
-        .agg(F.count("*").alias("issued"))
+        .agg(F.count("*").alias("issued")),
+        external_ids(course_rows(catalog)),
+        external_ids(class_rows(catalog), "master_external_id"),
     )
-    masters = class_masters(catalog).withColumnRenamed("class_id", "channel_id")
-    classes = fingerprints(masters, "channel_id", "external_id").select("channel_id", "set_id")
-    codes = course_rows(catalog).select("channel_id", unquote("channel_external_id").alias("external_id")).distinct()
-    named = lookup(masters, classes, "channel_id").select("set_id", "external_id").distinct()
-    courses = codes.join(named, "external_id").select("set_id", "channel_id").distinct()
-
-    pooled = lookup(monthly, classes, "channel_id").groupBy("set_id", "issued_month").agg(F.sum("issued").alias("issued"))
-    in_classes = courses.join(pooled, "set_id").select("channel_id", "issued_month", F.lit(0), "issued")
-    # A course that names itself as master is in its own pool, and is taken out of it again.
-    own_masters = courses.join(classes, ["set_id", "channel_id"])
-    direct = (
-        monthly.join(course_ids(catalog).join(own_masters, "channel_id", "left"), "channel_id")
-        .withColumn("pooled", F.when(F.isnotnull("set_id"), -F.col("issued")).otherwise(0))
-        .select("channel_id", "issued_month", "issued", "pooled")
+    direct = lookup(monthly, codes.select("channel_id").distinct(), "channel_id")
+    credits = direct.withColumnRenamed("issued", "direct").unionByName(
+        _issued_in_classes(monthly, codes, masters), allowMissingColumns=True
     )
     # A partition has one row per calendar month, however many certificates the course has.
     so_far = Window.partitionBy("course_id").orderBy("issued_month")
     return (
-        direct.union(in_classes)
+        credits.fillna(0)
         .groupBy(F.col("channel_id").alias("course_id"), "issued_month")
-        .agg(F.sum("issued").alias("direct_certificates"), F.sum("pooled").alias("class_certificates"))
+        .agg(F.sum("direct").alias("direct_certificates"), F.sum("issued").alias("class_certificates"))
         .withColumn("running_total", F.sum(F.col("direct_certificates") + F.col("class_certificates")).over(so_far))
     )
+
+
+def _issued_in_classes(monthly: DataFrame, codes: DataFrame, masters: DataFrame) -> DataFrame:
+    """Amounts that add up to what was ``issued`` in the classes of each course and month.
+
+    Classes that name the same masters are pooled before they meet the courses, so an external id
+    that many courses share does not pair each of them with each class.
+    """
+    classes = fingerprints(masters, "channel_id", "external_id").select("channel_id", F.col("set_id").alias("pool"))
+    pool_masters = lookup(masters, classes, "channel_id").select("pool", "external_id").distinct()
+    courses = codes.join(pool_masters, "external_id").select("pool", "channel_id").distinct()
+    per_class = lookup(monthly, classes, "channel_id")
+    per_pool = per_class.groupBy("pool", "issued_month").agg(F.sum("issued").alias("issued"))
+    # A course that names itself as master is in its own pool, and is taken out of it again.
+    own = per_class.join(courses, ["pool", "channel_id"]).withColumn("issued", -F.col("issued"))
+    return courses.join(per_pool, "pool").unionByName(own).drop("pool")

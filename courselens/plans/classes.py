@@ -8,58 +8,37 @@ from pyspark.sql import functions as F
 from courselens.functions.text import is_missing, unquote
 from courselens.operators.graphs import chain_roots
 from courselens.operators.joins import lookup, spread_join
-from courselens.plans.kinds import is_class_row, placed_rows
+from courselens.plans.kinds import class_rows, external_ids, is_class_row, placed_rows
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize
-
-
-def class_masters(catalog: Catalog) -> DataFrame:
-    """Each ``class_id`` with the distinct unquoted ``external_id`` of every master it names."""
-    rows = placed_rows(catalog).where(is_class_row())
-    return rows.select(F.col("channel_id").alias("class_id"), unquote("master_external_id").alias("external_id")).distinct()
+from courselens.storage.scratch import materialize_all
 
 
 def class_content_drift(catalog: Catalog) -> DataFrame:
     """Each class beside its direct master, with the items that it kept, added and dropped."""
-    codes = placed_rows(catalog).select(
-        F.col("channel_id").alias("master_id"), unquote("channel_external_id").alias("external_id")
-    )
-    pairs = (
-        spread_join(materialize(class_masters(catalog)), materialize(codes.dropna().distinct()), "external_id")
-        .where(F.col("class_id") != F.col("master_id"))
-        .select("class_id", "master_id")
-        .distinct()
-    )
     held = placed_rows(catalog).where(~is_missing("content_id")).select("channel_id", "content_id").distinct()
     sizes = held.groupBy("channel_id").count()
+    pairs = _classes_and_masters(catalog)
     for side in ("class", "master"):
         pairs = lookup(pairs, sizes.toDF(f"{side}_id", f"{side}_items"), f"{side}_id", "left").fillna(0)
 
     # The items of the smaller channel are looked up in the larger one, so a large master is not
     # read again for each of its classes.
     class_is_smaller = F.col("class_items") <= F.col("master_items")
-    probes = pairs.withColumns(
-        {
-            "smaller": F.when(class_is_smaller, F.col("class_id")).otherwise(F.col("master_id")),
-            "larger": F.when(class_is_smaller, F.col("master_id")).otherwise(F.col("class_id")),
-        }
-    )
     kept = (
-        probes.join(held.toDF("smaller", "content_id"), "smaller")
+        pairs.withColumn("smaller", F.when(class_is_smaller, F.col("class_id")).otherwise(F.col("master_id")))
+        .withColumn("larger", F.when(class_is_smaller, F.col("master_id")).otherwise(F.col("class_id")))
+        .join(held.toDF("smaller", "content_id"), "smaller")
         .join(held.toDF("larger", "content_id"), ["larger", "content_id"], "left_semi")
         .groupBy("class_id", "master_id")
         .agg(F.count("*").alias("kept_items"))
     )
-    return (
-        pairs.join(kept, ["class_id", "master_id"], "left")
-        .fillna(0)
-        .select(
-            "class_id",
-            "master_id",
-            "kept_items",
-            (F.col("class_items") - F.col("kept_items")).alias("added_items"),
-            (F.col("master_items") - F.col("kept_items")).alias("dropped_items"),
-        )
+    kept_items = F.zeroifnull("kept_items")
+    return pairs.join(kept, ["class_id", "master_id"], "left").select(
+        "class_id",
+        "master_id",
+        kept_items.alias("kept_items"),
+        (F.col("class_items") - kept_items).alias("added_items"),
+        (F.col("master_items") - kept_items).alias("dropped_items"),
     )
 
 
@@ -81,3 +60,12 @@ def class_master_roots(catalog: Catalog) -> DataFrame:
         "depth",
         status.alias("status"),
     )
+
+
+def _classes_and_masters(catalog: Catalog) -> DataFrame:
+    classes, masters = materialize_all(
+        external_ids(class_rows(catalog), "master_external_id").withColumnRenamed("channel_id", "class_id"),
+        external_ids(placed_rows(catalog)).withColumnRenamed("channel_id", "master_id"),
+    )
+    pairs = spread_join(classes, masters, "external_id").select("class_id", "master_id")
+    return pairs.where(F.col("class_id") != F.col("master_id")).distinct()

@@ -16,7 +16,7 @@ from courselens.plans.evidence import certificate_evidence, names_by_external_id
 from courselens.plans.kinds import course_ids, course_rows, held_items, teaching_items
 from courselens.plans.scope import course_scope
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize
+from courselens.storage.scratch import materialize, materialize_all
 
 
 def same_name_pairs(catalog: Catalog) -> DataFrame:
@@ -65,10 +65,10 @@ def similar_content_courses(catalog: Catalog, threshold: Fraction = Fraction(7,
 
     Copies are compared once, as a set, and only expanded to courses when their pair is certain.
     """
-    sets = DistinctSets.of(held_items(catalog, course_ids(catalog)), "channel_id", "content_id")
-    owners = materialize(sets.owners)
-    copied = owners.groupBy("set_id", "set_size").count().where(F.col("count") > 1)
-    pairs = materialize(similar_sets(sets, threshold).union(copied.select("set_id", "set_id", "set_size", "set_size")))
+    sets = DistinctSets.of(materialize(held_items(catalog, course_ids(catalog))), "channel_id", "content_id")
+    copied = sets.items.where(F.col("copies") > 1).select("set_id", "set_size").distinct()
+    with_itself = copied.select("set_id", "set_id", "set_size", "set_size")
+    owners, pairs = materialize_all(sets.owners, similar_sets(sets, threshold).union(with_itself))
     for side in (1, 2):
         courses = owners.select(F.col("set_id").alias(f"set_id_{side}"), F.col("channel_id").alias(f"id_{side}"))
         pairs = spread_join(pairs, courses, f"set_id_{side}")

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.lists import entries_of
 from courselens.functions.parsing import age_in_days, date_of
-from courselens.functions.text import is_missing, unquote
+from courselens.functions.text import is_missing
+from courselens.plans.audiences import channel_segments
 from courselens.plans.library import library_items
 from courselens.sources.catalog import Catalog
 
@@ -30,7 +30,6 @@ def approx_segment_learners(catalog: Catalog) -> DataFrame:
     Certificates become one sketch per channel and year before they meet the segments, so a course
     that everyone takes is one row in the join.
     """
-    segments = catalog.visibility.select("channel_id", F.explode(entries_of(unquote("profile_ids"))).alias("segment"))
     learners = (
         catalog.certificates.withColumn("issued_year", F.year(date_of("issued_at")))
         .where(F.isnotnull("issued_year") & ~is_missing("user_id"))
@@ -38,7 +37,7 @@ def approx_segment_learners(catalog: Catalog) -> DataFrame:
         .agg(F.hll_sketch_agg("user_id", _HLL_BITS).alias("sketch"))
     )
     return (
-        learners.join(segments.distinct(), "channel_id")
+        learners.join(channel_segments(catalog), "channel_id")
         .groupBy("segment", "issued_year")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
         .groupingSets([["segment", "issued_year"], ["segment"]], "segment", "issued_year")

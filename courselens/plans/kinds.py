@@ -51,6 +51,16 @@ def trail_rows(catalog: Catalog) -> DataFrame:
     return placed_rows(catalog).where(is_trail_row(catalog.settings))
 
 
+def class_rows(catalog: Catalog) -> DataFrame:
+    """The ``assignments`` rows that make their channel a class."""
+    return placed_rows(catalog).where(is_class_row())
+
+
+def external_ids(rows: DataFrame, column: str = "channel_external_id") -> DataFrame:
+    """Each channel of the ``assignments`` ``rows`` with every distinct unquoted ``external_id`` in ``column``."""
+    return rows.select("channel_id", unquote(column).alias("external_id")).distinct()
+
+
 def course_ids(catalog: Catalog) -> DataFrame:
     """The ``channel_id`` of every course, whoever owns it."""
     return course_rows(catalog).select("channel_id").distinct()
@@ -72,6 +82,15 @@ def channel_kinds(catalog: Catalog) -> DataFrame:
     return placed_rows(catalog).groupBy("channel_id").agg(*kinds)
 
 
+def kind_counts() -> list[Column]:
+    """Aggregates over :func:`channel_kinds`. A channel of two kinds counts in both."""
+    return [
+        F.count_if("is_course").alias("courses"),
+        F.count_if("is_trail").alias("trails"),
+        F.count_if("is_class").alias("classes"),
+    ]
+
+
 def held_items(catalog: Catalog, channels: DataFrame, condition: Column | None = None) -> DataFrame:
     """Each row of ``channels`` with the distinct non-missing content ids that the channel holds."""
     rows = catalog.assignments.where(~is_missing("content_id"))

@@ -1,17 +1,18 @@
-"""The library placements in the team's courses, row by row."""
+"""The placements in the team's courses, row by row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.text import flag
+from courselens.functions.text import flag, is_missing
 from courselens.operators.copies import repeat_rows
 from courselens.operators.joins import lookup
 from courselens.operators.sequences import OrderedRows
 from courselens.plans.evidence import content_evidence, with_evidence
-from courselens.plans.library import library_holdings
+from courselens.plans.library import holdings, library_holdings
 from courselens.plans.profiles import scoped_course_identities
+from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize
 
@@ -52,5 +53,12 @@ def content_reuse(catalog: Catalog) -> DataFrame:
     )
 
 
+def repeated_placements(catalog: Catalog) -> DataFrame:
+    """Content that is placed more than once in the same course of the team, with the rows after the first."""
+    held = holdings(catalog.assignments.where(~is_missing("content_id")), scoped_course_ids(catalog))
+    surplus = F.col("placed_rows") - 1
+    return held.where(surplus > 0).select("channel_id", "content_id", surplus.alias("surplus_rows"))
+
+
 def _named_courses(catalog: Catalog) -> DataFrame:
     return materialize(scoped_course_identities(catalog).select("channel_id", "course_name"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.text import is_blank, is_missing, is_word, name_key, unquote
 from courselens.operators.joins import lookup
+from courselens.plans.kinds import channel_kinds, external_ids, kind_counts
 from courselens.plans.people import with_person_name
 from courselens.sources.catalog import Catalog
 from courselens.sources.schemas import EXPORTS
@@ -65,11 +66,9 @@ def broken_references(catalog: Catalog) -> DataFrame:
 
     def broken(source: str, target: str) -> DataFrame:
         counts = values(source).groupBy("broken_value").agg(F.count("*").alias("row_count"))
-        known = values(target).distinct().withColumn("is_known", F.lit(True))
-        # An anti join would be pushed below the count, and shuffle every row of a popular value.
         return (
-            counts.join(known, "broken_value", "left")
-            .where(F.isnull("is_known") & ~is_missing("broken_value"))
+            counts.where(~is_missing("broken_value"))
+            .join(values(target).distinct(), "broken_value", "left_anti")
             .select(F.lit(source).alias("source_column"), "broken_value", "row_count")
         )
 
@@ -92,6 +91,17 @@ def key_conflicts(catalog: Catalog) -> DataFrame:
     return _union(map(conflicts, LOOKUP_KEYS))
 
 
+def external_id_conflicts(catalog: Catalog) -> DataFrame:
+    """The external ids that several channels use. Such courses are credited with each other's assessments."""
+    codes = external_ids(catalog.assignments).where(~is_missing("external_id"))
+    return (
+        lookup(codes, channel_kinds(catalog), "channel_id")
+        .groupBy("external_id")
+        .agg(F.count("*").alias("channel_count"), *kind_counts())
+        .where(F.col("channel_count") > 1)
+    )
+
+
 def stale_content_names(catalog: Catalog) -> DataFrame:
     """Items that are placed under a name that is none of their own, which misleads name-based rules."""
 
@@ -119,7 +129,8 @@ def stale_content_names(catalog: Catalog) -> DataFrame:
 def publisher_resolution(catalog: Catalog) -> DataFrame:
     """Each publisher's name by staff number, as the trail catalog finds it, and by username, as the audit does."""
     publisher = "publisher_username"
-    publishers = catalog.content_items.where(~is_missing(publisher)).groupBy(publisher).agg(F.count("*").alias("item_rows"))
+    signed = catalog.content_items.where(~is_missing(publisher))
+    publishers = signed.groupBy(publisher).agg(F.count("*").alias("item_rows"))
     publishers = with_person_name(publishers, catalog, publisher, "name_by_id")
     publishers = with_person_name(publishers, catalog, publisher, "name_by_username", known_by="username")
     by_id, by_username = F.col("name_by_id"), F.col("name_by_username")

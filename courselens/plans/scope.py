@@ -7,13 +7,15 @@ recorded creator must also be visible to the team's audience. Nothing makes the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.lists import tidy_segments
-from courselens.functions.text import ends_like, is_blank, is_one_of, unquote
-from courselens.operators.joins import lookup
-from courselens.plans.kinds import course_ids, course_rows, trail_ids, trail_rows
+from courselens.functions.lists import entries_of, tidy_segments
+from courselens.functions.text import Text, ends_like, is_blank, is_one_of, is_word, unquote
+from courselens.operators.joins import left_join_skewed, lookup
+from courselens.plans.kinds import channel_kinds, course_ids, course_rows, trail_ids, trail_rows
 from courselens.sources.catalog import Catalog
 
 
@@ -31,7 +33,7 @@ def course_scoping_rows(catalog: Catalog) -> DataFrame:
     """
     # Inside a struct a null list sorts first instead of being skipped by `min`.
     audience = F.struct(tidy_segments("profile_ids").alias("segments"))
-    for_team = _is_team_audience(catalog)
+    for_team = _is_team_audience(catalog, "profile_ids")
     visibility = catalog.visibility.groupBy("channel_id").agg(
         F.count("*").alias("all_audiences"),
         F.count_if(for_team).alias("team_audiences"),
@@ -87,15 +89,39 @@ def scoped_trails(catalog: Catalog) -> DataFrame:
 def scoped_courses(catalog: Catalog) -> DataFrame:
     """The content rows of the team's courses, once for each creator and audience that scope them."""
     creators = trail_scoping_rows(catalog).select("channel_id", "creator_id")
-    # Spark can split a hot key on either side of an inner join, but not on the right of an outer one.
-    visible = creators.join(catalog.visibility, "channel_id")
-    hidden = lookup(creators, catalog.visibility.select("channel_id").distinct(), "channel_id", "left_anti")
-    owners = visible.unionByName(hidden, allowMissingColumns=True).where(
-        _by_team(catalog) | _is_team_audience(catalog)
-    )
+    owners = left_join_skewed(creators, catalog.visibility, "channel_id")
+    owners = owners.where(_by_team(catalog) | _is_team_audience(catalog, "profile_ids"))
     return lookup(_content_rows(course_rows(catalog), "course"), owners, "channel_id")
 
 
+def scope_exclusions(catalog: Catalog) -> DataFrame:
+    """The channels that may well be the team's but that no report shows, each with the ``reason``.
+
+    ``not_exported``: it has no ``channels`` row. ``unknown_kind``: its master or name is null or
+    blank. ``audience_not_last``: it has no creator, and the team's audience is in its list but not
+    at the very end. ``unknown_creator``: its creator is null or the word ``NULL`` instead of blank.
+    """
+    creators = catalog.channels.groupBy("channel_id").agg(
+        F.bool_or(is_blank("creator_id")).alias("blank_creator"),
+        F.bool_or(F.isnull("creator_id") | is_word("creator_id", "NULL")).alias("null_creator"),
+    )
+    lists_team = F.exists(entries_of(unquote("profile_ids")), partial(_is_team_audience, catalog))
+    audiences = catalog.visibility.groupBy("channel_id").agg(F.bool_or(lists_team).alias("lists_team"))
+    channels = channel_kinds(catalog).where(~F.col("is_class"))
+    for facts in (creators, audiences, course_scope(catalog)):
+        channels = channels.join(facts, "channel_id", "left")
+
+    is_course, is_trail, is_owned = F.col("is_course"), F.col("is_trail"), F.isnotnull("times_scoped")
+    reason = (
+        F.when((is_owned & (is_course | is_trail)) | (is_trail & F.col("blank_creator")), None)
+        .when(F.isnull("null_creator"), "not_exported")
+        .when(is_owned, "unknown_kind")
+        .when(F.col("blank_creator") & F.col("lists_team"), "audience_not_last")
+        .when(F.col("null_creator"), "unknown_creator")
+    )
+    return channels.select("channel_id", reason.alias("reason")).where(F.isnotnull("reason"))
+
+
 def _content_rows(rows: DataFrame, kind: str) -> DataFrame:
     return rows.select(
         "channel_id",
@@ -110,5 +136,5 @@ def _by_team(catalog: Catalog) -> Column:
     return is_one_of("creator_id", catalog.team_ids)
 
 
-def _is_team_audience(catalog: Catalog) -> Column:
-    return ends_like("profile_ids", catalog.settings.team_audience_suffix)
+def _is_team_audience(catalog: Catalog, audience: Text) -> Column:
+    return ends_like(audience, catalog.settings.team_audience_suffix)

@@ -1,5 +1,7 @@
 WITH holders AS (
-    SELECT DISTINCT content_id AS assessment_id, channel_id AS course_id FROM placed JOIN team_courses USING (channel_id)
+    SELECT DISTINCT content_id AS assessment_id, channel_id AS course_id
+    FROM placed
+    JOIN team_courses USING (channel_id)
 ),
 links AS (
     SELECT course_id, trail_id FROM trail_course_coverage JOIN team_trails ON channel_id = trail_id

@@ -3,7 +3,8 @@ WITH lists AS (
     UNION SELECT channel_id, 'category', channel_categories FROM assignments
 ),
 pieces AS (
-    SELECT channel_id, kind, unnest(raw.replace('''', '').regexp_replace('CRIAR: ', '', 'gi').string_split(';')) AS piece
+    SELECT channel_id, kind,
+        unnest(raw.replace('''', '').regexp_replace('CRIAR: ', '', 'gi').string_split(';')) AS piece
     FROM lists
     JOIN all_courses USING (channel_id)
 ),

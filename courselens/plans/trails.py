@@ -2,187 +2,152 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.text import flag
-from courselens.operators.joins import hot_keys, lookup, spread_join
+from courselens.operators.joins import lookup, spread_join
 from courselens.operators.reach import reach
 from courselens.operators.sets import DistinctSets, containing
-from courselens.plans.assessments import assessments
 from courselens.plans.certificates import learners_by_channel
 from courselens.plans.channels import channel_minutes
 from courselens.plans.findings import broken_rules
-from courselens.plans.kinds import course_ids, teaching_items, trail_ids
-from courselens.plans.library import holdings
-from courselens.plans.scope import scoped_course_ids, scoped_trail_ids
+from courselens.plans.kinds import channel_kinds, teaching_items, trail_ids
+from courselens.plans.scope import scoped_trail_ids
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize
+from courselens.storage.scratch import materialize, materialize_all
+
+
+@dataclass(frozen=True)
+class TrailContents:
+    """Which courses each trail fully contains.
+
+    Courses with the same teaching items form a group, so a trail has one row for all copies of a
+    course. A course that is also a trail is a group of its own, since it must not contain itself.
+    """
+
+    courses: DataFrame
+    """The ``channel_id`` and ``group_id`` of every course that has teaching items."""
+
+    contained: DataFrame
+    """Each ``trail_id`` with every ``group_id`` whose items it all holds."""
+
+    @classmethod
+    def of(cls, catalog: Catalog) -> TrailContents:
+        items = _course_and_trail_items(catalog)
+        sets = DistinctSets.of(items.where("is_course"), "channel_id", "content_id")
+        also_trails = items.where("is_course AND is_trail").select("channel_id", F.col("channel_id").alias("own_id"))
+        courses, supersets = materialize_all(
+            sets.owners.join(also_trails.distinct(), "channel_id", "left"),
+            containing(sets, _items_of(items, "trail"), "trail_id", "content_id"),
+        )
+        courses = courses.withColumn("group_id", F.concat_ws("/", "set_id", "own_id"))
+        groups = courses.select("set_id", "own_id", "group_id").distinct()
+        contained = supersets.join(groups, "set_id").where(~F.col("trail_id").eqNullSafe(F.col("own_id")))
+        return cls(courses.select("channel_id", "group_id"), contained.select("trail_id", "group_id"))
 
 
 def trail_course_coverage(catalog: Catalog) -> DataFrame:
-    """Every trail and course with a teaching item in common, and the share of the course that is."""
-    courses = _items_of(catalog, course_ids(catalog), "course_id")
-    sizes = courses.groupBy("course_id").agg(F.count("*").alias("course_items"))
+    """Every trail and course with teaching items in common, and what share of the course those are."""
+    items = _course_and_trail_items(catalog)
+    trails, courses = _items_of(items, "trail"), _items_of(items, "course")
     shared = (
-        spread_join(_items_of(catalog, trail_ids(catalog), "trail_id"), courses, "content_id")
+        spread_join(trails, courses, "content_id")
         .where(F.col("trail_id") != F.col("course_id"))
         .groupBy("trail_id", "course_id")
         .agg(F.count("*").alias("shared_items"))
     )
+    sizes = courses.groupBy("course_id").agg(F.count("*").alias("course_items"))
     coverage = F.col("shared_items") / F.col("course_items")
-    return lookup(shared, sizes, "course_id").select(
-        "trail_id", "course_id", "shared_items", "course_items", coverage.alias("coverage")
-    )
+    return lookup(shared, sizes, "course_id").select(*shared.columns, "course_items", coverage.alias("coverage"))
 
 
 def trail_readiness(catalog: Catalog) -> DataFrame:
     """The findings of the team's courses, added up for each of its trails that shares content with them."""
-    trails = scoped_trail_ids(catalog)
     findings = F.col("course_findings")
-    audited = broken_rules(catalog).select("channel_id", "course_findings")
-    courses = _items_of(catalog, audited, "course_id").withColumns(
-        {"faulty": flag(findings > 0), "worst": F.struct((-findings).alias("rank"), "course_id")}
-    )
+    audited = broken_rules(catalog).select("channel_id", findings)
+    trails = scoped_trail_ids(catalog)
+    trail_items, course_items = materialize_all(teaching_items(catalog, trails), teaching_items(catalog, audited))
     totals = reach(
-        _items_of(catalog, trails, "trail_id"),
-        courses,
-        source="trail_id",
+        trail_items,
+        course_items.withColumns({"faulty": flag(findings > 0), "worst": F.struct(-findings, "channel_id")}),
+        source="channel_id",
         link="content_id",
-        target="course_id",
+        target="channel_id",
         sums=["faulty", "course_findings"],
         minima=["worst"],
         exclude_self=True,
     )
-    return (
-        trails.toDF("trail_id")
-        .join(totals, "trail_id", "left")
-        .fillna(0)
-        .select(
-            "trail_id",
-            F.col("reached").alias("courses"),
-            F.col("faulty").alias("faulty_courses"),
-            findings.alias("findings"),
-            F.when(findings > 0, F.col("worst.course_id")).alias("worst_course_id"),
-        )
+    return trails.join(totals, "channel_id", "left").select(
+        F.col("channel_id").alias("trail_id"),
+        F.zeroifnull("reached").alias("courses"),
+        F.zeroifnull("faulty").alias("faulty_courses"),
+        F.zeroifnull(findings).alias("findings"),
+        F.when(findings > 0, F.col("worst.channel_id")).alias("worst_course_id"),
     )
 
 
 def trail_duration_gap(catalog: Catalog) -> DataFrame:
     """Each trail's declared duration beside the total duration of the courses that it fully contains."""
-    minutes = channel_minutes(catalog)
-    courses, contained = contained_groups(catalog, course_ids(catalog))
-    groups = (
-        courses.join(minutes, "channel_id", "left")
+    contents, minutes = TrailContents.of(catalog), channel_minutes(catalog)
+    measures = {
+        "courses": F.count("*"),
+        "untimed_courses": F.count_if(F.isnull("minutes")),
+        "course_minutes": F.sum("minutes"),
+    }
+    per_group = (
+        contents.courses.join(minutes, "channel_id", "left")
         .groupBy("group_id")
-        .agg(
-            F.count("*").alias("courses"),
-            F.count_if(F.isnull("minutes")).alias("untimed_courses"),
-            F.sum("minutes").alias("course_minutes"),
-        )
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    per_trail = (
+        lookup(contents.contained, per_group, "group_id")
+        .groupBy("trail_id")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    measures = ["courses", "untimed_courses", "course_minutes"]
-    totals = lookup(contained, groups, "group_id").groupBy("trail_id").agg(*(F.sum(m).alias(m) for m in measures))
     is_comparable = (F.col("courses") > 0) & (F.col("untimed_courses") == 0)
     return (
         trail_ids(catalog)
         .join(minutes, "channel_id", "left")
         .toDF("trail_id", "declared_minutes")
-        .join(totals, "trail_id", "left")
-        .fillna(0, measures)
+        .join(per_trail, "trail_id", "left")
+        .fillna(0, list(measures))
         .withColumn("gap_minutes", F.when(is_comparable, F.col("declared_minutes") - F.col("course_minutes")))
     )
 
 
 def trail_completion(catalog: Catalog) -> DataFrame:
-    """How many learners are certified in any, and in all, of the certifying courses a trail contains."""
-    certified = materialize(learners_by_channel(catalog))
-    certifying = course_ids(catalog).join(certified.select("channel_id").distinct(), "channel_id")
-    courses, required = contained_groups(catalog, certifying)
-    required = materialize(required)
-    sizes = courses.groupBy("group_id").agg(F.count("*").alias("courses"))
-    taken = lookup(certified, courses, "channel_id").groupBy("group_id", "user_id").agg(F.count("*").alias("taken"))
-    progress = materialize(lookup(taken, sizes, "group_id"))
-
+    """How many learners are certified in any, and in all, of the certifying courses that a trail contains."""
+    contents = TrailContents.of(catalog)
+    certified = materialize(lookup(learners_by_channel(catalog), contents.courses, "channel_id"))
+    certifying = certified.groupBy("group_id").agg(F.count_distinct("channel_id").alias("courses"))
+    taken = certified.groupBy("group_id", "user_id").agg(F.count("*").alias("taken"))
+    required, progress = materialize_all(
+        lookup(contents.contained, certifying, "group_id"), lookup(taken, certifying, "group_id")
+    )
     started = reach(required, progress, source="trail_id", link="group_id", target="user_id")
+
+    # To finish is to have completed a superset of the required groups.
     requirements = DistinctSets.of(required, "trail_id", "group_id")
-    finishers = containing(requirements, progress.where(F.col("taken") == F.col("courses")), "user_id", "group_id")
-    finished = lookup(requirements.owners, finishers.groupBy("set_id").agg(F.count("*").alias("finished")), "set_id")
+    completed = progress.where(F.col("taken") == F.col("courses"))
+    finishers = containing(requirements, completed, "user_id", "group_id").groupBy("set_id").count()
+    finished = lookup(requirements.owners, finishers, "set_id").select("trail_id", F.col("count").alias("finished"))
     return (
-        lookup(required, sizes, "group_id")
-        .groupBy("trail_id")
+        required.groupBy("trail_id")
         .agg(F.sum("courses").alias("required_courses"))
-        .join(started.toDF("trail_id", "started"), "trail_id")
-        .join(finished.select("trail_id", "finished"), "trail_id", "left")
+        .join(started.withColumnRenamed("reached", "started"), "trail_id")
+        .join(finished, "trail_id", "left")
         .fillna(0)
         .withColumn("completion_rate", F.col("finished") / F.col("started"))
     )
 
 
-def assessment_reach(catalog: Catalog) -> DataFrame:
-    """Each library assessment with the team's courses that hold it and the trails that lead to those."""
-    names = assessments(catalog).dropna().groupBy("assessment_id").agg(F.min("assessment_name").alias("assessment_name"))
-    courses = materialize(scoped_course_ids(catalog))
-    held = holdings(catalog.assignments, courses).select(
-        F.col("content_id").alias("assessment_id"), F.col("channel_id").alias("course_id")
-    )
-    held = materialize(lookup(held, names, "assessment_id", "left_semi"))
-    status = F.when(F.col("courses") == 0, "unplaced").when(F.col("trails") == 0, "no_trail").otherwise("reached")
-    return (
-        names.join(held.groupBy("assessment_id").agg(F.count("*").alias("courses")), "assessment_id", "left")
-        .join(_trails_per_assessment(catalog, held), "assessment_id", "left")
-        .fillna(0)
-        .withColumn("status", status)
-    )
-
-
-def _items_of(catalog: Catalog, channels: DataFrame, name: str) -> DataFrame:
-    return materialize(teaching_items(catalog, channels).withColumnRenamed("channel_id", name))
+def _course_and_trail_items(catalog: Catalog) -> DataFrame:
+    kinds = channel_kinds(catalog).where("is_course OR is_trail").drop("is_class")
+    return materialize(teaching_items(catalog, kinds))
 
 
-def contained_groups(catalog: Catalog, courses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``group_id`` of each of ``courses``, and each ``trail_id`` with the groups it fully contains.
-
-    Courses with the same teaching items form a group, so a trail has one row for all copies of a
-    course. A course that is also a trail is a group of its own, since it must not contain itself.
-    """
-    trails = _items_of(catalog, trail_ids(catalog), "trail_id")
-    sets = DistinctSets.of(teaching_items(catalog, courses), "channel_id", "content_id")
-    also_trails = trails.select(F.col("trail_id").alias("channel_id"), F.col("trail_id").alias("own_id")).distinct()
-    members = materialize(
-        sets.owners.join(also_trails, "channel_id", "left").withColumn("group_id", F.concat_ws("/", "set_id", "own_id"))
-    )
-    contained = (
-        containing(sets, trails, "trail_id", "content_id")
-        .join(members.select("set_id", "own_id", "group_id").distinct(), "set_id")
-        .where(~F.col("trail_id").eqNullSafe(F.col("own_id")))
-    )
-    return members.select("channel_id", "group_id"), contained.select("trail_id", "group_id")
-
-
-def _trails_per_assessment(catalog: Catalog, held: DataFrame) -> DataFrame:
-    """The number of ``trails`` that share a teaching item with a course that holds the assessment.
-
-    The way has three steps: assessment, course, item, trail. For ordinary items the last two are
-    joined, which links by course. For an item that very many courses and trails share, the first
-    two are joined instead, which links by item and never pairs those courses with those trails.
-    """
-    trails = _items_of(catalog, scoped_trail_ids(catalog), "trail_id")
-    courses = _items_of(catalog, held.select(F.col("course_id").alias("channel_id")).distinct(), "course_id")
-    by_course, by_item = (F.concat(F.lit(f"{name}:"), name).alias("link") for name in ("course_id", "content_id"))
-    sources, targets = held.select("assessment_id", by_course), trails.select(by_item, "trail_id").limit(0)
-
-    hubs = hot_keys(courses, trails, "content_id")
-    if hubs is not None:
-        hubs = F.broadcast(hubs.select("content_id"))
-        # A course that is also a trail stays linked by course, where it can be kept from reaching itself.
-        also_trails = trails.select(F.col("trail_id").alias("course_id")).distinct()
-        on_hubs = lookup(courses.join(hubs, "content_id", "left_semi"), also_trails, "course_id", "left_anti")
-        sources = sources.union(materialize(held.join(on_hubs, "course_id").select("assessment_id", by_item).distinct()))
-        targets = trails.join(hubs, "content_id", "left_semi").select(by_item, "trail_id")
-        courses = materialize(courses.join(on_hubs, ["course_id", "content_id"], "left_anti"))
-
-    neighbours = spread_join(courses, trails, "content_id").where(F.col("course_id") != F.col("trail_id"))
-    targets = targets.union(materialize(neighbours.select(by_course, "trail_id").distinct()))
-    reached = reach(sources, targets, source="assessment_id", link="link", target="trail_id")
-    return reached.withColumnRenamed("reached", "trails")
+def _items_of(items: DataFrame, kind: str) -> DataFrame:
+    return items.where(f"is_{kind}").select(F.col("channel_id").alias(f"{kind}_id"), "content_id")

@@ -10,7 +10,7 @@ from courselens.operators.joins import lookup
 from courselens.operators.ranking import top_per_key
 from courselens.operators.reach import reach
 from courselens.plans.certificates import learners_by_channel
-from courselens.plans.kinds import channel_kinds, course_ids, placed_rows
+from courselens.plans.kinds import channel_kinds, course_ids, kind_counts, placed_rows
 from courselens.plans.library import is_unpublished, library_items
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize
@@ -85,15 +85,7 @@ def unpublished_content_impact(catalog: Catalog) -> DataFrame:
     drafts = _workspace_items(catalog).where("is_draft").select("content_id").distinct()
     placements = placed_rows(catalog).select("content_id", "channel_id")
     holders = materialize(lookup(placements, drafts, "content_id", "left_semi").distinct())
-    channels = (
-        lookup(holders, channel_kinds(catalog), "channel_id")
-        .groupBy("content_id")
-        .agg(
-            F.count_if("is_course").alias("courses"),
-            F.count_if("is_trail").alias("trails"),
-            F.count_if("is_class").alias("classes"),
-        )
-    )
+    channels = lookup(holders, channel_kinds(catalog), "channel_id").groupBy("content_id").agg(*kind_counts())
     certified = lookup(learners_by_channel(catalog), holders.select("channel_id").distinct(), "channel_id", "left_semi")
     learners = reach(holders, materialize(certified), source="content_id", link="channel_id", target="user_id")
     return (

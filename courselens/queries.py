@@ -16,6 +16,7 @@ from courselens.jobs.audit_refresh import LibraryFlags
 from courselens.jobs.channel_typing import type_channels
 from courselens.jobs.log_merge import ContentItems, Placements
 from courselens.models import categories, durations, topics, trail_suggestions
+from courselens.plans import assessment_reach as reach_plans
 from courselens.plans import assessments as assessment_plans
 from courselens.plans import (
     audiences,
@@ -240,6 +241,26 @@ def key_conflicts(spark: SparkSession, folder: str, settings: Settings = AS_EXPO
     return quality.key_conflicts(open_catalog(spark, folder, settings))
 
 
+def external_id_conflicts(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The external ids that several channels use."""
+    return quality.external_id_conflicts(open_catalog(spark, folder, settings))
+
+
+def scope_exclusions(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The channels that may be the team's but that no report shows, and why."""
+    return scope.scope_exclusions(open_catalog(spark, folder, settings))
+
+
+def repeated_placements(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The content that is placed more than once in one of the team's courses."""
+    return listing.repeated_placements(open_catalog(spark, folder, settings))
+
+
+def misspelt_segments(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The audience entries that are a typing error away from a required segment."""
+    return audiences.misspelt_segments(open_catalog(spark, folder, settings))
+
+
 def stale_content_names(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
     """The items that are placed under a name other than their own."""
     return quality.stale_content_names(open_catalog(spark, folder, settings))
@@ -323,7 +344,7 @@ def trail_completion(spark: SparkSession, folder: str, settings: Settings = AS_E
 
 def assessment_reach(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
     """How many of the team's courses and trails lead to each assessment."""
-    return trails.assessment_reach(open_catalog(spark, folder, settings))
+    return reach_plans.assessment_reach(open_catalog(spark, folder, settings))
 
 
 # Classes, library and audiences

@@ -14,6 +14,13 @@ T = TypeVar("T")
 
 PAIRS_PER_TASK = "spark.courselens.pairsPerTask"
 
+_STARTUP_OPTIONS = {
+    # Recording the call site of every column expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Monitors and iterative plans reuse more generated classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _RUNTIME_DEFAULTS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -30,9 +37,7 @@ _RUNTIME_DEFAULTS = {
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("courselens").config(map=dict(options or {}))
-    # Recording the call site of every column expression takes longer than building the plans.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = SparkSession.builder.appName("courselens").config(map={**_STARTUP_OPTIONS, **(options or {})})
     if master:
         builder = builder.master(master)
     return with_defaults(builder.getOrCreate())

@@ -59,6 +59,8 @@ class Settings:
 
     # Models learn from the courses created before this day and are judged on the others.
     holdout_from: date = date(2023, 7, 1)
+    # One of the languages for which Spark has a list of stop words.
+    language: str = "portuguese"
 
     @classmethod
     def from_json(cls, text: str) -> Settings:

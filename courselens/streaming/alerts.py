@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.parsing import moment
-from courselens.operators.joins import spread_join
+from courselens.operators.joins import lookup, spread_join
 from courselens.plans.library import is_survey_template, is_unpublished
 from courselens.plans.logs import is_addition
 from courselens.plans.people import names_by
@@ -16,32 +16,40 @@ from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
 from courselens.storage.keyed_table import KeyedTable
 from courselens.storage.scratch import materialize_all
-from courselens.streaming.monitor import AppendingMonitor, MergingMonitor
+from courselens.streaming.monitor import Monitor
 
 
-class TemplateAlerts(AppendingMonitor):
-    """An alert for every survey template that is placed, instead of a clone, in a course of the team."""
+class TemplateAlerts(Monitor):
+    """An alert for every survey template that is placed, instead of a clone, in a course of the team.
+
+    Copies of a change are dropped in the stream, so each commit only appends new alerts.
+    """
 
     schema = "change_id BIGINT, channel_id STRING, template_name STRING, editor_name STRING, changed_at TIMESTAMP_NTZ"
+    keys = ["change_id"]
 
-    def _stream(self) -> DataFrame:
-        templates = F.create_map(*(F.lit(value) for template in self.catalog.survey_templates for value in template))
-        # A stream evaluates its static sides again in every batch, so they are prepared once.
-        courses, editors = materialize_all(
+    def _prepare(self) -> None:
+        self._courses, self._editors = materialize_all(
             scoped_course_ids(self.catalog), names_by(self.catalog, "external_id").toDF("editor_id", "editor_name")
         )
+
+    def _stream(self) -> DataFrame:
+        templates = F.create_map(*(F.lit(value) for template in self.catalog.survey_templates for value in template))
         return (
             self.catalog.source.stream("assignment_changes")
             .where(is_addition() & is_survey_template(self.catalog))
+            .withColumn("template_name", templates.cast("map<string, string>")[F.col("content_id")])
+            .select("change_id", "channel_id", "template_name", "editor_id", "changed_at")
             .dropDuplicates(["change_id"])
-            .join(courses, "channel_id")
-            .join(editors, "editor_id", "left")
-            .withColumn("template_name", templates[F.col("content_id")])
-            .select("change_id", "channel_id", "template_name", "editor_name", "changed_at")
         )
 
+    def _merge(self, batch: DataFrame, version: int) -> None:
+        # Narrowing the editors to those of a small batch spares a shuffle of all users.
+        editors = self._editors.join(batch.select("editor_id").distinct(), "editor_id", "left_semi")
+        self.table.commit(lookup(lookup(batch, self._courses, "channel_id"), editors, "editor_id", "left"), version)
+
 
-class WithdrawalAlerts(MergingMonitor):
+class WithdrawalAlerts(Monitor):
     """An alert for every placement whose content is saved as unpublished ``within`` the time after it.
 
     A join of two streams without a watermark would keep both logs in its state for ever, and all

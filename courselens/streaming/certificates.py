@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from courselens.functions.parsing import date_of
 from courselens.functions.text import is_missing
 from courselens.plans.certificates import dated_certificates
 from courselens.plans.scope import scoped_course_ids
-from courselens.streaming.monitor import MergingMonitor
+from courselens.streaming.monitor import Monitor
 
 
-class DailyCertificates(MergingMonitor):
+class DailyCertificates(Monitor):
     """The distinct certificates of each channel and day."""
 
     schema = "channel_id STRING, issued_on DATE, certificate_count BIGINT"
@@ -27,16 +26,15 @@ class DailyCertificates(MergingMonitor):
         self.table.commit(batch, version)
 
 
-class CertificateStatus(MergingMonitor):
+class CertificateStatus(Monitor):
     """Whether each course of the team has issued a certificate, and its first and last day of doing so."""
 
     schema = "channel_id STRING, has_certificate INT, first_issued_on DATE, last_issued_on DATE"
     keys = ["channel_id"]
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def _prepare(self) -> None:
         uncertified = {"has_certificate": F.lit(0), "first_issued_on": F.lit(None), "last_issued_on": F.lit(None)}
         self.table.create(scoped_course_ids(self.catalog).withColumns(uncertified))
-        return super().start(every)
 
     def _stream(self) -> DataFrame:
         issued_on = date_of("issued_at")

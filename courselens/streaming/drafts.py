@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from courselens.functions.text import flag
 from courselens.operators.joins import lookup
@@ -13,10 +12,10 @@ from courselens.plans.logs import PLACEMENT_KEY
 from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
 from courselens.storage.keyed_table import DELETED, KeyedTable
-from courselens.streaming.monitor import MergingMonitor
+from courselens.streaming.monitor import Monitor
 
 
-class UnpublishedCourses(MergingMonitor):
+class UnpublishedCourses(Monitor):
     """The team's courses that hold a draft, an unpublished library item, with how many they hold.
 
     The stream tracks each item's latest update. Only an item that becomes or stops being a draft
@@ -31,12 +30,11 @@ class UnpublishedCourses(MergingMonitor):
         self.held = KeyedTable(catalog.spark, f"{folder}/held", "channel_id STRING, content_id STRING", PLACEMENT_KEY)
         self.drafts = KeyedTable(catalog.spark, f"{folder}/drafts", "content_id STRING", ["content_id"])
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def _prepare(self) -> None:
         self.held.create(holdings(self.catalog.assignments, scoped_course_ids(self.catalog)))
         self.drafts.create(library_index(self.catalog).where("is_draft"))
         held_drafts = self.held.read(among=self.drafts.read())
         self.table.create(held_drafts.groupBy("channel_id").agg(F.count("*").alias("unpublished_items")))
-        return super().start(every)
 
     def _stream(self) -> DataFrame:
         is_draft = flag(is_library_item(self.catalog) & is_unpublished()).alias("is_draft")

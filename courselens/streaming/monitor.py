@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from courselens.sources.catalog import Catalog
 from courselens.storage.keyed_table import KeyedTable
@@ -13,21 +13,32 @@ from courselens.storage.scratch import materialize, scratch_scope
 
 
 class Monitor(ABC):
-    """A streaming job with its checkpoint and its result in one ``folder``, from which it resumes.
+    """A streaming job with its checkpoint and its result table in one ``folder``, from which it resumes.
+
+    Batch n is committed as version n + 1 of the table, so a batch that is replayed after a stop
+    changes nothing. Version 0 is left for what is known before anything arrives.
 
     Rows count however late they come, and copies can follow years after the original. No monitor
     therefore sets a watermark, and each keeps as little per row in its state as it can.
     """
 
     schema: str
+    keys: list[str]
 
     def __init__(self, catalog: Catalog, folder: str):
         self.catalog = catalog
         self.folder = folder
+        self.table = KeyedTable(catalog.spark, f"{folder}/result", self.schema, self.keys)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at intervals such as ``"1 minute"``, or by default until all that has arrived is done."""
-        writer = self._to_sink(self._stream().writeStream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        stream = self._stream()
+        self._prepare()
+        writer = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(self._on_batch)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+        )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
@@ -35,51 +46,20 @@ class Monitor(ABC):
         self.start().awaitTermination()
         return self.read()
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
+        return self.table.read()
 
-    @abstractmethod
-    def _stream(self) -> DataFrame:
-        """The streaming rows that go to the sink."""
+    def _prepare(self) -> None:
+        """Compute whatever the monitor needs from the tables that stand still."""
 
     @abstractmethod
-    def _to_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Direct ``writer`` to the monitor's sink."""
-
-
-class AppendingMonitor(Monitor):
-    """A monitor whose rows are final. Spark's file sink writes each of them exactly once."""
-
-    def read(self) -> DataFrame:
-        return self.catalog.spark.read.schema(self.schema).parquet(f"{self.folder}/result")
-
-    def _to_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", f"{self.folder}/result")
-
-
-class MergingMonitor(Monitor):
-    """A monitor that works each batch into what it has stored.
-
-    Batch n is committed as version n + 1 of a keyed table, which makes a batch that is replayed
-    after a stop a no-op. Version 0 is left for what is known before anything arrives.
-    """
-
-    keys: list[str]
-
-    def __init__(self, catalog: Catalog, folder: str):
-        super().__init__(catalog, folder)
-        self.table = KeyedTable(catalog.spark, f"{folder}/result", self.schema, self.keys)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def _stream(self) -> DataFrame:
+        """The streaming rows that :meth:`_merge` gets in batches."""
 
     @abstractmethod
     def _merge(self, batch: DataFrame, version: int) -> None:
-        """Commit what one batch of :meth:`_stream` changes, as ``version``."""
-
-    def _to_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode("update").foreachBatch(self._on_batch)
+        """Commit what one batch changes, as ``version``."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Landing the batch advances the stream's state exactly once, and moves the merge to the

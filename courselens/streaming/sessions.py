@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselens.plans.logs import is_addition, is_removal
-from courselens.streaming.monitor import MergingMonitor
+from courselens.streaming.monitor import Monitor
 
 _COUNTS = ("changes", "additions", "removals")
 
 
-class EditSessions(MergingMonitor):
+class EditSessions(Monitor):
     """Each channel's changes, grouped into sessions that end after a pause of more than ``gap``.
 
     A late change can extend a stored session or join two of them, which Spark's own session windows

@@ -19,7 +19,8 @@ EXAM_NAMES = ["Avaliação", "PRÉ-AVALIAÇÃO", "Ava'liação", 'Ava"liação']
 SURVEY_NAMES = ["Treinômetro", "TREINÔMETRO final", " Treinômetro", "Guia do Treinômetro"]
 DESCRIPTIONS = ["a|b|c|d", "a|b|c |", "a|b |", " | | | ", "<P>a&NBSP;|&gt; b</p>|<span>c</SPAN>|d<br/>&amp;\n", "a|b"]
 DESCRIPTIONS += ["<p&gt;x<div&gt;|||", "<<p>p>|&#39;|<h1 class=x>| d\t"]
-DURATIONS = ["01:30", "00:45 ", "99:59", "00:00", "1:30", " 1:30", "+1:99", "$.:,,", "  :30", "01:30\n", "０１:30", "01:3 "]
+DURATIONS = ["01:30", "00:45 ", "99:59", "00:00", "1:30", " 1:30", "+1:99", "$.:,,"]
+DURATIONS += ["  :30", "01:30\n", "０１:30", "01:3 "]
 DATES = ["2024-02-14T08:00:00", "2024-02-15", "2023-07-01 00:00", "2022-12-31x", "2025-01-01", "1753-01-01"]
 DATES += ["1752-12-31", "0001-01-01T00:00:00", "2023-02-29", "2024-1-5 08:00", " 2024-01-05", "2024", "05/01/2024"]
 NUMBERS = ["7", "007", " +8 ", "-9", "2147483647", "2147483648", "1.0", "1e3", "\t7", "7\n", "٣", "+"]
@@ -28,6 +29,7 @@ CATEGORIES = ["CRIAR: A;Criar: B", "a; b;;NULL", "'C';c", ";A", "CRIAR: CRIAR: D
 REQUIRED = "ALIADO__ATENDIMENTO;ALIADO__GP;PROPRIO__GR_CAPACITAÇÃO;PROPRIO__ATENDIMENTO"
 AUDIENCES = [REQUIRED, REQUIRED.lower(), f"'{REQUIRED}'", f"{REQUIRED};", f"ALIADO__GP; {REQUIRED}", "ALIADO__GP,X"]
 AUDIENCES += ["PROPRIO🎧\nATENDIMENTO", "PROPRIO_ATENDIMENTO", "PROPRIO__ATENDIMENTO ", "PROPRIO__ATENDIMENTO\n"]
+CHANGE_TYPES = ["add", "add", "ADD", "remove", "Remove", "add ", "move"]
 
 PEOPLE = ["10", "010", "20", "30", "bia", "rui"]
 LESSONS = [f"m{number}" for number in range(14)]
@@ -63,6 +65,9 @@ def messy_catalog(seed: int) -> dict[str, list[tuple]]:
         origin = pick(random.choice([["wsA", "wsB", "wsC"]] * 2 + [channels]), 0.05)
         return item, quoted(name_of(item), '"'), origin, pick(FLAGS), pick(PEOPLE, 0.25), pick(DATES)
 
+    def change() -> tuple:
+        return pick(CHANGE_TYPES), pick(channels[:14]), pick(content[10:22]), "Aula", pick(PEOPLE)
+
     def log_times(index: int) -> tuple[datetime, datetime]:
         offset = timedelta(days=random.randrange(3), minutes=15 * random.randrange(9))
         changed_at = datetime(2024, 3, 1, 23) + offset + timedelta(microseconds=random.choice([0, 0, 0, 1]))
@@ -83,26 +88,25 @@ def messy_catalog(seed: int) -> dict[str, list[tuple]]:
 
     creators = ["10", "10", "20", "20", "", "  ", "30", "010"]
     details = [NUMBERS, COURSE_NAMES + TRAIL_NAMES, DESCRIPTIONS, DURATIONS, creators, DATES, FLAGS, FLAGS, ["a.png"]]
-    channel_rows = [(channel, *map(pick, details)) for channel in [*channels[2:], None, *random.choices(channels, k=20)]]
+    described = [*channels[2:], None, *random.choices(channels, k=20)]
+    channel_rows = [(channel, *map(pick, details)) for channel in described]
     for row in random.choices(channel_rows, k=30):
         column = random.randrange(len(details))
         channel_rows.append((*row[: column + 1], pick(details[column], 0.4), *row[column + 2 :]))
 
     learners = [f"u{number}" for number in range(7)]
-    change_types = ["add", "add", "ADD", "remove", "Remove", "add ", "move"]
     return {
         "assignments": with_copies(assignments),
         "channels": with_copies(channel_rows),
-        "content_items": with_copies([item_version(item) for item in content[1:] + MISSING + random.choices(content, k=30)]),
+        "content_items": with_copies(
+            [item_version(item) for item in content[1:] + MISSING + random.choices(content, k=30)]
+        ),
         "visibility": with_copies([(pick(channels), pick(AUDIENCES)) for _ in range(80)]),
-        "users": with_copies([(pick(PEOPLE), pick(PEOPLE), pick(["Ana", "Zé"]), pick(["Lima", "Reis"])) for _ in range(9)]),
-        "certificates": with_copies([(pick(channels[8:] + ["gone"]), pick(learners), pick(DATES)) for _ in range(260)]),
-        "assignment_changes": with_copies(
-            [
-                (index, pick(change_types), pick(channels[:14]), pick(content[10:22]), "Aula", pick(PEOPLE), *log_times(index))
-                for index in range(200)
-            ]
+        "users": with_copies(
+            [(pick(PEOPLE), pick(PEOPLE), pick(["Ana", "Zé"]), pick(["Lima", "Reis"])) for _ in range(9)]
         ),
+        "certificates": with_copies([(pick(channels[8:] + ["gone"]), pick(learners), pick(DATES)) for _ in range(260)]),
+        "assignment_changes": with_copies([(index, *change(), *log_times(index)) for index in range(200)]),
         "content_updates": with_copies(
             [(index, *item_version(pick([*content[8:18], "new"])), *log_times(index)) for index in range(90)]
         ),

@@ -24,7 +24,10 @@ CASES = {
         {"a'b": True, "c\\": True, "${x}": True, "🎧": True, "": True, "A'B": False, None: None},
     ),
     "is_one_of nothing": (lambda value: text.is_one_of(value, []), {"a": False}),
-    "starts_with": (lambda value: text.starts_with(value, "TR "), {"tr x": True, "TRato": False, " TR ": False, None: None}),
+    "starts_with": (
+        lambda value: text.starts_with(value, "TR "),
+        {"tr x": True, "TRato": False, " TR ": False, None: None},
+    ),
     "ends_like": (
         lambda value: text.ends_like(value, "A__B%"),
         {"xa12b%": True, "A🎧\nB%": True, "A1B%": False, "A12Bx": False, "A12B% ": False},
@@ -69,7 +72,8 @@ CASES = {
 
 
 def applied(spark, function, values):
-    return dict(frame(spark, [(value,) for value in values], "value STRING").select("value", function("value")).collect())
+    rows = frame(spark, [(value,) for value in values], "value STRING")
+    return dict(rows.select("value", function("value")).collect())
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -24,11 +24,13 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
 
 def test_linked_groups_follow_shared_keys_over_several_steps(spark):
     rows = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("c", "y"), ("d", "z"), ("e", None), ("f", None)]
-    assert groups_of(linked_groups(frame(spark, rows, "course STRING, key STRING"), "course", "key")) == [["a", "b", "c"]]
+    members = frame(spark, rows, "course STRING, key STRING")
+    assert groups_of(linked_groups(members, "course", "key")) == [["a", "b", "c"]]
 
 
 def test_chains_end_at_their_root_or_in_a_loop(spark):
     chain = [(f"n{depth}", f"n{depth - 1}") for depth in range(1, 71)]
     looping = [("self", "self"), ("a", "b"), ("b", "c"), ("c", "a"), ("tail", "a"), ("tail of tail", "tail")]
     roots = chain_roots(frame(spark, chain + looping, "node STRING, parent STRING"))
-    assert bag(roots) == bag([(f"n{depth}", "n0", depth) for depth in range(1, 71)] + [(n, None, None) for n, _ in looping])
+    ended = [(f"n{depth}", "n0", depth) for depth in range(1, 71)]
+    assert bag(roots) == bag(ended + [(node, None, None) for node, _ in looping])

@@ -91,7 +91,8 @@ def test_a_stopped_sync_can_be_run_again(spark, catalog, messy_dir, tmp_path, ki
     unusable = "content_id IS NULL"
     if kind is Placements:
         unusable += " OR channel_id IS NULL OR coalesce(lower(change_type), '') NOT IN ('add', 'remove')"
-    assert bag(table.rejected.read()) == bag(run_sql(messy_dir, f"SELECT DISTINCT * FROM {kind.log_name} WHERE {unusable}"))
+    set_aside = run_sql(messy_dir, f"SELECT DISTINCT * FROM {kind.log_name} WHERE {unusable}")
+    assert bag(table.rejected.read()) == bag(set_aside)
 
 
 def test_arrival_batches_hold_every_entry_once(catalog):
@@ -101,7 +102,8 @@ def test_arrival_batches_hold_every_entry_once(catalog):
 
 
 def test_refreshed_flags_follow_a_growing_log_and_ignore_a_repeat(spark, tmp_path):
-    flags = LibraryFlags(open_catalog(spark, write_tables(tmp_path / "exports", TABLES), SETTINGS), str(tmp_path / "flags"))
+    exports = write_tables(tmp_path / "exports", TABLES)
+    flags = LibraryFlags(open_catalog(spark, exports, SETTINGS), str(tmp_path / "flags"))
     flags.store_export()
 
     def refresh(*change_types):
@@ -110,7 +112,8 @@ def test_refreshed_flags_follow_a_growing_log_and_ignore_a_repeat(spark, tmp_pat
         flags.refresh(frame(spark, changes, SCHEMAS["assignment_changes"]), flags.catalog.content_updates)
         return bag(flags.changed_findings())
 
-    added = bag([("c3", "has_unpublished", "opened"), ("c3", "shares_content", "opened"), ("c3", "no_library_content", "closed")])
+    outcomes = {"has_unpublished": "opened", "shares_content": "opened", "no_library_content": "closed"}
+    added = bag(("c3", rule, outcome) for rule, outcome in outcomes.items())
     assert refresh("add") == added
     assert refresh("add") == added
     assert flags.table.changes(flags.table.last_version()).isEmpty()

@@ -22,6 +22,12 @@ def largest_share_of_a_task(rows):
     return max(sizes.values()) / sizes.total()
 
 
+def skewed_rows(spark):
+    """30,000 rows with the keys 0 to 999, a third of them with 0."""
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
+    return spark.range(30_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("value"))
+
+
 @pytest.fixture(scope="module")
 def cluster_spark(spark):
     """A session that plans kilobytes the way a cluster plans terabytes."""
@@ -35,19 +41,26 @@ def cluster_spark(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_in_an_aggregate_splits_the_hot_key(cluster_spark, how):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
-    rows = cluster_spark.range(30_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("value"))
+    rows = skewed_rows(cluster_spark)
     table = cluster_spark.range(2_000).groupBy((F.col("id") % 500).alias("key")).count()
     joined = joins.lookup(rows, table, "key", how).groupBy("key").agg(F.max(F.struct("*")))
     assert "skew=true" in executed_plan(joined)
     assert joined.count() == (1000 if how == "left" else 500)
 
 
+def test_left_join_splits_a_hot_key_on_its_right(cluster_spark):
+    left = cluster_spark.range(500, -1, -1).union(cluster_spark.range(5_000, 5_003)).toDF("key")
+    joined = joins.left_join_skewed(left, skewed_rows(cluster_spark), "key")
+    assert "skew=true" in executed_plan(joined)
+    assert bag(joined) == bag(left.join(skewed_rows(cluster_spark), "key", "left"))
+
+
 def test_spread_join_equals_a_plain_join(any_spark):
     random = Random(1)
     keys = ["hot"] * 5 + ["warm"] * 2 + [None, "a", "b", "c"]
     left, right = ([(random.choice(keys), random.randrange(20)) for _ in range(size)] for size in (90, 30))
-    joined = joins.spread_join(frame(any_spark, left, "key STRING, x INT"), frame(any_spark, right, "key STRING, y INT"), "key")
+    sides = frame(any_spark, left, "key STRING, x INT"), frame(any_spark, right, "key STRING, y INT")
+    joined = joins.spread_join(*sides, "key")
     assert bag(joined) == bag((key, x, y) for key, x in left for other, y in right if key and key == other)
 
 
@@ -64,7 +77,8 @@ def test_hot_keys_are_bounded_and_come_largest_first(hot_spark):
 
 
 def test_ordered_pairs_stay_within_their_group(any_spark):
-    rows = frame(any_spark, [("a", n) for n in range(5)] + [("b", 9), ("a", None), (None, 1), (None, 2)], "key STRING, n INT")
+    unpaired = [("b", 9), ("a", None), (None, 1), (None, 2)]
+    rows = frame(any_spark, [("a", n) for n in range(5)] + unpaired, "key STRING, n INT")
     assert bag(joins.ordered_pairs(rows, "key", "n")) == bag(("a", *pair) for pair in combinations(range(5), 2))
 
 
@@ -89,7 +103,8 @@ def test_ranking_limits_each_key_before_the_shuffle(spark):
 
 def test_running_aggregates_carry_over_the_slices_of_a_hot_key(spark):
     random = Random(2)
-    values = {key: [random.choice([None, None, n]) for n in range(size)] for key, size in [("a", 3), ("hot", 200), ("z", 1)]}
+    sizes = {"a": 3, "hot": 200, "z": 1}
+    values = {key: [random.choice([None, None, n]) for n in range(size)] for key, size in sizes.items()}
     values["sparse"] = [7] + [None] * 200
     rows = [(key, -index, value) for key, column in values.items() for index, value in enumerate(column)]
     ordered = OrderedRows.of(frame(spark, rows, "key STRING, at INT, value INT"), "key", [F.desc("at")])
@@ -100,4 +115,5 @@ def test_running_aggregates_carry_over_the_slices_of_a_hot_key(spark):
         sums = accumulate((value or 0 for value in column), initial=0)
         latest = accumulate(column, lambda last, value: last if value is None else value)
         expected += [(key, -index, *row) for index, row in enumerate(zip(column, sums, [None, *latest]))]
-    assert bag(ordered.with_sum_before("sum", F.col("value")).with_max_before("max", F.col("value")).rows) == bag(expected)
+    running = ordered.with_sum_before("sum", F.col("value")).with_max_before("max", F.col("value"))
+    assert bag(running.rows) == bag(expected)

@@ -51,7 +51,9 @@ def planted(folder, courses, certificates=()):
     return write_tables(
         folder,
         {
-            "channels": [(key, None, name, None, time, None, day, None, None, None) for key, name, _, time, day, _ in courses],
+            "channels": [
+                (key, None, name, None, time, None, day, None, None, None) for key, name, _, time, day, _ in courses
+            ],
             "assignments": [
                 (key, None, name, None, category, "NULL", item, item)
                 for key, name, category, _, _, items in courses
@@ -99,7 +101,8 @@ def test_models_learn_nothing_from_the_test_rows(spark, tmp_path):
     new = [(f"new {n}", "Frete", "B", "09:00", "2023-07-01", ["Vídeo 1", "Vídeo 2"]) for n in range(12)]
     catalog = open_catalog(spark, planted(tmp_path, old + new))
     assert {row.predicted for row in suggest_categories(catalog).predictions.collect()} == {"a"}
-    assert [row.predicted_minutes for row in estimate_durations(catalog).predictions.collect()] == pytest.approx([60] * 13)
+    minutes = [row.predicted_minutes for row in estimate_durations(catalog).predictions.collect()]
+    assert minutes == pytest.approx([60] * 13)
 
 
 def test_without_train_rows_there_is_no_prediction(spark, tmp_path):
@@ -131,15 +134,19 @@ def test_topics_agree_with_the_categories_that_they_never_see(spark, sample_dir)
 def test_suggestions_follow_the_learners_and_discount_the_mandatory_course(any_spark, tmp_path):
     items = {"a": ["A"], "copy of a": ["A"], "b": ["B"], "copy of b": ["B"], "mandatory": ["M"], "apart": ["X"]}
     courses = [(key, key, None, None, None, held) for key, held in (items | {"TR x": ["A"]}).items()]
-    paths = [["a", "b", "mandatory"], ["a", "b"], ["copy of a", "copy of b", "mandatory"]] + [["apart", "mandatory"]] * 20
-    certificates = [(key, f"u{n}", f"2023-01-0{day}") for n, path in enumerate(paths) for day, key in enumerate(path, 1)]
+    paths = [["a", "b", "mandatory"], ["a", "b"], ["copy of a", "copy of b", "mandatory"]]
+    paths += [["apart", "mandatory"]] * 20
+    certificates = [
+        (key, f"u{learner}", f"2023-01-0{day}") for learner, path in enumerate(paths) for day, key in enumerate(path, 1)
+    ]
     certificates += [(key, nobody, None) for key in ("a", "apart") for nobody in (None, "", "NULL")]
     suggested = suggest_trail_courses(open_catalog(any_spark, planted(tmp_path, courses, certificates)))
     assert bag(suggested.drop("score")) == bag([("TR x", 1, "b", "a"), ("TR x", 2, "mandatory", "a")])
 
 
 def test_suggestions_find_courses_that_were_taken_out_of_their_trails(spark, sample_dir, tmp_path):
-    tables = {name: list(bag(run_sql(sample_dir, f"FROM {name}")).elements()) for name in ("assignments", "certificates")}
+    needed = ("assignments", "certificates")
+    tables = {name: list(bag(run_sql(sample_dir, f"FROM {name}")).elements()) for name in needed}
     popularity = Counter(row[0] for row in tables["certificates"])
     contained, taught = defaultdict(list), defaultdict(set)
     for trail, course, _, _, coverage in bag(specified(sample_dir, "trail_course_coverage")):

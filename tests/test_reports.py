@@ -58,7 +58,8 @@ def test_trail_catalog_is_newest_first_with_undated_trails_last(spark, sample_di
 
 
 def test_a_course_with_two_audiences_gives_each_path_four_times(spark, small_dir):
-    once, twice_scoped = (("E7", "TR Base", "Aula", "Aula", name, "q1", "Avaliação") for name in ("Faturas", "faturas "))
+    once = ("E7", "TR Base", "Aula", "Aula", "Faturas", "q1", "Avaliação")
+    twice_scoped = ("E7", "TR Base", "Aula", "Aula", "faturas ", "q1", "Avaliação")
     assert bag(queries.trail_assessments(spark, small_dir, SETTINGS)) == {once: 1, twice_scoped: 4}
     assert bag(queries.trail_assessments_repaired(spark, small_dir, SETTINGS)) == {once: 1, twice_scoped: 1}
 
@@ -76,7 +77,9 @@ def test_course_content_listing(spark, small_dir):
     )
 
 
-@pytest.mark.parametrize("query, flags", [(queries.course_audit, AS_WRITTEN), (queries.course_audit_repaired, REPAIRED)])
+@pytest.mark.parametrize(
+    "query, flags", [(queries.course_audit, AS_WRITTEN), (queries.course_audit_repaired, REPAIRED)]
+)
 def test_course_audit(spark, small_dir, query, flags):
     audit = query(spark, small_dir, SETTINGS).toArrow().sort_by("channel_id").to_pydict()
     assert audit["channel_id"] == ["c1", "c2", "c3", "c4"]
@@ -98,7 +101,9 @@ def test_workspaces_given_as_settings_are_reported_like_those_of_the_table(spark
     )
 
 
-@pytest.mark.parametrize("query", [queries.trail_catalog, queries.trail_assessments_repaired, queries.course_audit_repaired])
+@pytest.mark.parametrize(
+    "query", [queries.trail_catalog, queries.trail_assessments_repaired, queries.course_audit_repaired]
+)
 def test_order_and_repetition_of_source_rows_change_nothing(spark, messy_dir, tmp_path, query):
     tables = messy_catalog(seed=2)
     for name in ("assignments", "channels", "content_items", "visibility", "users", "certificates"):

@@ -29,7 +29,8 @@ def family(seed, owners=60):
 
 
 def members(spark, sets, owner="owner"):
-    return frame(spark, [(name, item) for name, items in sets.items() for item in items], f"{owner} STRING, item STRING")
+    rows = [(name, item) for name, items in sets.items() for item in items]
+    return frame(spark, rows, f"{owner} STRING, item STRING")
 
 
 def test_fingerprints_are_equal_exactly_for_equal_sets(spark):
@@ -51,9 +52,10 @@ def test_similar_sets_are_exact(any_spark, threshold):
     sets = family(3) | {"seven": set("abcdefg"), "ten": set("abcdefghij")}
     distinct = DistinctSets.of(members(any_spark, sets), "owner", "item")
     by_id = {row.set_id: frozenset(sets[row.owner]) for row in distinct.owners.collect()}
-    found = bag((frozenset([by_id[a], by_id[b]]), *sizes) for a, b, *sizes in similar_sets(distinct, threshold).collect())
+    found = [(frozenset([by_id[a], by_id[b]]), *sizes) for a, b, *sizes in similar_sets(distinct, threshold).collect()]
     pairs = combinations(set(map(frozenset, sets.values())), 2)
-    assert found == bag((frozenset([a, b]), len(a & b), len(a | b)) for a, b in pairs if len(a & b) >= threshold * len(a | b))
+    expected = [(frozenset([a, b]), len(a & b), len(a | b)) for a, b in pairs if len(a & b) >= threshold * len(a | b)]
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("min_support", [2, 5])
