@@ -39,5 +39,5 @@ def markup_in(text: Text) -> Column:
 
 
 def without_markup(text: Text) -> Column:
-    """The prose of ``text``: cleaned, with a space for every tag or entity that is left."""
-    return F.regexp_replace(clean_html(text), f"</?[A-Za-z][^<>]*+>|{_ENTITY}", " ")
+    """The prose of ``text``, with a space for every tag and entity."""
+    return F.regexp_replace(text, f"</?[A-Za-z][^<>]*?(?:>|&gt;)|{_ENTITY}", " ")

@@ -4,41 +4,45 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.text import is_one_of
 from courselens.models.wording import commonest, course_words, with_word_vectors
-from courselens.plans.kinds import course_ids
 from courselens.plans.profiles import course_identities
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize
 
-# The size of the model, a dense table of topics by words, which every executor holds.
+# These bound the model, a table of topics by words, and the table of correlations between words.
 MAX_TOPICS = 100
 MAX_WORDS = 2_000
 
+# A word in fewer courses belongs to the copies of one course rather than to a subject.
+MIN_COURSES = 5
+
+_COMPANIONS = 5
 _TERMS_SHOWN = 5
 
 
 def course_topic_groups(catalog: Catalog, topics: int | None = None, seed: int = 1) -> DataFrame:
     """Every course with its ``topic_id``, the ``topic_terms`` that stand for it and the ``topic_size``.
 
-    Courses are clustered by k-means on the rarity-weighted words that they share with others, which
-    brings together overlapping offers with no content or name in common. The number of ``topics``
-    grows with the catalog by default. A course that shares no word with any other has no topic.
+    Courses are clustered by k-means on their weighted words, which brings together overlapping
+    offers with no content or name in common. By default the number of ``topics`` grows with the
+    catalog. A course without any word that others use too has no topic.
     """
-    words = materialize(course_words(catalog, course_ids(catalog), ["channel_name"]))
+    courses = materialize(course_identities(catalog).select("channel_id", "course_name"))
     is_filler = is_one_of("word", StopWordsRemover.loadDefaultStopWords(catalog.settings.language))
-    vocabulary = commonest(words.where(~is_filler), "word", MAX_WORDS, min_rows=2)
-    names = course_identities(catalog).select("channel_id", "course_name")
-    vectors = materialize(with_word_vectors(names, words, vocabulary))
+    words = materialize(course_words(catalog, courses.select("channel_id"), ["channel_name"]).where(~is_filler))
+    vocabulary = commonest(words, "word", MAX_WORDS, MIN_COURSES)
+    vectors = materialize(with_word_vectors(courses, words, vocabulary))
     has_words = F.size("words") > 0
     ungrouped = vectors.where(~has_words).select(
-        *names.columns,
+        *courses.columns,
         F.lit(None).cast("int").alias("topic_id"),
         F.lit(None).cast("string").alias("topic_terms"),
         F.lit(1).cast("long").alias("topic_size"),
@@ -46,20 +50,31 @@ def course_topic_groups(catalog: Catalog, topics: int | None = None, seed: int =
     if not vocabulary:
         return ungrouped
 
-    worded = vectors.where(has_words)
-    topics = topics or min(max(2, math.isqrt(worded.count() // 2)), MAX_TOPICS)
-    model = Pipeline(
-        stages=[
-            IDF(inputCol="features", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="direction"),
-            KMeans(featuresCol="direction", predictionCol="topic_id", k=topics, seed=seed),
-        ]
-    ).fit(worded)
+    points = _with_direction(vectors.where(has_words))
+    topics = topics or min(max(2, math.isqrt(points.count() // 2)), MAX_TOPICS)
+    # The default start prefers far-apart points, which among texts are oddities rather than subjects.
+    clustering = KMeans(featuresCol="direction", predictionCol="topic_id", k=topics, initMode="random", seed=seed)
+    model = clustering.fit(points)
     terms = [
-        ", ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:_TERMS_SHOWN])
-        for centre in model.stages[-1].clusterCenters()
+        ", ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_TERMS_SHOWN])
+        for centre in model.clusterCenters()
     ]
-    grouped = materialize(model.transform(worded).select(*names.columns, "topic_id"))
+    grouped = materialize(model.transform(points).select(*courses.columns, "topic_id"))
     sizes = grouped.groupBy("topic_id").agg(F.count("*").alias("topic_size"))
     described = sizes.withColumn("topic_terms", F.lit(terms)[F.col("topic_id")])
     return ungrouped.unionByName(grouped.join(F.broadcast(described), "topic_id"))
+
+
+def _with_direction(vectors: DataFrame) -> DataFrame:
+    """Add the unit vector of each course's words, weighted by how well they mark a subject.
+
+    A subject's words are rare and keep each other's company. Each word's closest companion is left
+    out of that measure, or the two halves of any stock phrase would pass for a subject.
+    """
+    rarity = IDF(inputCol="features").fit(vectors).idf.toArray()
+    correlations = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray()).clip(min=0)
+    np.fill_diagonal(correlations, 0)
+    company = np.sort(correlations)[:, -_COMPANIONS - 1 : -1].sum(axis=1)
+    weights = rarity * company if company.any() else rarity
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted").transform(vectors)
+    return Normalizer(inputCol="weighted", outputCol="direction").transform(weighted)

@@ -61,7 +61,7 @@ CASES = {
     "looks_like_duration": (parsing.looks_like_duration, {"+1:99": True, " 1:30": True, "1:30": False, "  :30": False}),
     "clean_html": (markup.clean_html, {"<P>a&NBSP;&gt; b</p><bR>": "a > b", "<p&gt;x<div&gt;": "<p>x", "<b>": "<b>"}),
     "markup_in": (markup.markup_in, {"<h1 x>a</H1>&#39;& <3": ["<h1", "</H1", "&#39;"]}),
-    "without_markup": (markup.without_markup, {'<p>a<img src="data:b">c&amp;d < e</p>': "a c d < e"}),
+    "without_markup": (markup.without_markup, {'a<img src="data:b">c&amp;d < e<br>f<p&gt;g': "a c d < e f g"}),
     "tidy_categories": (lambda value: lists.tidy_categories(value, "CRIAR: "), {"CRIAR: A;criar: B": "A; B"}),
     "tidy_segments": (lists.tidy_segments, {"'A;B'": "A, B", None: None}),
     "entries_of": (lists.entries_of, {"A; b;;NULL;a": ["a", "b"], "": []}),
