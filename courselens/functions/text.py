@@ -42,7 +42,7 @@ def is_one_of(column: str, ids: Iterable[str]) -> Column:
 
 def is_word(text: Text, word: str) -> Column:
     """Whether ``text`` is ``word``, such as ``NULL`` or ``false``, ignoring trailing spaces."""
-    return F.lower(F.rtrim(text)) == word.lower()
+    return _folded_start(F.rtrim(text), len(word) + 1) == word.lower()
 
 
 def is_blank(text: Text) -> Column:
@@ -52,12 +52,12 @@ def is_blank(text: Text) -> Column:
 
 def is_missing(text: Text) -> Column:
     """Whether ``text`` is null, blank or the word ``NULL``. Never null itself."""
-    return F.isnull(text) | F.lower(F.rtrim(text)).isin("", "null")
+    return F.isnull(text) | _folded_start(F.rtrim(text), len("null") + 1).isin("", "null")
 
 
 def starts_with(text: Text, prefix: str) -> Column:
     """Whether ``text`` starts with ``prefix``."""
-    return F.lower(F.substring(text, 1, len(prefix))) == prefix.lower()
+    return _folded_start(text, len(prefix)) == prefix.lower()
 
 
 def ends_like(text: Text, suffix: str) -> Column:
@@ -101,5 +101,10 @@ def full_name(first: Text = "first_name", last: Text = "last_name") -> Column:
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
 
 
+def _folded_start(text: Text, length: int) -> Column:
+    """As much of ``text`` as decides a comparison, lower-cased. Lower-casing long accented text is slow."""
+    return F.lower(F.substring(text, 1, length))
+
+
 def _any_of(*words: str) -> str:
     return "(?iu)" + "|".join(map(re.escape, words))

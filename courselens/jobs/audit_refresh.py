@@ -43,10 +43,13 @@ class LibraryFlags:
 
     def store_export(self) -> None:
         """Write the flags and counts as of the export, unless the table exists."""
-        courses = scoped_course_ids(self.catalog)
-        counts = self._counts(holdings(self.catalog.assignments, courses), self.catalog.content_items)
-        flagged = self._with_flags(with_evidence(courses, counts))
-        self.table.create(flagged.withColumns({"export_flags": F.col("flags"), "export_counts": F.struct(*_COUNTS)}))
+        if self.table.exists():
+            return
+        with scratch_scope(self.catalog.spark):
+            courses = materialize(scoped_course_ids(self.catalog))
+            counts = self._counts(holdings(self.catalog.assignments, courses), self.catalog.content_items)
+            as_exported = {"export_flags": F.col("flags"), "export_counts": F.struct(*_COUNTS)}
+            self.table.create(self._with_flags(with_evidence(courses, counts)).withColumns(as_exported))
 
     def refresh(self, changes: DataFrame, updates: DataFrame) -> None:
         """Bring the flags up to date, given everything that was logged since the export."""

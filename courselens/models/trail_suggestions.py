@@ -60,7 +60,8 @@ def affinities(taken: DataFrame, steps: int, min_confidence: float) -> DataFrame
     ahead = F.explode(F.sequence(F.col("position") + 1, F.col("position") + steps))
     support = (
         paths.select("user_id", F.col("offer").alias("earlier"), ahead.alias("position"))
-        .join(paths.hint("shuffle_hash"), ["user_id", "position"])
+        # Spark does not see that exploding multiplies rows, and without a hint might broadcast them.
+        .join(paths.hint("merge"), ["user_id", "position"])
         .groupBy(F.least("earlier", "offer").alias("low"), F.greatest("earlier", "offer").alias("high"))
         .agg(F.count("*").alias("learners"))
         .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("offer", "related"), "learners")

@@ -25,11 +25,13 @@ def course_words(catalog: Catalog, courses: DataFrame, name_columns: Sequence[st
 
     Words come from its names and descriptions in ``channels``, and ``name_columns`` of ``assignments``.
     """
-    placed = catalog.assignments.select("channel_id", F.explode(F.array(*name_columns)).alias("text"))
-    described = catalog.channels.select("channel_id", F.concat_ws(" ", "channel_name", without_markup("description")))
+    placed = catalog.assignments.select("channel_id", F.array(*name_columns).alias("texts"))
+    described = catalog.channels.select("channel_id", F.array("channel_name", without_markup("description")))
     return (
-        lookup(placed.distinct().union(described), courses, "channel_id")
-        .select(*courses.columns, F.explode(F.array_distinct(words_of("text"))).alias("word"))
+        lookup(placed.union(described), courses, "channel_id")
+        .select(*courses.columns, F.explode("texts").alias("text"))
+        .distinct()
+        .select(*courses.columns, F.explode(words_of("text")).alias("word"))
         .distinct()
     )
 

@@ -121,4 +121,4 @@ def _in_shared_buckets(rows: DataFrame) -> DataFrame:
         .where((F.col("anchors") > 0) & (F.col("members") > 1))
     )
     # Both sides are estimated at the size of the texts, so without a hint either might be broadcast.
-    return lookup(rows, buckets.drop("members").hint("shuffle_hash"), "bucket")
+    return lookup(rows, buckets.drop("members").hint("merge"), "bucket")

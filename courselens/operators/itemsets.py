@@ -31,10 +31,9 @@ def frequent_itemsets(members: DataFrame, owner: str, item: str, min_support: in
         return totals.where(F.col("support") >= min_support)
 
     def as_itemsets(totals: DataFrame) -> DataFrame:
-        ids = [F.col(name)["id"] for name in totals.columns if name != "support"]
-        return totals.select(F.array_sort(F.array(*ids)).alias("items"), "support")
+        return totals.select(F.sort_array(F.array(*totals.drop("support").columns)).alias("items"), "support")
 
-    occurrences = _pair_occurrences(sets.items, min_support)
+    occurrences = _pair_occurrences(sets.items, min_support).withColumns({name: F.col(name)["id"] for name in _PAIR})
     pairs = materialize(supported(occurrences, *_PAIR))
     extensions = materialize(lookup(occurrences, pairs, _PAIR, "left_semi"))
     extensions = extensions.withColumnsRenamed({"item_1": "pivot", "item_2": "item"})

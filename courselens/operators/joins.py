@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.session import pairs_per_task, shuffle_partitions
@@ -41,20 +41,20 @@ def left_join_skewed(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
 
 
 def hot_keys(left: DataFrame, right: DataFrame, on: Keys, limit: int = MAX_HOT_KEYS) -> DataFrame | None:
-    """The ``limit`` keys that would give most joined rows, among those too large for one task.
+    """The ``limit`` keys that put most rows through a join, among those with too many for one task.
 
-    Runs a counting job. Returns the keys with ``left_rows`` and ``right_rows`` as a local table,
-    or ``None`` if no key is hot.
+    Runs a counting job. Returns the keys with ``left_rows`` and ``right_rows``, both at least 1, as
+    a local table, or ``None`` if no key is hot.
     """
     keys, spark = _as_list(on), left.sparkSession
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
+    counts = {"left_rows": F.count_if("_left"), "right_rows": F.count_if(~F.col("_left"))}
     hottest = (
         sides.dropna(subset=keys)
         .groupBy(*keys)
-        .agg(F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows"))
-        .where(pairs > pairs_per_task(spark))
-        .orderBy(pairs.desc(), *keys)
+        .agg(*(F.greatest(count, F.lit(1)).alias(name) for name, count in counts.items()))
+        .where(_pairs() > pairs_per_task(spark))
+        .orderBy(_pairs().desc(), *keys)
         .limit(limit)
         .toArrow()
     )
@@ -68,31 +68,17 @@ def spread_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     each right row likewise to one stripe, so every pair meets in exactly one cell. Other keys are
     joined as they are. Both sides are read twice, so pass tables or materialized results.
     """
-    keys = _as_list(on)
+    cell = keys = _as_list(on)
     hot = hot_keys(left, right, keys)
-    if hot is None:
-        return left.join(right, keys)
-
-    partitions = shuffle_partitions(left.sparkSession)
-    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
-    cells = F.least(F.ceil(pairs / pairs_per_task(left.sparkSession)), F.lit(8 * partitions))
-    # Cells about as high as they are wide need the fewest copies.
-    bands = F.least(F.ceil(F.sqrt(cells * F.col("left_rows") / F.col("right_rows"))), cells)
-    grids = F.broadcast(hot.select(*keys, bands.alias("_bands"), F.ceil(cells / bands).alias("_stripes")))
-    cell = [*keys, "_bands", "_stripes"]
-
-    def in_cells(side: DataFrame, hashed: str, copied: str) -> DataFrame:
-        return (
-            side.join(grids, keys, "left")
-            .fillna(1, [hashed, copied])
-            .withColumn(hashed, F.pmod(F.xxhash64(*side.columns), hashed))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-            # A fixed number, since Spark would merge partitions that are small before they multiply.
-            .repartition(partitions, *cell)
-        )
-
-    joined = in_cells(left, "_bands", "_stripes").join(in_cells(right, "_stripes", "_bands"), cell)
-    return joined.drop("_bands", "_stripes")
+    if hot is not None:
+        grids = F.broadcast(_grids(hot, keys))
+        left = _in_cells(left, grids, keys, hashed="_bands", copied="_stripes")
+        right = _in_cells(right, grids, keys, hashed="_stripes", copied="_bands")
+        cell = [*keys, "_bands", "_stripes"]
+    # A fixed number of tasks, since Spark would size them by the rows before they multiply.
+    tasks = shuffle_partitions(left.sparkSession)
+    left, right = (side.dropna(subset=keys).repartition(tasks, *cell) for side in (left, right))
+    return left.join(right, cell).drop("_bands", "_stripes")
 
 
 def ordered_pairs(rows: DataFrame, within: Keys, by: str) -> DataFrame:
@@ -109,5 +95,28 @@ def ordered_pairs(rows: DataFrame, within: Keys, by: str) -> DataFrame:
     return spread_join(first, second, keys).where(F.col(f"{by}_1") < F.col(f"{by}_2"))
 
 
+def _pairs() -> Column:
+    return F.col("left_rows").cast("double") * F.col("right_rows")
+
+
+def _grids(hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Each hot key with its numbers of ``_bands`` and ``_stripes``. Square cells need the fewest copies."""
+    spark = hot.sparkSession
+    # Beyond a few cells per task, more would add copies but no balance.
+    cells = F.least(F.ceil(_pairs() / pairs_per_task(spark)), F.lit(8 * shuffle_partitions(spark)))
+    bands = F.least(F.ceil(F.sqrt(cells * F.col("left_rows") / F.col("right_rows"))), cells)
+    return hot.select(*keys, bands.alias("_bands"), F.ceil(cells / bands).alias("_stripes"))
+
+
+def _in_cells(side: DataFrame, grids: DataFrame, keys: list[str], hashed: str, copied: str) -> DataFrame:
+    """Turn the size of each row's grid into its places there. A retried task finds the same places."""
+    return (
+        side.join(grids, keys, "left")
+        .fillna(1, [hashed, copied])
+        .withColumn(hashed, F.pmod(F.xxhash64(*side.columns), hashed))
+        .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+    )
+
+
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselens.operators.ranking import Order
-from courselens.session import shuffle_partitions
 from courselens.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -31,7 +30,7 @@ class OrderedRows:
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Order) -> OrderedRows:
         """Slice ``rows``. Keys must not be null, and ``order`` must leave no ties within a key."""
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+        ranges = rows.repartitionByRange(key, *order)
         # Range bounds come from a sample, so the slices are written down before anyone relies on them.
         return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), key, order)
 

@@ -8,37 +8,33 @@ from pyspark.sql import functions as F
 from courselens.functions.text import is_missing, unquote
 from courselens.operators.graphs import chain_roots
 from courselens.operators.joins import lookup, spread_join
-from courselens.plans.kinds import class_rows, external_ids, is_class_row, placed_rows
+from courselens.operators.sets import fingerprints
+from courselens.plans.kinds import class_rows, external_ids, held_items, is_class_row, placed_rows
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize_all
+from courselens.storage.scratch import materialize, materialize_all
+
+_PAIR = ["class_id", "master_id"]
 
 
 def class_content_drift(catalog: Catalog) -> DataFrame:
-    """Each class beside its direct master, with the items that it kept, added and dropped."""
-    held = placed_rows(catalog).where(~is_missing("content_id")).select("channel_id", "content_id").distinct()
-    sizes = held.groupBy("channel_id").count()
+    """Each class beside its direct master, with the items that it kept, added and dropped.
+
+    Fingerprints tell which classes are still exact copies. Only the others are compared item by item.
+    """
     pairs = _classes_and_masters(catalog)
+    involved = pairs.select(F.explode(F.array(*_PAIR)).alias("channel_id")).distinct()
+    contents = fingerprints(held_items(catalog, involved), "channel_id", "content_id")
     for side in ("class", "master"):
-        pairs = lookup(pairs, sizes.toDF(f"{side}_id", f"{side}_items"), f"{side}_id", "left").fillna(0)
+        pairs = lookup(pairs, contents.toDF(f"{side}_id", f"{side}_set", f"{side}_items"), f"{side}_id", "left")
+    is_copy = F.col("class_set") == F.col("master_set")
+    pairs = materialize(pairs.select(*_PAIR, "class_items", "master_items", is_copy.alias("is_copy")).fillna(0))
 
-    # The items of the smaller channel are looked up in the larger one, so a large master is not
-    # read again for each of its classes.
-    class_is_smaller = F.col("class_items") <= F.col("master_items")
-    kept = (
-        pairs.withColumn("smaller", F.when(class_is_smaller, F.col("class_id")).otherwise(F.col("master_id")))
-        .withColumn("larger", F.when(class_is_smaller, F.col("master_id")).otherwise(F.col("class_id")))
-        .join(held.toDF("smaller", "content_id"), "smaller")
-        .join(held.toDF("larger", "content_id"), ["larger", "content_id"], "left_semi")
-        .groupBy("class_id", "master_id")
-        .agg(F.count("*").alias("kept_items"))
-    )
-    kept_items = F.zeroifnull("kept_items")
-    return pairs.join(kept, ["class_id", "master_id"], "left").select(
-        "class_id",
-        "master_id",
-        kept_items.alias("kept_items"),
-        (F.col("class_items") - kept_items).alias("added_items"),
-        (F.col("master_items") - kept_items).alias("dropped_items"),
+    kept = F.when(F.col("is_copy"), F.col("class_items")).otherwise(F.zeroifnull("common_items"))
+    return pairs.join(_common_items(catalog, pairs.where(~F.col("is_copy"))), _PAIR, "left").select(
+        *_PAIR,
+        kept.alias("kept_items"),
+        (F.col("class_items") - kept).alias("added_items"),
+        (F.col("master_items") - kept).alias("dropped_items"),
     )
 
 
@@ -67,5 +63,22 @@ def _classes_and_masters(catalog: Catalog) -> DataFrame:
         external_ids(class_rows(catalog), "master_external_id").withColumnRenamed("channel_id", "class_id"),
         external_ids(placed_rows(catalog)).withColumnRenamed("channel_id", "master_id"),
     )
-    pairs = spread_join(classes, masters, "external_id").select("class_id", "master_id")
+    pairs = spread_join(classes, masters, "external_id").select(_PAIR)
     return pairs.where(F.col("class_id") != F.col("master_id")).distinct()
+
+
+def _common_items(catalog: Catalog, pairs: DataFrame) -> DataFrame:
+    """Look up the items of each pair's smaller channel in the larger, so a large master is read only once."""
+    class_is_smaller = F.col("class_items") <= F.col("master_items")
+    probes = pairs.select(
+        *_PAIR,
+        F.when(class_is_smaller, F.col("class_id")).otherwise(F.col("master_id")).alias("channel_id"),
+        F.when(class_is_smaller, F.col("master_id")).otherwise(F.col("class_id")).alias("larger"),
+    )
+    larger = held_items(catalog, probes.select(F.col("larger").alias("channel_id")).distinct())
+    return (
+        held_items(catalog, probes)
+        .join(larger.withColumnRenamed("channel_id", "larger"), ["larger", "content_id"])
+        .groupBy(_PAIR)
+        .agg(F.count("*").alias("common_items"))
+    )

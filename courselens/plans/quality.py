@@ -66,11 +66,8 @@ def broken_references(catalog: Catalog) -> DataFrame:
 
     def broken(source: str, target: str) -> DataFrame:
         counts = values(source).groupBy("broken_value").agg(F.count("*").alias("row_count"))
-        return (
-            counts.where(~is_missing("broken_value"))
-            .join(values(target).distinct(), "broken_value", "left_anti")
-            .select(F.lit(source).alias("source_column"), "broken_value", "row_count")
-        )
+        unmatched = lookup(counts, values(target).distinct(), "broken_value", "left_anti")
+        return unmatched.where(~is_missing("broken_value")).select(F.lit(source).alias("source_column"), "*")
 
     return _union(broken(source, target) for source, target in FOREIGN_KEYS.items())
 

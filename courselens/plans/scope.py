@@ -62,12 +62,12 @@ def course_scope(catalog: Catalog) -> DataFrame:
 
 def scoped_trail_ids(catalog: Catalog) -> DataFrame:
     """The ``channel_id`` of each of the team's trails."""
-    return trail_ids(catalog).join(trail_scope(catalog), "channel_id", "left_semi")
+    return trail_ids(catalog).join(trail_scope(catalog), "channel_id").select("channel_id")
 
 
 def scoped_course_ids(catalog: Catalog) -> DataFrame:
     """The ``channel_id`` of each of the team's courses."""
-    return course_ids(catalog).join(course_scope(catalog), "channel_id", "left_semi")
+    return course_ids(catalog).join(course_scope(catalog), "channel_id").select("channel_id")
 
 
 def scoped_trail_rows(catalog: Catalog) -> DataFrame:

@@ -1,8 +1,8 @@
 """Every result by name, as a function of a session and a folder of Parquet exports.
 
 These are the calls for notebooks, schedulers and ``courselens query``. Their default settings audit
-the exports as of the day they were taken, so that they give the same result on any later day. To
-read from elsewhere, or to keep what a job writes, use the plans, jobs and monitors directly.
+the exports as of the day they were taken, so that they give the same result on any later day.
+Jobs and monitors write to ``output_dir``, and resume from it; without one they use a scratch folder.
 """
 
 from __future__ import annotations
@@ -418,72 +418,96 @@ def placed_while_unpublished(spark: SparkSession, folder: str, settings: Setting
     return history.placed_while_unpublished(open_catalog(spark, folder, settings))
 
 
-# Jobs, run into a scratch folder
+# Jobs
 
 
-def course_curation_run(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def course_curation_run(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """Totals of the content listing and the course audit, published together."""
-    return reports.run_curation(open_catalog(spark, folder, settings), scratch_path(spark))
+    return reports.run_curation(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
 
 
-def publish_catalog_reports(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def publish_catalog_reports(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """Totals of the four reports as published."""
-    return reports.publish_reports(open_catalog(spark, folder, settings), scratch_path(spark))
+    return reports.publish_reports(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
 
 
-def typed_channels(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def typed_channels(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """The channel export typed, with the problems of the rows that were quarantined."""
-    return type_channels(open_catalog(spark, folder, settings), scratch_path(spark))
+    return type_channels(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
 
 
-def content_items_upsert(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def content_items_upsert(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """The current content items after upserting the update log into the export."""
     catalog = open_catalog(spark, folder, settings)
-    return ContentItems(spark, scratch_path(spark)).sync(catalog.content_items, catalog.content_updates)
+    return ContentItems(spark, output_dir or scratch_path(spark)).sync(catalog.content_items, catalog.content_updates)
 
 
-def placements_merge(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def placements_merge(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """What each channel holds after merging the change log into the export."""
     catalog = open_catalog(spark, folder, settings)
-    return Placements(spark, scratch_path(spark)).sync(catalog.assignments, catalog.assignment_changes)
+    return Placements(spark, output_dir or scratch_path(spark)).sync(catalog.assignments, catalog.assignment_changes)
 
 
-def audit_refresh(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def audit_refresh(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """The library findings that the change logs opened or closed."""
-    return LibraryFlags(open_catalog(spark, folder, settings), scratch_path(spark)).sync()
+    return LibraryFlags(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).sync()
 
 
-# Monitors, run into a scratch folder until they have caught up
+# Monitors, run until they have caught up
 
 
-def stream_daily_certificates(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def stream_daily_certificates(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """The distinct certificates of each channel and day."""
-    return DailyCertificates(open_catalog(spark, folder, settings), scratch_path(spark)).catch_up()
+    return DailyCertificates(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
-def stream_certificate_check(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def stream_certificate_check(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """Whether and when each of the team's courses has issued certificates."""
-    return CertificateStatus(open_catalog(spark, folder, settings), scratch_path(spark)).catch_up()
+    return CertificateStatus(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
-def stream_unpublished_courses(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def stream_unpublished_courses(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """The team's courses that hold unpublished library content after all updates."""
-    return UnpublishedCourses(open_catalog(spark, folder, settings), scratch_path(spark)).catch_up()
+    return UnpublishedCourses(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
-def stream_template_alerts(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def stream_template_alerts(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """The survey templates that were placed in the team's courses instead of clones."""
-    return TemplateAlerts(open_catalog(spark, folder, settings), scratch_path(spark)).catch_up()
+    return TemplateAlerts(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
-def stream_edit_sessions(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def stream_edit_sessions(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """Each channel's changes grouped into editing sessions."""
-    return EditSessions(open_catalog(spark, folder, settings), scratch_path(spark)).catch_up()
+    return EditSessions(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
-def stream_withdrawn_after_placement(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+def stream_withdrawn_after_placement(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
     """The content that was saved as unpublished within a day of being placed."""
-    return WithdrawalAlerts(open_catalog(spark, folder, settings), scratch_path(spark)).catch_up()
+    return WithdrawalAlerts(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
 # Models

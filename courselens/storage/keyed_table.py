@@ -46,13 +46,17 @@ class KeyedTable:
         self.keys = list(keys)
         self.fold = fold
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._parts())
+
     def last_version(self) -> int:
         """The number of the latest commit; -1 before the first."""
         return max((part.version for part in self._parts()), default=-1)
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys are distinct, version 0 of the table unless it already has one."""
-        if self.last_version() < 0:
+        if not self.exists():
             self._write(self._stamped(rows, 0), 0, _SNAPSHOT_LEVEL)
 
     def commit(self, rows: DataFrame, version: int | None = None, deleted: Column | None = None) -> None:

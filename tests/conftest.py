@@ -40,6 +40,7 @@ def hot_spark(spark: SparkSession) -> SparkSession:
     """A session in which a handful of rows makes a key hot, so that small inputs take the paths for skew."""
     session = with_defaults(spark.newSession())
     session.conf.set(PAIRS_PER_TASK, "6")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

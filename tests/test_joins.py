@@ -101,13 +101,13 @@ def test_ranking_limits_each_key_before_the_shuffle(spark):
     assert bag(top) == bag([("a", 2, 1), ("a", 1, 2), (None, 5, 1), (None, 4, 2)])
 
 
-def test_running_aggregates_carry_over_the_slices_of_a_hot_key(spark):
+def test_running_aggregates_carry_over_the_slices_of_a_hot_key(hot_spark):
     random = Random(2)
     sizes = {"a": 3, "hot": 200, "z": 1}
     values = {key: [random.choice([None, None, n]) for n in range(size)] for key, size in sizes.items()}
     values["sparse"] = [7] + [None] * 200
     rows = [(key, -index, value) for key, column in values.items() for index, value in enumerate(column)]
-    ordered = OrderedRows.of(frame(spark, rows, "key STRING, at INT, value INT"), "key", [F.desc("at")])
+    ordered = OrderedRows.of(frame(hot_spark, rows, "key STRING, at INT, value INT"), "key", [F.desc("at")])
     assert ordered.sliced.where("key = 'hot'").select("_slice").distinct().count() > 1
 
     expected = []
