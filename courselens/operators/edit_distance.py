@@ -16,7 +16,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.bits import bit
 from courselens.operators.joins import lookup, spread_join
 from courselens.session import shuffle_partitions
 from courselens.storage.scratch import materialize
@@ -66,9 +65,11 @@ def close_texts(texts: DataFrame, text: str, crowd: int = 256) -> DataFrame:
 
 def _parities(text: str) -> Column:
     """One bit per class of characters, set if the text has an odd number of them. An edit flips at most two."""
-    return F.aggregate(
-        F.split(text, ""), F.lit(0).cast("long"), lambda bits, character: bits.bitwiseXOR(bit(F.ascii(character) % 64))
-    )
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 64))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), flip)
 
 
 def _cuts(surplus: int) -> list[tuple[int, int, int]]:

@@ -5,40 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselens.operators.joins import lookup, ordered_pairs
+from courselens.operators.joins import lookup, ordered_pairs, spread_join
 from courselens.operators.ranking import top_per_key
-from courselens.operators.sets import DistinctSets
+from courselens.operators.sets import DistinctSets, fingerprints
 from courselens.session import pairs_per_task
 from courselens.storage.scratch import materialize
 
 _PAIR = ["item_1", "item_2"]
+_IN_SET = ["set_id", "copies"]
 
 
 def frequent_itemsets(members: DataFrame, owner: str, item: str, min_support: int) -> DataFrame:
     """Every two or three ``items``, as a sorted array, that a ``support`` of enough owners contain.
 
-    ``members`` has distinct rows and is read twice. The result is exact. Rare items are dropped
-    first and sets that are then equal are worked on once. A triple is only formed from two frequent
-    pairs of its rarest item, so an item that goes with everything is never the one to fan out.
+    ``members`` has distinct rows and is read twice. The result is exact, and the counting is done
+    on as little as possible: rare items are dropped, items with the same owners become one block,
+    and owners with the same blocks become one set. The millions of triples in a large course that
+    was copied with small changes are then a few combinations of blocks, spelled out only at the end.
     """
-    frequent = members.groupBy(item).agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
-    rarest_first = F.struct("support", F.col(item).alias("id"))
-    remaining = materialize(lookup(members, frequent, item).select(owner, rarest_first.alias(item)))
-    sets = DistinctSets.of(remaining, owner, item)
+    by_owners = fingerprints(members, item, owner).toDF(item, "block", "support")
+    blocks = materialize(by_owners.where(F.col("support") >= min_support))
+    rarest_first = F.struct("support", "block").alias("block")
+    held_blocks = materialize(lookup(members, blocks, item).select(owner, rarest_first).distinct())
+    combinations = _frequent_combinations(DistinctSets.of(held_blocks, owner, "block").items, min_support)
+    return _spelled_out(materialize(combinations), blocks.select("block", item))
 
-    def supported(occurrences: DataFrame, *items: str) -> DataFrame:
-        totals = occurrences.groupBy(*items).agg(F.sum("copies").alias("support"))
-        return totals.where(F.col("support") >= min_support)
 
-    def as_itemsets(totals: DataFrame) -> DataFrame:
-        return totals.select(F.sort_array(F.array(*totals.drop("support").columns)).alias("items"), "support")
+def _frequent_combinations(items: DataFrame, min_support: int) -> DataFrame:
+    """Sorted arrays of two or three ``blocks``, possibly the same, with their ``support``.
 
-    occurrences = _pair_occurrences(sets.items, min_support).withColumns({name: F.col(name)["id"] for name in _PAIR})
-    pairs = materialize(supported(occurrences, *_PAIR))
+    A triple is only formed from two frequent pairs of its rarest block, so a block that goes with
+    everything is never the one to fan out.
+    """
+
+    def frequent(occurrences: DataFrame, *blocks: str) -> DataFrame:
+        totals = occurrences.groupBy(*blocks).agg(F.sum("copies").alias("support"))
+        return totals.where(F.col("support") >= min_support).withColumn("blocks", F.sort_array(F.array(*blocks)))
+
+    occurrences = _pair_occurrences(items, min_support).withColumns({name: F.col(name)["block"] for name in _PAIR})
+    pairs = materialize(frequent(occurrences, *_PAIR))
     extensions = materialize(lookup(occurrences, pairs, _PAIR, "left_semi"))
-    extensions = extensions.withColumnsRenamed({"item_1": "pivot", "item_2": "item"})
-    triples = supported(ordered_pairs(extensions, ["set_id", "copies", "pivot"], "item"), "pivot", *_PAIR)
-    return as_itemsets(pairs).union(as_itemsets(triples))
+    extensions = extensions.withColumnsRenamed({"item_1": "rarest", "item_2": "item"})
+    triples = frequent(ordered_pairs(extensions, [*_IN_SET, "rarest"], "item", or_equal=True), "rarest", *_PAIR)
+    return pairs.select("blocks", "support").union(triples.select("blocks", "support"))
 
 
 def _pair_occurrences(items: DataFrame, min_support: int) -> DataFrame:
@@ -48,11 +57,10 @@ def _pair_occurrences(items: DataFrame, min_support: int) -> DataFrame:
     A frequent pair with such an item also occurs in a smaller set, so it is found there and then
     looked up in the large ones.
     """
-    in_set = ["set_id", "copies"]
-    entries = items.select(*in_set, "item")
+    entries = items.select(*_IN_SET, "item")
     oversized = items.where(F.pow("set_size", 2) > pairs_per_task(items.sparkSession))
     if oversized.isEmpty():
-        return ordered_pairs(entries, in_set, "item")
+        return ordered_pairs(entries, _IN_SET, "item", or_equal=True)
 
     largest_first = [F.desc("set_size"), F.asc("set_id")]
     spared = materialize(
@@ -62,13 +70,29 @@ def _pair_occurrences(items: DataFrame, min_support: int) -> DataFrame:
         .select(entries.columns)
     )
     paired_up = materialize(entries.join(spared, entries.columns, "left_anti"))
-    found = ordered_pairs(paired_up, in_set, "item")
+    found = ordered_pairs(paired_up, _IN_SET, "item", or_equal=True)
     candidates = found.select(_PAIR).distinct()
 
     def looked_up(spared_item: str, other_item: str, others: DataFrame) -> DataFrame:
         placed = candidates.join(spared.withColumnRenamed("item", spared_item), spared_item)
-        return lookup(placed, others.withColumnRenamed("item", other_item), [*in_set, other_item], "left_semi")
+        return lookup(placed, others.withColumnRenamed("item", other_item), [*_IN_SET, other_item], "left_semi")
 
     with_first_spared = looked_up("item_1", "item_2", entries)
     with_only_second_spared = looked_up("item_2", "item_1", paired_up)
     return found.unionByName(with_first_spared).unionByName(with_only_second_spared)
+
+
+def _spelled_out(combinations: DataFrame, block_items: DataFrame) -> DataFrame:
+    """Every choice of different ``items`` from the blocks of each combination."""
+
+    def with_choice(rows: DataFrame, place: int) -> DataFrame:
+        block, item = F.get("blocks", place), F.col("item")
+        # Items from the same block are chosen in ascending order, so each choice is made once.
+        is_new = ~block.eqNullSafe(F.get("blocks", place - 1)) | (F.get("items", place - 1) < item)
+        choices = spread_join(rows.withColumn("block", block), block_items.toDF("block", "item"), "block")
+        return choices.where(is_new).select("blocks", "support", F.array_append("items", item).alias("items"))
+
+    two_chosen = with_choice(with_choice(combinations.withColumn("items", F.array()), 0), 1)
+    is_pair = F.size("blocks") == 2
+    chosen = two_chosen.where(is_pair).union(with_choice(two_chosen.where(~is_pair), 2))
+    return chosen.select(F.sort_array("items").alias("items"), "support")

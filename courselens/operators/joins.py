@@ -81,18 +81,20 @@ def spread_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     return left.join(right, cell).drop("_bands", "_stripes")
 
 
-def ordered_pairs(rows: DataFrame, within: Keys, by: str) -> DataFrame:
+def ordered_pairs(rows: DataFrame, within: Keys, by: str, or_equal: bool = False) -> DataFrame:
     """Pairs of rows with equal ``within`` keys, the one with the lower ``by`` value first.
 
-    The other columns get the suffixes ``_1`` and ``_2``. The result is quadratic in the size of a
-    group, so this is for pairs that are wanted as such; questions about a group need an aggregate.
+    With ``or_equal`` a row is also paired with itself. The other columns get the suffixes ``_1``
+    and ``_2``. The result is quadratic in the size of a group, so this is for pairs that are wanted
+    as such; questions about a group need an aggregate.
     """
     keys = _as_list(within)
     first, second = (
         rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name not in keys})
         for side in (1, 2)
     )
-    return spread_join(first, second, keys).where(F.col(f"{by}_1") < F.col(f"{by}_2"))
+    lower, higher = F.col(f"{by}_1"), F.col(f"{by}_2")
+    return spread_join(first, second, keys).where(lower <= higher if or_equal else lower < higher)
 
 
 def _pairs() -> Column:

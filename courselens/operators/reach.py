@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.bits import bit, lowest_bit, set_bits
 from courselens.operators.joins import hot_keys, lookup, spread_join
-from courselens.storage.scratch import materialize
+from courselens.operators.sets import fingerprints
+from courselens.storage.scratch import materialize, materialize_all
 
-# One bit of a long for each hub. Busy links beyond them are joined pair by pair, salted.
-MAX_HUBS = 62
+_GROUPS = ["source_group", "target_group"]
 
 
 def reach(
@@ -36,70 +35,63 @@ def reach(
     Instead, each side is grouped by which hubs it has, and the groups are matched and added up.
     Only the pairs that share no hub are listed one by one.
     """
-    measures = [*sums, *minima]
     sources = sources.select(F.col(source).alias("source"), F.col(link).alias("link"))
-    targets = targets.select(F.col(target).alias("target"), F.col(link).alias("link"), *measures)
+    targets = targets.select(F.col(target).alias("target"), F.col(link).alias("link"), *sums, *minima)
+    targets = targets.withColumn("reached", F.lit(1))
     totals = [F.sum(name).alias(name) for name in ("reached", *sums)] + [F.min(name).alias(name) for name in minima]
 
-    def distinct_pairs(joined: DataFrame) -> DataFrame:
-        others = joined.where(F.col("source") != F.col("target")) if exclude_self else joined
-        return others.drop("link").distinct().withColumn("reached", F.lit(1))
+    def pairs_of(some_sources: DataFrame) -> DataFrame:
+        pairs = some_sources.join(targets, "link").drop("link").distinct()
+        return pairs.where(F.col("source") != F.col("target")) if exclude_self else pairs
 
-    hubs = hot_keys(sources, targets, "link", MAX_HUBS)
+    def per_source(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(F.col("source").alias(source)).agg(*totals)
+
+    hubs = hot_keys(sources, targets, "link")
     if hubs is None:
-        parts = distinct_pairs(sources.join(targets, "link"))
-    else:
-        hub_bit = _bit_of([hub.link for hub in hubs.collect()])
-        source_groups = _hub_groups(sources, "source", hub_bit, targets.select("target") if exclude_self else None)
-        target_groups = _hub_groups(targets, "target", hub_bit, sources.select("source") if exclude_self else None)
-        pairs = distinct_pairs(spread_join(sources.where(hub_bit.isNull()), targets.where(hub_bit.isNull()), "link"))
-        pairs = lookup(pairs, source_groups.select("source", "source_hubs"), "source", "left")
-        pairs = lookup(pairs, target_groups.select("target", "target_hubs"), "target", "left")
-        without_hub = pairs.where(F.zeroifnull(_common_hubs()) == 0).select("source", "reached", *measures)
-        parts = without_hub.unionByName(_through_hubs(source_groups, target_groups, totals))
-    return parts.groupBy(F.col("source").alias(source)).agg(*totals)
+        return per_source(pairs_of(sources))
 
+    hubs = F.broadcast(hubs)
+    on_both_sides = _common_ids(sources, targets) if exclude_self else None
+    hub_sources, hub_targets = materialize_all(
+        _with_group(sources.join(hubs, "link", "left_semi"), "source", on_both_sides),
+        _with_group(targets.join(hubs, "link", "left_semi"), "target", on_both_sides),
+    )
+    matches = materialize(_matching_groups(hub_sources, hub_targets))
+    source_groups, target_groups = (edges.drop("link").distinct() for edges in (hub_sources, hub_targets))
 
-def _bit_of(hubs: list) -> Column:
-    """The bit that stands for the row's link; null if that is not a hub."""
-    return F.when(F.col("link").isin(hubs), bit(F.array_position(F.lit(hubs), F.col("link")) - 1))
+    others = lookup(pairs_of(sources.join(hubs, "link", "left_anti")), source_groups, "source", "left")
+    others = lookup(others, target_groups.select("target", "target_group"), "target", "left")
+    others = lookup(others, matches, _GROUPS, "left_anti").drop("target", *_GROUPS)
+    return per_source(others.unionByName(_through_hubs(source_groups, matches, target_groups, totals)))
 
 
-def _common_hubs() -> Column:
-    return F.col("source_hubs").bitwiseAND(F.col("target_hubs"))
+def _common_ids(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    return sources.select("source").toDF("id").distinct().join(targets.select("target").toDF("id").distinct(), "id")
 
 
-def _hub_groups(edges: DataFrame, side: str, hub_bit: Column, other_ids: DataFrame | None) -> DataFrame:
-    """Each node that has a hub, with the mask of its hubs.
+def _with_group(edges: DataFrame, side: str, loners: DataFrame | None) -> DataFrame:
+    """Add ``<side>_group``, which is equal for nodes with the same links.
 
-    A node whose id is also among ``other_ids`` repeats it as ``<side>_self`` and so forms a group
-    of its own, which can then be kept from meeting itself.
+    Each of the ``loners`` has its id in there as ``own_id``, so that it is a group by itself and can
+    be kept from reaching itself.
     """
-    nodes = (
-        edges.where(hub_bit.isNotNull())
-        .groupBy(*(name for name in edges.columns if name != "link"))
-        .agg(F.bit_or(hub_bit).alias(f"{side}_hubs"))
-    )
-    ids = nodes.select(side).limit(0) if other_ids is None else other_ids.toDF(side).distinct()
-    return materialize(nodes.join(ids.withColumn(f"{side}_self", F.col(side)), side, "left"))
-
-
-def _through_hubs(source_groups: DataFrame, target_groups: DataFrame, totals: list[Column]) -> DataFrame:
-    """Each source with the totals of the targets that share a hub with it."""
-    source_kinds = source_groups.select("source_hubs", "source_self").distinct()
-    target_kinds = target_groups.withColumn("reached", F.lit(1)).groupBy("target_hubs", "target_self").agg(*totals)
-    # Two groups meet once for every hub they share; only the meeting at the lowest one counts.
-    is_first_meeting = F.col("hub") == lowest_bit(_common_hubs())
-    is_self = F.coalesce(F.col("source_self") == F.col("target_self"), F.lit(False))
-    group = F.struct("source_hubs", "source_self").alias("group")
-    reached = (
-        spread_join(
-            source_kinds.withColumn("hub", F.explode(set_bits(F.col("source_hubs")))),
-            target_kinds.withColumn("hub", F.explode(set_bits(F.col("target_hubs")))),
-            "hub",
-        )
-        .where(is_first_meeting & ~is_self)
-        .groupBy(group)
-        .agg(*totals)
-    )
-    return lookup(source_groups.select("source", group), reached, "group").drop("group")
+    nodes = fingerprints(edges, side, "link")
+    if loners is None:
+        nodes = nodes.withColumn("own_id", F.lit(None).cast(edges.schema[side].dataType))
+    else:
+        nodes = nodes.join(loners.toDF(side).withColumn("own_id", F.col(side)), side, "left")
+    return lookup(edges, nodes.select(side, F.struct("set_id", "own_id").alias(f"{side}_group")), side)
+
+
+def _matching_groups(hub_sources: DataFrame, hub_targets: DataFrame) -> DataFrame:
+    sides = hub_sources.select("source_group", "link").distinct(), hub_targets.select("target_group", "link").distinct()
+    return spread_join(*sides, "link").select(_GROUPS).distinct()
+
+
+def _through_hubs(sources: DataFrame, matches: DataFrame, targets: DataFrame, totals: list[Column]) -> DataFrame:
+    """Each of the grouped ``sources`` with the totals of the target groups that its group matches."""
+    is_self = F.coalesce(F.col("source_group.own_id") == F.col("target_group.own_id"), F.lit(False))
+    per_target_group = targets.groupBy("target_group").agg(*totals)
+    reached = lookup(matches.where(~is_self), per_target_group, "target_group").groupBy("source_group").agg(*totals)
+    return lookup(sources, reached, "source_group").drop("source_group")

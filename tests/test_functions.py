@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from courselens.functions import bits, lists, markup, parsing, text
+from courselens.functions import lists, markup, parsing, text
 from tests.support import frame
 
 CASES = {
@@ -66,8 +66,6 @@ CASES = {
     "tidy_segments": (lists.tidy_segments, {"'A;B'": "A, B", None: None}),
     "entries_of": (lists.entries_of, {"A; b;;NULL;a": ["a", "b"], "": []}),
     "main_category": (lambda value: lists.main_category(value, "CRIAR: "), {"Criar: A ;B": "a", ";B": None}),
-    "set_bits": (lambda value: bits.set_bits(F.col(value).cast("long")), {"10": [2, 8], str(2**61): [2**61], "0": []}),
-    "lowest_bit": (lambda value: bits.lowest_bit(F.col(value).cast("long")), {"12": 4, "0": 0}),
 }
 
 

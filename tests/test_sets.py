@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -60,7 +61,7 @@ def test_similar_sets_are_exact(any_spark, threshold):
 
 @pytest.mark.parametrize("min_support", [2, 5])
 def test_frequent_itemsets_are_exact(any_spark, min_support):
-    sets = family(4)
+    sets = family(4) | {f"module {copy}": set("abcdefg") - set(lost) for copy, lost in enumerate("..a.b.a")}
     counts = Counter(group for items in sets.values() for size in (2, 3) for group in combinations(sorted(items), size))
     found = frequent_itemsets(members(any_spark, sets), "owner", "item", min_support).collect()
     assert bag((tuple(items), support) for items, support in found) == bag(
@@ -71,7 +72,7 @@ def test_frequent_itemsets_are_exact(any_spark, min_support):
 @pytest.mark.parametrize("exclude_self", [False, True])
 def test_reach_counts_each_target_once(any_spark, monkeypatch, exclude_self):
     # With room for only a few hubs, the other busy links have to go pair by pair.
-    monkeypatch.setattr(reach_module, "MAX_HUBS", 3)
+    monkeypatch.setattr(reach_module, "hot_keys", partial(reach_module.hot_keys, limit=3))
     sources, targets = family(5, owners=25) | {"alone": {"own"}}, family(6, owners=40) | {"alone": {"own"}}
     found = reach(
         members(any_spark, sources, "a"),
