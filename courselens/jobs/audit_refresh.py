@@ -13,7 +13,7 @@ from courselens.plans.logs import PLACEMENT_KEY, latest_changes, latest_updates
 from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
 from courselens.storage.keyed_table import KeyedTable
-from courselens.storage.scratch import materialize, scratch_scope
+from courselens.storage.scratch import materialize, materialize_all, scratch_scope
 
 _RULES = (rules.has_unpublished, rules.no_library_content, rules.shares_content)
 _COUNTS = ("library_items", "unpublished_items", "exclusive_items")
@@ -28,73 +28,76 @@ class LibraryFlags:
 
     The rules read counts to which each item contributes on its own. A refresh therefore recounts
     only the items that the logs touch, as exported and as they are now, and adds the difference to
-    the counts of the export. It depends on nothing else, so repeating it changes nothing.
+    the counts of the export. It reads only the logs and what was stored, never the exports again,
+    and repeating it changes nothing.
     """
 
     def __init__(self, catalog: Catalog, folder: str):
         self.catalog = catalog
-        self.table = KeyedTable(catalog.spark, folder, _SCHEMA, ["channel_id"])
+        spark = catalog.spark
+        self.held = KeyedTable(spark, f"{folder}/held", "channel_id STRING, content_id STRING", PLACEMENT_KEY)
+        self.library = KeyedTable(spark, f"{folder}/library", "content_id STRING, is_draft BOOLEAN", ["content_id"])
+        self.table = KeyedTable(spark, f"{folder}/flags", _SCHEMA, ["channel_id"])
 
     def sync(self) -> DataFrame:
-        """Store the flags of the export if need be, apply the logs, and return :meth:`changed_findings`."""
-        self.store_export()
+        """Store the export's state if need be, apply the logs, and return :meth:`changed_findings`."""
+        if not self.table.exists():
+            self.store_export()
         self.refresh(self.catalog.assignment_changes, self.catalog.content_updates)
         return self.changed_findings()
 
     def store_export(self) -> None:
-        """Write the flags and counts as of the export, unless the table exists."""
-        if self.table.exists():
-            return
+        """Write what the courses hold, the library, and the flags and counts that follow from them."""
         with scratch_scope(self.catalog.spark):
             courses = materialize(scoped_course_ids(self.catalog))
-            counts = self._counts(holdings(self.catalog.assignments, courses), self.catalog.content_items)
+            self.held.create(holdings(self.catalog.assignments, courses))
+            self.library.create(library_index(self.catalog))
+            counted = with_evidence(courses, _counts(self.held.read(), self.library.read()))
             as_exported = {"export_flags": F.col("flags"), "export_counts": F.struct(*_COUNTS)}
-            self.table.create(self._with_flags(with_evidence(courses, counts)).withColumns(as_exported))
+            self.table.create(self._with_flags(counted).withColumns(as_exported))
 
     def refresh(self, changes: DataFrame, updates: DataFrame) -> None:
         """Bring the flags up to date, given everything that was logged since the export."""
         stored = self.table.read().withColumnRenamed("flags", "stored_flags")
         with scratch_scope(self.catalog.spark):
-            differences = self._differences(stored.select("channel_id"), changes, updates)
+            in_courses = lookup(latest_changes(changes), stored.select("channel_id"), "channel_id")
+            differences = self._differences(*materialize_all(in_courses, latest_updates(updates)))
             counts = {name: F.col(f"export_counts.{name}") + F.col(name) for name in _COUNTS}
             refreshed = self._with_flags(with_evidence(stored, differences).withColumns(counts))
             self.table.commit(refreshed.where(F.col("flags") != F.col("stored_flags")))
 
     def changed_findings(self) -> DataFrame:
         """One row per course and rule whose finding has ``opened`` or ``closed`` since the export."""
-        steps = {rule.__name__: F.col("flags")[rule.__name__] - F.col("export_flags")[rule.__name__] for rule in _RULES}
+        names = [rule.__name__ for rule in _RULES]
         return (
             self.table.read()
-            .withColumns(steps)
-            .unpivot("channel_id", list(steps), "rule_name", "step")
+            .withColumns({name: F.col("flags")[name] - F.col("export_flags")[name] for name in names})
+            .unpivot("channel_id", names, "rule_name", "step")
             .where(F.col("step") != 0)
             .select("channel_id", "rule_name", F.when(F.col("step") > 0, "opened").otherwise("closed").alias("outcome"))
         )
 
-    def _differences(self, courses: DataFrame, changes: DataFrame, updates: DataFrame) -> DataFrame:
-        """By how much the logs change the counts of each course that holds or held a touched item."""
-        changes = materialize(lookup(latest_changes(changes), courses, "channel_id"))
-        updates = latest_updates(updates).select(self.catalog.content_items.columns)
-        touched = materialize(changes.select("content_id").union(updates.select("content_id")).distinct())
-
-        items_before = lookup(self.catalog.content_items, touched, "content_id", "left_semi")
-        items_after = lookup(items_before, updates, "content_id", "left_anti").unionByName(updates)
-        placements = lookup(self.catalog.assignments, touched, "content_id", "left_semi")
-        held_before = materialize(holdings(placements, courses).select(PLACEMENT_KEY))
-        added = changes.where("present").select(PLACEMENT_KEY)
-        held_after = held_before.join(changes, PLACEMENT_KEY, "left_anti").union(added)
-
-        before = self._counts(held_before, items_before).withColumns({name: -F.col(name) for name in _COUNTS})
-        both = before.union(self._counts(held_after, items_after))
-        return both.groupBy("channel_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
-    def _counts(self, held: DataFrame, items: DataFrame) -> DataFrame:
-        held = lookup(held, library_index(self.catalog, items), "content_id")
-        contents = held.groupBy("channel_id").agg(
-            F.count("*").alias("library_items"), F.count_if("is_draft").alias("unpublished_items")
+    def _differences(self, changes: DataFrame, updates: DataFrame) -> DataFrame:
+        """By how much the last entries of the logs change the counts of each course that they affect."""
+        touched = changes.select("content_id").union(updates.select("content_id")).distinct()
+        held, library = self.held.read(among=touched), self.library.read(among=touched)
+        added = changes.where("present").select(held.columns)
+        updated = library_index(self.catalog, updates).select(library.columns)
+        now = _counts(
+            held.join(changes, PLACEMENT_KEY, "left_anti").union(added),
+            library.join(updates, "content_id", "left_anti").union(updated),
         )
-        return with_evidence(contents, sharing_evidence(held)).select("channel_id", *_COUNTS)
+        less_before = _counts(held, library).withColumns({name: -F.col(name) for name in _COUNTS})
+        return now.union(less_before).groupBy("channel_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     def _with_flags(self, counts: DataFrame) -> DataFrame:
         flags = [rules.flag_of(rule, self.catalog.settings, rules.Mode.REPAIRED) for rule in _RULES]
         return counts.withColumn("flags", F.struct(*flags))
+
+
+def _counts(held: DataFrame, library: DataFrame) -> DataFrame:
+    held = lookup(held, library, "content_id")
+    contents = held.groupBy("channel_id").agg(
+        F.count("*").alias("library_items"), F.count_if("is_draft").alias("unpublished_items")
+    )
+    return with_evidence(contents, sharing_evidence(held)).select("channel_id", *_COUNTS)

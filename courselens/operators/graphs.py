@@ -78,7 +78,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in edges.columns]
+    # The first pass goes by name alone, which collapses at once every star around a lowest node.
+    ends = [
+        F.struct((F.xxhash64(F.lit(seed), end) if seed else F.lit(0)).alias("hash"), F.col(end).alias("name"))
+        for end in edges.columns
+    ]
     return (
         edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("lowest"))
         .groupBy("node")
