@@ -22,7 +22,7 @@ from courselens.plans.rules import Mode
 from courselens.session import build_session
 from courselens.settings import Settings
 from courselens.sources.catalog import Catalog
-from courselens.sources.readers import DatabaseSource, FolderSource
+from courselens.sources.readers import FILE_FORMATS, DatabaseSource, FolderSource
 from courselens.sources.schemas import SourceError
 from courselens.storage.publishing import publish
 from courselens.storage.scratch import scratch_scope
@@ -119,7 +119,7 @@ def _parser() -> ArgumentParser:
     common.add_argument("--settings", type=Path, help="JSON file that overrides the default settings")
     common.add_argument("--master", help="Spark master, unless spark-submit gives one")
     source = ArgumentParser(add_help=False)
-    source.add_argument("--format", choices=["parquet", "orc", "database"], default="parquet", help="of the input")
+    source.add_argument("--format", choices=[*FILE_FORMATS, "database"], default="parquet", help="of the input")
     rules = ArgumentParser(add_help=False)
     rules.add_argument("--rules", type=Mode, choices=list(Mode), default=Mode.AS_WRITTEN, help="form of the rules")
 

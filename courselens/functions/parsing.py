@@ -24,6 +24,11 @@ def date_of(text: Text) -> Column:
     return F.when(_is_wholly(day, _ISO_DAY) & (day >= FIRST_VALID_YEAR), day.try_cast("date"))
 
 
+def latest_first(day: Text) -> Column:
+    """A number that is lowest for the latest ``day``, and highest where there is none."""
+    return F.coalesce(-F.unix_date(day), F.lit(2**31 - 1))
+
+
 def age_in_days(day: Text, as_of: date) -> Column:
     """Calendar days from ``day`` to ``as_of``; negative for a later day."""
     return F.datediff(F.lit(as_of), day)

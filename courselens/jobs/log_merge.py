@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselens.functions.parsing import date_of, moment
+from courselens.functions.parsing import date_of, latest_first, moment
 from courselens.operators.ranking import first_per_key
 from courselens.plans.logs import PLACEMENT_KEY, is_usable_change, latest_changes, latest_updates
 from courselens.sources.schemas import SCHEMAS
@@ -79,7 +79,7 @@ class ContentItems(LoggedTable):
         self.rejected_export = KeyedTable(spark, f"{folder}/rejected_export", SCHEMAS["content_items"], [])
 
     def start_from(self, export: DataFrame) -> None:
-        newest_first = [date_of("last_version_at").desc_nulls_last(), *export.columns]
+        newest_first = [latest_first(date_of("last_version_at")), *export.columns]
         items = first_per_key(export.where(F.isnotnull("content_id")), self.keys, newest_first)
         self.table.create(items.withColumns({"update_id": F.lit(None), "changed_at": F.lit(None)}))
         self.rejected_export.create(self.unusable(export))

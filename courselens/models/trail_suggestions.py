@@ -76,5 +76,5 @@ def affinities(taken: DataFrame, steps: int, min_confidence: float) -> DataFrame
 
 def _most_certified_copies(catalog: Catalog, courses: DataFrame) -> DataFrame:
     counted = courses.join(certificate_evidence(catalog), "channel_id")
-    best = first_per_key(counted, ["group_id"], [F.desc("certificate_rows"), "channel_id"])
+    best = first_per_key(counted, ["group_id"], [-F.col("certificate_rows"), "channel_id"])
     return best.select("group_id", "channel_id")

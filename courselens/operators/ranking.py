@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +10,31 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], values: Order) -> DataFrame:
+    """The row of each key with the lowest ``values``, compared in turn with null as the lowest.
+
+    This is an aggregate rather than a numbered window, because an aggregate is always applied
+    before the shuffle too. Spark omits that step for a window that follows a join on the same key,
+    and a hot key that the join had split would then come together again in one task.
+    """
+    return _one_per_key(rows, keys, values, F.min_by)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], values: Order) -> DataFrame:
+    """Like :func:`first_per_key`, for the greatest ``values``."""
+    return _one_per_key(rows, keys, values, F.max_by)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
-    Spark applies a rank limit of up to 1,000 before the shuffle as well as after it, so a hot key
-    sends at most ``count`` rows from each input partition.
+    Unless ``rows`` are already partitioned by the key, Spark applies a limit of up to 1,000 before
+    the shuffle too, so a hot key sends at most ``count`` rows from each input partition.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The first row of each key. Plain column names sort ascending with nulls first."""
-    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
+def _one_per_key(rows: DataFrame, keys: Sequence[str], values: Order, pick: Callable[..., Column]) -> DataFrame:
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(pick(others, F.struct(*values)).alias("_picked")).select(*keys, "_picked.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.parsing import date_of
+from courselens.functions.parsing import date_of, latest_first
 from courselens.functions.text import is_blank, is_one_of, is_word, starts_with, unquote
 from courselens.operators.joins import left_join_skewed, lookup
 from courselens.plans.people import with_person_name
@@ -52,8 +52,7 @@ def publications(catalog: Catalog, items: DataFrame) -> DataFrame:
     """
     signed = items.where(~is_blank("publisher_username"))
     named = with_person_name(signed, catalog, "publisher_username", "publisher_name", known_by="username")
-    day = F.unix_date(date_of("last_version_at"))
-    publication = F.struct(F.isnull(day).alias("undated"), (-day).alias("recency"), "publisher_name")
+    publication = F.struct(latest_first(date_of("last_version_at")).alias("recency"), "publisher_name")
     return named.where(F.isnotnull("publisher_name")).select("content_id", publication.alias("publication"))
 
 

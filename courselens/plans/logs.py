@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.operators.ranking import first_per_key
+from courselens.operators.ranking import last_per_key
 
 PLACEMENT_KEY = ["channel_id", "content_id"]
 
@@ -35,10 +35,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     usable = changes.where(is_usable_change()).select(
         *PLACEMENT_KEY, is_addition().alias("present"), "change_id", "changed_at"
     )
-    return first_per_key(usable, PLACEMENT_KEY, [F.desc("changed_at"), F.desc("change_id")])
+    return last_per_key(usable, PLACEMENT_KEY, ["changed_at", "change_id"])
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The last ``content_updates`` row of each non-null content id."""
     identified = updates.where(F.isnotnull("content_id"))
-    return first_per_key(identified, ["content_id"], [F.desc("changed_at"), F.desc("update_id")])
+    return last_per_key(identified, ["content_id"], ["changed_at", "update_id"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.lists import tidy_categories
 from courselens.functions.markup import clean_html
-from courselens.functions.parsing import date_of, id_number
+from courselens.functions.parsing import date_of, id_number, latest_first
 from courselens.operators.joins import lookup
 from courselens.operators.ranking import first_per_key
 from courselens.plans.kinds import trail_ids, trail_rows
@@ -81,4 +81,4 @@ def _last_edits(catalog: Catalog, trails: DataFrame) -> DataFrame:
         id_number("publisher_username").alias("editor_id"),
         F.coalesce("editor_name", F.lit(UNKNOWN_NAME)).alias("editor_name"),
     )
-    return first_per_key(rows, ["channel_id"], [F.desc_nulls_last("last_edited_on"), "editor_id", "editor_name"])
+    return first_per_key(rows, ["channel_id"], [latest_first("last_edited_on"), "editor_id", "editor_name"])

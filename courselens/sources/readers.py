@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courselens.sources.schemas import SCHEMAS, SourceError, conform
 
+# Each format with its reader options.
+FILE_FORMATS: dict[str, dict] = {
+    "parquet": {},
+    "orc": {},
+    # RFC 4180 with a header. Nothing between the commas is null and "" is the empty string; Spark
+    # only keeps the two apart when given a null marker that never occurs.
+    "csv": {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "nullValue": "\0"},
+}
+
 
 class Source(Protocol):
     """Hands out tables by name, in their declared schemas."""
@@ -25,7 +34,7 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class FolderSource:
-    """A folder with one ``<table>.<format>`` file or directory per table, in Parquet or ORC.
+    """A folder with one ``<table>.<format>`` file or directory per table, in one of :data:`FILE_FORMATS`.
 
     ``max_batch_bytes`` bounds one micro-batch of a stream, so a backlog is worked off in steps.
     """
@@ -38,15 +47,16 @@ class FolderSource:
     def read(self, table: str) -> DataFrame:
         path = f"{self.folder}/{table}.{self.file_format}"
         try:
-            return conform(self.spark.read.load(path, self.file_format), table)
+            return conform(self.spark.read.load(path, self.file_format, **FILE_FORMATS[self.file_format]), table)
         except AnalysisException as error:
             raise SourceError(f"table {table} cannot be read from {path}") from error
 
     def stream(self, table: str) -> DataFrame:
         self.read(table)  # A declared schema alone would fill an absent column with nulls.
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", self.max_batch_bytes)
         # As a glob, the path may name a single file as well as a directory that files arrive in.
-        return reader.load(f"{self.folder}/{{{table}}}.{self.file_format}", self.file_format)
+        path = f"{self.folder}/{{{table}}}.{self.file_format}"
+        options = FILE_FORMATS[self.file_format] | {"maxBytesPerTrigger": self.max_batch_bytes}
+        return self.spark.readStream.load(path, self.file_format, SCHEMAS[table], **options)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courselens.operators.joins import lookup
-from courselens.operators.ranking import first_per_key
+from courselens.operators.ranking import last_per_key
 from courselens.storage.folders import Folder
 
 DELETED = "_deleted"
@@ -110,7 +110,7 @@ class KeyedTable:
 
     def _latest(self, changes: list[_Part], among: DataFrame | None = None) -> DataFrame:
         rows = self._scan(changes, among)
-        return first_per_key(rows, self.keys, [F.desc(_VERSION)]) if len(changes) > 1 else rows
+        return last_per_key(rows, self.keys, [_VERSION]) if len(changes) > 1 else rows
 
     def _scan(self, parts: list[_Part], among: DataFrame | None = None) -> DataFrame:
         stored = StructType(list(self.schema)).add(_VERSION, "long").add(DELETED, "boolean")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courselens.operators import joins
 from courselens.operators.copies import repeat_rows
-from courselens.operators.ranking import first_per_key, top_per_key
+from courselens.operators.ranking import first_per_key, last_per_key, top_per_key
 from courselens.operators.sequences import OrderedRows
 from courselens.session import with_defaults
 from tests.support import bag, executed_plan, frame
@@ -73,7 +73,12 @@ def test_spread_join_spreads_the_output_of_a_single_key(hot_spark, left_rows, ri
 def test_hot_keys_are_bounded_and_come_largest_first(hot_spark):
     rows = frame(hot_spark, [(size,) for size in range(8) for _ in range(size)] + [(None,)] * 9, "key INT")
     assert list(map(tuple, joins.hot_keys(rows, rows, "key", limit=2).collect())) == [(7, 7, 7), (6, 6, 6)]
-    assert joins.hot_keys(rows.where("key < 3"), rows, "key") is None
+    assert joins.hot_keys(rows.where("key < 3"), rows.where("key < 7"), "key") is None
+
+
+def test_a_key_without_partners_is_hot_if_its_own_rows_are_too_many(hot_spark):
+    left, right = frame(hot_spark, [(1,)], "key INT"), frame(hot_spark, [(2,)] * 7, "key INT")
+    assert bag(joins.hot_keys(left, right, "key")) == bag([(2, 1, 7)])
 
 
 def test_ordered_pairs_stay_within_their_group(any_spark):
@@ -92,15 +97,21 @@ def test_repeat_rows_spreads_a_row_with_very_many_copies(hot_spark):
     assert largest_share_of_a_task(repeat_rows(frame(hot_spark, [(6000,)], "copies BIGINT"), "copies")) < 0.5
 
 
-def test_ranking_limits_each_key_before_the_shuffle(spark):
+def test_first_last_and_top_rows_of_each_key(spark):
     rows = frame(spark, [("a", 2), ("a", None), ("a", 1), (None, 5), (None, 4)], "key STRING, n INT")
-    first = first_per_key(rows, ["key"], ["n"])
-    assert "row_number(), 1, Partial" in executed_plan(first)
-    assert bag(first) == bag([("a", None), (None, 4)])
+    assert bag(first_per_key(rows, ["key"], ["n"])) == bag([("a", None), (None, 4)])
+    assert bag(last_per_key(rows, ["key"], ["n"])) == bag([("a", 2), (None, 5)])
     top = top_per_key(rows, ["key"], [F.desc("n")], 2, "rank")
+    assert "row_number(), 2, Partial" in executed_plan(top)
     assert bag(top) == bag([("a", 2, 1), ("a", 1, 2), (None, 5, 1), (None, 4, 2)])
 
 
+def test_a_split_key_is_reduced_before_it_comes_together_again(cluster_spark):
+    joined = joins.lookup(skewed_rows(cluster_spark), cluster_spark.range(1000).toDF("key").distinct(), "key")
+    steps = executed_plan(first_per_key(joined, ["key"], ["value"]))
+    assert steps.index("Exchange") < steps.index("partial_min_by") < steps.index("skew=true")
+
+
 def test_running_aggregates_carry_over_the_slices_of_a_hot_key(hot_spark):
     random = Random(2)
     sizes = {"a": 3, "hot": 200, "z": 1}

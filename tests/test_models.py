@@ -118,6 +118,12 @@ def test_courses_without_any_common_word_still_get_a_category_but_no_topic(spark
     assert bag(course_topic_groups(catalog)) == bag((key, key, None, None, 1) for key in "123")
 
 
+def test_courses_with_the_same_words_are_one_topic(spark, tmp_path):
+    courses = [(f"c{number}", "Frete", None, None, None, ["Aula"]) for number in range(8)]
+    topics = course_topic_groups(open_catalog(spark, planted(tmp_path, courses)))
+    assert bag(topics.select("topic_terms", "topic_size")) == {("frete", 8): 8}
+
+
 def test_topics_agree_with_the_categories_that_they_never_see(spark, sample_dir):
     categories = {course: label for course, label, _ in labelled_courses(sample_dir, "category")}
     rows = course_topic_groups(open_catalog(spark, sample_dir)).collect()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,6 +24,22 @@ def test_spellings_of_a_missing_value_survive_a_file(spark, tmp_path, file_forma
     assert bag(Catalog(FolderSource(spark, str(tmp_path), file_format)).visibility) == bag(AUDIENCES)
 
 
+def test_spellings_of_a_missing_value_and_odd_text_survive_csv(spark, tmp_path):
+    (tmp_path / "visibility.csv").write_text('channel_id,profile_ids\na,\nb,""\nc, \nd,NULL\ne,"x,""y""\n\\z"\n')
+    assert bag(FolderSource(spark, str(tmp_path), "csv").read("visibility")) == bag([*AUDIENCES, ("e", 'x,"y"\n\\z')])
+
+
+def test_a_log_in_csv_has_the_same_typed_rows_as_a_table_and_as_a_stream(spark, tmp_path):
+    header = ",".join(SCHEMAS["assignment_changes"].names)
+    entry = '7,add,c,"",,1,2024-03-01 08:00:00,2024-03-02T09:30:00'
+    (tmp_path / "assignment_changes.csv").write_text(f"{header}\n{entry}\n")
+    source = FolderSource(spark, str(tmp_path), "csv")
+    writer = source.stream("assignment_changes").writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "streamed"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    expected = bag([(7, "add", "c", "", None, "1", datetime(2024, 3, 1, 8), datetime(2024, 3, 2, 9, 30))])
+    assert bag(source.read("assignment_changes")) == bag(spark.read.parquet(str(tmp_path / "streamed"))) == expected
+
+
 def test_tables_can_come_from_a_database(spark):
     frame(spark, AUDIENCES, SCHEMAS["visibility"]).write.saveAsTable("default.visibility")
     catalog = Catalog(DatabaseSource(spark, "default"))
