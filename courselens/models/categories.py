@@ -41,7 +41,7 @@ def suggest_categories(catalog: Catalog) -> Evaluated:
 
 
 def _classify(catalog: Catalog, courses: DataFrame, categories: list[str]) -> DataFrame:
-    words = materialize(course_words(catalog, courses.drop("label"), ["channel_name", "content_name"]))
+    words = materialize(course_words(catalog, courses.drop("label"), with_content=True))
     vocabulary = commonest(words.where(has_role("train")), "word", MAX_WORDS, min_rows=2)
     vectors = materialize(with_word_vectors(courses, words, vocabulary).drop("words"))
     numbering = StringIndexerModel.from_labels(categories, "label", "label_number", handleInvalid="skip")

@@ -37,7 +37,7 @@ def course_topic_groups(catalog: Catalog, topics: int | None = None, seed: int =
     """
     courses = materialize(course_identities(catalog).select("channel_id", "course_name"))
     is_filler = is_one_of("word", StopWordsRemover.loadDefaultStopWords(catalog.settings.language))
-    words = materialize(course_words(catalog, courses.select("channel_id"), ["channel_name"]).where(~is_filler))
+    words = materialize(course_words(catalog, courses.select("channel_id")).where(~is_filler))
     vocabulary = commonest(words, "word", MAX_WORDS, MIN_COURSES)
     vectors = materialize(with_word_vectors(courses, words, vocabulary))
     has_words = F.size("words") > 0

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -20,20 +18,17 @@ def words_of(text: Text) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}\p{M}]+"), 0)
 
 
-def course_words(catalog: Catalog, courses: DataFrame, name_columns: Sequence[str]) -> DataFrame:
-    """Each row of ``courses`` with every distinct ``word`` used for it.
-
-    Words come from its names and descriptions in ``channels``, and ``name_columns`` of ``assignments``.
-    """
-    placed = catalog.assignments.select("channel_id", F.array(*name_columns).alias("texts"))
-    described = catalog.channels.select("channel_id", F.array("channel_name", without_markup("description")))
-    return (
-        lookup(placed.union(described), courses, "channel_id")
-        .select(*courses.columns, F.explode("texts").alias("text"))
-        .distinct()
-        .select(*courses.columns, F.explode(words_of("text")).alias("word"))
-        .distinct()
+def course_words(catalog: Catalog, courses: DataFrame, with_content: bool = False) -> DataFrame:
+    """Each row of ``courses`` with every distinct ``word`` of its names, descriptions and, if asked, content names."""
+    texts = (
+        catalog.channels.select("channel_id", F.concat_ws(" ", "channel_name", without_markup("description")))
+        .union(catalog.assignments.select("channel_id", "channel_name").distinct())
+        .toDF("channel_id", "text")
     )
+    if with_content:
+        texts = texts.union(catalog.assignments.select("channel_id", "content_name"))
+    words = F.explode(words_of("text")).alias("word")
+    return lookup(texts, courses, "channel_id").select(*courses.columns, words).distinct()
 
 
 def commonest(rows: DataFrame, column: str, limit: int, min_rows: int = 1) -> list[str]:

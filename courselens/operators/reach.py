@@ -40,8 +40,8 @@ def reach(
     targets = targets.withColumn("reached", F.lit(1))
     totals = [F.sum(name).alias(name) for name in ("reached", *sums)] + [F.min(name).alias(name) for name in minima]
 
-    def pairs_of(some_sources: DataFrame) -> DataFrame:
-        pairs = some_sources.join(targets, "link").drop("link").distinct()
+    def pairs_of(left: DataFrame, right: DataFrame) -> DataFrame:
+        pairs = left.join(right, "link").drop("link").distinct()
         return pairs.where(F.col("source") != F.col("target")) if exclude_self else pairs
 
     def per_source(parts: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def reach(
 
     hubs = hot_keys(sources, targets, "link")
     if hubs is None:
-        return per_source(pairs_of(sources))
+        return per_source(pairs_of(sources, targets))
 
     hubs = F.broadcast(hubs)
     on_both_sides = _common_ids(sources, targets) if exclude_self else None
@@ -60,7 +60,8 @@ def reach(
     matches = materialize(_matching_groups(hub_sources, hub_targets))
     source_groups, target_groups = (edges.drop("link").distinct() for edges in (hub_sources, hub_targets))
 
-    others = lookup(pairs_of(sources.join(hubs, "link", "left_anti")), source_groups, "source", "left")
+    others = pairs_of(sources.join(hubs, "link", "left_anti"), targets.join(hubs, "link", "left_anti"))
+    others = lookup(others, source_groups, "source", "left")
     others = lookup(others, target_groups.select("target", "target_group"), "target", "left")
     others = lookup(others, matches, _GROUPS, "left_anti").drop("target", *_GROUPS)
     return per_source(others.unionByName(_through_hubs(source_groups, matches, target_groups, totals)))

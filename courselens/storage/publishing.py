@@ -20,8 +20,9 @@ _STAGING = "_staging"
 def publish(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Write each result to ``<output_dir>/<name>`` as Parquet, and return what was written.
 
-    All results are staged first and then renamed into place, so a failure leaves the earlier output
-    as it was and no reader sees half a result. That takes a file system with atomic renames.
+    All results are staged first and then renamed into place, so a failed write leaves the earlier
+    output as it was and no reader sees half a result. That takes a file system with atomic renames.
+    A stop between two renames leaves some results old or absent until the next run.
 
     Nothing from an earlier run is destroyed. The results that are replaced, and whatever a killed
     run had staged, go to ``<output_dir>/_retired``, which no job reads.
