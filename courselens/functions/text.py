@@ -102,7 +102,7 @@ def full_name(first: Text = "first_name", last: Text = "last_name") -> Column:
 
 
 def _folded_start(text: Text, length: int) -> Column:
-    """As much of ``text`` as decides a comparison, lower-cased. Lower-casing long accented text is slow."""
+    """As much of ``text`` as decides a comparison, lower-cased: the same outcome without folding all of it."""
     return F.lower(F.substring(text, 1, length))
 
 

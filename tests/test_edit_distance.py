@@ -27,6 +27,13 @@ def misspelt(random, text):
     return text
 
 
+def test_edits_at_the_two_ends_of_a_long_text_count(spark):
+    middle = "introdução à rotina " * 50
+    texts = [f"a{middle}a", f"b{middle}b", f"b{middle}bcd"]
+    found = close_texts(frame(spark, [(text,) for text in texts], "name STRING"), "name")
+    assert bag(found) == bag([(texts[0], texts[1], 2), (texts[1], texts[2], 2)])
+
+
 @pytest.mark.parametrize("crowd", [1, 256])
 def test_every_close_pair_is_found_once(any_spark, crowd):
     random = Random(crowd)

@@ -80,6 +80,15 @@ def test_function(spark, name):
     assert applied(spark, function, expected) == expected
 
 
+def test_very_long_texts_are_handled_to_their_end(spark):
+    filler = "ação" * 250_000
+    described = f'<p>{filler}<img src="{filler}"></P>|teste'
+    assert applied(spark, markup.clean_html, [described]) == {described: f'{filler}<img src="{filler}">|teste'}
+    assert applied(spark, markup.without_markup, [described]) == {described: f" {filler}  |teste"}
+    padded = "NULL" + " " * 1_000_000
+    assert applied(spark, text.is_missing, [padded, padded + "x"]) == {padded: True, padded + "x": False}
+
+
 FRAGMENTS = ["<", "</", ">", "&", ";", "p", "P", "div", "diV", "br", "Br", "&gt;", "&gT;", "nbsp", "nbsP", "<p>", "x"]
 
 
