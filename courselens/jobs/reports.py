@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from courselens.plans.assessments import distinct_trail_assessments, trail_asses
 from courselens.plans.audit import Curation
 from courselens.plans.rules import Mode
 from courselens.plans.trail_catalog import trail_catalog
+from courselens.session import concurrently
 from courselens.sources.catalog import Catalog
 from courselens.storage.publishing import publish
 from courselens.storage.scratch import scratch_scope
@@ -41,13 +42,19 @@ def run_curation(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN
 def publish_reports(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
     """Publish all four reports, and return a row of totals for each, measured on what was written."""
     catalog.open_all()
-    paths = distinct_trail_assessments if mode == Mode.REPAIRED else trail_assessments
     with scratch_scope(catalog.spark):
-        trail_reports = {"trail_catalog": trail_catalog(catalog), "trail_assessments": paths(catalog)}
-        written = publish(catalog.spark, trail_reports | _curation_reports(catalog, mode), output_dir)
+        on_trails, on_courses = concurrently(
+            catalog.spark, partial(_trail_reports, catalog, mode), partial(_curation_reports, catalog, mode)
+        )
+        written = publish(catalog.spark, on_trails | on_courses, output_dir)
     return reduce(DataFrame.union, (_totals(name, rows) for name, rows in written.items()))
 
 
+def _trail_reports(catalog: Catalog, mode: Mode) -> dict[str, DataFrame]:
+    paths = distinct_trail_assessments if mode == Mode.REPAIRED else trail_assessments
+    return {"trail_catalog": trail_catalog(catalog), "trail_assessments": paths(catalog)}
+
+
 def _curation_reports(catalog: Catalog, mode: Mode) -> dict[str, DataFrame]:
     curation = Curation.of(catalog)
     return {"course_content_listing": curation.content_listing(), "course_audit": curation.audit(mode)}

@@ -19,7 +19,8 @@ from courselens.storage.scratch import materialize
 def workspace_usage(catalog: Catalog) -> DataFrame:
     """Every workspace with its items, how many are unpublished or unused, and their placements."""
     usage = (
-        lookup(_workspace_items(catalog), _channel_counts(catalog), "content_id", "left")
+        _workspace_items(catalog)
+        .join(_channel_counts(catalog), "content_id", "left")
         .groupBy("workspace_id")
         .agg(
             F.count("*").alias("item_count"),
@@ -34,7 +35,7 @@ def workspace_usage(catalog: Catalog) -> DataFrame:
 
 def top_reused_content(catalog: Catalog, count: int = 10) -> DataFrame:
     """The ``count`` items of each workspace that the most channels hold."""
-    held = lookup(_workspace_items(catalog), _channel_counts(catalog), "content_id")
+    held = _workspace_items(catalog).join(_channel_counts(catalog), "content_id")
     ranked = top_per_key(held, ["workspace_id"], [F.desc("channel_count"), "content_id"], count, "reuse_rank")
     return ranked.select("workspace_id", "reuse_rank", "content_id", "channel_count")
 

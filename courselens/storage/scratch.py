@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix=_PREFIX))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PREFIX}-"))
         path = context.getCheckpointDir()
     return Folder(spark, path)
 
