@@ -21,9 +21,18 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, for readers that do not know the session's default."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._location)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""
         if not self.exists():
@@ -32,7 +41,15 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty marker file in the folder."""
-        self._files.create((self / name)._location, False).close()
+        self.add_file(name, b"")
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder. It must not exist yet."""
+        stream = self._files.create((self / name)._location, False)
+        try:
+            stream.write(content, 0, len(content))
+        finally:
+            stream.close()
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder to ``target``, which must not exist."""
@@ -46,7 +63,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._location)
+        self.create()
 
     def remove(self) -> None:
         self._files.delete(self._location, True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,17 +20,23 @@ _open_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=Non
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one uses its warehouse."""
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PREFIX}-"))
-        path = context.getCheckpointDir()
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return Folder(spark, path)
 
 
+def application_folder(spark: SparkSession) -> Folder:
+    """A new folder in the shared one that is removed when the application ends."""
+    folder = TemporaryFolder(shared_folder(spark), _PREFIX)
+    folder.remove_at_exit()
+    return folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results made inside the block when it ends.
@@ -48,10 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts as long as the open :func:`scratch_scope`, or else the application."""
-    parent = _open_scope.get()
-    if parent is None:
-        parent = TemporaryFolder(shared_folder(spark), _PREFIX)
-        parent.remove_at_exit()
+    parent = _open_scope.get() or application_folder(spark)
     return f"{parent.path}/{uuid.uuid4().hex}"
 
 
