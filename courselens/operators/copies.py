@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from courselens.session import pairs_per_task, shuffle_partitions
 
 _MAX_BLOCK = 100_000
+_FEW = 16
 
 
 def repeat_rows(rows: DataFrame, copies: str, number: str = "copy_number") -> DataFrame:
     """Each row as many times as its positive ``copies`` column says, numbered from 1 in ``number``.
 
-    A row with very many copies is first cut into blocks that are spread over the cluster. All
-    other rows are repeated where they are, without a shuffle.
+    A row with few copies is repeated where it is, without a shuffle. The others, which should be
+    distinct, are first cut into blocks that are spread over the cluster.
     """
     spark = rows.sparkSession
     block = min(pairs_per_task(spark), _MAX_BLOCK)
-    few = rows.where(F.col(copies) <= block).withColumn("_first", F.lit(1).cast("long"))
+    has_few = F.col(copies) <= min(_FEW, block)
+    few = rows.where(has_few).withColumn("_first", F.lit(1).cast("long"))
     many = (
-        rows.where(F.col(copies) > block)
+        rows.where(~has_few)
         .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), copies, F.lit(block))))
         .repartition(shuffle_partitions(spark), *rows.columns, "_first")
     )

@@ -71,10 +71,10 @@ def _pair_occurrences(items: DataFrame, min_support: int) -> DataFrame:
     )
     paired_up = materialize(entries.join(spared, entries.columns, "left_anti"))
     found = ordered_pairs(paired_up, _IN_SET, "item", or_equal=True)
-    candidates = found.select(_PAIR).distinct()
+    candidates = materialize(found.select(_PAIR).distinct())
 
     def looked_up(spared_item: str, other_item: str, others: DataFrame) -> DataFrame:
-        placed = candidates.join(spared.withColumnRenamed("item", spared_item), spared_item)
+        placed = spread_join(candidates, spared.withColumnRenamed("item", spared_item), spared_item)
         return lookup(placed, others.withColumnRenamed("item", other_item), [*_IN_SET, other_item], "left_semi")
 
     with_first_spared = looked_up("item_1", "item_2", entries)
@@ -92,7 +92,8 @@ def _spelled_out(combinations: DataFrame, block_items: DataFrame) -> DataFrame:
         choices = spread_join(rows.withColumn("block", block), block_items.toDF("block", "item"), "block")
         return choices.where(is_new).select("blocks", "support", F.array_append("items", item).alias("items"))
 
-    two_chosen = with_choice(with_choice(combinations.withColumn("items", F.array()), 0), 1)
+    one_chosen = materialize(with_choice(combinations.withColumn("items", F.array()), 0))
+    two_chosen = materialize(with_choice(one_chosen, 1))
     is_pair = F.size("blocks") == 2
     chosen = two_chosen.where(is_pair).union(with_choice(two_chosen.where(~is_pair), 2))
     return chosen.select(F.sort_array("items").alias("items"), "support")

@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courselens.operators.copies import repeat_rows
 from courselens.session import pairs_per_task, shuffle_partitions
-
-# Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the join's output.
-MAX_HOT_KEYS = 10_000
+from courselens.storage.scratch import materialize, materialize_all
 
 _ANY_NUMBER = 2**31 - 1
 
@@ -33,32 +32,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return rows.join(table.coalesce(_ANY_NUMBER), _as_list(on), how)
 
 
-def left_join_skewed(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """Left outer join for a ``right`` side with hot keys, which Spark can only split in an inner join."""
-    keys = _as_list(on)
-    unmatched = lookup(left, right.select(keys).distinct(), keys, "left_anti")
-    return left.join(right, keys).unionByName(unmatched, allowMissingColumns=True)
-
-
-def hot_keys(left: DataFrame, right: DataFrame, on: Keys, limit: int = MAX_HOT_KEYS) -> DataFrame | None:
-    """The ``limit`` keys that put most rows through a join, among those with too many for one task.
+def hot_keys(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame | None:
+    """Every key that puts more rows through a join than one task should get.
 
     Runs a counting job. Returns the keys with ``left_rows`` and ``right_rows``, both at least 1, as
-    a local table, or ``None`` if no key is hot.
+    a written table, or ``None`` if no key is hot.
     """
-    keys, spark = _as_list(on), left.sparkSession
+    keys = _as_list(on)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     counts = {"left_rows": F.count_if("_left"), "right_rows": F.count_if(~F.col("_left"))}
-    hottest = (
+    hot = (
         sides.dropna(subset=keys)
         .groupBy(*keys)
         .agg(*(F.greatest(count, F.lit(1)).alias(name) for name, count in counts.items()))
-        .where(_pairs() > pairs_per_task(spark))
-        .orderBy(_pairs().desc(), *keys)
-        .limit(limit)
-        .toArrow()
+        .where(_pairs() > pairs_per_task(left.sparkSession))
     )
-    return spark.createDataFrame(hottest) if hottest.num_rows else None
+    return None if hot.isEmpty() else materialize(hot)
+
+
+def even_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """Many-to-many inner join for keys of which none is hot.
+
+    It takes a fixed number of tasks, since Spark would size them by the rows before they multiply.
+    """
+    keys, tasks = _as_list(on), shuffle_partitions(left.sparkSession)
+    left, right = (side.dropna(subset=keys).repartition(tasks, *keys) for side in (left, right))
+    return left.join(right, keys)
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
@@ -66,19 +65,32 @@ def spread_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
 
     The pairs of a hot key form a grid. Each left row is hashed to one band and copied along it,
     each right row likewise to one stripe, so every pair meets in exactly one cell. Other keys are
-    joined as they are. Both sides are read twice, so pass tables or materialized results.
+    joined as they are. Both sides are read repeatedly, so pass tables or materialized results. Equal
+    rows hash alike; :func:`bag_join` is for sides that may have many of those.
     """
-    cell = keys = _as_list(on)
+    keys = _as_list(on)
     hot = hot_keys(left, right, keys)
-    if hot is not None:
-        grids = F.broadcast(_grids(hot, keys))
-        left = _in_cells(left, grids, keys, hashed="_bands", copied="_stripes")
-        right = _in_cells(right, grids, keys, hashed="_stripes", copied="_bands")
-        cell = [*keys, "_bands", "_stripes"]
-    # A fixed number of tasks, since Spark would size them by the rows before they multiply.
-    tasks = shuffle_partitions(left.sparkSession)
-    left, right = (side.dropna(subset=keys).repartition(tasks, *cell) for side in (left, right))
-    return left.join(right, cell).drop("_bands", "_stripes")
+    if hot is None:
+        return even_join(left, right, keys)
+    grids = _grids(hot, keys)
+    left = _in_cells(left, grids, keys, hashed="_bands", copied="_stripes")
+    right = _in_cells(right, grids, keys, hashed="_stripes", copied="_bands")
+    return even_join(left, right, [*keys, "_bands", "_stripes"]).drop("_bands", "_stripes")
+
+
+def bag_join(left: DataFrame, right: DataFrame, on: Keys, keep_unmatched: bool = False) -> DataFrame:
+    """:func:`spread_join` for rows that may be repeated any number of times; a left join with ``keep_unmatched``.
+
+    Repeats are counted before the join and written out after it. Each side is read once.
+    """
+    keys = _as_list(on)
+    left, right = materialize_all(_counted(left, "_left_copies"), _counted(right.dropna(subset=keys), "_right_copies"))
+    joined = spread_join(left, right, keys)
+    if keep_unmatched:
+        unmatched = lookup(left, right.select(keys).distinct(), keys, "left_anti")
+        joined = joined.unionByName(unmatched.withColumn("_right_copies", F.lit(1)), allowMissingColumns=True)
+    joined = joined.withColumn("_copies", F.col("_left_copies") * F.col("_right_copies"))
+    return repeat_rows(joined.drop("_left_copies", "_right_copies"), "_copies", "_number").drop("_number")
 
 
 def ordered_pairs(rows: DataFrame, within: Keys, by: str, or_equal: bool = False) -> DataFrame:
@@ -97,6 +109,10 @@ def ordered_pairs(rows: DataFrame, within: Keys, by: str, or_equal: bool = False
     return spread_join(first, second, keys).where(lower <= higher if or_equal else lower < higher)
 
 
+def _counted(rows: DataFrame, copies: str) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(copies))
+
+
 def _pairs() -> Column:
     return F.col("left_rows").cast("double") * F.col("right_rows")
 
@@ -113,7 +129,7 @@ def _grids(hot: DataFrame, keys: list[str]) -> DataFrame:
 def _in_cells(side: DataFrame, grids: DataFrame, keys: list[str], hashed: str, copied: str) -> DataFrame:
     """Turn the size of each row's grid into its places there. A retried task finds the same places."""
     return (
-        side.join(grids, keys, "left")
+        lookup(side, grids, keys, "left")
         .fillna(1, [hashed, copied])
         .withColumn(hashed, F.pmod(F.xxhash64(*side.columns), hashed))
         .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.operators.joins import hot_keys, lookup, spread_join
+from courselens.operators.joins import even_join, hot_keys, lookup, spread_join
 from courselens.operators.sets import fingerprints
 from courselens.storage.scratch import materialize, materialize_all
 
@@ -41,7 +41,7 @@ def reach(
     totals = [F.sum(name).alias(name) for name in ("reached", *sums)] + [F.min(name).alias(name) for name in minima]
 
     def pairs_of(left: DataFrame, right: DataFrame) -> DataFrame:
-        pairs = left.join(right, "link").drop("link").distinct()
+        pairs = even_join(left, right, "link").drop("link").distinct()
         return pairs.where(F.col("source") != F.col("target")) if exclude_self else pairs
 
     def per_source(parts: DataFrame) -> DataFrame:
@@ -51,7 +51,6 @@ def reach(
     if hubs is None:
         return per_source(pairs_of(sources, targets))
 
-    hubs = F.broadcast(hubs)
     on_both_sides = _common_ids(sources, targets) if exclude_self else None
     hub_sources, hub_targets = materialize_all(
         _with_group(sources.join(hubs, "link", "left_semi"), "source", on_both_sides),

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from courselens.operators.joins import lookup, spread_join
 from courselens.storage.scratch import materialize
 
+# Items of equal frequency are ranked among themselves in this many classes, by hash.
+_TIE_CLASSES = 256
+
 
 def fingerprints(members: DataFrame, owner: str, item: str) -> DataFrame:
     """One row per ``owner`` with the ``set_size`` and ``set_id`` of its distinct ``members`` rows.
@@ -59,10 +62,10 @@ def containing(sets: DistinctSets, containers: DataFrame, container: str, item:
         .groupBy("set_id")
         .agg(F.min(F.struct("frequency", "item"))["item"].alias("item"))
     )
-    candidates = spread_join(materialize(rarest), offered, "item").drop("item")
+    candidates = materialize(spread_join(materialize(rarest), offered, "item").drop("item"))
     needed = sets.items.select("set_id", "set_size", "item")
     return (
-        candidates.join(needed, "set_id")
+        spread_join(candidates, needed, "set_id")
         .join(offered, [container, "item"], "left_semi")
         .groupBy("set_id", container, "set_size")
         .agg(F.count("*").alias("found"))
@@ -90,9 +93,7 @@ def similar_sets(sets: DistinctSets, threshold: Fraction) -> DataFrame:
     candidates = spread_join(smaller, larger, "item").where(in_order & _is_share(size_1, size_2, threshold))
     items_1, items_2 = (sets.items.select(F.col("set_id").alias(f"set_id_{n}"), "item") for n in (1, 2))
     return (
-        candidates.drop("item")
-        .distinct()
-        .join(items_1, "set_id_1")
+        spread_join(materialize(candidates.drop("item").distinct()), items_1, "set_id_1")
         .join(items_2, ["set_id_2", "item"], "left_semi")
         .groupBy("set_id_1", "set_id_2", "size_1", "size_2")
         .agg(F.count("*").alias("shared_items"))
@@ -105,18 +106,19 @@ def similar_sets(sets: DistinctSets, threshold: Fraction) -> DataFrame:
 def _prefixes(items: DataFrame, threshold: Fraction) -> DataFrame:
     """The rarest shared items of each set, with the number of its items that are strictly ``rarer``.
 
-    Items are ranked by frequency level rather than one by one. That keeps a few more than needed,
-    but the window then sees one row per level instead of one per item.
+    Items are ranked by level, their frequency and then a hash class, rather than one by one. That
+    keeps a few more than needed, but the window then sees one row per level instead of one per item.
     """
     frequency = items.groupBy("item").agg(F.count("*").alias("frequency"))
-    rated = lookup(items.select("set_id", "set_size", "item"), frequency, "item")
-    through_level = F.sum("level_size").over(Window.partitionBy("set_id").orderBy("frequency"))
+    level = F.col("frequency") * _TIE_CLASSES + F.pmod(F.xxhash64("item"), F.lit(_TIE_CLASSES))
+    rated = lookup(items.select("set_id", "set_size", "item"), frequency, "item").withColumn("level", level)
+    through_level = F.sum("level_size").over(Window.partitionBy("set_id").orderBy("level"))
     levels = (
-        rated.groupBy("set_id", "frequency")
+        rated.groupBy("set_id", "level")
         .agg(F.count("*").alias("level_size"))
-        .select("set_id", "frequency", (through_level - F.col("level_size")).alias("rarer"))
+        .select("set_id", "level", (through_level - F.col("level_size")).alias("rarer"))
     )
-    ranked = lookup(rated.where(F.col("frequency") > 1), levels, ["set_id", "frequency"])
+    ranked = lookup(rated.where(F.col("frequency") > 1), levels, ["set_id", "level"])
     return ranked.where(_can_overlap_by(threshold))
 
 

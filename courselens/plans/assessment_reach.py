@@ -12,7 +12,7 @@ from courselens.plans.kinds import teaching_items
 from courselens.plans.library import holdings
 from courselens.plans.scope import scoped_course_ids, scoped_trail_ids
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize_all
+from courselens.storage.scratch import materialize, materialize_all
 
 
 def assessment_reach(catalog: Catalog) -> DataFrame:
@@ -57,15 +57,14 @@ def _as_two_steps(held: DataFrame, course_items: DataFrame, trail_items: DataFra
     if hot is None:
         return sources, linked_by_course(course_items)
 
-    hot_in_courses, hot_in_trails = (
-        items.join(F.broadcast(hot), "content_id", "left_semi") for items in (course_items, trail_items)
-    )
+    hot_in_courses, hot_in_trails = (items.join(hot, "content_id", "left_semi") for items in (course_items, trail_items))
     # A course that is also a trail stays the link, since only then can it be kept from reaching itself.
     also_trails = trail_items.select(F.col("trail_id").alias("course_id")).distinct()
-    hot_in_courses = lookup(hot_in_courses, also_trails, "course_id", "left_anti")
+    hot_in_courses = materialize(lookup(hot_in_courses, also_trails, "course_id", "left_anti"))
     other_items = course_items.join(hot_in_courses, course_items.columns, "left_anti")
+    by_item = spread_join(held, hot_in_courses, "course_id").select("assessment_id", _link("content_id")).distinct()
     return (
-        sources.union(held.join(hot_in_courses, "course_id").select("assessment_id", _link("content_id")).distinct()),
+        sources.union(by_item),
         linked_by_course(other_items).union(hot_in_trails.select(_link("content_id"), "trail_id")),
     )
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from courselens.functions.text import contains, is_one_of, unquote
 from courselens.operators.copies import repeat_rows
-from courselens.operators.joins import left_join_skewed, lookup, spread_join
+from courselens.operators.joins import lookup, spread_join
 from courselens.plans.kinds import has_teaching_name
-from courselens.plans.scope import scoped_course_rows, scoped_courses, scoped_trail_rows
+from courselens.plans.scope import scoped_course_rows, scoped_trail_rows
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize, materialize_all
 
@@ -40,9 +40,14 @@ def assessments(catalog: Catalog) -> DataFrame:
 
 def course_assessments(catalog: Catalog) -> DataFrame:
     """Each assessment with the external id of every scoped course row that holds it, or with null."""
-    ids = assessments(catalog).select("assessment_id")
-    rows = scoped_courses(catalog).select(F.col("content_id").alias("assessment_id"), "course_external_id")
-    return left_join_skewed(ids, rows, "assessment_id")
+    ids = materialize(assessments(catalog).groupBy("assessment_id").agg(F.count("*").alias("copies")))
+    held = materialize(
+        lookup(scoped_course_rows(catalog).withColumnRenamed("content_id", "assessment_id"), ids, "assessment_id")
+        .groupBy("assessment_id", unquote("channel_external_id").alias("course_external_id"))
+        .agg(F.sum(F.col("copies") * F.col("times_scoped")).alias("copies"))
+    )
+    unplaced = lookup(ids, held.select("assessment_id").distinct(), "assessment_id", "left_anti")
+    return repeat_rows(held.unionByName(unplaced, allowMissingColumns=True), "copies").drop("copy_number")
 
 
 def teaching_content(catalog: Catalog) -> DataFrame:
@@ -53,8 +58,8 @@ def teaching_content(catalog: Catalog) -> DataFrame:
         .select(unquote("channel_external_id").alias("course_external_id"))
         .distinct()
     )
-    teaching = scoped_courses(catalog).where(has_teaching_name(catalog.settings))
-    return lookup(teaching, assessed, "course_external_id").select(
+    teaching = _counted_content(scoped_course_rows(catalog).where(has_teaching_name(catalog.settings)), "course")
+    return repeat_rows(materialize(lookup(teaching, assessed, "course_external_id")), "course_copies").select(
         "content_id", "course_name", "content_name", "course_external_id"
     )
 
@@ -75,8 +80,10 @@ def _weighted_paths(catalog: Catalog) -> DataFrame:
     Repeats are counted before each join and multiplied after it. Courses without an assessment are
     dropped before they meet the trails, so no join gives more rows than the report has.
     """
+    has_content = F.isnotnull("content_id")
     courses, trails = materialize_all(
-        _counted_content(scoped_course_rows(catalog), "course"), _counted_content(scoped_trail_rows(catalog), "trail")
+        _counted_content(scoped_course_rows(catalog).where(has_content), "course"),
+        _counted_content(scoped_trail_rows(catalog).where(has_content), "trail"),
     )
     endings = materialize(_assessments_by_course(catalog, courses))
     lessons = lookup(
@@ -91,20 +98,16 @@ def _weighted_paths(catalog: Catalog) -> DataFrame:
         "content_id",
     )
     copies = F.col("trail_copies") * F.col("course_copies") * F.col("assessment_copies")
-    return spread_join(links, endings, "course_external_id").select(*_PATH_COLUMNS, copies.alias("copies"))
+    return spread_join(materialize(links), endings, "course_external_id").select(*_PATH_COLUMNS, copies.alias("copies"))
 
 
 def _counted_content(scoped_rows: DataFrame, kind: str) -> DataFrame:
-    return (
-        scoped_rows.where(F.isnotnull("content_id"))
-        .groupBy(
-            unquote("channel_external_id").alias(f"{kind}_external_id"),
-            unquote("channel_name").alias(f"{kind}_name"),
-            "content_id",
-            unquote("content_name").alias("content_name"),
-        )
-        .agg(F.sum("times_scoped").alias(f"{kind}_copies"))
-    )
+    return scoped_rows.groupBy(
+        unquote("channel_external_id").alias(f"{kind}_external_id"),
+        unquote("channel_name").alias(f"{kind}_name"),
+        "content_id",
+        unquote("content_name").alias("content_name"),
+    ).agg(F.sum("times_scoped").alias(f"{kind}_copies"))
 
 
 def _assessments_by_course(catalog: Catalog, courses: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from courselens.functions.lists import entries_of
 from courselens.functions.text import is_one_of, replace_ignoring_case, unquote
-from courselens.operators.joins import lookup
+from courselens.operators.joins import lookup, spread_join
 from courselens.plans.kinds import course_ids
 from courselens.sources.catalog import Catalog
+from courselens.storage.scratch import materialize_all
 
 
 def channel_segments(catalog: Catalog) -> DataFrame:
@@ -51,4 +52,5 @@ def segment_category_coverage(catalog: Catalog) -> DataFrame:
 
     segments = lookup(entries(catalog.visibility, "profile_ids", "segment"), course_ids(catalog), "channel_id")
     categories = entries(catalog.assignments, "channel_categories", "category")
-    return segments.join(categories, "channel_id").groupBy("segment", "category").agg(F.count("*").alias("courses"))
+    offered = spread_join(*materialize_all(segments, categories), "channel_id")
+    return offered.groupBy("segment", "category").agg(F.count("*").alias("courses"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from courselens.functions.parsing import date_of
 from courselens.functions.text import is_missing
-from courselens.operators.joins import lookup
+from courselens.operators.joins import lookup, spread_join
 from courselens.operators.sets import fingerprints
 from courselens.plans.kinds import class_rows, course_rows, external_ids
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize_all
+from courselens.storage.scratch import materialize, materialize_all
 
 
 def learners_by_channel(catalog: Catalog) -> DataFrame:
@@ -56,10 +56,12 @@ def _issued_in_classes(monthly: DataFrame, codes: DataFrame, masters: DataFrame)
     that many courses share does not pair each of them with each class.
     """
     classes = fingerprints(masters, "channel_id", "external_id").select("channel_id", F.col("set_id").alias("pool"))
-    pool_masters = lookup(masters, classes, "channel_id").select("pool", "external_id").distinct()
-    courses = codes.join(pool_masters, "external_id").select("pool", "channel_id").distinct()
+    pool_masters = materialize(lookup(masters, classes, "channel_id").select("pool", "external_id").distinct())
     per_class = lookup(monthly, classes, "channel_id")
-    per_pool = per_class.groupBy("pool", "issued_month").agg(F.sum("issued").alias("issued"))
+    courses, per_pool = materialize_all(
+        spread_join(codes, pool_masters, "external_id").select("pool", "channel_id").distinct(),
+        per_class.groupBy("pool", "issued_month").agg(F.sum("issued").alias("issued")),
+    )
     # A course that names itself as master is in its own pool, and is taken out of it again.
     own = per_class.join(courses, ["pool", "channel_id"]).withColumn("issued", -F.col("issued"))
-    return courses.join(per_pool, "pool").unionByName(own).drop("pool")
+    return spread_join(courses, per_pool, "pool").unionByName(own).drop("pool")

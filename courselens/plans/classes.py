@@ -75,10 +75,11 @@ def _common_items(catalog: Catalog, pairs: DataFrame) -> DataFrame:
         F.when(class_is_smaller, F.col("class_id")).otherwise(F.col("master_id")).alias("channel_id"),
         F.when(class_is_smaller, F.col("master_id")).otherwise(F.col("class_id")).alias("larger"),
     )
-    larger = held_items(catalog, probes.select(F.col("larger").alias("channel_id")).distinct())
+    involved = pairs.select(F.explode(F.array(*_PAIR)).alias("channel_id")).distinct()
+    held = materialize(held_items(catalog, involved))
     return (
-        held_items(catalog, probes)
-        .join(larger.withColumnRenamed("channel_id", "larger"), ["larger", "content_id"])
+        spread_join(probes, held, "channel_id")
+        .join(held.withColumnRenamed("channel_id", "larger"), ["larger", "content_id"])
         .groupBy(_PAIR)
         .agg(F.count("*").alias("common_items"))
     )

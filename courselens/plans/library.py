@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.parsing import date_of, latest_first
 from courselens.functions.text import is_blank, is_one_of, is_word, starts_with, unquote
-from courselens.operators.joins import left_join_skewed, lookup
+from courselens.operators.joins import bag_join, lookup
 from courselens.plans.people import with_person_name
 from courselens.sources.catalog import Catalog
 
@@ -85,7 +85,8 @@ def library_placements(catalog: Catalog) -> DataFrame:
     """Every library item with every row that places it; an unplaced item has a null channel."""
     items = library_items(catalog).select("content_id", "is_published", "publisher_username")
     placements = catalog.assignments.select("content_id", "channel_id", "channel_name")
-    return left_join_skewed(items, placements, "content_id").select(*placements.columns, *items.columns[1:])
+    placed = bag_join(items, placements, "content_id", keep_unmatched=True)
+    return placed.select(*placements.columns, *items.columns[1:])
 
 
 def survey_placements(catalog: Catalog) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.lists import entries_of, tidy_segments
 from courselens.functions.text import Text, ends_like, is_blank, is_one_of, is_word, unquote
-from courselens.operators.joins import left_join_skewed, lookup
+from courselens.operators.joins import bag_join, lookup
 from courselens.plans.kinds import channel_kinds, course_ids, course_rows, trail_ids, trail_rows
 from courselens.sources.catalog import Catalog
 
@@ -83,15 +83,15 @@ def scoped_course_rows(catalog: Catalog) -> DataFrame:
 def scoped_trails(catalog: Catalog) -> DataFrame:
     """The content rows of the team's trails, once for each ``channels`` row that scopes them."""
     creators = trail_scoping_rows(catalog).select("channel_id", "creator_id")
-    return _content_rows(trail_rows(catalog), "trail").join(creators, "channel_id")
+    return bag_join(_content_rows(trail_rows(catalog), "trail"), creators, "channel_id")
 
 
 def scoped_courses(catalog: Catalog) -> DataFrame:
     """The content rows of the team's courses, once for each creator and audience that scope them."""
     creators = trail_scoping_rows(catalog).select("channel_id", "creator_id")
-    owners = left_join_skewed(creators, catalog.visibility, "channel_id")
+    owners = bag_join(creators, catalog.visibility, "channel_id", keep_unmatched=True)
     owners = owners.where(_by_team(catalog) | _is_team_audience(catalog, "profile_ids"))
-    return lookup(_content_rows(course_rows(catalog), "course"), owners, "channel_id")
+    return bag_join(_content_rows(course_rows(catalog), "course"), owners, "channel_id")
 
 
 def scope_exclusions(catalog: Catalog) -> DataFrame:

@@ -44,6 +44,18 @@ def hot_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster_spark(spark: SparkSession) -> SparkSession:
+    """A session that plans kilobytes the way a cluster plans terabytes."""
+    session = with_defaults(spark.newSession())
+    session.conf.set(PAIRS_PER_TASK, "2000")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    return session
+
+
 @pytest.fixture(scope="session", params=["spark", "hot_spark"])
 def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from itertools import accumulate, combinations
 from random import Random
 
@@ -13,13 +12,7 @@ from courselens.operators import joins
 from courselens.operators.copies import repeat_rows
 from courselens.operators.ranking import first_per_key, last_per_key, top_per_key
 from courselens.operators.sequences import OrderedRows
-from courselens.session import with_defaults
-from tests.support import bag, executed_plan, frame
-
-
-def largest_share_of_a_task(rows):
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+from tests.support import bag, executed_plan, frame, largest_share_of_a_task
 
 
 def skewed_rows(spark):
@@ -28,17 +21,6 @@ def skewed_rows(spark):
     return spark.range(30_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("value"))
 
 
-@pytest.fixture(scope="module")
-def cluster_spark(spark):
-    """A session that plans kilobytes the way a cluster plans terabytes."""
-    session = with_defaults(spark.newSession())
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    return session
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_in_an_aggregate_splits_the_hot_key(cluster_spark, how):
     rows = skewed_rows(cluster_spark)
@@ -50,11 +32,22 @@ def test_lookup_in_an_aggregate_splits_the_hot_key(cluster_spark, how):
 
 def test_left_join_splits_a_hot_key_on_its_right(cluster_spark):
     left = cluster_spark.range(500, -1, -1).union(cluster_spark.range(5_000, 5_003)).toDF("key")
-    joined = joins.left_join_skewed(left, skewed_rows(cluster_spark), "key")
-    assert "skew=true" in executed_plan(joined)
+    joined = joins.bag_join(left, skewed_rows(cluster_spark), "key", keep_unmatched=True)
+    assert largest_share_of_a_task(joined) < 0.35
     assert bag(joined) == bag(left.join(skewed_rows(cluster_spark), "key", "left"))
 
 
+@pytest.mark.parametrize("left_values, right_values", [(1, 1), (1, 300), (300, 300)])
+def test_bag_join_spreads_one_key_however_often_its_rows_repeat(cluster_spark, left_values, right_values):
+    left, right = (
+        cluster_spark.range(300).select((F.col("id") % 1).alias("key"), (F.col("id") % values).alias(name))
+        for name, values in (("x", left_values), ("y", right_values))
+    )
+    joined = joins.bag_join(left, right, "key")
+    assert largest_share_of_a_task(joined) < 0.25
+    assert bag(joined.groupBy("x").count()) == bag((x, 90_000 // left_values) for x in range(left_values))
+
+
 def test_spread_join_equals_a_plain_join(any_spark):
     random = Random(1)
     keys = ["hot"] * 5 + ["warm"] * 2 + [None, "a", "b", "c"]
@@ -70,9 +63,11 @@ def test_spread_join_spreads_the_output_of_a_single_key(hot_spark, left_rows, ri
     assert largest_share_of_a_task(joins.spread_join(left, right.withColumnRenamed("id", "other"), "key")) < 0.5
 
 
-def test_hot_keys_are_bounded_and_come_largest_first(hot_spark):
+def test_all_hot_keys_are_found(hot_spark):
     rows = frame(hot_spark, [(size,) for size in range(8) for _ in range(size)] + [(None,)] * 9, "key INT")
-    assert list(map(tuple, joins.hot_keys(rows, rows, "key", limit=2).collect())) == [(7, 7, 7), (6, 6, 6)]
+    assert bag(joins.hot_keys(rows, rows, "key")) == bag((size, size, size) for size in range(3, 8))
+    many = hot_spark.range(36_000).select((F.col("id") % 12_000).alias("key"))
+    assert joins.hot_keys(many, many, "key").count() == 12_000
     assert joins.hot_keys(rows.where("key < 3"), rows.where("key < 7"), "key") is None
 
 

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 from fractions import Fraction
-from functools import partial
 from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from courselens.operators import joins
 from courselens.operators import reach as reach_module
 from courselens.operators.itemsets import frequent_itemsets
 from courselens.operators.reach import reach
 from courselens.operators.sets import DistinctSets, containing, fingerprints, similar_sets
-from tests.support import bag, frame
+from courselens.session import pairs_per_task
+from tests.support import bag, frame, largest_share_of_a_task
 
 
 def family(seed, owners=60):
@@ -71,8 +72,8 @@ def test_frequent_itemsets_are_exact(any_spark, min_support):
 
 @pytest.mark.parametrize("exclude_self", [False, True])
 def test_reach_counts_each_target_once(any_spark, monkeypatch, exclude_self):
-    # With room for only a few hubs, the other busy links have to go pair by pair.
-    monkeypatch.setattr(reach_module, "hot_keys", partial(reach_module.hot_keys, limit=3))
+    # Only the busiest links count as hubs, so that the others have to go pair by pair.
+    monkeypatch.setattr(joins, "pairs_per_task", lambda spark: max(pairs_per_task(spark), 120))
     sources, targets = family(5, owners=25) | {"alone": {"own"}}, family(6, owners=40) | {"alone": {"own"}}
     found = reach(
         members(any_spark, sources, "a"),
@@ -86,3 +87,39 @@ def test_reach_counts_each_target_once(any_spark, monkeypatch, exclude_self):
     )
     reached = {a: [b for b in targets if sources[a] & targets[b] and not (exclude_self and a == b)] for a in sources}
     assert bag(found) == bag((a, len(names), sum(map(len, names)), min(names)) for a, names in reached.items() if names)
+
+
+@pytest.fixture
+def multiplied(monkeypatch):
+    """The results of all many-to-many joins that the test goes on to make."""
+    results, join = [], joins.even_join
+
+    def recording(*arguments):
+        results.append(join(*arguments))
+        return results[-1]
+
+    for module in (joins, reach_module):
+        monkeypatch.setattr(module, "even_join", recording)
+    return results
+
+
+def test_links_just_short_of_being_hubs_are_not_left_to_one_task(cluster_spark, multiplied):
+    sides = [members(cluster_spark, {f"{side}{n}": {f"link {n % 10}"} for n in range(440)}, side) for side in "ab"]
+    assert bag(reach(*sides, source="a", link="item", target="b").select("reached")) == {(44,): 440}
+    assert largest_share_of_a_task(multiplied[-1]) <= 0.3
+
+
+def test_near_copies_of_a_large_set_are_verified_in_many_tasks(cluster_spark, multiplied):
+    sets = {f"o{copy}": {f"i{item}" for item in range(200) if item != copy} for copy in range(30)}
+    assert similar_sets(DistinctSets.of(members(cluster_spark, sets), "owner", "item"), Fraction(7, 10)).count() == 435
+    proposing, verifying = multiplied
+    assert proposing.count() < 0.25 * 30 * 30 * 200
+    assert largest_share_of_a_task(verifying) < 0.25
+
+
+def test_the_many_containers_of_one_set_are_verified_in_many_tasks(cluster_spark, multiplied):
+    items = {f"i{item}" for item in range(200)}
+    sets = DistinctSets.of(members(cluster_spark, {"only": items}), "owner", "item")
+    boxes = members(cluster_spark, {f"b{box}": items for box in range(200)}, "box")
+    assert containing(sets, boxes, "box", "item").count() == 200
+    assert largest_share_of_a_task(multiplied[-1]) < 0.25
