@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.lists import main_category
 from courselens.models.holdout import Evaluated, evaluate, has_role, split_courses
-from courselens.models.wording import commonest, course_words, with_word_vectors
+from courselens.models.wording import course_words, exact_sum
+from courselens.operators.joins import lookup, spread_join
+from courselens.operators.ranking import first_per_key
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize
 
-# The size of the model, a dense table of categories by words, which every executor holds.
-MAX_CATEGORIES = 500
-MAX_WORDS = 20_000
+_SMOOTHING = 0.5
 
 
 def suggest_categories(catalog: Catalog) -> Evaluated:
     """Every course with its own main category as ``label`` and the one ``predicted`` for it.
 
     A naive Bayes model learns from the names, descriptions and content names of the labelled
-    courses created before the holdout date. The baseline always answers their commonest category.
+    courses created before the holdout date. The baseline always answers their commonest category,
+    which is also the answer for a course without any known word.
     """
     labels = (
         catalog.assignments.select("channel_id", "channel_categories")
@@ -31,21 +30,34 @@ def suggest_categories(catalog: Catalog) -> Evaluated:
         .agg(F.min(main_category("channel_categories", catalog.settings.category_noise)).alias("label"))
     )
     courses = split_courses(catalog, labels, "label")
-    categories = commonest(courses.where(has_role("train")), "label", MAX_CATEGORIES)
-    usual = F.lit(categories[0] if categories else None).cast("string")
-    if len(categories) > 1:
-        predictions = _classify(catalog, courses, categories)
-    else:
-        predictions = courses.withColumn("predicted", usual)
+    sizes = courses.where(has_role("train")).groupBy(F.col("label").alias("predicted")).count()
+    commonest = sizes.orderBy(F.desc("count"), "predicted").first()
+    usual = F.lit(commonest and commonest.predicted).cast("string")
+    words = materialize(course_words(catalog, courses, with_content=True))
+    predictions = courses.join(_classify(words, sizes), "channel_id", "left")
+    predictions = predictions.withColumn("predicted", F.coalesce("predicted", usual))
     return evaluate(predictions, "category accuracy", F.col("label") == F.col("predicted"), F.col("label") == usual)
 
 
-def _classify(catalog: Catalog, courses: DataFrame, categories: list[str]) -> DataFrame:
-    words = materialize(course_words(catalog, courses.drop("label"), with_content=True))
-    vocabulary = commonest(words.where(has_role("train")), "word", MAX_WORDS, min_rows=2)
-    vectors = materialize(with_word_vectors(courses, words, vocabulary).drop("words"))
-    numbering = StringIndexerModel.from_labels(categories, "label", "label_number", handleInvalid="skip")
-    training = numbering.transform(vectors.where(has_role("train")))
-    model = NaiveBayes(labelCol="label_number", smoothing=0.5).fit(training)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=categories)
-    return naming.transform(model.transform(vectors)).select(*courses.columns, "predicted")
+def _classify(words: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each course's likeliest category among those that have one of its words.
+
+    The model is a table of counts by word and category, so neither has a limit. A course is first
+    scored as if the category had none of its words, and each that it does have then adds a bonus.
+    """
+    counts = words.where(has_role("train")).groupBy("word", F.col("label").alias("predicted"))
+    counts = materialize(counts.agg(F.count("*").alias("uses")))
+    vocabulary = counts.select("word").distinct()
+    unseen = F.log(_SMOOTHING / (F.sum("uses") + _SMOOTHING * vocabulary.count()))
+    categories = counts.groupBy("predicted").agg(unseen.alias("unseen")).join(sizes, "predicted")
+
+    known = lookup(words, vocabulary, "word").groupBy("channel_id").agg(F.count("*").alias("known_words"))
+    bonuses = (
+        spread_join(words.select("channel_id", "word"), counts, "word")
+        .groupBy("channel_id", "predicted")
+        .agg(exact_sum(F.log1p(F.col("uses") / _SMOOTHING)).alias("bonus"))
+    )
+    likelihood = F.log("count") + F.col("known_words") * F.col("unseen") + F.col("bonus")
+    scored = lookup(lookup(bonuses, categories, "predicted"), known, "channel_id")
+    scored = scored.select("channel_id", (-likelihood).alias("cost"), "predicted")
+    return first_per_key(scored, ["channel_id"], ["cost", "predicted"]).drop("cost")

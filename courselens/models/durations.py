@@ -2,59 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courselens.functions.text import is_missing
 from courselens.models.holdout import Evaluated, evaluate, has_role, split_courses
-from courselens.models.wording import commonest, words_of
+from courselens.models.wording import words_of
 from courselens.operators.joins import lookup
 from courselens.plans.channels import channel_minutes
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize
+from courselens.storage.scratch import scratch_path
 
-# Kinds of item that get a duration of their own, given enough examples. The others share one.
-MAX_KINDS = 32
-MIN_EXAMPLES = 10
+# A word's minutes are pulled towards zero as if by this many courses that had nothing else and took no time.
+_PRIOR_COURSES = 0.02
 
 
-def estimate_durations(catalog: Catalog) -> Evaluated:
+def estimate_durations(catalog: Catalog, features: int = 1 << 16) -> Evaluated:
     """Every course with its own ``duration_minutes`` and the ``predicted_minutes`` of its content.
 
-    A course takes as long as its items together, and an item's name starts with its kind, such as
-    video or workshop. A linear model learns the minutes per kind from the timed courses created
-    before the holdout date. The baseline always answers their median.
+    A course takes as long as its items together, and an item's name tells what kind it is, such as
+    video or workshop. A linear model learns the minutes that each word of a name adds, from the timed
+    courses created before the holdout date. All words count, hashed to a number of ``features``. The
+    baseline always answers the median of those courses.
     """
     minutes = channel_minutes(catalog).withColumnRenamed("minutes", "duration_minutes")
     courses = split_courses(catalog, minutes, "duration_minutes")
-    (median,) = courses.where(has_role("train")).agg(F.median("duration_minutes")).first()
+    trained = courses.where(has_role("train"))
+    median, spread = trained.agg(F.median("duration_minutes"), F.stddev_pop("duration_minutes")).first()
     usual = F.lit(median).cast("double")
-    predictions = courses.withColumn("predicted_minutes", usual) if median is None else _regress(catalog, courses)
+    predictions = _regress(catalog, courses, features) if spread else courses.withColumn("predicted_minutes", usual)
     errors = (F.abs(guess - F.col("duration_minutes")) for guess in (F.col("predicted_minutes"), usual))
     return evaluate(predictions, "mean absolute error in minutes", *errors)
 
 
-def _regress(catalog: Catalog, courses: DataFrame) -> DataFrame:
-    placements = catalog.assignments.where(~is_missing("content_id")).select(
-        "channel_id", "content_id", F.get(words_of("content_name"), 0).alias("kind")
+def _regress(catalog: Catalog, courses: DataFrame, features: int) -> DataFrame:
+    vectors = _with_features(courses, _feature_counts(catalog, courses, features), features)
+    training = vectors.where(has_role("train"))
+    weight, minutes = F.col("weight"), F.col("duration_minutes").cast("double")
+    total, first, second = training.agg(F.sum(weight), F.sum(weight * minutes), F.sum(weight * minutes**2)).first()
+    # Spark averages the loss over the weights, and divides the penalty by the label's standard deviation.
+    penalty = _PRIOR_COURSES / total * abs(second / total - (first / total) ** 2) ** 0.5
+    regression = LinearRegression(
+        labelCol="duration_minutes", weightCol="weight", regParam=penalty, standardization=False, solver="l-bfgs"
     )
-    items = materialize(
-        lookup(placements, courses.select("channel_id", "row_role"), "channel_id")
-        .groupBy("channel_id", "row_role", "content_id")
-        .agg(F.min("kind").alias("kind"))
-        .drop("content_id")
-    )
-    kinds = commonest(items.where(has_role("train")), "kind", MAX_KINDS, MIN_EXAMPLES)
-    counts = F.array(F.count("*"), *(F.count_if(F.col("kind") == kind) for kind in kinds))
-    contents = items.groupBy("channel_id").agg(counts.alias("counts"))
-    vectors = (
-        courses.join(contents, "channel_id", "left")
-        .withColumn("counts", F.coalesce("counts", F.array_repeat(F.lit(0), len(kinds) + 1)))
-        # Errors grow with the number of items. Unweighted, a few huge courses would decide the fit.
-        .withColumns({"features": array_to_vector("counts"), "weight": F.pow(F.col("counts")[0] + 1, -2)})
-    )
-    regression = LinearRegression(labelCol="duration_minutes", weightCol="weight", regParam=0.01, solver="normal")
-    predicted = regression.fit(vectors.where(has_role("train"))).transform(vectors)
+    predicted = regression.fit(training).transform(vectors)
     return predicted.select(*courses.columns, F.greatest("prediction", F.lit(0.0)).alias("predicted_minutes"))
+
+
+def _feature_counts(catalog: Catalog, courses: DataFrame, features: int) -> DataFrame:
+    """Each course with its ``counts`` of items by ``feature``, in order. Every item has feature 0."""
+    placements = catalog.assignments.where(~is_missing("content_id")).select("channel_id", "content_id", "content_name")
+    hashed = F.transform(words_of("name"), lambda word: (1 + F.pmod(F.xxhash64(word), F.lit(features - 1))).cast("int"))
+    return (
+        lookup(placements, courses.select("channel_id"), "channel_id")
+        .groupBy("channel_id", "content_id")
+        .agg(F.coalesce(F.min("content_name"), F.lit("")).alias("name"))
+        .select("channel_id", F.explode(F.array_union(F.array(F.lit(0)), hashed)).alias("feature"))
+        .groupBy("channel_id", "feature")
+        .agg(F.count("*").cast("double").alias("items"))
+        .groupBy("channel_id")
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "items"))).alias("counts"))
+    )
+
+
+def _with_features(courses: DataFrame, contents: DataFrame, features: int) -> DataFrame:
+    """Add the sparse ``features``. No built-in function makes such a vector, but its stored form reads as one."""
+    counts = F.coalesce("counts", F.array())
+    fields = [F.lit(0).cast("byte"), F.lit(features), counts["feature"], counts["items"]]
+    stored = F.struct(*(field.alias(name) for field, name in zip(fields, VectorUDT.sqlType().names)))
+    # Errors grow with the number of items. Unweighted, a few huge courses would decide the fit.
+    weight = F.pow(F.zeroifnull(F.get(counts, 0)["items"]) + 1, -2)
+    rows = courses.join(contents, "channel_id", "left")
+    rows = rows.select(*courses.columns, weight.alias("weight"), stored.alias("features"))
+    rows.write.parquet(path := scratch_path(rows.sparkSession))
+    return rows.sparkSession.read.schema(StructType(rows.schema.fields[:-1]).add("features", VectorUDT())).parquet(path)

@@ -42,9 +42,13 @@ def split_courses(catalog: Catalog, labels: DataFrame, label: str) -> DataFrame:
 
 
 def evaluate(predictions: DataFrame, metric: str, score: Column, baseline: Column) -> Evaluated:
-    """Average the model's ``score`` and that of the ``baseline`` over the test rows, and log both."""
+    """Average the model's ``score`` and that of the ``baseline`` over the test rows.
+
+    Both are logged, and kept in the metadata of the last column, which travels with the written predictions.
+    """
     predictions = materialize(predictions)
-    means = [F.avg(value.cast("double")) for value in (score, baseline)]
-    result = Evaluated(predictions, metric, *predictions.where(has_role("test")).agg(F.count("*"), *means).first())
-    logger.info("%s on %d test courses: %s (baseline %s)", metric, result.test_rows, result.score, result.baseline)
-    return result
+    means = [F.avg(value.cast("double")).alias(name) for name, value in (("score", score), ("baseline", baseline))]
+    figures = predictions.where(has_role("test")).agg(F.count("*").alias("test_rows"), *means).first()
+    logger.info("%s on %d test courses: %s (baseline %s)", metric, *figures)
+    described = predictions.withMetadata(predictions.columns[-1], {"metric": metric, **figures.asDict()})
+    return Evaluated(described, metric, *figures)

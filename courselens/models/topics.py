@@ -1,80 +1,92 @@
-"""Grouping courses by what their names and descriptions talk about."""
+"""Grouping courses by what their names and descriptions talk about.
 
-from __future__ import annotations
+Words that keep each other's company make up a subject, and a course belongs to the subject that
+most of its wording is about. The subjects come out of the data, however many there are, and every
+step is a count, a join or a connected component, so the result does not depend on partitioning.
+"""
 
-import math
+from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.stat import Correlation
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.text import is_one_of
-from courselens.models.wording import commonest, course_words, with_word_vectors
+from courselens.models.wording import course_words, exact_sum
+from courselens.operators.graphs import connected_components
+from courselens.operators.joins import lookup, ordered_pairs
+from courselens.operators.ranking import first_per_key, top_per_key
+from courselens.operators.sets import DistinctSets
 from courselens.plans.profiles import course_identities
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize
 
-# These bound the model, a table of topics by words, and the table of correlations between words.
-MAX_TOPICS = 100
-MAX_WORDS = 2_000
-
-# A word in fewer courses belongs to the copies of one course rather than to a subject.
-MIN_COURSES = 5
-
-_COMPANIONS = 5
 _TERMS_SHOWN = 5
+# What a word without company counts for, beside one with. It decides only where a course has no other.
+_LONE_WORD = 0.1
 
 
-def course_topic_groups(catalog: Catalog, topics: int | None = None, seed: int = 1) -> DataFrame:
+def course_topic_groups(catalog: Catalog, min_company: float = 0.1, closeness: float = 0.75) -> DataFrame:
     """Every course with its ``topic_id``, the ``topic_terms`` that stand for it and the ``topic_size``.
 
-    Courses are clustered by k-means on their weighted words, which brings together overlapping
-    offers with no content or name in common. By default the number of ``topics`` grows with the
-    catalog. A course without any word that others use too has no topic.
+    This brings together overlapping offers with no content or name in common. Two words are of one
+    subject if their :func:`company` is ``min_company`` or more, and ``closeness`` of the best that
+    either has. A topic's id is that of its lowest course. A course without any word that another
+    uses too has no topic.
     """
     courses = materialize(course_identities(catalog).select("channel_id", "course_name"))
     is_filler = is_one_of("word", StopWordsRemover.loadDefaultStopWords(catalog.settings.language))
     words = materialize(course_words(catalog, courses.select("channel_id")).where(~is_filler))
-    vocabulary = commonest(words, "word", MAX_WORDS, MIN_COURSES)
-    vectors = materialize(with_word_vectors(courses, words, vocabulary))
-    has_words = F.size("words") > 0
-    ungrouped = vectors.where(~has_words).select(
-        *courses.columns,
-        F.lit(None).cast("int").alias("topic_id"),
-        F.lit(None).cast("string").alias("topic_terms"),
-        F.lit(1).cast("long").alias("topic_size"),
+    shared = words.groupBy("word").agg(F.count("*").alias("users")).where(F.col("users") > 1)
+    words, total = materialize(lookup(words, shared, "word")), courses.count()
+
+    pairs = materialize(company(words, total).where(F.col("company") >= min_company))
+    weight = F.log((total + 1) / F.col("users")) * F.when(F.isnull("component"), _LONE_WORD).otherwise(1.0)
+    votes = materialize(
+        lookup(words, _subjects(pairs, closeness), "word", "left").select(
+            "channel_id", "word", F.coalesce("component", "word").alias("subject"), weight.alias("weight")
+        )
+    )
+    tallies = votes.groupBy("channel_id", "subject").agg((-exact_sum("weight")).alias("against"))
+    chosen = materialize(first_per_key(tallies, ["channel_id"], ["against", "subject"]).drop("against"))
+
+    topics = chosen.groupBy("subject").agg(F.min("channel_id").alias("topic_id"), F.count("*").alias("topic_size"))
+    topics = topics.join(_terms(lookup(votes, chosen, ["channel_id", "subject"])), "subject")
+    return (
+        courses.join(lookup(chosen, topics, "subject"), "channel_id", "left")
+        .select(*courses.columns, "topic_id", "topic_terms", "topic_size")
+        .fillna(1, ["topic_size"])
     )
-    if not vocabulary:
-        return ungrouped
-
-    points = _with_direction(vectors.where(has_words))
-    topics = topics or min(max(2, math.isqrt(points.count() // 2)), MAX_TOPICS)
-    # The default start prefers far-apart points, which among texts are oddities rather than subjects.
-    clustering = KMeans(featuresCol="direction", predictionCol="topic_id", k=topics, initMode="random", seed=seed)
-    model = clustering.fit(points)
-    terms = [
-        ", ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_TERMS_SHOWN])
-        for centre in model.clusterCenters()
-    ]
-    grouped = materialize(model.transform(points).select(*courses.columns, "topic_id"))
-    sizes = grouped.groupBy("topic_id").agg(F.count("*").alias("topic_size"))
-    described = sizes.withColumn("topic_terms", F.lit(terms)[F.col("topic_id")])
-    return ungrouped.unionByName(grouped.join(F.broadcast(described), "topic_id"))
-
-
-def _with_direction(vectors: DataFrame) -> DataFrame:
-    """Add the unit vector of each course's words, weighted by how well they mark a subject.
-
-    A subject's words are rare and keep each other's company. Each word's closest companion is left
-    out of that measure, or the two halves of any stock phrase would pass for a subject.
+
+
+def company(words: DataFrame, courses: int) -> DataFrame:
+    """Each ``word_1`` and ``word_2`` that occur together, and by how much more than chance, up to 1.
+
+    One meeting is discounted as a coincidence. Courses with the same words are paired up only once.
     """
-    rarity = IDF(inputCol="features").fit(vectors).idf.toArray()
-    correlations = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray()).clip(min=0)
-    np.fill_diagonal(correlations, 0)
-    company = np.sort(correlations)[:, -_COMPANIONS - 1 : -1].sum(axis=1)
-    weights = rarity * company if company.any() else rarity
-    weighted = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted").transform(vectors)
-    return Normalizer(inputCol="weighted", outputCol="direction").transform(weighted)
+    wordings = DistinctSets.of(words, "channel_id", "word").items.withColumnRenamed("item", "word")
+    pairs = ordered_pairs(wordings.drop("set_size"), ["set_id", "copies"], "word")
+    pairs = pairs.groupBy("word_1", "word_2").agg(F.sum("copies").alias("meetings")).where(F.col("meetings") > 1)
+    users = words.select("word", "users").distinct()
+    for side in (1, 2):
+        pairs = lookup(pairs, users.toDF(f"word_{side}", f"users_{side}"), f"word_{side}")
+    product = F.col("users_1").cast("double") * F.col("users_2")
+    surplus = (F.col("meetings") - 1 - product / max(courses, 1)) / F.sqrt(product)
+    return pairs.select("word_1", "word_2", surplus.alias("company"))
+
+
+def _subjects(pairs: DataFrame, closeness: float) -> DataFrame:
+    """Each ``word`` that is close to another, with the ``component`` that stands for their subject."""
+    ends = pairs.select(F.explode(F.array("word_1", "word_2")).alias("word"), "company")
+    best = ends.groupBy("word").agg(F.max("company"))
+    for side in (1, 2):
+        pairs = lookup(pairs, best.toDF(f"word_{side}", f"best_{side}"), f"word_{side}")
+    close = pairs.where(F.col("company") >= closeness * F.greatest("best_1", "best_2"))
+    return connected_components(close.select("word_1", "word_2").toDF("node", "neighbour")).toDF("word", "component")
+
+
+def _terms(votes: DataFrame) -> DataFrame:
+    totals = votes.groupBy("subject", "word").agg(exact_sum("weight").alias("weight"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    shown = top_per_key(totals, ["subject"], [F.desc("weight"), "word"], _TERMS_SHOWN, "place")
+    return shown.groupBy("subject").agg(F.array_join(in_order, ", ").alias("topic_terms"))

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.parsing import date_of
 from courselens.functions.text import is_missing
-from courselens.operators.joins import lookup
+from courselens.operators.joins import lookup, ordered_pairs
 from courselens.operators.ranking import first_per_key, top_per_key
-from courselens.operators.sequences import OrderedRows
+from courselens.operators.sets import DistinctSets
 from courselens.plans.evidence import certificate_evidence
 from courselens.plans.trails import TrailContents
 from courselens.sources.catalog import Catalog
+from courselens.storage.scratch import materialize
 
 
-def suggest_trail_courses(catalog: Catalog, count: int = 5, steps: int = 5, min_confidence: float = 0.02) -> DataFrame:
+def suggest_trail_courses(catalog: Catalog, count: int = 5, min_confidence: float = 0.02) -> DataFrame:
     """For each trail, the ``count`` courses it lacks that its courses' learners take most typically.
 
     Copies of a course count as one offer, shown by the copy with most certificates. An offer's
@@ -23,13 +23,10 @@ def suggest_trail_courses(catalog: Catalog, count: int = 5, steps: int = 5, min_
     ``closest_course_id`` is the one of those that contributes most.
     """
     contents = TrailContents.of(catalog)
-    taken = (
-        lookup(catalog.certificates.where(~is_missing("user_id")), contents.courses, "channel_id")
-        .groupBy("user_id", F.col("group_id").alias("offer"))
-        .agg(F.min(date_of("issued_at")).alias("taken_on"))
-    )
+    certified = lookup(catalog.certificates.where(~is_missing("user_id")), contents.courses, "channel_id")
+    taken = materialize(certified.select("user_id", F.col("group_id").alias("offer")).distinct())
     scores = (
-        lookup(contents.contained.toDF("trail_id", "offer"), affinities(taken, steps, min_confidence), "offer")
+        lookup(contents.contained.toDF("trail_id", "offer"), affinities(taken, min_confidence), "offer")
         .groupBy("trail_id", "related")
         .agg(
             # Decimals add up to the same score in any order, so ties are broken the same way in every run.
@@ -46,27 +43,22 @@ def suggest_trail_courses(catalog: Catalog, count: int = 5, steps: int = 5, min_
     )
 
 
-def affinities(taken: DataFrame, steps: int, min_confidence: float) -> DataFrame:
-    """Association rules "learners of ``offer`` take ``related`` at about the same point of their path".
+def affinities(taken: DataFrame, min_confidence: float) -> DataFrame:
+    """Association rules "learners of ``offer`` also take ``related``".
 
-    ``taken`` has one row per ``user_id`` and ``offer``, with the day it was ``taken_on``. A learner
-    supports a rule if the two offers are at most ``steps`` apart in their path, so the work is linear
-    in the certificates even for a learner who has them all. A rule needs ``min_confidence`` of the
-    offer's learners. Its ``affinity`` is the support relative to the sizes of both audiences, which
-    discounts the courses that everybody has to take.
+    ``taken`` has one row per ``user_id`` and ``offer``, and is read repeatedly. Every two offers of a
+    learner count. Learners with the same offers are paired up once, and one with very many is spread
+    over tasks. A rule needs ``min_confidence`` of the offer's learners. Its ``affinity`` is the support
+    relative to the sizes of both audiences, which discounts the courses that everybody has to take.
     """
-    ordered = OrderedRows.of(taken, "user_id", ["taken_on", "offer"])
-    paths = ordered.with_sum_before("position", F.lit(1)).rows
-    ahead = F.explode(F.sequence(F.col("position") + 1, F.col("position") + steps))
+    records = DistinctSets.of(taken, "user_id", "offer").items.drop("set_size")
     support = (
-        paths.select("user_id", F.col("offer").alias("earlier"), ahead.alias("position"))
-        # Spark does not see that exploding multiplies rows, and without a hint might broadcast them.
-        .join(paths.hint("merge"), ["user_id", "position"])
-        .groupBy(F.least("earlier", "offer").alias("low"), F.greatest("earlier", "offer").alias("high"))
-        .agg(F.count("*").alias("learners"))
-        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias("offer", "related"), "learners")
+        ordered_pairs(records, ["set_id", "copies"], "item")
+        .groupBy("item_1", "item_2")
+        .agg(F.sum("copies").alias("learners"))
+        .select(F.stack(F.lit(2), "item_1", "item_2", "item_2", "item_1").alias("offer", "related"), "learners")
     )
-    audiences = ordered.rows.groupBy("offer").agg(F.count("*").alias("audience"))
+    audiences = taken.groupBy("offer").agg(F.count("*").alias("audience"))
     rules = lookup(support, audiences, "offer").where(F.col("learners") >= min_confidence * F.col("audience"))
     affinity = F.col("learners") / F.sqrt("audience") / F.sqrt("related_audience")
     return lookup(rules, audiences.toDF("related", "related_audience"), "related").select(

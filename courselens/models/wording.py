@@ -1,9 +1,7 @@
-"""Courses as vectors of the words used for them."""
+"""The words that are used for each course."""
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +29,6 @@ def course_words(catalog: Catalog, courses: DataFrame, with_content: bool = Fals
     return lookup(texts, courses, "channel_id").select(*courses.columns, words).distinct()
 
 
-def commonest(rows: DataFrame, column: str, limit: int, min_rows: int = 1) -> list[str]:
-    """Up to ``limit`` values of ``column`` that ``min_rows`` or more rows have, the commonest first."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).count().where(F.col("count") >= min_rows)
-    return [row[column] for row in counts.orderBy(F.desc("count"), column).take(limit)]
-
-
-def with_word_vectors(courses: DataFrame, words: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add each course's ``words`` of the vocabulary, and as ``features`` the sparse 0/1 vector of them.
-
-    Only words of the vocabulary are gathered, so its size bounds the list of even the largest course.
-    """
-    known = courses.sparkSession.createDataFrame(pa.table({"word": pa.array(vocabulary, pa.string())}))
-    lists = words.join(F.broadcast(known), "word").groupBy("channel_id").agg(F.collect_list("word").alias("words"))
-    listed = courses.join(lists, "channel_id", "left").withColumn("words", F.coalesce("words", F.array()))
-    # A vector needs at least one dimension, even where there are no words at all.
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features").transform(listed)
+def exact_sum(weight: Column | str) -> Column:
+    """The sum of some weights as decimals, which add up alike in any order and so break ties alike in every run."""
+    return F.sum((F.col(weight) if isinstance(weight, str) else weight).cast("decimal(8, 6)"))

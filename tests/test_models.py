@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from random import Random
 from statistics import mean, median
 
 import pytest
 
-from courselens import open_catalog, specifications
+from courselens import open_catalog, queries, specifications
 from courselens.models.categories import suggest_categories
 from courselens.models.durations import estimate_durations
 from courselens.models.topics import course_topic_groups
 from courselens.models.trail_suggestions import suggest_trail_courses
+from courselens.session import with_defaults
 from courselens.sources.schemas import SCHEMAS
 from tests.support import bag, run_sql, specified, write_tables
 
@@ -64,6 +66,11 @@ def planted(folder, courses, certificates=()):
     )
 
 
+def word(number, ending=""):
+    """A different made-up word for every number."""
+    return "z" + "".join(chr(ord("a") + int(digit)) for digit in f"{number:04d}") + ending
+
+
 def test_categories_beat_the_commonest_label_on_held_out_courses(spark, sample_dir):
     result = suggest_categories(open_catalog(spark, sample_dir))
     rows = result.predictions.collect()
@@ -179,3 +186,58 @@ def test_suggestions_find_courses_that_were_taken_out_of_their_trails(spark, sam
 def test_an_empty_catalog_gives_no_rows(spark, empty_dir, model):
     result = model(open_catalog(spark, empty_dir))
     assert getattr(result, "predictions", result).isEmpty()
+
+
+def test_all_of_six_hundred_categories_are_predicted_and_the_score_comes_with_the_result(spark, tmp_path):
+    courses = [
+        (f"c{number} {day}", f"Curso {word(number)}", f"area {number}", None, day, ["Aula"])
+        for number in range(600)
+        for day in ("2022-01-01", "2024-01-01")
+    ]
+    predictions = queries.suggest_categories(spark, planted(tmp_path, courses))
+    assert predictions.where("predicted = label").count() == 1200
+    reported = {"metric": "category accuracy", "test_rows": 600, "score": 1.0, "baseline": pytest.approx(1 / 600)}
+    assert predictions.schema["predicted"].metadata == reported
+
+
+def test_eight_hundred_small_subjects_give_eight_hundred_topics(spark, tmp_path):
+    random, sizes = Random(1), {subject: 2 + subject % 4 for subject in range(800)}
+    openings = ["Curso básico", "Guia prático", "Oficina", "Noções"]
+    courses = [
+        (f"{subject}/{n}", f"{random.choice(openings)} {word(subject, 'x')} {word(subject, 'y')}", None, None, None, ["a"])
+        for subject, size in sizes.items()
+        for n in range(size)
+    ]
+    topics = course_topic_groups(open_catalog(spark, planted(tmp_path, courses)))
+    assert bag(topics.select("channel_id", "topic_id", "topic_size")) == bag(
+        (f"{subject}/{n}", f"{subject}/0", size) for subject, size in sizes.items() for n in range(size)
+    )
+
+
+@pytest.mark.parametrize("query", [queries.course_topic_groups, queries.suggest_categories])
+def test_results_do_not_depend_on_partitioning(spark, sample_dir, query):
+    other = with_defaults(spark.newSession())
+    other.conf.set("spark.sql.shuffle.partitions", "7")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert bag(query(spark, sample_dir)) == bag(query(other, sample_dir))
+
+
+def test_forty_kinds_of_item_are_learned_wherever_the_name_tells_the_kind(spark, tmp_path):
+    random, courses = Random(2), []
+    for number in range(700):
+        kinds = random.choices(range(40), k=random.randint(1, 6))
+        names = [f"Parte {number}.{place} do módulo: {word(kind)}" for place, kind in enumerate(kinds)]
+        duration = "{:02d}:{:02d}".format(*divmod(sum(5 + 3 * kind for kind in kinds), 60))
+        courses.append((f"c{number}", "Curso", None, duration, "2022-01-01" if number < 600 else "2024-01-01", names))
+    result = estimate_durations(open_catalog(spark, planted(tmp_path, courses)))
+    assert result.score < 2 < 100 < result.baseline
+
+
+def test_a_course_taken_ten_steps_later_is_suggested(any_spark, tmp_path):
+    paths = [["a", *(f"own {learner}.{step}" for step in range(9)), "far"] for learner in range(4)]
+    courses = [(key, key, None, None, None, [key]) for key in {key for path in paths for key in path}]
+    certificates = [
+        (key, f"u{learner}", f"2023-01-{day}") for learner, path in enumerate(paths) for day, key in enumerate(path, 10)
+    ]
+    exports = planted(tmp_path, [*courses, ("TR x", "TR x", None, None, None, ["a"])], certificates)
+    assert bag(suggest_trail_courses(open_catalog(any_spark, exports), count=1)) == bag([("TR x", 1, "far", 1.0, "a")])
