@@ -18,6 +18,8 @@ from courselens.jobs.audit_refresh import LibraryFlags
 from courselens.jobs.channel_typing import type_channels
 from courselens.jobs.log_merge import ContentItems, Placements
 from courselens.jobs.reports import publish_reports, run_curation
+from courselens.jobs.retirement import retire_test_courses
+from courselens.jobs.transcripts import publish_transcripts
 from courselens.plans.rules import Mode
 from courselens.session import build_session
 from courselens.settings import Settings
@@ -79,6 +81,17 @@ def _validate(spark: SparkSession, arguments: Namespace) -> None:
     type_channels(_catalog(spark, arguments), arguments.output).groupBy("accepted").count().show()
 
 
+def _retire(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the catalog without the stale test courses that nothing depends on, and an archive of those."""
+    retire_test_courses(_catalog(spark, arguments), arguments.output).groupBy("status").count().show()
+
+
+def _transcripts(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish each learner's training record, and the certificates that are in none."""
+    records = publish_transcripts(_catalog(spark, arguments), arguments.output)
+    records.selectExpr("count(DISTINCT user_id) AS learners", "sum(certificate_count) AS certificates").show()
+
+
 def _sync(spark: SparkSession, arguments: Namespace) -> None:
     """Bring the stored items, placements and library flags up to date from the change logs."""
     catalog = _catalog(spark, arguments)
@@ -134,6 +147,8 @@ def _parser() -> ArgumentParser:
     add("publish", _publish, source, rules)
     add("curate", _curate, source, rules)
     add("validate", _validate, source)
+    add("retire", _retire, source)
+    add("transcripts", _transcripts, source)
     add("sync", _sync, source)
     monitor = add("monitor", _monitor, source)
     monitor.add_argument("name", choices=list(MONITORS))

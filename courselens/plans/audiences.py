@@ -9,8 +9,10 @@ from courselens.functions.lists import entries_of
 from courselens.functions.text import is_one_of, replace_ignoring_case, unquote
 from courselens.operators.joins import lookup, spread_join
 from courselens.plans.kinds import course_ids
+from courselens.plans.scope import scoped_trail_ids
+from courselens.plans.trails import TrailContents
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize_all
+from courselens.storage.scratch import materialize, materialize_all
 
 
 def channel_segments(catalog: Catalog) -> DataFrame:
@@ -20,17 +22,39 @@ def channel_segments(catalog: Catalog) -> DataFrame:
 
 
 def misspelt_segments(catalog: Catalog, max_edits: int = 2) -> DataFrame:
-    """Audience entries that are a few edits from a required segment, and so hide channels from it."""
+    """Each channel that is hidden from a ``required_segment`` by an entry a few edits away from it.
+
+    A channel that lists the right spelling too is not hidden.
+    """
     required = sorted({segment.lower() for segment in catalog.settings.required_segments})
-    return (
-        channel_segments(catalog)
-        .where(~is_one_of("segment", required))
-        .groupBy("segment")
-        .agg(F.count("*").alias("channel_count"))
+    segments, is_required = materialize(channel_segments(catalog)), is_one_of("segment", required)
+    typos = (
+        segments.where(~is_required)
+        .select("segment")
+        .distinct()
         .withColumn("required_segment", F.explode(F.lit(required)))
         .withColumn("distance", F.levenshtein("segment", "required_segment", max_edits))
         .where(F.col("distance") > 0)
     )
+    visible = segments.where(is_required).toDF("channel_id", "required_segment")
+    hidden = lookup(segments, typos, "segment").join(visible, visible.columns, "left_anti")
+    return hidden.select("channel_id", "segment", "required_segment", "distance")
+
+
+def trail_audience_gaps(catalog: Catalog) -> DataFrame:
+    """Each segment that is offered a trail of the team but cannot see a course that the trail contains.
+
+    What a course lacks is worked out once for all its trails, so the only triples formed are the gaps.
+    """
+    contents, segments = TrailContents.of(catalog), materialize(channel_segments(catalog))
+    contained = materialize(lookup(contents.contained, scoped_trail_ids(catalog).toDF("trail_id"), "trail_id"))
+    offered = materialize(spread_join(contained, segments.toDF("trail_id", "segment"), "trail_id"))
+    expected = spread_join(contents.courses, offered.drop("trail_id").distinct(), "group_id")
+    sizes = segments.groupBy("channel_id").agg(F.count("*").alias("course_segments"))
+    lacking = materialize(lookup(expected.join(segments, segments.columns, "left_anti"), sizes, "channel_id", "left"))
+    return spread_join(offered, lacking.fillna(0), ["group_id", "segment"]).select(
+        "trail_id", F.col("channel_id").alias("course_id"), "segment", "course_segments"
+    )
 
 
 def segment_category_coverage(catalog: Catalog) -> DataFrame:

@@ -14,6 +14,7 @@ from courselens.operators.joins import lookup, ordered_pairs, spread_join
 from courselens.operators.sets import DistinctSets, fingerprints, similar_sets
 from courselens.plans.evidence import certificate_evidence, names_by_external_id, with_evidence
 from courselens.plans.kinds import course_ids, course_rows, held_items, teaching_items
+from courselens.plans.profiles import scoped_course_identities
 from courselens.plans.scope import course_scope
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize, materialize_all
@@ -29,12 +30,12 @@ def same_name_pairs(catalog: Catalog) -> DataFrame:
 
 
 def same_name_groups(catalog: Catalog) -> DataFrame:
-    """The team's courses whose name another external id uses too, with the size of each such group."""
-    names = names_by_external_id(catalog, course_scope(catalog))
-    groups = names.groupBy("name_key").agg(
-        F.min("external_id").alias("first_external_id"), F.count_distinct("external_id").alias("external_ids")
+    """Each of the team's courses whose name another has too, with their lowest id and their number."""
+    courses = materialize(scoped_course_identities(catalog).withColumn("name_key", name_key("course_name")))
+    groups = courses.groupBy("name_key").agg(F.min("channel_id").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(courses, groups.where(F.col("group_size") > 1), "name_key").select(
+        "channel_id", "channel_external_id", "course_name", "group_id", "group_size"
     )
-    return lookup(names, groups.where(F.col("external_ids") > 1), "name_key")
 
 
 def near_duplicate_names(catalog: Catalog) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.text import flag, is_missing
+from courselens.functions.text import flag
 from courselens.operators.copies import repeat_rows
 from courselens.operators.joins import lookup
 from courselens.operators.sequences import OrderedRows
 from courselens.plans.evidence import content_evidence, with_evidence
-from courselens.plans.library import holdings, library_holdings
+from courselens.plans.library import holdings, library_holdings, library_index
 from courselens.plans.profiles import scoped_course_identities
 from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
@@ -54,8 +54,12 @@ def content_reuse(catalog: Catalog) -> DataFrame:
 
 
 def repeated_placements(catalog: Catalog) -> DataFrame:
-    """Content that is placed more than once in the same course of the team, with the rows after the first."""
-    held = holdings(catalog.assignments.where(~is_missing("content_id")), scoped_course_ids(catalog))
+    """Library items that are placed more than once in a course of the team, with the rows after the first.
+
+    The reuse rule as written flags such a course although no other course need hold the item.
+    """
+    held = holdings(catalog.assignments, scoped_course_ids(catalog))
+    held = lookup(held, library_index(catalog), "content_id", "left_semi")
     surplus = F.col("placed_rows") - 1
     return held.where(surplus > 0).select("channel_id", "content_id", surplus.alias("surplus_rows"))
 

@@ -89,8 +89,11 @@ def key_conflicts(catalog: Catalog) -> DataFrame:
 
 
 def external_id_conflicts(catalog: Catalog) -> DataFrame:
-    """The external ids that several channels use. Such courses are credited with each other's assessments."""
-    codes = external_ids(catalog.assignments).where(~is_missing("external_id"))
+    """The external ids that several channels use. Such courses are credited with each other's assessments.
+
+    That goes for a blank id and the word ``NULL`` too. Only null matches nothing.
+    """
+    codes = external_ids(catalog.assignments).where(F.isnotnull("external_id"))
     return (
         lookup(codes, channel_kinds(catalog), "channel_id")
         .groupBy("external_id")

@@ -1,4 +1,5 @@
-SELECT *, min(external_id) OVER same AS first_external_id, count(DISTINCT external_id) OVER same AS external_ids
-FROM team_course_names
-WINDOW same AS (PARTITION BY name_key)
-QUALIFY external_ids > 1
+SELECT channel_id, channel_external_id, course_name,
+    min(channel_id) OVER same AS group_id, count(*) OVER same AS group_size
+FROM course_profiles
+WINDOW same AS (PARTITION BY lower(trim(course_name, ' ')))
+QUALIFY group_size > 1

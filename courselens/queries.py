@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courselens.jobs import reports
+from courselens.jobs import reports, retirement, transcripts
 from courselens.jobs.audit_refresh import LibraryFlags
 from courselens.jobs.channel_typing import type_channels
 from courselens.jobs.log_merge import ContentItems, Placements
@@ -252,12 +252,12 @@ def scope_exclusions(spark: SparkSession, folder: str, settings: Settings = AS_E
 
 
 def repeated_placements(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
-    """The content that is placed more than once in one of the team's courses."""
+    """The library content that is placed more than once in one of the team's courses."""
     return listing.repeated_placements(open_catalog(spark, folder, settings))
 
 
 def misspelt_segments(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
-    """The audience entries that are a typing error away from a required segment."""
+    """The channels that a typing error hides from a required segment."""
     return audiences.misspelt_segments(open_catalog(spark, folder, settings))
 
 
@@ -342,6 +342,11 @@ def trail_completion(spark: SparkSession, folder: str, settings: Settings = AS_E
     return trails.trail_completion(open_catalog(spark, folder, settings))
 
 
+def trail_audience_gaps(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The segments that are offered one of the team's trails but cannot see a course in it."""
+    return audiences.trail_audience_gaps(open_catalog(spark, folder, settings))
+
+
 def assessment_reach(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
     """How many of the team's courses and trails lead to each assessment."""
     return reach_plans.assessment_reach(open_catalog(spark, folder, settings))
@@ -442,6 +447,20 @@ def typed_channels(
     return type_channels(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
 
 
+def retire_test_courses(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
+    """Each stale test course and whether it was archived, after writing the catalog without those that were."""
+    return retirement.retire_test_courses(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
+
+
+def learner_transcripts(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
+    """The courses that each learner is certified in, directly or through a class, and their training time."""
+    return transcripts.publish_transcripts(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
+
+
 def content_items_upsert(
     spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
 ) -> DataFrame:

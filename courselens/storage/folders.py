@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,16 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether any of the URIs is this path or lies under it."""
+        own = urlsplit(f"{self.uri}/")
+        return any(other[:2] == own[:2] and f"{other.path}/".startswith(own.path) for other in map(urlsplit, uris))
+
+    def stamp(self) -> str:
+        """A text that differs once the file at this path has been written anew."""
+        status = self._files.getFileStatus(self._location)
+        return f"{self.path} {status.getLen()} {status.getModificationTime()}"
+
     def mark(self, name: str) -> None:
         """Create an empty marker file in the folder."""
         self.add_file(name, b"")

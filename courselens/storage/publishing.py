@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -17,17 +17,23 @@ RETIRED = "_retired"
 _STAGING = "_staging"
 
 
-def publish(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+def publish(
+    spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str, sparing: Iterable[DataFrame] = ()
+) -> dict[str, DataFrame]:
     """Write each result to ``<output_dir>/<name>`` as Parquet, and return what was written.
 
     All results are staged first and then renamed into place, so a failed write leaves the earlier
     output as it was and no reader sees half a result. That takes a file system with atomic renames.
-    A stop between two renames leaves some results old or absent until the next run.
+    A stop between two renames leaves some results absent until the next run, but never an old one
+    beside a new one. Results that would replace a file of the tables in ``sparing`` are refused.
 
     Nothing from an earlier run is destroyed. The results that are replaced, and whatever a killed
     run had staged, go to ``<output_dir>/_retired``, which no job reads.
     """
     output = Folder(spark, output_dir)
+    sources = [path for rows in sparing for path in rows.inputFiles()]
+    if any((output / name).holds_any(sources) for name in results):
+        raise ValueError(f"publishing to {output_dir} would replace a source table")
     retired = output / RETIRED / f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     for name in output.names():
         if name.startswith(f"{_STAGING}-"):
@@ -38,5 +44,6 @@ def publish(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: s
         for name in results:
             if (output / name).exists():
                 (output / name).move_to(retired / name)
+        for name in results:
             (staging / name).move_to(output / name)
     return {name: spark.read.schema(rows.schema).parquet((output / name).path) for name, rows in results.items()}
