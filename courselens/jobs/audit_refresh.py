@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courselens.functions.text import flag
+from courselens.jobs.log_merge import later_than_stored
 from courselens.operators.joins import lookup
 from courselens.plans import rules
 from courselens.plans.evidence import sharing_evidence, with_evidence
-from courselens.plans.library import holdings, library_index
+from courselens.plans.library import holdings, is_library_item, is_unpublished, library_index
 from courselens.plans.logs import PLACEMENT_KEY, latest_changes, latest_updates
 from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
+from courselens.storage.folders import Folder
 from courselens.storage.keyed_table import KeyedTable
+from courselens.storage.progress import unapplied
 from courselens.storage.scratch import materialize, materialize_all, scratch_scope
 
 _RULES = (rules.has_unpublished, rules.no_library_content, rules.shares_content)
@@ -20,51 +24,59 @@ _COUNTS = ("library_items", "unpublished_items", "exclusive_items")
 
 _FLAGS_TYPE = "STRUCT<has_unpublished: INT, no_library_content: INT, shares_content: INT>"
 _COUNTS_TYPE = "STRUCT<library_items: BIGINT, unpublished_items: BIGINT, exclusive_items: BIGINT>"
-_SCHEMA = f"channel_id STRING, flags {_FLAGS_TYPE}, export_flags {_FLAGS_TYPE}, export_counts {_COUNTS_TYPE}"
+_SCHEMA = f"channel_id STRING, flags {_FLAGS_TYPE}, export_flags {_FLAGS_TYPE}, counts {_COUNTS_TYPE}"
+
+# The state of a placement is 1 while it is held. That of a library item is 1 for a draft and otherwise 0.
+# It is null for what is not held or not in the library. `earlier` is the state before the row's commit.
+_STATES = "state INT, earlier INT, changed_at TIMESTAMP_NTZ"
+_HELD_SCHEMA = f"channel_id STRING, content_id STRING, {_STATES}, change_id BIGINT"
+_LIBRARY_SCHEMA = f"content_id STRING, {_STATES}, update_id BIGINT"
 
 
 class LibraryFlags:
     """A stored table of the library rules' flags, one row per course of the team.
 
     The rules read counts to which each item contributes on its own. A refresh therefore recounts
-    only the items that the logs touch, as exported and as they are now, and adds the difference to
-    the counts of the export. It reads only the logs and what was stored, never the exports again,
-    and repeating it changes nothing.
+    only the items that the new log entries touch, before and after them, and adds the difference to
+    the stored counts. It reads only those entries and the stored rows of their items and courses,
+    never the exports again, and repeating it changes nothing.
     """
 
     def __init__(self, catalog: Catalog, folder: str):
         self.catalog = catalog
         spark = catalog.spark
-        self.held = KeyedTable(spark, f"{folder}/held", "channel_id STRING, content_id STRING", PLACEMENT_KEY)
-        self.library = KeyedTable(spark, f"{folder}/library", "content_id STRING, is_draft BOOLEAN", ["content_id"])
+        self.held = KeyedTable(spark, f"{folder}/held", _HELD_SCHEMA, PLACEMENT_KEY, found_by=["content_id"])
+        self.library = KeyedTable(spark, f"{folder}/library", _LIBRARY_SCHEMA, ["content_id"])
         self.table = KeyedTable(spark, f"{folder}/flags", _SCHEMA, ["channel_id"])
+        self.applied = Folder(spark, f"{folder}/applied")
 
     def sync(self) -> DataFrame:
-        """Store the export's state if need be, apply the logs, and return :meth:`changed_findings`."""
+        """Store the export's state if need be, apply what is new in the logs, and return :meth:`changed_findings`."""
         if not self.table.exists():
             self.store_export()
-        self.refresh(self.catalog.assignment_changes, self.catalog.content_updates)
+        with (
+            unapplied(self.catalog.assignment_changes, self.applied) as changes,
+            unapplied(self.catalog.content_updates, self.applied) as updates,
+        ):
+            self.refresh(changes, updates)
         return self.changed_findings()
 
     def store_export(self) -> None:
         """Write what the courses hold, the library, and the flags and counts that follow from them."""
+        unlogged = dict.fromkeys(["earlier", "changed_at", "change_id", "update_id"], F.lit(None))
         with scratch_scope(self.catalog.spark):
             courses = materialize(scoped_course_ids(self.catalog))
-            self.held.create(holdings(self.catalog.assignments, courses))
-            self.library.create(library_index(self.catalog))
-            counted = with_evidence(courses, _counts(self.held.read(), self.library.read()))
-            as_exported = {"export_flags": F.col("flags"), "export_counts": F.struct(*_COUNTS)}
-            self.table.create(self._with_flags(counted).withColumns(as_exported))
+            self.held.create(holdings(self.catalog.assignments, courses).withColumns(unlogged | {"state": F.lit(1)}))
+            self.library.create(library_index(self.catalog).withColumns(unlogged | {"state": F.col("is_draft")}))
+            counted = with_evidence(courses, _counts(self.held.read(), self.library.read(), "state"))
+            self.table.create(self._with_flags(counted).withColumn("export_flags", F.col("flags")))
 
     def refresh(self, changes: DataFrame, updates: DataFrame) -> None:
-        """Bring the flags up to date, given everything that was logged since the export."""
-        stored = self.table.read().withColumnRenamed("flags", "stored_flags")
-        with scratch_scope(self.catalog.spark):
-            in_courses = lookup(latest_changes(changes), stored.select("channel_id"), "channel_id")
-            differences = self._differences(*materialize_all(in_courses, latest_updates(updates)))
-            counts = {name: F.col(f"export_counts.{name}") + F.col(name) for name in _COUNTS}
-            refreshed = self._with_flags(with_evidence(stored, differences).withColumns(counts))
-            self.table.commit(refreshed.where(F.col("flags") != F.col("stored_flags")))
+        """Apply some entries of the two logs. They may be late, or have been applied before."""
+        if self.held.last_version() > self.table.last_version():
+            # A refresh was stopped between its three commits. What it had committed is counted first.
+            self._advance(changes.limit(0), updates.limit(0))
+        self._advance(changes, updates)
 
     def changed_findings(self) -> DataFrame:
         """One row per course and rule whose finding has ``opened`` or ``closed`` since the export."""
@@ -77,26 +89,48 @@ class LibraryFlags:
             .select("channel_id", "rule_name", F.when(F.col("step") > 0, "opened").otherwise("closed").alias("outcome"))
         )
 
-    def _differences(self, changes: DataFrame, updates: DataFrame) -> DataFrame:
-        """By how much the last entries of the logs change the counts of each course that they affect."""
-        touched = changes.select("content_id").union(updates.select("content_id")).distinct()
-        held, library = self.held.read(among=touched), self.library.read(among=touched)
-        added = changes.where("present").select(held.columns)
-        updated = library_index(self.catalog, updates).select(library.columns)
-        now = _counts(
-            held.join(changes, PLACEMENT_KEY, "left_anti").union(added),
-            library.join(updates, "content_id", "left_anti").union(updated),
-        )
-        less_before = _counts(held, library).withColumns({name: -F.col(name) for name in _COUNTS})
-        return now.union(less_before).groupBy("channel_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    def _advance(self, changes: DataFrame, updates: DataFrame) -> None:
+        version = self.table.last_version() + 1
+        item_state = F.when(is_library_item(self.catalog), flag(is_unpublished()))
+        with scratch_scope(self.catalog.spark):
+            changes, updates = materialize_all(
+                latest_changes(changes).withColumn("state", F.when(F.col("present"), 1)),
+                latest_updates(updates).withColumn("state", item_state),
+            )
+            courses = self.table.read(among=changes.select("channel_id").distinct())
+            changes = materialize(lookup(changes, courses, "channel_id", "left_semi"))
+            for table, entries, log_id in (self.held, changes, "change_id"), (self.library, updates, "update_id"):
+                later = later_than_stored(table, entries, log_id)
+                table.commit(later.withColumn("earlier", F.col("stored.state")), version)
+
+            differences = materialize(self._differences(version))
+            stored = self.table.read(among=differences.select("channel_id"))
+            counts = {name: F.col(f"counts.{name}") + F.col(name) for name in _COUNTS}
+            self.table.commit(self._with_flags(stored.join(differences, "channel_id").withColumns(counts)), version)
+
+    def _differences(self, version: int) -> DataFrame:
+        """By how much the commits of ``version`` change the counts of each course that they affect."""
+        placed, updated = (table.changes(version).select("content_id") for table in (self.held, self.library))
+        touched = placed.union(updated).distinct()
+
+        def with_state_before(table: KeyedTable) -> DataFrame:
+            steps = table.changes(version).select(*table.keys, F.lit(True).alias("is_new"))
+            before = F.when(F.col("is_new"), F.col("earlier")).otherwise(F.col("state"))
+            return table.read(among=touched).join(steps, table.keys, "left").withColumn("before", before)
+
+        held, library = materialize_all(with_state_before(self.held), with_state_before(self.library))
+        less_before = _counts(held, library, "before").withColumns({name: -F.col(name) for name in _COUNTS})
+        steps = _counts(held, library, "state").union(less_before)
+        return steps.groupBy("channel_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     def _with_flags(self, counts: DataFrame) -> DataFrame:
         flags = [rules.flag_of(rule, self.catalog.settings, rules.Mode.REPAIRED) for rule in _RULES]
-        return counts.withColumn("flags", F.struct(*flags))
+        return counts.withColumns({"flags": F.struct(*flags), "counts": F.struct(*_COUNTS)})
 
 
-def _counts(held: DataFrame, library: DataFrame) -> DataFrame:
-    held = lookup(held, library, "content_id")
+def _counts(held: DataFrame, library: DataFrame, state: str) -> DataFrame:
+    library = library.where(F.isnotnull(state)).select("content_id", (F.col(state) == 1).alias("is_draft"))
+    held = lookup(held.where(F.isnotnull(state)).select(PLACEMENT_KEY), library, "content_id")
     contents = held.groupBy("channel_id").agg(
         F.count("*").alias("library_items"), F.count_if("is_draft").alias("unpublished_items")
     )

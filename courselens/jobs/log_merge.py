@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 from courselens.functions.parsing import date_of, latest_first, moment
 from courselens.operators.ranking import first_per_key
 from courselens.plans.logs import PLACEMENT_KEY, is_usable_change, latest_changes, latest_updates
+from courselens.session import concurrently
 from courselens.sources.schemas import SCHEMAS
+from courselens.storage.folders import Folder
 from courselens.storage.keyed_table import KeyedTable
+from courselens.storage.progress import unapplied
 
 
 class LoggedTable(ABC):
@@ -21,7 +25,7 @@ class LoggedTable(ABC):
 
     An entry is only written if it is later than that one. So batches may come in any order, overlap
     or be repeated after a stop, and the table ends up the same. Entries that cannot be applied are
-    kept in ``<folder>/rejected``.
+    kept in ``<folder>/rejected``, and ``<folder>/applied`` tells which files of the log need no reading again.
     """
 
     schema: str
@@ -32,13 +36,19 @@ class LoggedTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/current", self.schema, self.keys)
         self.rejected = KeyedTable(spark, f"{folder}/rejected", SCHEMAS[self.log_name], [self.log_id])
+        self.applied = Folder(spark, f"{folder}/applied")
 
     def sync(self, export: DataFrame, log: DataFrame, batches: int = 3) -> DataFrame:
-        """Start from ``export`` unless the table exists, apply ``log`` in batches, and read the result."""
-        self.start_from(export)
-        self.rejected.commit(self.unusable(log).distinct())
-        for batch in arrival_batches(log, batches):
-            self.apply(batch)
+        """Start from ``export`` unless the table exists, apply what is new in ``log``, and read the result."""
+        with unapplied(log, self.applied) as new:
+            periods, *_ = concurrently(
+                log.sparkSession,
+                partial(arrival_batches, new, batches),
+                partial(self.start_from, export),
+                partial(self.rejected.commit, self.unusable(new).distinct()),
+            )
+            for batch in periods:
+                self.apply(batch)
         return self.read()
 
     @abstractmethod
@@ -57,13 +67,6 @@ class LoggedTable(ABC):
     def read(self) -> DataFrame:
         """The current rows."""
 
-    def _later_than_stored(self, entries: DataFrame) -> DataFrame:
-        """Those of ``entries``, one per key, that are later than their ``stored`` row, if they have one."""
-        stored = self.table.read(among=entries.select(self.keys)).select(*self.keys, F.struct("*").alias("stored"))
-        # Null fields compare lowest, so any entry beats an export row and an absent one.
-        is_later = F.struct("changed_at", self.log_id) > F.struct("stored.changed_at", f"stored.{self.log_id}")
-        return entries.join(stored, self.keys, "left").where(is_later)
-
 
 class ContentItems(LoggedTable):
     """The current version of every content item. An update replaces all of an item's values."""
@@ -88,7 +91,7 @@ class ContentItems(LoggedTable):
         return log.where(F.isnull("content_id"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.table.commit(self._later_than_stored(latest_updates(batch)))
+        self.table.commit(later_than_stored(self.table, latest_updates(batch), self.log_id))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("changed_at")
@@ -116,13 +119,21 @@ class Placements(LoggedTable):
         return log.where(~is_usable_change())
 
     def apply(self, batch: DataFrame) -> None:
-        changes = self._later_than_stored(latest_changes(batch))
+        changes = later_than_stored(self.table, latest_changes(batch), self.log_id)
         self.table.commit(changes.withColumn("in_export", F.coalesce("stored.in_export", F.lit(False))))
 
     def read(self) -> DataFrame:
         return self.table.read().where("present").drop("present", "changed_at")
 
 
+def later_than_stored(table: KeyedTable, entries: DataFrame, log_id: str) -> DataFrame:
+    """Those of ``entries``, one per key, that are later than their ``stored`` row, if they have one."""
+    stored = table.read(among=entries.select(table.keys)).select(*table.keys, F.struct("*").alias("stored"))
+    # Null fields compare lowest, so any entry beats an export row and an absent one.
+    is_later = F.struct("changed_at", log_id) > F.struct("stored.changed_at", f"stored.{log_id}")
+    return entries.join(stored, table.keys, "left").where(is_later)
+
+
 def arrival_batches(log: DataFrame, count: int) -> list[DataFrame]:
     """``log`` cut into ``count`` equally long periods of ``logged_at``; none if it is empty."""
     first, last = log.agg(F.min("logged_at"), F.max("logged_at")).first()

@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from courselens.operators.joins import lookup
 from courselens.operators.ranking import last_per_key
+from courselens.session import shuffle_partitions
 from courselens.storage.folders import Folder
 
 DELETED = "_deleted"
 
 _VERSION = "_version"
+_BUCKET = "bucket"
 _COMMITS = "_commits"
 _SNAPSHOT_LEVEL = 99
 
@@ -28,6 +30,11 @@ class _Part(NamedTuple):
     level: int
     name: str
 
+    @property
+    def buckets(self) -> int:
+        """The number of subfolders that its rows are hashed to, as its name tells; 1 if it has none."""
+        return int([*self.name.split("-"), 1][3])
+
 
 class KeyedTable:
     """One row per non-null key, stored as a snapshot and the numbered changes made since.
@@ -37,14 +44,26 @@ class KeyedTable:
     no file is rewritten or renamed. Whenever ``fold`` folders of changes have gathered they are
     merged into one, which keeps reads quick without touching the snapshot. There is one writer at
     a time.
+
+    The snapshot and the merged folders are split by a hash of the key columns ``found_by``, by default
+    all, so that looking up a few keys reads a few buckets and the latest commits.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], fold: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        fold: int = 16,
+        found_by: Sequence[str] | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.fold = fold
+        self.found_by = list(found_by or keys)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -81,12 +100,16 @@ class KeyedTable:
             self._write(self._stamped(self.read(), version), version, _SNAPSHOT_LEVEL)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``among``, which has some of the key columns."""
+        """The current rows, or only those that match a row of ``among``, which has some of the key columns.
+
+        If it has those of ``found_by``, only its buckets are read. That takes a job to find them.
+        """
         live = self._live_parts()
-        rows = self._scan([part for part in live if part.level == _SNAPSHOT_LEVEL], among)
+        buckets = self._buckets_of(among, live)
+        rows = self._scan([part for part in live if part.level == _SNAPSHOT_LEVEL], among, buckets)
         if changes := [part for part in live if part.level != _SNAPSHOT_LEVEL]:
-            unchanged = rows.join(self._scan(changes), self.keys, "left_anti")
-            rows = unchanged.unionByName(self._latest(changes, among).where(~F.col(DELETED)))
+            unchanged = rows.join(self._scan(changes, None, buckets), self.keys, "left_anti")
+            rows = unchanged.unionByName(self._latest(changes, among, buckets).where(~F.col(DELETED)))
         return rows.select(self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
@@ -108,15 +131,35 @@ class KeyedTable:
             live.append(part)
         return live
 
-    def _latest(self, changes: list[_Part], among: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(changes, among)
+    def _buckets_of(self, among: DataFrame | None, parts: list[_Part]) -> set[int] | None:
+        """The buckets of ``among`` in the most finely split of ``parts``, whose number bounds what is collected."""
+        finest = max((part.buckets for part in parts), default=1)
+        if among is None or finest == 1 or not set(self.found_by) <= set(among.columns):
+            return None
+        return {bucket for (bucket,) in among.select(self._bucket(finest)).distinct().collect()}
+
+    def _bucket(self, buckets: int) -> Column:
+        values = (F.col(name).cast(self.schema[name].dataType) for name in self.found_by)
+        return F.pmod(F.xxhash64(*values), F.lit(buckets))
+
+    def _latest(self, changes: list[_Part], among: DataFrame | None = None, buckets: set[int] | None = None) -> DataFrame:
+        rows = self._scan(changes, among, buckets)
         return last_per_key(rows, self.keys, [_VERSION]) if len(changes) > 1 else rows
 
-    def _scan(self, parts: list[_Part], among: DataFrame | None = None) -> DataFrame:
+    def _scan(self, parts: list[_Part], among: DataFrame | None = None, buckets: set[int] | None = None) -> DataFrame:
         stored = StructType(list(self.schema)).add(_VERSION, "long").add(DELETED, "boolean")
-        rows = self.spark.read.schema(stored).parquet(*(f"{self.folder.path}/{part.name}" for part in parts))
+        paths = (path for part in parts for path in self._paths(part, buckets))
+        rows = self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
         return rows if among is None else lookup(rows, among, among.columns, "left_semi")
 
+    def _paths(self, part: _Part, buckets: set[int] | None) -> list[str]:
+        # Numbers of buckets are powers of two, so a bucket of a finer part lies within one of a coarser.
+        wanted = {f"{_BUCKET}={bucket % part.buckets}" for bucket in buckets or ()}
+        if buckets is None or len(wanted) == part.buckets:
+            return [f"{self.folder.path}/{part.name}"]
+        folder = self.folder / part.name
+        return [f"{folder.path}/{name}" for name in sorted(wanted) if (folder / name).exists()]
+
     def _stamped(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
         return rows.select(
             *(F.col(column.name).cast(column.dataType) for column in self.schema),
@@ -125,6 +168,11 @@ class KeyedTable:
         )
 
     def _write(self, rows: DataFrame, version: int, level: int) -> None:
-        name = f"{version:010d}-{level:02d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/{name}")
+        # A bucket for each commit that went into the folder, up to one for each task of a shuffle.
+        buckets = 1 << (min(self.fold**level, shuffle_partitions(self.spark)).bit_length() - 1) if self.found_by else 1
+        name = f"{version:010d}-{level:02d}-{uuid.uuid4().hex}-{buckets}"
+        writer = rows.write
+        if buckets > 1:
+            writer = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer.parquet(f"{self.folder.path}/{name}")
         (self.folder / _COMMITS).mark(name)

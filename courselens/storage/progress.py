@@ -1,0 +1,44 @@
+"""Remembering which files of a growing log a job has already applied."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+from courselens.storage.folders import Folder
+
+
+@contextmanager
+def unapplied(log: DataFrame, markers: Folder) -> Iterator[DataFrame]:
+    """The rows of ``log`` from files that are new or rewritten. They count as applied once the block succeeds.
+
+    Going by files, rather than by an id or a time, lets an entry count however late it comes. A log
+    that is not read from files is given in full, so applying an entry twice must do no harm.
+    """
+    marker_of = {
+        path: hashlib.sha256(Folder(markers.spark, unquote(path)).stamp().encode()).hexdigest()
+        for path in log.inputFiles()
+    }
+    applied = set(markers.names())
+    new = {path for path, marker in marker_of.items() if marker not in applied}
+    skipped = _names(set(marker_of)) - _names(new)
+    yield _without_files(log, skipped) if skipped else log
+    for path in new:
+        markers.mark(marker_of[path])
+
+
+def _names(paths: set[str]) -> set[str]:
+    return {path.rpartition("/")[2] for path in paths}
+
+
+def _without_files(log: DataFrame, names: set[str]) -> DataFrame:
+    try:
+        return log.where(~log.metadataColumn("_metadata")["file_name"].isin(sorted(names)))
+    except AnalysisException:
+        # The log is derived from its files in a way that no longer tells which row is from which.
+        return log

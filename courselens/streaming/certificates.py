@@ -23,7 +23,15 @@ class DailyCertificates(Monitor):
         return dated_certificates(certificates).groupBy(self.keys).agg(F.count("*").alias("certificate_count"))
 
     def _merge(self, batch: DataFrame, version: int) -> None:
-        self.table.commit(batch, version)
+        if version > self.table.last_version():
+            self.table.commit(batch, version)
+        else:
+            # A replayed batch is stored already, but the stream's state only advances when it is computed.
+            batch.write.format("noop").mode("append").save()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is stored as it is, so there is nothing to gain from landing it first.
+        self._merge(batch, batch_id + 1)
 
 
 class CertificateStatus(Monitor):

@@ -27,7 +27,8 @@ class UnpublishedCourses(Monitor):
 
     def __init__(self, catalog: Catalog, folder: str):
         super().__init__(catalog, folder)
-        self.held = KeyedTable(catalog.spark, f"{folder}/held", "channel_id STRING, content_id STRING", PLACEMENT_KEY)
+        pairs = "channel_id STRING, content_id STRING"
+        self.held = KeyedTable(catalog.spark, f"{folder}/held", pairs, PLACEMENT_KEY, found_by=["content_id"])
         self.drafts = KeyedTable(catalog.spark, f"{folder}/drafts", "content_id STRING", ["content_id"])
 
     def _prepare(self) -> None:
@@ -51,8 +52,9 @@ class UnpublishedCourses(Monitor):
         self.drafts.commit(flips, version, deleted=F.col("is_draft") == 0)
 
         # The committed flips are read back, so a stop between the two commits loses none of them.
+        flips = self.drafts.changes(version)
         steps = (
-            lookup(self.held.read(), self.drafts.changes(version), "content_id")
+            lookup(self.held.read(among=flips.select("content_id")), flips, "content_id")
             .groupBy("channel_id")
             .agg(F.sum(F.when(F.col(DELETED), -1).otherwise(1)).alias("step"))
         )

@@ -24,11 +24,12 @@ class Monitor(ABC):
 
     schema: str
     keys: list[str]
+    found_by: list[str] | None = None
 
     def __init__(self, catalog: Catalog, folder: str):
         self.catalog = catalog
         self.folder = folder
-        self.table = KeyedTable(catalog.spark, f"{folder}/result", self.schema, self.keys)
+        self.table = KeyedTable(catalog.spark, f"{folder}/result", self.schema, self.keys, found_by=self.found_by)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at intervals such as ``"1 minute"``, or by default until all that has arrived is done."""

@@ -23,6 +23,7 @@ class EditSessions(Monitor):
     schema = """channel_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
                 changes BIGINT, additions BIGINT, removals BIGINT"""
     keys = ["channel_id", "started_at"]
+    found_by = ["channel_id"]
     gap = timedelta(minutes=30)
 
     def _stream(self) -> DataFrame:

@@ -19,8 +19,9 @@ from courselens.sources.schemas import SCHEMAS, SourceError
 from courselens.storage.folders import Folder
 from courselens.storage.publishing import RETIRED
 from courselens.storage.scratch import shared_folder
+from tests.messy_catalog import messy_catalog
 from tests.small_catalog import SETTINGS, TABLES
-from tests.support import Stopped, bag, frame, run_sql, specified, stop_at, write_tables
+from tests.support import Stopped, append_rows, bag, frame, run_sql, specified, stop_at, write_tables
 
 LOGGED_TABLES = [
     pytest.param(ContentItems, "content_items", "content_items_upsert", id="items"),
@@ -118,3 +119,36 @@ def test_refreshed_flags_follow_a_growing_log_and_ignore_a_repeat(spark, tmp_pat
     assert refresh("add") == added
     assert flags.table.changes(flags.table.last_version()).isEmpty()
     assert refresh("add", "remove") == bag([])
+
+
+def test_a_sync_reads_only_the_log_files_that_are_new(spark, tmp_path, monkeypatch):
+    def change(number, kind, day):
+        return number, kind, "c3", "q1", "Aula", "10", datetime(2024, 3, day), datetime(2024, 3, day)
+
+    def sync():
+        catalog = open_catalog(spark, exports)
+        merged = Placements(spark, str(tmp_path / "table")).sync(catalog.assignments, catalog.assignment_changes, 1)
+        return bag(merged.where("change_id IS NOT NULL"))
+
+    applied, apply = [], Placements.apply
+    monkeypatch.setattr(Placements, "apply", lambda self, batch: applied.append(bag(batch)) or apply(self, batch))
+    exports = write_tables(tmp_path / "the exports", TABLES | {"assignment_changes": [change(5, "remove", 5)]})
+    assert sync() == bag([])
+    # This one has a lower id than what was applied, and still counts.
+    append_rows(tmp_path / "the exports", "assignment_changes", [change(2, "add", 6)])
+    assert sync() == sync() == bag([("c3", "q1", 2, False)])
+    assert applied == [bag([change(5, "remove", 5)]), bag([change(2, "add", 6)])]
+
+
+@pytest.mark.parametrize("commits_before_the_stop", [1, 2])
+def test_a_stopped_refresh_is_completed_although_the_logs_have_grown(spark, tmp_path, commits_before_the_stop):
+    tables, logs = messy_catalog(seed=2), ("assignment_changes", "content_updates")
+    exports = write_tables(tmp_path / "exports", tables | {name: tables[name][::2] for name in logs})
+    flags = LibraryFlags(open_catalog(spark, exports), str(tmp_path / "flags"))
+    flags.store_export()
+    with stop_at(Folder, "mark", call=commits_before_the_stop + 1), pytest.raises(Stopped):
+        flags.sync()
+    for name in logs:
+        append_rows(tmp_path / "exports", name, tables[name][1::2])
+    findings = LibraryFlags(open_catalog(spark, exports), str(tmp_path / "flags")).sync()
+    assert bag(findings) == bag(specified(exports, "audit_refresh"))

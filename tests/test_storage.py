@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -37,6 +36,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(session)
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(spark, tmp_path):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert shared_folder(session).path == str(tmp_path)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key INT, value STRING", ["key"], fold=2)
@@ -57,7 +63,18 @@ def test_keyed_table_behaves_like_a_dictionary_through_folds_and_snapshots(spark
         assert bag(table.read()) == bag(expected.items())
     wanted = spark.range(4).select(F.col("id").cast("int").alias("key"))
     assert bag(table.read(among=wanted)) == bag(entry for entry in expected.items() if entry[0] < 4)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert len({file.partition(table.folder.path)[2].split("/")[1] for file in table.read().inputFiles()}) == 3
+
+
+def test_looking_up_one_key_reads_a_small_part_of_the_snapshot_and_of_merged_changes(cluster_spark, tmp_path):
+    table = KeyedTable(cluster_spark, str(tmp_path), "item INT, place INT", ["item", "place"], 4, found_by=["item"])
+    pairs = cluster_spark.range(64_000).select((F.col("id") % 8_000).alias("item"), F.col("id").alias("place"))
+    table.create(pairs.where("place < 60000"))
+    for start in range(60_000, 64_000, 1_000):
+        table.commit(pairs.where(F.col("place").between(start, start + 999)))
+    found = table.read(among=cluster_spark.range(7_000, 7_001).toDF("item"))
+    assert bag(found) == bag((7_000, place) for place in range(7_000, 64_000, 8_000))
+    assert cluster_spark.read.parquet(*found.inputFiles()).count() < 64_000 / 16
 
 
 def test_keyed_table_skips_a_repeated_commit(spark, table):
@@ -97,3 +114,11 @@ def test_what_a_killed_run_had_staged_is_never_published(spark, tmp_path):
     spark.range(7).write.parquet(str(tmp_path / "_staging-killed" / "a"))
     assert publish(spark, {"a": spark.range(1)}, str(tmp_path))["a"].count() == 1
     assert sorted(path.name for path in tmp_path.iterdir()) == [RETIRED, "a"]
+
+
+def test_a_stop_while_swapping_never_leaves_an_old_result_beside_a_new_one(spark, tmp_path):
+    publish(spark, {"a": spark.range(1), "b": spark.range(1)}, str(tmp_path))
+    with stop_at(Folder, "move_to", call=4), pytest.raises(Stopped):
+        publish(spark, {"a": spark.range(2), "b": spark.range(2)}, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == [RETIRED, "a"]
+    assert spark.read.parquet(str(tmp_path / "a")).count() == 2
