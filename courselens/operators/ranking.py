@@ -17,12 +17,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], values: Order) -> DataFr
     before the shuffle too. Spark omits that step for a window that follows a join on the same key,
     and a hot key that the join had split would then come together again in one task.
     """
-    return _one_per_key(rows, keys, values, F.min_by)
+    return _one_per_key(rows, keys, values, F.min, F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], values: Order) -> DataFrame:
     """Like :func:`first_per_key`, for the greatest ``values``."""
-    return _one_per_key(rows, keys, values, F.max_by)
+    return _one_per_key(rows, keys, values, F.max, F.max_by)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
@@ -35,6 +35,11 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int,
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], values: Order, pick: Callable[..., Column]) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(pick(others, F.struct(*values)).alias("_picked")).select(*keys, "_picked.*")
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], values: Order, pick: Callable[..., Column], pick_by: Callable[..., Column]
+) -> DataFrame:
+    others, order = [name for name in rows.columns if name not in keys], F.struct(*values)
+    # Where the order holds the whole row, carrying the row beside it would shuffle everything twice.
+    holds_row = set(others) <= {value for value in values if isinstance(value, str)}
+    picked = rows.groupBy(*keys).agg((pick(order) if holds_row else pick_by(F.struct(*others), order)).alias("_picked"))
+    return picked.select(*keys, *(F.col("_picked")[name].alias(name) for name in others))

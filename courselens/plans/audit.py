@@ -6,29 +6,48 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from courselens.operators.joins import lookup
 from courselens.plans import evidence
-from courselens.plans.library import library_holdings
+from courselens.plans.library import in_library, is_survey, is_survey_template
 from courselens.plans.listing import list_content
-from courselens.plans.profiles import PROFILE_COLUMNS, course_profiles
+from courselens.plans.profiles import PROFILE_COLUMNS, channel_details, course_headers, identities_in, profiles_of
 from courselens.plans.rules import AUDIT_RULES, Mode, flag_of, has_unpublished
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize
+from courselens.storage.scratch import materialize_all
 
 
 @dataclass(frozen=True)
 class Curation:
-    """The profiles and library holdings of the team's courses, computed once for all that reads them."""
+    """The profiles and library holdings of the team's courses, computed once for all that reads them.
+
+    The placements are scanned twice: for what they say about their channel, and about their content.
+    """
 
     catalog: Catalog
+    headers: DataFrame
     profiles: DataFrame
     held: DataFrame
+    surveys: DataFrame
 
     @classmethod
     def of(cls, catalog: Catalog) -> Curation:
         catalog.open_all()
-        profiles = materialize(course_profiles(catalog))
-        return cls(catalog, profiles, materialize(library_holdings(catalog, profiles)))
+        headers, details = materialize_all(course_headers(catalog), channel_details(catalog))
+        courses = details.select("channel_id").join(headers, "channel_id", "left_semi")
+        profiles, contents = materialize_all(
+            profiles_of(catalog, identities_in(headers), details), _library_items_and_surveys(catalog, courses)
+        )
+        surveys = (
+            contents.where(F.col("survey_rows") > 0)
+            .groupBy("channel_id")
+            .agg(
+                F.sum("survey_rows").alias("survey_rows"),
+                F.sum(F.when(is_survey_template(catalog), F.col("survey_rows"))).alias("template_rows"),
+            )
+        )
+        return cls(catalog, headers, profiles, contents.where(F.isnotnull("placements")), surveys)
 
     def content_listing(self) -> DataFrame:
         """One row per library placement in a course; a course without any keeps one row."""
@@ -45,14 +64,14 @@ class Curation:
         """The profiles with everything that the rules read in the given ``modes``."""
         courses = self.profiles.select("channel_id", "channel_external_id", "course_name")
         if Mode.AS_WRITTEN in modes:
-            courses = evidence.with_later_namesake(courses, evidence.names_by_external_id(self.catalog, self.profiles))
+            courses = evidence.with_later_namesake(courses, evidence.names_by_external_id(self.headers, self.profiles))
         if Mode.REPAIRED in modes:
             courses = evidence.with_same_name_courses(courses, self.profiles)
         return evidence.with_evidence(
             self.profiles,
             courses.drop("channel_external_id", "course_name"),
             evidence.certificate_evidence(self.catalog),
-            evidence.survey_evidence(self.catalog),
+            self.surveys,
             evidence.content_evidence(self.held),
             evidence.sharing_evidence(self.held),
         )
@@ -61,3 +80,14 @@ class Curation:
 def course_audit(catalog: Catalog, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
     """Every course of the team against every curation rule."""
     return Curation.of(catalog).audit(mode)
+
+
+def _library_items_and_surveys(catalog: Catalog, courses: DataFrame) -> DataFrame:
+    """The library holdings of ``courses`` with their ``survey_rows``, and the surveys from outside the library."""
+    placed = catalog.assignments.select("channel_id", "content_id", is_survey(catalog).alias("is_survey"))
+    held = (
+        lookup(placed, courses, "channel_id")
+        .groupBy("channel_id", "content_id")
+        .agg(F.count("*").alias("placed_rows"), F.count_if("is_survey").alias("survey_rows"))
+    )
+    return in_library(catalog, held, "left").where(F.isnotnull("placements") | (F.col("survey_rows") > 0))

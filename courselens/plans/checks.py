@@ -13,6 +13,7 @@ from courselens.functions.text import count_token, flag, is_blank
 from courselens.operators.joins import lookup
 from courselens.plans import evidence, rules
 from courselens.plans.kinds import course_ids
+from courselens.plans.kinds import course_rows
 from courselens.plans.library import (
     holdings,
     is_unpublished,
@@ -122,7 +123,7 @@ def cover_check(catalog: Catalog) -> DataFrame:
 def duplicate_name_check(catalog: Catalog) -> DataFrame:
     """Whether another course of the team has the same name, by the rule as written and as repaired."""
     courses = materialize(scoped_course_identities(catalog))
-    names = evidence.names_by_external_id(catalog, courses)
+    names = evidence.names_by_external_id(course_rows(catalog), courses)
     return evidence.with_same_name_courses(evidence.with_later_namesake(courses, names), courses).select(
         "channel_id",
         _as_written(catalog, rules.duplicate_name),

@@ -25,7 +25,8 @@ def same_name_pairs(catalog: Catalog) -> DataFrame:
 
     A name used n times gives n(n-1)/2 rows. :func:`same_name_groups` says the same in n rows.
     """
-    pairs = ordered_pairs(materialize(names_by_external_id(catalog, course_scope(catalog))), "name_key", "external_id")
+    names = materialize(names_by_external_id(course_rows(catalog), course_scope(catalog)))
+    pairs = ordered_pairs(names, "name_key", "external_id")
     return pairs.select("external_id_1", "external_id_2", "name_1", "name_2")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from courselens.functions.text import is_blank, name_key, unquote
 from courselens.operators.joins import lookup
-from courselens.plans.kinds import course_rows
 from courselens.plans.library import is_survey_template, survey_placements
 from courselens.sources.catalog import Catalog
 
@@ -67,9 +66,9 @@ def shared_items() -> Column:
     return F.col("library_items") - F.col("exclusive_items")
 
 
-def names_by_external_id(catalog: Catalog, courses: DataFrame) -> DataFrame:
-    """The distinct ``external_id`` and ``name`` values in the course rows of ``courses``, with the ``name_key``."""
-    rows = course_rows(catalog).select("channel_id", "channel_external_id", "channel_name")
+def names_by_external_id(rows: DataFrame, courses: DataFrame) -> DataFrame:
+    """The distinct ``external_id`` and ``name`` values in the course ``rows`` of ``courses``, with the ``name_key``."""
+    rows = rows.select("channel_id", "channel_external_id", "channel_name")
     return (
         lookup(rows.where(F.isnotnull("channel_external_id")).distinct(), courses.select("channel_id"), "channel_id")
         .select(F.col("channel_external_id").alias("external_id"), unquote("channel_name").alias("name"))

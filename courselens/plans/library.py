@@ -22,6 +22,11 @@ def is_unpublished() -> Column:
     return is_word("is_published", "false")
 
 
+def is_survey(catalog: Catalog) -> Column:
+    """Whether an ``assignments`` row places content under a name that starts with the survey marker."""
+    return starts_with(unquote("content_name"), catalog.settings.survey_marker)
+
+
 def is_survey_template(catalog: Catalog) -> Column:
     """Whether a row's ``content_id`` is that of a survey that should have been cloned."""
     return is_one_of("content_id", (template.content_id for template in catalog.survey_templates))
@@ -72,13 +77,17 @@ def library_holdings(catalog: Catalog, courses: DataFrame) -> DataFrame:
     ``placements`` counts the pairs of an ``assignments`` row and an item row. For an item that
     ``is_draft``, ``publication`` is the lowest of the :func:`publications` of its unpublished rows.
     """
+    held = in_library(catalog, holdings(catalog.assignments, courses))
+    return held.select("channel_id", "content_id", "placements", "is_draft", "publication")
+
+
+def in_library(catalog: Catalog, held: DataFrame, how: str = "inner") -> DataFrame:
+    """Join :func:`holdings` to the library, for the columns that :func:`library_holdings` describes."""
     drafts = publications(catalog, library_items(catalog).where(is_unpublished()))
     latest = drafts.groupBy("content_id").agg(F.min("publication").alias("publication"))
     library = library_index(catalog).join(latest, "content_id", "left")
-    placements = (F.col("placed_rows") * F.col("item_rows")).alias("placements")
-    return lookup(holdings(catalog.assignments, courses), library, "content_id").select(
-        "channel_id", "content_id", placements, "is_draft", "publication"
-    )
+    placements = F.col("placed_rows") * F.col("item_rows")
+    return lookup(held, library, "content_id", how).withColumn("placements", placements).drop("placed_rows", "item_rows")
 
 
 def library_placements(catalog: Catalog) -> DataFrame:
@@ -91,5 +100,5 @@ def library_placements(catalog: Catalog) -> DataFrame:
 
 def survey_placements(catalog: Catalog) -> DataFrame:
     """Every placement, in any channel, of content whose name starts with the survey marker."""
-    named = catalog.assignments.select("content_id", unquote("content_name").alias("content_name"), "channel_id")
-    return named.where(starts_with("content_name", catalog.settings.survey_marker))
+    surveys = catalog.assignments.where(is_survey(catalog))
+    return surveys.select("content_id", unquote("content_name").alias("content_name"), "channel_id")

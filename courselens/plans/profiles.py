@@ -8,6 +8,7 @@ the lowest row of each is picked on its own and the combinations are never forme
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courselens.functions.parsing import date_of
 from courselens.functions.text import unquote
@@ -48,8 +49,19 @@ _DETAILS = (
 
 def course_identities(catalog: Catalog) -> DataFrame:
     """External id, type and name of every course, from its row with the lowest ``content_id``."""
+    return identities_in(course_rows(catalog))
+
+
+def course_headers(catalog: Catalog) -> DataFrame:
+    """The course rows without their content: each distinct one with its lowest ``content_id``."""
+    headers = course_rows(catalog).groupBy("channel_id", "channel_external_id", "channel_type", "channel_name")
+    return headers.agg(F.min(F.struct("content_id"))["content_id"].alias("content_id"))
+
+
+def identities_in(rows: DataFrame) -> DataFrame:
+    """:func:`course_identities` from the course rows or from their :func:`course_headers`."""
     order = ["content_id", "channel_external_id", "channel_type", "course_name"]
-    rows = course_rows(catalog).withColumn("course_name", unquote("channel_name"))
+    rows = rows.withColumn("course_name", unquote("channel_name"))
     return first_per_key(rows.select("channel_id", *order), ["channel_id"], order).drop("content_id")
 
 
@@ -71,6 +83,11 @@ def channel_details(catalog: Catalog, through: str = _DETAILS[-1]) -> DataFrame:
 
 def course_profiles(catalog: Catalog) -> DataFrame:
     """One row per course of the team, whatever the order and repetition of the source rows."""
-    courses = course_identities(catalog).join(channel_details(catalog), "channel_id")
+    return profiles_of(catalog, course_identities(catalog), channel_details(catalog))
+
+
+def profiles_of(catalog: Catalog, identities: DataFrame, details: DataFrame) -> DataFrame:
+    """:func:`course_profiles` from its two halves."""
+    courses = identities.join(details, "channel_id")
     named = with_person_name(courses, catalog, "creator_id", "creator_name")
     return named.fillna({"creator_name": UNKNOWN_NAME}).select(*PROFILE_COLUMNS)

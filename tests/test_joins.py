@@ -104,7 +104,7 @@ def test_first_last_and_top_rows_of_each_key(spark):
 def test_a_split_key_is_reduced_before_it_comes_together_again(cluster_spark):
     joined = joins.lookup(skewed_rows(cluster_spark), cluster_spark.range(1000).toDF("key").distinct(), "key")
     steps = executed_plan(first_per_key(joined, ["key"], ["value"]))
-    assert steps.index("Exchange") < steps.index("partial_min_by") < steps.index("skew=true")
+    assert steps.index("Exchange") < steps.index("partial_min") < steps.index("skew=true")
 
 
 def test_running_aggregates_carry_over_the_slices_of_a_hot_key(hot_spark):
