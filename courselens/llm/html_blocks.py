@@ -121,8 +121,9 @@ class _Reader:
         parent, role = self._open[-1], _role(tag, attributes)
         if role == HEADER and not any(element.role > UNMARKED for element in self._open[-8:]):
             role = FURNITURE
-        # Some sites wrap the whole page in a form.
-        excluded = UNMARKED if parent.excluded == FORM and role > UNMARKED else min(parent.excluded, role)
+        # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
+        unwrapped = role > UNMARKED and (parent.excluded == FORM or tag == "main")
+        excluded = UNMARKED if unwrapped else min(parent.excluded, role)
         block_tag = tag if tag in _BLOCKS else parent.block_tag
         container = position if tag in ("div", "section", "td") else parent.container
         self._open.append(_Element(tag, role, excluded, len(self.blocks), block_tag, container))
