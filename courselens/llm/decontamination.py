@@ -78,7 +78,7 @@ class Decontaminator:
     seed: int = 0
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Each ``doc_id`` and ``item_id`` that match, with their best ``cosine`` and ``lcs_share``, and ``answer_found``."""
+        """Each ``doc_id`` and ``item_id`` that match, with their ``cosine``, ``lcs_share`` and ``answer_found``."""
         spark = prepare(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
         answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -97,7 +97,7 @@ class Decontaminator:
         return materialize(reduce(DataFrame.union, found[1:] or found).groupBy("doc_id", "item_id").agg(*best))
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """For each row's ``doc_id``: whether it is ``contaminated``, by how many ``n_items``, and its best ``lcs_share``."""
+        """For each row's ``doc_id``: whether it is ``contaminated``, its ``n_items`` and their best ``lcs_share``."""
         matches = self.matches(docs, benchmark).groupBy("doc_id")
         found = matches.agg(F.count("*").alias("n_items"), F.max("lcs_share").alias("lcs_share"))
         report = docs.select("doc_id").join(found, "doc_id", "left").fillna(0, ["n_items", "lcs_share"])
@@ -133,8 +133,9 @@ class Decontaminator:
         texts, answers = (_word_lists(items[name]) for name in ("text", "answer"))
         for item_id, words, answer in zip(items["item_id"].to_pylist(), texts, answers):
             if len(words) >= self.min_words:
+                expected = (answer if len(answer) else words[-_CLOSING_WORDS:]).tolist()
                 for part in np.array_split(words, math.ceil(len(words) / width)):
-                    yield _Passage(item_id, part.tolist(), (answer if len(answer) else words[-_CLOSING_WORDS:]).tolist())
+                    yield _Passage(item_id, part.tolist(), expected)
 
     def _search(self, shared: Broadcast[_Index], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +163,7 @@ class Decontaminator:
                         yield text, passage.item_id, cosine, share, answered
                         break
 
-    def _candidates(self, index: _Index, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
+    def _candidates(self, index: _Index, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """The text, passage, cosine and first word of each window that is close enough to a passage."""
         owners, starts, lengths = consecutive_runs(offsets, self.stride)
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):

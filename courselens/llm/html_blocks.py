@@ -115,7 +115,8 @@ class _Reader:
             self.close("a" if tag == "a" else "p")
         if self._open[-1].block_tag in _ENDED_BY_SIBLING.get(tag, ()):
             self.close(self._open[-1].block_tag)
-        if tag in _VOID or (tag == "svg" and attributes.endswith("/")) or (tag == "a" and "href" not in attributes.lower()):
+        is_anchor = tag == "a" and "href" not in attributes.lower()
+        if tag in _VOID or is_anchor or (tag == "svg" and attributes.endswith("/")):
             return
 
         parent, role = self._open[-1], _role(tag, attributes)
@@ -155,5 +156,6 @@ def _role(tag: str, attributes: str) -> int:
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return FURNITURE
     names = _LAYOUT_SWITCH.sub("", " ".join(values.get(name, "") for name in ("role", "class", "id", "itemprop")))
-    roles = [_TAG_ROLES.get(tag, UNMARKED), *(_WORD_ROLES.get(word.lower(), UNMARKED) for word in _NAME_PART.findall(names))]
+    roles = [_WORD_ROLES.get(word.lower(), UNMARKED) for word in _NAME_PART.findall(names)]
+    roles.append(_TAG_ROLES.get(tag, UNMARKED))
     return min(roles) if min(roles) < UNMARKED and tag != "main" else max(roles)

@@ -27,7 +27,7 @@ from courselens.llm.runtime import prepare, with_computed
 # The commonest function words of English, French, German, Spanish and Portuguese, a line each.
 STOP_WORDS = frozenset(
     """
-    a an and are as at be but by for from had has have he in is it not of on or she that the they this to was we with you
+    a an and are as at be but by for from has have he in is it not of on or she that the they this to was we with you
     au avec ce dans de des du elle en est et il la le les ne ou par pas pour que qui se son sur un une
     auch auf das dem den der die ein eine er es für im ist mit nicht sich sie und von zu
     al como con del el las lo los no para pero por su una y

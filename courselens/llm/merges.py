@@ -42,10 +42,11 @@ class Vocabulary:
         merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in described["model"]["merges"]]
         others = enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100)
         byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(point): byte for point, byte in others}
-        tokens = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if set(token) <= byte_of.keys()}
+        tokens = {ids[token]: bytes(map(byte_of.get, token)) for token in ids if set(token) <= byte_of.keys()}
         tokens |= {token["id"]: token["content"].encode() for token in special}
+        by_id = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)], pa.large_binary())
         return cls(
-            *arrays.bytes_of(pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)], pa.large_binary())),
+            *arrays.bytes_of(by_id),
             special_ids=np.array([token["id"] for token in special], np.int32),
             byte_ids=np.array([ids[symbol] for symbol in sorted(byte_of, key=byte_of.get)], np.int64),
             pairs=np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64),
@@ -61,7 +62,9 @@ class Vocabulary:
         """The id of each token that is matched whole, before any splitting."""
         return {self.tokens[number].as_py().decode(): number for number in self.special_ids.tolist()}
 
-    def merge(self, content: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def merge(
+        self, content: np.ndarray, offsets: np.ndarray, words: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Encode some of a buffer's non-empty ``words``. Yields runs of ids, with the word that each belongs to."""
         lengths = offsets[words + 1] - offsets[words]
         for word in words[lengths > SHORT_WORD]:

@@ -42,7 +42,8 @@ class Transducer(NamedTuple):
             for label, group in groupby(entries, lambda entry: entry[0][depth] if depth < len(entry[0]) else _END):
                 below = list(group)
                 certain = commonprefix([ids for _, ids in below])
-                arcs.append((label, certain[emitted:], 0 if label == _END else state_for(below, depth + 1, len(certain))))
+                target = 0 if label == _END else state_for(below, depth + 1, len(certain))
+                arcs.append((label, certain[emitted:], target))
             return register.setdefault(tuple(sorted(arcs)), len(register))
 
         state_for(sorted((word, tuple(ids)) for word, ids in lexicon.items()), 0, 0)

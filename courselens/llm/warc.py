@@ -106,7 +106,8 @@ def _read_files(folder_uri: str, limit: int, names: Iterator[tuple]) -> Iterator
         with files.open_input_file(f"{folder}/{name}") as file:
             stream, start, size = io.BufferedReader(file, _READ_AHEAD), 0, file.size()
             while start < size:
-                end, state, header = _record_at(stream, start, limit) or (_next_record(stream, start, limit), UNREADABLE, {})
+                record = _record_at(stream, start, limit)
+                end, state, header = record or (_next_record(stream, start, limit), UNREADABLE, {})
                 identity = header.get("warc-record-id"), header.get("warc-target-uri")
                 yield name, start, end - start, _digest(stream, start, end), state, *identity
                 start = end

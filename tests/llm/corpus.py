@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-WORDS = ["the", "of", "and", "to"] + ["".join(word) for word in product("ba de fi go hu ka le mi no pu ra si".split(), repeat=4)]
+_SYLLABLES = "ba de fi go hu ka le mi no pu ra si".split()
+WORDS = ["the", "of", "and", "to", *map("".join, product(_SYLLABLES, repeat=4))]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(WORDS) + 1)))
 
 

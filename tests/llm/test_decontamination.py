@@ -49,7 +49,8 @@ def test_the_space_is_that_of_an_exact_decomposition(spark):
 
     matrix = held * weights[terms]
     exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).Vh[:4]
-    found = LatentSpace.fit(rows, weights, terms, width=8, rank=4, passes=3, seed=0).loadings[:-1] / weights[terms, None]
+    space = LatentSpace.fit(rows, weights, terms, width=8, rank=4, passes=3, seed=0)
+    found = space.loadings[:-1] / weights[terms, None]
     assert found @ found.T == pytest.approx(exact.T @ exact, abs=0.01)
 
 
@@ -69,7 +70,8 @@ def test_recall_against_comparing_every_document_with_every_item(spark, searcher
         for item_id, item in enumerate(items)
         if lcs_length(item, text) >= searcher.min_lcs * len(item)
     }
-    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
     found = set(bag(searcher.matches(docs, benchmark).select("doc_id", "item_id")))
     assert len(expected) == 150
     assert found <= expected and len(found) >= least_recall * len(expected)

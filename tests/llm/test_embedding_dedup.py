@@ -37,7 +37,7 @@ def planted():
     return random.permutation(np.vstack([base, *near, *crowds, chain, base[:5], base[:5], 3 * base[:5]]))
 
 
-@pytest.mark.parametrize("dedup", [EmbeddingDedup(), EmbeddingDedup(cell_size=16, block_size=40)], ids=["whole", "tiled"])
+@pytest.mark.parametrize("dedup", [EmbeddingDedup(), EmbeddingDedup(cell_size=16, block_size=40)])
 def test_links_and_components_equal_those_of_all_pairs(spark, dedup):
     vectors = planted()
     linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
@@ -49,8 +49,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, dedup):
 def test_odd_vectors_repeated_rows_and_other_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     parallel = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300]]
-    rows = [*enumerate(parallel), (0, parallel[0]), (0, None), (None, parallel[0]), (3, [1.0, 2.0, 0.0]), (4, [-1.0, -2.0])]
-    rows += enumerate(2 * unusable, 5)
+    rows = [*enumerate(parallel), (0, parallel[0]), (0, None), (None, parallel[0])]
+    rows += enumerate([[1.0, 2.0, 0.0], [-1.0, -2.0], *unusable, *unusable], 3)
     found = EmbeddingDedup().components(with_clashing(frame(spark, rows, SCHEMA), "label", "id", "cells", "kept"))
     assert bag(found) == bag([*((n, 2, 0, n == 0) for n in range(3)), *((n, 0, n, True) for n in range(3, 17))])
 

@@ -20,7 +20,8 @@ PAGES = [(n, f"https://example.org/{n}", f"<p>{prose(n, 40)}</p>") for n in rang
 
 def archive(spark, folder, rows, **options):
     pages = with_clashing(frame(spark, rows, "page_id BIGINT, url STRING, html STRING"), "file", "offset")
-    return write_warc(pages, str(folder), datetime(2024, 1, 1, tzinfo=UTC), **options).orderBy("file", "offset").collect()
+    index = write_warc(pages, str(folder), datetime(2024, 1, 1, tzinfo=UTC), **options)
+    return index.orderBy("file", "offset").collect()
 
 
 def forest(spark, folder, files):

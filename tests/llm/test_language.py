@@ -45,7 +45,7 @@ def test_the_automaton_finds_the_longest_matches(reference, texts, repeats):
 
 
 def test_only_letters_count_and_case_does_not():
-    assert normalised(["  Über-all,\n12 X", "", "42 _", "東"]) == [text.encode() for text in ("über all x ", "", "", "東 ")]
+    assert normalised(["  Über-all,\n12 X", "", "42 _", "東"]) == ["über all x ".encode(), b"", b"", "東 ".encode()]
 
 
 def test_odd_rows_and_other_columns(spark):
@@ -54,7 +54,8 @@ def test_odd_rows_and_other_columns(spark):
     cases = {"THE LAZY FOX": "en", "лиса спит": "ru", mostly_german: "de", None: "und", "": "und", "12 ?!": "und"}
     rows = [*enumerate(cases), (0, "THE LAZY FOX"), (None, "THE LAZY FOX")]
     found = model.identify(with_clashing(documents(spark, rows), "score", "lang")).collect()
-    assert bag((row.doc_id, row.lang_pred, row.lang) for row in found) == bag((n, cases[text], "mine") for n, text in rows)
+    assert bag((row.doc_id, row.lang_pred) for row in found) == bag((n, cases[text]) for n, text in rows)
+    assert {row.lang for row in found} == {"mine"}
     assert all(row.score == 0 if row.lang_pred == "und" else 0.3 < row.score <= 1 for row in found)
 
 

@@ -30,8 +30,9 @@ def page(number):
 
 def test_variable_fields_are_generalised_and_recurring_templates_dropped(spark):
     docs, dedup = documents(spark, ((n, page(n)) for n in range(12))), LineTemplateDedup()
-    templates = [("Posted by <*> on <*> in the <*> section", 12, 0), ("Page <*> of <*>", 12, 0), ("Common footer", 8, 4)]
-    assert bag(dedup.templates(docs)) == bag(templates)
+    assert bag(dedup.templates(docs)) == bag(
+        [("Posted by <*> on <*> in the <*> section", 12, 0), ("Page <*> of <*>", 12, 0), ("Common footer", 8, 4)]
+    )
     assert bag(dedup.drop_lines(docs)) == bag(
         (n, f"It was {prose(n, 7)}\n\n{n} {n * 7}" + "\nRare footer" * (n < 4), 6, 2 + (n >= 4)) for n in range(12)
     )

@@ -43,7 +43,8 @@ def read_back(folder, manifest):
         assert shard["cu_seqlens"][slice(*shard["cu_offsets"][entry.row : entry.row + 2])].tolist() == entry.cu_seqlens
         assert hashlib.sha256(ids).hexdigest() == entry.ids_sha256
         assert (ids[entry.n_tokens :] == END).all() and not positions[entry.n_tokens :].any()
-        for doc_id, offset, (start, end) in zip(entry.doc_ids, entry.doc_offsets, pairwise(entry.cu_seqlens), strict=True):
+        spans = pairwise(entry.cu_seqlens)
+        for doc_id, offset, (start, end) in zip(entry.doc_ids, entry.doc_offsets, spans, strict=True):
             assert positions[start:end].tolist() == list(range(end - start))
             yield doc_id, offset, tuple(ids[start:end])
     assert rows == {name: len(shard["input_ids"]) for name, shard in shards.items()}
@@ -57,7 +58,7 @@ def pieces(tokenizer, rows, length):
 
 def test_every_token_is_packed_once_whatever_the_partitioning(spark, codec, tokenizer, tmp_path):
     rows = [(n, prose(n, Random(n).randint(1, 60))) for n in range(300)]
-    rows += [(300, prose(0, 20_000)), (301, None), (302, ""), (303, " the" * 63), (304, " the" * 64), (None, "x"), rows[0]]
+    rows += [*enumerate([prose(0, 20_000), None, "", " the" * 63, " the" * 64], 300), (None, "x"), rows[0]]
     docs = with_clashing(documents(spark, rows), "ids", "shard", "start")
     manifest = pack_documents(docs, codec, str(tmp_path / "one"), sequence_length=64, shard_bytes=80_000)
     assert bag(read_back(tmp_path / "one", manifest)) == bag(pieces(tokenizer, rows, 64))
