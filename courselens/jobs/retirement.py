@@ -54,7 +54,7 @@ def retirement_statuses(catalog: Catalog) -> DataFrame:
     """
     stale = stale_test_check(catalog).where(F.col("stale_test_course") == 1).select("channel_id")
     stale = materialize(with_evidence(stale, certificate_evidence(catalog)))
-    needs, provides = materialize_all(_needs(catalog, stale), lookup(_provides(catalog), stale, "channel_id", "left_semi"))
+    needs, provides = materialize_all(_needs(catalog, stale), _provides(catalog, stale))
     kept = _kept(stale, needs, provides)
 
     # The least and the greatest of those who need a link tell whether any is not the course itself.
@@ -101,9 +101,10 @@ def _needs(catalog: Catalog, stale: DataFrame) -> DataFrame:
     return lookup(needs.dropna(subset="link"), stale, "channel_id", "left").select(dependent, "link").distinct()
 
 
-def _provides(catalog: Catalog) -> DataFrame:
+def _provides(catalog: Catalog, stale: DataFrame) -> DataFrame:
     codes = catalog.assignments.select("channel_id", _link(True, unquote("channel_external_id")))
-    return codes.union(catalog.content_items.select("origin_channel_id", _link(False, F.col("content_id")))).distinct()
+    created = catalog.content_items.select("origin_channel_id", _link(False, F.col("content_id")))
+    return lookup(codes.union(created), stale, "channel_id", "left_semi").distinct()
 
 
 def _link(is_master: bool, key: Column) -> Column:

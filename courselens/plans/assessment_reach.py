@@ -57,7 +57,7 @@ def _as_two_steps(held: DataFrame, course_items: DataFrame, trail_items: DataFra
     if hot is None:
         return sources, linked_by_course(course_items)
 
-    hot_in_courses, hot_in_trails = (items.join(hot, "content_id", "left_semi") for items in (course_items, trail_items))
+    hot_in_courses, hot_in_trails = (side.join(hot, "content_id", "left_semi") for side in (course_items, trail_items))
     # A course that is also a trail stays the link, since only then can it be kept from reaching itself.
     also_trails = trail_items.select(F.col("trail_id").alias("course_id")).distinct()
     hot_in_courses = materialize(lookup(hot_in_courses, also_trails, "course_id", "left_anti"))

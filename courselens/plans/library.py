@@ -86,8 +86,8 @@ def in_library(catalog: Catalog, held: DataFrame, how: str = "inner") -> DataFra
     drafts = publications(catalog, library_items(catalog).where(is_unpublished()))
     latest = drafts.groupBy("content_id").agg(F.min("publication").alias("publication"))
     library = library_index(catalog).join(latest, "content_id", "left")
-    placements = F.col("placed_rows") * F.col("item_rows")
-    return lookup(held, library, "content_id", how).withColumn("placements", placements).drop("placed_rows", "item_rows")
+    held = lookup(held, library, "content_id", how)
+    return held.withColumn("placements", F.col("placed_rows") * F.col("item_rows")).drop("placed_rows", "item_rows")
 
 
 def library_placements(catalog: Catalog) -> DataFrame:

@@ -142,7 +142,9 @@ class KeyedTable:
         values = (F.col(name).cast(self.schema[name].dataType) for name in self.found_by)
         return F.pmod(F.xxhash64(*values), F.lit(buckets))
 
-    def _latest(self, changes: list[_Part], among: DataFrame | None = None, buckets: set[int] | None = None) -> DataFrame:
+    def _latest(
+        self, changes: list[_Part], among: DataFrame | None = None, buckets: set[int] | None = None
+    ) -> DataFrame:
         rows = self._scan(changes, among, buckets)
         return last_per_key(rows, self.keys, [_VERSION]) if len(changes) > 1 else rows
 
@@ -171,8 +173,7 @@ class KeyedTable:
         # A bucket for each commit that went into the folder, up to one for each task of a shuffle.
         buckets = 1 << (min(self.fold**level, shuffle_partitions(self.spark)).bit_length() - 1) if self.found_by else 1
         name = f"{version:010d}-{level:02d}-{uuid.uuid4().hex}-{buckets}"
-        writer = rows.write
         if buckets > 1:
-            writer = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
-        writer.parquet(f"{self.folder.path}/{name}")
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=_BUCKET if buckets > 1 else None)
         (self.folder / _COMMITS).mark(name)

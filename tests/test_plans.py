@@ -53,6 +53,15 @@ def test_no_cross_join_python_worker_or_forced_broadcast(plans, query):
     assert not re.findall("Cartesian|NestedLoop|Python|Broadcast", plans(query))
 
 
+@pytest.mark.parametrize("query", [queries.course_audit, queries.course_audit_repaired, queries.course_curation_run])
+def test_the_audit_scans_the_placements_twice(plans, query):
+    assert len(re.findall(r"/assignments\.parquet.*ReadSchema", plans(query))) == 2
+
+
+def test_trails_are_joined_to_courses_once(plans):
+    assert len(re.findall(r"SortMergeJoin \[content_id#\d+\], \[content_id#", plans(queries.trail_assessments))) == 1
+
+
 def test_a_rule_reads_only_the_columns_it_needs(plans):
     plan = plans(queries.stale_test_check)
     assert columns_read(plan, "channels") == {"channel_id", "creator_id", "created_at"}

@@ -72,7 +72,7 @@ def test_repairing_the_rules_changes_these_flags(run):
         "c3": ["bad_description", "bad_duration", "bad_segments"],
         "c4": ["bad_segments"],
     }
-    found = bag(row[:2] for row in run(queries.rule_repair_impact))
+    found = bag((course, rule) for course, _, rule, *_ in run(queries.rule_repair_impact))
     assert found == bag((course, rule) for course, rules in changed.items() for rule in rules)
 
 
@@ -99,7 +99,7 @@ def test_certificates_are_credited_through_classes_or_set_aside(spark, tmp_path)
 # g is its own master, and a row without a channel holds its item.
 RETIRING = {
     "assignments": [
-        *(placed(key, key.upper(), "teste", f"of {owner}") for key, owner in zip("abcdefg", "acceDfg".lower())),
+        *(placed(key, key.upper(), "teste", f"of {owner}") for key, owner in zip("abcdefg", "accedfg")),
         placed("a", "A", "turma", master="B"),
         placed("f", "F", "turma", master="F"),
         placed("g", "G", "turma", master="G"),
