@@ -9,7 +9,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 # How firmly the markup says that an element holds the main text, or else what it holds instead.
-FURNITURE, HEADER, FORM, UNMARKED, CONTENT, MAIN, ARTICLE = range(-3, 4)
+FURNITURE, HEADER, FORM, UNMARKED, MAIN, STORY, ARTICLE = range(-3, 4)
 
 # Elements whose content is not page text, elements that never have content, and those that end a block.
 _UNRENDERED = "script|style|title|textarea|noscript|iframe|template"
@@ -25,8 +25,8 @@ _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td":
 _TAG_ROLES = {"article": ARTICLE, "main": MAIN, "header": HEADER, "form": FORM} | dict.fromkeys(
     "aside button dialog footer menu nav select svg".split(), FURNITURE
 )
-_WORD_ROLES = {"article": ARTICLE, "main": MAIN, "header": HEADER}
-_WORD_ROLES |= dict.fromkeys("content entry post story".split(), CONTENT)
+_WORD_ROLES = {"content": MAIN, "main": MAIN, "header": HEADER}
+_WORD_ROLES |= dict.fromkeys("article entry post story".split(), STORY)
 _WORD_ROLES |= dict.fromkeys(
     "ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav "

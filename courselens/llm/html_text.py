@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.llm import arrays
-from courselens.llm.html_blocks import ARTICLE, CONTENT, MAIN, Block, Region, page_blocks
+from courselens.llm.html_blocks import ARTICLE, MAIN, STORY, Block, Region, page_blocks
 from courselens.llm.runtime import prepare, with_computed
 
 # The commonest function words of English, French, German, Spanish and Portuguese, a line each.
@@ -125,13 +125,18 @@ def _article(blocks: list[Block], regions: list[Region]) -> tuple[list[Block], b
     def titled(span: range) -> bool:
         return titles[span.stop] > titles[span.start]
 
-    for role in ARTICLE, MAIN, CONTENT:
-        spans = [region.blocks for region in regions if region.role == role]
+    for role in ARTICLE, STORY, MAIN:
+        spans = [region.blocks for region in regions if region.role == role and region.blocks]
+        if spans and role != ARTICLE:
+            # A class may be repeated on every section or paragraph, so those elements count as one.
+            spans = [range(min(span.start for span in spans), max(span.stop for span in spans))]
         if believed := [span for span in spans if share(span) >= 0.25 or (titled(span) and len(span) > 1)]:
             inside = sorted(set().union(*believed))
-            # A title just above the article belongs to it.
             above = [index for index in range(inside[0])[-3:] if blocks[index].tag == "h1"]
-            return [blocks[index] for index in ([] if any(map(titled, believed)) else above[-1:]) + inside], True
+            if above and not any(map(titled, believed)):
+                # A title and lead just above the article belong to it.
+                inside[:0] = range(above[-1], inside[0])
+            return [blocks[index] for index in inside], True
     for _, span in regions:
         if titled(span) and share(span) >= 0.5 and 1 < len(span) < len(blocks):
             return blocks[span.start : span.stop], True

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from courselens.llm import arrays
 
-# Words up to this many bytes are merged side by side, one merge per round. Longer ones use a heap.
+# Words up to this many bytes are merged side by side, one merge per step. Longer ones use a heap.
 SHORT_WORD = 48
 
 # The bytes that vocabulary files write as themselves. The others are numbered on from U+0100.

@@ -32,6 +32,8 @@ PAGES = {
     "flat": f"<ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul><p>{KEYWORDS}<p>&copy; Someone",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{KEYWORDS}<tr><td>All rights reserved</table>",
     "in a form": f"<form><label>Search</label><article>{BODY}<form><p>{MEDIUM}</form></article></form>",
+    "in sections": f"""<ul>{LINKS}</ul><h1>Flood</h1><div class="story-part"><p>{LONG}</div><p>Short.<h2>Later</h2>
+        <div class="story-part"><p>{LONG} Source</div><div class="story-part">End.</div><p>{MEDIUM}""",
     "in a wrapper": f'<div class="sidebar-right"><main>{BODY}</main><div class="sidebar">{LONG}</div></div>',
 }
 
