@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,10 +31,13 @@ class SentenceSpanDedup:
     """Removes every sentence that is covered by a span which occurred before.
 
     A span is any run of ``sentences`` consecutive sentences with at least ``min_words`` words, since
-    shorter ones repeat by chance. A run of fewer sentences is a span too once it has ``long_words``,
-    so that a passage of one or two long sentences is not overlooked. Spans are compared by a 64-bit
-    hash that ignores case and the kind and amount of white space. The first occurrence is the one
-    with the lowest ``doc_id``, and within a document the earliest.
+    shorter ones repeat by chance. Two more kinds keep a passage of a few long sentences from being
+    overlooked. A run of fewer sentences is a span once it has ``long_words``. So are the last
+    ``long_words`` before the end of any sentence, which finds a passage that was pasted into the middle
+    of one; the sentence that they start in is covered if they take ``min_words`` of it.
+
+    Spans are compared by a 64-bit hash that ignores case and the kind and amount of white space. The
+    first occurrence is the one with the lowest ``doc_id``, and within a document the earliest.
 
     A null text stays null, and a text that repeats nothing is returned as it is. A document that
     loses everything keeps its row. Rows with the same ``doc_id`` do not remove from each other. A row
@@ -69,14 +73,20 @@ class SentenceSpanDedup:
         return with_computed(marked, self._cleaned, _CLEANED, "text", seen).drop(owner, seen)
 
     def _spans(self, sentences: list[str]) -> Iterator[tuple[int, int, int]]:
-        """The hash, first sentence and end of every span."""
-        words = [sentence.lower().split() for sentence in sentences]
-        plain, before = [" ".join(some).encode() for some in words], list(accumulate(map(len, words), initial=0))
-        for length in range(1, self.sentences + 1):
-            enough = self.min_words if length == self.sentences else self.long_words
-            for start, (low, high) in enumerate(zip(before, before[length:])):
-                if high - low >= enough:
-                    yield xxh3_64_intdigest(b" ".join(plain[start : start + length])) - 2**63, start, start + length
+        """The hash of every span, the first sentence that it covers, and its end."""
+        split = [sentence.lower().split() for sentence in sentences]
+        words, before = list(chain.from_iterable(split)), list(accumulate(map(len, split), initial=0))
+        for end, last in enumerate(before):
+            starts = {
+                before[start]: start
+                for start in range(max(end - self.sentences, 0), end)
+                if last - before[start] >= (self.min_words if end - start == self.sentences else self.long_words)
+            }
+            if (first := last - self.long_words) >= 0:
+                whole = bisect_left(before, first)
+                starts.setdefault(first, whole - (before[whole] - first >= self.min_words))
+            for first, start in starts.items():
+                yield xxh3_64_intdigest(" ".join(words[first:last]).encode()) - 2**63, start, end
 
     def _distinct_spans(self, texts: pa.Array) -> pa.StructArray:
         spans = [list({span for span, _, _ in self._spans(split_sentences(text))}) for text in arrays.strings_of(texts)]

@@ -39,10 +39,15 @@ def test_the_result_equals_a_pass_in_order(cluster_spark):
     seen, expected = set(), []
     for number, own in enumerate(corpus):
         removed = set()
-        for start, end in ((start, start + size) for size in (1, 2, 3) for start in range(len(own) - size + 1)):
-            span = " ".join(own[start:end])
-            if len(span.split()) >= (8 if end - start == 3 else 25):
-                removed |= set(range(start, end)) if span in seen else set()
+        for end in range(1, len(own) + 1):
+            numbered = [(place, word) for place in range(end) for word in own[place].split()]
+            spans = {tuple(numbered[-25:])} if len(numbered) >= 25 else set()
+            for size in range(1, min(end, 3) + 1):
+                run = tuple(entry for entry in numbered if entry[0] >= end - size)
+                spans |= {run} if len(run) >= (8 if size == 3 else 25) else set()
+            for places, span in (zip(*run) for run in spans):
+                if span in seen:
+                    removed |= {place for place in places if places.count(place) >= min(8, len(own[place].split()))}
                 seen.add(span)
         kept = " ".join(sentence for place, sentence in enumerate(own) if place not in removed)
         expected.append((number, kept, len(own), len(removed)))
@@ -60,6 +65,11 @@ def test_shared_passages_go_and_the_lines_around_them_stay(spark):
     assert cleaned(spark, rows) == bag([rows[0], (2, "Before.\nAfter."), (3, f"Top\n\nBottom. {short}")])
 
 
+def test_a_passage_that_was_pasted_into_a_sentence_is_found(spark):
+    rows = [(n, f"Opening {n}. Lead {n} {prose('pasted', 55)}. Closing {n}.") for n in (1, 2)]
+    assert cleaned(spark, rows) == bag([rows[0], (2, "Opening 2. Closing 2.")])
+
+
 def test_odd_rows_and_other_columns(spark):
     passage, long = sentences("p", 3), " ".join(f"Sentence number {n} here." for n in range(60_000))
     untouched = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, " \n ")]
