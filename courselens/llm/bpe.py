@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselens.llm import arrays
@@ -26,6 +26,7 @@ from courselens.llm.merges import SHORT_WORD, Vocabulary
 from courselens.llm.pretokenizer import split_words
 from courselens.llm.runtime import prepare, shared_file, with_computed
 from courselens.llm.transducer import Transducer
+from courselens.storage.scratch import materialize
 
 _CHUNK_BYTES = 1 << 21
 _CHUNKS_PER_COUNT = 8
@@ -44,10 +45,10 @@ class BpeCodec:
 
     @classmethod
     def compile(cls, docs: DataFrame, tokenizer_file: str | Path, lexicon_words: int = 100_000) -> BpeCodec:
-        """Compile the ``lexicon_words`` commonest words of the ``text`` of ``docs``, which may be empty."""
+        """Compile up to ``lexicon_words`` of the commonest words in the ``text`` of ``docs``, which may be empty."""
         spark, vocabulary = prepare(docs.sparkSession), Vocabulary.read(tokenizer_file)
         counts = docs.select("text").mapInArrow(partial(_word_counts, [*vocabulary.special]), "word binary, n long")
-        frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(lexicon_words)
+        frequent = _commonest(materialize(counts.groupBy("word").agg(F.sum("n").alias("n"))), lexicon_words)
         words = pa.array(frequent.toArrow()["word"].to_pylist(), pa.large_binary())
         entries = dict(zip(words.to_pylist(), _word_ids(vocabulary, Transducer.compile({}), words).to_pylist()))
         lexicon = Transducer.compile(entries | {text.encode(): [number] for text, number in vocabulary.special.items()})
@@ -96,6 +97,14 @@ def _word_ids(vocabulary: Vocabulary, lexicon: Transducer, words: pa.LargeBinary
     return arrays.list_array(in_order, np.bincount(owners, minlength=len(words)))
 
 
+def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
+    """Cut at a frequency. Sorting with a limit would send that many words from every partition to one task."""
+    levels = counts.groupBy("n").count()
+    so_far = levels.withColumn("so_far", F.sum("count").over(Window.orderBy(F.desc("n"))))
+    (too_rare,) = so_far.where(F.col("so_far") > at_most).agg(F.zeroifnull(F.max("n"))).first()
+    return counts.where(F.col("n") > too_rare)
+
+
 def _word_counts(special: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts over some megabytes of text at a time. A word that occurs once in that much is not frequent there."""
     chunks = (chunk for batch in batches for chunk in arrays.text_chunks(batch["text"], _CHUNK_BYTES))
