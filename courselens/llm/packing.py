@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from courselens.llm import arrays
 from courselens.llm.bpe import BpeCodec
 from courselens.llm.runtime import empty_folder, map_rows, prepare, task_output
+from courselens.session import shuffle_partitions
 from courselens.storage.scratch import materialize
 
 _PIECE = "doc_id long, start long, ids binary"
@@ -77,7 +78,7 @@ def pack_documents(
     cut = partial(_pieces, codec, sequence_length, codec.special[end_token], id_type)
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE)
     dealt = pieces.select(F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)).cast("int").alias("shard"), "*")
-    dealt = dealt.repartitionById(shards, "shard").sortWithinPartitions(*_Piece._fields)
+    dealt = dealt.repartitionById(min(shards, shuffle_partitions(spark)), "shard").sortWithinPartitions(*_Piece._fields)
     return materialize(map_rows(dealt, lambda rows: write(_bounded_runs(rows, 4 * shard_bytes)), _MANIFEST))
 
 

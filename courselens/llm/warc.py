@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.llm.runtime import empty_folder, map_rows, prepare, task_output
+from courselens.session import shuffle_partitions
 from courselens.storage.folders import Folder
 from courselens.storage.scratch import materialize
 
@@ -51,7 +52,8 @@ def write_warc(
     files = math.ceil((pages.agg(F.sum(F.octet_length("html"))).first()[0] or 1) / file_bytes)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), F.col("html").cast("binary"))
     dealt = rows.select(F.pmod(F.xxhash64(*rows.columns), F.lit(files)).cast("int").alias("file"), "*")
-    dealt = dealt.repartitionById(files, "file").sortWithinPartitions(*dealt.columns)
+    tasks = min(files, shuffle_partitions(pages.sparkSession))
+    dealt = dealt.repartitionById(tasks, "file").sortWithinPartitions(*dealt.columns)
     write = partial(_write_files, folder_uri, f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", compress)
     return materialize(map_rows(dealt, write, "page_id long, file string, offset long, length long"))
 
