@@ -49,7 +49,8 @@ def consecutive_runs(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.nd
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The smoothed inverse document frequency of every term over all rows' ``text``, and 0 for the filler."""
-    counts = _summed(texts.select("text"), _document_counts, TERMS + 1)
+    totals = texts.select("text").mapInArrow(_document_counts, "term long, texts long").groupBy("term").sum("texts")
+    counts = np.bincount(*(column.to_numpy() for column in totals.toArrow()), TERMS + 1)
     return np.append(1 + np.log((1 + counts[-1]) / (1 + counts[:-1])), 0).astype(np.float32)
 
 
@@ -102,15 +103,15 @@ class LatentSpace:
         return np.square(self.weights.take(passages)).sum(axis=1)
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """In how many of a task's texts each term occurs, followed by the number of texts."""
-    counts = np.zeros(TERMS + 1)
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's texts each term occurs. The filler counts as occurring in all."""
+    counts = np.zeros(TERMS + 1, np.int64)
     for chunk in (chunk for batch in batches for chunk in arrays.text_chunks(batch["text"])):
         words, offsets = words_of(chunk)
         owners = np.repeat(np.arange(len(chunk)), np.diff(offsets))
-        np.add.at(counts, arrays.sorted_distinct(owners * TERMS + (words.view(np.int64) & (TERMS - 1))) % TERMS, 1.0)
+        np.add.at(counts, arrays.sorted_distinct(owners * TERMS + (words.view(np.int64) & (TERMS - 1))) % TERMS, 1)
         counts[-1] += len(chunk)
-    return counts
+    yield pa.record_batch({"term": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
 
 def _gram_product(shared: Broadcast[LatentSpace], width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
