@@ -17,6 +17,7 @@ from courselens.session import pairs_per_task, shuffle_partitions
 from courselens.storage.scratch import materialize, materialize_all
 
 _ANY_NUMBER = 2**31 - 1
+_BROADCAST_KEYS = 10_000
 
 Keys = str | Sequence[str]
 
@@ -35,8 +36,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
 def hot_keys(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame | None:
     """Every key that puts more rows through a join than one task should get.
 
-    Runs a counting job. Returns the keys with ``left_rows`` and ``right_rows``, both at least 1, as
-    a written table, or ``None`` if no key is hot.
+    Runs a counting job. Returns the keys with ``left_rows`` and ``right_rows``, both at least 1, or
+    ``None`` if no key is hot. A short list is broadcast wherever it is joined, and a long one is written.
     """
     keys = _as_list(on)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
@@ -47,7 +48,10 @@ def hot_keys(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame | None:
         .agg(*(F.greatest(count, F.lit(1)).alias(name) for name, count in counts.items()))
         .where(_pairs() > pairs_per_task(left.sparkSession))
     )
-    return None if hot.isEmpty() else materialize(hot)
+    some = hot.limit(_BROADCAST_KEYS + 1).toArrow()
+    if some.num_rows > _BROADCAST_KEYS:
+        return materialize(hot)
+    return F.broadcast(left.sparkSession.createDataFrame(some)) if some.num_rows else None
 
 
 def even_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
