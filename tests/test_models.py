@@ -204,7 +204,7 @@ def test_eight_hundred_small_subjects_give_eight_hundred_topics(spark, tmp_path)
     random, sizes = Random(1), {subject: 2 + subject % 4 for subject in range(800)}
     openings = ["Curso básico", "Guia prático", "Oficina", "Noções"]
     courses = [
-        (f"{subject}/{n}", f"{random.choice(openings)} {word(subject, 'x')} {word(subject, 'y')}", None, None, None, ["a"])
+        (f"{subject}/{n}", f"{random.choice(openings)} {word(subject)} {word(subject, 'y')}", None, None, None, ["a"])
         for subject, size in sizes.items()
         for n in range(size)
     ]

@@ -120,8 +120,8 @@ def test_keeping_one_test_course_keeps_what_it_needs(spark, tmp_path):
         result = queries.retire_test_courses(spark, exports, SETTINGS, str(output))
         assert bag(result) == bag([*retired, *((*entry, 0, 0, 0, 0) for entry in blocked.items())])
     for table in ("assignments", "channels", "content_items", "visibility"):
-        archived, remaining = (bag(pq.read_table(output / part / f"{table}.parquet")) for part in ("archive", "catalog"))
-        assert archived and archived + remaining == bag(RETIRING[table])
+        archived, rest = (bag(pq.read_table(output / part / f"{table}.parquet")) for part in ("archive", "catalog"))
+        assert archived and archived + rest == bag(RETIRING[table])
 
 
 def test_retiring_never_replaces_its_own_source(spark, tmp_path):
