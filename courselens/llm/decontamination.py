@@ -149,6 +149,7 @@ class Decontaminator:
 
     def _matches_in(self, index: _Index, texts: list[str]) -> Iterator[tuple]:
         words, offsets = words_of(texts)
+        least_share = min(self.min_lcs, self.min_lcs_with_answer)
         candidates = sorted(self._candidates(index, words, offsets), reverse=True)
         for (text, number), windows in groupby(candidates, lambda candidate: candidate[:2]):
             passage, own = index.passages[number], words[offsets[text] : offsets[text + 1]]
@@ -156,12 +157,14 @@ class Decontaminator:
             reach = math.ceil(len(passage.words) * 0.75)
             for *_, cosine, start in windows:
                 around = own[max(start - reach, 0) : start + 2 * self.stride + reach + len(passage.answer)].tolist()
+                # The words that are there at all bound those that are there in order, and are quicker to count.
+                if sum(map(set(around).__contains__, passage.words)) / len(passage.words) < least_share:
+                    continue
                 share = lcs_length(passage.words, around) / len(passage.words)
-                if share >= self.min_lcs_with_answer:
-                    answered = _holds_run(around, passage.answer)
-                    if answered or share >= self.min_lcs:
-                        yield text, passage.item_id, cosine, share, answered
-                        break
+                answered = _holds_run(around, passage.answer)
+                if share >= (least_share if answered else self.min_lcs):
+                    yield text, passage.item_id, cosine, share, answered
+                    break
 
     def _candidates(self, index: _Index, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """The text, passage, cosine and first word of each window that is close enough to a passage."""
