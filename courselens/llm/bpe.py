@@ -28,8 +28,7 @@ from courselens.llm.runtime import prepare, shared_file, with_computed
 from courselens.llm.transducer import Transducer
 from courselens.storage.scratch import materialize
 
-_CHUNK_BYTES = 1 << 21
-_CHUNKS_PER_COUNT = 8
+_CHUNKS_PER_COUNT = 12
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ class BpeCodec:
         """:meth:`encode` for use inside a task."""
         vocabulary, lexicon = _mapped(self.file_name)
         encoded = []
-        for chunk in arrays.text_chunks(texts, _CHUNK_BYTES):
+        for chunk in arrays.text_chunks(texts):
             words, offsets = split_words(chunk, [*self.special])
             distinct = words.dictionary_encode()
             ids = _word_ids(vocabulary, lexicon, distinct.dictionary).take(distinct.indices)
@@ -107,7 +106,7 @@ def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
 
 def _word_counts(special: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts over some megabytes of text at a time. A word that occurs once in that much is not frequent there."""
-    chunks = (chunk for batch in batches for chunk in arrays.text_chunks(batch["text"], _CHUNK_BYTES))
+    chunks = (chunk for batch in batches for chunk in arrays.text_chunks(batch["text"]))
     for counts in batched((split_words(chunk, special)[0].value_counts() for chunk in chunks), _CHUNKS_PER_COUNT):
         table = pa.Table.from_struct_array(pa.chunked_array(counts))
         totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
