@@ -67,6 +67,15 @@ class BpeCodec:
         """
         return with_computed(rows, lambda ids: _named("decoded", self.decode_batch(ids)), "decoded string", "ids")
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, in one Python worker per task instead of two."""
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
+
+        return with_computed(docs, both, "ids array<int>, decoded string", "text")
+
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """:meth:`encode` for use inside a task."""
         vocabulary, lexicon = _mapped(self.file_name)

@@ -74,7 +74,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the text that they decode to."""
     docs = read_table(spark, folder, "documents")
     codec = BpeCodec.compile(docs, default_tokenizer())
-    return codec.decode(codec.encode(docs)).select(
+    return codec.round_trip(docs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
