@@ -12,7 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,7 @@ class LanguageModel:
         The fit uses a bounded sample: all texts are cut into passages of ``passage_chars``, and each
         language gets the distinct ``passages`` that hash lowest. The sample thus depends on neither
         row order nor repeats. Rows with a null ``lang`` or without a letter teach nothing. With the
-        defaults a language takes about 20 MB in each Python worker, so more than ``max_languages``
+        defaults a language takes about 20 MB in each task, so more than ``max_languages``
         are refused.
         """
         prepare(labelled.sparkSession)
@@ -71,17 +71,22 @@ class LanguageModel:
         length of its phrases in bytes. A text that is null or has no letter gets ``und`` and zeros,
         as does every text if the model knows no language.
         """
-        shared = prepare(docs.sparkSession).sparkContext.broadcast(self)
-        return with_computed(docs, lambda texts: shared.value._predictions(texts), _PREDICTION, "text")
+        prepare(docs.sparkSession)
+        return with_computed(docs, self._predictions, _PREDICTION, "text")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.1) -> DataFrame:
         """The result of :meth:`identify` without the texts that are undetermined or score below ``min_score``."""
         return self.identify(docs).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
 
+    @cached_property
+    def _automata(self) -> list[SuffixAutomaton]:
+        """Built by each task from its copy of the model, so that an idle Python worker does not hold them."""
+        return [SuffixAutomaton(reference) for reference in self.references]
+
     def _predictions(self, texts: pa.Array) -> pa.StructArray:
         letters = [text for chunk in arrays.text_chunks(texts) for text in normalised(chunk)]
         lengths = np.array([len(text) for text in letters])
-        phrases = phrase_counts(_automata(self.references), letters)
+        phrases = phrase_counts(self._automata, letters)
         bits = np.array([math.log2(len(reference)) for reference in self.references])
 
         # One more row stands for knowing nothing, with a phrase for every byte. It never beats a language.
@@ -171,12 +176,6 @@ def _transitions(symbols: list[int], width: int) -> np.ndarray:
     return table[: len(lengths)]
 
 
-@lru_cache(maxsize=1)
-def _automata(references: tuple[bytes, ...]) -> list[SuffixAutomaton]:
-    """Built once by each Python worker, as they are two hundred times the size of the references."""
-    return [SuffixAutomaton(reference) for reference in references]
-
-
 def _lowest_passages(count: int, chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each language in a task, the ``count`` distinct passages with a letter that hash lowest."""
     lowest: dict[str, set[tuple[int, str]]] = defaultdict(set)

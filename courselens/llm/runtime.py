@@ -89,9 +89,14 @@ def with_computed(rows: DataFrame, compute: Callable[..., pa.Array], fields: str
     Only the inputs travel to Python. Columns with the name of a field are replaced.
     """
     schema, result = StructType.fromDDL(fields), unused_name("computed")
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield compute(*batch.flatten())
+        _release_memory()
+
     # Spark would otherwise copy the call into every later filter on its result, and so run it twice.
-    function = F.arrow_udf(lambda *batches: compute(*batches), schema).asNondeterministic()
-    computed = rows.withColumn(result, function(*inputs))
+    computed = rows.withColumn(result, F.arrow_udf(run, schema).asNondeterministic()(F.struct(*inputs)))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
@@ -107,6 +112,13 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     return rows.mapInArrow(run, fields)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. The worker outlives its task, and idles while the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    # This one trims the C library's heap, in which NumPy's arrays lie.
+    pa.system_memory_pool().release_unused()
+
+
 def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
