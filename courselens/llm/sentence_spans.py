@@ -6,7 +6,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ _SENTENCE = re.compile(
     r"""(?=.) (?: [^.!?。！？\n]++ | [.!?]++ (?! ["'”’»)\]]*+ (?:\s|\Z) ) )*+ [.!?。！？]*+ ["'”’»)\]]*+ \s*+""",
     re.DOTALL | re.VERBOSE,
 )
+_WORD = re.compile(r"\s*\S+\s*")
 _CLEANED = "text string, n_sentences long, n_removed long"
 
 
@@ -32,9 +33,11 @@ class SentenceSpanDedup:
 
     A span is any run of ``sentences`` consecutive sentences with at least ``min_words`` words, since
     shorter ones repeat by chance. Two more kinds keep a passage of a few long sentences from being
-    overlooked. A run of fewer sentences is a span once it has ``long_words``. So are the last
-    ``long_words`` before the end of any sentence, which finds a passage that was pasted into the middle
-    of one; the sentence that they start in is covered if they take ``min_words`` of it.
+    overlooked. A run of fewer sentences is a span once it has ``long_words``. So are the ``long_words``
+    before the end of any sentence, and before each anchor inside a longer one; they cover the sentences
+    of which they take all or ``min_words``. Every repeated passage of twice ``long_words`` therefore holds
+    a span, wherever it was pasted. A sentence of more than ``run_on_words`` is cut at its anchors into
+    several, so that a text without punctuation loses the passage and not everything.
 
     Spans are compared by a 64-bit hash that ignores case and the kind and amount of white space. The
     first occurrence is the one with the lowest ``doc_id``, and within a document the earliest.
@@ -47,6 +50,7 @@ class SentenceSpanDedup:
     sentences: int = 3
     min_words: int = 8
     long_words: int = 25
+    run_on_words: int = 100
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs`` with its cleaned ``text``, its ``n_sentences`` before and ``n_removed``.
@@ -72,34 +76,47 @@ class SentenceSpanDedup:
         marked = docs.join(seen_before, F.col("doc_id") == F.col(owner), "left")
         return with_computed(marked, self._cleaned, _CLEANED, "text", seen).drop(owner, seen)
 
-    def _spans(self, sentences: list[str]) -> Iterator[tuple[int, int, int]]:
-        """The hash of every span, the first sentence that it covers, and its end."""
+    def sentences_of(self, text: str) -> list[str]:
+        """:func:`split_sentences`, with run-on sentences cut at their anchors."""
+        pieces = []
+        for sentence in split_sentences(text):
+            if len(sentence) > 2 * self.run_on_words and len(words := sentence.lower().split()) > self.run_on_words:
+                spaced, cuts = _WORD.findall(sentence), sorted({0, *anchors(words, self.long_words), len(words)})
+                pieces += ["".join(spaced[start:end]) for start, end in pairwise(cuts)]
+            else:
+                pieces.append(sentence)
+        return pieces
+
+    def _spans(self, sentences: list[str]) -> Iterator[tuple[int, range]]:
+        """The hash of every span, and the numbers of the sentences that it covers."""
         split = [sentence.lower().split() for sentence in sentences]
         words, before = list(chain.from_iterable(split)), list(accumulate(map(len, split), initial=0))
-        for end, last in enumerate(before):
-            starts = {
-                before[start]: start
-                for start in range(max(end - self.sentences, 0), end)
-                if last - before[start] >= (self.min_words if end - start == self.sentences else self.long_words)
-            }
-            if (first := last - self.long_words) >= 0:
-                whole = bisect_left(before, first)
-                starts.setdefault(first, whole - (before[whole] - first >= self.min_words))
-            for first, start in starts.items():
-                yield xxh3_64_intdigest(" ".join(words[first:last]).encode()) - 2**63, start, end
+        for number, own in enumerate(split):
+            for taken in [*anchors(own, self.long_words), len(own)]:
+                if (first := before[number] + taken - self.long_words) >= 0:
+                    whole = bisect_left(before, first)
+                    start, end = whole - (before[whole] - first >= self.min_words), number + 1
+                    if taken < min(self.min_words, len(own)):
+                        end = number
+                    yield _hashed(words[first : first + self.long_words]), range(start, end)
+            end = number + 1
+            for start in range(max(end - self.sentences, 0), end):
+                enough = self.min_words if end - start == self.sentences else self.long_words
+                if before[end] - before[start] >= enough:
+                    yield _hashed(words[before[start] : before[end]]), range(start, end)
 
     def _distinct_spans(self, texts: pa.Array) -> pa.StructArray:
-        spans = [list({span for span, _, _ in self._spans(split_sentences(text))}) for text in arrays.strings_of(texts)]
+        spans = [list({span for span, _ in self._spans(self.sentences_of(text))}) for text in arrays.strings_of(texts)]
         return pa.StructArray.from_arrays([pa.array(spans, pa.list_(pa.int64()))], ["spans"])
 
     def _cleaned(self, texts: pa.Array, seen_before: pa.Array) -> pa.StructArray:
         results = []
         for text, valid, known in zip(arrays.strings_of(texts), texts.is_valid().to_pylist(), seen_before.to_pylist()):
-            sentences, seen, removed = split_sentences(text), set(known or ()), set()
-            for span, start, end in self._spans(sentences):
-                if span in seen:
-                    removed.update(range(start, end))
-                seen.add(span)
+            sentences, first_ends, removed = self.sentences_of(text), dict.fromkeys(known or (), 0), set()
+            for span, covered in self._spans(sentences):
+                # A sentence that repeats its own words is still their first occurrence.
+                if first_ends.setdefault(span, covered.stop) < covered.stop:
+                    removed.update(covered)
             results.append((_without(sentences, removed) if valid else None, len(sentences), len(removed)))
         return pa.array(results, pa.struct({"text": pa.string(), "n_sentences": pa.int64(), "n_removed": pa.int64()}))
 
@@ -109,6 +126,24 @@ def split_sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
+def anchors(words: list[str], width: int) -> list[int]:
+    """The place of the word that hashes lowest in each run of ``width`` words; none in just that many or fewer.
+
+    Equal runs choose the same word whatever surrounds them (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+    """
+    if len(words) <= width:
+        return []
+    hashes, places = [xxh3_64_intdigest(word.encode()) for word in words], []
+    for start, entering in enumerate(hashes[width - 1 :]):
+        if not places or places[-1] < start or entering < hashes[places[-1]]:
+            places.append(hashes.index(min(hashes[start : start + width]), start))
+    return places
+
+
+def _hashed(words: list[str]) -> int:
+    return xxh3_64_intdigest(" ".join(words).encode()) - 2**63
+
+
 def _without(sentences: list[str], removed: set[int]) -> str:
     kept: list[str] = []
     for number, sentence in enumerate(sentences):

@@ -6,9 +6,10 @@ from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh3_64_intdigest
 
-from courselens.llm.sentence_spans import SentenceSpanDedup, split_sentences
-from tests.llm.corpus import documents, prose, with_clashing
+from courselens.llm.sentence_spans import SentenceSpanDedup, anchors, split_sentences
+from tests.llm.corpus import documents, prose, with_clashing, words
 from tests.support import bag
 
 
@@ -20,6 +21,24 @@ def cleaned(spark, rows):
     return bag(SentenceSpanDedup().remove_repeats(documents(spark, rows)).select("doc_id", "text"))
 
 
+def lowest_in_each_run(own, width):
+    runs = [range(start, start + width) for start in range(len(own) - width + 1)] if len(own) > width else []
+    return sorted({min(run, key=lambda place: xxh3_64_intdigest(own[place].encode())) for run in runs})
+
+
+@settings(max_examples=300)
+@given(st.lists(st.sampled_from("abcde")), st.integers(1, 5))
+def test_anchors_are_the_lowest_word_of_each_run(own, width):
+    assert anchors(own, width) == lowest_in_each_run(own, width)
+
+
+@settings(max_examples=300)
+@given(st.text("abİ  \t\x1c\xa0.", max_size=80))
+def test_cutting_run_on_sentences_loses_nothing(text):
+    pieces = SentenceSpanDedup(long_words=2, run_on_words=3).sentences_of(text)
+    assert "".join(pieces) == text and all(piece and len(piece.split()) <= 3 for piece in pieces)
+
+
 @settings(max_examples=300)
 @given(st.text('a .!?"\n。'))
 def test_splitting_loses_nothing(text):
@@ -42,6 +61,9 @@ def test_the_result_equals_a_pass_in_order(cluster_spark):
         for end in range(1, len(own) + 1):
             numbered = [(place, word) for place in range(end) for word in own[place].split()]
             spans = {tuple(numbered[-25:])} if len(numbered) >= 25 else set()
+            last = own[end - 1].split()
+            inner = [len(numbered) - len(last) + anchor for anchor in lowest_in_each_run(last, 25)]
+            spans |= {tuple(numbered[stop - 25 : stop]) for stop in inner if stop >= 25}
             for size in range(1, min(end, 3) + 1):
                 run = tuple(entry for entry in numbered if entry[0] >= end - size)
                 spans |= {run} if len(run) >= (8 if size == 3 else 25) else set()
@@ -70,6 +92,30 @@ def test_a_passage_that_was_pasted_into_a_sentence_is_found(spark):
     assert cleaned(spark, rows) == bag([rows[0], (2, "Opening 2. Closing 2.")])
 
 
+def test_fifty_repeated_words_are_found_wherever_the_sentences_end(spark):
+    random, rows, passages = Random(3), [], []
+
+    def punctuated(seed, count, rate):
+        return " ".join(word + "." * (random.random() < rate) for word in words(seed, count))
+
+    for case in range(300):
+        passages.append(punctuated(f"passage {case}", 50, random.choice([0, 0.02, 0.1])))
+        for number in (2 * case, 2 * case + 1):
+            sides = [punctuated(f"{side} {number}", random.randrange(90), random.choice([0, 0.1])) for side in "ab"]
+            rows.append((number, f" {passages[-1]} ".join(sides)))
+    texts = dict(SentenceSpanDedup().remove_repeats(documents(spark, rows)).select("doc_id", "text").collect())
+    assert all(texts[number] == text for number, text in rows[::2])
+    assert not [case for case, passage in enumerate(passages) if passage in texts[2 * case + 1]]
+
+
+def test_a_text_without_punctuation_loses_only_the_passage(spark):
+    passage, opening, closing = prose("pasted", 80), prose("opening", 500), prose("closing", 500)
+    rows = [(1, passage), (2, f"{opening} {prose(1, 25)} {passage} {prose(2, 25)} {closing}"), (3, "again " * 40)]
+    texts = dict(SentenceSpanDedup().remove_repeats(documents(spark, rows)).select("doc_id", "text").collect())
+    assert passage not in texts[2] and texts[2].startswith(opening) and texts[2].endswith(closing)
+    assert (texts[1], texts[3]) == (passage, "again " * 40)
+
+
 def test_odd_rows_and_other_columns(spark):
     passage, long = sentences("p", 3), " ".join(f"Sentence number {n} here." for n in range(60_000))
     untouched = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, " \n ")]
