@@ -46,8 +46,8 @@ class BpeCodec:
     def compile(cls, docs: DataFrame, tokenizer_file: str | Path, lexicon_words: int = 100_000) -> BpeCodec:
         """Compile up to ``lexicon_words`` of the commonest words in the ``text`` of ``docs``, which may be empty."""
         spark, vocabulary = prepare(docs.sparkSession), Vocabulary.read(tokenizer_file)
-        counts = docs.select("text").mapInArrow(partial(_word_counts, [*vocabulary.special]), "word binary, n long")
-        frequent = _commonest(materialize(counts.groupBy("word").agg(F.sum("n").alias("n"))), lexicon_words)
+        repeated = word_counts(docs, [*vocabulary.special]).where(F.col("n") > 1)
+        frequent = _commonest(materialize(repeated), lexicon_words)
         words = pa.array(frequent.toArrow()["word"].to_pylist(), pa.large_binary())
         entries = dict(zip(words.to_pylist(), _word_ids(vocabulary, Transducer.compile({}), words).to_pylist()))
         lexicon = Transducer.compile(entries | {text.encode(): [number] for text, number in vocabulary.special.items()})
@@ -97,6 +97,13 @@ class BpeCodec:
         return pa.array(arrays.strings_of(texts), pa.string())
 
 
+def word_counts(docs: DataFrame, special: list[str]) -> DataFrame:
+    """Each ``word`` that is short enough for a lexicon, with its exact number ``n`` over the ``text`` of all rows."""
+    prepare(docs.sparkSession)
+    counts = docs.select("text").mapInArrow(partial(_partial_counts, special), "word binary, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def _word_ids(vocabulary: Vocabulary, lexicon: Transducer, words: pa.LargeBinaryArray) -> pa.ListArray:
     content, offsets = arrays.bytes_of(words)
     known, *translated = lexicon.translate(content, offsets)
@@ -113,13 +120,13 @@ def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
     return counts.where(F.col("n") > too_rare)
 
 
-def _word_counts(special: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts over some megabytes of text at a time. A word that occurs once in that much is not frequent there."""
+def _partial_counts(special: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts over some megabytes of text at a time, which bounds the memory of a task."""
     chunks = (chunk for batch in batches for chunk in arrays.text_chunks(batch["text"]))
     for counts in batched((split_words(chunk, special)[0].value_counts() for chunk in chunks), _CHUNKS_PER_COUNT):
         table = pa.Table.from_struct_array(pa.chunked_array(counts))
         totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        totals = totals.filter((pc.field("counts_sum") > 1) & (pc.binary_length(pc.field("values")) <= SHORT_WORD))
+        totals = totals.filter(pc.binary_length(pc.field("values")) <= SHORT_WORD)
         yield from pa.table({"word": totals["values"].cast(pa.binary()), "n": totals["counts_sum"]}).to_batches()
 
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courselens.llm import arrays
-from courselens.llm.bpe import BpeCodec
+from courselens.llm.bpe import BpeCodec, word_counts
 from courselens.llm.merges import Vocabulary
 from courselens.llm.pretokenizer import split_words
 from courselens.llm.queries import default_tokenizer
@@ -81,6 +81,13 @@ def test_a_lexicon_from_an_empty_table_still_encodes(spark, tokenizer):
     assert codec.decode(codec.encode(documents(spark, []))).isEmpty()
 
 
+def test_word_counts_do_not_depend_on_the_partitioning(spark):
+    docs = documents(spark, [*((n, f"thinly spread {n}") for n in range(6)), (6, None), (7, "")])
+    expected = {b"thinly": 6, b" spread": 6} | {f" {n}".encode(): 1 for n in range(6)}
+    for spread in docs.coalesce(1), docs.repartitionByRange(8, "doc_id"):
+        assert {bytes(word): n for word, n in word_counts(spread, []).collect()} == expected
+
+
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.read(default_tokenizer().with_name("word_bpe_49k.json"))
