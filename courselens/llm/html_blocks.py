@@ -19,6 +19,7 @@ _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_WRAPPING = frozenset("article div form section table td".split())
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Tags, and words in a role, class or id, that say what an element is for.
@@ -28,12 +29,18 @@ _TAG_ROLES = {"article": ARTICLE, "main": MAIN, "header": HEADER, "form": FORM}
 _WORD_ROLES = {"content": MAIN, "main": MAIN, "header": HEADER}
 _WORD_ROLES |= dict.fromkeys("article entry post story".split(), STORY)
 _WORD_ROLES |= dict.fromkeys(
-    "ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing "
+    "ad ads advert advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing "
     "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split(),
     FURNITURE,
 )
+# How the readers' section under an article is headed in English, French, German, Spanish and Portuguese.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|commentaires?|kommentare?|coment[aá]rios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:reply|replies|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <(?P<unrendered>{_UNRENDERED})(?=[\s/>]).*?(?:</(?P=unrendered)[^>]*>|\Z)
@@ -64,6 +71,13 @@ class Region(NamedTuple):
     blocks: range
 
 
+class _Section(NamedTuple):
+    """What follows a ``heading``, up to the next of its rank or the end of the element that is open at ``depth``."""
+
+    heading: str
+    depth: int
+
+
 class _Element(NamedTuple):
     tag: str
     role: int
@@ -71,34 +85,59 @@ class _Element(NamedTuple):
     first_block: int
     block_tag: str
     container: int
+    position: int
+    chars_before: int
 
 
 def page_blocks(page: str) -> tuple[list[Block], list[Region]]:
-    """The blocks of a page in order, without those of declared furniture, and its regions, inner ones first."""
-    reader, position = _Reader(), 0
-    for markup in _MARKUP.finditer(page):
-        if position < markup.start():
-            reader.text(page[position : markup.start()])
-        position = markup.end()
-        if markup["closing"]:
-            reader.close(markup["tag"].lower())
-        elif markup["tag"]:
-            reader.open(markup["tag"].lower(), markup["attributes"], position)
-    reader.text(page[position:])
-    reader.close("")
+    """The blocks of a page in order, without furniture and reader comments, and its regions, inner ones first.
+
+    Names can mislead, as in ``content-sidebar-wrap`` or ``post comments-open``. A form or an element named
+    like furniture is a mere wrapper if it holds a title, and is an article or has a quarter of the running text.
+    """
+    reader = _Reader().read(page)
+    if wrappers := reader.wrappers():
+        reader = _Reader(wrappers).read(page)
     return reader.blocks, reader.regions
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         self.blocks: list[Block] = []
         self.regions: list[Region] = []
-        self._open, self._depths = [_Element("", UNMARKED, UNMARKED, 0, "", 0)], Counter([""])
+        self._wrappers = wrappers
+        self._open, self._depths = [_Element("", UNMARKED, UNMARKED, 0, "", 0, 0, 0)], Counter([""])
         self._pieces: list[str] = []
         self._link_chars, self._after_break = 0, False
+        self._running_chars, self._last_title = 0, 0
+        self._titled_furniture: dict[_Element, int] = {}
+        self._comments: _Section | None = None
+
+    def read(self, page: str) -> _Reader:
+        position = 0
+        for markup in _MARKUP.finditer(page):
+            if position < markup.start():
+                self.text(page[position : markup.start()])
+            position = markup.end()
+            if markup["closing"]:
+                self.close(markup["tag"].lower())
+            elif markup["tag"]:
+                self.open(markup["tag"].lower(), markup["attributes"], position)
+        self.text(page[position:])
+        self.close("")
+        return self
+
+    def wrappers(self) -> frozenset[int]:
+        """The positions of the elements that were wrongly taken for furniture."""
+        return frozenset(
+            element.position
+            for element, chars in self._titled_furniture.items()
+            if element.tag == "article" or 4 * chars >= self._running_chars
+        )
 
     def text(self, raw: str) -> None:
         inside = self._open[-1]
+        self._running_chars += 0 if self._depths["a"] else len(raw.strip())
         # The header of an article holds its title.
         if inside.excluded == UNMARKED or (inside.excluded == HEADER and inside.block_tag in _HEADINGS):
             self._pieces.append(text := html.unescape(_OVERLONG_NUMBER.sub("�", raw)))
@@ -119,15 +158,17 @@ class _Reader:
         if tag in _VOID or is_anchor or (tag == "svg" and attributes.endswith("/")):
             return
 
-        parent, role = self._open[-1], _role(tag, attributes)
-        if role == HEADER and not any(element.role > UNMARKED for element in self._open[-8:]):
-            role = FURNITURE
+        parent, role = self._open[-1], self._role_here(tag, attributes, position)
+        if tag == "h1":
+            self._last_title = position
         # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
         unwrapped = role > UNMARKED and (parent.excluded == FORM or tag == "main")
         excluded = UNMARKED if unwrapped else min(parent.excluded, role)
         block_tag = tag if tag in _BLOCKS else parent.block_tag
         container = position if tag in ("div", "section", "td") else parent.container
-        self._open.append(_Element(tag, role, excluded, len(self.blocks), block_tag, container))
+        self._open.append(
+            _Element(tag, role, excluded, len(self.blocks), block_tag, container, position, self._running_chars)
+        )
         self._depths[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -137,25 +178,46 @@ class _Reader:
             if (element := self._open[-1]).tag == element.block_tag:
                 self._end_block()
                 self.regions.append(Region(element.role, range(element.first_block, len(self.blocks))))
+            if element.role < UNMARKED and element.position < self._last_title and element.tag in _WRAPPING:
+                self._titled_furniture[element] = self._running_chars - element.chars_before
             self._depths[self._open.pop().tag] -= 1
+            if self._comments and len(self._open) < self._comments.depth:
+                self._comments = None
             if element.tag == tag:
                 break
 
+    def _role_here(self, tag: str, attributes: str, position: int) -> int:
+        worst, best = _roles(tag, attributes)
+        # In program code, a class such as "comment" only picks a colour.
+        if position in self._wrappers or (tag == "span" and (self._depths["code"] or self._depths["pre"])):
+            return best
+        if worst == HEADER and max(best, *(element.role for element in self._open[-8:])) <= UNMARKED:
+            return FURNITURE
+        # An article within the one that has the title is a comment on it, or a teaser.
+        if tag == "article" and any(e.tag == tag and e.position < self._last_title for e in self._open[-8:]):
+            return FURNITURE
+        return worst if worst < UNMARKED and tag != "main" else best
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             inside = self._open[-1]
-            self.blocks.append(Block(text, self._link_chars / len(text), inside.block_tag, inside.container))
+            if inside.block_tag in _HEADINGS and (not self._comments or inside.block_tag <= self._comments.heading):
+                opens = inside.block_tag != "h1" and self.blocks and _COMMENTS_HEADING.fullmatch(text)
+                self._comments = _Section(inside.block_tag, len(self._open) - 1) if opens else None
+            if not self._comments:
+                self.blocks.append(Block(text, self._link_chars / len(text), inside.block_tag, inside.container))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
 @lru_cache(maxsize=1024)
-def _role(tag: str, attributes: str) -> int:
+def _roles(tag: str, attributes: str) -> tuple[int, int]:
+    """The worst and the best that the tag and names of an element say of it. Only a hidden one is bad at best."""
     if tag in ("html", "body", "a"):
-        return UNMARKED
+        return UNMARKED, UNMARKED
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return FURNITURE
+        return FURNITURE, FURNITURE
     names = _LAYOUT_SWITCH.sub("", " ".join(values.get(name, "") for name in ("role", "class", "id", "itemprop")))
     roles = [_WORD_ROLES.get(word.lower(), UNMARKED) for word in _NAME_PART.findall(names)]
     roles.append(_TAG_ROLES.get(tag, UNMARKED))
-    return min(roles) if min(roles) < UNMARKED and tag != "main" else max(roles)
+    return min(roles), max(UNMARKED, *roles)

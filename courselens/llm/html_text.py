@@ -112,7 +112,7 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], in_article:
 def _article(blocks: list[Block], regions: list[Region]) -> tuple[list[Block], bool]:
     """The blocks of the declared article, or else all of them, and which of the two it is.
 
-    An element is believed if it holds the page's title and more, or a quarter of the running text.
+    An element is believed if it holds the page's title and more, or if none does, a quarter of the running text.
     Failing that, the smallest element with both the title and half of that text is taken for the
     article, unless it holds the whole page.
     """
@@ -130,7 +130,8 @@ def _article(blocks: list[Block], regions: list[Region]) -> tuple[list[Block], b
         if spans and role != ARTICLE:
             # A class may be repeated on every section or paragraph, so those elements count as one.
             spans = [range(min(span.start for span in spans), max(span.stop for span in spans))]
-        if believed := [span for span in spans if share(span) >= 0.25 or (titled(span) and len(span) > 1)]:
+        headed = [span for span in spans if titled(span) and len(span) > 1]
+        if believed := headed or [span for span in spans if share(span) >= 0.25]:
             inside = sorted(set().union(*believed))
             above = [index for index in range(inside[0])[-3:] if blocks[index].tag == "h1"]
             if above and not any(map(titled, believed)):

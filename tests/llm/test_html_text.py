@@ -35,6 +35,20 @@ PAGES = {
     "in sections": f"""<ul>{LINKS}</ul><h1>Flood</h1><div class="story-part"><p>{LONG}</div><p>Short.<h2>Later</h2>
         <div class="story-part"><p>{LONG} Source</div><div class="story-part">End.</div><p>{MEDIUM}""",
     "in a wrapper": f'<div class="sidebar-right"><main>{BODY}</main><div class="sidebar">{LONG}</div></div>',
+    "misnamed wrapper": f'<div class="content-sidebar-wrap"><article>{BODY}</article><div class=sidebar>{LONG}</div>',
+    "misnamed article": f'<article class="post comments-open">{BODY}</article><div class="comments">{LONG * 20}</div>',
+    "misnamed page": f'<div class="page nav-open"><ul>{LINKS}</ul><div>{BODY}</div></div>',
+    "unnamed in a form": f"<form><ul>{LINKS}</ul><div>{BODY}</div></form>",
+    "titled furniture": f'<div class="banner"><h1>Site</h1>Daily</div><div hidden>{BODY}</div><div>{BODY}</div>',
+    "headed comments": f"<div>{BODY}</div><div><h3>4 Comments</h3>{f'<div><h4>Ana</h4><p>{LONG}</div>' * 4}</div>",
+    "comments inside": f"<article>{BODY}<h2>Kommentare (2)</h2><p>{LONG}<p>{MEDIUM}</article>",
+    "comments between": f"<article>{BODY.replace('<h2>', f'<h2>Comments</h2><p>{LONG}<h2>')}</article>",
+    "comments in a box": f"<article>{BODY.replace('<p>Short', f'<div><h3>1 reply</h3>{LONG}</div><p>Short')}</article>",
+    "nested articles": f"<article>{BODY}<section><article>{LONG}</article><article>{MEDIUM}</article></section>",
+    "teasers": f"<article>{BODY}</article><div><article><h3>Other news</h3><p>{LONG}</article></div>",
+    "own header": BODY.replace("<h1>Flood</h1>", '<div class="post-header"><h1>Flood</h1></div><div class="post">'),
+    "dialog": f'<div role="dialog"><p>{LONG}</div><ul>{LINKS}</ul>{BODY}',
+    "coloured code": BODY.replace("Short.", '<code><span class="token comment">Short.</span></code>'),
 }
 
 
