@@ -2,7 +2,8 @@
 
 Every window of every document is projected into a latent space and compared by cosine with the
 benchmark's passages. Each candidate is then checked word by word: by its longest common subsequence
-with the passage, and by whether the item's answer stands nearby. The documents are never shuffled.
+with the passage, and by whether the item's answer stands nearby. Literal runs of an item's words are
+looked up by their hashes, so a partial copy is found whatever its cosine. The documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from courselens.storage.scratch import materialize
 _MATCH = "doc_id long, item_id long, cosine double, lcs_share double, answer_found boolean"
 _MATCH_TYPES = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()
 _WINDOWS_AT_ONCE = 1024
+_RUN_SLOTS = 1 << 20
 # An item without an answer of its own is taken to end with it.
 _CLOSING_WORDS = 3
 
@@ -39,11 +41,19 @@ class _Passage(NamedTuple):
     answer: list[int]
 
 
+class _Runs(NamedTuple):
+    """The sorted hashes of the items' runs of words, each with the number of the passage that holds its middle."""
+
+    hashes: np.ndarray
+    passages: np.ndarray
+
+
 class _Index(NamedTuple):
     space: LatentSpace
     passages: list[_Passage]
     probes: np.ndarray
     min_cosines: np.ndarray
+    runs: _Runs
 
 
 @dataclass(frozen=True)
@@ -53,7 +63,8 @@ class Decontaminator:
     Windows have twice ``stride`` words, and long items are cut into passages of up to twice that. A
     window is a candidate if it reaches ``candidate_share`` of the cosine that a literal copy would.
     It is a match if ``min_lcs`` of the passage's words stand in order around it, or ``min_lcs_with_answer``
-    of them and the answer too. Case and punctuation are ignored.
+    of them and the answer too. Any ``min_run`` consecutive words of an item are a match by themselves.
+    Case and punctuation are ignored.
 
     Term weights come from all documents. The space, of ``rank`` dimensions, is fitted in ``passes`` on
     the benchmark and a bounded sample of about ``fit_documents`` documents, which together count as
@@ -76,6 +87,7 @@ class Decontaminator:
     corpus_mass: float = 0.25
     block_bytes: int = 1 << 19
     seed: int = 0
+    min_run: int = 10
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each ``doc_id`` and ``item_id`` that match, with their ``cosine``, ``lcs_share`` and ``answer_found``."""
@@ -110,9 +122,14 @@ class Decontaminator:
 
     def _index(self, items: DataFrame, sample: DataFrame, weights: np.ndarray) -> _Index | None:
         width = 4 * self.stride
-        passages = list(self._passages(items.toArrow(), width))
-        if not passages:
+        parts = list(self._passages(items.toArrow(), width))
+        if not parts:
             return None
+        passages, own_runs = map(list, zip(*parts))
+        hashes, holders = np.concatenate(own_runs), np.repeat(np.arange(len(parts)), list(map(len, own_runs)))
+        order = np.argsort(hashes)
+        runs = _Runs(hashes[order], holders[order])
+
         lengths = np.array([len(passage.words) for passage in passages])
         words = np.array([word for passage in passages for word in passage.words], np.uint64)
         terms = passage_terms(words, arrays.offsets_of(lengths)[:-1], lengths, width)
@@ -127,15 +144,18 @@ class Decontaminator:
         latent = space.project(terms)
         probes = latent.T * np.sqrt(space.energy(terms)) / np.square(latent).sum(axis=1).clip(1e-12)
         of_a_copy = np.sqrt(np.minimum(lengths, 2 * self.stride) / np.maximum(lengths, 2 * self.stride))
-        return _Index(space, passages, probes, (self.candidate_share * of_a_copy).astype(np.float32))
+        return _Index(space, passages, probes, (self.candidate_share * of_a_copy).astype(np.float32), runs)
 
-    def _passages(self, items: pa.Table, width: int) -> Iterator[_Passage]:
+    def _passages(self, items: pa.Table, width: int) -> Iterator[tuple[_Passage, np.ndarray]]:
+        """Each passage, with the hashes of the runs whose middle it holds. These may reach into its neighbours."""
         texts, answers = (_word_lists(items[name]) for name in ("text", "answer"))
         for item_id, words, answer in zip(items["item_id"].to_pylist(), texts, answers):
             if len(words) >= self.min_words:
                 expected = (answer if len(answer) else words[-_CLOSING_WORDS:]).tolist()
-                for part in np.array_split(words, math.ceil(len(words) / width)):
-                    yield _Passage(item_id, part.tolist(), expected)
+                parts = np.array_split(words, math.ceil(len(words) / width))
+                cuts = (arrays.offsets_of(list(map(len, parts)))[1:-1] - self.min_run // 2).clip(0)
+                for part, runs in zip(parts, np.split(_run_hashes(words, self.min_run), cuts)):
+                    yield _Passage(item_id, part.tolist(), expected), arrays.sorted_distinct(runs)
 
     def _search(self, shared: Broadcast[_Index], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,20 +175,27 @@ class Decontaminator:
             passage, own = index.passages[number], words[offsets[text] : offsets[text + 1]]
             # The window overlaps the passage by a good part, so the rest lies within this reach of it.
             reach = math.ceil(len(passage.words) * 0.75)
-            for *_, cosine, start in windows:
+            for *_, cosine, start, copied in windows:
                 around = own[max(start - reach, 0) : start + 2 * self.stride + reach + len(passage.answer)].tolist()
                 # The words that are there at all bound those that are there in order, and are quicker to count.
-                if sum(map(set(around).__contains__, passage.words)) / len(passage.words) < least_share:
+                if not copied and sum(map(set(around).__contains__, passage.words)) / len(passage.words) < least_share:
                     continue
                 share = lcs_length(passage.words, around) / len(passage.words)
                 answered = _holds_run(around, passage.answer)
-                if share >= (least_share if answered else self.min_lcs):
+                enough = share >= (least_share if answered else self.min_lcs)
+                if enough or copied:
                     yield text, passage.item_id, cosine, share, answered
+                if enough:
                     break
 
     def _candidates(self, index: _Index, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The text, passage, cosine and first word of each window that is close enough to a passage."""
+        """The windows that are close enough to a passage, or in whose first half a run copied from it starts.
+
+        Each has its text, passage, cosine and first word, and whether there is such a run.
+        """
         owners, starts, lengths = consecutive_runs(offsets, self.stride)
+        places, entries, counts = self._copied_runs(index.runs, words, offsets)
+        homes = np.searchsorted(starts, places, "right") - 1
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE + 1)
             halves = passage_terms(words, starts[part], lengths[part], self.stride)
@@ -177,10 +204,26 @@ class Decontaminator:
             latent[:-1] += latent[1:] * continued[:, None]
             energy[:-1] += energy[1:] * continued
             cosines = (latent / np.sqrt(energy)[:, None])[:_WINDOWS_AT_ONCE] @ index.probes
-            windows, passages = np.divmod(np.flatnonzero(cosines >= index.min_cosines), len(index.passages))
+            copied = np.zeros(cosines.shape, bool)
+            here = slice(*np.searchsorted(homes, [first, first + _WINDOWS_AT_ONCE]))
+            sources = index.runs.passages[arrays.ranges(entries[here], counts[here])]
+            copied[np.repeat(homes[here] - first, counts[here]), sources] = True
+            windows, passages = np.divmod(np.flatnonzero(copied | (cosines >= index.min_cosines)), len(index.passages))
             texts = owners[part][windows]
             columns = texts, passages, cosines[windows, passages].clip(max=1), starts[part][windows] - offsets[texts]
-            yield from zip(*(column.tolist() for column in columns))
+            yield from zip(*(column.tolist() for column in (*columns, copied[windows, passages])))
+
+    def _copied_runs(self, runs: _Runs, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where in ``words`` one of ``runs`` starts and ends within a text, with its first entry and their number."""
+        hashes = _run_hashes(words, self.min_run)
+        # A table of the low bits rules out most places more quickly than a search would.
+        known = np.zeros(_RUN_SLOTS, bool)
+        known[runs.hashes & (_RUN_SLOTS - 1)] = True
+        places = np.flatnonzero(known[hashes & (_RUN_SLOTS - 1)])
+        places = places[places + self.min_run <= offsets[np.searchsorted(offsets, places, "right")]]
+        entries, ends = (np.searchsorted(runs.hashes, hashes[places], side) for side in ("left", "right"))
+        found = entries < ends
+        return places[found], entries[found], (ends - entries)[found]
 
 
 def lcs_length(left: Sequence[int], right: Sequence[int]) -> int:
@@ -195,6 +238,14 @@ def lcs_length(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - row.bit_count()
 
 
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every ``length`` consecutive words."""
+    hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for place, multiplier in enumerate(arrays.odd_multipliers(length, seed=1)):
+        hashes += words[place : place + len(hashes)] * multiplier
+    return hashes
+
+
 def _holds_run(words: list[int], run: list[int]) -> bool:
     return any(words[start : start + len(run)] == run for start, word in enumerate(words) if word == run[0])
 

@@ -85,6 +85,17 @@ def test_a_loose_rewording_counts_only_with_its_answer(spark):
     assert bag(Decontaminator().matches(docs, benchmark).drop("cosine")) == bag([(0, 7, 0.6, True)])
 
 
+def test_any_ten_consecutive_words_of_an_item_are_a_match(spark):
+    short, long = WORDS[500:559], WORDS[1000:1150]
+    items = [short, long, WORDS[2000:2040] + short[:10]]
+    texts = [short[:35], short[:9], short[20:25], short[25:30]]
+    texts += [WORDS[3000 : 3000 + n] + long[n : n + 10] + WORDS[4000 : 4000 + n % 7] for n in range(141)]
+    docs = documents(spark, enumerate(map(" ".join, texts))).coalesce(1)
+    found = Decontaminator().matches(docs, frame(spark, enumerate(map(" ".join, items)), ITEMS))
+    assert bag(found.select("doc_id", "item_id")) == bag([(0, 0), (0, 2), *((n, 1) for n in range(4, len(texts)))])
+    assert found.where("item_id = 0").first().lcs_share == pytest.approx(35 / 59)
+
+
 def test_odd_rows_and_other_columns(spark):
     item, long_item = prose("item", 20), prose("long item", 500)
     benchmark = frame(spark, [(1, item), (1, item), (None, long_item), (2, None), (3, ""), (4, "the of and")], ITEMS)
