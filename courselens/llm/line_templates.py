@@ -33,7 +33,7 @@ class LineTemplateDedup:
     """Drops the lines whose template occurs in ``min_documents`` documents or more.
 
     Tokens are separated by ASCII white space. Those that look like values are masked first, unless
-    the line has no others. After the ``leading_tokens``, up to ``max_fields`` more become fields, as
+    the line has no others. After the ``leading_tokens``, any number of tokens become fields, as
     long as ``min_constant`` of the line is left: those that are at most half as common at their
     place in the leaf as the tokens that must stay.
 
@@ -44,7 +44,6 @@ class LineTemplateDedup:
 
     min_documents: int = 5
     leading_tokens: int = 2
-    max_fields: int = 3
     min_constant: float = 0.6
 
     def templates(self, docs: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ class LineTemplateDedup:
         """The lines that may recur, each with its ``template`` and a ``template_key``."""
         prepare(docs.sparkSession)
         texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").dropna()
-        lines = materialize(self._in_busy_branches(texts))
+        lines = materialize(self._in_busy_leaves(texts))
 
         # Lines with the same tokens are parsed once, from the first document that has them.
         weights = lines.groupBy("shape").agg(F.countDistinct("doc_id").alias("weight"))
@@ -106,53 +105,66 @@ class LineTemplateDedup:
         templates = self._generalised(materialize(shapes.dropDuplicates(["shape"])))
         return materialize(lookup(lines, templates.withColumn("template_key", F.xxhash64("template")), "shape"))
 
-    def _in_busy_branches(self, texts: DataFrame) -> DataFrame:
-        """The lines that share a leaf and a stretch of tokens with enough others, with a hash of their ``shape``.
-
-        A line is cut into one stretch more than it can have fields, so one of them is the same in
-        all lines of its template. Hardly any prose gets past this, and so it is never split into rows of tokens.
-        """
-        count, stretches = F.size("tokens"), self.max_fields + 1
-        rest = F.greatest(count - self.leading_tokens, F.lit(0))
-        cuts = [(self.leading_tokens + rest / stretches * cut).cast("int") for cut in range(stretches)] + [count]
-        branches = [
-            F.xxhash64(self._leaf(), F.lit(number), F.slice("tokens", start + 1, F.greatest(end - start, F.lit(0))))
-            for number, (start, end) in enumerate(zip(cuts, cuts[1:]))
-        ]
+    def _in_busy_leaves(self, texts: DataFrame) -> DataFrame:
+        """The lines that share a leaf with enough others, with a hash of their ``shape``."""
         index = materialize(
             texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
             .where(F.col("line").rlike(r"\S"))
             .select(*_LINE, _tokens(F.col("line")).alias("tokens"))
-            .select(*_LINE, F.xxhash64("tokens").alias("shape"), F.array(*branches).alias("branches"))
+            .select(*_LINE, F.xxhash64("tokens").alias("shape"), self._leaf().alias("leaf"))
         )
-        entries = index.select(*_LINE, "shape", F.explode("branches").alias("branch"))
-        busy = entries.groupBy("branch").count().where(F.col("count") >= self.min_documents)
-        return lookup(entries, busy, "branch", "left_semi").drop("branch").distinct()
+        busy = index.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
+        return lookup(index, busy, "leaf", "left_semi").drop("leaf").distinct()
+
+    def _in_busy_branches(self, shapes: DataFrame) -> DataFrame:
+        """The shapes that share a leaf and a stretch of tokens with enough lines, or that hold a masked value.
+
+        A line is cut into one stretch more than it can have fields, so one of them is the same in all
+        lines of its template. Masked values come on top of those fields, and may leave no such stretch.
+        """
+        stretches = self._most_fields(F.size("tokens")) + 1
+        rest = F.greatest(F.size("tokens") - self.leading_tokens, F.lit(0)).cast("long")
+
+        def branch(number: Column) -> Column:
+            start, end = ((rest * cut / stretches).cast("int") for cut in (number, number + 1))
+            return F.xxhash64("leaf", number, F.slice("tokens", self.leading_tokens + start + 1, end - start))
+
+        branches = F.transform(F.sequence(F.lit(0), stretches - 1), branch)
+        entries = shapes.select("shape", "weight", F.explode(branches).alias("branch"))
+        busy = entries.groupBy("branch").agg(F.sum("weight").alias("count")).where(F.col("count") >= self.min_documents)
+        masked = shapes.where(F.array_contains("tokens", FIELD)).select("shape")
+        kept = lookup(entries, busy, "branch", "left_semi").select("shape").union(masked).distinct()
+        return shapes.join(kept, "shape", "left_semi")
 
     def _generalised(self, shapes: DataFrame) -> DataFrame:
-        """The ``template`` of each ``shape``."""
-        slots = (
-            shapes.select("shape", "weight", self._leaf().alias("leaf"), "tokens")
-            .select("shape", "weight", "leaf", F.posexplode("tokens").alias("place", "token"))
-            .select("shape", "weight", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
-        )
+        """The ``template`` of each ``shape`` that may recur. How common a token is counts over its whole leaf."""
+        shapes = shapes.withColumn("leaf", self._leaf())
+        candidates = materialize(self._in_busy_branches(shapes))
+        neighbours = lookup(shapes, candidates.select("leaf").distinct(), "leaf", "left_semi")
         supports = (
-            lookup(slots, slots.groupBy("slot").agg(F.sum("weight").alias("support")), "slot")
+            lookup(_slots(candidates), _slots(neighbours).groupBy("slot").agg(F.sum("weight").alias("support")), "slot")
             .groupBy("shape")
             .agg(F.sort_array(F.collect_list(F.struct("place", "support")))["support"].alias("supports"))
         )
-        count = F.size("supports")
-        fields = F.least(F.lit(self.max_fields), count - F.greatest(F.ceil(count * self.min_constant), F.lit(1)))
+        fields = self._most_fields(F.size("supports"))
         tokens = F.zip_with(
             "tokens", "supports", lambda token, support: F.when(2 * support > F.col("constant"), token).otherwise(FIELD)
         )
         supports = supports.withColumn("constant", F.sort_array("supports")[fields])
-        return shapes.join(supports, "shape").select("shape", F.array_join(tokens, " ").alias("template"))
+        return candidates.join(supports, "shape").select("shape", F.array_join(tokens, " ").alias("template"))
+
+    def _most_fields(self, n_tokens: Column) -> Column:
+        return n_tokens - F.greatest(F.ceil(n_tokens * self.min_constant), F.lit(1))
 
     def _leaf(self) -> Column:
         return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, self.leading_tokens))
 
 
+def _slots(shapes: DataFrame) -> DataFrame:
+    places = shapes.select("shape", "weight", "leaf", F.posexplode("tokens").alias("place", "token"))
+    return places.select("shape", "weight", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
+
+
 def _tokens(line: Column) -> Column:
     maskable = line.rlike(_VALUE_MARK) & line.rlike(_PLAIN_TOKEN)
     masked = F.when(maskable, F.regexp_replace(line, _VALUE, FIELD)).otherwise(line)

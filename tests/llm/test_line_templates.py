@@ -38,6 +38,17 @@ def test_variable_fields_are_generalised_and_recurring_templates_dropped(spark):
     )
 
 
+def test_a_template_has_as_many_fields_as_its_constant_share_allows(spark):
+    byline = "Posted by <*> <*> in <*> <*> on the website of the daily paper"
+    at_the_limit = " ".join(8 * ["seen at <*> with <*>"])
+    too_variable = "Sent from <*> <*> to <*> <*> by <*> today"
+    fillers = iter(WORDS[100:])
+    text = "\n".join([byline, at_the_limit, too_variable])
+    texts = [re.sub(r"<\*>", lambda _: next(fillers), text) for _ in range(5)]
+    docs = documents(spark, enumerate(texts))
+    assert bag(LineTemplateDedup().templates(docs)) == bag([(byline, 5, 0), (at_the_limit, 5, 0)])
+
+
 def test_the_result_equals_a_tree_built_in_memory(cluster_spark):
     random = Random(1)
 
