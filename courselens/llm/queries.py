@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from courselens.llm.bpe import BpeCodec
 from courselens.llm.decontamination import Decontaminator
 from courselens.llm.embedding_dedup import EmbeddingDedup
+from courselens.llm.filter_audit import FilterAudit
 from courselens.llm.html_text import BlockRules
 from courselens.llm.language import LanguageModel
 from courselens.llm.line_templates import LineTemplateDedup
 from courselens.llm.minhash import MinHashDedup
 from courselens.llm.packing import pack_documents
 from courselens.llm.sentence_spans import SentenceSpanDedup
+from courselens.llm.spelling import SpellingVariants, word_occurrences
+from courselens.llm.voronoi_join import VoronoiJoin
 from courselens.storage.scratch import scratch_path
 
 
@@ -86,3 +89,19 @@ def without_template_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     cleaned = LineTemplateDedup().drop_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return VoronoiJoin(k=5, scale=256).top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes from each language, in every order of the filters."""
+    return FilterAudit().report(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with the commoner spelling that it is a variant of."""
+    return SpellingVariants().group(word_occurrences(read_table(spark, folder, "documents")))

@@ -8,10 +8,12 @@ import zlib
 from hashlib import sha256
 from statistics import mean
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from courselens.llm import queries
+from courselens.llm import queries, specifications
 from tests.llm.test_minhash import brute_force
 from tests.support import bag
 
@@ -65,3 +67,14 @@ def test_token_digests_are_those_of_the_library(spark, sample_dir, texts, tokeni
         digested = ",".join(map(str, encoding.ids)), tokenizer.decode(encoding.ids, skip_special_tokens=False)
         expected.append((doc_id, len(encoding), *(sha256(text.encode()).hexdigest() for text in digested)))
     assert bag(queries.token_digests(spark, sample_dir)) == bag(expected)
+
+
+@pytest.mark.parametrize("name", ["nearest_vectors", "filter_interactions"])
+def test_query_returns_what_its_sql_states(spark, sample_dir, name):
+    with duckdb.connect() as connection:
+        for table in "documents", "embeddings", "labels":
+            connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
+        expected = pa.table(connection.sql(getattr(specifications, name.upper())))
+    actual = getattr(queries, name)(spark, sample_dir).toArrow()
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert bag(actual) == bag(expected) != bag([])
