@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.text import unquote
+from courselens.operators.graphs import reachable
 from courselens.operators.joins import lookup
 from courselens.plans.checks import stale_test_check
 from courselens.plans.evidence import certificate_evidence, with_evidence
 from courselens.plans.kinds import class_rows
 from courselens.sources.catalog import Catalog
 from courselens.storage.publishing import publish
-from courselens.storage.scratch import materialize, materialize_all, scratch_scope
+from courselens.storage.scratch import materialize, scratch_scope
 
 # Each table that is split, with the column that ties a row to its course and the name of its count.
 _TABLES = {
@@ -54,7 +55,8 @@ def retirement_statuses(catalog: Catalog) -> DataFrame:
     """
     stale = stale_test_check(catalog).where(F.col("stale_test_course") == 1).select("channel_id")
     stale = materialize(with_evidence(stale, certificate_evidence(catalog)))
-    needs, provides = materialize_all(_needs(catalog, stale), _provides(catalog, stale))
+    provides = materialize(_provides(catalog, stale))
+    needs = materialize(_needs(catalog, stale, provides.select("link").distinct()))
     kept = _kept(stale, needs, provides)
 
     # The least and the greatest of those who need a link tell whether any is not the course itself.
@@ -78,33 +80,29 @@ def retirement_statuses(catalog: Catalog) -> DataFrame:
 
 
 def _kept(stale: DataFrame, needs: DataFrame, provides: DataFrame) -> DataFrame:
-    """The stale courses that must stay. Each pass adds what those of the pass before need."""
-
-    def providers(wanted: DataFrame) -> DataFrame:
-        return lookup(provides, wanted.select("link").distinct(), "link").select("channel_id")
-
-    certified = stale.where(F.col("certificate_rows") > 0).select("channel_id")
-    first = certified.union(providers(needs.where(F.isnull("channel_id"))))
-    kept = materialize(first.distinct().withColumn("is_new", F.lit(True)))
-    while not kept.where("is_new").isEmpty():
-        reached = providers(lookup(needs, kept.where("is_new"), "channel_id", "left_semi"))
-        marked = kept.withColumn("is_new", F.lit(False)).union(reached.withColumn("is_new", F.lit(True)))
-        kept = materialize(marked.groupBy("channel_id").agg(F.min("is_new").alias("is_new")))
-    return kept.select("channel_id")
-
-
-def _needs(catalog: Catalog, stale: DataFrame) -> DataFrame:
-    """The distinct links that each stale course needs, and under a null id those that any other row does."""
+    """The stale courses that must stay: the certified ones, and all that they or the rest of the catalog lead to."""
+    no_link = F.lit(None).cast(needs.schema["link"].dataType)
+    course = F.struct("channel_id", no_link.alias("link"))
+    link = F.struct(F.lit(None).cast("string").alias("channel_id"), "link")
+    edges = needs.dropna(subset="channel_id").select(course, link).union(provides.select(link, course))
+    certified = stale.where(F.col("certificate_rows") > 0).select(course.alias("node"))
+    starts = certified.union(needs.where(F.isnull("channel_id")).select(link))
+    return materialize(reachable(edges.toDF("source", "target"), starts).select("node.channel_id").dropna())
+
+
+def _needs(catalog: Catalog, stale: DataFrame, links: DataFrame) -> DataFrame:
+    """Which of ``links`` each stale course needs, and under a null id those that any other row does."""
     masters = class_rows(catalog).select("channel_id", _link(True, unquote("master_external_id")))
     needs = masters.union(catalog.assignments.select("channel_id", _link(False, F.col("content_id"))))
     dependent = F.when(F.isnotnull("certificate_rows"), F.col("channel_id")).alias("channel_id")
-    return lookup(needs.dropna(subset="link"), stale, "channel_id", "left").select(dependent, "link").distinct()
+    needs = lookup(needs, links, "link", "left_semi")
+    return lookup(needs, stale, "channel_id", "left").select(dependent, "link").distinct()
 
 
 def _provides(catalog: Catalog, stale: DataFrame) -> DataFrame:
     codes = catalog.assignments.select("channel_id", _link(True, unquote("channel_external_id")))
     created = catalog.content_items.select("origin_channel_id", _link(False, F.col("content_id")))
-    return lookup(codes.union(created), stale, "channel_id", "left_semi").distinct()
+    return lookup(codes.union(created).dropna(subset="link"), stale, "channel_id", "left_semi").distinct()
 
 
 def _link(is_master: bool, key: Column) -> Column:

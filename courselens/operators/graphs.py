@@ -1,7 +1,9 @@
-"""Connected groups and chains of links, in a logarithmic number of passes."""
+"""Connected groups, chains and reachability, in passes that each double the distance covered."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,50 @@ def chain_roots(links: DataFrame) -> DataFrame:
     return roots.unionByName(walking.select("node"), allowMissingColumns=True)
 
 
+def reachable(edges: DataFrame, starts: DataFrame, narrow: int = 4) -> DataFrame:
+    """Each ``node`` of ``starts``, and each that ``edges`` lead to from there, from a ``source`` to a ``target``.
+
+    A pass reaches the targets of the nodes that the last one reached, and drops the edges that can no
+    longer matter. It then moves the start of an edge back to the parents of its source, which halves
+    every path. Moving all edges would multiply them, so an edge is only moved if its source has a
+    single parent, or if neither end has more than ``narrow``. No node thus gains more than ``narrow``
+    squared edges.
+
+    Chains, rings, trees and narrow ladders of n links take about log2(n) passes. No graph takes more
+    passes than its longest shortest path has links. Edges and starts with a null are ignored.
+    """
+    frontier = materialize(starts.select("node").dropna().distinct())
+    edges = edges.select("source", "target").where(F.col("source") != F.col("target")).distinct()
+    edges = lookup(edges, frontier.toDF("target"), "target", "left_anti")
+    found = [frontier]
+    while not frontier.isEmpty():
+        edges = materialize(edges)
+        from_frontier = lookup(edges, frontier.toDF("source").withColumn("is_new", F.lit(True)), "source", "left")
+        targets = materialize(
+            from_frontier.groupBy("target").agg(F.count("*").alias("parents"), (F.count("is_new") > 0).alias("reached"))
+        )
+        frontier = targets.where("reached").select(F.col("target").alias("node"))
+        found.append(frontier)
+        edges = _halved(edges, targets, narrow)
+    return reduce(DataFrame.union, found)
+
+
+def _halved(edges: DataFrame, targets: DataFrame, narrow: int) -> DataFrame:
+    """The edges to the ``targets`` that are not ``reached``, each moved back a step where that is cheap."""
+    pending = lookup(edges, targets.where(~F.col("reached")).drop("reached"), "target")
+    steps_back = pending.where(F.col("parents") <= narrow).select("target", "source").toDF("source", "parent")
+    is_cheap = (F.col("source_parents") == 1) | (F.greatest("source_parents", "parents") <= narrow)
+    # A source that is no target was reached earlier or never will be, so this join drops its edges.
+    useful = lookup(pending, targets.toDF("source", "source_parents", "source_reached"), "source")
+    useful = useful.withColumn("moves", is_cheap & ~F.col("source_reached"))
+    return (
+        lookup(useful, steps_back.withColumn("moves", F.lit(True)), ["source", "moves"], "left")
+        .select(F.coalesce("parent", "source").alias("source"), "target")
+        .where(F.col("source") != F.col("target"))
+        .distinct()
+    )
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without direction, repeats and self-links."""
     ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")

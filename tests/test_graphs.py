@@ -1,11 +1,16 @@
-"""Components and chains on the shapes that defeat naive propagation: long paths, stars and loops."""
+"""Components, chains and reachability on the shapes that defeat naive propagation: long paths, stars and loops."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
+from random import Random
+from unittest.mock import patch
 
-from courselens.operators.graphs import chain_roots, connected_components, linked_groups
+import pytest
+
+from courselens.operators import graphs
+from courselens.operators.graphs import chain_roots, connected_components, linked_groups, reachable
 from tests.support import bag, frame
 
 
@@ -34,3 +39,51 @@ def test_chains_end_at_their_root_or_in_a_loop(spark):
     roots = chain_roots(frame(spark, chain + looping, "node STRING, parent STRING"))
     ended = [(f"n{depth}", "n0", depth) for depth in range(1, 71)]
     assert bag(roots) == bag(ended + [(node, None, None) for node, _ in looping])
+
+
+def plain_search(edges, starts):
+    targets, found, pending = defaultdict(list), set(), list(starts)
+    for source, target in edges:
+        targets[source].append(target)
+    while pending:
+        if (node := pending.pop()) not in found and node is not None:
+            found.add(node)
+            pending += targets[node]
+    return found
+
+
+def search(spark, edges, starts):
+    """The reachable nodes, checked against a plain search, and the edges that each pass worked on."""
+    with patch.object(graphs, "_halved", side_effect=graphs._halved) as halve:
+        found = reachable(frame(spark, edges, "source INT, target INT"), frame(spark, zip(starts), "node INT"))
+    assert bag(found) == bag(zip(plain_search(edges, starts)))
+    return [call.args[0] for call in halve.call_args_list]
+
+
+def test_paths_of_a_thousand_links_take_about_ten_passes(spark):
+    path = list(pairwise(range(1001)))
+    shapes = [
+        path,
+        [*path, (1000, 0)],
+        [*path, *((b, a) for a, b in path)],
+        # A ladder, a comb whose teeth lead in from nowhere, and a path that leads to its start.
+        [(2 * a + x, 2 * b + y) for a, b in path for x, y in product(range(2), repeat=2)],
+        [*path, *((node + 2000, node) for node in range(1001))],
+        [(b, a) for a, b in path],
+    ]
+    edges = [(a + 10_000 * n, b + 10_000 * n) for n, shape in enumerate(shapes) for a, b in shape]
+    assert len(search(spark, edges, [10_000 * n for n in range(len(shapes))])) <= 12
+
+
+def test_a_branching_graph_with_a_hub_never_has_its_edges_multiplied(spark):
+    random = Random(4)
+    edges = [(random.randrange(1500), random.randrange(1500)) for _ in range(2200)]
+    edges += [(node, 7) for node in range(1400, 2400)] + [(7, node) for node in range(3000, 4000)]
+    edges += [(5000, 5001), (5001, 5000), (5001, 3), (None, 5000), (3, None), (3, 3), edges[0]]
+    passes = search(spark, edges, [1, 2, 3, 3, 9999, None])
+    assert max(rows.count() for rows in passes) < 2 * len(edges)
+
+
+@pytest.mark.parametrize("edges, starts", [([], [1]), ([(1, 2)], []), ([], [])])
+def test_reachability_without_edges_or_starts(spark, edges, starts):
+    search(spark, edges, starts)

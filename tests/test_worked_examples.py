@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from courselens import queries
+from courselens import open_catalog, queries
+from courselens.jobs.retirement import retirement_statuses
+from courselens.operators import graphs
 from tests.small_catalog import SETTINGS, TABLES
 from tests.support import bag, write_tables
 
@@ -124,6 +128,22 @@ def test_keeping_one_test_course_keeps_what_it_needs(spark, tmp_path):
         assert archived and archived + rest == bag(RETIRING[table])
 
 
+def test_a_chain_of_a_thousand_dependent_courses_takes_about_ten_passes(spark, tmp_path):
+    # Each course holds its own item and that of the next. The tenth is certified.
+    courses = [f"c{number}" for number in range(1000)]
+    holds = [*zip(courses, courses), *pairwise(courses)]
+    tables = {
+        "assignments": [placed(key, key, "teste", f"of {owner}") for key, owner in holds],
+        "channels": list(map(described, courses)),
+        "content_items": [created(f"of {key}", key) for key in courses],
+        "certificates": [("c9", None, None)],
+    }
+    with patch.object(graphs, "_halved", side_effect=graphs._halved) as passes:
+        statuses = retirement_statuses(open_catalog(spark, write_tables(tmp_path, tables), SETTINGS))
+    assert bag(statuses) == bag(zip(courses, 9 * ["retired"] + ["certified"] + 990 * ["content_in_use"]))
+    assert passes.call_count <= 13
+
+
 def test_retiring_never_replaces_its_own_source(spark, tmp_path):
     with pytest.raises(ValueError, match="would replace a source table"):
         queries.retire_test_courses(spark, write_tables(tmp_path / "catalog", TABLES), SETTINGS, str(tmp_path))
