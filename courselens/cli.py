@@ -95,9 +95,9 @@ def _transcripts(spark: SparkSession, arguments: Namespace) -> None:
 def _sync(spark: SparkSession, arguments: Namespace) -> None:
     """Bring the stored items, placements and library flags up to date from the change logs."""
     catalog = _catalog(spark, arguments)
-    ContentItems(spark, f"{arguments.output}/content_items").sync(catalog.content_items, catalog.content_updates)
-    Placements(spark, f"{arguments.output}/placements").sync(catalog.assignments, catalog.assignment_changes)
-    findings = LibraryFlags(catalog, f"{arguments.output}/library_flags").sync()
+    ContentItems(catalog, f"{arguments.output}/content_items").catch_up()
+    Placements(catalog, f"{arguments.output}/placements").catch_up()
+    findings = LibraryFlags(catalog, f"{arguments.output}/library_flags").catch_up()
     findings.groupBy("rule_name", "outcome").count().orderBy("rule_name", "outcome").show(truncate=False)
 
 

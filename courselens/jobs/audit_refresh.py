@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.text import flag
-from courselens.jobs.log_merge import later_than_stored
 from courselens.operators.joins import lookup
 from courselens.plans import rules
 from courselens.plans.evidence import sharing_evidence, with_evidence
@@ -14,17 +13,15 @@ from courselens.plans.library import holdings, is_library_item, is_unpublished,
 from courselens.plans.logs import PLACEMENT_KEY, latest_changes, latest_updates
 from courselens.plans.scope import scoped_course_ids
 from courselens.sources.catalog import Catalog
-from courselens.storage.folders import Folder
 from courselens.storage.keyed_table import KeyedTable
-from courselens.storage.progress import unapplied
 from courselens.storage.scratch import materialize, materialize_all, scratch_scope
+from courselens.streaming.monitor import Monitor
 
 _RULES = (rules.has_unpublished, rules.no_library_content, rules.shares_content)
 _COUNTS = ("library_items", "unpublished_items", "exclusive_items")
 
 _FLAGS_TYPE = "STRUCT<has_unpublished: INT, no_library_content: INT, shares_content: INT>"
 _COUNTS_TYPE = "STRUCT<library_items: BIGINT, unpublished_items: BIGINT, exclusive_items: BIGINT>"
-_SCHEMA = f"channel_id STRING, flags {_FLAGS_TYPE}, export_flags {_FLAGS_TYPE}, counts {_COUNTS_TYPE}"
 
 # The state of a placement is 1 while it is held. That of a library item is 1 for a draft and otherwise 0.
 # It is null for what is not held or not in the library. `earlier` is the state before the row's commit.
@@ -32,37 +29,43 @@ _STATES = "state INT, earlier INT, changed_at TIMESTAMP_NTZ"
 _HELD_SCHEMA = f"channel_id STRING, content_id STRING, {_STATES}, change_id BIGINT"
 _LIBRARY_SCHEMA = f"content_id STRING, {_STATES}, update_id BIGINT"
 
+# The columns of the two logs that the rules depend on.
+_LOGGED = ["is_update", "changed_at", "change_id", "change_type", "update_id", "origin_channel_id", "is_published"]
 
-class LibraryFlags:
+
+class LibraryFlags(Monitor):
     """A stored table of the library rules' flags, one row per course of the team.
 
-    The rules read counts to which each item contributes on its own. A refresh therefore recounts
-    only the items that the new log entries touch, before and after them, and adds the difference to
-    the stored counts. It reads only those entries and the stored rows of their items and courses,
-    never the exports again, and repeating it changes nothing.
+    The rules read counts to which each item contributes on its own. A batch of the two logs therefore
+    recounts only the items that it touches, before and after it, and adds the difference to the stored
+    counts. It reads only the stored rows of those items and their courses, never the exports again.
+    Entries may be late, and those that were applied before change nothing.
     """
 
+    schema = f"channel_id STRING, flags {_FLAGS_TYPE}, export_flags {_FLAGS_TYPE}, counts {_COUNTS_TYPE}"
+    keys = found_by = ["channel_id"]
+
     def __init__(self, catalog: Catalog, folder: str):
-        self.catalog = catalog
-        spark = catalog.spark
-        self.held = KeyedTable(spark, f"{folder}/held", _HELD_SCHEMA, PLACEMENT_KEY, found_by=["content_id"])
-        self.library = KeyedTable(spark, f"{folder}/library", _LIBRARY_SCHEMA, ["content_id"])
-        self.table = KeyedTable(spark, f"{folder}/flags", _SCHEMA, ["channel_id"])
-        self.applied = Folder(spark, f"{folder}/applied")
-
-    def sync(self) -> DataFrame:
-        """Store the export's state if need be, apply what is new in the logs, and return :meth:`changed_findings`."""
-        if not self.table.exists():
-            self.store_export()
-        with (
-            unapplied(self.catalog.assignment_changes, self.applied) as changes,
-            unapplied(self.catalog.content_updates, self.applied) as updates,
-        ):
-            self.refresh(changes, updates)
-        return self.changed_findings()
-
-    def store_export(self) -> None:
+        super().__init__(catalog, folder)
+        by_item = ["content_id"]
+        self.held = KeyedTable(catalog.spark, f"{folder}/held", _HELD_SCHEMA, PLACEMENT_KEY, found_by=by_item)
+        self.library = KeyedTable(catalog.spark, f"{folder}/library", _LIBRARY_SCHEMA, by_item, found_by=by_item)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """One row per course and rule whose finding has ``opened`` or ``closed`` since the export."""
+        names = [rule.__name__ for rule in _RULES]
+        return (
+            self.table.read(among)
+            .withColumns({name: F.col("flags")[name] - F.col("export_flags")[name] for name in names})
+            .unpivot("channel_id", names, "rule_name", "step")
+            .where(F.col("step") != 0)
+            .select("channel_id", "rule_name", F.when(F.col("step") > 0, "opened").otherwise("closed").alias("outcome"))
+        )
+
+    def _prepare(self) -> None:
         """Write what the courses hold, the library, and the flags and counts that follow from them."""
+        if self.table.exists():
+            return
         unlogged = dict.fromkeys(["earlier", "changed_at", "change_id", "update_id"], F.lit(None))
         with scratch_scope(self.catalog.spark):
             courses = materialize(scoped_course_ids(self.catalog))
@@ -71,42 +74,27 @@ class LibraryFlags:
             counted = with_evidence(courses, _counts(self.held.read(), self.library.read(), "state"))
             self.table.create(self._with_flags(counted).withColumn("export_flags", F.col("flags")))
 
-    def refresh(self, changes: DataFrame, updates: DataFrame) -> None:
-        """Apply some entries of the two logs. They may be late, or have been applied before."""
-        if self.held.last_version() > self.table.last_version():
-            # A refresh was stopped between its three commits. What it had committed is counted first.
-            self._advance(changes.limit(0), updates.limit(0))
-        self._advance(changes, updates)
+    def _stream(self) -> DataFrame:
+        changes = self.catalog.source.stream("assignment_changes").withColumn("is_update", F.lit(False))
+        updates = self.catalog.source.stream("content_updates").withColumn("is_update", F.lit(True))
+        return changes.unionByName(updates, allowMissingColumns=True).select(*PLACEMENT_KEY, *_LOGGED)
 
-    def changed_findings(self) -> DataFrame:
-        """One row per course and rule whose finding has ``opened`` or ``closed`` since the export."""
-        names = [rule.__name__ for rule in _RULES]
-        return (
-            self.table.read()
-            .withColumns({name: F.col("flags")[name] - F.col("export_flags")[name] for name in names})
-            .unpivot("channel_id", names, "rule_name", "step")
-            .where(F.col("step") != 0)
-            .select("channel_id", "rule_name", F.when(F.col("step") > 0, "opened").otherwise("closed").alias("outcome"))
+    def _merge(self, batch: DataFrame, version: int) -> None:
+        item_state = F.when(is_library_item(self.catalog), flag(is_unpublished()))
+        changes, updates = materialize_all(
+            latest_changes(batch.where(~F.col("is_update"))).withColumn("state", F.when(F.col("present"), 1)),
+            latest_updates(batch.where("is_update")).withColumn("state", item_state),
         )
+        courses = self.table.read(among=changes.select("channel_id").distinct())
+        changes = materialize(lookup(changes, courses, "channel_id", "left_semi"))
+        for table, entries, log_id in (self.held, changes, "change_id"), (self.library, updates, "update_id"):
+            table.commit(_later_than_stored(table, entries, log_id), version)
 
-    def _advance(self, changes: DataFrame, updates: DataFrame) -> None:
-        version = self.table.last_version() + 1
-        item_state = F.when(is_library_item(self.catalog), flag(is_unpublished()))
-        with scratch_scope(self.catalog.spark):
-            changes, updates = materialize_all(
-                latest_changes(changes).withColumn("state", F.when(F.col("present"), 1)),
-                latest_updates(updates).withColumn("state", item_state),
-            )
-            courses = self.table.read(among=changes.select("channel_id").distinct())
-            changes = materialize(lookup(changes, courses, "channel_id", "left_semi"))
-            for table, entries, log_id in (self.held, changes, "change_id"), (self.library, updates, "update_id"):
-                later = later_than_stored(table, entries, log_id)
-                table.commit(later.withColumn("earlier", F.col("stored.state")), version)
-
-            differences = materialize(self._differences(version))
-            stored = self.table.read(among=differences.select("channel_id"))
-            counts = {name: F.col(f"counts.{name}") + F.col(name) for name in _COUNTS}
-            self.table.commit(self._with_flags(stored.join(differences, "channel_id").withColumns(counts)), version)
+        # The commits are read back, so a batch that is replayed after a stop between them counts each once.
+        differences = materialize(self._differences(version))
+        stored = self.table.read(among=differences.select("channel_id"))
+        counts = {name: F.col(f"counts.{name}") + F.col(name) for name in _COUNTS}
+        self.table.commit(self._with_flags(stored.join(differences, "channel_id").withColumns(counts)), version)
 
     def _differences(self, version: int) -> DataFrame:
         """By how much the commits of ``version`` change the counts of each course that they affect."""
@@ -128,6 +116,14 @@ class LibraryFlags:
         return counts.withColumns({"flags": F.struct(*flags), "counts": F.struct(*_COUNTS)})
 
 
+def _later_than_stored(table: KeyedTable, entries: DataFrame, log_id: str) -> DataFrame:
+    """Those of ``entries``, one per key, that are later than their stored row, with its state as ``earlier``."""
+    stored = table.read(among=entries.select(table.keys)).select(*table.keys, F.struct("*").alias("stored"))
+    # Null fields compare lowest, so any entry beats an export row and an absent one.
+    is_later = F.struct("changed_at", log_id) > F.struct("stored.changed_at", f"stored.{log_id}")
+    return entries.join(stored, table.keys, "left").where(is_later).withColumn("earlier", F.col("stored.state"))
+
+
 def _counts(held: DataFrame, library: DataFrame, state: str) -> DataFrame:
     library = library.where(F.isnotnull(state)).select("content_id", (F.col(state) == 1).alias("is_draft"))
     held = lookup(held.where(F.isnotnull(state)).select(PLACEMENT_KEY), library, "content_id")

@@ -2,58 +2,42 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.parsing import date_of, latest_first, moment
 from courselens.operators.ranking import first_per_key
 from courselens.plans.logs import PLACEMENT_KEY, is_usable_change, latest_changes, latest_updates
 from courselens.session import concurrently
+from courselens.sources.catalog import Catalog
 from courselens.sources.schemas import SCHEMAS
-from courselens.storage.folders import Folder
 from courselens.storage.keyed_table import KeyedTable
-from courselens.storage.progress import unapplied
+from courselens.streaming.monitor import Monitor
 
 
-class LoggedTable(ABC):
-    """A stored table in ``<folder>/current`` whose rows remember the log entry that last set them.
+class LoggedTable(Monitor):
+    """A stored table whose rows remember the log entry that set them.
 
-    An entry is only written if it is later than that one. So batches may come in any order, overlap
-    or be repeated after a stop, and the table ends up the same. Entries that cannot be applied are
-    kept in ``<folder>/rejected``, and ``<folder>/applied`` tells which files of the log need no reading again.
+    The log is read as a stream, so Spark's checkpoint knows which of its files are new. The latest
+    entry of a key wins whenever it was written, so a batch only appends its own winners and never
+    reads the table. Batches may come in any order, overlap or be repeated after a stop, and the table
+    ends up the same. Entries that cannot be applied are kept in ``<folder>/rejected``.
+
+    What one trigger finds is applied in ``periods`` batches, in the order in which it was logged.
     """
 
-    schema: str
-    keys: list[str]
     log_name: str
     log_id: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current", self.schema, self.keys)
-        self.rejected = KeyedTable(spark, f"{folder}/rejected", SCHEMAS[self.log_name], [self.log_id])
-        self.applied = Folder(spark, f"{folder}/applied")
-
-    def sync(self, export: DataFrame, log: DataFrame, batches: int = 3) -> DataFrame:
-        """Start from ``export`` unless the table exists, apply what is new in ``log``, and read the result."""
-        with unapplied(log, self.applied) as new:
-            periods, *_ = concurrently(
-                log.sparkSession,
-                partial(arrival_batches, new, batches),
-                partial(self.start_from, export),
-                partial(self.rejected.commit, self.unusable(new).distinct()),
-            )
-            for batch in periods:
-                self.apply(batch)
-        return self.read()
-
-    @abstractmethod
-    def start_from(self, export: DataFrame) -> None:
-        """Write the export as the first version of the table, unless there is one."""
+    def __init__(self, catalog: Catalog, folder: str, periods: int = 3):
+        super().__init__(catalog, folder)
+        self.periods = periods
+        self.rejected = KeyedTable(catalog.spark, f"{folder}/rejected", SCHEMAS[self.log_name], [self.log_id])
 
     @abstractmethod
     def unusable(self, log: DataFrame) -> DataFrame:
@@ -63,9 +47,16 @@ class LoggedTable(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of log entries into the table, as one commit."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def _stream(self) -> DataFrame:
+        return self.catalog.source.stream(self.log_name)
+
+    def _merge(self, batch: DataFrame, version: int) -> None:
+        def apply_in_turn() -> None:
+            for period in arrival_batches(batch, self.periods):
+                self.apply(period)
+
+        set_aside = partial(self.rejected.commit, self.unusable(batch).distinct(), version)
+        concurrently(self.catalog.spark, apply_in_turn, set_aside)
 
 
 class ContentItems(LoggedTable):
@@ -73,28 +64,31 @@ class ContentItems(LoggedTable):
 
     schema = """content_id STRING, name STRING, origin_channel_id STRING, is_published STRING,
                 publisher_username STRING, last_version_at STRING, update_id BIGINT, changed_at TIMESTAMP_NTZ"""
-    keys = ["content_id"]
+    keys = found_by = ["content_id"]
     log_name = "content_updates"
     log_id = "update_id"
+    # An export row has no time, which is earlier than any.
+    resolve = staticmethod(latest_updates)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.rejected_export = KeyedTable(spark, f"{folder}/rejected_export", SCHEMAS["content_items"], [])
-
-    def start_from(self, export: DataFrame) -> None:
-        newest_first = [latest_first(date_of("last_version_at")), *export.columns]
-        items = first_per_key(export.where(F.isnotnull("content_id")), self.keys, newest_first)
-        self.table.create(items.withColumns({"update_id": F.lit(None), "changed_at": F.lit(None)}))
-        self.rejected_export.create(self.unusable(export))
+    def __init__(self, catalog: Catalog, folder: str, periods: int = 3):
+        super().__init__(catalog, folder, periods)
+        self.rejected_export = KeyedTable(catalog.spark, f"{folder}/rejected_export", SCHEMAS["content_items"], [])
 
     def unusable(self, log: DataFrame) -> DataFrame:
         return log.where(F.isnull("content_id"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.table.commit(later_than_stored(self.table, latest_updates(batch), self.log_id))
+        self.table.commit(latest_updates(batch))
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("changed_at")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        return self.table.read(among).drop("changed_at")
+
+    def _prepare(self) -> None:
+        export = self.catalog.content_items
+        newest_first = [latest_first(date_of("last_version_at")), *export.columns]
+        items = first_per_key(export.where(F.isnotnull("content_id")), self.keys, newest_first)
+        self.table.create(items.withColumns({"update_id": F.lit(None), "changed_at": F.lit(None)}))
+        self.rejected_export.create(self.unusable(export))
 
 
 class Placements(LoggedTable):
@@ -107,31 +101,30 @@ class Placements(LoggedTable):
     schema = """channel_id STRING, content_id STRING, change_id BIGINT, in_export BOOLEAN,
                 present BOOLEAN, changed_at TIMESTAMP_NTZ"""
     keys = PLACEMENT_KEY
+    found_by = ["channel_id"]
     log_name = "assignment_changes"
     log_id = "change_id"
 
-    def start_from(self, export: DataFrame) -> None:
-        unchanged = {"change_id": None, "changed_at": None, "in_export": True, "present": True}
-        pairs = export.select(self.keys).dropna().distinct()
-        self.table.create(pairs.withColumns({name: F.lit(value) for name, value in unchanged.items()}))
+    @staticmethod
+    def resolve(rows: DataFrame) -> DataFrame:
+        """The latest of each pair's rows, which is ``in_export`` if any of them is."""
+        latest = F.max(F.struct("changed_at", "change_id", "present")).alias("latest")
+        pairs = rows.groupBy(PLACEMENT_KEY).agg(F.bool_or("in_export").alias("in_export"), latest)
+        return pairs.select(*PLACEMENT_KEY, "in_export", "latest.*")
 
     def unusable(self, log: DataFrame) -> DataFrame:
         return log.where(~is_usable_change())
 
     def apply(self, batch: DataFrame) -> None:
-        changes = later_than_stored(self.table, latest_changes(batch), self.log_id)
-        self.table.commit(changes.withColumn("in_export", F.coalesce("stored.in_export", F.lit(False))))
-
-    def read(self) -> DataFrame:
-        return self.table.read().where("present").drop("present", "changed_at")
+        self.table.commit(latest_changes(batch).withColumn("in_export", F.lit(False)))
 
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        return self.table.read(among).where("present").drop("present", "changed_at")
 
-def later_than_stored(table: KeyedTable, entries: DataFrame, log_id: str) -> DataFrame:
-    """Those of ``entries``, one per key, that are later than their ``stored`` row, if they have one."""
-    stored = table.read(among=entries.select(table.keys)).select(*table.keys, F.struct("*").alias("stored"))
-    # Null fields compare lowest, so any entry beats an export row and an absent one.
-    is_later = F.struct("changed_at", log_id) > F.struct("stored.changed_at", f"stored.{log_id}")
-    return entries.join(stored, table.keys, "left").where(is_later)
+    def _prepare(self) -> None:
+        unchanged = {"change_id": None, "changed_at": None, "in_export": True, "present": True}
+        pairs = self.catalog.assignments.select(self.keys).dropna().distinct()
+        self.table.create(pairs.withColumns({name: F.lit(value) for name, value in unchanged.items()}))
 
 
 def arrival_batches(log: DataFrame, count: int) -> list[DataFrame]:

@@ -465,23 +465,21 @@ def content_items_upsert(
     spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
 ) -> DataFrame:
     """The current content items after upserting the update log into the export."""
-    catalog = open_catalog(spark, folder, settings)
-    return ContentItems(spark, output_dir or scratch_path(spark)).sync(catalog.content_items, catalog.content_updates)
+    return ContentItems(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
 def placements_merge(
     spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
 ) -> DataFrame:
     """What each channel holds after merging the change log into the export."""
-    catalog = open_catalog(spark, folder, settings)
-    return Placements(spark, output_dir or scratch_path(spark)).sync(catalog.assignments, catalog.assignment_changes)
+    return Placements(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
 def audit_refresh(
     spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
 ) -> DataFrame:
     """The library findings that the change logs opened or closed."""
-    return LibraryFlags(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).sync()
+    return LibraryFlags(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
 # Monitors, run until they have caught up

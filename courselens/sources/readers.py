@@ -55,7 +55,8 @@ class FolderSource:
         self.read(table)  # A declared schema alone would fill an absent column with nulls.
         # As a glob, the path may name a single file as well as a directory that files arrive in.
         path = f"{self.folder}/{{{table}}}.{self.file_format}"
-        options = FILE_FORMATS[self.file_format] | {"maxBytesPerTrigger": self.max_batch_bytes}
+        # By default Spark would skip a file whose modification time is a week behind that of the newest.
+        options = FILE_FORMATS[self.file_format] | {"maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": "36500d"}
         return self.spark.readStream.load(path, self.file_format, SCHEMAS[table], **options)
 
 

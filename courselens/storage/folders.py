@@ -40,20 +40,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths under the folder that match a pattern with wildcards."""
+        return [entry.getPath().toString() for entry in self._files.globStatus((self / pattern)._location)]
+
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether any of the URIs is this path or lies under it."""
         own = urlsplit(f"{self.uri}/")
         return any(other[:2] == own[:2] and f"{other.path}/".startswith(own.path) for other in map(urlsplit, uris))
 
-    def stamp(self) -> str:
-        """A text that differs once the file at this path has been written anew."""
-        status = self._files.getFileStatus(self._location)
-        return f"{self.path} {status.getLen()} {status.getModificationTime()}"
-
-    def mark(self, name: str) -> None:
-        """Create an empty marker file in the folder."""
-        self.add_file(name, b"")
-
     def add_file(self, name: str, content: bytes) -> None:
         """Create a small file in the folder. It must not exist yet."""
         stream = self._files.create((self / name)._location, False)

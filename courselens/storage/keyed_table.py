@@ -1,10 +1,9 @@
-"""A Parquet table that is kept current by upserts."""
+"""A Parquet table that is kept current by appending what changes."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,36 +16,17 @@ from courselens.storage.folders import Folder
 
 DELETED = "_deleted"
 
-_VERSION = "_version"
-_BUCKET = "bucket"
-_COMMITS = "_commits"
-_SNAPSHOT_LEVEL = 99
-
-
-class _Part(NamedTuple):
-    """A data folder. It stands for everything up to ``version`` that was written at a lower ``level``."""
-
-    version: int
-    level: int
-    name: str
-
-    @property
-    def buckets(self) -> int:
-        """The number of subfolders that its rows are hashed to, as its name tells; 1 if it has none."""
-        return int([*self.name.split("-"), 1][3])
-
 
 class KeyedTable:
-    """One row per non-null key, stored as a snapshot and the numbered changes made since.
+    """One row per non-null key, from two partitioned Parquet tables: ``snapshots`` and the ``changes`` since.
 
-    A commit writes only the rows that change, into a new folder, and then an empty marker that
-    makes the folder count. A stopped commit is therefore never seen, a repeated one is skipped, and
-    no file is rewritten or renamed. Whenever ``fold`` folders of changes have gathered they are
-    merged into one, which keeps reads quick without touching the snapshot. There is one writer at
-    a time.
+    Every write goes to a new partition, named after its version, and counts once Spark has marked it
+    with ``_SUCCESS``. A stopped write is therefore never read, and no file is ever replaced. There is
+    one writer at a time.
 
-    The snapshot and the merged folders are split by a hash of the key columns ``found_by``, by default
-    all, so that looking up a few keys reads a few buckets and the latest commits.
+    A key's rows become one on reading. The latest version wins, unless ``resolve`` reduces them in
+    some other way. A table that is looked up by the key columns ``found_by`` has its snapshots
+    partitioned by a hash of those.
     """
 
     def __init__(
@@ -55,28 +35,30 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        fold: int = 16,
-        found_by: Sequence[str] | None = None,
+        found_by: Sequence[str] = (),
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        compact_after: int = 500,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.fold = fold
-        self.found_by = list(found_by or keys)
+        self.found_by = list(found_by)
+        self.resolve = resolve
+        self.compact_after = compact_after
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._parts())
+        """Whether anything has been written."""
+        return self.last_version() >= 0
 
     def last_version(self) -> int:
-        """The number of the latest commit; -1 before the first."""
-        return max((part.version for part in self._parts()), default=-1)
+        """The number of the latest write; -1 before the first."""
+        return max(map(_version, self._written("*")), default=-1)
 
     def create(self, rows: DataFrame) -> None:
-        """Make ``rows``, whose keys are distinct, version 0 of the table unless it already has one."""
+        """Make ``rows``, whose keys are distinct, version 0 of the table unless it exists."""
         if not self.exists():
-            self._write(self._stamped(rows, 0), 0, _SNAPSHOT_LEVEL)
+            self._write_snapshot(rows, 0)
 
     def commit(self, rows: DataFrame, version: int | None = None, deleted: Column | None = None) -> None:
         """Insert or replace ``rows``, whose keys are distinct; those that meet ``deleted`` remove theirs.
@@ -85,95 +67,95 @@ class KeyedTable:
         """
         last = self.last_version()
         version = last + 1 if version is None else version
-        if version <= last:
-            return
-        level = 0
-        self._write(self._stamped(rows, version, deleted), version, level)
-        while len(gathered := [part for part in self._live_parts() if part.level == level]) >= self.fold:
-            level += 1
-            self._write(self._latest(gathered), version, level)
+        if version > last:
+            marked = rows.select(*self._columns(), (F.lit(False) if deleted is None else deleted).alias(DELETED))
+            self._write(marked, f"changes/version={version}")
+            if len(self._live()[1]) >= self.compact_after:
+                self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot. Worth it once they have grown to the size of the old one."""
-        if any(part.level != _SNAPSHOT_LEVEL for part in self._live_parts()):
-            version = self.last_version()
-            self._write(self._stamped(self.read(), version), version, _SNAPSHOT_LEVEL)
+        """Write the current rows as a new snapshot. This happens by itself after ``compact_after`` commits."""
+        if self._live()[1]:
+            self._write_snapshot(self.read(), self.last_version())
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of ``among``, which has some of the key columns.
 
-        If it has those of ``found_by``, only its buckets are read. That takes a job to find them.
+        If it has those of ``found_by``, Spark prunes the snapshot to their partitions when the query runs.
         """
-        live = self._live_parts()
-        buckets = self._buckets_of(among, live)
-        rows = self._scan([part for part in live if part.level == _SNAPSHOT_LEVEL], among, buckets)
-        if changes := [part for part in live if part.level != _SNAPSHOT_LEVEL]:
-            unchanged = rows.join(self._scan(changes, None, buckets), self.keys, "left_anti")
-            rows = unchanged.unionByName(self._latest(changes, among, buckets).where(~F.col(DELETED)))
-        return rows.select(self.schema.names)
+        snapshot, changes = self._live()
+        rows = _matching(self._snapshot_rows(snapshot, among), among).select(self.schema.names)
+        if not changes:
+            return rows
+        changed = _matching(self._change_rows(changes), among)
+        if self.resolve:
+            earlier = rows.join(changed, self.keys, "left_semi")
+            current = self.resolve(earlier.unionByName(changed.select(rows.columns)))
+        else:
+            latest = last_per_key(changed, self.keys, ["version"]) if len(changes) > 1 else changed
+            current = latest.where(~F.col(DELETED))
+        unchanged = rows.join(changed, self.keys, "left_anti")
+        return unchanged.select(rows.columns).union(current.select(rows.columns))
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one commit, with a :data:`DELETED` column."""
-        return self._scan([part for part in self._parts() if (part.version, part.level) == (version, 0)]).drop(_VERSION)
+        written = [path for path in self._written("changes") if _version(path) == version]
+        return self._change_rows(written).drop("version")
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the table no longer reads, for a retention job to remove."""
-        live, last = self._live_parts(), self.last_version()
-        return [f"{self.folder.path}/{part.name}" for part in self._parts() if part not in live and part.version < last]
-
-    def _parts(self) -> list[_Part]:
-        return sorted(_Part(*map(int, name.split("-")[:2]), name) for name in (self.folder / _COMMITS).names())
-
-    def _live_parts(self) -> list[_Part]:
-        live: list[_Part] = []
-        for part in self._parts():
-            live = [] if part.level == _SNAPSHOT_LEVEL else [earlier for earlier in live if earlier.level >= part.level]
-            live.append(part)
-        return live
-
-    def _buckets_of(self, among: DataFrame | None, parts: list[_Part]) -> set[int] | None:
-        """The buckets of ``among`` in the most finely split of ``parts``, whose number bounds what is collected."""
-        finest = max((part.buckets for part in parts), default=1)
-        if among is None or finest == 1 or not set(self.found_by) <= set(among.columns):
-            return None
-        return {bucket for (bucket,) in among.select(self._bucket(finest)).distinct().collect()}
+        """The folders that the table no longer reads, for a retention job to remove."""
+        latest = max(map(_version, self._written("snapshots")), default=0)
+        return [path for path in self._written("*") if _version(path) < latest]
+
+    def _written(self, kind: str) -> list[str]:
+        markers = self.folder.glob(f"{kind}/version=*/write=*/_SUCCESS")
+        return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_version)
+
+    def _live(self) -> tuple[list[str], list[str]]:
+        """The latest snapshot, if there is one, and the changes after it."""
+        snapshot = self._written("snapshots")[-1:]
+        since = max(map(_version, snapshot), default=-1)
+        return snapshot, [path for path in self._written("changes") if _version(path) > since]
+
+    def _snapshot_rows(self, snapshot: list[str], among: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(StructType([*self.schema]).add("bucket", "long")).parquet(*snapshot)
+        if not snapshot or not self.found_by or among is None or not set(self.found_by) <= set(among.columns):
+            return rows
+        # At most one row for each partition. Spark only prunes by the side of a join that has a filter.
+        wanted = among.select(self._bucket(_bucket_count(snapshot[0]))).where(F.col("bucket") >= 0).distinct()
+        return rows.join(F.broadcast(wanted), "bucket", "left_semi")
+
+    def _change_rows(self, changes: list[str]) -> DataFrame:
+        stored = StructType([*self.schema]).add(DELETED, "boolean").add("version", "long")
+        options = {"basePath": f"{self.folder.path}/changes"} if changes else {}
+        return self.spark.read.schema(stored).options(**options).parquet(*changes).select(stored.names)
 
     def _bucket(self, buckets: int) -> Column:
         values = (F.col(name).cast(self.schema[name].dataType) for name in self.found_by)
-        return F.pmod(F.xxhash64(*values), F.lit(buckets))
-
-    def _latest(
-        self, changes: list[_Part], among: DataFrame | None = None, buckets: set[int] | None = None
-    ) -> DataFrame:
-        rows = self._scan(changes, among, buckets)
-        return last_per_key(rows, self.keys, [_VERSION]) if len(changes) > 1 else rows
-
-    def _scan(self, parts: list[_Part], among: DataFrame | None = None, buckets: set[int] | None = None) -> DataFrame:
-        stored = StructType(list(self.schema)).add(_VERSION, "long").add(DELETED, "boolean")
-        paths = (path for part in parts for path in self._paths(part, buckets))
-        rows = self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
-        return rows if among is None else lookup(rows, among, among.columns, "left_semi")
-
-    def _paths(self, part: _Part, buckets: set[int] | None) -> list[str]:
-        # Numbers of buckets are powers of two, so a bucket of a finer part lies within one of a coarser.
-        wanted = {f"{_BUCKET}={bucket % part.buckets}" for bucket in buckets or ()}
-        if buckets is None or len(wanted) == part.buckets:
-            return [f"{self.folder.path}/{part.name}"]
-        folder = self.folder / part.name
-        return [f"{folder.path}/{name}" for name in sorted(wanted) if (folder / name).exists()]
-
-    def _stamped(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
-        return rows.select(
-            *(F.col(column.name).cast(column.dataType) for column in self.schema),
-            F.lit(version).cast("long").alias(_VERSION),
-            (F.lit(False) if deleted is None else deleted).alias(DELETED),
-        )
-
-    def _write(self, rows: DataFrame, version: int, level: int) -> None:
-        # A bucket for each commit that went into the folder, up to one for each task of a shuffle.
-        buckets = 1 << (min(self.fold**level, shuffle_partitions(self.spark)).bit_length() - 1) if self.found_by else 1
-        name = f"{version:010d}-{level:02d}-{uuid.uuid4().hex}-{buckets}"
-        if buckets > 1:
-            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
-        rows.write.parquet(f"{self.folder.path}/{name}", partitionBy=_BUCKET if buckets > 1 else None)
-        (self.folder / _COMMITS).mark(name)
+        return F.pmod(F.xxhash64(*values), F.lit(buckets)).alias("bucket")
+
+    def _columns(self) -> list[Column]:
+        return [F.col(column.name).cast(column.dataType) for column in self.schema]
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        buckets = shuffle_partitions(self.spark) if self.found_by else 0
+        self._write(rows.select(*self._columns()), f"snapshots/version={version}", buckets)
+
+    def _write(self, rows: DataFrame, partition: str, buckets: int = 0) -> None:
+        if buckets:
+            rows = rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        path = f"{self.folder.path}/{partition}/write={uuid.uuid4().hex}_{buckets}"
+        writer.parquet(path, partitionBy="bucket" if buckets else None)
+
+
+def _matching(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    return rows if among is None else lookup(rows, among, among.columns, "left_semi")
+
+
+def _version(path: str) -> int:
+    return int(path.split("/")[-2].removeprefix("version="))
+
+
+def _bucket_count(path: str) -> int:
+    return int(path.rpartition("_")[2])

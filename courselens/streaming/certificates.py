@@ -38,7 +38,7 @@ class CertificateStatus(Monitor):
     """Whether each course of the team has issued a certificate, and its first and last day of doing so."""
 
     schema = "channel_id STRING, has_certificate INT, first_issued_on DATE, last_issued_on DATE"
-    keys = ["channel_id"]
+    keys = found_by = ["channel_id"]
 
     def _prepare(self) -> None:
         uncertified = {"has_certificate": F.lit(0), "first_issued_on": F.lit(None), "last_issued_on": F.lit(None)}

@@ -23,13 +23,13 @@ class UnpublishedCourses(Monitor):
     """
 
     schema = "channel_id STRING, unpublished_items BIGINT"
-    keys = ["channel_id"]
+    keys = found_by = ["channel_id"]
 
     def __init__(self, catalog: Catalog, folder: str):
         super().__init__(catalog, folder)
-        pairs = "channel_id STRING, content_id STRING"
-        self.held = KeyedTable(catalog.spark, f"{folder}/held", pairs, PLACEMENT_KEY, found_by=["content_id"])
-        self.drafts = KeyedTable(catalog.spark, f"{folder}/drafts", "content_id STRING", ["content_id"])
+        pairs, by_item = "channel_id STRING, content_id STRING", ["content_id"]
+        self.held = KeyedTable(catalog.spark, f"{folder}/held", pairs, PLACEMENT_KEY, found_by=by_item)
+        self.drafts = KeyedTable(catalog.spark, f"{folder}/drafts", "content_id STRING", by_item, found_by=by_item)
 
     def _prepare(self) -> None:
         self.held.create(holdings(self.catalog.assignments, scoped_course_ids(self.catalog)))

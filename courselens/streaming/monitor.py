@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,17 +20,19 @@ class Monitor(ABC):
     changes nothing. Version 0 is left for what is known before anything arrives.
 
     Rows count however late they come, and copies can follow years after the original. No monitor
-    therefore sets a watermark, and each keeps as little per row in its state as it can.
+    therefore drops rows by a watermark, and each keeps as little per row in its state as it can.
     """
 
+    # These describe the result, as the parameters of a KeyedTable do.
     schema: str
     keys: list[str]
-    found_by: list[str] | None = None
+    found_by: Sequence[str] = ()
+    resolve: Callable[[DataFrame], DataFrame] | None = None
 
     def __init__(self, catalog: Catalog, folder: str):
         self.catalog = catalog
         self.folder = folder
-        self.table = KeyedTable(catalog.spark, f"{folder}/result", self.schema, self.keys, found_by=self.found_by)
+        self.table = KeyedTable(catalog.spark, f"{folder}/result", self.schema, self.keys, self.found_by, self.resolve)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at intervals such as ``"1 minute"``, or by default until all that has arrived is done."""
@@ -47,9 +50,9 @@ class Monitor(ABC):
         self.start().awaitTermination()
         return self.read()
 
-    def read(self) -> DataFrame:
-        """The result as of the last finished batch."""
-        return self.table.read()
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The result as of the last finished batch; with ``among``, only the rows whose keys are in it."""
+        return self.table.read(among)
 
     def _prepare(self) -> None:
         """Compute whatever the monitor needs from the tables that stand still."""

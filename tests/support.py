@@ -79,6 +79,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame, path_part: str) -> int:
+    """How many rows the last run of ``rows`` read from the folders with ``path_part`` in their path."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            is_wanted = path_part in node.relation().location().rootPaths().toString()
+            return node.metrics().apply("numOutputRows").value() if is_wanted else 0
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def largest_share_of_a_task(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest of the tasks that make them puts out."""
     sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from courselens import open_catalog
 from courselens.jobs.audit_refresh import LibraryFlags
@@ -17,6 +20,7 @@ from courselens.jobs.reports import publish_reports, run_curation
 from courselens.queries import AS_EXPORTED
 from courselens.sources.schemas import SCHEMAS, SourceError
 from courselens.storage.folders import Folder
+from courselens.storage.keyed_table import KeyedTable
 from courselens.storage.publishing import RETIRED
 from courselens.storage.scratch import shared_folder
 from tests.messy_catalog import messy_catalog
@@ -24,8 +28,8 @@ from tests.small_catalog import SETTINGS, TABLES
 from tests.support import Stopped, append_rows, bag, frame, run_sql, specified, stop_at, write_tables
 
 LOGGED_TABLES = [
-    pytest.param(ContentItems, "content_items", "content_items_upsert", id="items"),
-    pytest.param(Placements, "assignments", "placements_merge", id="placements"),
+    pytest.param(ContentItems, "content_items_upsert", id="items"),
+    pytest.param(Placements, "placements_merge", id="placements"),
 ]
 
 
@@ -69,25 +73,37 @@ def test_every_channel_row_is_either_typed_or_quarantined_with_its_raw_values(sp
     assert quarantined.where("problems = ''").isEmpty()
 
 
-@pytest.mark.parametrize("kind, export, query", LOGGED_TABLES)
-def test_log_batches_may_overlap_and_come_in_any_order(spark, catalog, messy_dir, tmp_path, kind, export, query):
+@pytest.mark.parametrize("kind, query", LOGGED_TABLES)
+def test_log_batches_may_overlap_and_come_in_any_order(spark, catalog, messy_dir, tmp_path, kind, query):
     log = catalog.table(kind.log_name).collect()
     Random(1).shuffle(log)
-    table = kind(spark, str(tmp_path))
-    table.start_from(catalog.table(export))
-    for batch in (log[50:], log[:70], log):
+    exports = write_tables(tmp_path / "exports", messy_catalog(seed=2) | {kind.log_name: []})
+    table = kind(open_catalog(spark, exports), str(tmp_path / "table"))
+    table.catch_up()
+    table.apply(frame(spark, log[50:], SCHEMAS[kind.log_name]))
+    table.table.compact()
+    for batch in (log[:70], log):
         table.apply(frame(spark, batch, SCHEMAS[kind.log_name]))
-    assert bag(table.read()) == bag(specified(messy_dir, query))
-    assert table.table.changes(table.table.last_version()).isEmpty()
+        assert bag(table.read()) == bag(specified(messy_dir, query))
 
 
-@pytest.mark.parametrize("kind, export, query", LOGGED_TABLES)
-def test_a_stopped_sync_can_be_run_again(spark, catalog, messy_dir, tmp_path, kind, export, query):
-    inputs = catalog.table(export), catalog.table(kind.log_name)
-    with stop_at(kind, "apply", call=2), pytest.raises(Stopped):
-        kind(spark, str(tmp_path)).sync(*inputs)
-    table = kind(spark, str(tmp_path))
-    assert bag(table.sync(*inputs)) == bag(specified(messy_dir, query))
+@pytest.mark.parametrize("kind, query", LOGGED_TABLES)
+def test_merging_never_reads_the_stored_table(catalog, messy_dir, tmp_path, kind, query):
+    table = kind(catalog, str(tmp_path))
+    with patch.object(KeyedTable, "read", side_effect=AssertionError):
+        table.start().awaitTermination()
+    assert table.table.last_version() == 3
+    wanted = "m9" if kind is ContentItems else "c3"
+    found = table.read(among=frame(catalog.spark, [(wanted,)], f"{kind.found_by[0]} STRING"))
+    assert bag(found) == bag(row for row in bag(specified(messy_dir, query)) if row[0] == wanted) != bag([])
+
+
+@pytest.mark.parametrize("kind, query", LOGGED_TABLES)
+def test_a_stopped_sync_can_be_run_again(catalog, messy_dir, tmp_path, kind, query):
+    with stop_at(kind, "apply", call=2), pytest.raises(StreamingQueryException):
+        kind(catalog, str(tmp_path)).catch_up()
+    table = kind(catalog, str(tmp_path))
+    assert bag(table.catch_up()) == bag(specified(messy_dir, query))
 
     unusable = "content_id IS NULL"
     if kind is Placements:
@@ -105,13 +121,12 @@ def test_arrival_batches_hold_every_entry_once(catalog):
 def test_refreshed_flags_follow_a_growing_log_and_ignore_a_repeat(spark, tmp_path):
     exports = write_tables(tmp_path / "exports", TABLES)
     flags = LibraryFlags(open_catalog(spark, exports, SETTINGS), str(tmp_path / "flags"))
-    flags.store_export()
 
     def refresh(*change_types):
         times = [datetime(2024, 3, 2)] * 2
         changes = [(number, kind, "c3", "q1", "Avaliação", "10", *times) for number, kind in enumerate(change_types)]
-        flags.refresh(frame(spark, changes, SCHEMAS["assignment_changes"]), flags.catalog.content_updates)
-        return bag(flags.changed_findings())
+        append_rows(tmp_path / "exports", "assignment_changes", changes)
+        return bag(flags.catch_up())
 
     outcomes = {"has_unpublished": "opened", "shares_content": "opened", "no_library_content": "closed"}
     added = bag(("c3", rule, outcome) for rule, outcome in outcomes.items())
@@ -126,16 +141,16 @@ def test_a_sync_reads_only_the_log_files_that_are_new(spark, tmp_path, monkeypat
         return number, kind, "c3", "q1", "Aula", "10", datetime(2024, 3, day), datetime(2024, 3, day)
 
     def sync():
-        catalog = open_catalog(spark, exports)
-        merged = Placements(spark, str(tmp_path / "table")).sync(catalog.assignments, catalog.assignment_changes, 1)
+        merged = Placements(open_catalog(spark, exports), str(tmp_path / "table"), periods=1).catch_up()
         return bag(merged.where("change_id IS NOT NULL"))
 
     applied, apply = [], Placements.apply
     monkeypatch.setattr(Placements, "apply", lambda self, batch: applied.append(bag(batch)) or apply(self, batch))
     exports = write_tables(tmp_path / "the exports", TABLES | {"assignment_changes": [change(5, "remove", 5)]})
     assert sync() == bag([])
-    # This one has a lower id than what was applied, and still counts.
+    # This one has a lower id than what was applied, in a file that is dated years back, and still counts.
     append_rows(tmp_path / "the exports", "assignment_changes", [change(2, "add", 6)])
+    os.utime(f"{exports}/assignment_changes.parquet/part-1.parquet", (1e9, 1e9))
     assert sync() == sync() == bag([("c3", "q1", 2, False)])
     assert applied == [bag([change(5, "remove", 5)]), bag([change(2, "add", 6)])]
 
@@ -144,11 +159,10 @@ def test_a_sync_reads_only_the_log_files_that_are_new(spark, tmp_path, monkeypat
 def test_a_stopped_refresh_is_completed_although_the_logs_have_grown(spark, tmp_path, commits_before_the_stop):
     tables, logs = messy_catalog(seed=2), ("assignment_changes", "content_updates")
     exports = write_tables(tmp_path / "exports", tables | {name: tables[name][::2] for name in logs})
-    flags = LibraryFlags(open_catalog(spark, exports), str(tmp_path / "flags"))
-    flags.store_export()
-    with stop_at(Folder, "mark", call=commits_before_the_stop + 1), pytest.raises(Stopped):
-        flags.sync()
+    # The first three writes store the export.
+    with stop_at(KeyedTable, "_write", call=3 + commits_before_the_stop + 1), pytest.raises(StreamingQueryException):
+        LibraryFlags(open_catalog(spark, exports), str(tmp_path / "flags")).catch_up()
     for name in logs:
         append_rows(tmp_path / "exports", name, tables[name][1::2])
-    findings = LibraryFlags(open_catalog(spark, exports), str(tmp_path / "flags")).sync()
+    findings = LibraryFlags(open_catalog(spark, exports), str(tmp_path / "flags")).catch_up()
     assert bag(findings) == bag(specified(exports, "audit_refresh"))

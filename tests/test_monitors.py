@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from courselens import Catalog, open_catalog
+from courselens.jobs.audit_refresh import LibraryFlags
+from courselens.jobs.log_merge import ContentItems, Placements
 from courselens.sources.readers import FolderSource
-from courselens.storage.folders import Folder
+from courselens.storage.keyed_table import KeyedTable
 from courselens.streaming.alerts import TemplateAlerts, WithdrawalAlerts
 from courselens.streaming.certificates import CertificateStatus, DailyCertificates
 from courselens.streaming.drafts import UnpublishedCourses
@@ -27,6 +29,9 @@ QUERIES = {
     TemplateAlerts: "stream_template_alerts",
     EditSessions: "stream_edit_sessions",
     WithdrawalAlerts: "stream_withdrawn_after_placement",
+    ContentItems: "content_items_upsert",
+    Placements: "placements_merge",
+    LibraryFlags: "audit_refresh",
 }
 
 
@@ -66,7 +71,7 @@ def test_monitor_resumes_after_a_stop_between_its_two_tables(hot_spark, tmp_path
     feed.deliver(0, 0.5)
     feed.catch_up(kind)
     feed.deliver(0.4, 1)
-    with stop_at(Folder, "mark", call=2), pytest.raises(StreamingQueryException):
+    with stop_at(KeyedTable, "_write", call=2), pytest.raises(StreamingQueryException):
         feed.catch_up(kind)
     feed.catch_up(kind)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from random import Random
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from courselens.storage.folders import Folder
 from courselens.storage.keyed_table import KeyedTable
 from courselens.storage.publishing import RETIRED, publish
 from courselens.storage.scratch import materialize, materialize_all, scratch_scope, shared_folder
-from tests.support import Stopped, bag, frame, stop_at
+from tests.support import Stopped, bag, executed_plan, frame, rows_scanned, stop_at
 
 
 def test_scratch_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
@@ -45,36 +46,45 @@ def test_a_local_session_without_a_shared_folder_uses_its_warehouse(spark, tmp_p
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key INT, value STRING", ["key"], fold=2)
+    table = KeyedTable(spark, str(tmp_path / "a table"), "key INT, value STRING", ["key"], ["key"], compact_after=5)
     table.create(frame(spark, [(key, "start") for key in range(6)], table.schema))
     return table
 
 
-def test_keyed_table_behaves_like_a_dictionary_through_folds_and_snapshots(spark, table):
+def test_keyed_table_behaves_like_a_dictionary_through_commits_and_snapshots(spark, table):
     random, expected = Random(1), dict.fromkeys(range(6), "start")
-    for version in range(1, 9):
+    for version in range(1, 12):
         changes = {key: random.choice([None, f"v{version}"]) for key in random.sample(range(9), 3)}
         table.commit(frame(spark, changes.items(), table.schema), deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value}
-        if version == 5:
+        if version == 3:
             table.compact()
         for folder in table.superseded_folders():
-            shutil.rmtree(folder, ignore_errors=True)
+            shutil.rmtree(folder.removeprefix("file:"))
         assert bag(table.read()) == bag(expected.items())
     wanted = spark.range(4).select(F.col("id").cast("int").alias("key"))
     assert bag(table.read(among=wanted)) == bag(entry for entry in expected.items() if entry[0] < 4)
-    assert len({file.partition(table.folder.path)[2].split("/")[1] for file in table.read().inputFiles()}) == 3
+    read = {re.search(r"(snapshots|changes)/version=\d+", file)[0] for file in table.read().inputFiles()}
+    assert read == {"snapshots/version=8", "changes/version=9", "changes/version=10", "changes/version=11"}
 
 
-def test_looking_up_one_key_reads_a_small_part_of_the_snapshot_and_of_merged_changes(cluster_spark, tmp_path):
-    table = KeyedTable(cluster_spark, str(tmp_path), "item INT, place INT", ["item", "place"], 4, found_by=["item"])
+@pytest.mark.parametrize("compacted", [False, True])
+def test_spark_prunes_the_snapshot_to_the_partition_of_a_key(spark, cluster_spark, tmp_path, compacted):
+    table, reader = (
+        KeyedTable(session, str(tmp_path), "item INT, place INT", ["item", "place"], found_by=["item"])
+        for session in (cluster_spark, spark)
+    )
     pairs = cluster_spark.range(64_000).select((F.col("id") % 8_000).alias("item"), F.col("id").alias("place"))
-    table.create(pairs.where("place < 60000"))
-    for start in range(60_000, 64_000, 1_000):
-        table.commit(pairs.where(F.col("place").between(start, start + 999)))
-    found = table.read(among=cluster_spark.range(7_000, 7_001).toDF("item"))
-    assert bag(found) == bag((7_000, place) for place in range(7_000, 64_000, 8_000))
-    assert cluster_spark.read.parquet(*found.inputFiles()).count() < 64_000 / 16
+    table.create(pairs.where("place < 63000"))
+    table.commit(pairs.where("place >= 63000"))
+    if compacted:
+        table.compact()
+    # The second session has another number of shuffle partitions than the table was written with.
+    for opened in table, reader:
+        found = opened.read(among=opened.spark.range(7_000, 7_001).toDF("item"))
+        assert bag(found) == bag((7_000, place) for place in range(7_000, 64_000, 8_000))
+        assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(bucket#\d+L IN", executed_plan(found))
+        assert 0 < rows_scanned(found, "/snapshots/") < 64_000 / 16
 
 
 def test_keyed_table_skips_a_repeated_commit(spark, table):
@@ -85,9 +95,9 @@ def test_keyed_table_skips_a_repeated_commit(spark, table):
     assert bag(table.changes(1)) == bag([(0, "first", False)])
 
 
-def test_keyed_table_ignores_a_commit_that_was_stopped_after_writing_its_files(spark, table):
-    with stop_at(Folder, "mark"), pytest.raises(Stopped):
-        table.commit(frame(spark, [(0, "lost")], table.schema))
+def test_keyed_table_ignores_a_commit_that_was_stopped_after_writing_its_files(spark, table, tmp_path):
+    table.commit(frame(spark, [(0, "lost")], table.schema))
+    next(tmp_path.glob("*/changes/*/*/_SUCCESS")).unlink()
     table.commit(frame(spark, [(1, "kept")], table.schema))
     assert bag(table.read().where("key < 2")) == bag([(0, "start"), (1, "kept")])
 
