@@ -41,15 +41,20 @@ def run_curation(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN
 
 def publish_reports(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
     """Publish all four reports, and return a row of totals for each, measured on what was written."""
-    catalog.open_all()
     with scratch_scope(catalog.spark):
-        on_trails, on_courses = concurrently(
-            catalog.spark, partial(_trail_reports, catalog, mode), partial(_curation_reports, catalog, mode)
-        )
-        written = publish(catalog.spark, on_trails | on_courses, output_dir)
+        written = publish(catalog.spark, catalog_reports(catalog, mode), output_dir)
     return reduce(DataFrame.union, (_totals(name, rows) for name, rows in written.items()))
 
 
+def catalog_reports(catalog: Catalog, mode: Mode = Mode.AS_WRITTEN) -> dict[str, DataFrame]:
+    """The four reports by name, from one state of the sources."""
+    catalog.open_all()
+    on_trails, on_courses = concurrently(
+        catalog.spark, partial(_trail_reports, catalog, mode), partial(_curation_reports, catalog, mode)
+    )
+    return on_trails | on_courses
+
+
 def _trail_reports(catalog: Catalog, mode: Mode) -> dict[str, DataFrame]:
     paths = distinct_trail_assessments if mode == Mode.REPAIRED else trail_assessments
     return {"trail_catalog": trail_catalog(catalog), "trail_assessments": paths(catalog)}

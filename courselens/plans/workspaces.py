@@ -29,7 +29,7 @@ def workspace_usage(catalog: Catalog) -> DataFrame:
             F.count_if(F.isnull("channel_count")).alias("unused_items"),
         )
     )
-    workspaces = catalog.workspace_table().select(F.col("channel_id").alias("workspace_id"), "workspace_name")
+    workspaces = catalog.list_table("workspaces").select(F.col("channel_id").alias("workspace_id"), "workspace_name")
     return workspaces.join(usage, "workspace_id", "left").fillna(0)
 
 
@@ -58,7 +58,7 @@ def workspace_overlap(catalog: Catalog) -> DataFrame:
         .agg(F.count("*").alias("courses"))
     )
     # With no courses behind it, the full list makes every pair appear.
-    full_list = catalog.workspace_table().agg(F.collect_list("channel_id"), F.lit(0))
+    full_list = catalog.list_table("workspaces").agg(F.collect_list("channel_id"), F.lit(0))
     together = materialize(
         combinations.union(full_list)
         .withColumn("workspace_1", F.explode("ids"))

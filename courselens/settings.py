@@ -36,6 +36,9 @@ class Settings:
     survey_templates: tuple[SurveyTemplate, ...] | None = None
     audit_date: date = field(default_factory=date.today)
 
+    # The database in which the exports are stored and the reports published.
+    database: str | None = None
+
     # Naming conventions of the platform, all matched ignoring case.
     trail_prefix: str = "TR "
     assessment_marker: str = "Avalia"

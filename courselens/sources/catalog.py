@@ -74,11 +74,14 @@ class Catalog:
             return list(self.settings.survey_templates)
         return [SurveyTemplate(*entry) for entry in self._read_list("survey_templates")]
 
-    def workspace_table(self) -> DataFrame:
-        """:attr:`workspaces` as a table, for results that have a row for every workspace."""
-        if self.settings.workspaces is None:
-            return self.table("workspaces")
-        return self.spark.createDataFrame(self.workspaces, SCHEMAS["workspaces"])
+    def list_table(self, name: str) -> DataFrame:
+        """A settings list as a table, whether it comes from the settings or from the source."""
+        given = {
+            "team_members": self.settings.team_ids and tuple(zip(self.settings.team_ids)),
+            "workspaces": self.settings.workspaces,
+            "survey_templates": self.settings.survey_templates,
+        }[name]
+        return self.table(name) if given is None else self.spark.createDataFrame(list(given), SCHEMAS[name])
 
     def _read_list(self, name: str) -> list[Row]:
         entries = self.table(name).take(MAX_LIST_ENTRIES + 1)

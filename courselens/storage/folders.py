@@ -27,6 +27,11 @@ class Folder:
         """The path with its file system spelt out, for readers that do not know the session's default."""
         return self._files.makeQualified(self._location).toUri().toString()
 
+    @property
+    def full_path(self) -> str:
+        """Like :attr:`uri`, without escapes, as Spark takes paths."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
