@@ -16,7 +16,14 @@ FILE_FORMATS: dict[str, dict] = {
     "orc": {},
     # RFC 4180 with a header. Nothing between the commas is null and "" is the empty string; Spark
     # only keeps the two apart when given a null marker that never occurs.
-    "csv": {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "nullValue": "\0"},
+    "csv": {
+        "header": True,
+        "enforceSchema": False,
+        "multiLine": True,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "nullValue": "\0null\0",
+    },
 }
 
 
