@@ -15,6 +15,8 @@ FIRST_VALID_YEAR = "1753"
 _ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _INTEGER = "[+-]?[0-9]+"
 _DURATION = "[0-9]{2}:[0-5][0-9]"
+_CLOCK_TIME = "[0-9]{1,2}(?:h[0-5][0-9]|:[0-5][0-9](?::00)?)"
+_MINUTE_COUNT = "[0-9]{1,4} min"
 _LOOSE_NUMBER = "[+-]?[$]?[0-9,]*[.]?[0-9]*"
 
 
@@ -61,6 +63,18 @@ def minutes_of(duration: Text) -> Column:
     return F.when(_is_wholly(F.rtrim(duration), _DURATION), hours * 60 + minutes)
 
 
+def readable_minutes(duration: Text) -> Column:
+    """The minutes of a duration that is written as ``1:30``, ``1:30:00``, ``1h30`` or ``90 min``, in any case."""
+    text = F.lower(F.trim(duration))
+    first, second = (F.regexp_extract(text, "([0-9]+).([0-9]*)", group).try_cast("int") for group in (1, 2))
+    return F.when(_is_wholly(text, _CLOCK_TIME), first * 60 + second).when(_is_wholly(text, _MINUTE_COUNT), first)
+
+
+def duration_text(minutes: Column) -> Column:
+    """``minutes`` as ``HH:MM``; null from a hundred hours on."""
+    return F.when(minutes < 100 * 60, F.format_string("%02d:%02d", F.floor(minutes / 60), minutes % 60))
+
+
 def looks_numeric(text: Text) -> Column:
     """A lenient number test that also accepts signs, separators and a currency mark."""
     trimmed = F.trim(text)
