@@ -50,6 +50,10 @@ class OrderedRows:
         """
         return self._with_before(name, value, F.max, F.greatest)
 
+    def written(self, **columns: Column) -> OrderedRows:
+        """The same slices as a scratch table, with more ``columns``. Each running aggregate reads its input thrice."""
+        return replace(self, sliced=materialize(self.sliced.withColumns(columns)))
+
     def _with_before(
         self,
         name: str,
