@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from courselens import queries
 from courselens.jobs.audit_refresh import LibraryFlags
 from courselens.jobs.channel_typing import type_channels
+from courselens.jobs.csv_import import import_csv
+from courselens.jobs.database_run import run_in_database
+from courselens.jobs.fixes import apply_audit_fixes
 from courselens.jobs.log_merge import ContentItems, Placements
 from courselens.jobs.reports import publish_reports, run_curation
 from courselens.jobs.retirement import retire_test_courses
@@ -24,14 +27,17 @@ from courselens.plans.rules import Mode
 from courselens.session import build_session
 from courselens.settings import Settings
 from courselens.sources.catalog import Catalog
+from courselens.sources.csv_records import CsvDialect
 from courselens.sources.readers import FILE_FORMATS, DatabaseSource, FolderSource
 from courselens.sources.schemas import SourceError
+from courselens.storage.database import Database
 from courselens.storage.publishing import publish
 from courselens.storage.scratch import scratch_scope
 from courselens.streaming.alerts import TemplateAlerts, WithdrawalAlerts
 from courselens.streaming.certificates import CertificateStatus, DailyCertificates
 from courselens.streaming.drafts import UnpublishedCourses
 from courselens.streaming.sessions import EditSessions
+from courselens.streaming.stale_tests import StaleTestAlerts
 
 MONITORS = {
     "daily-certificates": DailyCertificates,
@@ -40,6 +46,7 @@ MONITORS = {
     "template-alerts": TemplateAlerts,
     "edit-sessions": EditSessions,
     "withdrawal-alerts": WithdrawalAlerts,
+    "stale-test-alerts": StaleTestAlerts,
 }
 
 
@@ -71,6 +78,26 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
     publish_reports(_catalog(spark, arguments), arguments.output, arguments.rules).show(truncate=False)
 
 
+def _store(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the exports as tables of a database, and publish the four reports there as views."""
+    catalog = _catalog(spark, arguments)
+    database = Database(spark, arguments.database or catalog.settings.database or "courselens", arguments.output)
+    run_in_database(catalog, database, arguments.rules).show(truncate=False)
+
+
+def _import(spark: SparkSession, arguments: Namespace) -> None:
+    """Load the exports from CSV files, and quarantine the records with too few or too many fields."""
+    line_end = "\r\n" if arguments.crlf else "\n"
+    dialect = CsvDialect(not arguments.no_header, arguments.separator, line_end, arguments.encoding)
+    import_csv(spark, arguments.input, arguments.output, dialect).show(truncate=False)
+
+
+def _fix(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the catalog with survey templates replaced by clones and readable durations as HH:MM."""
+    changes = apply_audit_fixes(_catalog(spark, arguments), arguments.output)
+    changes.groupBy("rule_name").sum("changed_rows").show()
+
+
 def _curate(spark: SparkSession, arguments: Namespace) -> None:
     """Publish the content listing and the course audit."""
     run_curation(_catalog(spark, arguments), arguments.output, arguments.rules).show(truncate=False)
@@ -131,6 +158,11 @@ def _parser() -> ArgumentParser:
     common.add_argument("--audit-date", type=date.fromisoformat, help="YYYY-MM-DD; today by default")
     common.add_argument("--settings", type=Path, help="JSON file that overrides the default settings")
     common.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    dialect = ArgumentParser(add_help=False)
+    dialect.add_argument("--no-header", action="store_true", help="the files start with a record")
+    dialect.add_argument("--separator", default=CsvDialect.separator, help="between the fields")
+    dialect.add_argument("--crlf", action="store_true", help="records end in a carriage return and a line feed")
+    dialect.add_argument("--encoding", default=CsvDialect.encoding, help="of the files")
     source = ArgumentParser(add_help=False)
     source.add_argument("--format", choices=[*FILE_FORMATS, "database"], default="parquet", help="of the input")
     rules = ArgumentParser(add_help=False)
@@ -145,6 +177,9 @@ def _parser() -> ArgumentParser:
         return command
 
     add("publish", _publish, source, rules)
+    add("store", _store, source, rules).add_argument("--database", help="its name; courselens by default")
+    add("import", _import, dialect)
+    add("fix", _fix, source)
     add("curate", _curate, source, rules)
     add("validate", _validate, source)
     add("retire", _retire, source)

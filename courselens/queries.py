@@ -7,13 +7,15 @@ Jobs and monitors write to ``output_dir``, and resume from it; without one they
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courselens.jobs import reports, retirement, transcripts
+from courselens.jobs import fixes, reports, retirement, transcripts
 from courselens.jobs.audit_refresh import LibraryFlags
 from courselens.jobs.channel_typing import type_channels
+from courselens.jobs.database_run import run_in_database
 from courselens.jobs.log_merge import ContentItems, Placements
 from courselens.models import categories, durations, topics, trail_suggestions
 from courselens.plans import assessment_reach as reach_plans
@@ -31,6 +33,7 @@ from courselens.plans import (
     history,
     library,
     listing,
+    periods,
     profiles,
     quality,
     scope,
@@ -42,11 +45,13 @@ from courselens.plans import trail_catalog as trail_report
 from courselens.plans.rules import Mode
 from courselens.settings import Settings
 from courselens.sources.catalog import open_catalog
+from courselens.storage.database import Database
 from courselens.storage.scratch import scratch_path
 from courselens.streaming.alerts import TemplateAlerts, WithdrawalAlerts
 from courselens.streaming.certificates import CertificateStatus, DailyCertificates
 from courselens.streaming.drafts import UnpublishedCourses
 from courselens.streaming.sessions import EditSessions
+from courselens.streaming.stale_tests import StaleTestAlerts
 
 AS_EXPORTED = Settings(audit_date=date(2024, 3, 1))
 
@@ -423,6 +428,11 @@ def placed_while_unpublished(spark: SparkSession, folder: str, settings: Setting
     return history.placed_while_unpublished(open_catalog(spark, folder, settings))
 
 
+def finding_periods(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The periods in which each of the team's courses broke a library rule."""
+    return periods.finding_periods(open_catalog(spark, folder, settings))
+
+
 # Jobs
 
 
@@ -440,6 +450,21 @@ def publish_catalog_reports(
     return reports.publish_reports(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
 
 
+def catalog_database_run(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
+    """Totals of the exports and the four reports, after storing them in the settings' database or a new one."""
+    database = Database(spark, settings.database or f"courselens_{uuid.uuid4().hex}", output_dir or scratch_path(spark))
+    return run_in_database(open_catalog(spark, folder, settings), database)
+
+
+def apply_audit_fixes(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
+    """The survey templates and durations that were mended, after writing the corrected catalog."""
+    return fixes.apply_audit_fixes(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
+
+
 def typed_channels(
     spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
 ) -> DataFrame:
@@ -527,6 +552,13 @@ def stream_withdrawn_after_placement(
     return WithdrawalAlerts(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
 
 
+def stream_stale_test_alerts(
+    spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
+) -> DataFrame:
+    """The team's test courses that have become stale by the latest day in the change log."""
+    return StaleTestAlerts(open_catalog(spark, folder, settings), output_dir or scratch_path(spark)).catch_up()
+
+
 # Models
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from courselens import cli, specifications
+from courselens.sources.schemas import EXPORTS
 from tests.small_catalog import SETTINGS, TABLES
 from tests.support import bag, write_tables
 
@@ -34,6 +35,7 @@ def test_publish_applies_the_settings_the_date_and_the_form_of_the_rules(run, tm
     [
         (["curate"], ["course_audit", "course_content_listing"]),
         (["validate"], ["quarantined_channels", "typed_channels"]),
+        (["fix"], ["catalog", "changes"]),
         (["sync"], ["content_items", "library_flags", "placements"]),
         (["monitor", "daily-certificates"], ["checkpoint", "result"]),
         (["query", "cover_check"], ["cover_check"]),
@@ -45,6 +47,20 @@ def test_command_writes_its_folders(run, tmp_path, command, folders):
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == folders
 
 
+def test_stored_exports_can_be_read_back_as_a_database(spark, run, tmp_path):
+    assert run("store", "--database", "from_the_command_line", "--output", str(tmp_path / "database")) == 0
+    assert run("curate", "--format", "database", "--input", "from_the_command_line") == 0
+    assert bag(pq.read_table(tmp_path / "out/course_audit")) == bag(spark.table("from_the_command_line.course_audit"))
+
+
+def test_import_takes_the_dialect_of_the_files(run, tmp_path):
+    for table in EXPORTS:
+        (tmp_path / "exports" / f"{table}.csv").write_bytes("c1;AÇÃO\r\n".encode("latin-1"))
+    assert run("import", "--no-header", "--separator", ";", "--crlf", "--encoding", "ISO-8859-1") == 0
+    assert bag(pq.read_table(tmp_path / "out/visibility.parquet")) == bag([("c1", "AÇÃO")])
+    assert pq.read_table(tmp_path / "out/quarantine").num_rows == 5
+
+
 def test_an_absent_table_ends_with_a_message_and_no_output(run, tmp_path, capsys):
     assert run("publish", "--input", str(tmp_path / "nowhere")) == 1
     assert "table assignments cannot be read" in capsys.readouterr().err

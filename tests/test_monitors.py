@@ -17,6 +17,7 @@ from courselens.streaming.alerts import TemplateAlerts, WithdrawalAlerts
 from courselens.streaming.certificates import CertificateStatus, DailyCertificates
 from courselens.streaming.drafts import UnpublishedCourses
 from courselens.streaming.sessions import EditSessions
+from courselens.streaming.stale_tests import StaleTestAlerts
 from tests.messy_catalog import messy_catalog
 from tests.support import append_rows, bag, specified, stop_at, write_tables
 
@@ -29,6 +30,7 @@ QUERIES = {
     TemplateAlerts: "stream_template_alerts",
     EditSessions: "stream_edit_sessions",
     WithdrawalAlerts: "stream_withdrawn_after_placement",
+    StaleTestAlerts: "stream_stale_test_alerts",
     ContentItems: "content_items_upsert",
     Placements: "placements_merge",
     LibraryFlags: "audit_refresh",
