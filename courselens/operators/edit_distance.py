@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup, spread_join
+from courselens.operators.key_bounds import KeyBound, materialize_with_bounds, sketched, stated
 from courselens.session import shuffle_partitions
-from courselens.storage.scratch import materialize
 
 MAX_DISTANCE = 2
 
@@ -39,11 +39,13 @@ def close_texts(texts: DataFrame, text: str, crowd: int = 256) -> DataFrame:
         .withColumn("anchor", F.col("surplus") == 0)
     )
     is_crowded = (F.col("anchors") > crowd) & (F.length("rest") - F.col("surplus") > MAX_DISTANCE)
-    settled = []
+    settled, per_bucket, most_anchors = [], KeyBound(0), KeyBound(0)
+    measures = sketched("bucket", where=~is_crowded), stated(F.when(~is_crowded, F.col("anchors")))
     while not settled or not pending.isEmpty():
         # Spark would size the tasks by the rows before they multiply.
         spread_out = pending.repartition(shuffle_partitions(texts.sparkSession), "text")
-        bucketed = materialize(_in_shared_buckets(_split_buckets(spread_out)))
+        bucketed, rows, anchors = materialize_with_bounds(_in_shared_buckets(_split_buckets(spread_out)), *measures)
+        per_bucket, most_anchors = per_bucket + rows, most_anchors + anchors
         settled.append(bucketed.where(~is_crowded))
         pending = bucketed.where(is_crowded)
 
@@ -51,7 +53,7 @@ def close_texts(texts: DataFrame, text: str, crowd: int = 256) -> DataFrame:
     anchors = members.where("anchor").select("bucket", "text", "parities").toDF("bucket", "other", "other_parities")
     may_be_close = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * MAX_DISTANCE
     return (
-        spread_join(members.select("bucket", "text", "parities"), anchors, "bucket")
+        spread_join(members.select("bucket", "text", "parities"), anchors, "bucket", (per_bucket, most_anchors))
         .where(may_be_close & (F.col("text") != F.col("other")))
         .select(
             F.least("text", "other").alias("text_1"),

@@ -8,13 +8,15 @@ few rows that multiply, which Spark cannot see; :func:`spread_join` measures tha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.operators.copies import repeat_rows
-from courselens.session import pairs_per_task, shuffle_partitions
-from courselens.storage.scratch import materialize, materialize_all
+from courselens.operators.key_bounds import KeyBound, materialize_with_bounds, sketched
+from courselens.session import concurrently, pairs_per_task, shuffle_partitions
+from courselens.storage.scratch import materialize
 
 _ANY_NUMBER = 2**31 - 1
 _BROADCAST_KEYS = 10_000
@@ -64,16 +66,19 @@ def even_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     return left.join(right, keys)
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, on: Keys, bounds: Sequence[KeyBound] = ()) -> DataFrame:
     """Many-to-many inner join that spreads the output of each hot key over many tasks.
 
     The pairs of a hot key form a grid. Each left row is hashed to one band and copied along it,
     each right row likewise to one stripe, so every pair meets in exactly one cell. Other keys are
     joined as they are. Both sides are read repeatedly, so pass tables or materialized results. Equal
     rows hash alike; :func:`bag_join` is for sides that may have many of those.
+
+    Finding the hot keys takes a job, unless the ``bounds`` of the two sides show that there is none.
     """
     keys = _as_list(on)
-    hot = hot_keys(left, right, keys)
+    is_even = bool(bounds) and KeyBound.most_pairs(*bounds) <= pairs_per_task(left.sparkSession)
+    hot = None if is_even else hot_keys(left, right, keys)
     if hot is None:
         return even_join(left, right, keys)
     grids = _grids(hot, keys)
@@ -88,8 +93,10 @@ def bag_join(left: DataFrame, right: DataFrame, on: Keys, keep_unmatched: bool =
     Repeats are counted before the join and written out after it. Each side is read once.
     """
     keys = _as_list(on)
-    left, right = materialize_all(_counted(left, "_left_copies"), _counted(right.dropna(subset=keys), "_right_copies"))
-    joined = spread_join(left, right, keys)
+    sides = _counted(left, "_left_copies"), _counted(right.dropna(subset=keys), "_right_copies")
+    writes = (partial(materialize_with_bounds, side, sketched(*keys)) for side in sides)
+    (left, right), bounds = zip(*concurrently(left.sparkSession, *writes))
+    joined = spread_join(left, right, keys, bounds)
     if keep_unmatched:
         unmatched = lookup(left, right.select(keys).distinct(), keys, "left_anti")
         joined = joined.unionByName(unmatched.withColumn("_right_copies", F.lit(1)), allowMissingColumns=True)
@@ -97,7 +104,9 @@ def bag_join(left: DataFrame, right: DataFrame, on: Keys, keep_unmatched: bool =
     return repeat_rows(joined.drop("_left_copies", "_right_copies"), "_copies", "_number").drop("_number")
 
 
-def ordered_pairs(rows: DataFrame, within: Keys, by: str, or_equal: bool = False) -> DataFrame:
+def ordered_pairs(
+    rows: DataFrame, within: Keys, by: str, or_equal: bool = False, bound: KeyBound | None = None
+) -> DataFrame:
     """Pairs of rows with equal ``within`` keys, the one with the lower ``by`` value first.
 
     With ``or_equal`` a row is also paired with itself. The other columns get the suffixes ``_1``
@@ -110,7 +119,8 @@ def ordered_pairs(rows: DataFrame, within: Keys, by: str, or_equal: bool = False
         for side in (1, 2)
     )
     lower, higher = F.col(f"{by}_1"), F.col(f"{by}_2")
-    return spread_join(first, second, keys).where(lower <= higher if or_equal else lower < higher)
+    pairs = spread_join(first, second, keys, (bound, bound) if bound else ())
+    return pairs.where(lower <= higher if or_equal else lower < higher)
 
 
 def _counted(rows: DataFrame, copies: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup, spread_join
+from courselens.operators.key_bounds import KeyBound, materialize_with_bounds, sketched, stated
 from courselens.storage.scratch import materialize
 
 # Items of equal frequency are ranked among themselves in this many classes, by hash.
@@ -38,13 +39,16 @@ class DistinctSets:
     items: DataFrame
     """One row per ``set_id`` and ``item``, with ``set_size`` and the number of ``copies``."""
 
+    owners_per_set: KeyBound
+    items_per_set: KeyBound
+
     @classmethod
     def of(cls, members: DataFrame, owner: str, item: str) -> DistinctSets:
         """Collapse the distinct, non-null ``owner`` and ``item`` pairs of ``members``, which is read repeatedly."""
         members = members.select(owner, F.col(item).alias("item"))
         owners = fingerprints(members, owner, "item")
-        items = lookup(members, owners, owner).groupBy("set_id", "set_size", "item")
-        return cls(owners, materialize(items.agg(F.count("*").alias("copies"))))
+        items = lookup(members, owners, owner).groupBy("set_id", "set_size", "item").agg(F.count("*").alias("copies"))
+        return cls(owners, *materialize_with_bounds(items, stated("copies"), stated("set_size")))
 
 
 def containing(sets: DistinctSets, containers: DataFrame, container: str, item: str) -> DataFrame:
@@ -62,10 +66,11 @@ def containing(sets: DistinctSets, containers: DataFrame, container: str, item:
         .groupBy("set_id")
         .agg(F.min(F.struct("frequency", "item"))["item"].alias("item"))
     )
-    candidates = materialize(spread_join(materialize(rarest), offered, "item").drop("item"))
+    candidates = spread_join(materialize(rarest), offered, "item").drop("item")
+    candidates, per_set = materialize_with_bounds(candidates, sketched("set_id"))
     needed = sets.items.select("set_id", "set_size", "item")
     return (
-        spread_join(candidates, needed, "set_id")
+        spread_join(candidates, needed, "set_id", (per_set, sets.items_per_set))
         .join(offered, [container, "item"], "left_semi")
         .groupBy("set_id", container, "set_size")
         .agg(F.count("*").alias("found"))
@@ -81,19 +86,22 @@ def similar_sets(sets: DistinctSets, threshold: Fraction) -> DataFrame:
     must share one of their rarest items, so only those are joined (prefix filtering, after Xiao et
     al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
     """
-    probes = materialize(_prefixes(sets.items, threshold))
     # The smaller set of a pair must overlap by more, so it gets by with a shorter prefix.
-    keys = probes.where(_can_overlap_by(2 * threshold / (1 + threshold)))
+    is_key = _can_overlap_by(2 * threshold / (1 + threshold))
+    measures = sketched("item", where=is_key), sketched("item")
+    probes, *per_item = materialize_with_bounds(_prefixes(sets.items, threshold), *measures)
+    keys = probes.where(is_key)
     smaller, larger = (
         side.select("item", F.col("set_id").alias(f"set_id_{n}"), F.col("set_size").alias(f"size_{n}"))
         for n, side in ((1, keys), (2, probes))
     )
     size_1, size_2 = F.col("size_1"), F.col("size_2")
     in_order = (size_1 < size_2) | ((size_1 == size_2) & (F.col("set_id_1") < F.col("set_id_2")))
-    candidates = spread_join(smaller, larger, "item").where(in_order & _is_share(size_1, size_2, threshold))
+    candidates = spread_join(smaller, larger, "item", per_item).where(in_order & _is_share(size_1, size_2, threshold))
+    candidates, per_set = materialize_with_bounds(candidates.drop("item").distinct(), sketched("set_id_1"))
     items_1, items_2 = (sets.items.select(F.col("set_id").alias(f"set_id_{n}"), "item") for n in (1, 2))
     return (
-        spread_join(materialize(candidates.drop("item").distinct()), items_1, "set_id_1")
+        spread_join(candidates, items_1, "set_id_1", (per_set, sets.items_per_set))
         .join(items_2, ["set_id_2", "item"], "left_semi")
         .groupBy("set_id_1", "set_id_2", "size_1", "size_2")
         .agg(F.count("*").alias("shared_items"))

@@ -6,16 +6,20 @@ and through the course's external id to every assessment held under that id.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.text import contains, is_one_of, unquote
 from courselens.operators.copies import repeat_rows
 from courselens.operators.joins import lookup, spread_join
+from courselens.operators.key_bounds import materialize_with_bounds, sketched
 from courselens.plans.kinds import has_teaching_name
 from courselens.plans.scope import scoped_course_rows, scoped_trail_rows
+from courselens.session import concurrently
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize, materialize_all
+from courselens.storage.scratch import materialize
 
 _PATH_COLUMNS = (
     "trail_external_id",
@@ -80,25 +84,30 @@ def _weighted_paths(catalog: Catalog) -> DataFrame:
     Repeats are counted before each join and multiplied after it. Courses without an assessment are
     dropped before they meet the trails, so no join gives more rows than the report has.
     """
-    has_content = F.isnotnull("content_id")
-    courses, trails = materialize_all(
-        _counted_content(scoped_course_rows(catalog).where(has_content), "course"),
-        _counted_content(scoped_trail_rows(catalog).where(has_content), "trail"),
-    )
-    endings = materialize(_assessments_by_course(catalog, courses))
-    lessons = lookup(
-        courses.where(has_teaching_name(catalog.settings)),
-        endings.select("course_external_id").distinct(),
-        "course_external_id",
-        "left_semi",
+    has_content, is_teaching = F.isnotnull("content_id"), has_teaching_name(catalog.settings)
+    courses = _counted_content(scoped_course_rows(catalog).where(has_content), "course")
+    trails = _counted_content(scoped_trail_rows(catalog).where(has_content), "trail")
+    (trails, courses), by_item = zip(
+        *concurrently(
+            catalog.spark,
+            partial(materialize_with_bounds, trails, sketched("content_id")),
+            partial(materialize_with_bounds, courses, sketched("content_id", where=is_teaching)),
+        )
     )
+    by_course = sketched("course_external_id")
+    endings, endings_bound = materialize_with_bounds(_assessments_by_course(catalog, courses), by_course)
+    assessed = endings.select("course_external_id").distinct()
+    lessons = lookup(courses.where(is_teaching), assessed, "course_external_id", "left_semi")
     links = spread_join(
         trails.withColumnRenamed("content_name", "trail_content_name"),
         lessons.withColumnRenamed("content_name", "course_content_name"),
         "content_id",
+        by_item,
     )
+    links, links_bound = materialize_with_bounds(links, by_course)
+    paths = spread_join(links, endings, "course_external_id", (links_bound, endings_bound))
     copies = F.col("trail_copies") * F.col("course_copies") * F.col("assessment_copies")
-    return spread_join(materialize(links), endings, "course_external_id").select(*_PATH_COLUMNS, copies.alias("copies"))
+    return paths.select(*_PATH_COLUMNS, copies.alias("copies"))
 
 
 def _counted_content(scoped_rows: DataFrame, kind: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from courselens.functions.text import is_missing, name_key, unquote
 from courselens.operators.edit_distance import close_texts
 from courselens.operators.graphs import linked_groups
 from courselens.operators.joins import lookup, ordered_pairs, spread_join
+from courselens.operators.key_bounds import materialize_with_bounds, sketched
 from courselens.operators.sets import DistinctSets, fingerprints, similar_sets
 from courselens.plans.evidence import certificate_evidence, names_by_external_id, with_evidence
 from courselens.plans.kinds import course_ids, course_rows, held_items, teaching_items
 from courselens.plans.profiles import scoped_course_identities
 from courselens.plans.scope import course_scope
+from courselens.session import concurrently
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize, materialize_all
+from courselens.storage.scratch import materialize
 
 
 def same_name_pairs(catalog: Catalog) -> DataFrame:
@@ -25,8 +28,9 @@ def same_name_pairs(catalog: Catalog) -> DataFrame:
 
     A name used n times gives n(n-1)/2 rows. :func:`same_name_groups` says the same in n rows.
     """
-    names = materialize(names_by_external_id(course_rows(catalog), course_scope(catalog)))
-    pairs = ordered_pairs(names, "name_key", "external_id")
+    names = names_by_external_id(course_rows(catalog), course_scope(catalog))
+    names, bound = materialize_with_bounds(names, sketched("name_key"))
+    pairs = ordered_pairs(names, "name_key", "external_id", bound=bound)
     return pairs.select("external_id_1", "external_id_2", "name_1", "name_2")
 
 
@@ -70,10 +74,15 @@ def similar_content_courses(catalog: Catalog, threshold: Fraction = Fraction(7,
     sets = DistinctSets.of(materialize(held_items(catalog, course_ids(catalog))), "channel_id", "content_id")
     copied = sets.items.where(F.col("copies") > 1).select("set_id", "set_size").distinct()
     with_itself = copied.select("set_id", "set_id", "set_size", "set_size")
-    owners, pairs = materialize_all(sets.owners, similar_sets(sets, threshold).union(with_itself))
-    for side in (1, 2):
+    pairs = similar_sets(sets, threshold).union(with_itself)
+    owners, (pairs, per_first, per_second) = concurrently(
+        catalog.spark,
+        partial(materialize, sets.owners),
+        partial(materialize_with_bounds, pairs, sketched("set_id_1"), sketched("set_id_2")),
+    )
+    for side, bound in (1, per_first), (2, per_second.fanned_out(sets.owners_per_set)):
         courses = owners.select(F.col("set_id").alias(f"set_id_{side}"), F.col("channel_id").alias(f"id_{side}"))
-        pairs = spread_join(pairs, courses, f"set_id_{side}")
+        pairs = spread_join(pairs, courses, f"set_id_{side}", (bound, sets.owners_per_set))
     return pairs.where((F.col("set_id_1") != F.col("set_id_2")) | (F.col("id_1") < F.col("id_2"))).select(
         F.least("id_1", "id_2").alias("course_1"),
         F.greatest("id_1", "id_2").alias("course_2"),

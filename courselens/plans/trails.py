@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.text import flag
 from courselens.operators.joins import lookup, spread_join
+from courselens.operators.key_bounds import materialize_with_bounds, sketched
 from courselens.operators.reach import reach
 from courselens.operators.sets import DistinctSets, containing
 from courselens.plans.certificates import learners_by_channel
@@ -36,7 +37,7 @@ class TrailContents:
 
     @classmethod
     def of(cls, catalog: Catalog) -> TrailContents:
-        items = _course_and_trail_items(catalog)
+        items = materialize(_course_and_trail_items(catalog))
         sets = DistinctSets.of(items.where("is_course"), "channel_id", "content_id")
         also_trails = items.where("is_course AND is_trail").select("channel_id", F.col("channel_id").alias("own_id"))
         courses, supersets = materialize_all(
@@ -51,10 +52,11 @@ class TrailContents:
 
 def trail_course_coverage(catalog: Catalog) -> DataFrame:
     """Every trail and course with teaching items in common, and what share of the course those are."""
-    items = _course_and_trail_items(catalog)
+    measures = (sketched("content_id", where=F.col(kind)) for kind in ("is_trail", "is_course"))
+    items, *per_item = materialize_with_bounds(_course_and_trail_items(catalog), *measures)
     trails, courses = _items_of(items, "trail"), _items_of(items, "course")
     shared = (
-        spread_join(trails, courses, "content_id")
+        spread_join(trails, courses, "content_id", per_item)
         .where(F.col("trail_id") != F.col("course_id"))
         .groupBy("trail_id", "course_id")
         .agg(F.count("*").alias("shared_items"))
@@ -146,7 +148,7 @@ def trail_completion(catalog: Catalog) -> DataFrame:
 
 def _course_and_trail_items(catalog: Catalog) -> DataFrame:
     kinds = channel_kinds(catalog).where("is_course OR is_trail").drop("is_class")
-    return materialize(teaching_items(catalog, kinds))
+    return teaching_items(catalog, kinds)
 
 
 def _items_of(items: DataFrame, kind: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -94,6 +95,18 @@ def rows_scanned(rows: DataFrame, path_part: str) -> int:
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def jobs_run_by(function: Callable, rows: DataFrame, *arguments) -> int:
+    """How many Spark jobs it takes to call ``function``."""
+    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        function(rows, *arguments)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def largest_share_of_a_task(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest of the tasks that make them puts out."""
     sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from courselens.operators import joins
 from courselens.operators.copies import repeat_rows
+from courselens.operators.key_bounds import KeyBound, materialize_with_bounds, sketched, stated
 from courselens.operators.ranking import first_per_key, last_per_key, top_per_key
 from courselens.operators.sequences import OrderedRows
-from tests.support import bag, executed_plan, frame, largest_share_of_a_task
+from courselens.storage.scratch import materialize
+from tests.support import bag, executed_plan, frame, jobs_run_by, largest_share_of_a_task
 
 
 def skewed_rows(spark):
@@ -76,6 +78,39 @@ def test_a_key_without_partners_is_hot_if_its_own_rows_are_too_many(hot_spark):
     assert bag(joins.hot_keys(left, right, "key")) == bag([(2, 1, 7)])
 
 
+def test_bounds_cost_no_job_and_spare_the_counting_one(spark):
+    rows = skewed_rows(spark).where("key > 0")
+    assert jobs_run_by(materialize_with_bounds, rows, sketched("key")) == jobs_run_by(materialize, rows)
+    left, bound = materialize_with_bounds(rows, sketched("key"))
+    right = left.withColumnRenamed("value", "other")
+    assert jobs_run_by(joins.spread_join, left, right, "key", (bound, bound)) == 0
+    assert jobs_run_by(joins.spread_join, left, right, "key") > 0
+    assert joins.spread_join(left, right, "key", (bound, bound)).count() == 999 * 20 * 20
+
+
+def test_bounds_that_leave_room_for_a_hot_key_still_have_it_spread(cluster_spark):
+    left, sketch = materialize_with_bounds(skewed_rows(cluster_spark), sketched("key"))
+    thrice = cluster_spark.range(3000).select("id", (F.col("id") % 1000).alias("key"), F.lit(3).alias("rows"))
+    right, three = materialize_with_bounds(thrice, stated("rows"))
+    assert largest_share_of_a_task(joins.spread_join(left, right, "key", (sketch, three))) < 0.15
+
+
+def test_a_bound_is_never_below_the_truth_and_tells_the_hot_keys_of_two_sides_apart(spark):
+    rows = skewed_rows(spark).withColumns({"shifted": F.col("key") + 1, "nulled": F.nullif("key", F.lit(0))})
+    measures = sketched("key"), sketched("shifted"), sketched("nulled"), sketched("key", where=F.col("key") > 0)
+    _, hot, shifted, nulled, filtered = materialize_with_bounds(rows, *measures)
+    assert 10_020**2 <= hot.most_pairs(hot) < 1.1 * 10_020**2
+    assert 10_020 * 20 <= hot.most_pairs(shifted) < 10_020 * 100
+    assert 20**2 <= nulled.most_pairs(filtered) <= 80**2
+    assert (hot + hot).fanned_out(KeyBound(5)).most_pairs(KeyBound(0)) >= 2 * 10_020 * 5
+
+
+@pytest.mark.parametrize("condition", ["false", "id < 0", "id IN (SELECT -1 - id FROM range(3))"])
+def test_an_empty_table_has_bounds_too(spark, condition):
+    written, *bounds = materialize_with_bounds(spark.range(9).distinct().where(condition), sketched("id"), stated("id"))
+    assert written.isEmpty() and KeyBound.most_pairs(*bounds) == 1
+
+
 def test_ordered_pairs_stay_within_their_group(any_spark):
     unpaired = [("b", 9), ("a", None), (None, 1), (None, 2)]
     rows = frame(any_spark, [("a", n) for n in range(5)] + unpaired, "key STRING, n INT")

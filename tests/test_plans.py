@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from courselens import Catalog, queries
+from courselens.operators import joins
 from courselens.plans.kinds import course_ids, held_items
 from courselens.sources.readers import DatabaseSource
 
@@ -62,6 +63,15 @@ def test_trails_are_joined_to_courses_once(plans):
     assert len(re.findall(r"SortMergeJoin \[content_id#\d+\], \[content_id#", plans(queries.trail_assessments))) == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.trail_assessments, queries.scoped_courses, queries.similar_content_courses, queries.near_duplicate_names],
+)
+def test_bounds_from_the_writes_spare_every_counting_job(spark, sample_dir, query):
+    with patch.object(joins, "hot_keys", side_effect=AssertionError):
+        query(spark, sample_dir)
+
+
 def test_a_rule_reads_only_the_columns_it_needs(plans):
     plan = plans(queries.stale_test_check)
     assert columns_read(plan, "channels") == {"channel_id", "creator_id", "created_at"}
