@@ -12,7 +12,7 @@ from courselens.operators.joins import lookup
 from courselens.plans import evidence
 from courselens.plans.library import in_library, is_survey, is_survey_template
 from courselens.plans.listing import list_content
-from courselens.plans.profiles import PROFILE_COLUMNS, channel_details, course_headers, identities_in, profiles_of
+from courselens.plans.profiles import PROFILE_COLUMNS, channel_details, course_headers, identities_in, with_details
 from courselens.plans.rules import AUDIT_RULES, Mode, flag_of, has_unpublished
 from courselens.sources.catalog import Catalog
 from courselens.storage.scratch import materialize_all
@@ -27,7 +27,8 @@ class Curation:
 
     catalog: Catalog
     headers: DataFrame
-    profiles: DataFrame
+    courses: DataFrame
+    details: DataFrame
     held: DataFrame
     surveys: DataFrame
 
@@ -35,9 +36,10 @@ class Curation:
     def of(cls, catalog: Catalog) -> Curation:
         catalog.open_all()
         headers, details = materialize_all(course_headers(catalog), channel_details(catalog))
-        courses = details.select("channel_id").join(headers, "channel_id", "left_semi")
-        profiles, contents = materialize_all(
-            profiles_of(catalog, identities_in(headers), details), _library_items_and_surveys(catalog, courses)
+        scoped = details.select("channel_id")
+        courses, contents = materialize_all(
+            identities_in(headers).join(scoped, "channel_id", "left_semi"),
+            _library_items_and_surveys(catalog, scoped.join(headers, "channel_id", "left_semi")),
         )
         surveys = (
             contents.where(F.col("survey_rows") > 0)
@@ -47,11 +49,11 @@ class Curation:
                 F.sum(F.when(is_survey_template(catalog), F.col("survey_rows"))).alias("template_rows"),
             )
         )
-        return cls(catalog, headers, profiles, contents.where(F.isnotnull("placements")), surveys)
+        return cls(catalog, headers, courses, details, contents.where(F.isnotnull("placements")), surveys)
 
     def content_listing(self) -> DataFrame:
         """One row per library placement in a course; a course without any keeps one row."""
-        return list_content(self.profiles, self.held)
+        return list_content(self.courses, self.held)
 
     def audit(self, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
         """One row per course: its profile, a flag per rule, and whom to ask about its drafts."""
@@ -62,14 +64,13 @@ class Curation:
 
     def evidence(self, modes: Collection[Mode]) -> DataFrame:
         """The profiles with everything that the rules read in the given ``modes``."""
-        courses = self.profiles.select("channel_id", "channel_external_id", "course_name")
+        courses = self.courses
         if Mode.AS_WRITTEN in modes:
-            courses = evidence.with_later_namesake(courses, evidence.names_by_external_id(self.headers, self.profiles))
+            courses = evidence.with_later_namesake(courses, evidence.names_by_external_id(self.headers, self.courses))
         if Mode.REPAIRED in modes:
-            courses = evidence.with_same_name_courses(courses, self.profiles)
+            courses = evidence.with_same_name_courses(courses, self.courses)
         return evidence.with_evidence(
-            self.profiles,
-            courses.drop("channel_external_id", "course_name"),
+            with_details(self.catalog, courses, self.details),
             evidence.certificate_evidence(self.catalog),
             self.surveys,
             evidence.content_evidence(self.held),

@@ -83,11 +83,10 @@ def channel_details(catalog: Catalog, through: str = _DETAILS[-1]) -> DataFrame:
 
 def course_profiles(catalog: Catalog) -> DataFrame:
     """One row per course of the team, whatever the order and repetition of the source rows."""
-    return profiles_of(catalog, course_identities(catalog), channel_details(catalog))
+    return with_details(catalog, course_identities(catalog), channel_details(catalog)).select(*PROFILE_COLUMNS)
 
 
-def profiles_of(catalog: Catalog, identities: DataFrame, details: DataFrame) -> DataFrame:
-    """:func:`course_profiles` from its two halves."""
-    courses = identities.join(details, "channel_id")
-    named = with_person_name(courses, catalog, "creator_id", "creator_name")
-    return named.fillna({"creator_name": UNKNOWN_NAME}).select(*PROFILE_COLUMNS)
+def with_details(catalog: Catalog, courses: DataFrame, details: DataFrame) -> DataFrame:
+    """Those of ``courses`` that have :func:`channel_details`, with these and their ``creator_name``."""
+    named = with_person_name(courses.join(details, "channel_id"), catalog, "creator_id", "creator_name")
+    return named.fillna({"creator_name": UNKNOWN_NAME})
