@@ -20,7 +20,7 @@ def tidy_segments(profile_ids: Text) -> Column:
 
 def pieces_of(text: Text, separator: str) -> Column:
     """Every piece of a list, trimmed and lower-cased, empty and repeated ones included."""
-    return F.transform(F.split(text, separator), name_key)
+    return F.transform(F.split(text, separator), lambda piece: name_key(piece))
 
 
 def entries_of(text: Text) -> Column:

@@ -25,9 +25,9 @@ def unquote(text: Text, quote: str = "'") -> Column:
     return F.replace(text, F.lit(quote), F.lit(""))
 
 
-def name_key(text: Text) -> Column:
-    """The form in which two names count as the same: trimmed and lower-cased."""
-    return F.lower(F.trim(text))
+def name_key(text: Text, collation: str | None = None) -> Column:
+    """The form in which two names count as the same: trimmed, and lower-cased or under one of Spark's collations."""
+    return F.collate(F.trim(text), collation) if collation else F.lower(F.trim(text))
 
 
 def is_one_of(column: str, ids: Iterable[str]) -> Column:

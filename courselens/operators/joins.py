@@ -53,7 +53,9 @@ def hot_keys(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame | None:
     some = hot.limit(_BROADCAST_KEYS + 1).toArrow()
     if some.num_rows > _BROADCAST_KEYS:
         return materialize(hot)
-    return F.broadcast(left.sparkSession.createDataFrame(some)) if some.num_rows else None
+    # Arrow does not know the collations of the keys.
+    typed = (F.col(column.name).cast(column.dataType) for column in hot.schema)
+    return F.broadcast(left.sparkSession.createDataFrame(some).select(*typed)) if some.num_rows else None
 
 
 def even_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
@@ -104,9 +106,7 @@ def bag_join(left: DataFrame, right: DataFrame, on: Keys, keep_unmatched: bool =
     return repeat_rows(joined.drop("_left_copies", "_right_copies"), "_copies", "_number").drop("_number")
 
 
-def ordered_pairs(
-    rows: DataFrame, within: Keys, by: str, or_equal: bool = False, bound: KeyBound | None = None
-) -> DataFrame:
+def ordered_pairs(rows: DataFrame, within: Keys, by: str, or_equal: bool = False) -> DataFrame:
     """Pairs of rows with equal ``within`` keys, the one with the lower ``by`` value first.
 
     With ``or_equal`` a row is also paired with itself. The other columns get the suffixes ``_1``
@@ -119,8 +119,7 @@ def ordered_pairs(
         for side in (1, 2)
     )
     lower, higher = F.col(f"{by}_1"), F.col(f"{by}_2")
-    pairs = spread_join(first, second, keys, (bound, bound) if bound else ())
-    return pairs.where(lower <= higher if or_equal else lower < higher)
+    return spread_join(first, second, keys).where(lower <= higher if or_equal else lower < higher)
 
 
 def _counted(rows: DataFrame, copies: str) -> DataFrame:

@@ -41,7 +41,7 @@ def sketched(*keys: str, where: Column | None = None) -> Column:
     """Observe the rows, or those that meet ``where``, in a count-min sketch of their non-null ``keys``.
 
     Keys share their counters, so beyond several million rows this bound is too loose to be of use. Both
-    sides of a join must have keys of the same types.
+    sides of a join must have keys of the same types, without a collation.
     """
     counts = reduce(Column.__and__, map(F.isnotnull, keys), F.lit(True) if where is None else where)
     # These parameters give the sketch a single row of counters.

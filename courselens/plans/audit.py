@@ -66,9 +66,10 @@ class Curation:
         """The profiles with everything that the rules read in the given ``modes``."""
         courses = self.courses
         if Mode.AS_WRITTEN in modes:
-            courses = evidence.with_later_namesake(courses, evidence.names_by_external_id(self.headers, self.courses))
+            names = evidence.names_by_external_id(self.catalog, self.headers, self.courses)
+            courses = evidence.with_later_namesake(courses, names)
         if Mode.REPAIRED in modes:
-            courses = evidence.with_same_name_courses(courses, self.courses)
+            courses = evidence.with_same_name_courses(self.catalog, courses, self.courses)
         return evidence.with_evidence(
             with_details(self.catalog, courses, self.details),
             evidence.certificate_evidence(self.catalog),

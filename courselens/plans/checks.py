@@ -123,8 +123,8 @@ def cover_check(catalog: Catalog) -> DataFrame:
 def duplicate_name_check(catalog: Catalog) -> DataFrame:
     """Whether another course of the team has the same name, by the rule as written and as repaired."""
     courses = materialize(scoped_course_identities(catalog))
-    names = evidence.names_by_external_id(course_rows(catalog), courses)
-    return evidence.with_same_name_courses(evidence.with_later_namesake(courses, names), courses).select(
+    names = evidence.names_by_external_id(catalog, course_rows(catalog), courses)
+    return evidence.with_same_name_courses(catalog, evidence.with_later_namesake(courses, names), courses).select(
         "channel_id",
         _as_written(catalog, rules.duplicate_name),
         "same_name_courses",

@@ -28,15 +28,15 @@ def same_name_pairs(catalog: Catalog) -> DataFrame:
 
     A name used n times gives n(n-1)/2 rows. :func:`same_name_groups` says the same in n rows.
     """
-    names = names_by_external_id(course_rows(catalog), course_scope(catalog))
-    names, bound = materialize_with_bounds(names, sketched("name_key"))
-    pairs = ordered_pairs(names, "name_key", "external_id", bound=bound)
+    names = materialize(names_by_external_id(catalog, course_rows(catalog), course_scope(catalog)))
+    pairs = ordered_pairs(names, "name_key", "external_id")
     return pairs.select("external_id_1", "external_id_2", "name_1", "name_2")
 
 
 def same_name_groups(catalog: Catalog) -> DataFrame:
     """Each of the team's courses whose name another has too, with their lowest id and their number."""
-    courses = materialize(scoped_course_identities(catalog).withColumn("name_key", name_key("course_name")))
+    key = name_key("course_name", catalog.settings.name_collation)
+    courses = materialize(scoped_course_identities(catalog).withColumn("name_key", key))
     groups = courses.groupBy("name_key").agg(F.min("channel_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(courses, groups.where(F.col("group_size") > 1), "name_key").select(
         "channel_id", "channel_external_id", "course_name", "group_id", "group_size"
@@ -94,8 +94,12 @@ def similar_content_courses(catalog: Catalog, threshold: Fraction = Fraction(7,
 
 def duplicate_course_clusters(catalog: Catalog) -> DataFrame:
     """Courses tied by a common name or external id, with the one to keep: that with most certificates."""
-    marks = {"name": name_key(unquote("channel_name")), "external_id": unquote("channel_external_id")}
-    keys = [F.when(~is_missing(value), F.concat(F.lit(f"{kind}:"), value)) for kind, value in marks.items()]
+    name, code = unquote("channel_name"), unquote("channel_external_id")
+
+    def key(name: Column, code: Column) -> Column:
+        return F.struct(name_key(name, catalog.settings.name_collation).alias("name"), code.alias("code"))
+
+    keys = [F.when(~is_missing(F.trim(name)), key(name, F.lit(""))), F.when(~is_missing(code), key(F.lit(""), code))]
     members = course_rows(catalog).select("channel_id", "channel_name", "channel_external_id").distinct()
     members = materialize(members.select("channel_id", F.explode(F.array_compact(F.array(*keys))).alias("key")))
     courses = materialize(with_evidence(linked_groups(members, "channel_id", "key"), certificate_evidence(catalog)))

@@ -66,14 +66,14 @@ def shared_items() -> Column:
     return F.col("library_items") - F.col("exclusive_items")
 
 
-def names_by_external_id(rows: DataFrame, courses: DataFrame) -> DataFrame:
+def names_by_external_id(catalog: Catalog, rows: DataFrame, courses: DataFrame) -> DataFrame:
     """The distinct ``external_id`` and ``name`` values in the course ``rows`` of ``courses``, with the ``name_key``."""
     rows = rows.select("channel_id", "channel_external_id", "channel_name")
     return (
         lookup(rows.where(F.isnotnull("channel_external_id")).distinct(), courses.select("channel_id"), "channel_id")
         .select(F.col("channel_external_id").alias("external_id"), unquote("channel_name").alias("name"))
         .distinct()
-        .withColumn("name_key", _join_key("name"))
+        .withColumn("name_key", _join_key(catalog, "name"))
     )
 
 
@@ -92,15 +92,15 @@ def with_later_namesake(courses: DataFrame, names: DataFrame) -> DataFrame:
     return lookup(courses, outranked, "channel_external_id", "left")
 
 
-def with_same_name_courses(courses: DataFrame, among: DataFrame) -> DataFrame:
+def with_same_name_courses(catalog: Catalog, courses: DataFrame, among: DataFrame) -> DataFrame:
     """Add ``same_name_courses``: how many courses of ``among`` have the course's name."""
-    key = _join_key("course_name")
+    key = _join_key(catalog, "course_name")
     counts = among.groupBy(key.alias("name_key")).agg(F.count("*").alias("same_name_courses"))
     repeated = counts.where(F.col("same_name_courses") > 1)
     counted = lookup(courses.withColumn("name_key", key), repeated, "name_key", "left")
     return counted.fillna(1, ["same_name_courses"]).drop("name_key")
 
 
-def _join_key(name: str) -> Column:
+def _join_key(catalog: Catalog, name: str) -> Column:
     # Course names are never null. Saying so keeps a join from testing the key on every source row.
-    return F.coalesce(name_key(name), F.lit(""))
+    return name_key(F.coalesce(name, F.lit("")), catalog.settings.name_collation)

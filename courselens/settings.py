@@ -46,6 +46,10 @@ class Settings:
     test_marker: str = "teste"
     category_noise: str = "CRIAR: "
 
+    # When course names are the same. By default only their case may differ. Under the collation UNICODE_CI so may
+    # the way in which their accents are composed, and under UNICODE_CI_AI the accents themselves.
+    name_collation: str | None = None
+
     # A course without a creator is the team's if its raw audience list ends so; `_` is any character.
     team_audience_suffix: str = "PROPRIO__ATENDIMENTO"
 
