@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,11 @@ from courselens.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 
-# Texts are parsed in segments of this many bytes, thousands side by side. Each starts a new phrase.
+# Texts are parsed in segments of this many bytes, thousands side by side. Phrases run on across them.
 SEGMENT = 256
 
-_PREDICTION = "lang_pred string, score double, mean_match double"
+_LEAD_IN = 48
+_PREDICTION = "lang_pred string, score double, mean_match double, familiarity double"
 _PADDING = b"\0"
 
 
@@ -64,19 +66,34 @@ class LanguageModel:
         return cls(tuple(texts), tuple(normalised(list(texts.values()))))
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Every row of ``docs`` with three columns about its whole ``text``, replacing any of those names.
+        """Every row of ``docs`` with four columns about its whole ``text``, replacing any of those names.
 
         ``lang_pred`` is the language of least cross entropy, the first by name in a tie. ``score``, from
         0 to 1, is the share of the runner-up's entropy that it saves, and ``mean_match`` the average
-        length of its phrases in bytes. A text that is null or has no letter gets ``und`` and zeros,
-        as does every text if the model knows no language.
+        length of its phrases in bytes. ``familiarity``, from 0 to 1, is the share of phrases that it
+        saves against its own letters in random order, whatever the other languages make of the text.
+        A text that is null or has no letter gets ``und`` and zeros, as does every text if the model
+        knows no language. Repeated rows stay, and an empty table gives an empty one.
         """
         prepare(docs.sparkSession)
         return with_computed(docs, self._predictions, _PREDICTION, "text")
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.1) -> DataFrame:
-        """The result of :meth:`identify` without the texts that are undetermined or score below ``min_score``."""
-        return self.identify(docs).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    def keep_identified(self, docs: DataFrame, min_familiarity: float = 0.15) -> DataFrame:
+        """The result of :meth:`identify` without the texts that are undetermined or below ``min_familiarity``.
+
+        A text stays however close the runner-up is. A model without languages has no ground to reject any.
+        """
+        is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("familiarity") >= min_familiarity)
+        return self.identify(docs).where(is_known) if self.languages else self.identify(docs)
+
+    @cached_property
+    def _chance_rates(self) -> list[float]:
+        """The phrases per byte that each language needs for its own characters in random order."""
+        rates = []
+        for automaton, reference in zip(self._automata, self.references):
+            jumble = "".join(Random(0).choices(reference.decode(), k=16 * SEGMENT)).encode()
+            rates.append(phrase_counts([automaton], [jumble]).item() / len(jumble))
+        return rates
 
     @cached_property
     def _automata(self) -> list[SuffixAutomaton]:
@@ -94,13 +111,17 @@ class LanguageModel:
         entropy = phrases * bits[:, None]
         winner = np.where(lengths > 0, entropy.argmin(axis=0), len(self.languages))
         best, runner_up = np.sort(entropy, axis=0)[:2][[0, -1]]
+        own_phrases = phrases[winner, np.arange(len(letters))]
+        # The end of the text cuts its last phrase short, so that one does not count against it.
+        unfamiliar = (own_phrases - 1) / (np.append(self._chance_rates, 1)[winner] * np.maximum(lengths, 1))
         return pa.StructArray.from_arrays(
             [
                 pa.array([*self.languages, UNDETERMINED]).take(winner),
                 (runner_up - best) / np.maximum(runner_up, 1),
-                lengths / np.maximum(phrases[winner, np.arange(len(letters))], 1),
+                lengths / np.maximum(own_phrases, 1),
+                np.where(winner < len(self.languages), 1 - unfamiliar, 0).clip(0, 1),
             ],
-            ["lang_pred", "score", "mean_match"],
+            ["lang_pred", "score", "mean_match", "familiarity"],
         )
 
 
@@ -121,14 +142,37 @@ class SuffixAutomaton:
         steps[:, padding] = 0
         self._steps = steps.ravel()
 
-    def phrases(self, segments: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes."""
-        entry, counts = np.zeros((2, segments.shape[1]), np.int32)
-        for symbols in segments:
-            entry = self._steps.take((entry >> 1) + self._columns.take(symbols))
-            counts += entry & 1
+    def phrases(self, segments: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The phrases that begin in each column of a matrix of bytes, where some ``continues`` the one before.
+
+        Two parses of a text soon fall into step, so the state in which a column starts is guessed from
+        the last bytes before it. The few columns with a wrong guess are then parsed again, in order.
+        """
+        guesses, _ = self._run(segments[-_LEAD_IN:], np.zeros(len(continues), np.int32))
+        starts = np.roll(guesses, 1) * continues
+        ends, counts = self._run(segments, starts)
+        for column in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+            while column < len(starts) and continues[column] and starts[column] != ends[column - 1]:
+                starts[column] = ends[column - 1]
+                ends[column], counts[column] = self._run_one(segments[:, column], int(starts[column]))
+                column += 1
         return counts
 
+    def _run(self, segments: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.zeros_like(states)
+        for symbols in segments:
+            entries = self._steps.take(states + self._columns.take(symbols))
+            counts += entries & 1
+            states = entries >> 1
+        return states, counts
+
+    def _run_one(self, segment: np.ndarray, state: int) -> tuple[int, int]:
+        steps, count = memoryview(self._steps), 0
+        for column in self._columns.take(segment).tolist():
+            state, begins = divmod(steps[state + column], 2)
+            count += begins
+        return state, count
+
 
 def normalised(texts: Sequence[str]) -> list[bytes]:
     """The runs of letters of each text in lower case, each followed by one space, as UTF-8."""
@@ -146,7 +190,9 @@ def phrase_counts(automata: Sequence[SuffixAutomaton], texts: Sequence[bytes]) -
     segments = [-(-len(text) // SEGMENT) for text in texts]
     padded = b"".join(text.ljust(count * SEGMENT, _PADDING) for text, count in zip(texts, segments))
     columns = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT).T.copy()
-    totals = [arrays.offsets_of(automaton.phrases(columns))[arrays.offsets_of(segments)] for automaton in automata]
+    bounds = arrays.offsets_of(segments)
+    continues = np.isin(np.arange(bounds[-1]), bounds, invert=True)
+    totals = [arrays.offsets_of(automaton.phrases(columns, continues))[bounds] for automaton in automata]
     return np.diff(np.reshape(totals, (len(automata), len(texts) + 1)))
 
 

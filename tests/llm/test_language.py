@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from random import Random
+from string import ascii_lowercase
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courselens.llm.language import SEGMENT, LanguageModel, SuffixAutomaton, normalised, phrase_counts
-from tests.llm.corpus import documents, with_clashing
+from tests.llm.corpus import documents, prose, with_clashing
 from tests.support import bag, frame
 
 # Made up for the tests.
@@ -27,23 +31,47 @@ def labelled(spark, rows):
 
 def greedy_phrases(reference, text):
     count = 0
-    for segment in (text[start : start + SEGMENT] for start in range(0, len(text), SEGMENT)):
-        while segment:
-            length = 1
-            while length < len(segment) and segment[: length + 1] in reference:
-                length += 1
-            segment, count = segment[length:], count + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in reference:
+            length += 1
+        text, count = text[length:], count + 1
     return count
 
 
 @settings(max_examples=200)
-@given(st.text("ab é", min_size=1, max_size=80), st.lists(st.text("abc é", max_size=90), max_size=4), st.integers(1, 8))
+@given(st.text("ab é", min_size=1, max_size=80), st.lists(st.text("abc é", max_size=90), max_size=4), st.integers(1, 9))
 def test_the_automaton_finds_the_longest_matches(reference, texts, repeats):
     reference, texts = reference.encode(), [text.encode() * repeats for text in texts]
     (counts,) = phrase_counts([SuffixAutomaton(reference)], texts)
     assert counts.tolist() == [greedy_phrases(reference, text) for text in texts]
 
 
+def test_a_phrase_may_span_many_segments():
+    for reference in prose(1, 400).encode(), b"a" * (3 * SEGMENT + 1), b"a" * 100:
+        texts = [reference, reference * 30]
+        assert phrase_counts([SuffixAutomaton(reference)], texts).tolist() == [[1, 30]]
+
+
+def test_predictions_equal_a_plain_cross_parse(spark):
+    model, random = LanguageModel.fit(labelled(spark, LABELLED)), Random(1)
+    pool = " ".join(text for _, text in LABELLED[:3]).split()
+    texts = [" ".join(random.choices(random.sample(pool, 4), k=random.randrange(1, 200))) for _ in range(100)]
+    for row in model.identify(documents(spark, enumerate(texts))).collect():
+        (text,) = normalised([row.text])
+        costs = [greedy_phrases(reference, text) * math.log2(len(reference)) for reference in model.references]
+        (best, language), (second, _), _ = sorted(zip(costs, model.languages))
+        assert (row.lang_pred, row.score) == (language, pytest.approx(1 - best / second))
+
+
+def test_two_labels_for_one_language_keep_its_texts_and_junk_still_goes(spark):
+    texts, random = [prose(n, 5 + n % 200) for n in range(1000)], Random(1)
+    model = LanguageModel.fit(labelled(spark, [("en" if n % 50 else "en-GB", text) for n, text in enumerate(texts)]))
+    junk = ["".join(random.choices(letters, k=400)) for letters in (f"{ascii_lowercase} ", texts[199], "ξένη ")]
+    kept = model.keep_identified(documents(spark, enumerate(texts + junk)))
+    assert bag(kept.select("doc_id")) == bag(zip(range(1000)))
+
+
 def test_only_letters_count_and_case_does_not():
     assert normalised(["  Über-all,\n12 X", "", "42 _", "東"]) == ["über all x ".encode(), b"", b"", "東 ".encode()]
 
@@ -59,7 +87,7 @@ def test_odd_rows_and_other_columns(spark):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.3 < row.score <= 1 for row in found)
 
 
-def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
+def test_a_tie_goes_to_the_first_language_and_an_unknown_script_is_rejected(spark):
     model, docs = LanguageModel(("a", "b"), (b"one ", b"two ")), documents(spark, enumerate(["ξζ", "two", None]))
     assert model.identify(docs).first()[2:4] == ("a", 0.0)
     assert bag(model.keep_identified(docs).select("doc_id", "lang_pred")) == bag([(1, "b")])
@@ -77,4 +105,5 @@ def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark):
 def test_empty_tables(spark):
     model = LanguageModel.fit(labelled(spark, []))
     assert model.identify(documents(spark, [(1, "words")])).first()[2:4] == ("und", 0.0)
+    assert model.keep_identified(documents(spark, [(1, "words")])).count() == 1
     assert model.identify(documents(spark, [])).isEmpty()
