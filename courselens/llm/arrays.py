@@ -11,10 +11,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from xxhash import xxh3_64_intdigest
 
 CODE_POINTS = sys.maxunicode + 1
 
+# The scripts that put no spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 _BASE = 0x9E3779B97F4A7C15
+# A polynomial modulo 2^64 has regular collisions among long words, so those get a proper hash.
+_LONG_WORD = 64
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -77,17 +83,30 @@ def lower_case_table(character_class: str) -> np.ndarray:
     return table
 
 
-def hashed_words(texts: Sequence[str], folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(
+    texts: Sequence[str], folding: np.ndarray, split_unspaced: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of the texts, and the offsets of the texts among those words.
 
     ``folding`` maps each code point to what it counts as in a word, or to 0 if it separates words.
+    With ``split_unspaced``, each character of an :data:`UNSPACED` script is a word.
     """
     points, offsets = code_points(texts)
     folded = folding.take(points)
-    starts = np.flatnonzero(np.diff(folded != 0, prepend=False))[::2]
+    in_word = folded != 0
+    joins_next = in_word[:-1] & in_word[1:]
+    if split_unspaced and points.max(initial=0) >= ord("\N{THAI CHARACTER KO KAI}"):
+        spaced = lower_case_table(UNSPACED).take(points) == 0
+        joins_next &= spaced[:-1] & spaced[1:]
+    starts = np.flatnonzero(in_word & ~np.append(False, joins_next))
     powers, inverses = _powers(max(len(points).bit_length(), 20))
-    sums = np.add.reduceat(folded * powers[: len(folded)], starts)
-    return mixed(sums * inverses[starts]), np.searchsorted(starts, offsets)
+    hashes = mixed(np.add.reduceat(folded * powers[: len(folded)], starts) * inverses[starts])
+    reaches = np.diff(starts, append=len(points))
+    for word in np.flatnonzero(reaches > _LONG_WORD):
+        letters = folded[starts[word] :][: reaches[word]]
+        if len(letters := letters[letters != 0]) > _LONG_WORD:
+            hashes[word] = xxh3_64_intdigest(letters)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -39,7 +39,7 @@ class LineTemplateDedup:
 
     Blank lines always stay. A null text stays null, and a document that loses every line keeps its
     row with an empty text. Rows with the same ``doc_id`` count as one document. Rows with a null id
-    neither count nor change.
+    neither count nor change. An empty table gives an empty one.
     """
 
     min_documents: int = 5

@@ -49,7 +49,8 @@ class MinHashDedup:
 
     A text with fewer words than a shingle is one shingle. A null text, or one without words, has
     none and is linked with nothing. Rows with the same ``doc_id`` are one document, whose text is
-    the one that hashes lowest. Rows with a null id take no part. Other columns are not read.
+    the one that hashes lowest. Rows with a null id take no part. Other columns are not read,
+    and an empty table gives an empty one.
     """
 
     percent: int = 80

@@ -71,3 +71,10 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_threshold_too_low_for_the_signature_is_refused():
     with pytest.raises(ValueError, match="coordinates"):
         MinHashDedup(percent=10)
+
+
+def test_long_words_that_are_crafted_to_collide_stay_apart(spark):
+    # The Thue-Morse word and its complement are equal under every polynomial hash modulo 2^64.
+    texts = {n: "".join(letters[at.bit_count() % 2] for at in range(2048)) for n, letters in enumerate(["ab", "ba"])}
+    texts |= {2: f"{texts[0].upper()} \n", 3: "word" + " " * 99, 4: "word"}
+    assert bag(MinHashDedup().components(documents(spark, texts.items()))) == brute_force(texts, 80)
