@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 # How firmly the markup says that an element holds the main text, or else what it holds instead.
@@ -14,11 +15,12 @@ FURNITURE, HEADER, FORM, UNMARKED, MAIN, STORY, ARTICLE = range(-3, 4)
 # Elements whose content is not page text, elements that never have content, and those that end a block.
 _UNRENDERED = "script|style|title|textarea|noscript|iframe|template"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_CONTROLS = frozenset("button select svg".split())
 _WRAPPING = frozenset("article div form section table td".split())
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -35,6 +37,8 @@ _WORD_ROLES |= dict.fromkeys(
     "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split(),
     FURNITURE,
 )
+# Those among them that just as well name a subject, as in "side-effects".
+_EVERYDAY_WORDS = frozenset("complementary consent foot modal related reply search share sharing side social".split())
 # How the readers' section under an article is headed in English, French, German, Spanish and Portuguese.
 _COMMENTS_HEADING = re.compile(
     r"(?:\d+ |readers?'? )?(?:comments?|commentaires?|kommentare?|coment[aá]rios?)(?: \(\d+\))?:?"
@@ -56,21 +60,40 @@ _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries. ``parent`` tells which blocks are siblings."""
+    """A run of text between two block boundaries.
+
+    ``parent`` tells which blocks are siblings, and ``role`` whether it lies in furniture or an article's header.
+    """
 
     text: str
     link_density: float
     tag: str
     parent: int
+    role: int = UNMARKED
+    in_article: bool = False
 
 
 class Region(NamedTuple):
-    """The blocks of an element, and what the markup says about it."""
+    """The blocks of an element, and how firmly the markup says that they are the main text."""
 
     role: int
     blocks: range
 
 
+class _Names(NamedTuple):
+    """The worst and the best that an element's tag and names say of it.
+
+    Where only names of several words speak against it, ``subject`` has those words, and ``is_everyday``
+    tells whether they are harmless ones.
+    """
+
+    worst: int = UNMARKED
+    best: int = UNMARKED
+    subject: frozenset[str] = frozenset()
+    is_everyday: bool = False
+    is_hidden: bool = False
+
+
 class _Section(NamedTuple):
     """What follows a ``heading``, up to the next of its rank or the end of the element that is open at ``depth``."""
 
@@ -80,37 +103,46 @@ class _Section(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    role: int
-    excluded: int
-    first_block: int
-    block_tag: str
-    container: int
+    names: _Names
     position: int
-    chars_before: int
+    first_block: int
+    # The rest is handed down from the elements around it.
+    block_tag: str = ""
+    container: int = 0
+    is_mute: bool = False
+    in_content: bool = False
+    article_position: int = 0
+
+
+class _Marked(NamedTuple):
+    """A closed element that is named like furniture, and what it turned out to hold."""
+
+    element: _Element
+    blocks: range
+    last_title: int
+    holds_content: bool
 
 
 def page_blocks(page: str) -> tuple[list[Block], list[Region]]:
-    """The blocks of a page in order, without furniture and reader comments, and its regions, inner ones first.
+    """All blocks that a page shows, in order, and its regions, inner ones first.
 
-    Names can mislead, as in ``content-sidebar-wrap`` or ``post comments-open``. A form or an element named
-    like furniture is a mere wrapper if it holds a title, and is an article or has a quarter of the running text.
+    Names can mislead, as in ``content-sidebar-wrap`` or ``related-work``. A form or an element named like
+    furniture is a mere wrapper if it holds a title, and is an article or has a quarter of the running text.
+    It is a section of the text if it reads like one and is named after its subject.
     """
     reader = _Reader().read(page)
-    if wrappers := reader.wrappers():
-        reader = _Reader(wrappers).read(page)
-    return reader.blocks, reader.regions
+    return reader.blocks_with_roles(), reader.regions
 
 
 class _Reader:
-    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
-        self.blocks: list[Block] = []
+    def __init__(self) -> None:
         self.regions: list[Region] = []
-        self._wrappers = wrappers
-        self._open, self._depths = [_Element("", UNMARKED, UNMARKED, 0, "", 0, 0, 0)], Counter([""])
+        self._blocks: list[Block] = []
+        self._marked: list[_Marked] = []
+        self._open, self._depths = [_Element("", _Names(), 0, 0)], Counter([""])
         self._pieces: list[str] = []
         self._link_chars, self._after_break = 0, False
-        self._running_chars, self._last_title = 0, 0
-        self._titled_furniture: dict[_Element, int] = {}
+        self._last_title = self._last_main = self._last_content = 0
         self._comments: _Section | None = None
 
     def read(self, page: str) -> _Reader:
@@ -127,19 +159,25 @@ class _Reader:
         self.close("")
         return self
 
-    def wrappers(self) -> frozenset[int]:
-        """The positions of the elements that were wrongly taken for furniture."""
-        return frozenset(
-            element.position
-            for element, chars in self._titled_furniture.items()
-            if element.tag == "article" or 4 * chars >= self._running_chars
-        )
+    def blocks_with_roles(self) -> list[Block]:
+        """The blocks, each with the worst role of the elements around it."""
+        blocks = self._blocks
+        running = list(accumulate((len(block.text) * (1 - block.link_density) for block in blocks), initial=0))
+        links = list(accumulate(map(_is_link, blocks), initial=0))
+        steps = {role: [0] * (len(blocks) + 1) for role in (FURNITURE, HEADER, UNMARKED)}
+        for marked in self._marked:
+            start, stop = marked.blocks.start, marked.blocks.stop
+            is_large = 4 * (running[stop] - running[start]) >= running[-1]
+            depths = steps[self._role_of(marked, is_large, has_links=links[stop] > links[start])]
+            depths[start] += 1
+            depths[stop] -= 1
+        return [
+            block._replace(role=min(block.role, FURNITURE if furniture else HEADER)) if furniture or header else block
+            for block, furniture, header in zip(blocks, accumulate(steps[FURNITURE]), accumulate(steps[HEADER]))
+        ]
 
     def text(self, raw: str) -> None:
-        inside = self._open[-1]
-        self._running_chars += 0 if self._depths["a"] else len(raw.strip())
-        # The header of an article holds its title.
-        if inside.excluded == UNMARKED or (inside.excluded == HEADER and inside.block_tag in _HEADINGS):
+        if not self._open[-1].is_mute:
             self._pieces.append(text := html.unescape(_OVERLONG_NUMBER.sub("�", raw)))
             self._link_chars += len(" ".join(text.split())) if self._depths["a"] else 0
             self._after_break &= text.isspace()
@@ -158,16 +196,25 @@ class _Reader:
         if tag in _VOID or is_anchor or (tag == "svg" and attributes.endswith("/")):
             return
 
-        parent, role = self._open[-1], self._role_here(tag, attributes, position)
-        if tag == "h1":
-            self._last_title = position
-        # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-        unwrapped = role > UNMARKED and (parent.excluded == FORM or tag == "main")
-        excluded = UNMARKED if unwrapped else min(parent.excluded, role)
-        block_tag = tag if tag in _BLOCKS else parent.block_tag
-        container = position if tag in ("div", "section", "td") else parent.container
+        parent, names = self._open[-1], _names(tag, attributes)
+        # An article within the one that has the title is a comment on it, or a teaser.
+        if tag == "article" and 0 < parent.article_position < self._last_title:
+            names = _Names(FURNITURE, ARTICLE)
+        self._last_title = position if tag == "h1" else self._last_title
+        self._last_main = position if tag == "main" else self._last_main
+        self._last_content = position if names.worst == UNMARKED < names.best else self._last_content
         self._open.append(
-            _Element(tag, role, excluded, len(self.blocks), block_tag, container, position, self._running_chars)
+            _Element(
+                tag,
+                names,
+                position,
+                len(self._blocks),
+                block_tag=tag if tag in _BLOCKS else parent.block_tag,
+                container=position if tag in ("div", "section", "td") else parent.container,
+                is_mute=parent.is_mute or names.is_hidden or self._is_inline_furniture(tag, names),
+                in_content=parent.in_content or names.best > UNMARKED,
+                article_position=parent.article_position or (position if tag == "article" else 0),
+            )
         )
         self._depths[tag] += 1
 
@@ -177,47 +224,69 @@ class _Reader:
         for _ in range(len(self._open) if self._depths[tag] else 0):
             if (element := self._open[-1]).tag == element.block_tag:
                 self._end_block()
-                self.regions.append(Region(element.role, range(element.first_block, len(self.blocks))))
-            if element.role < UNMARKED and element.position < self._last_title and element.tag in _WRAPPING:
-                self._titled_furniture[element] = self._running_chars - element.chars_before
+                self.regions.append(Region(element.names.best, range(element.first_block, len(self._blocks))))
+            if element.names.worst < UNMARKED and element.first_block < len(self._blocks):
+                content = self._last_content if element.names.worst == FORM else self._last_main
+                span = range(element.first_block, len(self._blocks))
+                self._marked.append(_Marked(element, span, self._last_title, element.position <= content))
             self._depths[self._open.pop().tag] -= 1
             if self._comments and len(self._open) < self._comments.depth:
                 self._comments = None
             if element.tag == tag:
                 break
 
-    def _role_here(self, tag: str, attributes: str, position: int) -> int:
-        worst, best = _roles(tag, attributes)
+    def _is_inline_furniture(self, tag: str, names: _Names) -> bool:
         # In program code, a class such as "comment" only picks a colour.
-        if position in self._wrappers or (tag == "span" and (self._depths["code"] or self._depths["pre"])):
-            return best
-        if worst == HEADER and max(best, *(element.role for element in self._open[-8:])) <= UNMARKED:
-            return FURNITURE
-        # An article within the one that has the title is a comment on it, or a teaser.
-        if tag == "article" and any(e.tag == tag and e.position < self._last_title for e in self._open[-8:]):
-            return FURNITURE
-        return worst if worst < UNMARKED and tag != "main" else best
+        in_code = self._depths["code"] or self._depths["pre"]
+        return tag in _CONTROLS or (tag == "span" and names.worst == FURNITURE and not (names.is_everyday or in_code))
+
+    def _role_of(self, marked: _Marked, is_large: bool, has_links: bool) -> int:
+        element, names = marked.element, marked.element.names
+        has_title = element.position < marked.last_title
+        if marked.holds_content or (has_title and element.tag in _WRAPPING and (is_large or element.tag == "article")):
+            return UNMARKED
+        if names.worst == HEADER:
+            # A header that holds the page's last title and leads straight into text is not the site's masthead.
+            after = self._blocks[marked.blocks.stop : marked.blocks.stop + 1]
+            leads_in = not has_links and any(block.tag not in HEADINGS and not _is_link(block) for block in after)
+            heads_text = has_title and marked.last_title == self._last_title and leads_in
+            return HEADER if element.in_content or heads_text else FURNITURE
+        first = self._blocks[marked.blocks.start]
+        is_headed_so = first.tag in HEADINGS and names.subject <= _name_words(first.text)
+        is_section = (first.tag in HEADINGS or first.tag == "p") and names.is_everyday and element.in_content
+        return UNMARKED if names.subject and not has_links and (is_headed_so or is_section) else FURNITURE
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             inside = self._open[-1]
-            if inside.block_tag in _HEADINGS and (not self._comments or inside.block_tag <= self._comments.heading):
-                opens = inside.block_tag != "h1" and self.blocks and _COMMENTS_HEADING.fullmatch(text)
+            if inside.block_tag in HEADINGS and (not self._comments or inside.block_tag <= self._comments.heading):
+                opens = inside.block_tag != "h1" and self._blocks and _COMMENTS_HEADING.fullmatch(text)
                 self._comments = _Section(inside.block_tag, len(self._open) - 1) if opens else None
-            if not self._comments:
-                self.blocks.append(Block(text, self._link_chars / len(text), inside.block_tag, inside.container))
+            role = FURNITURE if self._comments else UNMARKED
+            self._blocks.append(Block(text, self._link_chars / len(text), inside.block_tag, inside.container, role))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
+def _is_link(block: Block) -> bool:
+    return block.link_density > 0.8 and block.tag != "h1"
+
+
 @lru_cache(maxsize=1024)
-def _roles(tag: str, attributes: str) -> tuple[int, int]:
-    """The worst and the best that the tag and names of an element say of it. Only a hidden one is bad at best."""
+def _names(tag: str, attributes: str) -> _Names:
     if tag in ("html", "body", "a"):
-        return UNMARKED, UNMARKED
+        return _Names()
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return FURNITURE, FURNITURE
+        return _Names(is_hidden=True)
     names = _LAYOUT_SWITCH.sub("", " ".join(values.get(name, "") for name in ("role", "class", "id", "itemprop")))
-    roles = [_WORD_ROLES.get(word.lower(), UNMARKED) for word in _NAME_PART.findall(names)]
-    roles.append(_TAG_ROLES.get(tag, UNMARKED))
-    return min(roles), max(UNMARKED, *roles)
+    words = _name_words(names)
+    roles = [_TAG_ROLES.get(tag, UNMARKED), UNMARKED, *(_WORD_ROLES.get(word, UNMARKED) for word in words)]
+    damning = {word for word in words if _WORD_ROLES.get(word) == FURNITURE}
+    suspects = [name for name in map(_name_words, names.split()) if name & damning]
+    is_plain = roles[0] < UNMARKED or any(name <= damning for name in suspects)
+    subject = frozenset() if is_plain else frozenset().union(*suspects)
+    return _Names(min(roles), max(roles), subject, damning <= _EVERYDAY_WORDS)
+
+
+def _name_words(text: str) -> set[str]:
+    return {word.lower() for word in _NAME_PART.findall(text)}

@@ -1,27 +1,25 @@
 """The main text of web pages, by block rules in two passes (Pomikálek, "Removing boilerplate", 2011).
 
-The first pass judges each block alone, by its link density, length and stop-word density. Blocks
-that are too short or too mixed to judge get their label in the second, from the nearest decided
-blocks on either side.
-
-Markup is used as further evidence. Declared menus, adverts and the like are not blocks at all.
-Where the page declares its article, the edges of that count as good neighbours, and a block inside
-is not condemned for lacking stop words, since it may be code, a list or in another language.
+Every block that a page shows goes through both. The first judges a block by its link density, length
+and stop-word density. Its place in the markup then shifts that label: up inside the article, down outside
+it, and to bad in declared furniture. The article is the element that the labels bear out, whether or not
+the page declares one. In the second pass, the blocks that are still undecided take their label from the
+nearest decided ones on either side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.llm import arrays
-from courselens.llm.html_blocks import ARTICLE, MAIN, STORY, Block, Region, page_blocks
+from courselens.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, STORY, Block, Region, page_blocks
 from courselens.llm.runtime import prepare, with_computed
 
 # The commonest function words of English, French, German, Spanish and Portuguese, a line each.
@@ -37,6 +35,8 @@ STOP_WORDS = frozenset(
 
 Label = Enum("Label", "GOOD BAD NEAR_GOOD SHORT")
 
+_DECIDED = (Label.GOOD, Label.BAD)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -54,7 +54,8 @@ class BlockRules:
 
         Character references are decoded, white space inside a block becomes one space, and blocks are
         joined by an empty line. A page that is null, empty or without main text gives an empty text.
-        Columns of those two names are replaced, and all others are kept.
+        Columns of those two names are replaced, and all others are kept. Repeated rows stay, and an
+        empty table gives an empty one.
         """
         prepare(pages.sparkSession)
         extracted = with_computed(pages, self._texts, "text string", "html")
@@ -62,83 +63,146 @@ class BlockRules:
 
     def main_text(self, page: str) -> str:
         """The main text of one page."""
-        blocks, declared = _article(*page_blocks(page))
-        labels = inherit_labels(blocks, [self.classify(block, declared) for block in blocks], declared)
+        blocks, labels = self.first_pass(*page_blocks(page))
+        labels = inherit_labels(blocks, labels)
         return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
-    def classify(self, block: Block, in_article: bool = False) -> Label:
-        """The first pass."""
-        if block.link_density > self.max_link_density and not (in_article and block.tag == "h1"):
+    def first_pass(self, blocks: list[Block], regions: list[Region]) -> tuple[list[Block], list[Label]]:
+        """The blocks, each told whether it is ``in_article``, and their labels."""
+        labels = list(map(self.classify, blocks))
+        prose = [index for index, block in enumerate(blocks) if block.role != FURNITURE and self._is_prose(block)]
+        lacking = sum(len(blocks[index].text) for index in prose if labels[index] is Label.BAD)
+        if 2 * lacking > sum(len(blocks[index].text) for index in prose):
+            # Most of the page is in a language whose stop words are not known.
+            labels = [self.classify(block, by_stop_words=False) for block in blocks]
+        beside_a_title = {block.parent for block in blocks if block.tag == "h1" and block.role != FURNITURE}
+        for index in prose:
+            if labels[index] is Label.BAD and blocks[index].tag == "p" and blocks[index].parent in beside_a_title:
+                labels[index] = Label.SHORT
+        article = _article(blocks, labels, regions)
+        blocks = [block._replace(in_article=index in article) for index, block in enumerate(blocks)]
+        return blocks, _with_a_good_one(blocks, list(map(_shifted, blocks, labels)))
+
+    def classify(self, block: Block, by_stop_words: bool = True) -> Label:
+        """The label that a block's own text gives it."""
+        if block.link_density > self.max_link_density or _is_copyright_line(block):
             return Label.BAD
         if len(block.text) < self.short_length:
-            return Label.BAD if "©" in block.text and not in_article else Label.SHORT
+            return Label.SHORT
         words = block.text.lower().split(" ")
-        density = sum(map(self.stop_words.__contains__, words)) / len(words)
+        density = sum(map(self.stop_words.__contains__, words)) / len(words) if by_stop_words else 1
         if density >= self.high_stop_words and len(block.text) >= self.long_length:
             return Label.GOOD
-        return Label.NEAR_GOOD if density >= self.low_stop_words or in_article else Label.BAD
+        return Label.NEAR_GOOD if density >= self.low_stop_words else Label.BAD
+
+    def _is_prose(self, block: Block) -> bool:
+        is_plain = block.link_density <= self.max_link_density and not _is_copyright_line(block)
+        return is_plain and len(block.text) >= self.short_length
 
     def _texts(self, pages: pa.Array) -> pa.StructArray:
         texts = pa.array(map(self.main_text, arrays.strings_of(pages)), pa.string())
         return pa.StructArray.from_arrays([texts], ["text"])
 
 
-def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool = False) -> list[Label]:
+def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
     """The second pass, which leaves every block good or bad.
 
-    Between two neighbours that agree, a block takes their label. Between a good and a bad one, it
-    is good if it is inside a declared article or a sibling of the good one. A subheading goes with
-    what follows it, so that a list of links takes its title along.
+    An undecided block is good between two good neighbours, or beside one that it belongs with. Furniture,
+    and whatever is bad inside the article, only interrupts the text and is no neighbour. A subheading over
+    such an insert goes with it, so that a list of links takes its title along.
     """
-    final, edge = list(labels), Label.GOOD if in_article else Label.BAD
-    for decided, run in groupby(range(len(labels)), lambda index: labels[index] in (Label.GOOD, Label.BAD)):
-        if decided:
-            continue
-        run = list(run)
-        sides = run[0] - 1, run[-1] + 1
-        good = [side for side in sides if (labels[side] if 0 <= side < len(labels) else edge) is Label.GOOD]
-        if not good and blocks[run[0]].tag == "h1" and Label.NEAR_GOOD in labels[run[0] : sides[1]]:
-            # A short piece has no block that is good in itself. Its title vouches for it.
-            good = run[:1]
-        for index in run:
-            related = (in_article or blocks[side].parent == blocks[index].parent for side in good)
-            titled = blocks[index].tag == "h1" and sides[1] in good
-            final[index] = Label.GOOD if len(good) == 2 or any(related) or titled else Label.BAD
-        if blocks[run[-1]].tag in ("h2", "h3", "h4", "h5", "h6") and sides[1] not in good:
-            final[run[-1]] = Label.BAD
+    final = list(labels)
+    inserts = [label is Label.BAD and (b.in_article or b.role == FURNITURE) for b, label in zip(blocks, labels)]
+    flow = [index for index, is_insert in enumerate(inserts) if not is_insert]
+    for decided, places in groupby(range(len(flow)), lambda place: labels[flow[place]] in _DECIDED):
+        if not decided:
+            places = list(places)
+            sides = [flow[place] for place in (places[0] - 1, places[-1] + 1) if 0 <= place < len(flow)]
+            good = [side for side in sides if labels[side] is Label.GOOD]
+            for index in (flow[place] for place in places):
+                belongs = any(_belongs_with(blocks[index], blocks[side], precedes=index < side) for side in good)
+                final[index] = Label.GOOD if belongs or len(good) == 2 else Label.BAD
+
+    following = Label.BAD
+    for index in reversed(range(len(blocks) - 1)):
+        following = following if blocks[index + 1].role == FURNITURE else final[index + 1]
+        if inserts[index + 1] and following is Label.BAD and blocks[index].tag in HEADINGS - {"h1"}:
+            final[index] = Label.BAD
     return final
 
 
-def _article(blocks: list[Block], regions: list[Region]) -> tuple[list[Block], bool]:
-    """The blocks of the declared article, or else all of them, and which of the two it is.
+def _belongs_with(block: Block, other: Block, precedes: bool) -> bool:
+    """Whether both are in the article, or else are siblings or a title and its text."""
+    if block.in_article or other.in_article:
+        return block.in_article and other.in_article
+    return block.parent == other.parent or (precedes and block.tag == "h1")
 
-    An element is believed if it holds the page's title and more, or if none does, a quarter of the running text.
-    Failing that, the smallest element with both the title and half of that text is taken for the
-    article, unless it holds the whole page.
-    """
-    before = list(accumulate((len(block.text) * (1 - block.link_density) for block in blocks), initial=0))
-    titles = list(accumulate((block.tag == "h1" for block in blocks), initial=0))
 
-    def share(span: range) -> float:
-        return (before[span.stop] - before[span.start]) / (before[-1] or 1)
+def _is_copyright_line(block: Block) -> bool:
+    return "©" in block.text[:70]
+
+
+def _shifted(block: Block, label: Label) -> Label:
+    """A block's label once its place in the markup is taken into account."""
+    is_byline = block.role == HEADER and label is Label.SHORT and block.tag not in HEADINGS
+    if block.role == FURNITURE or is_byline:
+        return Label.BAD
+    if block.in_article and label is Label.BAD:
+        # It may be code, a table or a citation. Only a bare link in a list or box is taken for navigation.
+        is_navigation = block.link_density > 0.8 and block.tag != "p" and block.tag not in HEADINGS
+        return Label.BAD if is_navigation else Label.SHORT
+    return Label.GOOD if block.in_article and label is Label.NEAR_GOOD else label
+
 
-    def titled(span: range) -> bool:
-        return titles[span.stop] > titles[span.start]
+def _with_a_good_one(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """Let no block outside the article be good by itself. A short piece, which has no good block, gets its longest."""
+    if any(block.in_article for block in blocks):
+        outside = [label is Label.GOOD and not block.in_article for block, label in zip(blocks, labels)]
+        labels = [Label.NEAR_GOOD if is_outside else label for is_outside, label in zip(outside, labels)]
+        hopeful = [index for index, block in enumerate(blocks) if block.in_article and labels[index] is not Label.BAD]
+    else:
+        hopeful = [index for index, label in enumerate(labels) if label is Label.NEAR_GOOD]
+    if hopeful and Label.GOOD not in labels:
+        labels[max(hopeful, key=lambda index: len(blocks[index].text))] = Label.GOOD
+    return labels
 
+
+def _article(blocks: list[Block], labels: list[Label], regions: list[Region]) -> set[int]:
+    """The numbers of the blocks in the element that holds the main text; none if no element stands out.
+
+    The running text is that of the blocks which are not bad. A declared article is believed if it holds the
+    page's title and more, or if none does, a quarter of that text. Failing that, the smallest element is taken
+    that has the title and either two good blocks or half of the text from there on, unless it is the whole page.
+    """
+    shown = [block.role != FURNITURE for block in blocks]
+
+    def counter(amounts: Sequence[int]) -> Callable[[range], int]:
+        before = list(accumulate((amount * counts for amount, counts in zip(amounts, shown)), initial=0))
+        return lambda span: before[span.stop] - before[span.start]
+
+    text = counter([len(block.text) * (label is not Label.BAD) for block, label in zip(blocks, labels)])
+    titles, size = counter([block.tag == "h1" for block in blocks]), counter(shown)
     for role in ARTICLE, STORY, MAIN:
-        spans = [region.blocks for region in regions if region.role == role and region.blocks]
+        spans = [region.blocks for region in regions if region.role == role and size(region.blocks)]
         if spans and role != ARTICLE:
             # A class may be repeated on every section or paragraph, so those elements count as one.
             spans = [range(min(span.start for span in spans), max(span.stop for span in spans))]
-        headed = [span for span in spans if titled(span) and len(span) > 1]
-        if believed := headed or [span for span in spans if share(span) >= 0.25]:
-            inside = sorted(set().union(*believed))
-            above = [index for index in range(inside[0])[-3:] if blocks[index].tag == "h1"]
-            if above and not any(map(titled, believed)):
-                # A title and lead just above the article belong to it.
-                inside[:0] = range(above[-1], inside[0])
-            return [blocks[index] for index in inside], True
+        if headed := [span for span in spans if titles(span) and size(span) > 1]:
+            return set().union(*headed)
+        if believed := [span for span in spans if 4 * text(span) >= text(range(len(blocks)))]:
+            return set(_title_and_lead(blocks, labels, min(span.start for span in believed))).union(*believed)
+
+    good = counter([label is Label.GOOD for label in labels])
     for _, span in regions:
-        if titled(span) and share(span) >= 0.5 and 1 < len(span) < len(blocks):
-            return blocks[span.start : span.stop], True
-    return blocks, False
+        holds_text = good(span) > 1 or 2 * text(span) >= text(range(span.start, len(blocks)))
+        if titles(span) and holds_text and 1 < size(span) < size(range(len(blocks))):
+            return set(span)
+    return set()
+
+
+def _title_and_lead(blocks: list[Block], labels: list[Label], start: int) -> range:
+    """The blocks from the last title above ``start`` on, unless a menu lies between: two bad blocks in a row."""
+    above = [index for index in range(start) if blocks[index].role != FURNITURE]
+    title = max((index for index in above if blocks[index].tag == "h1"), default=start)
+    between = [labels[index] for index in above if index > title]
+    return range(start if (Label.BAD, Label.BAD) in pairwise(between) else title, start)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +50,15 @@ PAGES = {
     "teasers": f"<article>{BODY}</article><div><article><h3>Other news</h3><p>{LONG}</article></div>",
     "own header": BODY.replace("<h1>Flood</h1>", '<div class="post-header"><h1>Flood</h1></div><div class="post">'),
     "dialog": f'<div role="dialog"><p>{LONG}</div><ul>{LINKS}</ul>{BODY}',
+    "bare header": f"<ul>{LINKS}</ul>{BODY.replace('<h1>Flood</h1>', '<header><h1>Flood</h1></header><div>')}</div>",
+    "masthead": f"<header><h1>Site</h1></header><div>Welcome</div><div>{BODY}</div>",
+    "long unnamed sidebar": f"<div>{BODY}</div><div>{f'<p>{LONG}' * 9}</div>",
+    "oddly headed comments": f"<div>{BODY}</div><div><h3>What our readers say</h3>{f'<div>{LONG}</div>' * 5}</div>",
+    "deep comment": f"<article>{BODY}{'<div>' * 40}<article>{LONG}</article></article>",
+    "deep header": f"<main>{'<div>' * 40}{BODY.replace('<h1>Flood</h1>', '<header><h1>Flood</h1></header>')}</main>",
+    "between adverts": BODY.replace("<p>Short.", "<div class=ad>Buy</div><p>Short.<div class=ad>Now</div>"),
+    "boxes": f"""<article>{BODY}<div class="share-box">Share this</div><h3>More</h3><div class="related-posts">
+        <p>{MEDIUM}<ul>{LINKS}</ul></div><div id="comment-list"><p>{LONG}</div></article>""",
     "coloured code": BODY.replace("Short.", '<code><span class="token comment">Short.</span></code>'),
 }
 
@@ -74,6 +85,55 @@ def test_text_inside_an_article(inside, text):
     assert main_text(f"<title>No</title><article>{inside}") == text
 
 
+@pytest.mark.parametrize("name", ["related-work", "side-effects", "social-impact", "binary-search", "cookie-recipes"])
+def test_a_section_that_is_named_after_its_subject_stays(name):
+    heading = name.replace("-", " ").title()
+    page = f'<article>{BODY}<section id="{name}"><h2>{heading}</h2><p>{MEDIUM}<pre>x = 1</pre></section></article>'
+    assert main_text(page) == "\n\n".join([ARTICLE, heading, MEDIUM, "x = 1"])
+
+
+@pytest.mark.parametrize(
+    "inside, blocks",
+    [
+        ('<p>It rose to <span class="share-price">12 euros</span> today.', ["It rose to 12 euros today."]),
+        (f'<p>See <a href="/report">{MEDIUM}</a>', [f"See {MEDIUM}"]),
+        (f"<section><header><h2>Part two</h2><p>{MEDIUM}</p></header></section>", ["Part two", MEDIUM]),
+        (f'<div id="social-impact"><p>{MEDIUM}</div>', [MEDIUM]),
+    ],
+    ids=["inline name", "mostly a link", "lead", "no heading"],
+)
+def test_nothing_of_the_article_is_lost(inside, blocks):
+    assert main_text(f"<nav>{LINKS}</nav><article>{BODY}{inside}</article>") == "\n\n".join([ARTICLE, *blocks])
+
+
+def test_a_title_far_above_its_article_belongs_to_it():
+    page = f"<h1>Flood</h1>{'<p>Lead.' * 9}<article><p>{LONG}</article>"
+    assert main_text(page) == "\n\n".join(["Flood", *["Lead."] * 9, LONG])
+
+
+@pytest.mark.parametrize("repeats", [1, 4])
+def test_a_page_without_known_stop_words_is_judged_by_length_and_links(repeats):
+    text = " ".join(["Весной река поднялась, и жителям города пришлось перебраться на соседние холмы."] * repeats)
+    page = f"<ul>{LINKS}</ul><div><h2>Паводок</h2><p>{text}<p>{text}<p>Конец.</div><div>&copy; Someone</div>"
+    assert main_text(page) == "\n\n".join(["Паводок", text, text, "Конец."])
+
+
+@settings(max_examples=500)
+@given(st.lists(st.tuples(st.sampled_from(["Short.", MEDIUM, LONG, LONG, KEYWORDS, "link"]), st.booleans())))
+def test_both_passes_equal_a_plain_version_on_pages_without_markup(parts):
+    parts = [(LONG * 99, True), *parts]
+    texts, boxes = [text for text, _ in parts], list(accumulate(opens for _, opens in parts))
+    page = "".join(f"{'</div><div>' * opens}<p>{text.replace('link', '<a href=/>link</a>')}" for text, opens in parts)
+    decided = {at: text.startswith(LONG) for at, text in enumerate(texts) if text not in ("Short.", MEDIUM)}
+
+    def is_kept(at):
+        nearest = max(other for other in decided if other <= at), min((n for n in decided if n >= at), default=None)
+        good = [other for other in nearest if decided.get(other)]
+        return len(good) == 2 or any(boxes[other] == boxes[at] for other in good)
+
+    assert main_text(page) == "\n\n".join(text for at, text in enumerate(texts) if is_kept(at))
+
+
 def test_the_first_pass():
     blocks = {LONG: Label.GOOD, MEDIUM: Label.NEAR_GOOD, KEYWORDS: Label.BAD, "Short.": Label.SHORT}
     assert {text: BlockRules().classify(Block(text, 0.0, "p", 0)) for text in blocks} == blocks

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from courselens.llm import queries, specifications
+from courselens.llm import html_text, queries, specifications
 from tests.llm.test_minhash import brute_force
 from tests.support import bag
 
@@ -42,13 +42,41 @@ def test_near_duplicates_are_those_of_all_pairs_also_after_losing_shuffle_output
     assert bag(result) == brute_force(texts, 85)
 
 
-def test_page_texts_are_the_blocks_of_the_article_element(spark, sample_dir):
-    def article(page):
-        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
+def article(page):
+    blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
 
-    expected = [(page_id, article(page)) for page_id, page in column(sample_dir, "pages", "html").items()]
-    assert bag(queries.page_texts(spark, sample_dir).select("page_id", "text")) == bag(expected)
+
+def without_markup(page):
+    return re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+
+
+@pytest.mark.parametrize("change", [str, without_markup])
+def test_page_texts_are_the_blocks_of_the_article_also_where_nothing_declares_it(spark, sample_dir, tmp_path, change):
+    pages = column(sample_dir, "pages", "html")
+    changed = {"page_id": list(pages), "url": [""] * len(pages), "html": list(map(change, pages.values()))}
+    pq.write_table(pa.table(changed), tmp_path / "pages.parquet")
+    found = queries.page_texts(spark, str(tmp_path)).select("page_id", "text")
+    assert bag(found) == bag((page_id, article(page)) for page_id, page in pages.items())
+
+
+@pytest.mark.parametrize(
+    "owner, name, stand_in",
+    [
+        (html_text.BlockRules, "classify", lambda *_, **__: html_text.Label.GOOD),
+        (html_text, "inherit_labels", lambda _, labels: labels),
+    ],
+    ids=["first", "second"],
+)
+def test_pages_without_any_element_around_the_article_need_both_passes(sample_dir, monkeypatch, owner, name, stand_in):
+    def share_right():
+        texts = (html_text.BlockRules().main_text(without_markup(re.sub("</?article>", "", page))) for page in pages)
+        return mean(text == article(page) for text, page in zip(texts, pages))
+
+    pages = column(sample_dir, "pages", "html").values()
+    assert share_right() >= 0.9
+    monkeypatch.setattr(owner, name, stand_in)
+    assert share_right() <= 0.1
 
 
 def test_contaminated_documents_are_those_with_a_long_run_of_an_item(spark, sample_dir, texts):
