@@ -66,12 +66,12 @@ class MerkleForest:
 
 
 def compare_roots(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
-    """Each ``file`` of either side, with ``primary_root``, ``replica_root`` and whether it is ``intact``.
+    """Each ``file`` of either side, with ``primary_root``, ``replica_root`` and whether they are ``equal``.
 
-    A root is null where the file is absent or empty.
+    A root is null where the file is absent.
     """
     roots = primary.roots.toDF("file", "primary_root").join(replica.roots.toDF("file", "replica_root"), "file", "full")
-    return roots.withColumn("intact", F.col("primary_root").eqNullSafe(F.col("replica_root")))
+    return roots.withColumn("equal", F.col("primary_root").eqNullSafe(F.col("replica_root")))
 
 
 def visited_nodes(primary: MerkleForest, replica: MerkleForest) -> list[DataFrame]:
@@ -80,7 +80,7 @@ def visited_nodes(primary: MerkleForest, replica: MerkleForest) -> list[DataFram
         raise ValueError("trees of different shapes cannot be compared")
     visited: list[DataFrame] = []
     for ours, theirs in zip(reversed(primary.levels), reversed(replica.levels)):
-        nodes = ours.withColumn("side", F.lit("primary")).union(theirs.withColumn("side", F.lit("replica")))
+        nodes = _both(ours, theirs)
         if visited:
             suspects = _one_sided(visited[-1]).select("file", F.col("node").alias("parent"))
             nodes = lookup(nodes, suspects, ["file", "parent"], "left_semi")
@@ -89,30 +89,46 @@ def visited_nodes(primary: MerkleForest, replica: MerkleForest) -> list[DataFram
 
 
 def locate_damage(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
-    """The segments that are not the same bytes at the same offset on both sides, none if the sides are equal.
+    """The segments that are damaged, or that are not the same bytes at the same offset on both sides.
 
     Each has ``file``, ``side``, ``offset``, ``length``, ``record_id``, ``target_uri`` and a ``finding``:
 
-    - ``unreadable`` or ``bad_digest``: the segment is damaged in itself.
-    - ``moved``: the other side has the same bytes at another offset.
+    - ``unreadable``, ``bad_digest`` or ``empty``: the segment is damaged in itself, also if both sides share that.
+    - ``moved``: the other side has the same bytes at another offset. A run of such records is one row,
+      with the id and URI of the first.
     - ``differs``: the other side has other bytes under the same record id.
     - ``only_here``: the other side has no readable record with this id, so this is the copy to restore from.
     """
     finding = (
-        F.when(F.col("state") != READABLE, F.col("state"))
-        .when(_on_both_sides("digest"), "moved")
+        F.when(_on_both_sides("digest"), "moved")
         .when(_on_both_sides("record_id") & F.isnotnull("record_id"), "differs")
         .otherwise("only_here")
     )
-    segments = _one_sided(visited_nodes(primary, replica)[-1]).distinct()
-    return segments.select(
-        "file", "side", F.col("node").alias("offset"), "length", "record_id", "target_uri", finding.alias("finding")
-    )
+    columns = ["file", "side", F.col("node").alias("offset"), "length", "record_id", "target_uri"]
+    is_sound = F.col("state") == READABLE
+    differing = _one_sided(visited_nodes(primary, replica)[-1]).distinct().withColumn("finding", finding)
+    damaged = _both(primary.levels[0], replica.levels[0]).where(~is_sound).select(*columns, "state").distinct()
+    return _with_runs_joined(differing.where(is_sound).select(*columns, "finding")).union(damaged)
 
 
 def audit(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
-    """:func:`compare_roots` with :func:`locate_damage`: a row per finding, and one for each intact file."""
-    return compare_roots(primary, replica).join(locate_damage(primary, replica), "file", "left")
+    """:func:`compare_roots` with :func:`locate_damage`: a row per finding, and one for each ``intact`` file."""
+    report = compare_roots(primary, replica).join(locate_damage(primary, replica), "file", "left")
+    return report.withColumn("intact", F.col("equal") & F.isnull("finding"))
+
+
+def _with_runs_joined(findings: DataFrame) -> DataFrame:
+    in_order, is_moved = Window.partitionBy("file", "side").orderBy("offset"), F.col("finding") == "moved"
+    moved_until = F.lag(F.when(is_moved, F.col("offset") + F.col("length"))).over(in_order)
+    continues = is_moved & (moved_until == F.col("offset"))
+    starts = findings.withColumn("start", F.when(continues, None).otherwise(F.col("offset")))
+    of_the_first = (F.min_by(name, "offset").alias(name) for name in ("record_id", "target_uri", "finding"))
+    runs = starts.withColumn("start", F.max("start").over(in_order)).groupBy("file", "side", "start")
+    return runs.agg(F.sum("length").alias("length"), *of_the_first).withColumnRenamed("start", "offset")
+
+
+def _both(primary: DataFrame, replica: DataFrame) -> DataFrame:
+    return primary.withColumn("side", F.lit("primary")).union(replica.withColumn("side", F.lit("replica")))
 
 
 def _one_sided(nodes: DataFrame) -> DataFrame:

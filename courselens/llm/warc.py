@@ -12,12 +12,13 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from string import punctuation
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from courselens.session import shuffle_partitions
 from courselens.storage.folders import Folder
 from courselens.storage.scratch import materialize
 
-READABLE, BAD_DIGEST, UNREADABLE = "readable", "bad_digest", "unreadable"
+READABLE, BAD_DIGEST, UNREADABLE, EMPTY = "readable", "bad_digest", "unreadable", "empty"
 
 _SEGMENT = "file string, offset long, length long, digest string, state string, record_id string, target_uri string"
 _GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b\x08", 31
@@ -58,22 +59,23 @@ def write_warc(
     return materialize(map_rows(dealt, write, "page_id long, file string, offset long, length long"))
 
 
-def read_segments(spark: SparkSession, archive_dir: str, max_record_bytes: int = 1 << 27) -> DataFrame:
+def read_segments(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Cut every WARC file under ``archive_dir`` into segments that cover each of its bytes once.
 
     A segment has its ``file``, relative to the folder, ``offset``, ``length``, the SHA-256 ``digest`` of
     its stored bytes and a ``state``. It is a ``readable`` record, with ``record_id`` and ``target_uri``;
     a record with a ``bad_digest``, whose block is not what its header says; or the ``unreadable`` bytes
-    up to the next record. Records may be plain or compressed one by one. Files are streamed, so a
-    task holds one record at a time; one above ``max_record_bytes`` is hashed as unreadable bytes.
-    An empty file has no segments.
+    up to the next record. Records may be plain or compressed one by one. Files and records are streamed,
+    so they may be of any size. An ``empty`` file has one segment of no bytes.
     """
     folder = Folder(prepare(spark), archive_dir)
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}").format("binaryFile")
-    depth = len([step for step in folder.uri.split("/") if step])
-    steps = F.array_remove(F.split("path", "/"), "")
-    names = reader.load(folder.path).select(F.array_join(F.slice(steps, depth + 1, F.size(steps)), "/"))
-    return map_rows(names, partial(_read_files, folder.uri, max_record_bytes), _SEGMENT)
+    # Spark has listed the files already. A scan of that list would leave out the empty ones.
+    paths = sorted(urlsplit(uri).path for uri in reader.load(folder.path).inputFiles())
+    names = pa.array([unquote(path.removeprefix(f"{urlsplit(folder.uri).path}/")) for path in paths], pa.string())
+    files = spark.createDataFrame(pa.table({"name": names, "number": pa.array(range(len(names)), pa.int32())}))
+    dealt = files.repartitionById(min(len(names), shuffle_partitions(spark)) or 1, "number").select("name")
+    return map_rows(dealt, partial(_read_files, folder.uri), _SEGMENT)
 
 
 def _write_files(folder_uri: str, date: str, compress: bool, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -102,67 +104,79 @@ def _record(place: str, date: str, url: bytes, block: bytes) -> bytes:
     return "\r\n".join(header).encode() + _RECORD_END + block + _RECORD_END
 
 
-def _read_files(folder_uri: str, limit: int, names: Iterator[tuple]) -> Iterator[tuple]:
+def _read_files(folder_uri: str, names: Iterator[tuple]) -> Iterator[tuple]:
     files, folder = FileSystem.from_uri(folder_uri)
     for (name,) in names:
         with files.open_input_file(f"{folder}/{name}") as file:
             stream, start, size = io.BufferedReader(file, _READ_AHEAD), 0, file.size()
+            if not size:
+                yield name, 0, 0, _digest(stream, 0, 0), EMPTY, None, None
             while start < size:
-                record = _record_at(stream, start, limit)
-                end, state, header = record or (_next_record(stream, start, limit), UNREADABLE, {})
+                end, state, header = _record_at(stream, start) or (_next_record(stream, start), UNREADABLE, {})
                 identity = header.get("warc-record-id"), header.get("warc-target-uri")
                 yield name, start, end - start, _digest(stream, start, end), state, *identity
                 start = end
 
 
-def _record_at(stream: BinaryIO, start: int, limit: int) -> tuple[int, str, dict[str, str]] | None:
+def _record_at(stream: BinaryIO, start: int) -> tuple[int, str, dict[str, str]] | None:
     """The end, state and header of the record at ``start``, if there is a whole one."""
     stream.seek(start)
     compressed = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     stream.seek(start)
-    source = io.BytesIO(_inflated(stream, limit)) if compressed else stream
-    origin = source.tell()
-    if not (found := _HEADER.match(source.read(_MAX_HEADER))):
-        return None
-    header = {name.lower(): value for name, value in _FIELD.findall(found[1].decode(errors="replace"))}
-    if not re.fullmatch("[0-9]{1,18}", length := header.get("content-length", "")) or int(length) > limit:
+    pieces = _inflated(stream) if compressed else iter(partial(stream.read, _MAX_HEADER), b"")
+    try:
+        if not (found := _HEADER.match(head := next(pieces, b""))):
+            return None
+        header = {name.lower(): value for name, value in _FIELD.findall(found[1].decode(errors="replace"))}
+        if not re.fullmatch("[0-9]{1,18}", length := header.get("content-length", "")):
+            return None
+        declared = header.get("warc-block-digest", "")
+        state, after = _checked_block(chain([head[found.end() :]], pieces), int(length), declared)
+    except zlib.error:
         return None
-    source.seek(origin + found.end())
-    block = source.read(int(length))
-    if source.read(-1 if compressed else len(_RECORD_END)) != _RECORD_END:
+    if (after if compressed else after[: len(_RECORD_END)]) != _RECORD_END:
         return None
-    return stream.tell(), READABLE if _has_digest(block, header.get("warc-block-digest", "")) else BAD_DIGEST, header
+    return stream.tell() if compressed else start + found.end() + int(length) + len(_RECORD_END), state, header
 
 
-def _inflated(stream: BinaryIO, limit: int) -> bytes:
-    """The content of the gzip member that the stream is at, leaving it at the end; nothing if that is broken."""
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
-    try:
-        while not inflater.eof and len(content) <= limit and (piece := stream.read(8192)):
-            content += inflater.decompress(piece)
-    except zlib.error:
-        return b""
-    stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return content if inflater.eof else b""
+def _inflated(stream: BinaryIO) -> Iterator[bytes]:
+    """The content of the gzip member that the stream is at, in pieces that hold a header, leaving it at the end."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    while not inflater.eof:
+        piece = b""
+        while not inflater.eof and len(piece) < _MAX_HEADER:
+            if not (packed := stream.read(8192)):
+                raise zlib.error("the member is cut short")
+            piece += inflater.decompress(packed)
+        stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
+        yield piece
 
 
-def _has_digest(block: bytes, declared: str) -> bool:
-    """Whether the block has the declared digest, in hex or Base32. An unknown algorithm proves nothing."""
-    algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
-
+def _checked_block(pieces: Iterator[bytes], length: int, declared: str) -> tuple[str, bytes]:
+    """The state of the block that ``pieces`` start with, and some of what follows it.
 
-def _next_record(stream: BinaryIO, start: int, limit: int) -> int:
+    Its ``declared`` digest may be in hex or Base32. An unknown algorithm proves nothing.
+    """
+    algorithm, _, value = declared.lower().partition(":")
+    is_known = algorithm in ("md5", "sha1", "sha256", "sha512")
+    digest, after = hashlib.new(algorithm if is_known else "sha1"), b""
+    for piece in pieces:
+        digest.update(piece[:length])
+        after, length = after + piece[length:], max(length - len(piece), 0)
+        if len(after) > len(_RECORD_END):
+            break
+    spellings = digest.hexdigest(), base64.b32encode(digest.digest()).decode().lower().rstrip("=")
+    return BAD_DIGEST if is_known and value.rstrip("=") not in spellings else READABLE, after
+
+
+def _next_record(stream: BinaryIO, start: int) -> int:
     """Where the first whole record after ``start`` begins, or else the end of the file."""
     position = start + 1
     while True:
         stream.seek(position)
         window = stream.read(_MAX_HEADER)
         for found in _RECORD_START.finditer(window):
-            if _record_at(stream, position + found.start(), limit):
+            if _record_at(stream, position + found.start()):
                 return position + found.start()
         if len(window) < _MAX_HEADER:
             return position + len(window)

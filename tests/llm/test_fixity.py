@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import tracemalloc
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
 
-from courselens.llm import fixity
+from courselens.llm import fixity, warc
 from courselens.llm.fixity import MerkleForest, TreeShape
 from courselens.llm.warc import read_segments, write_warc
 from tests.llm.corpus import prose, with_clashing
@@ -88,6 +90,63 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
     )
 
 
+def test_shared_damage_an_empty_file_and_a_lost_record_are_one_finding_a_side(spark, tmp_path):
+    at = [entry.offset for entry in archive(spark, tmp_path / "plain", PAGES, compress=False)]
+    plain = next((tmp_path / "plain").iterdir()).read_bytes()
+    primary = {"rotten.warc": flipped(plain, at[2] - 10), "gap.warc": plain}
+    replica = primary | {"gap.warc": plain[: at[1]] + plain[at[2] :], "void.warc": b""}
+    report = fixity.audit(forest(spark, tmp_path / "a", primary), forest(spark, tmp_path / "b", replica))
+    assert bag(report.select("file", "equal", "intact", "side", "offset", "length", "finding")) == bag(
+        [
+            ("rotten.warc", True, False, "primary", at[1], at[2] - at[1], "bad_digest"),
+            ("rotten.warc", True, False, "replica", at[1], at[2] - at[1], "bad_digest"),
+            ("gap.warc", False, False, "primary", at[1], at[2] - at[1], "only_here"),
+            ("gap.warc", False, False, "primary", at[2], len(plain) - at[2], "moved"),
+            ("gap.warc", False, False, "replica", at[1], len(plain) - at[2], "moved"),
+            ("void.warc", False, False, "replica", 0, 0, "empty"),
+        ]
+    )
+
+
+def test_random_damage_is_located_as_by_a_flat_comparison(spark, tmp_path):
+    def corrupted(content):
+        for _ in range(random.randrange(4)):
+            start = random.randrange(len(content))
+            end = start + random.choice([0, 1, 1, 900])
+            content = content[:start] + random.randbytes(random.choice([end - start] * 3 + [0, 7])) + content[end:]
+        return content
+
+    random, files = Random(1), {}
+    for compress in True, False:
+        (name,) = {entry.file for entry in archive(spark, tmp_path / str(compress), PAGES, compress=compress)}
+        files |= {f"{n}/{name}": (tmp_path / str(compress) / name).read_bytes() for n in range(6)}
+    forests, segments = [], {}
+    for side in "primary", "replica":
+        forests.append(forest(spark, tmp_path / side, {name: corrupted(content) for name, content in files.items()}))
+        segments[side] = set(read_segments(spark, str(tmp_path / side)).collect())
+    findings, equal = fixity.locate_damage(*forests).collect(), set.intersection(*segments.values())
+    for side, own in segments.items():
+        places = [(row.file, range(row.offset, row.offset + row.length)) for row in findings if row.side == side]
+        located = [part for part in own for file, span in places if part.file == file and part.offset in span]
+        assert bag(located) == bag(part for part in own if part not in equal or part.state != "readable") != bag([])
+
+
+def test_a_very_large_record_is_checked_as_a_stream(tmp_path):
+    piece, digest = bytes(1 << 20), hashlib.sha1()
+    for _ in range(140):
+        digest.update(piece)
+    fields = "WARC-Record-ID: <big>", f"WARC-Block-Digest: sha1:{digest.hexdigest()}", f"Content-Length: {140 << 20}"
+    with gzip.open(tmp_path / "large.warc.gz", "wb", 1) as file:
+        file.writelines(["\r\n".join(["WARC/1.1", *fields, "", ""]).encode(), *[piece] * 140, b"\r\n\r\n"])
+    tracemalloc.start()
+    try:
+        (segment,) = warc._read_files(tmp_path.as_uri(), [("large.warc.gz",)])
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+    assert segment[4:6] == ("readable", "<big>")
+
+
 def test_only_the_branch_above_the_damage_is_descended(spark, tmp_path):
     index = archive(spark, tmp_path / "a", PAGES)
     content = (tmp_path / "a" / index[0].file).read_bytes()
