@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.llm import arrays
-from courselens.llm.latent_space import LatentSpace, consecutive_runs, inverse_frequencies, passage_terms, words_of
+from courselens.llm.latent_space import (
+    TERMS,
+    LatentSpace,
+    consecutive_runs,
+    inverse_frequencies,
+    passage_terms,
+    words_of,
+)
 from courselens.llm.runtime import prepare
 from courselens.storage.scratch import materialize
 
@@ -46,6 +53,9 @@ class _Runs(NamedTuple):
 
     hashes: np.ndarray
     passages: np.ndarray
+    lengths: list[int]
+    # A table of the hashes' low bits, which rules out most places more quickly than a search would.
+    slots: np.ndarray
 
 
 class _Index(NamedTuple):
@@ -63,24 +73,27 @@ class Decontaminator:
     Windows have twice ``stride`` words, and long items are cut into passages of up to twice that. A
     window is a candidate if it reaches ``candidate_share`` of the cosine that a literal copy would.
     It is a match if ``min_lcs`` of the passage's words stand in order around it, or ``min_lcs_with_answer``
-    of them and the answer too. Any ``min_run`` consecutive words of an item are a match by themselves.
-    Case and punctuation are ignored.
+    of them and the answer too. So that common words do not match by chance, these must be ``min_common``
+    words or more, and by TF-IDF weight fall short of that share by ``weight_slack`` at most. Any ``min_run``
+    consecutive words of an item are a match by themselves, as is the whole of a shorter item. One of fewer
+    than ``min_words`` must be the whole document. Case and punctuation are ignored.
 
     Term weights come from all documents. The space, of ``rank`` dimensions, is fitted in ``passes`` on
     the benchmark and a bounded sample of about ``fit_documents`` documents, which together count as
     much as ``corpus_mass`` of the benchmark. A benchmark above ``block_bytes`` is searched in blocks
     of about that size, which bounds what the executors hold.
 
-    Null and empty texts match nothing, nor do items of fewer than ``min_words``, which cannot be told
-    from chance. Rows with the same id are one document or item, and documents with a null id are not
-    searched. Other columns are not read.
+    Null and empty texts match nothing, and an empty table gives no matches. Rows with the same id are
+    one document or item, and documents with a null id are not searched. Other columns are not read.
     """
 
     stride: int = 16
     candidate_share: float = 0.35
     min_lcs: float = 0.7
     min_lcs_with_answer: float = 0.5
-    min_words: int = 5
+    min_common: int = 7
+    weight_slack: float = 0.2
+    min_words: int = 4
     rank: int = 256
     passes: int = 3
     fit_documents: int = 1000
@@ -128,9 +141,11 @@ class Decontaminator:
         passages, own_runs = map(list, zip(*parts))
         hashes, holders = np.concatenate(own_runs), np.repeat(np.arange(len(parts)), list(map(len, own_runs)))
         order = np.argsort(hashes)
-        runs = _Runs(hashes[order], holders[order])
-
         lengths = np.array([len(passage.words) for passage in passages])
+        slots = np.zeros(_RUN_SLOTS, bool)
+        slots[hashes & (_RUN_SLOTS - 1)] = True
+        runs = _Runs(hashes[order], holders[order], sorted({self.min_run, *lengths.clip(max=self.min_run)}), slots)
+
         words = np.array([word for passage in passages for word in passage.words], np.uint64)
         terms = passage_terms(words, arrays.offsets_of(lengths)[:-1], lengths, width)
 
@@ -144,17 +159,18 @@ class Decontaminator:
         latent = space.project(terms)
         probes = latent.T * np.sqrt(space.energy(terms)) / np.square(latent).sum(axis=1).clip(1e-12)
         of_a_copy = np.sqrt(np.minimum(lengths, 2 * self.stride) / np.maximum(lengths, 2 * self.stride))
-        return _Index(space, passages, probes, (self.candidate_share * of_a_copy).astype(np.float32), runs)
+        min_cosines = np.where(lengths >= self.min_common, self.candidate_share * of_a_copy, np.inf)
+        return _Index(space, passages, probes, min_cosines.astype(np.float32), runs)
 
     def _passages(self, items: pa.Table, width: int) -> Iterator[tuple[_Passage, np.ndarray]]:
         """Each passage, with the hashes of the runs whose middle it holds. These may reach into its neighbours."""
         texts, answers = (_word_lists(items[name]) for name in ("text", "answer"))
         for item_id, words, answer in zip(items["item_id"].to_pylist(), texts, answers):
-            if len(words) >= self.min_words:
+            if len(words):
                 expected = (answer if len(answer) else words[-_CLOSING_WORDS:]).tolist()
                 parts = np.array_split(words, math.ceil(len(words) / width))
                 cuts = (arrays.offsets_of(list(map(len, parts)))[1:-1] - self.min_run // 2).clip(0)
-                for part, runs in zip(parts, np.split(_run_hashes(words, self.min_run), cuts)):
+                for part, runs in zip(parts, np.split(_run_hashes(words, min(len(words), self.min_run)), cuts)):
                     yield _Passage(item_id, part.tolist(), expected), arrays.sorted_distinct(runs)
 
     def _search(self, shared: Broadcast[_Index], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +196,10 @@ class Decontaminator:
                 # The words that are there at all bound those that are there in order, and are quicker to count.
                 if not copied and sum(map(set(around).__contains__, passage.words)) / len(passage.words) < least_share:
                     continue
-                share = lcs_length(passage.words, around) / len(passage.words)
-                answered = _holds_run(around, passage.answer)
-                enough = share >= (least_share if answered else self.min_lcs)
+                common, answered = lcs_length(passage.words, around), _holds_run(around, passage.answer)
+                share, needed = common / len(passage.words), least_share if answered else self.min_lcs
+                enough = common >= self.min_common and share >= needed
+                enough = enough and _weight_share(index.space, passage.words, around) >= needed - self.weight_slack
                 if enough or copied:
                     yield text, passage.item_id, cosine, share, answered
                 if enough:
@@ -215,15 +232,17 @@ class Decontaminator:
 
     def _copied_runs(self, runs: _Runs, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where in ``words`` one of ``runs`` starts and ends within a text, with its first entry and their number."""
-        hashes = _run_hashes(words, self.min_run)
-        # A table of the low bits rules out most places more quickly than a search would.
-        known = np.zeros(_RUN_SLOTS, bool)
-        known[runs.hashes & (_RUN_SLOTS - 1)] = True
-        places = np.flatnonzero(known[hashes & (_RUN_SLOTS - 1)])
-        places = places[places + self.min_run <= offsets[np.searchsorted(offsets, places, "right")]]
-        entries, ends = (np.searchsorted(runs.hashes, hashes[places], side) for side in ("left", "right"))
-        found = entries < ends
-        return places[found], entries[found], (ends - entries)[found]
+        found = []
+        for length in runs.lengths:
+            hashes = _run_hashes(words, length)
+            places = np.flatnonzero(runs.slots[hashes & (_RUN_SLOTS - 1)])
+            following = np.searchsorted(offsets, places, "right")
+            may_match = (length >= self.min_words) | (offsets[following] - offsets[following - 1] == length)
+            places = places[may_match & (places + length <= offsets[following])]
+            entries, ends = (np.searchsorted(runs.hashes, hashes[places], side) for side in ("left", "right"))
+            found.append(np.stack([places, entries, ends - entries])[:, entries < ends])
+        found = np.hstack(found)
+        return tuple(found[:, found[0].argsort()])
 
 
 def lcs_length(left: Sequence[int], right: Sequence[int]) -> int:
@@ -238,6 +257,15 @@ def lcs_length(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - row.bit_count()
 
 
+def _weight_share(space: LatentSpace, passage: list[int], around: list[int]) -> float:
+    """The greatest share of a passage's weight that a common subsequence has."""
+    words, others = np.array(passage, np.uint64), np.array(around, np.uint64)
+    weights, row = space.weights[words & (TERMS - 1)], np.zeros(len(others) + 1)
+    for gains in (words[:, None] == others) * weights[:, None]:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + gains))
+    return row[-1] / weights.sum()
+
+
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` consecutive words."""
     hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)

@@ -28,8 +28,11 @@ _OVERSAMPLING = 16
 
 
 def words_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the texts' runs of letters and digits, ignoring case, and the offsets of the texts among them."""
-    return arrays.hashed_words(texts, arrays.lower_case_table(_WORD_CHARACTER))
+    """Hashes of the texts' runs of letters and digits, ignoring case, and the offsets of the texts among them.
+
+    In scripts without spaces each character is a word.
+    """
+    return arrays.hashed_words(texts, arrays.lower_case_table(_WORD_CHARACTER), split_unspaced=True)
 
 
 def passage_terms(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:

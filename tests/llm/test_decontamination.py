@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -77,6 +79,64 @@ def test_recall_against_comparing_every_document_with_every_item(spark, searcher
     assert found <= expected and len(found) >= least_recall * len(expected)
 
 
+def test_short_items_match_as_a_whole_and_not_by_their_common_words(spark):
+    han = "".join(chr(0x4E00 + 7 * n) for n in range(62))
+    items = ["Who painted Guernica? Picasso", f"{han[:30]}，{han[30:]}", "What is the capital of France?", "Oh, yes"]
+    texts = [
+        f"{prose(1, 40)} who painted GUERNICA: Picasso {prose(2, 40)}",
+        f"前言{han}后记",
+        "So, what is the capital of France",
+        "oh yes!",
+        "Nobody knows what the plan is, but the working capital of the firm is low. Oh yes. Who painted Guernica?",
+    ]
+    found = Decontaminator().matches(documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    assert bag(found.select("doc_id", "item_id")) == bag((n, n) for n in range(4))
+
+
+def test_common_words_alone_are_no_rewording(spark):
+    opening = "what is the name of the one that was"
+    texts = [f"{opening} {prose(n, 30)}" for n in range(60)] + ["what is a name of the one which was Zorro Quux Blip"]
+    benchmark = frame(spark, [(1, f"{opening} Zorro Quux Blip")], ITEMS)
+    assert bag(Decontaminator().matches(documents(spark, enumerate(texts)), benchmark).select("doc_id")) == bag([(60,)])
+
+
+def test_recall_on_short_items_against_applying_the_same_rules_to_every_window(spark):
+    random = Random(3)
+    items = [words(f"short {n}", random.randint(5, 12)) for n in range(2000)]
+    inserts = [reworded(random, item, random.choice([0, 0.1, 0.25])) for item in items[:300]]
+    texts = [words(f"a{n}", random.randrange(60)) + own + words(f"b{n}", 30) for n, own in enumerate(inserts)]
+    holders = Counter(word for text in texts for word in set(text))
+
+    def heaviest(item, around, weight):
+        row = [0] * (len(around) + 1)
+        for word in item:
+            above = row[:]
+            for place, other in enumerate(around, 1):
+                row[place] = max(above[place], row[place - 1], above[place - 1] + weight(word) * (word == other))
+        return row[-1] / sum(map(weight, item))
+
+    def holds(text, run):
+        return f" {' '.join(run)} " in f" {' '.join(text)} "
+
+    def is_match(item, around):
+        needed = 0.5 if holds(around, item[-3:]) else 0.7
+        by_weight = heaviest(item, around, lambda word: 1 + math.log((1 + len(texts)) / (1 + holders[word])))
+        return lcs_length(item, around) >= max(7, needed * len(item)) and by_weight >= needed - 0.2
+
+    def leaks(item, text):
+        reach = math.ceil(0.75 * len(item))
+        windows = (text[max(start - reach, 0) : start + 35 + reach] for start in range(0, len(text), 16))
+        runs = (item[start : start + 10] for start in range(max(len(item) - 9, 1)))
+        return any(holds(text, run) for run in runs) or any(is_match(item, around) for around in windows)
+
+    pairs = ((d, n) for d, text in enumerate(texts) for n, item in enumerate(items) if lcs_length(item, text) >= 5)
+    expected = {(d, n) for d, n in pairs if leaks(items[n], texts[d])}
+    docs, benchmark = (frame(spark, enumerate(map(" ".join, rows)), ITEMS) for rows in (texts, items))
+    found = set(bag(Decontaminator().matches(docs.toDF("doc_id", "text"), benchmark).select("doc_id", "item_id")))
+    assert len(expected) > 200
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+
+
 def test_a_loose_rewording_counts_only_with_its_answer(spark):
     question = WORDS[500:520]
     loose = " ".join(word if place % 5 < 3 else "so" for place, word in enumerate(question))
@@ -99,7 +159,7 @@ def test_any_ten_consecutive_words_of_an_item_are_a_match(spark):
 def test_odd_rows_and_other_columns(spark):
     item, long_item = prose("item", 20), prose("long item", 500)
     benchmark = frame(spark, [(1, item), (1, item), (None, long_item), (2, None), (3, ""), (4, "the of and")], ITEMS)
-    clean = [(1, None), (2, ""), (3, "the of and"), (3, "the of and"), (None, item)]
+    clean = [(1, None), (2, ""), (3, "so the of and"), (3, "so the of and"), (None, item)]
     leaky = [(4, item.upper().replace(" ", ",\n")), (5, f"{prose(5, 300_000)} {item}"), (6, long_item), (6, long_item)]
     docs = with_clashing(documents(spark, clean + leaky), "leak", "item_id", "mass")
     kept = Decontaminator().drop_contaminated(docs, with_clashing(benchmark, "doc_id", "mass"))
