@@ -7,13 +7,17 @@ collisions have their cosine computed (Huang et al., "Query-aware locality-sensi
 A window holds a fixed share of all vectors, so sweeping whole projections would be quadratic. The
 sweeps therefore run within cells, which the signs of further projections cut out. There are as many
 independent ways of cutting as it takes for a wanted pair to share a cell in one of them.
+
+The sweeps get only ids and a byte for each projection. A vector itself is fetched only into the cells in
+which it has passed the count with another. The ways are taken a few at a time, which bounds the disk.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from itertools import pairwise
 from statistics import NormalDist
 
@@ -28,10 +32,12 @@ from courselens.llm.calibration import safe_count
 from courselens.llm.runtime import prepare, with_computed
 from courselens.llm.tiling import covering_tiles, lowest_reachable, map_tiles
 from courselens.operators.joins import lookup
-from courselens.storage.scratch import materialize
+from courselens.storage.scratch import materialize, scratch_path, scratch_scope
 
 # How often a pair at the threshold collides on one projection. This sets the width of the windows.
 _COLLISION_CHANCE = 0.95
+# Projections are rounded to this many steps for each standard deviation, so that a byte holds one.
+_STEPS = 40
 _PAIRS_AT_ONCE = 4096
 _ROUNDING_MARGIN = 1e-9
 
@@ -43,10 +49,12 @@ class EmbeddingDedup:
     No link is ever below the threshold. One that is exactly on it is overlooked with a chance of
     ``miss_rate`` at most, whatever the size of the table, and closer ones far less often. Cells aim
     at ``cell_size`` vectors, and those with more than ``block_size`` are split over tasks.
+    The ways of cutting are taken ``ways_at_once``. Equal vectors, known by a 128-bit hash, are worked on once.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing. Nor are vectors of different lengths linked. Rows with the same ``vec_id`` are one
-    vector, the lowest of their usable ones. Rows with a null id take no part. Other columns are not read.
+    vector, the lowest of their usable ones. Rows with a null id take no part. Other columns are not read,
+    and an empty table gives an empty one.
     """
 
     min_cosine: float = 0.95
@@ -54,6 +62,7 @@ class EmbeddingDedup:
     projections: int = 32
     cell_size: int = 256
     block_size: int = 1024
+    ways_at_once: int = 8
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -79,36 +88,59 @@ class EmbeddingDedup:
         prepare(embeddings.sparkSession)
         usable = F.when(_is_usable(F.col("embedding")), F.col("embedding"))
         rows = embeddings.select(F.col("vec_id").cast("long"), usable.alias("embedding")).dropna(subset="vec_id")
-        rows = materialize(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-        distinct = rows.dropna().groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        cells = partial(self._cells, *self.cuts(rows.count()))
-        vectors = materialize(with_computed(distinct, cells, "cells array<long>", "embedding"))
-        labels = materialize(self._cliques(vectors))
-
-        members = vectors.join(labels, "id").select("id", "label", F.explode("cells").alias("bucket"))
-        tiles = lookup(covering_tiles(members.withColumn("load", F.lit(1)), self.block_size), vectors, "id")
-        found = materialize(map_tiles(tiles, self._links, "id long, links long, other long"))
+        rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        halves = (F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2))
+        rows = materialize(rows.withColumn("fingerprint", F.when(F.isnotnull("embedding"), F.array(*halves))))
+        distinct = (
+            rows.dropna()
+            .groupBy("fingerprint")
+            .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.min("embedding").alias("embedding"))
+        )
+        vectors = materialize(distinct)
+        ways, signs = self.cuts(vectors.count())
+        waves = [range(ways)[start : start + self.ways_at_once] for start in range(0, ways, self.ways_at_once)]
+        labels = materialize(self._cliques(vectors, self._sketched(vectors, waves[0], signs)))
+        found = reduce(DataFrame.union, (self._links(vectors, labels, wave, signs) for wave in waves))
         components = lowest_reachable(found.select("id", "other").union(labels))
 
         cliques = labels.join(vectors, "id").groupBy("label").agg((F.sum("copies") - 1).alias("links"))
         links = lookup(labels, cliques, "label").select("id", "links").union(found.select("id", "links"))
         linked = vectors.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id")
-        linked = lookup(linked, components, "id", "left").select("embedding", "id", "links", "component_id")
+        linked = lookup(linked, components, "id", "left").select("fingerprint", "id", "links", "component_id")
         component = F.coalesce("component_id", "id", "vec_id")
-        return lookup(rows, linked, "embedding", "left").select(
+        return lookup(rows, linked, "fingerprint", "left").select(
             "vec_id",
             F.zeroifnull("links").alias("n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
         )
 
-    def _cliques(self, vectors: DataFrame) -> DataFrame:
+    def _links(self, vectors: DataFrame, labels: DataFrame, ways: range, signs: int) -> DataFrame:
+        """The links of the pairs that share a cell for the first time in one of ``ways``."""
+        spark, schema = vectors.sparkSession, "id long, links long, other long"
+        result = scratch_path(spark)
+        with scratch_scope(spark):
+            sketched = materialize(self._sketched(vectors, ways, signs).join(labels, "id"))
+            members = sketched.select("id", "label", "sketch", F.posexplode("cells").alias("way", "bucket"))
+            tiles = covering_tiles(members.withColumn("load", F.lit(1)), self.block_size).drop("bucket", "load")
+            passed = materialize(map_tiles(tiles, partial(_each_tile, self._passing_members), tiles.schema.toDDL()))
+            verify = partial(_each_tile, partial(self._links_in_tile, ways, signs))
+            map_tiles(lookup(passed, vectors.drop("fingerprint"), "id"), verify, schema).write.parquet(result)
+        return spark.read.schema(schema).parquet(result)
+
+    def _sketched(self, vectors: DataFrame, ways: range, signs: int) -> DataFrame:
+        """Each ``id`` with its ``cells`` in the given ways, and a ``sketch`` of its rounded projections."""
+        sketch = partial(self._sketches, ways, signs)
+        sketched = with_computed(vectors, sketch, "cells array<long>, sketch binary", "embedding")
+        return sketched.select("id", "cells", "sketch")
+
+    def _cliques(self, vectors: DataFrame, sketched: DataFrame) -> DataFrame:
         """Each ``id`` with a ``label``, which is shared only by vectors that are all linked with each other.
 
         Vectors within half the threshold angle of the centre of a crowded cell are such a clique.
         Their links are counted without being listed, which keeps a huge group of near copies linear.
         """
-        members = vectors.select("id", F.explode("cells").alias("cell"))
+        members = sketched.select("id", F.explode("cells").alias("cell"))
         crowded = members.groupBy("cell").count().where(F.col("count") > self.block_size)
         fullest = F.max(F.struct("count", "cell"))["cell"].alias("cell")
         homes = lookup(members, crowded, "cell").groupBy("id").agg(fullest)
@@ -127,39 +159,53 @@ class EmbeddingDedup:
         labelled = lookup(inner, inner.groupBy("cell").agg(F.min("id").alias("label")), "cell")
         return vectors.join(labelled, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
-    def _cells(self, ways: int, signs: int, embeddings: pa.Array) -> pa.StructArray:
+    def _sketches(self, ways: range, signs: int, embeddings: pa.Array) -> pa.StructArray:
         lengths = pc.list_value_length(embeddings).to_numpy()
-        cells = np.zeros((len(embeddings), ways), np.int64)
+        cells = np.zeros((len(embeddings), len(ways)), np.int64)
+        sketches = np.zeros((len(embeddings), self.projections), np.int8)
         for length in np.unique(lengths).tolist():
             vectors = _as_doubles(embeddings.filter(lengths == length))
-            sides = vectors @ _directions(length, ways * signs, 2 * self.seed) > 0
-            codes = sides.reshape(len(vectors), ways, signs) @ (1 << np.arange(signs, dtype=np.uint64))
-            cells[lengths == length] = arrays.mixed(codes + arrays.odd_multipliers(ways, seed=length))
-        return pa.StructArray.from_arrays([arrays.list_array(cells.ravel(), np.full(len(cells), ways))], ["cells"])
+            cells[lengths == length] = self._cells(vectors, ways, signs)
+            units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            projected = units @ _directions(length, self.projections, self.seed, 0)
+            sketches[lengths == length] = np.rint(projected * _STEPS).clip(-128, 127)
+        listed = arrays.list_array(cells.ravel(), np.full(len(cells), len(ways)))
+        return pa.StructArray.from_arrays([listed, pa.array(map(bytes, sketches), pa.binary())], ["cells", "sketch"])
+
+    def _cells(self, vectors: np.ndarray, ways: range, signs: int) -> np.ndarray:
+        length, cells = vectors.shape[1], np.zeros((len(vectors), len(ways)), np.uint64)
+        for column, way in enumerate(ways):
+            sides = vectors @ _directions(length, signs, self.seed, way + 1) > 0
+            cells[:, column] = sides @ (1 << np.arange(signs, dtype=np.uint64))
+        return arrays.mixed(cells + arrays.odd_multipliers(ways.stop, seed=length)[ways.start :])
+
+    def _passing_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the pairs that are to be compared in a tile and collide often enough."""
+        side, label = tile["side"].to_numpy(), tile["label"].to_numpy()
+        sketches = np.frombuffer(b"".join(tile["sketch"].to_numpy()), np.int8).reshape(len(tile), -1).T.astype(np.int16)
+        queries, targets = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        enough = self._collisions(sketches[:, queries], sketches[:, targets]) >= self.min_collisions
+        left, right = np.nonzero(enough if side[0] else np.triu(enough, 1))
+        is_open = label[queries[left]] != label[targets[right]]
+        return queries[left[is_open]], targets[right[is_open]]
 
-    def _links(self, tiles: pa.Table) -> pa.Table:
-        bounds = [0, *np.flatnonzero(np.diff(tiles["tile"].to_numpy())) + 1, len(tiles)]
-        return pa.concat_tables(self._links_in_tile(tiles[start:end]) for start, end in pairwise(bounds))
+    def _passing_members(self, tile: pa.Table) -> pa.Table:
+        return tile.take(arrays.sorted_distinct(np.concatenate(self._passing_pairs(tile))))
 
-    def _links_in_tile(self, tile: pa.Table) -> pa.Table:
+    def _links_in_tile(self, ways: range, signs: int, tile: pa.Table) -> pa.Table:
         """Each vector with links in the tile: how many, and an ``other`` that stands for all it reaches there."""
-        ids, side, label, copies = (tile[name].to_numpy() for name in ("id", "side", "label", "copies"))
-        vectors, cells = _as_doubles(tile["embedding"]), arrays.matrix_of(tile["cells"])
+        ids, copies, vectors = tile["id"].to_numpy(), tile["copies"].to_numpy(), _as_doubles(tile["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
-        projected = (vectors @ _directions(vectors.shape[1], self.projections, 2 * self.seed + 1)).T / norms
-        queries, targets = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        enough = self._collisions(projected[:, queries], projected[:, targets]) >= self.min_collisions
-        left, right = np.nonzero(enough if side[0] else np.triu(enough, 1))
-        left, right = queries[left], targets[right]
+        left, right = self._passing_pairs(tile)
 
         # A pair may share several cells. It counts in the first.
-        earlier = cells[:, : np.argmax(cells[0] == tile["bucket"][0].as_py())]
-        linked = label[left] != label[right]
+        earlier = self._cells(vectors, range(ways[tile["way"][0].as_py()]), signs)
+        linked = np.zeros(len(left), bool)
         for start in range(0, len(left), _PAIRS_AT_ONCE):
             part = slice(start, start + _PAIRS_AT_ONCE)
             one, two = left[part], right[part]
             cosines = np.einsum("ij,ij->i", vectors[one], vectors[two]) / (norms[one] * norms[two])
-            linked[part] &= (cosines >= self.min_cosine) & (earlier[one] != earlier[two]).all(axis=1)
+            linked[part] = (cosines >= self.min_cosine) & (earlier[one] != earlier[two]).all(axis=1)
 
         ends, partners = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
         links = np.bincount(ends, copies[partners], len(ids)).astype(np.int64)
@@ -169,16 +215,23 @@ class EmbeddingDedup:
     def _collisions(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """For each query and target, on how many projections the target is in the window around the query."""
         reach = math.sqrt(2 - 2 * self.min_cosine) * NormalDist().inv_cdf((1 + _COLLISION_CHANCE) / 2)
+        # Rounding moves two projections apart by less than a step.
+        reach = math.ceil(reach * _STEPS)
         counts = np.zeros((queries.shape[1], targets.shape[1]), np.min_scalar_type(self.projections))
         unsigned = np.min_scalar_type(targets.shape[1])
-        ranks = targets.argsort(axis=1).argsort(axis=1).astype(unsigned)
+        ranks = targets.argsort(axis=1, kind="stable").astype(unsigned).argsort(axis=1, kind="stable").astype(unsigned)
         for centres, line, rank in zip(queries, np.sort(targets, axis=1), ranks):
-            first, end = np.searchsorted(line, [centres - reach, centres + reach]).astype(unsigned)[..., None]
+            first, end = np.searchsorted(line, [centres - reach, centres + reach + 1]).astype(unsigned)[..., None]
             # Ranks below the window wrap around to values above its width.
             counts += (rank - first < end - first).view(np.uint8)
         return counts
 
 
+def _each_tile(function: Callable[[pa.Table], pa.Table], tiles: pa.Table) -> pa.Table:
+    bounds = [0, *np.flatnonzero(np.diff(tiles["tile"].to_numpy())) + 1, len(tiles)]
+    return pa.concat_tables(function(tiles[start:end]) for start, end in pairwise(bounds)).combine_chunks()
+
+
 def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
@@ -198,9 +251,9 @@ def _as_doubles(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-@lru_cache(maxsize=8)
-def _directions(length: int, count: int, seed: int) -> np.ndarray:
-    return np.random.default_rng([seed, length]).standard_normal((length, count))
+@lru_cache(maxsize=256)
+def _directions(length: int, count: int, seed: int, draw: int) -> np.ndarray:
+    return np.random.default_rng([seed, length, draw]).standard_normal((length, count))
 
 
 def _lowest_connected(nodes: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:

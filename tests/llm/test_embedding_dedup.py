@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from courselens.llm import embedding_dedup
 from courselens.llm.embedding_dedup import EmbeddingDedup
+from courselens.llm.tiling import map_tiles
 from tests.llm.corpus import lowest_reachable, with_clashing
 from tests.support import bag, frame
 
@@ -46,6 +49,20 @@ def test_links_and_components_equal_those_of_all_pairs(spark, dedup):
     assert bag(found) == bag((n, linked[n].sum(), lowest[n], lowest[n] == n) for n in lowest)
 
 
+def test_only_the_vectors_that_pass_the_count_are_sent_to_their_cells(spark):
+    def counting(tiles, *arguments):
+        sent["embedding" in tiles.columns] += tiles.count()
+        return map_tiles(tiles, *arguments)
+
+    random, sent = np.random.default_rng(2), [0, 0]
+    base = unit(random.standard_normal((2000, 64)))
+    vectors = frame(spark, enumerate(np.vstack([base, turned(random, base[:20], 0.96)]).tolist()), SCHEMA)
+    with patch.object(embedding_dedup, "map_tiles", counting):
+        copies = EmbeddingDedup().components(vectors).where("NOT kept")
+    assert bag(copies) == bag((2000 + n, 1, n, False) for n in range(20))
+    assert sent[True] < sent[False] / 10
+
+
 def test_odd_vectors_repeated_rows_and_other_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     parallel = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300]]
