@@ -35,7 +35,8 @@ _CHUNKS_PER_COUNT = 12
 class BpeCodec:
     """Gives the ids and texts that the tokenizers library gives for the same file, adding no tokens.
 
-    The text of a special token encodes as that token and decodes to itself.
+    The text of a special token encodes as that token and decodes to itself. Repeated rows stay, and an
+    empty table gives an empty one.
     """
 
     file_name: str

@@ -3,7 +3,8 @@
 Every window of every document is projected into a latent space and compared by cosine with the
 benchmark's passages. Each candidate is then checked word by word: by its longest common subsequence
 with the passage, and by whether the item's answer stands nearby. Literal runs of an item's words are
-looked up by their hashes, so a partial copy is found whatever its cosine. The documents are never shuffled.
+looked up by their hashes, so a partial copy is found whatever its cosine. The documents are never shuffled,
+and are read equally often whatever the size of the benchmark.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ from courselens.llm.latent_space import (
     passage_terms,
     words_of,
 )
-from courselens.llm.runtime import prepare
+from courselens.llm.runtime import Mapped, prepare
 from courselens.storage.scratch import materialize
 
 _MATCH = "doc_id long, item_id long, cosine double, lcs_share double, answer_found boolean"
@@ -48,6 +48,26 @@ class _Passage(NamedTuple):
     answer: list[int]
 
 
+class _Passages(NamedTuple):
+    """Many passages in flat arrays. In ``words``, each is followed by its answer."""
+
+    item_ids: np.ndarray
+    has_id: np.ndarray
+    words: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, passages: list[_Passage]) -> _Passages:
+        ids = [passage.item_id for passage in passages]
+        parts = [part for passage in passages for part in (passage.words, passage.answer)]
+        words, offsets = np.fromiter(chain(*parts), np.uint64), arrays.offsets_of(list(map(len, parts)))
+        return cls(np.array([number or 0 for number in ids]), np.not_equal(ids, None), words, offsets)
+
+    def at(self, number: int) -> _Passage:
+        words, answer = (self.words[start:end].tolist() for start, end in pairwise(self.offsets[2 * number :][:3]))
+        return _Passage(int(self.item_ids[number]) if self.has_id[number] else None, words, answer)
+
+
 class _Runs(NamedTuple):
     """The sorted hashes of the items' runs of words, each with the number of the passage that holds its middle."""
 
@@ -60,7 +80,7 @@ class _Runs(NamedTuple):
 
 class _Index(NamedTuple):
     space: LatentSpace
-    passages: list[_Passage]
+    passages: _Passages
     probes: np.ndarray
     min_cosines: np.ndarray
     runs: _Runs
@@ -80,8 +100,9 @@ class Decontaminator:
 
     Term weights come from all documents. The space, of ``rank`` dimensions, is fitted in ``passes`` on
     the benchmark and a bounded sample of about ``fit_documents`` documents, which together count as
-    much as ``corpus_mass`` of the benchmark. A benchmark above ``block_bytes`` is searched in blocks
-    of about that size, which bounds what the executors hold.
+    much as ``corpus_mass`` of the benchmark. A benchmark above ``block_bytes`` is cut into blocks of
+    about that size, each with a space of its own in a file that the tasks map. That bounds the memory; the
+    arithmetic for each window still grows with the number of blocks.
 
     Null and empty texts match nothing, and an empty table gives no matches. Rows with the same id are
     one document or item, and documents with a null id are not searched. Other columns are not read.
@@ -114,12 +135,14 @@ class Decontaminator:
         weights = inverse_frequencies(texts)
         sampled = F.xxhash64("doc_id", F.lit(self.seed)) / 2.0**64 + 0.5 < self.fit_documents / max(texts.count(), 1)
         sample = materialize(texts.where(sampled).select("text").hint("rebalance"))
-        found = [spark.createDataFrame([], _MATCH)]
-        for block in range(blocks):
-            if index := self._index(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), sample, weights):
-                found.append(texts.mapInArrow(partial(self._search, spark.sparkContext.broadcast(index)), _MATCH))
+        indexes = [
+            Mapped.of(spark, index)
+            for block in range(blocks)
+            if (index := self._index(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), sample, weights))
+        ]
+        found = texts.mapInArrow(partial(self._search, indexes), _MATCH)
         best = [F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found")]
-        return materialize(reduce(DataFrame.union, found[1:] or found).groupBy("doc_id", "item_id").agg(*best))
+        return materialize(found.groupBy("doc_id", "item_id").agg(*best))
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each row's ``doc_id``: whether it is ``contaminated``, its ``n_items`` and their best ``lcs_share``."""
@@ -160,7 +183,7 @@ class Decontaminator:
         probes = latent.T * np.sqrt(space.energy(terms)) / np.square(latent).sum(axis=1).clip(1e-12)
         of_a_copy = np.sqrt(np.minimum(lengths, 2 * self.stride) / np.maximum(lengths, 2 * self.stride))
         min_cosines = np.where(lengths >= self.min_common, self.candidate_share * of_a_copy, np.inf)
-        return _Index(space, passages, probes, min_cosines.astype(np.float32), runs)
+        return _Index(space, _Passages.of(passages), probes, min_cosines.astype(np.float32), runs)
 
     def _passages(self, items: pa.Table, width: int) -> Iterator[tuple[_Passage, np.ndarray]]:
         """Each passage, with the hashes of the runs whose middle it holds. These may reach into its neighbours."""
@@ -173,22 +196,24 @@ class Decontaminator:
                 for part, runs in zip(parts, np.split(_run_hashes(words, min(len(words), self.min_run)), cuts)):
                     yield _Passage(item_id, part.tolist(), expected), arrays.sorted_distinct(runs)
 
-    def _search(self, shared: Broadcast[_Index], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _search(self, shared: list[Mapped[_Index]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = [index.open() for index in shared]
         for batch in batches:
             found, doc_ids = [], batch["doc_id"].to_pylist()
             for chunk in arrays.text_chunks(batch["text"]):
-                found += [(doc_ids[text], *match) for text, *match in self._matches_in(shared.value, chunk)]
+                words = words_of(chunk)
+                for index in indexes:
+                    found += [(doc_ids[text], *match) for text, *match in self._matches_in(index, *words)]
                 del doc_ids[: len(chunk)]
             if found:
                 names = [field.split()[0] for field in _MATCH.split(", ")]
                 yield pa.record_batch(list(map(pa.array, zip(*found), _MATCH_TYPES)), names)
 
-    def _matches_in(self, index: _Index, texts: list[str]) -> Iterator[tuple]:
-        words, offsets = words_of(texts)
+    def _matches_in(self, index: _Index, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         least_share = min(self.min_lcs, self.min_lcs_with_answer)
         candidates = sorted(self._candidates(index, words, offsets), reverse=True)
         for (text, number), windows in groupby(candidates, lambda candidate: candidate[:2]):
-            passage, own = index.passages[number], words[offsets[text] : offsets[text + 1]]
+            passage, own = index.passages.at(number), words[offsets[text] : offsets[text + 1]]
             # The window overlaps the passage by a good part, so the rest lies within this reach of it.
             reach = math.ceil(len(passage.words) * 0.75)
             for *_, cosine, start, copied in windows:
@@ -225,7 +250,7 @@ class Decontaminator:
             here = slice(*np.searchsorted(homes, [first, first + _WINDOWS_AT_ONCE]))
             sources = index.runs.passages[arrays.ranges(entries[here], counts[here])]
             copied[np.repeat(homes[here] - first, counts[here]), sources] = True
-            windows, passages = np.divmod(np.flatnonzero(copied | (cosines >= index.min_cosines)), len(index.passages))
+            windows, passages = np.divmod(np.flatnonzero(copied | (cosines >= index.min_cosines)), cosines.shape[1])
             texts = owners[part][windows]
             columns = texts, passages, cosines[windows, passages].clip(max=1), starts[part][windows] - offsets[texts]
             yield from zip(*(column.tolist() for column in (*columns, copied[windows, passages])))

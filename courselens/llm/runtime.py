@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import io
+import pickle
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,6 +59,33 @@ def shared_file(spark: SparkSession, name: str, content: bytes) -> str:
     return (folder / name).uri
 
 
+@dataclass(frozen=True)
+class Mapped[T]:
+    """A value with large NumPy arrays, in a shared file that tasks map into memory.
+
+    Unlike a broadcast, it takes no heap in the driver, the executors or their Python workers.
+    """
+
+    file_name: str
+    parts: tuple[slice, ...]
+
+    @classmethod
+    def of(cls, spark: SparkSession, value: T) -> Mapped[T]:
+        buffers: list[pickle.PickleBuffer] = []
+        name, content, parts = f"mapped-{uuid.uuid4().hex}", bytearray(), []
+        for part in pickle.dumps(value, 5, buffer_callback=buffers.append), *map(pickle.PickleBuffer.raw, buffers):
+            parts.append(slice(len(content), len(content) + len(part)))
+            content += bytes(part) + bytes(-len(part) % 64)
+        spark.sparkContext.addFile(shared_file(spark, name, content))
+        return cls(name, tuple(parts))
+
+    def open(self) -> T:
+        """The value, with read-only arrays."""
+        content = memoryview(pa.memory_map(SparkFiles.get(self.file_name)).read_buffer())
+        head, *buffers = (content[part] for part in self.parts)
+        return pickle.loads(head, buffers=buffers)
+
+
 def empty_folder(spark: SparkSession, path: str) -> str:
     """Make an output folder and return its URI. One that already holds something is refused."""
     folder = Folder(spark, path)

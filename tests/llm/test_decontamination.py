@@ -156,6 +156,23 @@ def test_any_ten_consecutive_words_of_an_item_are_a_match(spark):
     assert found.where("item_id = 0").first().lcs_share == pytest.approx(35 / 59)
 
 
+def test_the_corpus_is_read_equally_often_for_one_block_and_for_ten(spark):
+    items = [prose(f"item {n}", 30) for n in range(100)]
+    rows_read, size = spark.sparkContext.accumulator(0), sum(map(len, items))
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, enumerate(items)).coalesce(1).mapInArrow(counted, "doc_id BIGINT, text STRING")
+    for block_bytes in size, size // 10 + 1:
+        rows_read.value = 0
+        found = Decontaminator(block_bytes=block_bytes, passes=1).matches(docs, frame(spark, enumerate(items), ITEMS))
+        assert bag(found.select("doc_id", "item_id")) == bag((n, n) for n in range(100))
+        assert rows_read.value == 4 * len(items)
+
+
 def test_odd_rows_and_other_columns(spark):
     item, long_item = prose("item", 20), prose("long item", 500)
     benchmark = frame(spark, [(1, item), (1, item), (None, long_item), (2, None), (3, ""), (4, "the of and")], ITEMS)
