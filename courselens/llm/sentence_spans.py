@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -23,7 +24,9 @@ _SENTENCE = re.compile(
     r"""(?=.) (?: [^.!?。！？\n]++ | [.!?]++ (?! ["'”’»)\]]*+ (?:\s|\Z) ) )*+ [.!?。！？]*+ ["'”’»)\]]*+ \s*+""",
     re.DOTALL | re.VERBOSE,
 )
-_WORD = re.compile(r"\s*\S+\s*")
+# A character of a script without spaces counts as a word.
+_WORD_PART = regex.compile(f"{arrays.UNSPACED}|(?:(?!{arrays.UNSPACED}).)+")
+_MAY_BE_UNSPACED = re.compile(r"[\u0e00-\u19ff\u2e80-\U0003ffff]")
 _CLEANED = "text string, n_sentences long, n_removed long"
 
 
@@ -39,12 +42,13 @@ class SentenceSpanDedup:
     a span, wherever it was pasted. A sentence of more than ``run_on_words`` is cut at its anchors into
     several, so that a text without punctuation loses the passage and not everything.
 
-    Spans are compared by a 64-bit hash that ignores case and the kind and amount of white space. The
-    first occurrence is the one with the lowest ``doc_id``, and within a document the earliest.
+    In scripts without spaces each character is a word. Spans are compared by a 64-bit hash that ignores
+    case and the kind and amount of white space. The first occurrence is the one with the lowest ``doc_id``,
+    and within a document the earliest.
 
     A null text stays null, and a text that repeats nothing is returned as it is. A document that
     loses everything keeps its row. Rows with the same ``doc_id`` do not remove from each other. A row
-    with a null id is only compared with itself.
+    with a null id is only compared with itself. An empty table gives an empty one.
     """
 
     sentences: int = 3
@@ -78,18 +82,20 @@ class SentenceSpanDedup:
 
     def sentences_of(self, text: str) -> list[str]:
         """:func:`split_sentences`, with run-on sentences cut at their anchors."""
-        pieces = []
+        pieces, words_of = [], _splitter(text)
+        longest_safe = self.run_on_words * (2 if words_of is str.split else 1)
         for sentence in split_sentences(text):
-            if len(sentence) > 2 * self.run_on_words and len(words := sentence.lower().split()) > self.run_on_words:
-                spaced, cuts = _WORD.findall(sentence), sorted({0, *anchors(words, self.long_words), len(words)})
-                pieces += ["".join(spaced[start:end]) for start, end in pairwise(cuts)]
+            if len(sentence) > longest_safe and len(words := words_of(sentence)) > self.run_on_words:
+                starts = _word_starts(sentence, words)
+                cuts = [starts[place] for place in anchors([word.lower() for word in words], self.long_words) if place]
+                pieces += [sentence[start:end] for start, end in pairwise([0, *cuts, len(sentence)])]
             else:
                 pieces.append(sentence)
         return pieces
 
     def _spans(self, sentences: list[str]) -> Iterator[tuple[int, range]]:
         """The hash of every span, and the numbers of the sentences that it covers."""
-        split = [sentence.lower().split() for sentence in sentences]
+        split = list(map(_splitter("".join(sentences)), map(str.lower, sentences)))
         words, before = list(chain.from_iterable(split)), list(accumulate(map(len, split), initial=0))
         for number, own in enumerate(split):
             for taken in [*anchors(own, self.long_words), len(own)]:
@@ -140,6 +146,21 @@ def anchors(words: list[str], width: int) -> list[int]:
     return places
 
 
+def _splitter(text: str) -> Callable[[str], list[str]]:
+    """What cuts the parts of a text into words."""
+    if text.isascii() or not _MAY_BE_UNSPACED.search(text):
+        return str.split
+    return lambda part: [word for run in part.split() for word in _WORD_PART.findall(run)]
+
+
+def _word_starts(text: str, words: list[str]) -> list[int]:
+    starts, end = [], 0
+    for word in words:
+        starts.append(text.index(word, end))
+        end = starts[-1] + len(word)
+    return starts
+
+
 def _hashed(words: list[str]) -> int:
     return xxh3_64_intdigest(" ".join(words).encode()) - 2**63
 

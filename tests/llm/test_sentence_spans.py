@@ -116,6 +116,17 @@ def test_a_text_without_punctuation_loses_only_the_passage(spark):
     assert (texts[1], texts[3]) == (passage, "again " * 40)
 
 
+def test_copies_in_a_script_without_spaces_go(spark):
+    def han(seed, count):
+        return "".join(chr(0x4E00 + number) for number in Random(seed).choices(range(3000), k=count))
+
+    copied, unbroken = "".join(f"{han(n, 9)}。" for n in range(20)), han("unbroken", 80)
+    rows = [(1, copied + unbroken), (2, f"{han(21, 9)}。{copied}"), (3, han(22, 300) + unbroken + han(23, 300))]
+    texts = dict(SentenceSpanDedup().remove_repeats(documents(spark, rows)).select("doc_id", "text").collect())
+    assert (texts[1], texts[2]) == (rows[0][1], f"{han(21, 9)}。")
+    assert unbroken not in texts[3] and texts[3].startswith(han(22, 250)) and texts[3].endswith(han(23, 300)[50:])
+
+
 def test_odd_rows_and_other_columns(spark):
     passage, long = sentences("p", 3), " ".join(f"Sentence number {n} here." for n in range(60_000))
     untouched = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, " \n ")]
