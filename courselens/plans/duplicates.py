@@ -43,6 +43,26 @@ def same_name_groups(catalog: Catalog) -> DataFrame:
     )
 
 
+def hidden_namesakes(catalog: Catalog) -> DataFrame:
+    """The team's courses whose names look the same but for accents, which the duplicate rule tells apart.
+
+    Each has the lowest id and the size of its group, and the number of ``spellings`` that the rule sees in it.
+    """
+    keys = {
+        "sound": name_key("course_name", "UNICODE_CI_AI"),
+        "spelling": name_key("course_name", catalog.settings.name_collation),
+    }
+    courses = materialize(scoped_course_identities(catalog)).withColumns(keys)
+    groups = courses.groupBy("sound").agg(
+        F.min("channel_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.count_distinct("spelling").alias("spellings"),
+    )
+    return lookup(courses, groups.where(F.col("spellings") > 1), "sound").select(
+        "channel_id", "course_name", "group_id", "group_size", "spellings"
+    )
+
+
 def near_duplicate_names(catalog: Catalog) -> DataFrame:
     """Pairs of course names that are one or two typing errors apart, with the courses that use each."""
     names = materialize(

@@ -294,6 +294,11 @@ def same_name_groups(spark: SparkSession, folder: str, settings: Settings = AS_E
     return duplicates.same_name_groups(open_catalog(spark, folder, settings))
 
 
+def hidden_namesakes(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The team's courses whose names differ only in their accents, or in how those are composed."""
+    return duplicates.hidden_namesakes(open_catalog(spark, folder, settings))
+
+
 def near_duplicate_names(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
     """Pairs of course names that are one or two typing errors apart."""
     return duplicates.near_duplicate_names(open_catalog(spark, folder, settings))

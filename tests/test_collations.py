@@ -50,3 +50,9 @@ def test_both_forms_of_the_audit_rule_follow_the_collation(run, collation):
     as_written, repaired = "".join(group[:-1] for group in GROUPS[collation]), "".join(GROUPS[collation])
     for query, flagged in (queries.course_audit, as_written), (queries.course_audit_repaired, repaired):
         assert bag(run(query).where("duplicate_name = 1").select("channel_id")) == bag(zip(flagged))
+
+
+def test_namesakes_stay_hidden_until_the_collation_sees_them(run, collation):
+    spellings = {None: 3, "UNICODE_CI": 2}
+    expected = [(course, "0", 5, spellings[collation]) for course in "01234" if collation in spellings]
+    assert bag(run(queries.hidden_namesakes).drop("course_name")) == bag(expected)
