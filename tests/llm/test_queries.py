@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from hashlib import sha256
 from statistics import mean
 
@@ -15,6 +16,7 @@ import pytest
 
 from courselens.llm import html_text, queries, specifications
 from tests.llm.test_minhash import brute_force
+from tests.llm.test_spelling import is_near
 from tests.support import bag
 
 
@@ -106,3 +108,12 @@ def test_query_returns_what_its_sql_states(spark, sample_dir, name):
     actual = getattr(queries, name)(spark, sample_dir).toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(actual) == bag(expected) != bag([])
+
+
+def test_spelling_variants_count_every_word_and_find_the_near_ones(spark, sample_dir, texts):
+    runs = Counter(re.findall("[a-zÀ-ÿ]{5,}", " ".join(texts.values()).encode().lower().decode()))
+    counts = {word: n for word, n in runs.items() if n >= 3}
+    rows = queries.spelling_variants(spark, sample_dir).collect()
+    assert {row.word: row.n for row in rows} == counts
+    for row in sorted(rows)[::100]:
+        assert row.n_near == sum(is_near(row.word, other) for other in counts)
