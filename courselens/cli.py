@@ -81,7 +81,7 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
 def _store(spark: SparkSession, arguments: Namespace) -> None:
     """Store the exports as tables of a database, and publish the four reports there as views."""
     catalog = _catalog(spark, arguments)
-    database = Database(spark, arguments.database or catalog.settings.database or "courselens", arguments.output)
+    database = Database(spark, catalog.settings.database or "courselens", arguments.output)
     run_in_database(catalog, database, arguments.rules).show(truncate=False)
 
 
@@ -142,7 +142,8 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 
 def _settings(arguments: Namespace) -> Settings:
     settings = Settings.from_json(arguments.settings.read_text(encoding="utf-8")) if arguments.settings else Settings()
-    return replace(settings, audit_date=arguments.audit_date or settings.audit_date)
+    given = {name: value for name in ("audit_date", "database") if (value := vars(arguments).get(name))}
+    return replace(settings, **given)
 
 
 def _catalog(spark: SparkSession, arguments: Namespace) -> Catalog:
@@ -165,8 +166,9 @@ def _parser() -> ArgumentParser:
     dialect.add_argument("--encoding", default=CsvDialect.encoding, help="of the files")
     source = ArgumentParser(add_help=False)
     source.add_argument("--format", choices=[*FILE_FORMATS, "database"], default="parquet", help="of the input")
-    rules = ArgumentParser(add_help=False)
-    rules.add_argument("--rules", type=Mode, choices=list(Mode), default=Mode.AS_WRITTEN, help="form of the rules")
+    reports = ArgumentParser(add_help=False)
+    reports.add_argument("--rules", type=Mode, choices=list(Mode), default=Mode.AS_WRITTEN, help="form of the rules")
+    reports.add_argument("--database", help="publish the reports as views of this database")
 
     parser = ArgumentParser(prog="courselens", description="Reports, audits and monitors for a learning catalog.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -176,11 +178,11 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("publish", _publish, source, rules)
-    add("store", _store, source, rules).add_argument("--database", help="its name; courselens by default")
+    add("publish", _publish, source, reports)
+    add("store", _store, source, reports)
     add("import", _import, dialect)
     add("fix", _fix, source)
-    add("curate", _curate, source, rules)
+    add("curate", _curate, source, reports)
     add("validate", _validate, source)
     add("retire", _retire, source)
     add("transcripts", _transcripts, source)

@@ -1,4 +1,8 @@
-"""Publishing the catalog reports."""
+"""Publishing the catalog reports.
+
+Each gets a folder of its own in the output folder. If the settings name a database, each is a view of that
+instead, over a versioned folder, which needs no renames and never leaves a report absent.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from courselens.plans.rules import Mode
 from courselens.plans.trail_catalog import trail_catalog
 from courselens.session import concurrently
 from courselens.sources.catalog import Catalog
+from courselens.storage.database import Database
 from courselens.storage.publishing import publish
 from courselens.storage.scratch import scratch_scope
 
@@ -24,7 +29,7 @@ def run_curation(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN
     """
     catalog.open_all()
     with scratch_scope(catalog.spark):
-        written = publish(catalog.spark, _curation_reports(catalog, mode), output_dir)
+        written = _deliver(catalog, _curation_reports(catalog, mode), output_dir)
 
     lacks_library = {"course_content_listing": F.isnull("content_id"), "course_audit": F.col("no_library_content") == 1}
     totals = (
@@ -42,7 +47,7 @@ def run_curation(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN
 def publish_reports(catalog: Catalog, output_dir: str, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
     """Publish all four reports, and return a row of totals for each, measured on what was written."""
     with scratch_scope(catalog.spark):
-        written = publish(catalog.spark, catalog_reports(catalog, mode), output_dir)
+        written = _deliver(catalog, catalog_reports(catalog, mode), output_dir)
     return reduce(DataFrame.union, (_totals(name, rows) for name, rows in written.items()))
 
 
@@ -55,6 +60,12 @@ def catalog_reports(catalog: Catalog, mode: Mode = Mode.AS_WRITTEN) -> dict[str,
     return on_trails | on_courses
 
 
+def _deliver(catalog: Catalog, reports: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    if catalog.settings.database:
+        return Database(catalog.spark, catalog.settings.database, output_dir).publish(reports)
+    return publish(catalog.spark, reports, output_dir)
+
+
 def _trail_reports(catalog: Catalog, mode: Mode) -> dict[str, DataFrame]:
     paths = distinct_trail_assessments if mode == Mode.REPAIRED else trail_assessments
     return {"trail_catalog": trail_catalog(catalog), "trail_assessments": paths(catalog)}

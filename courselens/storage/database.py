@@ -56,8 +56,8 @@ class Database:
             for unfinished in staged.values():
                 self.spark.sql(f"DROP TABLE IF EXISTS {unfinished}")
 
-    def publish(self, reports: Mapping[str, DataFrame]) -> None:
-        """Make each of ``reports`` a view under its name, once all of them have been written.
+    def publish(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Make each of ``reports`` a view under its name, once all of them have been written, and return the views.
 
         A published name always gives one whole version. The views are switched in turn, so after a stop
         between two of them some show the earlier version until the next run.
@@ -67,6 +67,7 @@ class Database:
         concurrently(self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in reports.items()))
         for name, path in paths.items():
             self._point_view(name, path)
+        return {name: self.read(name) for name in reports}
 
     def superseded_folders(self) -> list[str]:
         """The versions that no name leads to, for a retention job to remove while no run is under way."""

@@ -53,6 +53,13 @@ def test_stored_exports_can_be_read_back_as_a_database(spark, run, tmp_path):
     assert bag(pq.read_table(tmp_path / "out/course_audit")) == bag(spark.table("from_the_command_line.course_audit"))
 
 
+def test_reports_can_be_published_as_views_without_storing_the_exports(spark, run):
+    for day, stale in ("2024-02-20", 0), ("2024-03-01", 1):
+        assert run("curate", "--database", "only_reports", "--audit-date", day) == 0
+        assert spark.table("only_reports.course_audit").where("stale_test_course = 1").count() == stale
+    assert [table.tableType for table in spark.catalog.listTables("only_reports")] == ["VIEW", "VIEW"]
+
+
 def test_import_takes_the_dialect_of_the_files(run, tmp_path):
     for table in EXPORTS:
         (tmp_path / "exports" / f"{table}.csv").write_bytes("c1;AÇÃO\r\n".encode("latin-1"))
