@@ -94,6 +94,10 @@ def messy_catalog(seed: int) -> dict[str, list[tuple]]:
         column = random.randrange(len(details))
         channel_rows.append((*row[: column + 1], pick(details[column], 0.4), *row[column + 2 :]))
 
+    for channel, name in ("c60", "Cobrança"), ("c61", "COBRANCA "):
+        assignments.append((channel, channel, name, "course", None, "NULL", "x0", "Aula"))
+        channel_rows.append((channel, None, name, None, None, "10", None, None, None, None))
+
     learners = [f"u{number}" for number in range(7)]
     return {
         "assignments": with_copies(assignments),
