@@ -109,6 +109,13 @@ def hashed_words(
     return hashes, np.searchsorted(starts, offsets)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each run of hashed words, wherever it stands. Runs should be under a thousand words."""
+    powers, inverses = _powers(max(len(words).bit_length(), 20))
+    sums = np.cumulative_sum(words * powers[: len(words)], include_initial=True)
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with every bit spread over all others, by the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate, chain, pairwise
+from functools import cache
+from itertools import chain, pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from courselens.llm import arrays
 from courselens.llm.runtime import prepare, unused_name, with_computed
@@ -30,6 +31,15 @@ _MAY_BE_UNSPACED = re.compile(r"[\u0e00-\u19ff\u2e80-\U0003ffff]")
 _CLEANED = "text string, n_sentences long, n_removed long"
 
 
+class _Spans(NamedTuple):
+    """The spans of some texts: the hash of each, its text, and the sentences that it covers, numbered throughout."""
+
+    hashes: np.ndarray
+    texts: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
 @dataclass(frozen=True)
 class SentenceSpanDedup:
     """Removes every sentence that is covered by a span which occurred before.
@@ -87,43 +97,68 @@ class SentenceSpanDedup:
         for sentence in split_sentences(text):
             if len(sentence) > longest_safe and len(words := words_of(sentence)) > self.run_on_words:
                 starts = _word_starts(sentence, words)
-                cuts = [starts[place] for place in anchors([word.lower() for word in words], self.long_words) if place]
+                cuts = [starts[place] for place in anchors(words, self.long_words) if place]
                 pieces += [sentence[start:end] for start, end in pairwise([0, *cuts, len(sentence)])]
             else:
                 pieces.append(sentence)
         return pieces
 
-    def _spans(self, sentences: list[str]) -> Iterator[tuple[int, range]]:
-        """The hash of every span, and the numbers of the sentences that it covers."""
-        split = list(map(_splitter("".join(sentences)), map(str.lower, sentences)))
-        words, before = list(chain.from_iterable(split)), list(accumulate(map(len, split), initial=0))
-        for number, own in enumerate(split):
-            for taken in [*anchors(own, self.long_words), len(own)]:
-                if (first := before[number] + taken - self.long_words) >= 0:
-                    whole = bisect_left(before, first)
-                    start, end = whole - (before[whole] - first >= self.min_words), number + 1
-                    if taken < min(self.min_words, len(own)):
-                        end = number
-                    yield _hashed(words[first : first + self.long_words]), range(start, end)
-            end = number + 1
-            for start in range(max(end - self.sentences, 0), end):
-                enough = self.min_words if end - start == self.sentences else self.long_words
-                if before[end] - before[start] >= enough:
-                    yield _hashed(words[before[start] : before[end]]), range(start, end)
+    def _spans(self, texts: list[list[str]]) -> _Spans:
+        words, before = _hashed_words(list(chain.from_iterable(texts)))
+        sizes, counts = np.diff(before), list(map(len, texts))
+        numbers, owners = np.arange(len(sizes)), np.repeat(np.arange(len(texts)), counts)
+        openings = arrays.offsets_of(counts)[owners]
+
+        # The words before each sentence's end and each anchor.
+        places = _anchor_places(words, before, self.long_words)
+        homes, ends = np.append(numbers, np.searchsorted(before, places, "right") - 1), np.append(before[1:], places)
+        fits = ends - self.long_words >= before[openings[homes]]
+        homes, firsts, ends = homes[fits], ends[fits] - self.long_words, ends[fits]
+        whole = np.maximum(np.searchsorted(before, firsts), openings[homes])
+        takes_first = before[whole] - firsts >= self.min_words
+        takes_last = ends - before[homes] >= np.minimum(self.min_words, sizes[homes])
+        found = [(firsts, ends, owners[homes], whole - takes_first, homes + takes_last)]
+
+        for length in range(1, self.sentences + 1):
+            stops = numbers[numbers + 1 - length >= openings] + 1
+            enough = self.min_words if length == self.sentences else self.long_words
+            stops = stops[before[stops] - before[stops - length] >= enough]
+            found.append((before[stops - length], before[stops], owners[stops - 1], stops - length, stops))
+        firsts, ends, *covering = map(np.concatenate, zip(*found))
+        return _Spans(arrays.run_hashes(words, firsts, ends).view(np.int64), *covering)
 
     def _distinct_spans(self, texts: pa.Array) -> pa.StructArray:
-        spans = [list({span for span, _ in self._spans(self.sentences_of(text))}) for text in arrays.strings_of(texts)]
-        return pa.StructArray.from_arrays([pa.array(spans, pa.list_(pa.int64()))], ["spans"])
+        lists = []
+        for chunk in arrays.text_chunks(texts):
+            spans = self._spans(list(map(self.sentences_of, chunk)))
+            distinct = np.unique(_in_text(spans.hashes, spans.texts), return_index=True)[1]
+            distinct = distinct[spans.texts[distinct].argsort(kind="stable")]
+            counts = np.bincount(spans.texts[distinct], minlength=len(chunk))
+            lists.append(arrays.list_array(spans.hashes[distinct], counts))
+        return pa.StructArray.from_arrays([pa.concat_arrays(lists)], ["spans"])
+
+    def _repeated(self, texts: list[list[str]], seen_before: pa.Array) -> list[np.ndarray]:
+        """For each text, which of its sentences lie under a span that it had earlier or that is in its list."""
+        spans, bounds = self._spans(texts), arrays.offsets_of(list(map(len, texts)))
+        keys, kinds = np.unique(_in_text(spans.hashes, spans.texts), return_inverse=True)
+        listed_by = np.repeat(np.arange(len(texts)), seen_before.value_lengths().fill_null(0))
+        is_listed = np.isin(keys, _in_text(seen_before.flatten().to_numpy(), listed_by), assume_unique=True)
+        first_stops = np.where(is_listed, 0, bounds[-1])
+        np.minimum.at(first_stops, kinds, spans.stops)
+        # A sentence that repeats its own words is still their first occurrence.
+        again = first_stops[kinds] < spans.stops
+        covered = np.zeros(bounds[-1], bool)
+        covered[arrays.ranges(spans.starts[again], (spans.stops - spans.starts)[again].clip(0))] = True
+        return np.split(covered, bounds[1:-1])
 
     def _cleaned(self, texts: pa.Array, seen_before: pa.Array) -> pa.StructArray:
-        results = []
-        for text, valid, known in zip(arrays.strings_of(texts), texts.is_valid().to_pylist(), seen_before.to_pylist()):
-            sentences, first_ends, removed = self.sentences_of(text), dict.fromkeys(known or (), 0), set()
-            for span, covered in self._spans(sentences):
-                # A sentence that repeats its own words is still their first occurrence.
-                if first_ends.setdefault(span, covered.stop) < covered.stop:
-                    removed.update(covered)
-            results.append((_without(sentences, removed) if valid else None, len(sentences), len(removed)))
+        results, is_valid = [], texts.is_valid().to_pylist()
+        for chunk in arrays.text_chunks(texts):
+            split = list(map(self.sentences_of, chunk))
+            for sentences, covered in zip(split, self._repeated(split, seen_before.slice(len(results), len(chunk)))):
+                removed = set(np.flatnonzero(covered).tolist())
+                text = _without(sentences, removed) if is_valid[len(results)] else None
+                results.append((text, len(sentences), len(removed)))
         return pa.array(results, pa.struct({"text": pa.string(), "n_sentences": pa.int64(), "n_removed": pa.int64()}))
 
 
@@ -137,13 +172,35 @@ def anchors(words: list[str], width: int) -> list[int]:
 
     Equal runs choose the same word whatever surrounds them (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
     """
-    if len(words) <= width:
-        return []
-    hashes, places = [xxh3_64_intdigest(word.encode()) for word in words], []
-    for start, entering in enumerate(hashes[width - 1 :]):
-        if not places or places[-1] < start or entering < hashes[places[-1]]:
-            places.append(hashes.index(min(hashes[start : start + width]), start))
-    return places
+    return _anchor_places(*_hashed_words([" ".join(words)]), width).tolist()
+
+
+def _anchor_places(words: np.ndarray, before: np.ndarray, width: int) -> np.ndarray:
+    """The :func:`anchors` of each sentence, as places among the hashed ``words`` of all."""
+    sizes = np.diff(before)
+    starts = arrays.ranges(before[:-1], np.where(sizes > width, sizes - width + 1, 0))
+    lowest, places = words[starts], starts
+    for step in range(1, width):
+        entering = words[starts + step]
+        places, lowest = np.where(entering < lowest, starts + step, places), np.minimum(entering, lowest)
+    return arrays.sorted_distinct(places)
+
+
+def _hashed_words(sentences: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.hashed_words(sentences, _folding(), split_unspaced=True)
+
+
+@cache
+def _folding() -> np.ndarray:
+    """Lower case for all but what ``str.split`` takes for white space."""
+    folding = arrays.lower_case_table(r"[^\s\x1c-\x1f]").copy()
+    folding[0] = arrays.CODE_POINTS
+    return folding
+
+
+def _in_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Keys that are equal for equal spans of the same text."""
+    return hashes + texts
 
 
 def _splitter(text: str) -> Callable[[str], list[str]]:
@@ -161,10 +218,6 @@ def _word_starts(text: str, words: list[str]) -> list[int]:
     return starts
 
 
-def _hashed(words: list[str]) -> int:
-    return xxh3_64_intdigest(" ".join(words).encode()) - 2**63
-
-
 def _without(sentences: list[str], removed: set[int]) -> str:
     kept: list[str] = []
     for number, sentence in enumerate(sentences):

@@ -6,8 +6,8 @@ from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from xxhash import xxh3_64_intdigest
 
+from courselens.llm.arrays import hashed_words, lower_case_table
 from courselens.llm.sentence_spans import SentenceSpanDedup, anchors, split_sentences
 from tests.llm.corpus import documents, prose, with_clashing, words
 from tests.support import bag
@@ -23,7 +23,8 @@ def cleaned(spark, rows):
 
 def lowest_in_each_run(own, width):
     runs = [range(start, start + width) for start in range(len(own) - width + 1)] if len(own) > width else []
-    return sorted({min(run, key=lambda place: xxh3_64_intdigest(own[place].encode())) for run in runs})
+    hashes = hashed_words(own, lower_case_table(r"\S"))[0].tolist()
+    return sorted({min(run, key=hashes.__getitem__) for run in runs})
 
 
 @settings(max_examples=300)
