@@ -71,7 +71,7 @@ class LanguageModel:
         ``lang_pred`` is the language of least cross entropy, the first by name in a tie. ``score``, from
         0 to 1, is the share of the runner-up's entropy that it saves, and ``mean_match`` the average
         length of its phrases in bytes. ``familiarity``, from 0 to 1, is the share of phrases that it
-        saves against its own letters in random order, whatever the other languages make of the text.
+        saves against its own bytes in random order, whatever the other languages make of the text.
         A text that is null or has no letter gets ``und`` and zeros, as does every text if the model
         knows no language. Repeated rows stay, and an empty table gives an empty one.
         """
@@ -88,10 +88,10 @@ class LanguageModel:
 
     @cached_property
     def _chance_rates(self) -> list[float]:
-        """The phrases per byte that each language needs for its own characters in random order."""
+        """The phrases per byte that each language needs for its own bytes in random order."""
         rates = []
         for automaton, reference in zip(self._automata, self.references):
-            jumble = "".join(Random(0).choices(reference.decode(), k=16 * SEGMENT)).encode()
+            jumble = bytes(Random(0).choices(reference, k=16 * SEGMENT))
             rates.append(phrase_counts([automaton], [jumble]).item() / len(jumble))
         return rates
 

@@ -72,6 +72,14 @@ def test_two_labels_for_one_language_keep_its_texts_and_junk_still_goes(spark):
     assert bag(kept.select("doc_id")) == bag(zip(range(1000)))
 
 
+def test_a_language_with_thousands_of_characters_and_short_matches_is_kept(spark):
+    random, characters = Random(1), [chr(0x4E00 + number) for number in range(3000)]
+    weights = [1 / rank for rank in range(10, 3010)]
+    texts = ["".join(random.choices(characters, weights, k=250)) for _ in range(500)]
+    model = LanguageModel.fit(labelled(spark, [("zh", text) for text in texts[100:]] + LABELLED))
+    assert bag(model.keep_identified(documents(spark, enumerate(texts[:100]))).select("lang_pred")) == {("zh",): 100}
+
+
 def test_only_letters_count_and_case_does_not():
     assert normalised(["  Über-all,\n12 X", "", "42 _", "東"]) == ["über all x ".encode(), b"", b"", "東 ".encode()]
 
