@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courselens.sources.csv_splits import records_of
 from courselens.sources.readers import FILE_FORMATS
 from courselens.sources.schemas import EXPORTS, SourceError
 from courselens.storage.scratch import materialize
@@ -17,16 +18,31 @@ TOO_FEW, TOO_MANY, BAD_QUOTES = "too_few_fields", "too_many_fields", "bad_quotes
 
 # The parser sets room aside for this many fields, and fails on a record with more.
 _MAX_FIELDS = 1 << 20
+_CAPTURE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_text"}
+
+# The encodings in which a line end can be told from any offset, and the endings of files that must be read in one go.
+_SPLITTABLE_ENCODINGS = {"UTF-8", "ISO-8859-1"}
+_UNSPLITTABLE_NAME = r"\.(?:deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 @dataclass(frozen=True)
 class CsvDialect:
-    """How the files are written. Quoting is that of RFC 4180: no text is null, and ``""`` the empty string."""
+    """How the files are written. Quoting is that of RFC 4180: no text is null, and ``""`` the empty string.
+
+    A file of up to ``whole_file_bytes`` is parsed by one task. A larger one is split, at the cost of a shuffle.
+    """
 
     header: bool = True
     separator: str = ","
     line_end: str = "\n"
     encoding: str = "UTF-8"
+    whole_file_bytes: int = 1 << 30
+
+    def is_split(self) -> Column:
+        """Whether a row's file is split. Spark decides this from the listing, without opening the file."""
+        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
+        is_packed = F.col("_metadata.file_name").rlike(_UNSPLITTABLE_NAME)
+        return is_large & ~is_packed & F.lit(self.encoding.upper() in _SPLITTABLE_ENCODINGS)
 
     def reader_options(self) -> dict:
         """The options of Spark's reader for this dialect."""
@@ -50,18 +66,21 @@ class CsvRecords:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, table: str, dialect: CsvDialect = CsvDialect()) -> CsvRecords:
-        """Parse the file or directory at ``path``. As values may span lines, each file is one task.
+        """Parse the file or directory at ``path``.
 
         A header that names other columns than the declared ones fails the run, since every record would be misread.
         """
         schema = StructType([*EXPORTS[table]]).add("raw_text", "string")
-        capture = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_text"}
         try:
-            records = spark.read.load(path, "csv", schema, **dialect.reader_options(), **capture)
+            records = spark.read.load(path, "csv", schema, **dialect.reader_options(), **_CAPTURE)
+            lines = spark.read.text(path, lineSep=dialect.line_end).where(dialect.is_split())
         except AnalysisException as error:
             raise SourceError(f"table {table} cannot be read from {path}") from error
+        parsed = records.where(~dialect.is_split()).select(*schema.names, F.col("_metadata.file_path"))
+        if not lines.isEmpty():
+            parsed = parsed.union(_parsed_in_splits(lines, schema, dialect))
         # Spark only counts a record's fields when it reads them all, so the verdicts are written down first.
-        return cls(table, dialect, materialize(records.withColumn("source_file", F.col("_metadata.file_path"))))
+        return cls(table, dialect, materialize(parsed.toDF(*schema.names, "source_file")))
 
     @property
     def sound(self) -> DataFrame:
@@ -80,3 +99,17 @@ class CsvRecords:
             fields.alias("field_count"),
             F.when(fields < declared, TOO_FEW).when(fields > declared, TOO_MANY).otherwise(BAD_QUOTES).alias("reason"),
         )
+
+
+def _parsed_in_splits(lines: DataFrame, schema: StructType, dialect: CsvDialect) -> DataFrame:
+    """The rows that Spark's CSV reader would give for the files of ``lines``, each with its file."""
+    records = records_of(lines, dialect.separator, dialect.line_end, dialect.encoding)
+    options = {name: str(value) for name, value in (dialect.reader_options() | _CAPTURE).items()}
+    records = records.withColumn("fields", F.from_csv("text", schema.toDDL(), options))
+    if dialect.header:
+        declared = schema.names[:-1]
+        conforms = F.array(*(F.lower(F.col("fields")[name]) for name in declared)) == F.lit(declared)
+        complaint = F.concat(F.lit("CSV header does not conform to the schema in "), "source_file")
+        checked = F.assert_true(conforms & F.isnull("fields.raw_text"), complaint)
+        records = records.where(~F.when(F.col("is_first"), F.isnull(checked)).otherwise(False))
+    return records.select("fields.*", "source_file")

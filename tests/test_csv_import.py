@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
+from dataclasses import replace
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from courselens import open_catalog
 from courselens.jobs.csv_import import QUARANTINE, import_csv
@@ -27,6 +30,12 @@ def read(spark, folder, text, dialect=CsvDialect(header=False), table="certifica
     return CsvRecords.read(spark, str(folder / "export.csv"), table, dialect)
 
 
+def with_splits_of(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
 def write_exports(folder, tables):
     folder.mkdir()
     for table, schema in EXPORTS.items():
@@ -35,8 +44,9 @@ def write_exports(folder, tables):
     return str(folder)
 
 
+@pytest.mark.parametrize("whole", [1 << 30, 0], ids=["whole", "split"])
 @pytest.mark.parametrize("separator, line_end", [(",", "\n"), (";", "\r\n")])
-def test_sound_records_keep_every_value_and_broken_ones_their_text(spark, tmp_path, separator, line_end):
+def test_sound_records_keep_every_value_and_broken_ones_their_text(spark, tmp_path, separator, line_end, whole):
     random = Random(1)
 
     def value():
@@ -45,7 +55,8 @@ def test_sound_records_keep_every_value_and_broken_ones_their_text(spark, tmp_pa
     rows = [tuple(value() for _ in range(random.choice([2, 3, 3, 3, 4, 9]))) for _ in range(20_000)]
     rows += [("lone",), ("",), ("long", "x\n," * 700_000), ("long", "y\r\n" * 700_000, None), ("wide",) * 30_000]
     text = line_end.join(record(row, separator) for row in rows)
-    records = read(spark, tmp_path, text, CsvDialect(header=False, separator=separator, line_end=line_end))
+    dialect = CsvDialect(header=False, separator=separator, line_end=line_end, whole_file_bytes=whole)
+    records = read(with_splits_of(spark, "128k"), tmp_path, text, dialect)
     assert bag(records.sound.toArrow()) == bag(row for row in rows if len(row) == 3)
     assert bag(records.broken.select("raw_text", "field_count", "reason").toArrow()) == bag(
         (record(row, separator), len(row), TOO_FEW if len(row) < 3 else TOO_MANY) for row in rows if len(row) != 3
@@ -71,6 +82,37 @@ def test_a_header_in_another_order_fails_the_run(spark, tmp_path):
         read(spark, tmp_path, "profile_ids,channel_id\nA,c1\n", CsvDialect(), "visibility")
 
 
+def test_a_split_file_gives_the_records_of_a_whole_one_wherever_it_is_cut(spark, tmp_path):
+    random = Random(2)
+    # Values whose inner lines look like whole records, like the start of one or like its end.
+    values = ['a,b,c\n"d","e","f"\n', '\n\n', ',\n,', '"\n"', '",\n,"', "ç\n" * 60, "", None]
+    lines = [record(random.choices(values, k=random.choice([2, 3, 3, 4]))) for _ in range(40)]
+    lines += 3 * ["", 'a,5" disk,c', "channel_id,user_id,issued_at", '"a"b,c,"d\ne"']
+    random.shuffle(lines)
+    text = "\n".join(["", '"Channel_Id",user_id,issued_at', *lines, 'a,b,"never\nclosed'])
+    dialect = CsvDialect(encoding="ISO-8859-1")
+    whole = read(spark, tmp_path, text, dialect)
+    split = read(with_splits_of(spark, "61"), tmp_path, text, replace(dialect, whole_file_bytes=0))
+    assert bag(split.sound) == bag(whole.sound) != bag([])
+    assert bag(split.broken) == bag(whole.broken) != bag([])
+
+
+def test_only_the_large_plain_files_of_a_folder_are_split_and_each_has_its_header_checked(spark, tmp_path):
+    rows = [(f"c{number}", "A\nB") for number in range(300)]
+    texts = ["\n".join(["\N{BOM}channel_id,profile_ids", *map(record, part)]).encode() for part in (rows, rows[:1])]
+    files = {"large.csv": texts[0], "also large.csv": texts[0], "small.csv": texts[1], "empty.csv": b""}
+    for name, content in (files | {"packed.csv.gz": gzip.compress(texts[0])}).items():
+        (tmp_path / name).write_bytes(content)
+    session, dialect = with_splits_of(spark, "1k"), CsvDialect(whole_file_bytes=100)
+    splits = session.read.text(str(tmp_path)).where(dialect.is_split()).select("_metadata.*").distinct()
+    assert bag(splits.groupBy("file_name").count()) == bag([("large.csv", 4), ("also%20large.csv", 4)])
+    assert bag(CsvRecords.read(session, str(tmp_path), "visibility", dialect).sound) == bag(3 * rows + rows[:1])
+
+    (tmp_path / "swapped.csv").write_bytes(texts[0].replace(b"channel_id,profile_ids", b"profile_ids,channel_id"))
+    with pytest.raises(SparkRuntimeException, match="CSV header does not conform .*swapped.csv"):
+        CsvRecords.read(session, str(tmp_path), "visibility", dialect)
+
+
 def test_every_record_is_loaded_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
     tables = messy_catalog(seed=2) | {"users": []}
     broken = {"visibility": [("c1",), ("c1",), ("c2", "A", "x")], "channels": [tables["channels"][0][:-1]]}
