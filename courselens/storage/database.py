@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
@@ -31,6 +32,8 @@ class Database:
 
     def read(self, relation: str) -> DataFrame:
         """What the name of a table or report gives now."""
+        # A session remembers the files of a table, also after another has pointed it at new ones.
+        self.spark.catalog.refreshTable(_quoted(self.name, relation))
         return self.spark.read.table(_quoted(self.name, relation))
 
     def store(self, tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> None:
@@ -38,6 +41,9 @@ class Database:
 
         A table with an entry in ``keys`` is bucketed and sorted by that column, so that joins and
         aggregates on it do not shuffle the table. One with a hot key is not, since a bucket is one task.
+
+        A table that keeps its columns and buckets is switched in one update of the catalog, so a reader
+        always finds one whole version. Only a change of those leaves its name absent for a moment.
         """
         version = self._new_version(tables)
         staged = {name: _quoted(self.name, f"{name}_{version}") for name in tables}
@@ -48,13 +54,12 @@ class Database:
         try:
             concurrently(self.spark, *writes)
             for name in tables:
-                # The tables are external, so dropping one forgets its name and leaves its files.
-                self.spark.sql(f"DROP TABLE IF EXISTS {_quoted(self.name, name)}")
-                self.spark.sql(f"ALTER TABLE {staged[name]} RENAME TO {_quoted(self.name, name)}")
-                del staged[name]
+                self._point_table(_quoted(self.name, name), staged[name], self._path(version, name))
         finally:
-            for unfinished in staged.values():
-                self.spark.sql(f"DROP TABLE IF EXISTS {unfinished}")
+            # The tables are external, so dropping one forgets its name and leaves its files.
+            for table in staged.values():
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        concurrently(self.spark, *(partial(self._analyze, name, keys.get(name)) for name in tables))
 
     def publish(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Make each of ``reports`` a view under its name, once all of them have been written, and return the views.
@@ -98,8 +103,21 @@ class Database:
             # The shuffle hashes as the buckets do, so each bucket becomes one sorted file.
             writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(table, format="parquet", path=path)
+
+    def _analyze(self, name: str, key: str | None) -> None:
         columns = f"FOR COLUMNS {_quoted(key)}" if key else ""
-        self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS {columns}")
+        self.spark.sql(f"ANALYZE TABLE {_quoted(self.name, name)} COMPUTE STATISTICS {columns}")
+
+    def _layout(self, table: str) -> list:
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        return [described.get(part) for part in ("type", "columns", "num_buckets", "bucket_columns", "sort_columns")]
+
+    def _point_table(self, table: str, staged: str, path: str) -> None:
+        if self.spark.catalog.tableExists(table) and self._layout(table) == self._layout(staged):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [path])
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
 
     def _point_view(self, name: str, path: str) -> None:
         view, query = _quoted(self.name, name), f"SELECT * FROM {_quoted('parquet', path)}"

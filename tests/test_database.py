@@ -107,10 +107,11 @@ def test_a_table_with_a_hot_key_is_not_bucketed(cluster_spark, tmp_path):
     assert database.read("hot").count() == 30_000
 
 
-def test_a_reader_always_finds_one_whole_version_and_nothing_is_renamed(spark, database):
+@pytest.mark.parametrize("write", [Database.publish, lambda database, tables: database.store(tables, {"report": "id"})])
+def test_a_reader_always_finds_one_whole_version_and_nothing_is_renamed(spark, database, write):
     def publish(*versions):
         for version in versions:
-            database.publish({"report": spark.range(0, 1000, 1, 4).withColumn("version", F.lit(version))})
+            write(database, {"report": spark.range(0, 1000, 1, 4).withColumn("version", F.lit(version))})
 
     reader, seen = Database(spark.newSession(), database.name, database.folder.path), []
     with patch.object(Folder, "move_to", side_effect=AssertionError), ThreadPoolExecutor(1) as pool:
@@ -125,6 +126,21 @@ def test_a_reader_always_finds_one_whole_version_and_nothing_is_renamed(spark, d
     assert bag(opened_early.groupBy("version").count()) == bag([(0, 1000)])
 
 
+def test_a_replaced_table_has_the_buckets_columns_and_statistics_of_its_new_rows(spark, database):
+    def stored(rows, keys):
+        database.store({"items": rows}, keys)
+        assert bag(database.read("items").where("id = 2")) == bag(rows.where("id = 2"))
+        facts = described(database, "items")
+        return facts.get("Num Buckets"), facts["Statistics"].partition(", ")[2]
+
+    assert stored(spark.range(5), {"items": "id"}) == ("4", "5 rows")
+    assert stored(spark.range(7), {"items": "id"}) == ("4", "7 rows")
+    assert stored(spark.range(9), {}) == (None, "9 rows")
+    assert stored(spark.range(3).withColumn("name", F.lit("a")), {}) == (None, "3 rows")
+    assert relations(database) == {"items": "EXTERNAL"}
+    assert len(database.superseded_folders()) == 3
+
+
 def test_a_report_may_change_its_columns_and_become_empty(spark, database):
     database.publish({"report": spark.range(3)})
     database.publish({"report": spark.range(0).select(F.lit("a").alias("name"))})
