@@ -82,25 +82,46 @@ def reachable(edges: DataFrame, starts: DataFrame, narrow: int = 4) -> DataFrame
     single parent, or if neither end has more than ``narrow``. No node thus gains more than ``narrow``
     squared edges.
 
-    Chains, rings, trees and narrow ladders of n links take about log2(n) passes. No graph takes more
-    passes than its longest shortest path has links. Edges and starts with a null are ignored.
+    Where a graph is too wide for that, each node has one shortcut from an ancestor, which starts at a
+    random parent and doubles its reach with every pass.
+
+    Chains, rings, trees and ladders of n links take about log2(n) passes. No graph takes more passes
+    than its longest shortest path has links. Edges and starts with a null are ignored.
     """
     frontier = materialize(starts.select("node").dropna().distinct())
     edges = edges.select("source", "target").where(F.col("source") != F.col("target")).distinct()
     edges = lookup(edges, frontier.toDF("target"), "target", "left_anti")
-    found = [frontier]
+    found, shortcuts = [frontier], edges.limit(0)
     while not frontier.isEmpty():
         edges = materialize(edges)
-        from_frontier = lookup(edges, frontier.toDF("source").withColumn("is_new", F.lit(True)), "source", "left")
-        targets = materialize(
-            from_frontier.groupBy("target").agg(F.count("*").alias("parents"), (F.count("is_new") > 0).alias("reached"))
-        )
+        targets = materialize(_targets(edges, shortcuts, frontier, seed=len(found)))
         frontier = targets.where("reached").select(F.col("target").alias("node"))
         found.append(frontier)
-        edges = _halved(edges, targets, narrow)
+        edges, shortcuts = _halved(edges, targets.drop("ancestor"), narrow), _shortcuts(targets)
     return reduce(DataFrame.union, found)
 
 
+def _targets(edges: DataFrame, shortcuts: DataFrame, frontier: DataFrame, seed: int) -> DataFrame:
+    """Each ``target`` with its number of ``parents``, whether the frontier has ``reached`` it, and an ``ancestor``."""
+    # A shortcut has no lot, which sorts before that of any edge.
+    drawn = edges.withColumn("lot", F.xxhash64(F.lit(seed), "source", "target"))
+    ways = drawn.unionByName(shortcuts, allowMissingColumns=True)
+    ways = lookup(ways, frontier.toDF("source").withColumn("is_new", F.lit(True)), "source", "left")
+    return ways.groupBy("target").agg(
+        F.count("lot").alias("parents"),
+        (F.count("is_new") > 0).alias("reached"),
+        F.min(F.struct("lot", "source"))["source"].alias("ancestor"),
+    )
+
+
+def _shortcuts(targets: DataFrame) -> DataFrame:
+    """An edge to each pending target from its ancestor's ancestor, or from its own if that has just been reached."""
+    further = F.when(F.col("reached"), F.col("target")).otherwise(F.col("ancestor"))
+    steps = targets.select("target", further).toDF("ancestor", "source")
+    doubled = lookup(targets.where(~F.col("reached")), steps, "ancestor").select("source", "target")
+    return doubled.where(F.col("source") != F.col("target"))
+
+
 def _halved(edges: DataFrame, targets: DataFrame, narrow: int) -> DataFrame:
     """The edges to the ``targets`` that are not ``reached``, each moved back a step where that is cheap."""
     pending = lookup(edges, targets.where(~F.col("reached")).drop("reached"), "target")

@@ -75,6 +75,16 @@ def test_paths_of_a_thousand_links_take_about_ten_passes(spark):
     assert len(search(spark, edges, [10_000 * n for n in range(len(shapes))])) <= 12
 
 
+def test_long_graphs_in_which_every_node_has_many_parents_take_about_ten_passes(spark):
+    ladder = [(6 * a + x, 6 * b + y) for a, b in pairwise(range(1001)) for x, y in product(range(6), repeat=2)]
+    band = [(node, node + step) for node in range(10_000, 18_000) for step in range(1, 9)]
+    out_of_reach = [(a + 20_000, b + 20_000) for a, b in ladder[:720]] + [(20_120, 3000)]
+    edges = ladder + band + out_of_reach
+    passes = search(spark, edges, [0, 10_000])
+    assert len(passes) <= 14
+    assert max(rows.count() for rows in passes) <= len(edges)
+
+
 def test_a_branching_graph_with_a_hub_never_has_its_edges_multiplied(spark):
     random = Random(4)
     edges = [(random.randrange(1500), random.randrange(1500)) for _ in range(2200)]
