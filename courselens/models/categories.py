@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.lists import main_category
@@ -40,7 +40,7 @@ def suggest_categories(catalog: Catalog) -> Evaluated:
 
 
 def _classify(words: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each course's likeliest category among those that have one of its words.
+    """The likeliest category of each course that has a known word.
 
     The model is a table of counts by word and category, so neither has a limit. A course is first
     scored as if the category had none of its words, and each that it does have then adds a bonus.
@@ -51,13 +51,31 @@ def _classify(words: DataFrame, sizes: DataFrame) -> DataFrame:
     unseen = F.log(_SMOOTHING / (F.sum("uses") + _SMOOTHING * vocabulary.count()))
     categories = counts.groupBy("predicted").agg(unseen.alias("unseen")).join(sizes, "predicted")
 
-    known = lookup(words, vocabulary, "word").groupBy("channel_id").agg(F.count("*").alias("known_words"))
+    known = materialize(lookup(words, vocabulary, "word").groupBy("channel_id").agg(F.count("*").alias("known_words")))
     bonuses = (
         spread_join(words.select("channel_id", "word"), counts, "word")
         .groupBy("channel_id", "predicted")
         .agg(exact_sum(F.log1p(F.col("uses") / _SMOOTHING)).alias("bonus"))
     )
-    likelihood = F.log("count") + F.col("known_words") * F.col("unseen") + F.col("bonus")
     scored = lookup(lookup(bonuses, categories, "predicted"), known, "channel_id")
-    scored = scored.select("channel_id", (-likelihood).alias("cost"), "predicted")
-    return first_per_key(scored, ["channel_id"], ["cost", "predicted"]).drop("cost")
+    scored = scored.select("channel_id", (_plain_cost() - F.col("bonus")).alias("cost"), "predicted")
+    outsiders = lookup(known, _best_without_bonus(categories, known), "known_words").select(scored.columns)
+    return first_per_key(scored.union(outsiders), ["channel_id"], ["cost", "predicted"]).drop("cost")
+
+
+def _best_without_bonus(categories: DataFrame, known: DataFrame) -> DataFrame:
+    """For each number of ``known_words``, the only category that can win without having any of them.
+
+    Among categories with equally many courses, that is the one most tolerant of unseen words. With n
+    labelled courses there are fewer than sqrt(2n) different sizes, which bounds the list of contenders.
+    """
+    categories = categories.withColumn("strictness", -F.col("unseen"))
+    contenders = first_per_key(categories, ["count"], ["strictness", "predicted"])
+    listed = contenders.agg(F.collect_list(F.struct("predicted", "count", "unseen"))).scalar()
+    lengths = known.select("known_words").distinct().withColumn("contenders", listed)
+    costs = lengths.select("known_words", F.inline("contenders")).withColumn("cost", _plain_cost())
+    return first_per_key(costs, ["known_words"], ["cost", "predicted"])
+
+
+def _plain_cost() -> Column:
+    return -F.log("count") - F.col("known_words") * F.col("unseen")

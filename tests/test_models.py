@@ -125,6 +125,29 @@ def test_courses_without_any_common_word_still_get_a_category_but_no_topic(spark
     assert bag(course_topic_groups(catalog)) == bag((key, key, None, None, 1) for key in "123")
 
 
+def test_categories_are_the_naive_bayes_maximum_even_where_that_shares_no_word(spark, tmp_path):
+    random, sizes = Random(3), {"a": 60, "b": 9, "c": 9, "d": 2, "e": 1}
+    trained = [
+        (label, {word(20 * shift + random.randrange(30)) for _ in range(1 + shift)})
+        for shift, label in enumerate(sizes)
+        for _ in range(sizes[label])
+    ]
+    uses = {label: Counter(each for own, words in trained if own == label for each in words) for label in sizes}
+    vocabulary = sorted(set().union(*uses.values()))
+    rows = trained + [(None, set(random.sample(vocabulary, random.randint(1, 6)))) for _ in range(200)]
+
+    def likelihood(label, words):
+        total = uses[label].total() + 0.5 * len(vocabulary)
+        return math.log(sizes[label]) + sum(math.log((uses[label][each] + 0.5) / total) for each in words)
+
+    courses = [(str(key), " ".join(words), label, None, None, [None]) for key, (label, words) in enumerate(rows)]
+    predictions = suggest_categories(open_catalog(spark, planted(tmp_path, courses))).predictions.collect()
+    answers = [(row.predicted, rows[int(row.channel_id)][1]) for row in predictions]
+    best = [max(likelihood(label, words) for label in sizes) for _, words in answers]
+    assert [likelihood(*answer) for answer in answers] == pytest.approx(best, abs=1e-4)
+    assert any(words.isdisjoint(uses[label]) for label, words in answers)
+
+
 def test_courses_with_the_same_words_are_one_topic(spark, tmp_path):
     courses = [(f"c{number}", "Frete", None, None, None, ["Aula"]) for number in range(8)]
     topics = course_topic_groups(open_catalog(spark, planted(tmp_path, courses)))
