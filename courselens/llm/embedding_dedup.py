@@ -15,10 +15,10 @@ which it has passed the count with another. The ways are taken a few at a time,
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 from statistics import NormalDist
 
 import numpy as np
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from courselens.llm import arrays
 from courselens.llm.calibration import safe_count
+from courselens.llm.collisions import colliding_pairs
 from courselens.llm.runtime import prepare, with_computed
 from courselens.llm.tiling import covering_tiles, lowest_reachable, map_tiles
 from courselens.operators.joins import lookup
@@ -122,12 +123,19 @@ class EmbeddingDedup:
         with scratch_scope(spark):
             sketched = materialize(self._sketched(vectors, ways, signs).join(labels, "id"))
             members = sketched.select("id", "label", "sketch", F.posexplode("cells").alias("way", "bucket"))
-            tiles = covering_tiles(members.withColumn("load", F.lit(1)), self.block_size).drop("bucket", "load")
-            passed = materialize(map_tiles(tiles, partial(_each_tile, self._passing_members), tiles.schema.toDDL()))
-            verify = partial(_each_tile, partial(self._links_in_tile, ways, signs))
+            tiles = self._tiles(members)
+            passed = materialize(map_tiles(tiles, self._passing_members, tiles.schema.toDDL()))
+            verify = partial(_each_length, partial(self._links_in_tiles, ways, signs))
             map_tiles(lookup(passed, vectors.drop("fingerprint"), "id"), verify, schema).write.parquet(result)
         return spark.read.schema(schema).parquet(result)
 
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """The members of the cells in tiles. Only crowded cells are cut, so the others' members are shuffled once."""
+        crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > self.block_size))
+        whole = lookup(members, crowded, "bucket", "left_anti").withColumns({"tile": F.col("bucket"), "side": F.lit(0)})
+        crowds = lookup(members, crowded, "bucket", "left_semi").withColumn("load", F.lit(1))
+        return whole.unionByName(covering_tiles(crowds, self.block_size).drop("load")).drop("bucket")
+
     def _sketched(self, vectors: DataFrame, ways: range, signs: int) -> DataFrame:
         """Each ``id`` with its ``cells`` in the given ways, and a ``sketch`` of its rounded projections."""
         sketch = partial(self._sketches, ways, signs)
@@ -179,57 +187,51 @@ class EmbeddingDedup:
             cells[:, column] = sides @ (1 << np.arange(signs, dtype=np.uint64))
         return arrays.mixed(cells + arrays.odd_multipliers(ways.stop, seed=length)[ways.start :])
 
-    def _passing_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the pairs that are to be compared in a tile and collide often enough."""
-        side, label = tile["side"].to_numpy(), tile["label"].to_numpy()
-        sketches = np.frombuffer(b"".join(tile["sketch"].to_numpy()), np.int8).reshape(len(tile), -1).T.astype(np.int16)
-        queries, targets = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        enough = self._collisions(sketches[:, queries], sketches[:, targets]) >= self.min_collisions
-        left, right = np.nonzero(enough if side[0] else np.triu(enough, 1))
-        is_open = label[queries[left]] != label[targets[right]]
-        return queries[left[is_open]], targets[right[is_open]]
-
-    def _passing_members(self, tile: pa.Table) -> pa.Table:
-        return tile.take(arrays.sorted_distinct(np.concatenate(self._passing_pairs(tile))))
-
-    def _links_in_tile(self, ways: range, signs: int, tile: pa.Table) -> pa.Table:
-        """Each vector with links in the tile: how many, and an ``other`` that stands for all it reaches there."""
-        ids, copies, vectors = tile["id"].to_numpy(), tile["copies"].to_numpy(), _as_doubles(tile["embedding"])
-        norms = np.linalg.norm(vectors, axis=1)
-        left, right = self._passing_pairs(tile)
-
-        # A pair may share several cells. It counts in the first.
-        earlier = self._cells(vectors, range(ways[tile["way"][0].as_py()]), signs)
-        linked = np.zeros(len(left), bool)
-        for start in range(0, len(left), _PAIRS_AT_ONCE):
-            part = slice(start, start + _PAIRS_AT_ONCE)
-            one, two = left[part], right[part]
-            cosines = np.einsum("ij,ij->i", vectors[one], vectors[two]) / (norms[one] * norms[two])
-            linked[part] = (cosines >= self.min_cosine) & (earlier[one] != earlier[two]).all(axis=1)
-
-        ends, partners = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
-        links = np.bincount(ends, copies[partners], len(ids)).astype(np.int64)
-        other = ids[_lowest_connected(len(ids), ends, partners)]
-        return pa.table({"id": ids, "links": links, "other": other}).filter(links > 0)
-
-    def _collisions(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """For each query and target, on how many projections the target is in the window around the query."""
+    def _passing_pairs(self, tiles: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The rows of each tile, and among those the pairs that are to be compared and collide often enough."""
+        sides, labels = tiles["side"].to_numpy(), tiles["label"].to_numpy()
+        sketches = np.frombuffer(b"".join(tiles["sketch"].to_numpy()), np.int8).reshape(len(tiles), -1)
         reach = math.sqrt(2 - 2 * self.min_cosine) * NormalDist().inv_cdf((1 + _COLLISION_CHANCE) / 2)
         # Rounding moves two projections apart by less than a step.
-        reach = math.ceil(reach * _STEPS)
-        counts = np.zeros((queries.shape[1], targets.shape[1]), np.min_scalar_type(self.projections))
-        unsigned = np.min_scalar_type(targets.shape[1])
-        ranks = targets.argsort(axis=1, kind="stable").astype(unsigned).argsort(axis=1, kind="stable").astype(unsigned)
-        for centres, line, rank in zip(queries, np.sort(targets, axis=1), ranks):
-            first, end = np.searchsorted(line, [centres - reach, centres + reach + 1]).astype(unsigned)[..., None]
-            # Ranks below the window wrap around to values above its width.
-            counts += (rank - first < end - first).view(np.uint8)
-        return counts
-
-
-def _each_tile(function: Callable[[pa.Table], pa.Table], tiles: pa.Table) -> pa.Table:
-    bounds = [0, *np.flatnonzero(np.diff(tiles["tile"].to_numpy())) + 1, len(tiles)]
-    return pa.concat_tables(function(tiles[start:end]) for start, end in pairwise(bounds)).combine_chunks()
+        reach, least = math.ceil(reach * _STEPS), self.min_collisions
+        for tile in starmap(slice, pairwise([0, *np.flatnonzero(np.diff(tiles["tile"].to_numpy())) + 1, len(tiles)])):
+            queries, targets = np.flatnonzero(sides[tile] <= 0), np.flatnonzero(sides[tile] >= 0)
+            left, right = colliding_pairs(sketches[tile][queries], sketches[tile][targets], reach, least)
+            left, right = queries[left], targets[right]
+            is_open = (labels[tile][left] != labels[tile][right]) & ((left < right) | (sides[tile.start] != 0))
+            yield tile, left[is_open], right[is_open]
+
+    def _passing_members(self, tiles: pa.Table) -> pa.Table:
+        passes = np.zeros(len(tiles), bool)
+        for tile, left, right in self._passing_pairs(tiles):
+            passes[tile][left] = passes[tile][right] = True
+        return tiles.filter(passes)
+
+    def _links_in_tiles(self, ways: range, signs: int, tiles: pa.Table) -> pa.Table:
+        """Each vector with links in a tile: how many, and an ``other`` that stands for all it reaches there."""
+        ids, copies, way = (tiles[name].to_numpy() for name in ("id", "copies", "way"))
+        vectors = _as_doubles(tiles["embedding"])
+        norms, cells = np.linalg.norm(vectors, axis=1), self._cells(vectors, range(ways.stop), signs)
+        links, others = np.zeros(len(ids), np.int64), ids.copy()
+        for tile, left, right in self._passing_pairs(tiles):
+            # A pair may share several cells. It counts in the first.
+            earlier, linked = cells[:, : ways[way[tile.start]]], np.zeros(len(left), bool)
+            for start in range(0, len(left), _PAIRS_AT_ONCE):
+                one, two = (rows[start : start + _PAIRS_AT_ONCE] + tile.start for rows in (left, right))
+                fresh = np.flatnonzero((earlier[one] != earlier[two]).all(axis=1))
+                one, two = one[fresh], two[fresh]
+                cosines = np.einsum("ij,ij->i", vectors[one], vectors[two]) / (norms[one] * norms[two])
+                linked[start + fresh] = cosines >= self.min_cosine
+            if linked.any():
+                ends, partners = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
+                links[tile] = np.bincount(ends, copies[tile][partners], len(ids[tile]))
+                others[tile] = ids[tile][_lowest_connected(len(ids[tile]), ends, partners)]
+        return pa.table({"id": ids, "links": links, "other": others}).filter(links > 0)
+
+
+def _each_length(function: Callable[[pa.Table], pa.Table], tiles: pa.Table) -> pa.Table:
+    lengths = pc.list_value_length(tiles["embedding"]).to_numpy()
+    return pa.concat_tables(function(tiles.filter(lengths == length)) for length in np.unique(lengths))
 
 
 def _is_usable(vector: Column) -> Column:
