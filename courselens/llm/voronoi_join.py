@@ -272,14 +272,17 @@ def _solve(k: int, pivots: np.ndarray, tile: pa.Table) -> np.ndarray:
     greatest = query_norms.max() * norms.max()
     exact = np.float32 if greatest < 2**23 else np.float64 if greatest < 2**52 else np.int64
     asked, held = (arrays.matrix_of(rows["vector"]) for rows in (queries, data))
-    directions, best = _directions(asked), _Best(len(asked), k)
+    directions, best, asked = _directions(asked), _Best(len(asked), k), asked.astype(exact)
     for run in _runs(cells):
         gaps = _angles(directions, pivots[cells[run][:1]])[:, 0] - angles[run].max()
         hopeful = np.flatnonzero(_best_case(gaps, norms[run].min(), norms[run].max()) >= floors)
-        columns = held[run].T.astype(exact)
+        least_scores = (floors - _SLACK * (1 + np.abs(floors))) * np.maximum(query_norms, 1)
         for chunk in _chunks(len(hopeful), len(ids[run])):
             rows = hopeful[chunk]
-            scores = (asked[rows].astype(exact) @ columns).astype(np.int64)
+            scores = held[run].astype(exact) @ asked.take(rows, axis=0).T
+            # Most cells hold nothing for most queries, and only the rest is worth ranking.
+            served = np.flatnonzero(scores.max(axis=0) >= least_scores[rows])
+            rows, scores = rows[served], scores.T[served].astype(np.int64)
             scores[query_ids[rows, None] == ids[run]] = _Best.NONE
             best.offer(rows, scores, ids[run])
         np.fmax(floors, best.scores[:, -1] / np.where(query_norms > 0, query_norms, np.nan), out=floors)
