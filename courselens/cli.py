@@ -88,7 +88,8 @@ def _store(spark: SparkSession, arguments: Namespace) -> None:
 def _import(spark: SparkSession, arguments: Namespace) -> None:
     """Load the exports from CSV files, and quarantine the records with too few or too many fields."""
     line_end = "\r\n" if arguments.crlf else "\n"
-    dialect = CsvDialect(not arguments.no_header, arguments.separator, line_end, arguments.encoding)
+    has_header = not arguments.no_header
+    dialect = CsvDialect(has_header, arguments.separator, line_end, arguments.encoding, arguments.split_above)
     import_csv(spark, arguments.input, arguments.output, dialect).show(truncate=False)
 
 
@@ -164,6 +165,9 @@ def _parser() -> ArgumentParser:
     dialect.add_argument("--separator", default=CsvDialect.separator, help="between the fields")
     dialect.add_argument("--crlf", action="store_true", help="records end in a carriage return and a line feed")
     dialect.add_argument("--encoding", default=CsvDialect.encoding, help="of the files")
+    dialect.add_argument(
+        "--split-above", type=int, default=CsvDialect.whole_file_bytes, help="bytes of a file that one task may parse"
+    )
     source = ArgumentParser(add_help=False)
     source.add_argument("--format", choices=[*FILE_FORMATS, "database"], default="parquet", help="of the input")
     reports = ArgumentParser(add_help=False)

@@ -29,14 +29,15 @@ _UNSPLITTABLE_NAME = r"\.(?:deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 class CsvDialect:
     """How the files are written. Quoting is that of RFC 4180: no text is null, and ``""`` the empty string.
 
-    A file of up to ``whole_file_bytes`` is parsed by one task. A larger one is split, at the cost of a shuffle.
+    A file of up to ``whole_file_bytes`` is parsed by one task. A larger one is split, which takes a shuffle and
+    several times the work, and so only pays where a cluster would otherwise wait minutes for that task.
     """
 
     header: bool = True
     separator: str = ","
     line_end: str = "\n"
     encoding: str = "UTF-8"
-    whole_file_bytes: int = 1 << 30
+    whole_file_bytes: int = 8 << 30
 
     def is_split(self) -> Column:
         """Whether a row's file is split. Spark decides this from the listing, without opening the file."""
