@@ -37,6 +37,9 @@ class LineTemplateDedup:
     long as ``min_constant`` of the line is left: those that are at most half as common at their
     place in the leaf as the tokens that must stay.
 
+    A template with ``prose_tokens`` constant tokens or more may be the text of a much-copied document
+    rather than boilerplate, so it stays in the document with the lowest id.
+
     Blank lines always stay. A null text stays null, and a document that loses every line keeps its
     row with an empty text. Rows with the same ``doc_id`` count as one document. Rows with a null id
     neither count nor change. An empty table gives an empty one.
@@ -45,6 +48,7 @@ class LineTemplateDedup:
     min_documents: int = 5
     leading_tokens: int = 2
     min_constant: float = 0.6
+    prose_tokens: int = 10
 
     def templates(self, docs: DataFrame) -> DataFrame:
         """Each recurring ``template``, with ``n_documents`` that hold it and the ``first_doc_id`` of those."""
@@ -53,13 +57,13 @@ class LineTemplateDedup:
     def drop_lines(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
         """Every row of ``docs`` with its cleaned ``text``, its ``n_lines`` before and ``n_removed``.
 
-        Columns of those names are replaced, and all others are kept. With ``keep_first``, a template
-        stays in the document with the lowest id, so that a much-copied document is not lost altogether.
+        Columns of those names are replaced, and all others are kept. With ``keep_first``, every template
+        stays in the document with the lowest id, however short it is.
         """
-        parsed = self._parsed(docs).drop("template")
+        is_prose = F.size(F.array_remove(F.split("template", " "), FIELD)) >= self.prose_tokens
+        parsed = self._parsed(docs).withColumn("stays_once", F.lit(keep_first) | is_prose).drop("template")
         doomed = lookup(parsed, self._recurring(parsed, "template_key"), "template_key")
-        if keep_first:
-            doomed = doomed.where(F.col("doc_id") != F.col("first_doc_id"))
+        doomed = doomed.where(~F.col("stays_once") | (F.col("doc_id") != F.col("first_doc_id")))
         owner, key, numbers, lines = map(unused_name, ("owner", "key", "numbers", "lines"))
         doomed = doomed.groupBy("doc_id", "text_key").agg(F.collect_set("line_number")).toDF(owner, key, numbers)
 

@@ -49,6 +49,13 @@ def test_a_template_has_as_many_fields_as_its_constant_share_allows(spark):
     assert bag(LineTemplateDedup().templates(docs)) == bag([(byline, 5, 0), (at_the_limit, 5, 0)])
 
 
+def test_a_much_copied_text_survives_once_and_its_boilerplate_nowhere(spark):
+    article = f"{prose(1, 10)}\n{prose(2, 60)}"
+    docs = documents(spark, ((number, f"Main menu\n{article}\n{prose(3, 9)}") for number in range(3, 9)))
+    cleaned = LineTemplateDedup().drop_lines(docs).select("doc_id", "text")
+    assert bag(cleaned) == bag([(3, article), *((number, "") for number in range(4, 9))])
+
+
 def test_the_result_equals_a_tree_built_in_memory(cluster_spark):
     random = Random(1)
 
