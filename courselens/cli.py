@@ -5,10 +5,10 @@ from __future__ import annotations
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from courselens.jobs.log_merge import ContentItems, Placements
 from courselens.jobs.reports import publish_reports, run_curation
 from courselens.jobs.retirement import retire_test_courses
 from courselens.jobs.transcripts import publish_transcripts
+from courselens.plans.replay import replayed
 from courselens.plans.rules import Mode
 from courselens.session import build_session
 from courselens.settings import Settings
@@ -144,13 +145,24 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 def _settings(arguments: Namespace) -> Settings:
     settings = Settings.from_json(arguments.settings.read_text(encoding="utf-8")) if arguments.settings else Settings()
     given = {name: value for name in ("audit_date", "database") if (value := vars(arguments).get(name))}
+    if vars(arguments).get("as_of"):
+        given.setdefault("audit_date", arguments.as_of.date())
     return replace(settings, **given)
 
 
 def _catalog(spark: SparkSession, arguments: Namespace) -> Catalog:
     if arguments.format == "database":
-        return Catalog(DatabaseSource(spark, arguments.input), _settings(arguments))
-    return Catalog(FolderSource(spark, arguments.input, arguments.format), _settings(arguments))
+        catalog = Catalog(DatabaseSource(spark, arguments.input), _settings(arguments))
+    else:
+        catalog = Catalog(FolderSource(spark, arguments.input, arguments.format), _settings(arguments))
+    return replayed(catalog, arguments.as_of) if vars(arguments).get("as_of") else catalog
+
+
+def _log_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    if time.tzinfo:
+        raise ArgumentTypeError("the times of the logs have no zone")
+    return time
 
 
 def _parser() -> ArgumentParser:
@@ -173,6 +185,9 @@ def _parser() -> ArgumentParser:
     reports = ArgumentParser(add_help=False)
     reports.add_argument("--rules", type=Mode, choices=list(Mode), default=Mode.AS_WRITTEN, help="form of the rules")
     reports.add_argument("--database", help="publish the reports as views of this database")
+    reports.add_argument(
+        "--as-of", type=_log_time, help="apply the change logs up to this time, whose day is the default audit date"
+    )
 
     parser = ArgumentParser(prog="courselens", description="Reports, audits and monitors for a learning catalog.")
     commands = parser.add_subparsers(dest="command", required=True)

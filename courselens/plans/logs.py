@@ -30,10 +30,10 @@ def is_usable_change() -> Column:
     return has_ids & F.isnotnull("change_type") & (is_addition() | is_removal())
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The last usable change of each channel and content id, with whether it leaves the item ``present``."""
+def latest_changes(changes: DataFrame, *carried: str) -> DataFrame:
+    """Each placement's last usable change: whether it leaves the item ``present``, and its ``carried`` columns."""
     usable = changes.where(is_usable_change()).select(
-        *PLACEMENT_KEY, is_addition().alias("present"), "change_id", "changed_at"
+        *PLACEMENT_KEY, is_addition().alias("present"), "change_id", "changed_at", *carried
     )
     return last_per_key(usable, PLACEMENT_KEY, ["changed_at", "change_id"])
 

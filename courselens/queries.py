@@ -36,6 +36,7 @@ from courselens.plans import (
     periods,
     profiles,
     quality,
+    replay,
     scope,
     sharing,
     trails,
@@ -438,6 +439,16 @@ def finding_periods(spark: SparkSession, folder: str, settings: Settings = AS_EX
     return periods.finding_periods(open_catalog(spark, folder, settings))
 
 
+def current_course_audit(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The whole course audit, of the catalog as both change logs have left it."""
+    return audit.course_audit(replay.replayed(open_catalog(spark, folder, settings)))
+
+
+def trail_assessment_changes(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The assessments that each of the team's trails has gained or lost through the logged changes."""
+    return replay.trail_assessment_changes(open_catalog(spark, folder, settings))
+
+
 # Jobs
 
 

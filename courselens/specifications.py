@@ -3,6 +3,7 @@
 Each ``sql/<query>.sql`` lies beside the code it describes and is written for clarity, not for scale:
 it forms the pairs and combinations that the Spark plans avoid. The tests compare the two. A file
 may read another, or one of the shared definitions in ``plans/sql/terms``, as if it were a table.
+One that it names in braces is spelt out in place, and so reads the tables as the file has redefined them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _TABLE_READ = re.compile(r"\b(?:FROM|JOIN) (\w+)")
+_IN_PLACE = re.compile(r"(?<=FROM )\{(\w+)\}")
 
 
 def names() -> list[str]:
@@ -30,4 +32,5 @@ def statement(name: str) -> str:
         reads[current] = sorted(texts.keys() & set(_TABLE_READ.findall(texts[current])))
         pending += [other for other in reads[current] if other not in reads]
     steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(reads).static_order())
+    steps = _IN_PLACE.sub(lambda named: f"({statement(named[1])})", steps)
     return f"WITH {steps}\nSELECT * FROM {name}"
