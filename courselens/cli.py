@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courselens import queries
 from courselens.jobs.audit_refresh import LibraryFlags
@@ -31,7 +32,7 @@ from courselens.sources.catalog import Catalog
 from courselens.sources.csv_records import CsvDialect
 from courselens.sources.readers import FILE_FORMATS, DatabaseSource, FolderSource
 from courselens.sources.schemas import SourceError
-from courselens.storage.database import Database
+from courselens.storage.database import Database, ReleaseError
 from courselens.storage.publishing import publish
 from courselens.storage.scratch import scratch_scope
 from courselens.streaming.alerts import TemplateAlerts, WithdrawalAlerts
@@ -52,7 +53,7 @@ MONITORS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 0, or 1 if the sources are not as declared."""
+    """Run one command and return the exit status: 0, or 1 if a source is not as declared or a release is absent."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("courselens").setLevel(logging.INFO)
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.run(build_session(arguments.master), arguments)
-    except SourceError as error:
+    except (SourceError, ReleaseError) as error:
         print(f"courselens: {error}", file=sys.stderr)
         return 1
     return 0
@@ -82,8 +83,21 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
 def _store(spark: SparkSession, arguments: Namespace) -> None:
     """Store the exports as tables of a database, and publish the four reports there as views."""
     catalog = _catalog(spark, arguments)
-    database = Database(spark, catalog.settings.database or "courselens", arguments.output)
-    run_in_database(catalog, database, arguments.rules).show(truncate=False)
+    run_in_database(catalog, _database(spark, arguments), arguments.rules).show(truncate=False)
+
+
+def _changes(spark: SparkSession, arguments: Namespace) -> None:
+    """Count the rows that the last release of a database added to each report and removed from it."""
+    surplus = F.col("rows_after") - F.col("rows_before")
+    totals = [F.zeroifnull(F.sum(F.greatest(rows, F.lit(0)))) for rows in (surplus, -surplus)]
+    for report, changes in _database(spark, arguments).changes().items():
+        added, removed = changes.agg(*totals).first()
+        print(f"{report}: {added} rows added, {removed} removed")
+
+
+def _roll_back(spark: SparkSession, arguments: Namespace) -> None:
+    """Make the reports of a database show again what they did before its last release."""
+    print(f"now at release {_database(spark, arguments).roll_back().number}")
 
 
 def _import(spark: SparkSession, arguments: Namespace) -> None:
@@ -150,6 +164,10 @@ def _settings(arguments: Namespace) -> Settings:
     return replace(settings, **given)
 
 
+def _database(spark: SparkSession, arguments: Namespace) -> Database:
+    return Database(spark, _settings(arguments).database or "courselens", arguments.output)
+
+
 def _catalog(spark: SparkSession, arguments: Namespace) -> Catalog:
     if arguments.format == "database":
         catalog = Catalog(DatabaseSource(spark, arguments.input), _settings(arguments))
@@ -167,12 +185,15 @@ def _log_time(text: str) -> datetime:
 
 def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="where the exports are")
     common.add_argument("--output", required=True, help="folder for the results")
-    common.add_argument("--audit-date", type=date.fromisoformat, help="YYYY-MM-DD; today by default")
     common.add_argument("--settings", type=Path, help="JSON file that overrides the default settings")
     common.add_argument("--master", help="Spark master, unless spark-submit gives one")
-    dialect = ArgumentParser(add_help=False)
+    exports = ArgumentParser(add_help=False)
+    exports.add_argument("--input", required=True, help="where the exports are")
+    exports.add_argument("--audit-date", type=date.fromisoformat, help="YYYY-MM-DD; today by default")
+    database = ArgumentParser(add_help=False)
+    database.add_argument("--database", help="the database whose views the reports are")
+    dialect = ArgumentParser(add_help=False, parents=[exports])
     dialect.add_argument("--no-header", action="store_true", help="the files start with a record")
     dialect.add_argument("--separator", default=CsvDialect.separator, help="between the fields")
     dialect.add_argument("--crlf", action="store_true", help="records end in a carriage return and a line feed")
@@ -180,11 +201,10 @@ def _parser() -> ArgumentParser:
     dialect.add_argument(
         "--split-above", type=int, default=CsvDialect.whole_file_bytes, help="bytes of a file that one task may parse"
     )
-    source = ArgumentParser(add_help=False)
+    source = ArgumentParser(add_help=False, parents=[exports])
     source.add_argument("--format", choices=[*FILE_FORMATS, "database"], default="parquet", help="of the input")
-    reports = ArgumentParser(add_help=False)
+    reports = ArgumentParser(add_help=False, parents=[database])
     reports.add_argument("--rules", type=Mode, choices=list(Mode), default=Mode.AS_WRITTEN, help="form of the rules")
-    reports.add_argument("--database", help="publish the reports as views of this database")
     reports.add_argument(
         "--as-of", type=_log_time, help="apply the change logs up to this time, whose day is the default audit date"
     )
@@ -199,6 +219,8 @@ def _parser() -> ArgumentParser:
 
     add("publish", _publish, source, reports)
     add("store", _store, source, reports)
+    add("changes", _changes, database)
+    add("roll-back", _roll_back, database)
     add("import", _import, dialect)
     add("fix", _fix, source)
     add("curate", _curate, source, reports)
@@ -209,6 +231,6 @@ def _parser() -> ArgumentParser:
     monitor = add("monitor", _monitor, source)
     monitor.add_argument("name", choices=list(MONITORS))
     monitor.add_argument("--every", help='keep running at this interval, such as "1 minute"')
-    add("query", _query).add_argument("name", choices=list(named_queries()), metavar="name")
+    add("query", _query, exports).add_argument("name", choices=list(named_queries()), metavar="name")
     commands.add_parser("list", help="Show the queries and what each returns.")
     return parser

@@ -5,18 +5,35 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselens.operators.differences import row_changes
 from courselens.session import concurrently, pairs_per_task, shuffle_partitions
 from courselens.storage.folders import Folder
 
+RELEASE = "current_release"
+
 _VERSION_PREFIX = "courselens_version_"
 
 
+class ReleaseError(Exception):
+    """The database has no earlier release to return to or to compare with."""
+
+
+@dataclass(frozen=True)
+class Release:
+    """The one row of the view :data:`RELEASE`: the version of each report, now and in the release before."""
+
+    number: int = 0
+    versions: Mapping[str, str] = field(default_factory=dict)
+    previous: Mapping[str, str] = field(default_factory=dict)
+
+
 class Database:
     """The database ``name``, which is made if need be, with its files in ``folder``.
 
@@ -64,25 +81,41 @@ class Database:
     def publish(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Make each of ``reports`` a view under its name, once all of them have been written, and return the views.
 
-        A published name always gives one whole version. The views are switched in turn, so after a stop
-        between two of them some show the earlier version until the next run.
+        A published name always gives one whole version, and all reports change together, in one update of
+        the catalog. Only one that is new or has other columns than before appears just ahead of that update.
         """
         version = self._new_version(reports)
         paths = {name: self._path(version, name) for name in reports}
         concurrently(self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in reports.items()))
-        for name, path in paths.items():
-            self._point_view(name, path)
+        self._switch(dict.fromkeys(reports, version))
         return {name: self.read(name) for name in reports}
 
+    def release(self) -> Release:
+        """What is published now; number 0 before the first report."""
+        exists = self.spark.catalog.tableExists(_quoted(self.name, RELEASE))
+        return Release(*self.read(RELEASE).first()) if exists else Release()
+
+    def roll_back(self) -> Release:
+        """Release again the versions that the last release replaced. Doing so twice undoes it."""
+        self._switch(self._replaced_versions())
+        return self.release()
+
+    def changes(self) -> dict[str, DataFrame]:
+        """For each report that the last release replaced, the :func:`row_changes` that this made."""
+        return {
+            name: row_changes(self._version_rows(version, name), self.read(name))
+            for name, version in self._replaced_versions().items()
+        }
+
     def superseded_folders(self) -> list[str]:
-        """The versions that no name leads to, for a retention job to remove while no run is under way."""
+        """The versions that no name or roll-back leads to, for a retention job to remove between runs."""
         definitions = " ".join(map(self._definition, self._relations()))
         versions = (name for name in self.folder.names() if name.startswith(_VERSION_PREFIX))
         return [(self.folder / version).path for version in versions if version not in definitions]
 
     def _new_version(self, relations: Iterable[str]) -> str:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION ?", [self.folder.full_path])
-        for name in sorted(self._relations().intersection(relations)):
+        for name in sorted(self._relations().intersection([*relations, RELEASE])):
             if _VERSION_PREFIX not in self._definition(name):
                 raise ValueError(f"{self.name}.{name} exists and was not made by courselens")
         return f"{_VERSION_PREFIX}{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
@@ -119,8 +152,38 @@ class Database:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
 
-    def _point_view(self, name: str, path: str) -> None:
-        view, query = _quoted(self.name, name), f"SELECT * FROM {_quoted('parquet', path)}"
+    def _replaced_versions(self) -> dict[str, str]:
+        release = self.release()
+        replaced = {name: version for name, version in release.previous.items() if version != release.versions[name]}
+        if not replaced:
+            raise ReleaseError(f"the last release of {self.name} replaced no report")
+        return replaced
+
+    def _version_rows(self, version: str, report: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(version, report))
+
+    def _switch(self, wanted: Mapping[str, str]) -> None:
+        """Prepare every view for the next release, also to undo what a stopped run prepared, and then announce it."""
+        current = self.release()
+        number, versions = current.number + 1, {**current.versions, **wanted}
+        for name, version in versions.items():
+            self._point_view(name, self._report_query(name, current.versions.get(name, version), version, number))
+        row = f"{number} AS number, {_map_literal(versions)} AS versions, {_map_literal(current.versions)} AS previous"
+        self._point_view(RELEASE, f"SELECT {row}")
+
+    def _report_query(self, report: str, old: str, new: str, release: int) -> str:
+        """The ``old`` version until a ``release``, and from it on the ``new`` one.
+
+        The release number is a constant to the optimiser, so it drops the other branch and scans one version.
+        """
+        before, after = (f"SELECT * FROM {_quoted('parquet', self._path(version, report))}" for version in (old, new))
+        if old == new or self._version_rows(old, report).schema != self._version_rows(new, report).schema:
+            return after
+        is_released = f"(SELECT number FROM {_quoted(self.name, RELEASE)}) >= {release}"
+        return f"{before} WHERE NOT {is_released} UNION ALL {after} WHERE {is_released}"
+
+    def _point_view(self, name: str, query: str) -> None:
+        view = _quoted(self.name, name)
         # CREATE OR REPLACE would drop the view first, whereas this is one update of the catalog.
         self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
 
@@ -132,5 +195,12 @@ def _spreads_evenly(rows: DataFrame, key: str, buckets: int) -> bool:
     return largest <= max(pairs_per_task(rows.sparkSession), 2 * total / buckets)
 
 
+def _map_literal(entries: Mapping[str, str]) -> str:
+    """A view's text takes no parameters, so the values are written into it."""
+    texts = (text.replace("\\", "\\\\").replace("'", "\\'") for entry in entries.items() for text in entry)
+    literals = ", ".join(f"'{text}'" for text in texts)
+    return f"CAST(map({literals}) AS MAP<STRING, STRING>)"
+
+
 def _quoted(*parts: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in parts)

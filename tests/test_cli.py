@@ -57,7 +57,8 @@ def test_reports_can_be_published_as_views_without_storing_the_exports(spark, ru
     for day, stale in ("2024-02-20", 0), ("2024-03-01", 1):
         assert run("curate", "--database", "only_reports", "--audit-date", day) == 0
         assert spark.table("only_reports.course_audit").where("stale_test_course = 1").count() == stale
-    assert [table.tableType for table in spark.catalog.listTables("only_reports")] == ["VIEW", "VIEW"]
+    listed = {table.name: table.tableType for table in spark.catalog.listTables("only_reports")}
+    assert listed == dict.fromkeys(["course_audit", "course_content_listing", "current_release"], "VIEW")
 
 
 def test_import_takes_the_dialect_of_the_files(run, tmp_path):

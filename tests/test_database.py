@@ -14,12 +14,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from courselens import open_catalog, queries
+from courselens import cli, open_catalog, queries
 from courselens.jobs.database_run import run_in_database, store_catalog
 from courselens.plans.audit import course_audit
 from courselens.queries import AS_EXPORTED
 from courselens.sources.schemas import EXPORTS, SETTINGS_LISTS
-from courselens.storage.database import Database
+from courselens.storage.database import RELEASE, Database, ReleaseError
 from courselens.storage.folders import Folder
 from tests.small_catalog import SETTINGS, TABLES
 from tests.support import Stopped, bag, run_sql, specified, stop_at, write_tables
@@ -41,7 +41,12 @@ def described(database, table):
 
 
 def relations(database):
-    return {table.name: table.tableType for table in database.spark.catalog.listTables(database.name)}
+    listed = database.spark.catalog.listTables(database.name)
+    return {table.name: table.tableType for table in listed if table.name != RELEASE}
+
+
+def sizes(database):
+    return {name: database.read(name).count() for name in relations(database)}
 
 
 def first_shuffles_of_assignments(catalog):
@@ -64,6 +69,7 @@ def first_shuffles_of_assignments(catalog):
 def test_the_names_give_the_untouched_exports_and_the_whole_reports(spark, messy_dir, database):
     run_in_database(open_catalog(spark, messy_dir, AS_EXPORTED), database)
     assert relations(database) == dict.fromkeys(EXPORTS | SETTINGS_LISTS, "EXTERNAL") | dict.fromkeys(REPORTS, "VIEW")
+    assert sorted(database.release().versions) == sorted(REPORTS)
     for name in relations(database):
         expected = specified(messy_dir, name) if name in REPORTS else run_sql(messy_dir, f"FROM {name}")
         assert bag(spark.newSession().sql(f"SELECT * FROM {database.name}.{name}")) == bag(expected)
@@ -76,16 +82,19 @@ def test_a_rerun_after_a_stop_gives_only_its_own_rows(spark, tmp_path, database)
         return bag(queries.catalog_database_run(spark, exports, own, database.folder.path))
 
     first = run(TABLES)
-    with stop_at(Database, "_point_view", call=4), pytest.raises(Stopped):
+    with stop_at(Database, "_point_view", call=5), pytest.raises(Stopped):
         run(TABLES | {"channels": TABLES["channels"][2:4]}, audit_date=date(2024, 4, 1))
     assert bag(database.read("course_audit").where("stale_test_course = 1").select("channel_id")) == bag([("c3",)])
     assert run(TABLES) == first
 
     superseded = database.superseded_folders()
-    assert len(superseded) == 4
+    # Two versions of the tables and the stopped run's reports. Those of the first run remain for a roll-back.
+    assert len(superseded) == 3
     for folder in superseded:
         shutil.rmtree(folder)
     assert {(name, database.read(name).count()) for name in relations(database)} == {(row[0], row[2]) for row in first}
+    database.roll_back()
+    assert sizes(database) == {row[0]: row[2] for row in first}
 
 
 def test_the_audit_does_not_shuffle_the_stored_placements_by_channel(spark, sample_dir, tmp_path):
@@ -141,6 +150,40 @@ def test_a_replaced_table_has_the_buckets_columns_and_statistics_of_its_new_rows
     assert len(database.superseded_folders()) == 3
 
 
+@pytest.mark.parametrize("step", [1, 2, 3])
+def test_reports_change_together_or_not_at_all_wherever_a_run_stops(spark, database, step):
+    database.publish({"a": spark.range(1), "b": spark.range(1)})
+    with stop_at(Database, "_point_view", call=step), pytest.raises(Stopped):
+        database.publish({"a": spark.range(2), "b": spark.range(2)})
+    assert sizes(database) == {"a": 1, "b": 1}
+    database.publish({"b": spark.range(3)})
+    assert sizes(database) == {"a": 1, "b": 3}
+
+
+def test_a_view_scans_only_the_released_version_and_takes_filters_there(spark, database):
+    for rows in 1, 2:
+        database.publish({"a": spark.range(rows)})
+    plan = database.read("a").where("id = 1")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "EqualTo(id,1)" in plan and "ubquery" not in plan
+
+
+def test_a_release_is_compared_with_the_last_and_rolled_back(spark, database, capsys):
+    options = ["--database", database.name, "--output", database.folder.path]
+    assert cli.main(["roll-back", *options]) == 1
+    database.publish({"a": spark.range(3), "b": spark.range(1), "c": spark.range(7)})
+    with pytest.raises(ReleaseError):
+        database.changes()
+    database.publish({"a": spark.range(1, 5), "b": spark.range(2).withColumn("name", F.lit("x"))})
+    assert bag(database.changes()["a"]) == bag([(0, 1, 0), (3, 0, 1), (4, 0, 1)])
+    assert cli.main(["changes", *options]) == 0
+    assert sorted(capsys.readouterr().out.splitlines()) == ["a: 2 rows added, 1 removed", "b: 2 rows added, 1 removed"]
+
+    assert cli.main(["roll-back", *options]) == 0
+    assert (sizes(database), database.read("b").columns) == ({"a": 3, "b": 1, "c": 7}, ["id"])
+    assert database.roll_back().number == 4
+    assert sizes(database) == {"a": 4, "b": 2, "c": 7}
+
+
 def test_a_report_may_change_its_columns_and_become_empty(spark, database):
     database.publish({"report": spark.range(3)})
     database.publish({"report": spark.range(0).select(F.lit("a").alias("name"))})
