@@ -3,6 +3,9 @@
 A word's frequency vector counts its letters in each of a few groups (Kahveci and Singh, "An Efficient
 Index Structure for String Databases", 2001). One edit raises at most one count by one and lowers at most
 one, so a search may spend one surplus and one deficit on its way to a leaf, and no more.
+
+Anagrams share a leaf, and so do most words of a small alphabet, such as gene sequences. The words of
+crowded leaves are therefore not all paired, but matched by what stands before and after each place.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 # Pairs of nodes or of words that are handled at once.
 _BATCH = 1 << 16
+# A leaf with more words is crowded.
+_CROWD = 32
 # What a pair has spent. Its first word is the one with the earlier surplus, so each pair is met once.
 _NOTHING, _SURPLUS, _BOTH = range(3)
 # For each of those, by how much the second word's next count may differ and what is spent then.
@@ -52,6 +57,26 @@ class Words:
         head = self._agreement(starts, 1, np.where(longer - shorter <= 1, shorter, 0))
         return head + self._agreement(starts + lengths - 1, -1, shorter - head) == longer - 1
 
+    def alike_around_a_place(self, rows: np.ndarray) -> Iterator[Pairs]:
+        """Batches that hold each pair of ``rows`` that is one edit apart once, and others only where hashes collide.
+
+        A place is a letter of a word or a gap between two, and its key the hash of the text on either side.
+        """
+        counts = 2 * self._lengths[rows] + 1
+        owners = np.repeat(rows, counts)
+        heads, is_letter = np.divmod(arrays.ranges(np.zeros_like(counts), counts), 2)
+        tails = self._lengths[owners] - heads - is_letter
+        letters = arrays.mixed(self._points[arrays.ranges(self._starts[rows], self._lengths[rows])] + np.uint64(1))
+        ends = np.repeat(self._lengths[rows].cumsum(), counts)
+        starts = ends - self._lengths[owners]
+        keys = arrays.mixed(arrays.run_hashes(letters, starts, starts + heads))
+        for one, other in _pairs_of_equal(keys + arrays.run_hashes(letters, ends - tails, ends)):
+            fits = (heads[one] == heads[other]) & (tails[one] == tails[other]) & (is_letter[one] + is_letter[other] > 0)
+            pairs, place = np.stack([owners[one[fits]], owners[other[fits]]]), heads[one[fits]]
+            # A letter that lengthens a run fits anywhere in it, so only the first difference counts.
+            is_first = self._agreement(self._starts[pairs], 1, self._lengths[pairs].min(axis=0)) == place
+            yield pairs[0, is_first], pairs[1, is_first]
+
     def _agreement(self, positions: np.ndarray, direction: int, limits: np.ndarray) -> np.ndarray:
         """For how many letters, up to ``limits``, the text is the same from two positions on."""
         agreed, alive, offset = np.zeros_like(limits), np.flatnonzero(limits), 0
@@ -80,14 +105,16 @@ class FrequencyTrie:
             self._first_children.append(np.searchsorted(starts, self._starts[-1]))
             self._branches.append(np.bitwise_or.reduceat(1 << self._counts[-1], self._first_children[-1]))
             self._starts.append(starts)
+        self._leaf_sizes = np.diff(self._starts[-1], append=len(self._order))
 
-    def candidates(self, depth: int, is_resident: np.ndarray) -> Iterator[Pairs]:
+    def candidates(self, words: Words, depth: int, is_resident: np.ndarray) -> Iterator[Pairs]:
         """Batches of the pairs under one root whose vectors differ by at most a surplus and a deficit of one.
 
-        Two vectors that agree on their first ``depth`` counts are only paired if they are residents.
+        Two vectors that agree on their first ``depth`` counts are only paired if they are residents. Between
+        crowded leaves, pairs of ``words`` that cannot be one edit apart are left out.
         """
         roots = np.arange(len(self._starts[0]))
-        stack = [(0, _NOTHING, roots, roots)]
+        stack, crowded = [(0, _NOTHING, roots, roots)], [np.zeros((2, 0), np.int64)]
         while stack:
             level, spent, nodes, partners = stack.pop()
             if len(nodes) > _BATCH:
@@ -96,9 +123,12 @@ class FrequencyTrie:
             if level == depth and spent == _NOTHING:
                 nodes = partners = nodes[is_resident[self._order[self._starts[level][nodes]]]]
             if level == GROUPS:
-                yield from self._members(nodes, partners, same_leaf=spent == _NOTHING)
+                is_small = np.minimum(self._leaf_sizes[nodes], self._leaf_sizes[partners]) <= _CROWD
+                yield from self._members(nodes[is_small], partners[is_small], same_leaf=spent == _NOTHING)
+                crowded.append(np.stack([nodes[~is_small], partners[~is_small]]))
             elif len(nodes):
                 stack += self._descend(level, spent, nodes, partners)
+        yield from self._crowd_members(np.hstack(crowded), words)
 
     def _descend(self, level: int, spent: int, nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple]:
         first_children, branches = self._first_children[level], self._branches[level]
@@ -112,8 +142,7 @@ class FrequencyTrie:
             yield level + 1, then_spent, children[found], matches
 
     def _members(self, leaves: np.ndarray, partners: np.ndarray, same_leaf: bool) -> Iterator[Pairs]:
-        starts = self._starts[-1]
-        sizes = np.diff(starts, append=len(self._order))
+        starts, sizes = self._starts[-1], self._leaf_sizes
         offsets = arrays.offsets_of(sizes[leaves] * sizes[partners])
         for start in range(0, offsets[-1], _BATCH):
             numbers = np.arange(start, min(start + _BATCH, offsets[-1]))
@@ -123,6 +152,31 @@ class FrequencyTrie:
             first, second = starts[leaves[pairs]] + rows, starts[partners[pairs]] + columns
             yield self._order[first[kept]], self._order[second[kept]]
 
+    def _crowd_members(self, reached: np.ndarray, words: Words) -> Iterator[Pairs]:
+        """The likely pairs within the ``reached`` pairs of leaves. A leaf's words are hashed once for all of these."""
+        starts, sizes, leaves = self._starts[-1], self._leaf_sizes, np.unique(reached)
+        leaf_of = np.empty_like(self._order)
+        leaf_of[self._order] = np.repeat(np.arange(len(sizes)), sizes)
+
+        def numbered(leaf_pairs: np.ndarray) -> np.ndarray:
+            return leaf_pairs.min(axis=0) * len(sizes) + leaf_pairs.max(axis=0)
+
+        roots, wanted = np.searchsorted(self._starts[0], starts[leaves], side="right"), numbered(reached)
+        for own in np.split(leaves, np.flatnonzero(np.diff(roots)) + 1):
+            for first, second in words.alike_around_a_place(self._order[arrays.ranges(starts[own], sizes[own])]):
+                is_reached = np.isin(numbered(leaf_of[np.stack([first, second])]), wanted)
+                yield first[is_reached], second[is_reached]
+
+
+def _pairs_of_equal(keys: np.ndarray) -> Iterator[Pairs]:
+    """The positions of every two equal keys, in batches no longer than ``keys``."""
+    order = np.argsort(keys)
+    has_next = np.append(~_changes(keys[order])[1:], False)
+    firsts, distance = np.flatnonzero(has_next), 1
+    while len(firsts):
+        yield order[firsts], order[firsts + distance]
+        firsts, distance = firsts[has_next[firsts + distance]], distance + 1
+
 
 def _changes(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], values[1:] != values[:-1]])

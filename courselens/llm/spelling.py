@@ -144,7 +144,7 @@ def _search(groups: np.ndarray, depth: int, tiles: pa.Table) -> pa.Table:
     words, sides = Words(arrays.strings_of(tiles["word"])), tiles["side"].to_numpy()
     trie = FrequencyTrie(tiles["tile"].to_numpy(), words.frequency_vectors(groups))
     n_near, best = np.zeros(len(tiles), np.int64), np.full(len(tiles), len(tiles))
-    for pairs in map(np.stack, trie.candidates(depth, tiles["is_resident"].to_numpy())):
+    for pairs in map(np.stack, trie.candidates(words, depth, tiles["is_resident"].to_numpy())):
         pairs = pairs[:, sides[pairs[0]] == -sides[pairs[1]]]
         pairs = pairs[:, words.one_edit_apart(*pairs)]
         np.add.at(n_near, pairs.ravel(), 1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 from random import Random
 
 import numpy as np
@@ -43,13 +43,18 @@ def grouped(spark, occurrences, **settings):
     return SpellingVariants(**settings).group(with_clashing(frame(spark, zip(occurrences), "word STRING"), "n", "form"))
 
 
+def candidates(words):
+    trie = FrequencyTrie(np.zeros(len(words)), Words(words).frequency_vectors(np.arange(256) % GROUPS))
+    return trie.candidates(Words(words), 0, np.ones(len(words), bool))
+
+
 @settings(max_examples=200)
 @given(st.lists(SHORT_AND_LONG_WORDS, min_size=1, unique=True))
 def test_the_search_reaches_exactly_the_pairs_within_its_budget_and_each_once(words):
     vectors = Words(words).frequency_vectors(np.arange(256) % GROUPS)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frequency_trie, "_BATCH", 5)
-        batches = list(FrequencyTrie(np.zeros(len(words)), vectors).candidates(0, np.ones(len(words), bool)))
+        batches = list(candidates(words))
     pairs = list(combinations(range(len(words)), 2))
     budgeted = [(a, b) for a, b in pairs if all((s * (vectors[a] - vectors[b])).clip(0).sum() <= 1 for s in (1, -1))]
     assert bag(sorted(pair) for batch in batches for pair in zip(*batch)) == bag(budgeted)
@@ -64,6 +69,38 @@ def test_leaf_words_are_verified(words):
     assert Words(words).one_edit_apart(first, second).tolist() == expected
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+@settings(max_examples=100)
+@given(st.lists(st.text("ab\0🎧", max_size=5), min_size=1, unique=True), st.integers(0, 2))
+def test_crowded_leaves_give_each_near_pair_once(hashes_collide, words, crowd):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frequency_trie, "_CROWD", crowd)
+        if hashes_collide:
+            patch.setattr(frequency_trie.arrays, "mixed", lambda values: values & 1)
+        found = [sorted([words[a], words[b]]) for batch in candidates(words) for a, b in zip(*batch)]
+    near = [pair for pair in combinations(sorted(words), 2) if is_near(*pair)]
+    assert bag(pair for pair in found if is_near(*pair)) == bag(near)
+
+
+def test_the_work_on_a_small_alphabet_follows_the_near_pairs_and_not_all_pairs():
+    words = list(map("".join, product("acgt", repeat=8)))
+    pairs = np.hstack([np.stack(batch) for batch in candidates(words)])
+    near = len(words) * 8 * 3 // 2
+    assert Words(words).one_edit_apart(*pairs).sum() == near
+    assert pairs.shape[1] < 2 * near
+
+
+def test_crowded_leaves_across_branches_and_tiles(spark):
+    words = ["".join(letters) for length in (6, 7) for letters in product("acgt", repeat=length)]
+
+    def n_near(word):
+        runs = 1 + sum(map(str.__ne__, word, word[1:]))
+        return 3 * len(word) + (runs if len(word) == 7 else 4 * 7 - 6)
+
+    found = grouped(spark, words * 3, tile_letters=4000)
+    assert bag(found.select("word", "n_near")) == bag((word, n_near(word)) for word in words)
+
+
 @pytest.mark.parametrize("tile_letters", [1 << 19, 60])
 def test_a_dense_vocabulary_with_a_crowd_of_anagrams(spark, tile_letters):
     random = Random(1)
