@@ -36,6 +36,7 @@ from courselens.storage.scratch import materialize
 
 _MATCHES = "query_id long, vec_id long, score long"
 _INTEGER_BITS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
+_LONG_MAX = 2**63 - 1
 
 # Every bound is loosened by this angle and share, which far exceed the rounding errors in it.
 _SLACK = 1e-5
@@ -66,8 +67,8 @@ class VoronoiJoin:
         several ranks. Ties go to the smaller id, and with fewer than ``k`` candidates all are returned.
         A repeated query id is searched once, with its lowest vector. Shorter vectors, also empty ones,
         are padded with zeros. A row takes no part if its id, its vector or a component is null or not
-        finite, or if its product with itself overflows 64 bits. Other columns are ignored, and an empty
-        table gives no rows.
+        finite. A component or score beyond 64 bits counts as 2^63 - 1 or its negative. Other columns are
+        ignored, and an empty table gives no rows.
         """
         spark = prepare(vectors.sparkSession)
         queries, data = first_per_key(self._quantised(queries), ["id"], ["vector"]), self._quantised(vectors)
@@ -97,12 +98,12 @@ class VoronoiJoin:
         return self._ranked(map_tiles(tiles, partial(_solve_tiles, self.k, pivots), _MATCHES))
 
     def _quantised(self, rows: DataFrame) -> DataFrame:
-        scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * self.scale)
-        rows = rows.select(F.col("vec_id").cast("long").alias("id"), scaled.alias("vector"))
+        rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
         # A null component makes this null, and NaN compares greater than any number.
-        squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-        usable = rows.where(F.isnotnull("id") & (squares < 2.0**63))
-        return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+        usable = rows.where(F.isnotnull("id") & F.forall("vector", lambda x: F.abs(x) < math.inf))
+        # The floor of a double stops at either end of 64 bits by itself, but the lower end has no negative.
+        integers = F.transform("vector", lambda x: F.greatest(F.floor(x * self.scale), F.lit(-_LONG_MAX)))
+        return usable.withColumn("vector", integers)
 
     def _pivots(self, data: DataFrame, rows: int) -> np.ndarray:
         """Unit vectors from a few steps of spherical k-means on the rows that hash lowest."""
@@ -246,12 +247,18 @@ def _floors(k: int, witnesses: Broadcast, ids: pa.Array, vectors: pa.Array) -> p
     ids, matrix = ids.to_numpy(), arrays.matrix_of(vectors)
     floors = np.full(len(ids), -np.inf)
     if len(witness_ids) >= k:
+        rounding = _SLACK**2 * _norms(witness_vectors)
         for chunk in _chunks(len(ids), len(witness_ids)):
-            scores = _directions(matrix[chunk]) @ witness_vectors.T.astype(float)
+            scores = _directions(matrix[chunk]) @ witness_vectors.T.astype(float) - rounding
             scores[ids[chunk, None] == witness_ids] = -np.inf
             floors[chunk] = np.partition(scores, -k, axis=1)[:, -k]
-    # With a query of zeros everything ties, so nothing can be ruled out.
-    return pa.StructArray.from_arrays([np.where(matrix.any(axis=1), floors, -np.inf)], ["floor"])
+    return pa.StructArray.from_arrays([_below_ties(floors, _norms(matrix))], ["floor"])
+
+
+def _below_ties(floors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """Lower the floors that would rule out a tie: with a query of zeros, and at either end of 64 bits."""
+    limits = _LONG_MAX / 2 / np.maximum(norms, 1)
+    return np.where((norms > 0) & (floors > -limits), np.minimum(floors, limits), -np.inf)
 
 
 def _solve_tiles(k: int, pivots: Broadcast, tiles: pa.Table) -> pa.Table:
@@ -265,35 +272,42 @@ def _solve(k: int, pivots: np.ndarray, tile: pa.Table) -> np.ndarray:
     queries, data = tile.filter(is_query), tile.filter(~is_query).sort_by([("cell", "ascending"), ("id", "ascending")])
     if not len(queries) or not len(data):
         return np.zeros((3, 0), np.int64)
-    query_ids, query_norms, floors = (queries[name].to_numpy().copy() for name in ("id", "norm", "floor"))
+    query_ids, query_norms, floors = (queries[name].to_numpy() for name in ("id", "norm", "floor"))
     ids, cells, angles, norms = (data[name].to_numpy() for name in ("id", "cell", "angle", "norm"))
-
-    # No partial sum exceeds the product of the norms, so up to these limits floating point is exact.
-    greatest = query_norms.max() * norms.max()
-    exact = np.float32 if greatest < 2**23 else np.float64 if greatest < 2**52 else np.int64
     asked, held = (arrays.matrix_of(rows["vector"]) for rows in (queries, data))
-    directions, best, asked = _directions(asked), _Best(len(asked), k), asked.astype(exact)
+    directions, best = _directions(asked), _Best(len(asked), k)
     for run in _runs(cells):
         gaps = _angles(directions, pivots[cells[run][:1]])[:, 0] - angles[run].max()
         hopeful = np.flatnonzero(_best_case(gaps, norms[run].min(), norms[run].max()) >= floors)
         least_scores = (floors - _SLACK * (1 + np.abs(floors))) * np.maximum(query_norms, 1)
         for chunk in _chunks(len(hopeful), len(ids[run])):
             rows = hopeful[chunk]
-            scores = held[run].astype(exact) @ asked.take(rows, axis=0).T
+            scores = _products(held[run], norms[run], asked.take(rows, axis=0), query_norms[rows])
             # Most cells hold nothing for most queries, and only the rest is worth ranking.
             served = np.flatnonzero(scores.max(axis=0) >= least_scores[rows])
             rows, scores = rows[served], scores.T[served].astype(np.int64)
             scores[query_ids[rows, None] == ids[run]] = _Best.NONE
             best.offer(rows, scores, ids[run])
-        np.fmax(floors, best.scores[:, -1] / np.where(query_norms > 0, query_norms, np.nan), out=floors)
+        floors = np.maximum(floors, _below_ties(best.scores[:, -1] / np.maximum(query_norms, 1), query_norms))
     rows, places = np.nonzero(best.scores > _Best.NONE)
     return np.stack([query_ids[rows], best.ids[rows, places], best.scores[rows, places]])
 
 
+def _products(held: np.ndarray, held_norms: np.ndarray, asked: np.ndarray, asked_norms: np.ndarray) -> np.ndarray:
+    """Exact products in the fastest type that holds them. No partial sum exceeds the product of the norms."""
+    greatest = held_norms * asked_norms.max()
+    exact = np.float32 if greatest.max() < 2**23 else np.float64 if greatest.max() < 2**52 else np.int64
+    scores = held.astype(exact) @ asked.astype(exact).T
+    for row in np.flatnonzero(greatest >= 2**62):
+        unsure = held_norms[row] * asked_norms >= 2**62
+        scores[row, unsure] = (asked[unsure].astype(object) @ held[row].astype(object)).clip(-_LONG_MAX, _LONG_MAX)
+    return scores
+
+
 class _Best:
     """For each query the highest scores so far and their ids, best first."""
 
-    NONE = -np.iinfo(np.int64).max
+    NONE = -_LONG_MAX - 1
 
     def __init__(self, queries: int, k: int):
         self.scores = np.full((queries, k), self.NONE)
@@ -308,7 +322,7 @@ class _Best:
             rows, scores, columns = rows[enters], scores[enters], columns[enters]
             self.scores[rows, -1], self.ids[rows, -1] = top[enters], ids[columns]
             scores[np.arange(len(rows)), columns] = self.NONE
-            order = rows[:, None], np.lexsort((self.ids[rows], -self.scores[rows]))
+            order = rows[:, None], np.lexsort((self.ids[rows], ~self.scores[rows]))
             self.scores[rows], self.ids[rows] = self.scores[order], self.ids[order]
 
 

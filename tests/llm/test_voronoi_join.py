@@ -19,13 +19,18 @@ def table(spark, rows):
     return frame(spark, rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
 
 
+def within_64_bits(number):
+    return max(min(number, 2**63 - 1), 1 - 2**63)
+
+
 def brute_force(queries, vectors, k=5):
     def quantised(rows):
-        return [(number, [math.floor(256 * x) for x in vector]) for number, vector in rows]
+        return [(number, [math.floor(within_64_bits(256 * x)) for x in vector]) for number, vector in rows]
 
     expected, candidates = [], quantised(vectors)
     for query_id, query in quantised(queries):
-        scores = [(-sum(map(int.__mul__, query, vector)), n) for n, vector in candidates if n != query_id]
+        products = [(sum(map(int.__mul__, query, vector)), n) for n, vector in candidates if n != query_id]
+        scores = [(-within_64_bits(product), n) for product, n in products]
         expected += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
     return bag(expected)
 
@@ -51,6 +56,8 @@ SHAPES = {
     "a plane": RANDOM.normal(size=(900, 2)),
     "ties everywhere": RANDOM.integers(-1, 2, (900, 3)) / 256,
     "scores beyond doubles": (RANDOM.integers(-2, 3, (900, 4)) * 2**28 + RANDOM.integers(0, 3, (900, 4))) / 256,
+    "a few huge vectors": RANDOM.normal(size=(900, 4)) * RANDOM.choice([1, 1e8, 1e30], (900, 1), p=[0.96, 0.03, 0.01]),
+    "huge terms that cancel": RANDOM.integers(-1, 2, (900, 4)) * [2.0**50, 2.0**50, 1, 1],
 }
 
 
@@ -69,6 +76,12 @@ def test_queries_that_point_away_from_all_data_get_the_least_negative_scores(spa
     assert bag(found) == brute_force(queries, vectors, k=12)
 
 
+def test_scores_below_64_bits_tie_and_go_to_the_smaller_id(spark):
+    vectors = [(n, [1e9 * (200 - n), float(n % 7)]) for n in range(200)]
+    queries = [(1000, [-1e308, 1.0]), (1001, [-1e9, 0.0]), (1002, [0.0, 1e9])]
+    assert bag(VoronoiJoin().top_k(table(spark, queries), table(spark, vectors))) == brute_force(queries, vectors)
+
+
 def test_clustered_vectors_go_to_few_groups(spark):
     vectors = list(enumerate(clustered(3000, 12, 0.01).tolist()))
     found, sent = search_and_watch(spark, VoronoiJoin(tile_bytes=1600), vectors[::10], vectors)
@@ -88,7 +101,7 @@ def test_a_vector_that_is_a_third_of_all_rows_is_spread_over_small_tiles(spark):
 
 def test_odd_rows_and_other_columns(spark):
     sound = [(1, [1.0, 0.5]), (2, [0.0, 0.0]), (3, []), (4, [2.0]), (5, [-0.001, 1.0, 3.0]), (6, [1.0, 0.5])]
-    broken = [(7, None), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf]), (11, [1e30]), (None, [9.0])]
+    broken = [(7, None), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf]), (None, [9.0])]
     rows = with_clashing(table(spark, [*sound, sound[3], *broken]), "id", "score", "rank", "tile", "vector")
     assert bag(VoronoiJoin(k=9).top_k(rows, rows)) == brute_force(sound, [*sound, sound[3]], k=9)
     assert bag(VoronoiJoin(k=2).top_k(rows, rows)) == brute_force(sound, [*sound, sound[3]], k=2)
