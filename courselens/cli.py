@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from courselens import queries
 from courselens.jobs.audit_refresh import LibraryFlags
 from courselens.jobs.channel_typing import type_channels
-from courselens.jobs.csv_import import import_csv
+from courselens.jobs.csv_import import QUARANTINE, import_csv
 from courselens.jobs.database_run import run_in_database
 from courselens.jobs.fixes import apply_audit_fixes
 from courselens.jobs.log_merge import ContentItems, Placements
@@ -101,11 +101,13 @@ def _roll_back(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _import(spark: SparkSession, arguments: Namespace) -> None:
-    """Load the exports from CSV files, and quarantine the records with too few or too many fields."""
+    """Load the exports, and any logs and settings lists, from CSV files, and quarantine the broken records."""
     line_end = "\r\n" if arguments.crlf else "\n"
     has_header = not arguments.no_header
     dialect = CsvDialect(has_header, arguments.separator, line_end, arguments.encoding, arguments.split_above)
-    import_csv(spark, arguments.input, arguments.output, dialect).show(truncate=False)
+    import_csv(spark, arguments.input, arguments.output, dialect, arguments.max_broken_share).show(truncate=False)
+    quarantine = spark.read.parquet(f"{arguments.output}/{QUARANTINE}")
+    quarantine.groupBy("table_name", "reason", "column_name").count().show(100, truncate=False)
 
 
 def _fix(spark: SparkSession, arguments: Namespace) -> None:
@@ -221,7 +223,9 @@ def _parser() -> ArgumentParser:
     add("store", _store, source, reports)
     add("changes", _changes, database)
     add("roll-back", _roll_back, database)
-    add("import", _import, dialect)
+    add("import", _import, dialect).add_argument(
+        "--max-broken-share", type=float, default=1, help="write nothing if more of a table is broken, such as 0.01"
+    )
     add("fix", _fix, source)
     add("curate", _curate, source, reports)
     add("validate", _validate, source)

@@ -1,4 +1,4 @@
-"""Importing the exports from CSV files, with a quarantine for the broken records."""
+"""Importing the platform's tables from CSV files, with a quarantine for the broken records."""
 
 from __future__ import annotations
 
@@ -11,33 +11,50 @@ from courselens.functions.text import is_blank, is_word
 from courselens.functions.totals import cells_where, text_total
 from courselens.session import concurrently
 from courselens.sources.csv_records import TOO_FEW, TOO_MANY, CsvDialect, CsvRecords
-from courselens.sources.schemas import EXPORTS
+from courselens.sources.schemas import EXPORTS, SCHEMAS, SETTINGS_LISTS, SourceError
+from courselens.storage.folders import Folder
 from courselens.storage.publishing import publish
 from courselens.storage.scratch import scratch_scope
 
 QUARANTINE = "quarantine"
 
 
-def import_csv(spark: SparkSession, csv_dir: str, output_dir: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """Load each export from ``<csv_dir>/<table>.csv`` into ``<output_dir>/<table>.parquet``, where any job can read it.
+def import_csv(
+    spark: SparkSession, csv_dir: str, output_dir: str, dialect: CsvDialect = CsvDialect(), max_broken_share: float = 1
+) -> DataFrame:
+    """Load each table from ``<csv_dir>/<table>.csv`` into ``<output_dir>/<table>.parquet``, where any job can read it.
 
-    A record with too few or too many fields goes to ``<output_dir>/quarantine`` instead. Returns one row per
-    table, measured on what was written: its numbers of records, and control totals of the loaded values.
+    The six exports must be there; the logs and settings lists are loaded if they are. A broken record goes to
+    ``<output_dir>/quarantine`` instead. Nothing is written if more than ``max_broken_share`` of a table is
+    broken, or any entry of a settings list, since the reports would then silently lose courses.
+
+    Returns one row per table, measured on what was written: its numbers of loaded, short and long records,
+    and control totals of the loaded values.
     """
+    tables = [table for table in SCHEMAS if table in EXPORTS or Folder(spark, f"{csv_dir}/{table}.csv").exists()]
     with scratch_scope(spark):
-        reads = (partial(CsvRecords.read, spark, f"{csv_dir}/{table}.csv", table, dialect) for table in EXPORTS)
-        exports = concurrently(spark, *reads)
-        results = {f"{records.table}.parquet": records.sound for records in exports}
-        results[QUARANTINE] = reduce(DataFrame.union, (records.broken for records in exports))
+        reads = (partial(CsvRecords.read, spark, f"{csv_dir}/{table}.csv", table, dialect) for table in tables)
+        parsed = concurrently(spark, *reads)
+        concurrently(spark, *(partial(_refuse_if_damaged, records, max_broken_share) for records in parsed))
+        results = {f"{records.table}.parquet": records.sound for records in parsed}
+        results[QUARANTINE] = reduce(DataFrame.union, (records.broken for records in parsed))
         written = publish(spark, results, output_dir)
 
-    loaded = reduce(DataFrame.union, (_totals(table, written[f"{table}.parquet"]) for table in EXPORTS))
+    loaded = reduce(DataFrame.union, (_totals(table, written[f"{table}.parquet"]) for table in tables))
     reasons = {"short_rows": TOO_FEW, "long_rows": TOO_MANY}
     counts = (F.count_if(F.col("reason") == reason).alias(name) for name, reason in reasons.items())
     totals = loaded.join(written[QUARANTINE].groupBy("table_name").agg(*counts), "table_name", "left").fillna(0)
     return totals.select(*loaded.columns[:2], *reasons, *loaded.columns[2:])
 
 
+def _refuse_if_damaged(records: CsvRecords, max_broken_share: float) -> None:
+    allowed = 0 if records.table in SETTINGS_LISTS else max_broken_share
+    if allowed < 1:
+        broken, total = records.broken.count(), records.parsed.count()
+        if broken > allowed * total:
+            raise SourceError(f"{broken} of the {total} records of {records.table} are broken")
+
+
 def _totals(table: str, rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.lit(table).alias("table_name"),

@@ -1,4 +1,4 @@
-"""Reading CSV files in which some records have the wrong number of fields."""
+"""Reading CSV files in which some records have the wrong number of fields, or values that cannot be used."""
 
 from __future__ import annotations
 
@@ -7,14 +7,18 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from courselens.sources.csv_splits import records_of
 from courselens.sources.readers import FILE_FORMATS
-from courselens.sources.schemas import EXPORTS, SourceError
+from courselens.sources.schemas import REQUIRED, SCHEMAS, SourceError
 from courselens.storage.scratch import materialize
 
 TOO_FEW, TOO_MANY, BAD_QUOTES = "too_few_fields", "too_many_fields", "bad_quotes"
+MISSING_VALUE, BAD_VALUE = "missing_value", "bad_value"
+
+# A cast alone would also take a bare year, and would drop a zone without applying it.
+_LOG_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z"
 
 # The parser sets room aside for this many fields, and fails on a record with more.
 _MAX_FIELDS = 1 << 20
@@ -50,6 +54,12 @@ class CsvDialect:
         own = {"header": self.header, "sep": self.separator, "lineSep": self.line_end, "encoding": self.encoding}
         return FILE_FORMATS["csv"] | own | {"maxColumns": _MAX_FIELDS}
 
+    def record(self, columns: list[str]) -> Column:
+        """The text of a record with the values of these columns."""
+        quote = F.lit('"')
+        quoted = (F.concat(quote, F.replace(name, quote, F.lit('""')), quote) for name in columns)
+        return F.concat_ws(self.separator, *(F.ifnull(field, F.lit("")) for field in quoted))
+
     def field_count(self, record: Column) -> Column:
         """The number of fields in the raw text of a record: one more than its separators outside quotes."""
         separator = rf"\Q{self.separator}\E"
@@ -59,7 +69,7 @@ class CsvDialect:
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """Every record of an export's files, each either :attr:`sound` or :attr:`broken`."""
+    """Every record of a table's files, each either :attr:`sound` or :attr:`broken`."""
 
     table: str
     dialect: CsvDialect
@@ -71,7 +81,7 @@ class CsvRecords:
 
         A header that names other columns than the declared ones fails the run, since every record would be misread.
         """
-        schema = StructType([*EXPORTS[table]]).add("raw_text", "string")
+        schema = StructType([StructField(name, StringType()) for name in [*SCHEMAS[table].names, "raw_text"]])
         try:
             records = spark.read.load(path, "csv", schema, **dialect.reader_options(), **_CAPTURE)
             lines = spark.read.text(path, lineSep=dialect.line_end).where(dialect.is_split())
@@ -85,22 +95,49 @@ class CsvRecords:
 
     @property
     def sound(self) -> DataFrame:
-        """The records with the declared number of fields, as rows of the export."""
-        return self.parsed.where(F.isnull("raw_text")).select(EXPORTS[self.table].names)
+        """The records with the declared number of fields and usable values, as rows of the table.
+
+        Any text is usable in an export. Only logs and settings lists have typed and required columns.
+        """
+        usable = self.parsed.where(F.isnull("raw_text") & F.isnull(self._first_fault()))
+        return usable.select(*map(_typed, SCHEMAS[self.table]))
 
     @property
     def broken(self) -> DataFrame:
-        """The other records, with ``table_name``, ``source_file``, ``raw_text``, ``field_count`` and ``reason``."""
-        record = F.btrim("raw_text", F.lit(self.dialect.line_end))
-        fields, declared = self.dialect.field_count(record), len(EXPORTS[self.table])
-        return self.parsed.where(F.isnotnull("raw_text")).select(
+        """The other records, with ``table_name``, ``source_file``, ``raw_text``, ``field_count`` and ``reason``.
+
+        If a value is at fault, ``column_name`` says which, and the text is that of the fields, each in quotes.
+        """
+        names, record = SCHEMAS[self.table].names, F.btrim("raw_text", F.lit(self.dialect.line_end))
+        fields, fault = self.dialect.field_count(record), F.when(F.isnull("raw_text"), self._first_fault())
+        shape = F.when(fields < len(names), TOO_FEW).when(fields > len(names), TOO_MANY).otherwise(BAD_QUOTES)
+        return self.parsed.where(F.isnotnull("raw_text") | F.isnotnull(fault)).select(
             F.lit(self.table).alias("table_name"),
             "source_file",
-            record.alias("raw_text"),
-            fields.alias("field_count"),
-            F.when(fields < declared, TOO_FEW).when(fields > declared, TOO_MANY).otherwise(BAD_QUOTES).alias("reason"),
+            F.coalesce(record, self.dialect.record(names)).alias("raw_text"),
+            F.coalesce(fields, F.lit(len(names))).alias("field_count"),
+            F.coalesce(fault[0], shape).alias("reason"),
+            fault[1].alias("column_name"),
         )
 
+    def _first_fault(self) -> Column:
+        """The reason and the column name for a record's first unusable value; null if it has none."""
+        faults = [F.lit(None).cast("array<string>")]
+        for column in SCHEMAS[self.table]:
+            if column.name in REQUIRED.get(self.table, ()):
+                faults.append(F.when(F.isnull(column.name), F.lit([MISSING_VALUE, column.name])))
+            if column.dataType != StringType():
+                is_unreadable = F.isnotnull(column.name) & F.isnull(_typed(column))
+                faults.append(F.when(is_unreadable, F.lit([BAD_VALUE, column.name])))
+        return F.coalesce(*faults)
+
+
+def _typed(column: StructField) -> Column:
+    text = F.col(column.name)
+    if column.dataType == TimestampNTZType():
+        text = F.when(text.rlike(_LOG_TIME), text)
+    return text.try_cast(column.dataType).alias(column.name)
+
 
 def _parsed_in_splits(lines: DataFrame, schema: StructType, dialect: CsvDialect) -> DataFrame:
     """The rows that Spark's CSV reader would give for the files of ``lines``, each with its file."""

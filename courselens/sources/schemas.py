@@ -77,6 +77,13 @@ SETTINGS_LISTS = {
 
 SCHEMAS = EXPORTS | LOGS | SETTINGS_LISTS
 
+# The columns that the jobs rely on never to be null. The exports have none.
+REQUIRED = {
+    "assignment_changes": ["change_id", "changed_at", "logged_at"],
+    "content_updates": ["update_id", "changed_at", "logged_at"],
+    **{name: schema.names for name, schema in SETTINGS_LISTS.items()},
+}
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give ``rows`` exactly the declared columns and types of ``table``, or say which are absent."""

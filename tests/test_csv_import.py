@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from dataclasses import replace
+from datetime import datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,18 +12,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from courselens import open_catalog
+from courselens import open_catalog, queries
 from courselens.jobs.csv_import import QUARANTINE, import_csv
-from courselens.sources.csv_records import TOO_FEW, TOO_MANY, CsvDialect, CsvRecords
-from courselens.sources.schemas import EXPORTS, SourceError
+from courselens.sources.csv_records import BAD_VALUE, MISSING_VALUE, TOO_FEW, TOO_MANY, CsvDialect, CsvRecords
+from courselens.sources.schemas import EXPORTS, SCHEMAS, SourceError
 from tests.messy_catalog import messy_catalog
-from tests.support import bag
+from tests.support import bag, specified
 
 PIECES = ['"', '""', ",", ";", "\\", "\n", "\r", "\r\n", " ", "\t", "\0", "#", "NULL", "ç", "🎧", "\N{BOM}", "a"]
 
 
 def record(fields, separator=","):
-    return separator.join("" if field is None else '"' + field.replace('"', '""') + '"' for field in fields)
+    return separator.join("" if field is None else '"' + str(field).replace('"', '""') + '"' for field in fields)
 
 
 def read(spark, folder, text, dialect=CsvDialect(header=False), table="certificates"):
@@ -38,8 +39,8 @@ def with_splits_of(spark, size):
 
 def write_exports(folder, tables):
     folder.mkdir()
-    for table, schema in EXPORTS.items():
-        lines = [",".join(schema.names), *map(record, tables.get(table, []))]
+    for table in EXPORTS | tables:
+        lines = [",".join(SCHEMAS[table].names), *map(record, tables.get(table, []))]
         (folder / f"{table}.csv").write_bytes("\n".join(lines).encode())
     return str(folder)
 
@@ -132,6 +133,47 @@ def test_every_record_is_loaded_or_quarantined_and_a_rerun_adds_nothing(spark, t
     assert all(row["source_file"].endswith(f"/csv/{row['table_name']}.csv") for row in quarantined)
 
 
+def test_logs_and_lists_are_imported_with_their_types_so_that_jobs_run_on_the_result(spark, tmp_path, messy_dir):
+    tables, output = messy_catalog(seed=2), str(tmp_path / "out")
+    totals = import_csv(spark, write_exports(tmp_path / "csv", tables), output, max_broken_share=0)
+    assert bag(totals.select("table_name", "loaded_rows")) == bag((name, len(tables[name])) for name in SCHEMAS)
+    for name in SCHEMAS.keys() - EXPORTS:
+        assert bag(pq.read_table(f"{output}/{name}.parquet")) == bag(tables[name])
+    assert bag(queries.publication_history(spark, output)) == bag(specified(messy_dir, "publication_history"))
+
+
+@pytest.mark.parametrize("whole", [1 << 30, 0], ids=["whole", "split"])
+def test_a_log_entry_without_a_readable_id_or_time_is_quarantined(spark, tmp_path, whole):
+    time = "2024-03-02T10:00:00.000001"
+
+    def entry(number="1", changed_at=time, logged_at=time):
+        return record([number, "add", None, "", 'a "b",\nc', "10", changed_at, logged_at])
+
+    broken = {
+        entry(number="1.5"): (BAD_VALUE, "change_id"),
+        entry(number=None, changed_at="x"): (MISSING_VALUE, "change_id"),
+        entry(changed_at="2024"): (BAD_VALUE, "changed_at"),
+        entry(changed_at="2024-02-30 10:00:00"): (BAD_VALUE, "changed_at"),
+        entry(changed_at=f"{time}-03:00"): (BAD_VALUE, "changed_at"),
+        entry(logged_at=""): (BAD_VALUE, "logged_at"),
+        entry(logged_at=None): (MISSING_VALUE, "logged_at"),
+        "x,add": (TOO_FEW, None),
+    }
+    text = "\n".join([",".join(SCHEMAS["assignment_changes"].names), entry(), *broken])
+    records = read(spark, tmp_path, text, CsvDialect(whole_file_bytes=whole), "assignment_changes")
+    assert bag(records.sound) == bag([(1, "add", None, "", 'a "b",\nc', "10", *[datetime.fromisoformat(time)] * 2)])
+    assert {row.raw_text: (row.reason, row.column_name) for row in records.broken.collect()} == broken
+
+
+@pytest.mark.parametrize(
+    "table, rows", [("visibility", [("c1",), ("c2",), ("c3", "A")]), ("team_members", [("1",), ("2",), ("3", "x")])]
+)
+def test_too_many_broken_records_or_any_in_a_list_leave_the_output_alone(spark, tmp_path, table, rows):
+    with pytest.raises(SourceError, match=f"of the 3 records of {table} are broken"):
+        import_csv(spark, write_exports(tmp_path / "csv", {table: rows}), str(tmp_path / "out"), max_broken_share=0.5)
+    assert not (tmp_path / "out").exists()
+
+
 def test_nothing_is_written_if_an_export_is_absent(spark, tmp_path):
     files = write_exports(tmp_path / "csv", {})
     (tmp_path / "csv" / "users.csv").unlink()
