@@ -89,6 +89,12 @@ def spread_join(left: DataFrame, right: DataFrame, on: Keys, bounds: Sequence[Ke
     return even_join(left, right, [*keys, "_bands", "_stripes"]).drop("_bands", "_stripes")
 
 
+def written_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """:func:`spread_join` for sides that have yet to be computed. Their keys are bounded while they are written."""
+    sides, bounds = _written_with_bounds([left, right], _as_list(on))
+    return spread_join(*sides, on, bounds)
+
+
 def bag_join(left: DataFrame, right: DataFrame, on: Keys, keep_unmatched: bool = False) -> DataFrame:
     """:func:`spread_join` for rows that may be repeated any number of times; a left join with ``keep_unmatched``.
 
@@ -96,8 +102,7 @@ def bag_join(left: DataFrame, right: DataFrame, on: Keys, keep_unmatched: bool =
     """
     keys = _as_list(on)
     sides = _counted(left, "_left_copies"), _counted(right.dropna(subset=keys), "_right_copies")
-    writes = (partial(materialize_with_bounds, side, sketched(*keys)) for side in sides)
-    (left, right), bounds = zip(*concurrently(left.sparkSession, *writes))
+    (left, right), bounds = _written_with_bounds(sides, keys)
     joined = spread_join(left, right, keys, bounds)
     if keep_unmatched:
         unmatched = lookup(left, right.select(keys).distinct(), keys, "left_anti")
@@ -122,6 +127,11 @@ def ordered_pairs(rows: DataFrame, within: Keys, by: str, or_equal: bool = False
     return spread_join(first, second, keys).where(lower <= higher if or_equal else lower < higher)
 
 
+def _written_with_bounds(sides: Sequence[DataFrame], keys: list[str]) -> tuple[Sequence[DataFrame], Sequence[KeyBound]]:
+    writes = (partial(materialize_with_bounds, side, sketched(*keys)) for side in sides)
+    return tuple(zip(*concurrently(sides[0].sparkSession, *writes)))
+
+
 def _counted(rows: DataFrame, copies: str) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(copies))
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from courselens.functions.lists import entries_of
 from courselens.functions.text import is_one_of, replace_ignoring_case, unquote
-from courselens.operators.joins import lookup, spread_join
+from courselens.operators.joins import lookup, spread_join, written_join
 from courselens.plans.kinds import course_ids
 from courselens.plans.scope import scoped_trail_ids
 from courselens.plans.trails import TrailContents
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize, materialize_all
+from courselens.storage.scratch import materialize
 
 
 def channel_segments(catalog: Catalog) -> DataFrame:
@@ -76,5 +76,5 @@ def segment_category_coverage(catalog: Catalog) -> DataFrame:
 
     segments = lookup(entries(catalog.visibility, "profile_ids", "segment"), course_ids(catalog), "channel_id")
     categories = entries(catalog.assignments, "channel_categories", "category")
-    offered = spread_join(*materialize_all(segments, categories), "channel_id")
+    offered = written_join(segments, categories, "channel_id")
     return offered.groupBy("segment", "category").agg(F.count("*").alias("courses"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from courselens.functions.text import is_missing, unquote
 from courselens.operators.graphs import chain_roots
-from courselens.operators.joins import lookup, spread_join
+from courselens.operators.joins import lookup, spread_join, written_join
 from courselens.operators.sets import fingerprints
 from courselens.plans.kinds import class_rows, external_ids, held_items, is_class_row, placed_rows
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize, materialize_all
+from courselens.storage.scratch import materialize
 
 _PAIR = ["class_id", "master_id"]
 
@@ -59,11 +59,9 @@ def class_master_roots(catalog: Catalog) -> DataFrame:
 
 
 def _classes_and_masters(catalog: Catalog) -> DataFrame:
-    classes, masters = materialize_all(
-        external_ids(class_rows(catalog), "master_external_id").withColumnRenamed("channel_id", "class_id"),
-        external_ids(placed_rows(catalog)).withColumnRenamed("channel_id", "master_id"),
-    )
-    pairs = spread_join(classes, masters, "external_id").select(_PAIR)
+    classes = external_ids(class_rows(catalog), "master_external_id").withColumnRenamed("channel_id", "class_id")
+    masters = external_ids(placed_rows(catalog)).withColumnRenamed("channel_id", "master_id")
+    pairs = written_join(classes, masters, "external_id").select(_PAIR)
     return pairs.where(F.col("class_id") != F.col("master_id")).distinct()
 
 

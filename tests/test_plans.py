@@ -97,3 +97,8 @@ def test_assignments_bucketed_by_channel_are_joined_where_they_lie(spark, sample
     catalog = Catalog(DatabaseSource(session, "bucketed"))
     # The one shuffle left is that of the course ids.
     assert plan_of(held_items(catalog, course_ids(catalog))).count("Exchange") == 1
+
+
+def test_sides_that_are_written_for_a_join_need_no_counting_job(spark, sample_dir):
+    with patch.object(joins, "hot_keys", side_effect=AssertionError):
+        queries.segment_category_coverage(spark, sample_dir)
