@@ -79,6 +79,32 @@ def retirement_statuses(catalog: Catalog) -> DataFrame:
     return facts.select("channel_id", status.alias("status"))
 
 
+def retirement_blockers(catalog: Catalog) -> DataFrame:
+    """Everything that keeps a stale test course from being retired, where its status gives only the first reason.
+
+    A row names the ``needed_id``, an external id of the course or an item created in it, and counts as
+    ``dependents`` the other channels that need it and stay. Rows without a channel count as one. For the
+    reason ``certified`` there is no id, and the certificates are counted.
+    """
+    statuses, is_retired = materialize(retirement_statuses(catalog)), F.col("status") == "retired"
+    retired, blocked = (statuses.where(condition).select("channel_id") for condition in (is_retired, ~is_retired))
+    provides = materialize(_provides(catalog, blocked))
+    needs = lookup(_all_needs(catalog), provides.select("link").distinct(), "link", "left_semi")
+    needs = materialize(lookup(needs, retired, "channel_id", "left_anti").distinct())
+
+    own = lookup(provides, needs.withColumn("itself", F.lit(1)), ["channel_id", "link"], "left")
+    needed = lookup(own, needs.groupBy("link").count(), "link").select(
+        "channel_id",
+        F.when(F.col("link.is_master"), "has_classes").otherwise("content_in_use").alias("reason"),
+        F.col("link.key").alias("needed_id"),
+        (F.col("count") - F.zeroifnull("itself")).alias("dependents"),
+    )
+    certified = blocked.join(certificate_evidence(catalog), "channel_id")
+    return needed.where(F.col("dependents") > 0).union(
+        certified.select("channel_id", F.lit("certified"), F.lit(None), "certificate_rows")
+    )
+
+
 def _kept(stale: DataFrame, needs: DataFrame, provides: DataFrame) -> DataFrame:
     """The stale courses that must stay: the certified ones, and all that they or the rest of the catalog lead to."""
     no_link = F.lit(None).cast(needs.schema["link"].dataType)
@@ -92,13 +118,16 @@ def _kept(stale: DataFrame, needs: DataFrame, provides: DataFrame) -> DataFrame:
 
 def _needs(catalog: Catalog, stale: DataFrame, links: DataFrame) -> DataFrame:
     """Which of ``links`` each stale course needs, and under a null id those that any other row does."""
-    masters = class_rows(catalog).select("channel_id", _link(True, unquote("master_external_id")))
-    needs = masters.union(catalog.assignments.select("channel_id", _link(False, F.col("content_id"))))
     dependent = F.when(F.isnotnull("certificate_rows"), F.col("channel_id")).alias("channel_id")
-    needs = lookup(needs, links, "link", "left_semi")
+    needs = lookup(_all_needs(catalog), links, "link", "left_semi")
     return lookup(needs, stale, "channel_id", "left").select(dependent, "link").distinct()
 
 
+def _all_needs(catalog: Catalog) -> DataFrame:
+    masters = class_rows(catalog).select("channel_id", _link(True, unquote("master_external_id")))
+    return masters.union(catalog.assignments.select("channel_id", _link(False, F.col("content_id"))))
+
+
 def _provides(catalog: Catalog, stale: DataFrame) -> DataFrame:
     codes = catalog.assignments.select("channel_id", _link(True, unquote("channel_external_id")))
     created = catalog.content_items.select("origin_channel_id", _link(False, F.col("content_id")))

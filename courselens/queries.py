@@ -495,6 +495,11 @@ def retire_test_courses(
     return retirement.retire_test_courses(open_catalog(spark, folder, settings), output_dir or scratch_path(spark))
 
 
+def retirement_blockers(spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED) -> DataFrame:
+    """The certificates, external ids and items through which each stale test course is still needed."""
+    return retirement.retirement_blockers(open_catalog(spark, folder, settings))
+
+
 def learner_transcripts(
     spark: SparkSession, folder: str, settings: Settings = AS_EXPORTED, output_dir: str | None = None
 ) -> DataFrame:

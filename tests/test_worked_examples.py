@@ -144,6 +144,24 @@ def test_a_chain_of_a_thousand_dependent_courses_takes_about_ten_passes(spark, t
     assert passes.call_count <= 13
 
 
+def test_the_blockers_of_a_course_are_all_that_stays_and_needs_it(spark, tmp_path):
+    # "a" is certified and "real" is no test, while "gone" is retired and so no longer needs anything.
+    holds = {"a": ["a", "b"], "b": ["b", "b2"], "gone": ["b", "b2"], "real": ["a", "b", "b"]}
+    tables = {
+        "assignments": [
+            placed(key, key, "Faturas" if key == "real" else "teste", f"of {owner}")
+            for key, owners in holds.items()
+            for owner in owners
+        ],
+        "channels": list(map(described, holds)),
+        "content_items": [created("of a", "a"), created("of b", "b"), created("of b2", "b")],
+        "certificates": [("a", "u1", None), ("a", "u2", None), ("real", "u1", None)],
+    }
+    assert bag(queries.retirement_blockers(spark, write_tables(tmp_path, tables), SETTINGS)) == bag(
+        [("a", "certified", None, 2), ("a", "content_in_use", "of a", 1), ("b", "content_in_use", "of b", 2)]
+    )
+
+
 def test_retiring_never_replaces_its_own_source(spark, tmp_path):
     with pytest.raises(ValueError, match="would replace a source table"):
         queries.retire_test_courses(spark, write_tables(tmp_path / "catalog", TABLES), SETTINGS, str(tmp_path))
