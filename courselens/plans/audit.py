@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselens.operators.joins import lookup
+from courselens.operators.key_sets import KeySet, counting
 from courselens.plans import evidence
 from courselens.plans.library import in_library, is_survey, is_survey_template
 from courselens.plans.listing import list_content
@@ -35,11 +35,13 @@ class Curation:
     @classmethod
     def of(cls, catalog: Catalog) -> Curation:
         catalog.open_all()
-        headers, details = materialize_all(course_headers(catalog), channel_details(catalog))
+        details, counted = counting(channel_details(catalog))
+        headers, details = materialize_all(course_headers(catalog), details)
         scoped = details.select("channel_id")
+        scoped_courses = KeySet(scoped.join(headers, "channel_id", "left_semi"), counted.get["size"])
         courses, contents = materialize_all(
             identities_in(headers).join(scoped, "channel_id", "left_semi"),
-            _library_items_and_surveys(catalog, scoped.join(headers, "channel_id", "left_semi")),
+            _library_items_and_surveys(catalog, scoped_courses),
         )
         surveys = (
             contents.where(F.col("survey_rows") > 0)
@@ -84,11 +86,11 @@ def course_audit(catalog: Catalog, mode: Mode = Mode.AS_WRITTEN) -> DataFrame:
     return Curation.of(catalog).audit(mode)
 
 
-def _library_items_and_surveys(catalog: Catalog, courses: DataFrame) -> DataFrame:
+def _library_items_and_surveys(catalog: Catalog, courses: KeySet) -> DataFrame:
     """The library holdings of ``courses`` with their ``survey_rows``, and the surveys from outside the library."""
     placed = catalog.assignments.select("channel_id", "content_id", is_survey(catalog).alias("is_survey"))
     held = (
-        lookup(placed, courses, "channel_id")
+        courses.matching(placed)
         .groupBy("channel_id", "content_id")
         .agg(F.count("*").alias("placed_rows"), F.count_if("is_survey").alias("survey_rows"))
     )

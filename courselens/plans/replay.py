@@ -2,7 +2,7 @@
 
 The exports are never rewritten. The logs are reduced to what they change, only that is written down, and
 each table is its export without the changed keys, plus the new rows. Filters and column selections
-therefore still reach the scans of the exports.
+therefore still reach the scans of the exports, and the rows that no change concerns are hardly ever shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from courselens.functions.parsing import moment
 from courselens.operators.differences import row_changes
 from courselens.operators.joins import lookup
+from courselens.operators.key_sets import KeySet
 from courselens.operators.ranking import first_per_key
 from courselens.plans.assessments import distinct_trail_assessments
 from courselens.plans.logs import PLACEMENT_KEY, latest_changes, latest_updates
@@ -86,12 +87,14 @@ def _assignments(export: DataFrame, changes: DataFrame) -> DataFrame:
     """
     decided = materialize(latest_changes(changes, "content_name"))
     added, removed = decided.where("present"), decided.where(~F.col("present"))
-    kept = lookup(export, removed.select(PLACEMENT_KEY), PLACEMENT_KEY, "left_anti")
+    additions, removals = decided.agg(F.count_if("present"), F.count_if(~F.col("present"))).first()
+    kept = KeySet(removed.select(PLACEMENT_KEY), removals).others(export)
 
-    extended = lookup(export.drop("content_name"), added.select("channel_id").distinct(), "channel_id", "left_semi")
+    extended = KeySet(added.select("channel_id").distinct(), additions).candidates(export.drop("content_name"))
     description = [name for name in extended.columns if name not in PLACEMENT_KEY]
     channels = first_per_key(extended, ["channel_id"], ["content_id", *description]).drop("content_id")
-    new = lookup(added, extended.select(PLACEMENT_KEY).distinct(), PLACEMENT_KEY, "left_anti")
+    placed = KeySet(added.select(PLACEMENT_KEY), additions).candidates(export.select(PLACEMENT_KEY))
+    new = lookup(added.select(*PLACEMENT_KEY, "content_name"), placed.distinct(), PLACEMENT_KEY, "left_anti")
     gained = materialize(lookup(new, channels, "channel_id", "left").select(export.columns))
     return kept.select(export.columns).union(gained)
 
@@ -99,4 +102,4 @@ def _assignments(export: DataFrame, changes: DataFrame) -> DataFrame:
 def _items(export: DataFrame, updates: DataFrame) -> DataFrame:
     """An item's last update takes the place of all its rows."""
     updated = materialize(latest_updates(updates).select(export.columns))
-    return lookup(export, updated.select("content_id"), "content_id", "left_anti").unionByName(updated)
+    return KeySet(updated.select("content_id"), updated.count()).others(export).unionByName(updated)

@@ -107,6 +107,21 @@ def jobs_run_by(function: Callable, rows: DataFrame, *arguments) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows and bytes the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def largest_share_of_a_task(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest of the tasks that make them puts out."""
     sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]

@@ -8,11 +8,12 @@ import pytest
 
 from courselens import open_catalog, queries
 from courselens.cli import main
+from courselens.operators import key_sets
 from courselens.operators.differences import row_changes
 from courselens.plans.logs import PLACEMENT_KEY
 from courselens.plans.replay import replayed, trail_assessment_changes
 from tests.messy_catalog import messy_catalog
-from tests.support import bag, executed_plan, frame, write_tables
+from tests.support import bag, executed_plan, frame, shuffled_by, specified, write_tables
 
 MIDWAY = datetime(2024, 3, 2, 23, 30)
 
@@ -64,6 +65,21 @@ def test_a_short_log_costs_the_export_no_shuffle_and_no_further_columns(spark, m
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_log_too_long_to_broadcast_leaves_the_untouched_rows_unshuffled(cluster_spark, tmp_path):
+    rows = [(f"c{n // 100}", "e", "Curso", "course", None, "NULL", f"m{n % 100}", "Aula") for n in range(400_000)]
+    changes = [(n, "remove", row[0], row[6], None, None, MIDWAY, MIDWAY) for n, row in enumerate(rows[::19])]
+    changes.append((-1, "add", "c1", "new", "Aula", None, MIDWAY, MIDWAY))
+    folder = write_tables(tmp_path, {"assignments": rows, "assignment_changes": changes})
+    shuffled, _ = shuffled_by(cluster_spark, lambda: queries.current_course_audit(cluster_spark, folder).collect())
+    assert shuffled < len(rows) / 2
+
+
+@pytest.mark.parametrize("name", ["current_course_audit", "trail_assessment_changes"])
+def test_screening_the_exports_changes_no_result(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(key_sets, "_FEW_KEYS", 0)
+    assert bag(getattr(queries, name)(spark, messy_dir)) == bag(specified(messy_dir, name))
+
+
 def test_a_trail_loses_and_gains_assessments_through_edits_to_its_courses(spark, tmp_path):
     holdings = {"TR t": ["m1", "m2"], "a": ["m1", "q1"], "b": ["q2"], "c": ["m2", "q3"]}
     days = [datetime(2024, 3, day) for day in (2, 3, 4)]
