@@ -6,9 +6,10 @@ and through the course's external id to every assessment held under that id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.text import contains, is_one_of, unquote
@@ -62,7 +63,8 @@ def teaching_content(catalog: Catalog) -> DataFrame:
         .select(unquote("channel_external_id").alias("course_external_id"))
         .distinct()
     )
-    teaching = _counted_content(scoped_course_rows(catalog).where(has_teaching_name(catalog.settings)), "course")
+    names = unquote("channel_name").alias("course_name"), unquote("content_name").alias("content_name")
+    teaching = _counted_content(scoped_course_rows(catalog).where(has_teaching_name(catalog.settings)), "course", names)
     return repeat_rows(materialize(lookup(teaching, assessed, "course_external_id")), "course_copies").select(
         "content_id", "course_name", "content_name", "course_external_id"
     )
@@ -73,20 +75,27 @@ def trail_assessments(catalog: Catalog) -> DataFrame:
     return repeat_rows(_weighted_paths(catalog), "copies").select(*_PATH_COLUMNS)
 
 
-def distinct_trail_assessments(catalog: Catalog) -> DataFrame:
-    """Every path from a trail of the team to an assessment, once."""
-    return _weighted_paths(catalog).select(*_PATH_COLUMNS).distinct()
+def distinct_trail_assessments(catalog: Catalog, columns: Sequence[str] = _PATH_COLUMNS) -> DataFrame:
+    """Every path from a trail of the team to an assessment, once for each distinct value of its ``columns``."""
+    return _weighted_paths(catalog, columns).select(*columns).distinct()
 
 
-def _weighted_paths(catalog: Catalog) -> DataFrame:
-    """The paths with their number of ``copies``.
+def _weighted_paths(catalog: Catalog, columns: Sequence[str] = _PATH_COLUMNS) -> DataFrame:
+    """The ``columns`` of the paths, with their number of ``copies``.
 
     Repeats are counted before each join and multiplied after it. Courses without an assessment are
-    dropped before they meet the trails, so no join gives more rows than the report has.
+    dropped before they meet the trails, so no join gives more rows than the report has. Spark cannot
+    prune columns across the written steps, so the names that are not asked for are left out at the start.
     """
-    has_content, is_teaching = F.isnotnull("content_id"), has_teaching_name(catalog.settings)
-    courses = _counted_content(scoped_course_rows(catalog).where(has_content), "course")
-    trails = _counted_content(scoped_trail_rows(catalog).where(has_content), "trail")
+
+    def names(kind: str) -> list[Column]:
+        sources = {f"{kind}_name": "channel_name", f"{kind}_content_name": "content_name"}
+        return [unquote(source).alias(name) for name, source in sources.items() if name in columns]
+
+    has_content, is_teaching = F.isnotnull("content_id"), F.col("is_teaching")
+    teaches = has_teaching_name(catalog.settings).alias("is_teaching")
+    courses = _counted_content(scoped_course_rows(catalog).where(has_content), "course", [*names("course"), teaches])
+    trails = _counted_content(scoped_trail_rows(catalog).where(has_content), "trail", names("trail"))
     (trails, courses), by_item = zip(
         *concurrently(
             catalog.spark,
@@ -98,25 +107,16 @@ def _weighted_paths(catalog: Catalog) -> DataFrame:
     endings, endings_bound = materialize_with_bounds(_assessments_by_course(catalog, courses), by_course)
     assessed = endings.select("course_external_id").distinct()
     lessons = lookup(courses.where(is_teaching), assessed, "course_external_id", "left_semi")
-    links = spread_join(
-        trails.withColumnRenamed("content_name", "trail_content_name"),
-        lessons.withColumnRenamed("content_name", "course_content_name"),
-        "content_id",
-        by_item,
-    )
+    links = spread_join(trails, lessons, "content_id", by_item).drop("content_id", "is_teaching")
     links, links_bound = materialize_with_bounds(links, by_course)
     paths = spread_join(links, endings, "course_external_id", (links_bound, endings_bound))
     copies = F.col("trail_copies") * F.col("course_copies") * F.col("assessment_copies")
-    return paths.select(*_PATH_COLUMNS, copies.alias("copies"))
+    return paths.select(*columns, copies.alias("copies"))
 
 
-def _counted_content(scoped_rows: DataFrame, kind: str) -> DataFrame:
-    return scoped_rows.groupBy(
-        unquote("channel_external_id").alias(f"{kind}_external_id"),
-        unquote("channel_name").alias(f"{kind}_name"),
-        "content_id",
-        unquote("content_name").alias("content_name"),
-    ).agg(F.sum("times_scoped").alias(f"{kind}_copies"))
+def _counted_content(scoped_rows: DataFrame, kind: str, details: Sequence[Column]) -> DataFrame:
+    external_id = unquote("channel_external_id").alias(f"{kind}_external_id")
+    return scoped_rows.groupBy(external_id, "content_id", *details).agg(F.sum("times_scoped").alias(f"{kind}_copies"))
 
 
 def _assessments_by_course(catalog: Catalog, courses: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def trail_assessment_changes(catalog: Catalog, until: datetime | None = None) ->
     """
 
     def reached(state: Catalog) -> DataFrame:
-        return distinct_trail_assessments(state).select("trail_external_id", "assessment_id").dropna().distinct()
+        return distinct_trail_assessments(state, ["trail_external_id", "assessment_id"]).dropna()
 
     catalog.open_all()
     states = concurrently(catalog.spark, partial(reached, catalog), partial(reached, replayed(catalog, until)))

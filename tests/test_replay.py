@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from hashlib import shake_128
 
 import pytest
 
@@ -103,6 +104,29 @@ def test_a_trail_loses_and_gains_assessments_through_edits_to_its_courses(spark,
     assert bag(trail_assessment_changes(catalog)) == bag([("TR t", "q1", "lost"), ("TR t", "q2", "gained")])
 
 
+def test_the_changes_of_trails_do_not_carry_names_along(cluster_spark, tmp_path):
+    def name(channel):
+        return channel + shake_128(channel.encode()).hexdigest(10_000)
+
+    holdings = {f"{kind}{n}": [f"m{n}", "q"][: 1 + (kind == "c")] for kind in ("TR ", "c") for n in range(100)}
+    tables = {
+        "assignments": [
+            (channel, channel, name(channel), "course", None, "NULL", item, "Avaliação" if item == "q" else "Aula")
+            for channel, items in holdings.items()
+            for item in items
+        ],
+        "channels": [(channel, None, channel, None, None, "10", None, None, None, None) for channel in holdings],
+        "content_items": [("q", "Avaliação", "ws", "true", None, None)],
+        "assignment_changes": [(1, "remove", "c7", "q", "Avaliação", "10", MIDWAY, MIDWAY)],
+        "team_members": [("10",)],
+        "workspaces": [("ws", "Estante", True)],
+    }
+    catalog, found = open_catalog(cluster_spark, write_tables(tmp_path, tables)), []
+    _, shuffled = shuffled_by(cluster_spark, lambda: found.extend(trail_assessment_changes(catalog).collect()))
+    assert bag(found) == bag([("TR 7", "q", "lost")])
+    assert shuffled < sum(len(name(channel)) for channel in holdings) / 4
+
+
 def test_the_command_line_audits_the_catalog_as_of_a_time(spark, messy_dir, tmp_path):
     command = ["curate", "--input", messy_dir, "--output", str(tmp_path), "--audit-date", "2024-03-01", "--as-of"]
     assert main([*command, "2024-03-31T12:00"]) == 0
