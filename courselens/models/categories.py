@@ -10,8 +10,9 @@ from courselens.models.holdout import Evaluated, evaluate, has_role, split_cours
 from courselens.models.wording import course_words, exact_sum
 from courselens.operators.joins import lookup, spread_join
 from courselens.operators.ranking import first_per_key
+from courselens.session import pairs_per_task, shuffle_partitions
 from courselens.sources.catalog import Catalog
-from courselens.storage.scratch import materialize
+from courselens.storage.scratch import materialize, materialize_all
 
 _SMOOTHING = 0.5
 
@@ -47,22 +48,54 @@ def _classify(words: DataFrame, sizes: DataFrame) -> DataFrame:
     """
     counts = words.where(has_role("train")).groupBy("word", F.col("label").alias("predicted"))
     counts = materialize(counts.agg(F.count("*").alias("uses")))
-    vocabulary = counts.select("word").distinct()
+    vocabulary = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.count("*").alias("entries")))
     unseen = F.log(_SMOOTHING / (F.sum("uses") + _SMOOTHING * vocabulary.count()))
     categories = counts.groupBy("predicted").agg(unseen.alias("unseen")).join(sizes, "predicted")
 
-    known = materialize(lookup(words, vocabulary, "word").groupBy("channel_id").agg(F.count("*").alias("known_words")))
-    bonuses = (
-        spread_join(words.select("channel_id", "word"), counts, "word")
-        .groupBy("channel_id", "predicted")
-        .agg(exact_sum(F.log1p(F.col("uses") / _SMOOTHING)).alias("bonus"))
-    )
-    scored = lookup(lookup(bonuses, categories, "predicted"), known, "channel_id")
+    is_common, words = F.col("uses") > _most_uses_of_a_rare_word(vocabulary), words.select("channel_id", "word")
+    common = F.broadcast(vocabulary.where(is_common).select("word"))
+    common_words, common_counts = (rows.join(common, "word", "left_semi") for rows in (words, counts))
+    rare_words, rare_counts = (rows.join(common, "word", "left_anti") for rows in (words, counts))
+    known = common_words.unionByName(lookup(rare_words, vocabulary.select("word"), "word"))
+    categories, known = materialize_all(categories, known.groupBy("channel_id").agg(F.count("*").alias("known_words")))
+
+    bonuses = _bonuses(common_words, common_counts, spread_join(rare_words, rare_counts, "word"))
+    scored = lookup(lookup(bonuses, known, "channel_id"), categories, "predicted")
     scored = scored.select("channel_id", (_plain_cost() - F.col("bonus")).alias("cost"), "predicted")
     outsiders = lookup(known, _best_without_bonus(categories, known), "known_words").select(scored.columns)
     return first_per_key(scored.union(outsiders), ["channel_id"], ["cost", "predicted"]).drop("cost")
 
 
+def _most_uses_of_a_rare_word(vocabulary: DataFrame) -> int:
+    """The least number of uses above which all words together have few enough entries in the model to broadcast.
+
+    With n uses in all, fewer than sqrt(2n) different numbers of them occur, which bounds what is collected.
+    """
+    room = pairs_per_task(vocabulary.sparkSession) // 10
+    for uses, entries in sorted(vocabulary.groupBy("uses").sum("entries").collect(), reverse=True):
+        room -= entries
+        if room < 0:
+            return uses
+    return 0
+
+
+def _bonuses(common_words: DataFrame, common_counts: DataFrame, rare_pairs: DataFrame) -> DataFrame:
+    """The ``bonus`` of each course for each category that has any of its words.
+
+    A common word is in nearly every category. Such words go to their course's task first and meet the
+    categories there, so that these pairs are added up without ever being shuffled.
+    """
+    bonus = exact_sum(F.log1p(F.col("uses") / _SMOOTHING))
+    rare = rare_pairs.groupBy("channel_id", F.col("predicted").alias("rare_category")).agg(bonus.alias("rare_bonus"))
+    return (
+        common_words.unionByName(rare, allowMissingColumns=True)
+        .repartition(shuffle_partitions(rare.sparkSession), "channel_id")
+        .join(F.broadcast(common_counts), "word", "left")
+        .groupBy("channel_id", F.coalesce("predicted", "rare_category").alias("predicted"))
+        .agg((F.zeroifnull(bonus) + F.zeroifnull(F.max("rare_bonus"))).alias("bonus"))
+    )
+
+
 def _best_without_bonus(categories: DataFrame, known: DataFrame) -> DataFrame:
     """For each number of ``known_words``, the only category that can win without having any of them.
 

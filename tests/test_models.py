@@ -19,7 +19,7 @@ from courselens.models.topics import course_topic_groups
 from courselens.models.trail_suggestions import suggest_trail_courses
 from courselens.session import with_defaults
 from courselens.sources.schemas import SCHEMAS
-from tests.support import bag, run_sql, specified, write_tables
+from tests.support import bag, run_sql, shuffled_by, specified, write_tables
 
 LABELS = {
     "category": """
@@ -148,6 +148,22 @@ def test_categories_are_the_naive_bayes_maximum_even_where_that_shares_no_word(s
     assert any(words.isdisjoint(uses[label]) for label, words in answers)
 
 
+def test_common_words_are_not_shuffled_once_for_each_category(spark, hot_spark, cluster_spark, tmp_path):
+    random, categories, found = Random(4), 20, []
+    wordings = [[*random.sample(range(24), 16), 100 + random.randrange(300)] for _ in range(1500)]
+    courses = [
+        (str(key), " ".join(map(word, wording)), word(key % categories), None, None, [None])
+        for key, wording in enumerate(wordings)
+    ]
+    folder, wide = planted(tmp_path, courses), with_defaults(spark.newSession())
+    wide.conf.set("spark.sql.shuffle.partitions", "32")
+    rows, _ = shuffled_by(wide, lambda: found.extend(queries.suggest_categories(wide, folder).collect()))
+    assert rows < sum(map(len, wordings)) * categories / 4
+    # These sessions have room to broadcast a part of the model, and none of it.
+    for session in cluster_spark, hot_spark:
+        assert bag(queries.suggest_categories(session, folder)) == bag(found)
+
+
 def test_courses_with_the_same_words_are_one_topic(spark, tmp_path):
     courses = [(f"c{number}", "Frete", None, None, None, ["Aula"]) for number in range(8)]
     topics = course_topic_groups(open_catalog(spark, planted(tmp_path, courses)))
