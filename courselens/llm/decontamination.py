@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
@@ -27,7 +27,9 @@ from courselens.llm.latent_space import (
     TERMS,
     LatentSpace,
     consecutive_runs,
+    document_frequencies,
     inverse_frequencies,
+    passage_matrix,
     passage_terms,
     words_of,
 )
@@ -38,6 +40,10 @@ _MATCH = "doc_id long, item_id long, cosine double, lcs_share double, answer_fou
 _MATCH_TYPES = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()
 _WINDOWS_AT_ONCE = 1024
 _RUN_SLOTS = 1 << 20
+_WORD_SLOTS = 1 << 11
+# A window overlaps a passage by a good part, so the rest lies within this share of the passage's length of it.
+_REACH = 0.75
+_FIT_CHARS_PER_TASK = 1 << 27
 # An item without an answer of its own is taken to end with it.
 _CLOSING_WORDS = 3
 
@@ -78,10 +84,16 @@ class _Runs(NamedTuple):
     slots: np.ndarray
 
 
+class _Corpus(NamedTuple):
+    matrix: DataFrame
+    chars: int
+
+
 class _Index(NamedTuple):
     space: LatentSpace
     passages: _Passages
-    probes: np.ndarray
+    # None where the space's loadings are already multiplied by them.
+    probes: np.ndarray | None
     min_cosines: np.ndarray
     runs: _Runs
 
@@ -99,10 +111,10 @@ class Decontaminator:
     than ``min_words`` must be the whole document. Case and punctuation are ignored.
 
     Term weights come from all documents. The space, of ``rank`` dimensions, is fitted in ``passes`` on
-    the benchmark and a bounded sample of about ``fit_documents`` documents, which together count as
-    much as ``corpus_mass`` of the benchmark. A benchmark above ``block_bytes`` is cut into blocks of
-    about that size, each with a space of its own in a file that the tasks map. That bounds the memory; the
-    arithmetic for each window still grows with the number of blocks.
+    the benchmark and all passages of all documents, which together count as much as ``corpus_mass``
+    of the benchmark. A benchmark above ``block_bytes`` is cut into blocks of about that size, each with
+    a space of its own in a file that the tasks map. That bounds the memory; the arithmetic of the fit
+    and of the search still grows with the number of blocks.
 
     Null and empty texts match nothing, and an empty table gives no matches. Rows with the same id are
     one document or item, and documents with a null id are not searched. Other columns are not read.
@@ -117,7 +129,6 @@ class Decontaminator:
     min_words: int = 4
     rank: int = 256
     passes: int = 3
-    fit_documents: int = 1000
     corpus_mass: float = 0.25
     block_bytes: int = 1 << 19
     seed: int = 0
@@ -133,12 +144,11 @@ class Decontaminator:
         blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / self.block_bytes)
 
         weights = inverse_frequencies(texts)
-        sampled = F.xxhash64("doc_id", F.lit(self.seed)) / 2.0**64 + 0.5 < self.fit_documents / max(texts.count(), 1)
-        sample = materialize(texts.where(sampled).select("text").hint("rebalance"))
+        corpus = self._corpus(texts, items, weights)
         indexes = [
             Mapped.of(spark, index)
             for block in range(blocks)
-            if (index := self._index(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), sample, weights))
+            if (index := self._index(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), corpus, weights))
         ]
         found = texts.mapInArrow(partial(self._search, indexes), _MATCH)
         best = [F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found")]
@@ -156,7 +166,16 @@ class Decontaminator:
         leaks = self.matches(docs, benchmark).select(F.col("doc_id").alias("leak"))
         return docs.join(leaks, docs["doc_id"] == leaks["leak"], "left_anti")
 
-    def _index(self, items: DataFrame, sample: DataFrame, weights: np.ndarray) -> _Index | None:
+    def _corpus(self, texts: DataFrame, items: DataFrame, weights: np.ndarray) -> _Corpus:
+        """All passages of the documents over the benchmark's terms, written once for every block and pass."""
+        chars = texts.agg(F.sum(F.length("text"))).first()[0] or 1
+        terms = np.flatnonzero(document_frequencies(items)[:TERMS])
+        matrix = materialize(passage_matrix(texts.withColumn("mass", F.lit(1.0)), weights, terms, 4 * self.stride))
+        # A task of the fit sends a whole thin matrix, however few passages it has.
+        tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(chars / _FIT_CHARS_PER_TASK))
+        return _Corpus(matrix.coalesce(tasks), chars)
+
+    def _index(self, items: DataFrame, corpus: _Corpus, weights: np.ndarray) -> _Index | None:
         width = 4 * self.stride
         parts = list(self._passages(items.toArrow(), width))
         if not parts:
@@ -172,15 +191,18 @@ class Decontaminator:
         words = np.array([word for passage in passages for word in passage.words], np.uint64)
         terms = passage_terms(words, arrays.offsets_of(lengths)[:-1], lengths, width)
 
-        sizes = [rows.agg(F.sum(F.length("text"))).first()[0] or 1 for rows in (items, sample)]
-        mass = F.lit(self.corpus_mass * min(sizes[0] / sizes[1], 1.0))
-        fitted_on = items.select("text", F.lit(1.0).alias("mass")).union(sample.select("text", mass))
+        chars = items.agg(F.sum(F.length("text"))).first()[0]
+        mass = self.corpus_mass * min(chars / corpus.chars, 1.0)
+        own, others = items.withColumn("mass", F.lit(1.0)), corpus.matrix.withColumn("scale", F.col("scale") * mass)
         vocabulary = np.unique(terms[weights[terms] > 0])
-        space = LatentSpace.fit(fitted_on, weights, vocabulary, width, self.rank, self.passes, self.seed)
+        space = LatentSpace.fit(own, weights, vocabulary, width, self.rank, self.passes, self.seed, others)
 
         # A passage loses length in the projection. Its probe makes up for that, so that a copy scores in full.
         latent = space.project(terms)
         probes = latent.T * np.sqrt(space.energy(terms)) / np.square(latent).sum(axis=1).clip(1e-12)
+        # With fewer passages than dimensions, it is quicker to apply the probes to each term than to each window.
+        if len(passages) <= self.rank:
+            space, probes = replace(space, loadings=space.loadings @ probes), None
         of_a_copy = np.sqrt(np.minimum(lengths, 2 * self.stride) / np.maximum(lengths, 2 * self.stride))
         min_cosines = np.where(lengths >= self.min_common, self.candidate_share * of_a_copy, np.inf)
         return _Index(space, _Passages.of(passages), probes, min_cosines.astype(np.float32), runs)
@@ -214,8 +236,7 @@ class Decontaminator:
         candidates = sorted(self._candidates(index, words, offsets), reverse=True)
         for (text, number), windows in groupby(candidates, lambda candidate: candidate[:2]):
             passage, own = index.passages.at(number), words[offsets[text] : offsets[text + 1]]
-            # The window overlaps the passage by a good part, so the rest lies within this reach of it.
-            reach = math.ceil(len(passage.words) * 0.75)
+            reach = math.ceil(len(passage.words) * _REACH)
             for *_, cosine, start, copied in windows:
                 around = own[max(start - reach, 0) : start + 2 * self.stride + reach + len(passage.answer)].tolist()
                 # The words that are there at all bound those that are there in order, and are quicker to count.
@@ -243,18 +264,38 @@ class Decontaminator:
             halves = passage_terms(words, starts[part], lengths[part], self.stride)
             latent, energy = index.space.project(halves), index.space.energy(halves)
             continued = np.diff(owners[part]) == 0
-            latent[:-1] += latent[1:] * continued[:, None]
+            latent[:-1] += latent[1:] * continued.astype(np.float32)[:, None]
             energy[:-1] += energy[1:] * continued
-            cosines = (latent / np.sqrt(energy)[:, None])[:_WINDOWS_AT_ONCE] @ index.probes
+            latent /= np.sqrt(energy)[:, None]
+            cosines = (latent if index.probes is None else latent @ index.probes)[:_WINDOWS_AT_ONCE]
             copied = np.zeros(cosines.shape, bool)
             here = slice(*np.searchsorted(homes, [first, first + _WINDOWS_AT_ONCE]))
             sources = index.runs.passages[arrays.ranges(entries[here], counts[here])]
             copied[np.repeat(homes[here] - first, counts[here]), sources] = True
             windows, passages = np.divmod(np.flatnonzero(copied | (cosines >= index.min_cosines)), cosines.shape[1])
+            shares = self._shares_at_most(index.passages, passages, words, starts[part][windows])
+            hopeful = copied[windows, passages] | (shares >= min(self.min_lcs, self.min_lcs_with_answer))
+            windows, passages = windows[hopeful], passages[hopeful]
             texts = owners[part][windows]
             columns = texts, passages, cosines[windows, passages].clip(max=1), starts[part][windows] - offsets[texts]
             yield from zip(*(column.tolist() for column in (*columns, copied[windows, passages])))
 
+    def _shares_at_most(self, known: _Passages, numbers: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """For each passage in ``numbers``, a bound on the share of its words around the window ``at`` a place."""
+        shares = np.zeros(len(numbers))
+        for first in range(0, len(numbers), _WINDOWS_AT_ONCE):
+            part = slice(first, first + _WINDOWS_AT_ONCE)
+            starts, answers, ends = (known.offsets[2 * numbers[part] + step] for step in range(3))
+            sizes, tables = answers - starts, np.arange(len(starts), dtype=np.uint64) * _WORD_SLOTS
+            reach = np.ceil(sizes * _REACH).astype(int)
+            lows = (at[part] - reach).clip(0)
+            spans = (at[part] + 2 * self.stride + reach + ends - answers).clip(max=len(words)) - lows
+            seen = np.zeros(len(starts) * _WORD_SLOTS, bool)
+            seen[tables.repeat(spans) + (words.take(arrays.ranges(lows, spans)) & (_WORD_SLOTS - 1))] = True
+            found = seen[tables.repeat(sizes) + (known.words.take(arrays.ranges(starts, sizes)) & (_WORD_SLOTS - 1))]
+            shares[part] = np.add.reduceat(found, arrays.offsets_of(sizes)[:-1], dtype=int) / sizes
+        return shares
+
     def _copied_runs(self, runs: _Runs, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where in ``words`` one of ``runs`` starts and ends within a text, with its first entry and their number."""
         found = []

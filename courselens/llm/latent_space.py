@@ -1,7 +1,7 @@
 """A latent semantic space for passages: TF-IDF vectors, reduced by a distributed randomised SVD.
 
 After Halko, Martinsson and Tropp, "Finding structure with randomness", 2011. The matrix has a row
-per passage and is never formed. Each pass multiplies a thin matrix by it and by its transpose inside
+per passage and is a sparse table. Each pass multiplies a thin matrix by it and by its transpose inside
 the tasks, and Spark adds up their results.
 """
 
@@ -17,12 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from courselens.llm import arrays
+from courselens.llm.runtime import Mapped
 
 # Words are hashed to this many terms, which bounds every table here whatever the corpus.
 TERMS = 1 << 20
 
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _ROWS_AT_ONCE = 256
+_PASSAGES_AT_ONCE = 4096
+# From this many occurrences per passage, a term is quicker to multiply as a dense column.
+_DENSE_RATE = 1 / 20
 _VALUES_PER_BLOCK = 1 << 16
 _OVERSAMPLING = 16
 
@@ -50,13 +54,28 @@ def consecutive_runs(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.nd
     return texts, starts, np.minimum(offsets[texts + 1] - starts, width)
 
 
+def document_frequencies(texts: DataFrame) -> np.ndarray:
+    """For every term, the number of rows whose ``text`` holds it. The filler is in all of them."""
+    return _summed(texts.select("text"), _document_counts, TERMS + 1, np.uint32)
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The smoothed inverse document frequency of every term over all rows' ``text``, and 0 for the filler."""
-    totals = texts.select("text").mapInArrow(_document_counts, "term long, texts long").groupBy("term").sum("texts")
-    counts = np.bincount(*(column.to_numpy() for column in totals.toArrow()), TERMS + 1)
+    counts = document_frequencies(texts)
     return np.append(1 + np.log((1 + counts[-1]) / (1 + counts[:-1])), 0).astype(np.float32)
 
 
+def passage_matrix(texts: DataFrame, weights: np.ndarray, terms: np.ndarray, width: int) -> DataFrame:
+    """Every passage of ``width`` words that holds any of ``terms``, from rows of a ``text`` and its ``mass``.
+
+    A passage has those ``terms`` as 32-bit integers, and as ``scale`` its mass over its whole squared length.
+    """
+    is_wanted = np.zeros(TERMS + 1, bool)
+    is_wanted[terms] = True
+    shared = Mapped.of(texts.sparkSession, (weights, is_wanted))
+    return texts.select("text", "mass").mapInArrow(partial(_sparse_rows, shared, width), "terms binary, scale double")
+
+
 @dataclass(frozen=True, eq=False)
 class LatentSpace:
     """The weight of every term, and what one occurrence of it adds to a passage's latent vector.
@@ -70,12 +89,24 @@ class LatentSpace:
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, weights: np.ndarray, terms: np.ndarray, width: int, rank: int, passes: int, seed: int
+        cls,
+        texts: DataFrame,
+        weights: np.ndarray,
+        terms: np.ndarray,
+        width: int,
+        rank: int,
+        passes: int,
+        seed: int,
+        corpus: DataFrame | None = None,
     ) -> LatentSpace:
         """The ``rank`` leading right singular vectors, over ``terms``, of passages of ``width`` words.
 
-        Each row of ``texts`` has a ``text``, and a ``mass`` that each of its passages counts with.
+        Each row of ``texts`` has a ``text``, and a ``mass`` that each of its passages counts with. The passages
+        of ``corpus``, a :func:`passage_matrix` over these terms or more, take part in every pass too.
         """
+        matrix = passage_matrix(texts, weights, terms, width)
+        if corpus is not None:
+            matrix = corpus.union(matrix)
         rows = np.full(TERMS + 1, len(terms), np.int32)
         rows[terms] = np.arange(len(terms))
 
@@ -86,7 +117,7 @@ class LatentSpace:
         for _ in range(passes):
             basis = np.linalg.qr(image).Q
             shared = texts.sparkSession.sparkContext.broadcast(spanned_by(basis))
-            image = _summed(texts, partial(_gram_product, shared, width), basis.size).reshape(basis.shape)
+            image = _summed(matrix, partial(_gram_product, shared), basis.size).reshape(basis.shape)
             image *= weights[terms, None]
             shared.destroy()
         rotation = np.linalg.eigh(basis.T @ image).eigenvectors
@@ -94,11 +125,9 @@ class LatentSpace:
 
     def project(self, passages: np.ndarray) -> np.ndarray:
         """The latent vector of each row of terms."""
-        latent = np.zeros((len(passages), self.loadings.shape[1]), np.float32)
-        for start in range(0, len(passages), _ROWS_AT_ONCE):
-            sums = latent[start : start + _ROWS_AT_ONCE]
-            for rows in self.rows.take(passages[start : start + _ROWS_AT_ONCE].T):
-                sums += self.loadings.take(rows, axis=0)
+        latent, rows = np.zeros((len(passages), self.loadings.shape[1]), np.float32), self.rows.take(passages)
+        known = rows < len(self.loadings) - 1
+        _add_runs(latent, self.loadings, rows[known], known.sum(axis=1))
         return latent
 
     def energy(self, passages: np.ndarray) -> np.ndarray:
@@ -106,7 +135,35 @@ class LatentSpace:
         return np.square(self.weights.take(passages)).sum(axis=1)
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Occurrences:
+    """How often each of ``size`` passages holds each term of a space, from ``terms`` and their sorted ``holders``.
+
+    The frequent terms are columns of a dense matrix, and the others a list of occurrences.
+    """
+
+    def __init__(self, space: LatentSpace, terms: np.ndarray, holders: np.ndarray, size: int):
+        rows = space.rows.take(terms)
+        is_frequent = np.bincount(rows, minlength=len(space.loadings))[:-1] > _DENSE_RATE * size
+        dense, sparse = (np.flatnonzero(np.append(kind, False).take(rows)) for kind in (is_frequent, ~is_frequent))
+        self._frequent, self._rows, self._holders = np.flatnonzero(is_frequent), rows.take(sparse), holders.take(sparse)
+        width = len(self._frequent)
+        cells = holders.take(dense) * width + (np.cumsum(is_frequent) - 1).take(rows.take(dense))
+        self._dense = np.bincount(cells, minlength=size * width).astype(np.float32).reshape(size, width)
+
+    def times(self, by_term: np.ndarray) -> np.ndarray:
+        """The product with a matrix that has a row for each term."""
+        product = self._dense @ by_term[self._frequent]
+        _add_runs(product, by_term, self._rows, np.bincount(self._holders))
+        return product
+
+    def add_transposed(self, by_passage: np.ndarray, totals: np.ndarray) -> None:
+        """Add to ``totals`` the product of the transpose with a matrix that has a row for each passage."""
+        totals[self._frequent] += self._dense.T @ by_passage
+        holders_by_term = np.sort(self._rows.astype(np.int64) << 32 | self._holders) & 0xFFFFFFFF
+        _add_runs(totals, by_passage, holders_by_term, np.bincount(self._rows))
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """In how many of a task's texts each term occurs. The filler counts as occurring in all."""
     counts = np.zeros(TERMS + 1, np.int64)
     for chunk in (chunk for batch in batches for chunk in arrays.text_chunks(batch["text"])):
@@ -114,40 +171,76 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         owners = np.repeat(np.arange(len(chunk)), np.diff(offsets))
         np.add.at(counts, arrays.sorted_distinct(owners * TERMS + (words.view(np.int64) & (TERMS - 1))) % TERMS, 1)
         counts[-1] += len(chunk)
-    yield pa.record_batch({"term": np.flatnonzero(counts), "texts": counts[counts > 0]})
+    return counts
 
 
-def _gram_product(shared: Broadcast[LatentSpace], width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _sparse_rows(
+    shared: Mapped[tuple[np.ndarray, np.ndarray]], width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    weights, is_wanted = shared.open()
+    for batch in batches:
+        masses = batch["mass"].to_numpy()
+        for chunk in arrays.text_chunks(batch["text"]):
+            words, offsets = words_of(chunk)
+            owners, starts, lengths = consecutive_runs(offsets, width)
+            passages = passage_terms(words, starts, lengths, width)
+            scales = masses[owners] / np.square(weights.take(passages)).sum(axis=1)
+            wanted = is_wanted.take(passages)
+            sizes = wanted.sum(axis=1) * passages.itemsize
+            terms = arrays.binary_array(passages[wanted].view(np.uint8), arrays.offsets_of(sizes))
+            yield pa.record_batch({"terms": terms.cast(pa.binary()), "scale": scales}).filter(sizes > 0)
+            masses = masses[len(chunk) :]
+
+
+def _gram_product(shared: Broadcast[LatentSpace], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """For each term, the sum of the scaled latent vectors of a task's passages in which it occurs."""
     space = shared.value
-    product = np.zeros(space.loadings.shape[::-1])
+    total = np.zeros(space.loadings[:-1].shape)
     for batch in batches:
-        words, offsets = words_of(arrays.strings_of(batch["text"]))
-        owners, starts, lengths = consecutive_runs(offsets, width)
-        passages = passage_terms(words, starts, lengths, width)
-        latent = space.project(passages) * (batch["mass"].to_numpy()[owners] / space.energy(passages))[:, None]
-        rows = space.rows.take(passages)
-        holders, places = np.nonzero(rows < len(space.loadings) - 1)
-        rows = rows[holders, places].astype(np.intp)
-        for sums, values in zip(product, latent.T.copy()):
-            sums += np.bincount(rows, values[holders], len(sums))
-    return product.T[:-1].ravel()
-
-
-def _summed(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+        product = np.zeros(total.shape, np.float32)
+        for start in range(0, len(batch), _PASSAGES_AT_ONCE):
+            passages = batch.slice(start, _PASSAGES_AT_ONCE)
+            content, offsets = arrays.bytes_of(passages["terms"].cast(pa.large_binary()))
+            terms = content[offsets[0] : offsets[-1]].view(np.int32)
+            holders = np.repeat(np.arange(len(passages)), np.diff(offsets) // terms.itemsize)
+            occurrences = _Occurrences(space, terms, holders, len(passages))
+            latent = occurrences.times(space.loadings)
+            latent *= passages["scale"].to_numpy().astype(np.float32)[:, None]
+            occurrences.add_transposed(latent, product)
+        total += product
+    return total.ravel()
+
+
+def _add_runs(totals: np.ndarray, matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> None:
+    """Cut ``picks`` into runs of ``lengths``, and add the rows of ``matrix`` that each picks to a row of ``totals``."""
+    starts, longest_first = arrays.offsets_of(lengths), np.argsort(-lengths)[: np.count_nonzero(lengths)]
+    # The runs advance side by side, few enough at a time for their sums to stay in the processor's cache.
+    for first in range(0, len(longest_first), _ROWS_AT_ONCE):
+        runs = longest_first[first : first + _ROWS_AT_ONCE]
+        places, sizes = starts[runs], lengths[runs]
+        sums = matrix.take(picks.take(places), axis=0)
+        for step in range(1, sizes[0]):
+            going = np.count_nonzero(sizes > step)
+            sums[:going] += matrix.take(picks.take(places[:going] + step), axis=0)
+        totals[runs] += sums
+
+
+def _summed(
+    rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, sent_as: type = np.float32
+) -> np.ndarray:
     """The sum of the arrays of one ``size`` that the tasks compute. It is added up in blocks, on the executors."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = of_task(batches)
         for start in range(0, size, _VALUES_PER_BLOCK):
             if (block := values[start : start + _VALUES_PER_BLOCK]).any():
-                yield pa.record_batch({"start": [start], "block": [block.astype(np.float32).tobytes()]})
+                yield pa.record_batch({"start": [start], "block": [block.astype(sent_as).tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for start, block in zip(*batch.to_pydict().values()):
-                sums[start] = sums.get(start, 0) + np.frombuffer(block, np.float32).astype(np.float64)
+                sums[start] = sums.get(start, 0) + np.frombuffer(block, sent_as).astype(np.float64)
         for start, block in sums.items():
             yield pa.record_batch({"start": [start], "block": [block.tobytes()]})
 

@@ -56,6 +56,24 @@ def test_the_space_is_that_of_an_exact_decomposition(spark):
     assert found @ found.T == pytest.approx(exact.T @ exact, abs=0.01)
 
 
+def test_the_space_is_fitted_on_every_document(spark, monkeypatch):
+    random, fit, spaces = Random(4), LatentSpace.fit, []
+    items = [random.sample(range(12), 8) for _ in range(6)]
+    texts = [random.sample(range(4 + n % 14), 4) for n in range(5000)]
+    rows = [[" ".join(WORDS[word] for word in text) for text in table] for table in (texts, items)]
+    monkeypatch.setattr(LatentSpace, "fit", lambda *arguments: spaces.append(fit(*arguments)) or spaces[-1])
+    searcher = Decontaminator(rank=3, corpus_mass=4)
+    searcher.matches(documents(spark, enumerate(rows[0])), frame(spark, enumerate(rows[1]), ITEMS))
+
+    (space,), terms, known = spaces, (words_of(WORDS[:17])[0] % TERMS).astype(int), sorted(set().union(*items))
+    matrix = np.array([np.isin(range(17), text) for text in texts + items]) * space.weights[terms].astype(float)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[: len(texts)] *= math.sqrt(searcher.corpus_mass * len("".join(rows[1])) / len("".join(rows[0])))
+    exact = np.linalg.svd(matrix[:, known], full_matrices=False).Vh[:3]
+    found = space.loadings[space.rows[terms[known]]] / space.weights[terms[known], None]
+    assert found @ found.T == pytest.approx(exact.T @ exact, abs=1e-4)
+
+
 @pytest.mark.parametrize(
     "searcher, least_recall",
     [(Decontaminator(), 0.98), (Decontaminator(rank=96, block_bytes=50_000), 0.9)],
