@@ -2,28 +2,26 @@
 
 A text is cut greedily into the longest phrases that occur in a language's reference text, which a
 suffix automaton finds in one step per byte. The fewer phrases it takes, weighed by the size of the
-reference, the lower the cross entropy.
+reference, the lower the cross entropy. A reference is compiled from exact counts over all labelled text.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from random import Random
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from courselens.llm import arrays
 from courselens.llm.runtime import prepare, with_computed
-from courselens.operators.ranking import top_per_key
+from courselens.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -33,14 +31,22 @@ SEGMENT = 256
 _LEAD_IN = 48
 _PREDICTION = "lang_pred string, score double, mean_match double, familiarity double"
 _PADDING = b"\0"
+_JUMBLE_BYTES = 256 * SEGMENT
+_BATCHES_PER_COUNT = 4
+# In scripts without spaces, this many characters count as a word.
+_UNSPACED_WORD = 3
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The reference text of each language, in order of the languages' names."""
+    """The reference text of each language, in order of the languages' names.
+
+    ``byte_shares`` says how common each byte value is in each language; without it, the references do.
+    """
 
     languages: tuple[str, ...]
     references: tuple[bytes, ...]
+    byte_shares: tuple[tuple[float, ...], ...] = ()
 
     @classmethod
     def fit(
@@ -48,22 +54,23 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the ``text`` and ``lang`` of ``labelled``.
 
-        The fit uses a bounded sample: all texts are cut into passages of ``passage_chars``, and each
-        language gets the distinct ``passages`` that hash lowest. The sample thus depends on neither
-        row order nor repeats. Rows with a null ``lang`` or without a letter teach nothing. With the
-        defaults a language takes about 20 MB in each task, so more than ``max_languages``
-        are refused.
+        Every word and byte of every row is counted. A language's reference lists its words once each,
+        the commonest first, in the room of ``passages`` times ``passage_chars`` characters; a word longer
+        than a passage counts in parts. Words that find no room are parsed as several phrases. The model
+        depends on neither the order of the rows nor repeats of the whole table. Rows with a null ``lang``
+        or without a letter teach nothing. With the defaults a language takes about 20 MB in each task,
+        so more than ``max_languages`` are refused.
         """
-        prepare(labelled.sparkSession)
         rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
-        lowest = partial(_lowest_passages, passages, passage_chars)
-        candidates = rows.mapInArrow(lowest, "lang string, hash long, passage string").distinct()
-        sample = top_per_key(candidates, ["lang"], ["hash", "passage"], passages, "place")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "passage")))["passage"]
-        texts = dict(sample.groupBy("lang").agg(F.array_join(in_order, " ")).orderBy("lang").take(max_languages + 1))
-        if len(texts) > max_languages:
-            raise ValueError(f"the labels name more than {max_languages} languages")
-        return cls(tuple(texts), tuple(normalised(list(texts.values()))))
+        with scratch_scope(prepare(labelled.sparkSession)):
+            counts = materialize(_counts(rows, passage_chars))
+            alphabets = counts.where(F.isnotnull("byte")).groupBy("lang").agg(F.collect_list(F.struct("byte", "n")))
+            alphabets = dict(alphabets.orderBy("lang").take(max_languages + 1))
+            if len(alphabets) > max_languages:
+                raise ValueError(f"the labels name more than {max_languages} languages")
+            texts = dict(_reference_texts(counts.where(F.isnotnull("word")), passages * passage_chars).collect())
+        shares = (_byte_shares(*zip(*alphabet)) for alphabet in alphabets.values())
+        return cls(tuple(alphabets), tuple(texts[lang].encode() for lang in alphabets), tuple(shares))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs`` with four columns about its whole ``text``, replacing any of those names.
@@ -90,8 +97,10 @@ class LanguageModel:
     def _chance_rates(self) -> list[float]:
         """The phrases per byte that each language needs for its own bytes in random order."""
         rates = []
-        for automaton, reference in zip(self._automata, self.references):
-            jumble = bytes(Random(0).choices(reference, k=16 * SEGMENT))
+        byte_shares = self.byte_shares or [_byte_shares(list(reference)) for reference in self.references]
+        for automaton, shares in zip(self._automata, byte_shares):
+            in_order = np.arange(256, dtype=np.uint8).repeat(np.rint(np.multiply(shares, _JUMBLE_BYTES)).astype(int))
+            jumble = np.random.default_rng(0).permutation(in_order).tobytes()
             rates.append(phrase_counts([automaton], [jumble]).item() / len(jumble))
         return rates
 
@@ -222,15 +231,49 @@ def _transitions(symbols: list[int], width: int) -> np.ndarray:
     return table[: len(lengths)]
 
 
-def _lowest_passages(count: int, chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each language in a task, the ``count`` distinct passages with a letter that hash lowest."""
-    lowest: dict[str, set[tuple[int, str]]] = defaultdict(set)
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), arrays.strings_of(batch["text"])):
-            for start in range(0, len(text), chars):
-                if any(map(str.isalpha, passage := text[start : start + chars])):
-                    lowest[lang].add((xxh3_64_intdigest(passage.encode()) >> 1, passage))
-        for lang, found in lowest.items():
-            lowest[lang] = set(heapq.nsmallest(count, found))
-    for lang, found in lowest.items():
-        yield pa.record_batch([[lang] * len(found), *zip(*found)], ["lang", "hash", "passage"])
+def _counts(rows: DataFrame, word_chars: int) -> DataFrame:
+    """Rows of a ``lang`` and either a ``word``, with the space after it, or a ``byte``, and its exact number ``n``."""
+    unspaced = arrays.UNSPACED.strip("[]").replace("{", "{Is")
+    part = f"(?:[{unspaced}]{{1,{min(_UNSPACED_WORD, word_chars)}}}|[^ {unspaced}]{{1,{word_chars}}}) ?"
+    counts = rows.mapInArrow(_partial_counts, "lang string, word string, byte long, n long")
+    counts = counts.withColumn("word", F.explode_outer(F.regexp_extract_all("word", F.lit(part), 0)))
+    return counts.groupBy("lang", "word", "byte").agg(F.sum("n").alias("n"))
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each language's words and bytes in every few batches."""
+
+    def counted(lang: pa.Scalar, words: pa.Array, values: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"lang": pa.repeat(lang, len(counts)), "word": words, "byte": values, "n": counts})
+
+    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_COUNT)):
+        for lang in rows["lang"].unique():
+            chunks, by_byte = [], np.zeros(256, np.int64)
+            for texts in arrays.text_chunks(rows["text"].filter(pc.equal(rows["lang"], lang))):
+                letters = np.frombuffer(b"".join(normalised(texts)), np.uint8)
+                chunks.append(arrays.binary_array(letters, np.append(0, np.flatnonzero(letters == ord(" ")) + 1)))
+                by_byte += np.bincount(letters, minlength=256)
+            if len(values := np.flatnonzero(by_byte)):
+                words, by_word = pa.chunked_array(chunks).value_counts().flatten()
+                yield counted(lang, words.cast(pa.string()), pa.nulls(len(words), pa.int64()), by_word)
+                yield counted(lang, pa.nulls(len(values), pa.string()), pa.array(values), pa.array(by_byte[values]))
+
+
+def _reference_texts(words: DataFrame, room: int) -> DataFrame:
+    """Each ``lang`` with its commonest words in a text of at most ``room`` characters and a closing space.
+
+    Words are totalled by their count and a lot that breaks ties. Only the groups that reach into the room are ranked.
+    """
+    words = words.withColumns({"rarity": -F.col("n"), "lot": F.pmod(F.xxhash64("word"), F.lit(64))})
+    group, in_order = ["lang", "rarity", "lot"], Window.partitionBy("lang").orderBy("rarity", "lot")
+    sizes = words.groupBy(group).agg(F.sum(F.length("word")).alias("chars"))
+    starts = sizes.withColumn("start", F.sum("chars").over(in_order) - F.col("chars"))
+    leading = words.join(F.broadcast(starts.where(F.col("start") < room)), group, "left_semi")
+    ends = leading.withColumn("end", F.sum(F.length("word")).over(in_order.orderBy("rarity", "lot", "word")))
+    listed = F.sort_array(F.collect_list(F.struct("end", "word")))["word"]
+    return ends.where(F.col("end") <= room + 1).groupBy("lang").agg(F.array_join(listed, ""))
+
+
+def _byte_shares(values: Sequence[int], counts: Sequence[int] | None = None) -> tuple[float, ...]:
+    totals = np.bincount(values, counts, 256)
+    return tuple((totals / totals.sum()).tolist())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from random import Random
 from string import ascii_lowercase
 
@@ -110,6 +111,16 @@ def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark):
         LanguageModel.fit(labelled(spark, LABELLED), max_languages=2)
 
 
+def test_the_model_comes_from_exact_counts_over_all_labelled_text(spark):
+    texts = [prose(n, 40) for n in range(2000)] + ["zulu " * 3000]
+    model = LanguageModel.fit(labelled(spark, [("xx", text) for text in texts]).repartition(5), passages=4)
+    whole = b"".join(normalised(texts))
+    counts, listed = Counter(whole.split()), model.references[0].split()
+    assert b"zulu" in listed and 990 < len(model.references[0]) <= 1001 and len(set(listed)) == len(listed)
+    assert [counts[word] for word in listed] == [count for _, count in counts.most_common(len(listed))]
+    assert model.byte_shares[0] == pytest.approx([whole.count(value) / len(whole) for value in range(256)])
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(labelled(spark, []))
     assert model.identify(documents(spark, [(1, "words")])).first()[2:4] == ("und", 0.0)
